@@ -1,6 +1,6 @@
 """Between Arrow batches and NumPy arrays."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -24,19 +24,45 @@ def lists(lengths: Iterable[int], values: pa.Array | np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def unpack(column: pa.ListArray) -> pa.RecordBatch:
+    """The rows that a column of lists of structs holds."""
+    return pa.RecordBatch.from_struct_array(column.flatten())
+
+
 def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Gather batches into non-empty tables of about `rows` rows."""
+    """Recut batches into tables of `rows` rows. The last may be shorter, but none is empty."""
     held, count = [], 0
     for batch in batches:
+        while count + batch.num_rows >= rows:
+            yield pa.Table.from_batches([*held, batch.slice(0, rows - count)])
+            held, count, batch = [], 0, batch.slice(rows - count)
         held.append(batch)
         count += batch.num_rows
-        if count >= rows:
-            yield pa.Table.from_batches(held)
-            held, count = [], 0
     if count:
         yield pa.Table.from_batches(held)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Recut batches that are sorted by `keys` so that no group is split; groups must be small.
+
+    Yields each piece with the number of each row's group. Many groups share one call that way.
+    """
+    held = []
+    for chunk in chunks(batches, 20_000):
+        rows = pa.concat_tables([*held, chunk])
+        starts = np.zeros(rows.num_rows, bool)
+        for key in keys:
+            codes = rows[key].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+            starts[1:] |= codes[1:] != codes[:-1]
+        number = np.cumsum(starts)
+        last = np.searchsorted(number, number[-1])
+        if last:
+            yield rows.slice(0, last), number[:last]
+        held = [rows.slice(last)]
+    for rows in held:
+        yield rows, np.zeros(rows.num_rows, int)
+
+
 def runs(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Cut batches wherever an integer column changes, and yield each piece with its value."""
     for batch in batches:

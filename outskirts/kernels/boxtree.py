@@ -9,35 +9,42 @@ from itertools import pairwise
 
 import numpy as np
 
-_LEAF_SIZE = 8
-_FRONTIER = 1 << 15
-
-
-def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The concatenation of `range(first, first + count)` over all pairs."""
-    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+_LEAF_SIZE = 16
+# Probes are followed this many at a time, which bounds memory and keeps the work in cache.
+_FRONTIER = 4096
 
 
 class _Level:
-    """The nodes at one depth. Node n bounds the entries from `starts[n]` up to `starts[n + 1]`."""
+    """The nodes at one depth, as `(slot, parent)` arrays. Empty slots are NaN and match nothing.
+
+    The child in a slot is node `first[parent] + slot`, and node n bounds the entries from
+    `starts[n]` up to `starts[n + 1]`.
+    """
 
-    def __init__(self, starts: np.ndarray, left, bottom, right, top):
-        self.starts = starts
-        self.left, self.bottom = (np.minimum.reduceat(edge, starts[:-1]) for edge in (left, bottom))
-        self.right, self.top = (np.maximum.reduceat(edge, starts[:-1]) for edge in (right, top))
+    def __init__(self, parent_starts: np.ndarray, starts: np.ndarray, edges: list[np.ndarray]):
+        self.starts, self.first = starts, np.searchsorted(starts, parent_starts)
+        node = self.first[:-1] + np.arange(np.diff(self.first).max())[:, None]
+        node[node >= self.first[1:]] = -1
+        self.left, self.bottom, self.right, self.top = (
+            np.append(bound.reduceat(edge, starts[:-1]), np.nan)[node]
+            for bound, edge in zip((np.minimum, np.minimum, np.maximum, np.maximum), edges)
+        )
         self.diagonal = np.sqrt((self.right - self.left) ** 2 + (self.top - self.bottom) ** 2)
-        self.only_points = not self.diagonal.any()
-
-    def squared_gap(self, node: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        dx, dy = self.left[node] - x, self.bottom[node] - y
-        if not self.only_points:
-            dx = np.maximum(np.maximum(dx, x - self.right[node]), 0)
-            dy = np.maximum(np.maximum(dy, y - self.top[node]), 0)
-        return dx * dx + dy * dy
-
-    def farthest(self, node: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        dx = np.maximum(x - self.left[node], self.right[node] - x)
-        dy = np.maximum(y - self.bottom[node], self.top[node] - y)
+        self.only_points = not (self.diagonal > 0).any()
+
+    def squared_gap(self, parent: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        squares = []
+        for low, high, at in ((self.left, self.right, x), (self.bottom, self.top, y)):
+            closest = low.take(parent, 1)
+            if not self.only_points:
+                np.minimum(np.maximum(closest, at, out=closest), high.take(parent, 1), out=closest)
+            closest -= at
+            squares.append(np.square(closest, out=closest))
+        return np.add(*squares, out=squares[0])
+
+    def farthest(self, at: tuple, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        dx = np.maximum(x - self.left[at], self.right[at] - x)
+        dy = np.maximum(y - self.bottom[at], self.top[at] - y)
         return np.sqrt(dx * dx + dy * dy)
 
 
@@ -53,50 +60,65 @@ class BoxTree:
         self.order = np.arange(size)
         splits = [np.array([0, size])]
         while size > _LEAF_SIZE * (nodes := len(splits[-1]) - 1):
-            x, y = left[self.order], bottom[self.order]
-            level = _Level(splits[-1], x, y, x, y)
-            node = np.repeat(np.arange(nodes), np.diff(level.starts))
-            wide = (level.right - level.left >= level.top - level.bottom)[node]
-            along = np.where(wide, x_rank[self.order], y_rank[self.order])
+            width, height = (
+                np.maximum.reduceat(edge, splits[-1][:-1]) - np.minimum.reduceat(edge, splits[-1][:-1])
+                for edge in (left[self.order], bottom[self.order])
+            )
+            node = np.repeat(np.arange(nodes), np.diff(splits[-1]))
+            along = np.where((width >= height)[node], x_rank[self.order], y_rank[self.order])
             self.order = self.order[np.argsort(node * size + along)]
             splits.append(np.arange(2 * nodes + 1) * size // (2 * nodes))
         edges = (left, bottom, left, bottom) if right is None else (left, bottom, right, top)
         edges = [edge[self.order] for edge in edges]
-        self._levels = [_Level(starts, *edges) for starts in [*splits[::-2][::-1], np.arange(size + 1)]]
-        self._children = [np.searchsorted(below.starts, up.starts) for up, below in pairwise(self._levels)]
+        self._x, self._y = edges[:2]
+        depths = [splits[0], *splits[:0:-2][::-1], np.arange(size + 1)]
+        self._levels = [_Level(parents, starts, edges) for parents, starts in pairwise(depths)]
 
-    def _walk(self, x: np.ndarray, y: np.ndarray, reach: np.ndarray, in_bulk: bool):
-        pending = [(0, np.repeat(np.arange(len(x)), roots := len(self._levels[0].left)), np.tile(np.arange(roots), len(x)))]
+    def _walk(self, x: np.ndarray, y: np.ndarray, reach: np.ndarray, stops_at) -> Iterator[tuple]:
+        """Yield `(level, probe, node, squared gap, stopped)` wherever a descent within reach ends."""
+        pending = [(0, np.arange(len(x)), np.zeros(len(x), int))]
         while pending:
-            depth, probe, node = pending.pop()
+            depth, probe, parent = pending.pop()
             if len(probe) > _FRONTIER:
-                half = len(probe) // 2
-                pending += [(depth, probe[half:], node[half:]), (depth, probe[:half], node[:half])]
-                continue
+                pending.append((depth, probe[_FRONTIER:], parent[_FRONTIER:]))
+                probe, parent = probe[:_FRONTIER], parent[:_FRONTIER]
             level = self._levels[depth]
-            close = np.sqrt(level.squared_gap(node, x[probe], y[probe])) <= reach[probe]
-            probe, node = probe[close], node[close]
-            if in_bulk and not level.only_points:
-                whole = np.maximum(level.diagonal[node], level.farthest(node, x[probe], y[probe])) <= reach[probe]
-                yield probe[whole], level.starts[node[whole]], level.starts[node[whole] + 1], True
-                probe, node = probe[~whole], node[~whole]
-            if depth == len(self._children) or (in_bulk and level.only_points):
-                yield probe, level.starts[node], level.starts[node + 1], level.only_points
+            gap = level.squared_gap(parent, x[probe], y[probe])
+            close = np.flatnonzero(np.sqrt(gap) <= reach[probe])
+            slot = close // max(len(probe), 1)
+            pair = close - slot * len(probe)
+            probe, parent = probe[pair], parent[pair]
+            node, stopped = level.first[parent] + slot, stops_at(level, slot, parent, probe)
+            if level is self._levels[-1]:
+                yield level, probe, node, gap.take(close), stopped
             else:
-                first, stop = self._children[depth][node], self._children[depth][node + 1]
-                pending.append((depth + 1, np.repeat(probe, stop - first), _ranges(first, stop - first)))
+                if stopped.any():
+                    yield level, probe[stopped], node[stopped], gap.take(close[stopped]), stopped[stopped]
+                    probe, node = probe[~stopped], node[~stopped]
+                pending.append((depth + 1, probe, node))
 
-    def cover(self, x: np.ndarray, y: np.ndarray, d: float | np.ndarray) -> Iterator[tuple]:
+    def cover(self, x: np.ndarray, y: np.ndarray, d: float) -> Iterator[tuple]:
         """Yield `(probe, first, stop, whole)`: runs of entries strictly closer than `d` to a probe.
 
         In a `whole` run all points are that close to the probe and to each other, so a crowd is
         reported in bulk instead of pair by pair. Other runs are single boxes partly within `d`.
         """
-        return self._walk(x, y, np.nextafter(np.full(len(x), d, float), 0), in_bulk=True)
+
+        def is_whole(level: _Level, slot: np.ndarray, parent: np.ndarray, probe: np.ndarray) -> np.ndarray:
+            if level.only_points:
+                return np.ones(len(probe), bool)
+            whole = level.diagonal[slot, parent] < d
+            small = np.flatnonzero(whole)
+            whole[small] = level.farthest((slot[small], parent[small]), x[probe[small]], y[probe[small]]) < d
+            return whole
+
+        for level, probe, node, _, whole in self._walk(x, y, np.full(len(x), np.nextafter(d, 0)), is_whole):
+            yield probe, level.starts[node], level.starts[node + 1], whole
 
     def touching(self, x: np.ndarray, y: np.ndarray, reach: np.ndarray) -> Iterator[tuple]:
-        """Yield `(probe, entry)` for the entries at most `reach` away."""
-        return ((probe, entry) for probe, entry, _, _ in self._walk(x, y, reach, in_bulk=False))
+        """Yield `(probe, entry, squared distance)` for the entries at most `reach` away."""
+        for _, probe, entry, gap, _ in self._walk(x, y, reach, lambda _, slot, *__: np.zeros(len(slot), bool)):
+            yield probe, entry, gap
 
     def hits(self, x: np.ndarray, y: np.ndarray, d: float) -> np.ndarray:
         """For each point of the tree, the number of probes strictly closer than `d`."""
@@ -106,38 +128,54 @@ class BoxTree:
             np.add.at(steps, stop, -1)
         return np.cumsum(steps[:-1])
 
-    def nearest(self, x, y, k: int, ties: np.ndarray, reach=np.inf, squared: bool = False) -> tuple:
-        """`(probe, entry, distance)` of each probe's `k` nearest entries within `reach`, in order.
+    def nearest(self, x: np.ndarray, y: np.ndarray, k: int, reach=np.inf, squared: bool = False) -> tuple:
+        """`(probe, row, distance)` of each probe's `k` nearest input rows within `reach`, in order.
 
-        Equal distances go by `ties`, one value per entry. With `squared`, distances are compared
-        and returned as squares.
+        Ties go to the earlier row. With `squared`, distances are compared and given as squares.
         """
-
-        def closest(probe, entry):
-            gap = self._levels[-1].squared_gap(entry, x[probe], y[probe])
-            gap = gap if squared else np.sqrt(gap)
-            ranked = np.lexsort((ties[entry], gap, probe))
-            place = _ranges(np.zeros(len(x), int), np.bincount(probe, minlength=len(x)))
-            return tuple(values[ranked[place < k]] for values in (probe, entry, gap))
-
-        found = [(np.empty(0, int), np.empty(0, int))]
-        for pairs in self.touching(x, y, np.minimum(reach, self._reach_of(x, y, k))):
-            found.append(pairs)
-            if sum(len(probe) for probe, _ in found) > 8 * k * len(x):
-                found = [closest(*map(np.concatenate, zip(*found)))[:2]]
-        return closest(*map(np.concatenate, zip(*found)))
+        found, held = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+        for probe, entry, gap in self.touching(x, y, np.minimum(reach, self._reach_of(x, y, k))):
+            found.append((probe, self.order[entry], gap if squared else np.sqrt(gap)))
+            if (held := held + len(probe)) > 8 * k * len(x):
+                found, held = [_closest(found, k)], 0
+        return _closest(found, k)
+
+    def locate(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """An entry near each probe, by always descending to the closest child."""
+        return self._descend(x, y, self._levels)
+
+    @staticmethod
+    def _descend(x: np.ndarray, y: np.ndarray, levels: list[_Level]) -> np.ndarray:
+        node = np.zeros(len(x), int)
+        for level in levels:
+            node = level.first[node] + np.fmin(level.squared_gap(node, x, y), np.inf).argmin(0)
+        return node
 
     def _reach_of(self, x: np.ndarray, y: np.ndarray, k: int) -> np.ndarray:
-        """An upper bound on the k-th distance, from the entries around a greedily chosen leaf."""
-        size = len(self.order)
+        """An upper bound on the k-th distance, from the entries around a nearby leaf."""
+        size, leaves = len(self.order), self._levels[-1].first
         if size < k:
             return np.full(len(x), np.inf)
-        x, y = x[:, None], y[:, None]
-        first, stop = np.zeros((len(x), 1), int), len(self._levels[0].left)
-        for level, children in zip(self._levels, self._children):
-            options = np.minimum(first + np.arange(4), stop - 1)
-            node = np.take_along_axis(options, level.squared_gap(options, x, y).argmin(1)[:, None], 1)
-            first, stop = children[node], children[node + 1]
-        width = min(size, 2 * k + 2 * _LEAF_SIZE)
-        around = np.clip((first + stop - width) // 2, 0, size - width) + np.arange(width)
-        return np.sqrt(np.partition(self._levels[-1].squared_gap(around, x, y), k - 1, axis=1)[:, k - 1])
+        node = self._descend(x, y, self._levels[:-1])
+        width = min(size, 2 * k + _LEAF_SIZE)
+        start = np.clip((leaves[node] + leaves[node + 1] - width) // 2, 0, size - width)
+        dx, dy = (
+            np.lib.stride_tricks.sliding_window_view(edge, width)[start] - at[:, None]
+            for edge, at in ((self._x, x), (self._y, y))
+        )
+        return np.sqrt(np.sort(dx * dx + dy * dy)[:, k - 1])
+
+
+def _closest(found: list[tuple], k: int) -> tuple:
+    """The first `k` of each probe among `(probe, row, distance)` arrays, by distance and then row."""
+    probe, row, distance = map(np.concatenate, zip(*found))
+    # Sorting on one integer key at a time is several times faster than `np.lexsort`.
+    key = probe * len(probe) + np.unique(distance, return_inverse=True)[1]
+    ranked = np.argsort(np.unique(key, return_inverse=True)[1] * (row.max(initial=0) + 1) + row)
+    kept = ranked[among_first(probe[ranked], k)]
+    return probe[kept], row[kept], distance[kept]
+
+
+def among_first(groups: np.ndarray, k: int) -> np.ndarray:
+    """Which elements of a sorted array are among the first `k` with their value."""
+    return np.concatenate([np.ones(min(k, len(groups)), bool), groups[k:] != groups[:-k]])

@@ -65,8 +65,7 @@ class CenterSearch:
     def __call__(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of each point's center, and the squared distance to it."""
         if self._tree is not None:
-            _, entry, gap = self._tree.nearest(x, y, 1, self._tree.order, squared=True)
-            return self._tree.order[entry], gap
+            return self._tree.nearest(x, y, 1, squared=True)[1:]
         nearest, gap = np.zeros(len(x), int), np.full(len(x), np.inf)
         for index, center in enumerate(zip(self.x, self.y)):
             other = squared_to(x, y, *center)

@@ -8,7 +8,7 @@ from outskirts.operators import grid
 from outskirts.operators.components import contract, merge_parts
 from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.point_index import PointIndex
-from outskirts.operators.proximity import PROBE_DISTANCE, as_probes, locations, near, to_points
+from outskirts.operators.proximity import PROBE_DISTANCE, as_probes, near, to_points
 from outskirts.sources.scratch import materialize
 
 # Touching cells are contracted in tiles of 256x256 cells.
@@ -24,9 +24,9 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     """
     points = points.selectExpr("point_id", "x", "y")
     outliers = materialize(exact_outliers(points, d, m).drop("neighbors"))
-    index = PointIndex(locations(points).join(outliers, "point_id", "left_anti"))
+    index = PointIndex.of_locations(points, without=outliers)
     components = merge_parts(index.linked_parts(d)).withColumnRenamed("node", "point_id")
-    cores = index.locations.join(components.hint("merge"), "point_id", "left")
+    cores = index.entries().join(components.hint("merge"), "point_id", "left")
     cores = materialize(cores.selectExpr("point_id", "x", "y", "coalesce(component, point_id) AS cluster_id"))
     borders = aggregate(
         near(cores, as_probes(outliers), d),

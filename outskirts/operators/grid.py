@@ -4,12 +4,15 @@ With `n3` and `n7` the points in the 3x3 and 7x7 cells around a cell, each of it
 `n3 - 1` and `n7 - 1` neighbors (Knorr, Ng and Tucakov, 2000). `d` and `m` may name columns in `by`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from outskirts.functions.geometry import cell_class, cell_index, is_located
-from outskirts.functions.sql import Argument, aggregate, each, extend, literal, over, stack
+from outskirts.functions.sql import Argument, aggregate, declared, each, extend, literal, stack
+from outskirts.kernels.batches import arrays, whole_groups
+from outskirts.kernels.cells import block_sums
 from outskirts.operators.joins import lookup, salted_join
 from outskirts.operators.ranking import top_per_group
 
@@ -44,27 +47,28 @@ def to_tiles(cells: DataFrame, bits: int = TILE_BITS) -> DataFrame:
 def tile_neighborhoods(tiled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `n3` and `n7` to the cells of each tile, given the output of `to_tiles`.
 
-    Each cell is lent to the seven grid columns around it, and a range window runs down each
-    column. If `tiled` is partitioned by tile, this takes no further shuffle.
+    A tile holds a fixed number of cells however crowded they are, so no task can be hot. The block
+    sums come from prefix sums in NumPy, which takes a quarter of the time of a join or a window.
     """
-    lent = tiled.selectExpr("*", f"{each(range(-REACH, REACH + 1))} AS _shift")
-    lent = extend(lent, _column="i + _shift").where(f"shiftright(_column, {TILE_BITS}) = tile_i")
+    tile = [*TILE, *by]
 
-    def rows_within(reach: int) -> str:
-        return over(["_column", *TILE, *by], f"j RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells, number in whole_groups(batches, tile):
+            tile_i, tile_j, i, j, size = arrays(cells, *TILE, "i", "j", "size")
+            own = (i >> TILE_BITS == tile_i) & (j >> TILE_BITS == tile_j)
+            # The tiles of a batch are laid side by side, out of each other's reach.
+            column = i - (tile_i << TILE_BITS) + (number << TILE_BITS + 1)
+            n3, n7 = block_sums(column, j - (tile_j << TILE_BITS), size, reaches=(1, REACH))
+            summed = cells.append_column("n3", pa.array(n3)).append_column("n7", pa.array(n7))
+            yield from summed.filter(own).to_batches()
 
-    summed = extend(
-        lent, n3=f"sum(if(abs(_shift) <= 1, size, 0)) {rows_within(1)}", n7=f"sum(size) {rows_within(REACH)}"
-    )
-    return summed.where(f"_shift = 0 AND shiftright(j, {TILE_BITS}) = tile_j").drop("_shift", "_column")
+    schema = f"{declared(tiled, tiled.columns)}, n3 long, n7 long"
+    return tiled.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(run, schema)
 
 
 def neighborhoods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `n3` and `n7` to every cell, in one shuffle of about 1.2 rows per cell.
-
-    A tile holds a fixed number of cells however crowded they are, so no task can be hot.
-    """
-    return tile_neighborhoods(to_tiles(cells).repartition(*TILE, *by), by).drop(*TILE)
+    """Add `n3` and `n7` to every cell, in one shuffle of about 1.2 rows per cell."""
+    return tile_neighborhoods(to_tiles(cells), by).drop(*TILE)
 
 
 def cell_classes(points: DataFrame, d: Argument, m: Argument, by: Sequence[str] = ()) -> DataFrame:

@@ -63,30 +63,20 @@ def broadcast_join(
 
 
 def add_salt(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    *,
-    spread: str,
-    shard_rows: int | None = None,
-    null_safe: bool = False,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], shards: DataFrame, *, spread: str, null_safe: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a `_salt` that cuts the hot keys of `rows` into shards.
+    """Give both sides a `_salt` that cuts each key into the number of `_shards` that `shards` lists.
 
     Rows of a hot key are dealt out by a hash of `spread`, a column that tells them apart, and the
-    rows of `table` for that key are repeated in each shard. Other keys are left whole. Hot keys are
-    found from a hashed sample, so a retried task finds the same ones. Only the `MAX_HOT_KEYS`
-    largest are split, which bounds the broadcast and leaves no other key with a large share.
+    rows of `table` for that key are repeated in each shard. Only the `MAX_HOT_KEYS` largest keys are
+    split, which bounds the broadcast and leaves no other key with a large share.
     """
-    rate = min(1.0, _SAMPLED_PER_SHARD / (shard_rows or SHARD_ROWS))
-    per_shard = rate * (shard_rows or SHARD_ROWS)
-    sample = rows.where(f"{draw('hot keys', 0, spread)} < {rate!r}D")
-    shards = aggregate(sample, keys, f"least(ceil(count(*) / {per_shard!r}D), {MAX_SHARDS}) AS _shards")
     hot = shards.where("_shards > 1").orderBy(F.expr("-_shards"), *keys).limit(MAX_HOT_KEYS)
     rows, table = (broadcast_join(side, hot, keys, "left", null_safe=null_safe) for side in (rows, table))
+    count = f"least(coalesce(_shards, 1), {MAX_SHARDS})"
     return (
-        extend(rows, _salt=f"coalesce(pmod(xxhash64({spread}), _shards), 0)").drop("_shards"),
-        extend(table, _salt="explode(sequence(0L, coalesce(_shards, 1) - 1))").drop("_shards"),
+        rows.selectExpr("* EXCEPT (_shards)", f"pmod(xxhash64({spread}), {count}) AS _salt"),
+        table.selectExpr("* EXCEPT (_shards)", f"explode(sequence(0L, {count} - 1)) AS _salt"),
     )
 
 
@@ -100,8 +90,14 @@ def salted_join(
     condition: str = "true",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join two large sides, splitting the hot keys of `rows` over many tasks (see `add_salt`)."""
-    rows, table = add_salt(rows, table, keys, spread=spread, null_safe=null_safe)
+    """Join two large sides, splitting the hot keys of `rows` over many tasks (see `add_salt`).
+
+    Hot keys are found from a hashed sample, so both sides and any retried task see the same ones.
+    """
+    sampled_per_shard = min(SHARD_ROWS, _SAMPLED_PER_SHARD)
+    sample = rows.where(f"{draw('hot keys', 0, spread)} * {SHARD_ROWS} < {sampled_per_shard}")
+    shards = aggregate(sample, keys, f"ceil(count(*) / {sampled_per_shard}) AS _shards")
+    rows, table = add_salt(rows, table, keys, shards, spread=spread, null_safe=null_safe)
     # Size estimates know nothing of exploded rows, and would have such a side broadcast.
     return _join(rows, table.hint("merge"), [*keys, "_salt"], how, condition, null_safe).drop("_salt")
 

@@ -9,9 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from outskirts.functions.sql import aggregate, each, extend, over, stack
-from outskirts.operators.neighbors import count_stored_neighbors
 from outskirts.operators.point_index import PointIndex
-from outskirts.operators.proximity import locations, to_points
 from outskirts.sources.scratch import materialize
 
 # One labelled point in this many, by id, is held out from training.
@@ -39,7 +37,8 @@ def fit_parameters(
     `chosen` marks the best pair on the training points (ties: smaller `d`, then smaller `m`).
     """
     points = points.selectExpr("point_id", "x", "y")
-    labelled = count_stored_neighbors(materialize(with_labels(points, reviews, "inner")), points, distances)
+    labelled = materialize(with_labels(points, reviews, "inner"))
+    labelled = labelled.join(PointIndex.of_points(points).count_within(distances, labelled).drop("x", "y"), "point_id")
     # A row of nulls counts nowhere, but makes every pair appear even if nothing is labelled.
     rows = stack(labelled, points.sparkSession.sql("SELECT string(NULL) AS split"))
     rows = rows.selectExpr("*", f"pos{each(distances)} AS (ring, d)").selectExpr("*", f"{each(thresholds)} AS m")
@@ -56,9 +55,9 @@ def fit_parameters(
 
 def density_features(points: DataFrame, distances: Sequence[float]) -> DataFrame:
     """`(point_id, density_0, density_1, ...)`: the log of the points within each distance."""
-    counts = PointIndex(locations(points)).count_within(distances)
+    counts = PointIndex.of_points(points).count_within(distances)
     densities = (f"ln(within[{ring}]) AS density_{ring}" for ring in range(len(distances)))
-    return to_points(points.selectExpr("point_id", "x", "y"), counts).selectExpr("point_id", *densities)
+    return counts.selectExpr("point_id", *densities)
 
 
 def train_classifier(training: DataFrame) -> PipelineModel:

@@ -1,7 +1,4 @@
-"""Density and isolation of every point, from exact neighbor counts and nearest neighbors.
-
-Coincident points share their answer, so each search runs once per distinct location.
-"""
+"""Density and isolation of every point, from exact neighbor counts and nearest neighbors."""
 
 from collections.abc import Sequence
 
@@ -22,34 +19,27 @@ def _points_only(points: DataFrame) -> DataFrame:
 
 def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
     """`(point_id, neighbors)`: the exact number of other points strictly closer than `d`."""
-    counts = PointIndex(locations(points)).count_within([d])
-    return to_points(_points_only(points), counts).selectExpr("point_id", "within[0] - 1 AS neighbors")
+    return PointIndex.of_points(points).count_within([d]).selectExpr("point_id", "within[0] - 1 AS neighbors")
 
 
 def estimate_neighbor_counts(points: DataFrame, d: float, slack: float) -> DataFrame:
     """`(point_id, neighbors)`, between the exact counts for `d * (1 - slack)` and `d * (1 + slack)`.
 
-    Points are moved to the corner of a square whose diagonal is just under `d * slack`, so the work
+    Points are moved to the corner of a square whose diagonal is just under `d * slack`, so the search
     depends on the occupied area and not on how many points fill it.
     """
     side = literal(d * slack / 1.42)
-    snapped = extend(points, x=f"floor(x / {side}) * {side}", y=f"floor(y / {side}) * {side}")
-    return neighbor_counts(snapped, d)
-
-
-def count_stored_neighbors(probes: DataFrame, stored: DataFrame, distances: Sequence[float]) -> DataFrame:
-    """Add `within` to each probe: per distance, the number of `stored` points strictly closer."""
-    counts = PointIndex(locations(stored)).count_within(distances, locations(probes))
-    return extend(to_points(probes, counts, "left"), within=f"coalesce(within, array_repeat(0L, {len(distances)}))")
+    snapped = extend(_points_only(points), x=f"floor(x / {side}) * {side}", y=f"floor(y / {side}) * {side}")
+    counts = PointIndex.of_locations(snapped).count_within([d])
+    return to_points(snapped, counts).selectExpr("point_id", "within[0] - 1 AS neighbors")
 
 
 def _location_reaches(points: DataFrame, m: int) -> DataFrame:
-    """Per location, its `weight` and the distances to the `nearest` and `m`-th other point."""
-    found = PointIndex(locations(points)).nearest(m + 1)
-    # The list starts with the point itself, so the m-th other point has index m.
-    per_point = f"flatten(transform(nearest, n -> array_repeat(n.distance, int(least(n.weight, {m + 1})))))"
-    return extend(found, distances=per_point).selectExpr(
-        "point_id", "x", "y", "nearest[0].weight AS weight", "get(distances, 1) AS nearest", f"get(distances, {m}) AS reach"
+    """Per distinct location, the distances to the `nearest` and the `m`-th other point."""
+    # Each list starts with the point itself, so the m-th other point has index m.
+    found = PointIndex.of_locations(points).nearest(m + 1)
+    return found.selectExpr(
+        "point_id", "x", "y", "get(nearest.distance, 1) AS nearest", f"get(nearest.distance, {m}) AS reach"
     )
 
 
@@ -58,8 +48,7 @@ def neighbor_distances(points: DataFrame, m: int) -> DataFrame:
 
     A point is an outlier for every distance up to its `reach`. Both are null if others are too few.
     """
-    reaches = _location_reaches(points, m).drop("weight")
-    return to_points(_points_only(points), reaches).selectExpr("point_id", "nearest", "reach")
+    return to_points(_points_only(points), _location_reaches(points, m)).drop("x", "y")
 
 
 def rank_by_reach(points: DataFrame, m: int, k: int) -> DataFrame:
@@ -76,17 +65,16 @@ def distances_for_shares(points: DataFrame, m: int, per_mille: Sequence[int]) ->
     n = points.count()
     shares = list(per_mille) if n > m else []
     targets = [-(-n * share // 1000) for share in shares]
-    reaches = materialize(_location_reaches(points, m).selectExpr("reach", "weight"))
-    found = zip(shares, targets, largest_at(reaches, "reach", targets, "weight"))
+    reaches = materialize(neighbor_distances(points, m).selectExpr("reach"))
+    found = zip(shares, targets, largest_at(reaches, "reach", targets))
     return constant_table(points.sparkSession, "per_mille int, target long, d double", found)
 
 
 def nearest_inliers(points: DataFrame, d: float, m: int) -> DataFrame:
     """`(point_id, inlier_id, distance)` for each outlier; null only if there is no inlier at all."""
     outliers = materialize(_points_only(exact_outliers(points, d, m)))
-    inliers = locations(points).join(outliers, "point_id", "left_anti")
-    # At most m outliers share a location, so they can probe as they are.
-    found = PointIndex(inliers).nearest(1, outliers).selectExpr("point_id", "nearest[0] AS inlier")
+    inliers = PointIndex.of_locations(points, without=outliers)
+    found = inliers.nearest(1, outliers).selectExpr("point_id", "nearest[0] AS inlier")
     return outliers.join(found, "point_id", "left").selectExpr(
         "point_id", "inlier.point_id AS inlier_id", "inlier.distance AS distance"
     )
@@ -99,13 +87,13 @@ def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
     al., 2000): about 1 in even surroundings, more when isolated. `far` is the distance to the k-th.
     In the plane a location is among the k nearest of at most 6k others, so no join key is hot.
     """
-    found = PointIndex(locations(points)).nearest(k + 1).where(f"size(nearest) > {k}")
+    found = PointIndex(extend(locations(points), weight=1), points.count()).nearest(k + 1).where(f"size(nearest) > {k}")
     found = materialize(
         found.selectExpr(
             "point_id AS location_id", f"slice(nearest, 2, {k}) AS nearest", f"nearest[{k}].distance AS far"
         )
     )
-    edges = found.selectExpr("location_id", "far", "inline(nearest) AS (distance, other_id, weight)")
+    edges = found.selectExpr("location_id", "far", "inline(nearest) AS (distance, other_id)")
     others = found.selectExpr("location_id AS other_id", "far AS other_far").hint("merge")
     spreads = aggregate(
         edges.join(others, "other_id"), ["location_id"], "avg(greatest(distance, other_far)) AS spread"

@@ -1,228 +1,253 @@
 """Neighbor counts and nearest neighbors at any distance, without enumerating pairs.
 
-Spark range-partitions the locations into slabs by x and sorts each slab by y, which cuts the plane
-into blocks of equal size however uneven the density is. Each probe is shuffled only to the blocks
-whose bounding box can affect its answer, and is answered there from a tree over that block.
+Spark range-partitions the points into slabs by x and sorts each slab by y, which cuts the plane into
+blocks of equal size however uneven the density is. Each probe is shuffled only to the blocks whose
+bounding box can affect its answer, and is answered there from a tree over that block.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from outskirts.functions.sql import aggregate, extend, stack
-from outskirts.kernels.batches import arrays, lists, records, runs
-from outskirts.kernels.boxtree import BoxTree
+from outskirts.functions.sql import aggregate, extend, literal, stack
+from outskirts.kernels.batches import Rows, arrays, chunks, lists, records, runs, unpack
+from outskirts.kernels.boxtree import BoxTree, among_first
 from outskirts.kernels.components import smallest_connected
 from outskirts.operators.joins import add_salt
+from outskirts.operators.proximity import locations
 from outskirts.sources.scratch import materialize
 
 MIN_BLOCK_ROWS = 2_000
 BLOCK_ROWS = 100_000
 # The blocks' boxes go to every task. Blocks grow rather than let their number pass this bound.
 MAX_BLOCKS = 1_000_000
-# A block that more probes visit is repeated in several tasks.
-VISITS_PER_TASK = 500_000
+# The rows that one task should take. A block with more visitors is repeated in several tasks.
+TASK_ROWS = 2_000_000
 
-_VISIT = "block long, probe_id long, x double, y double, reach double, known long"
-_NEAREST = "nearest array<struct<distance: double, point_id: long, weight: long>>"
+_PROBES_AT_ONCE = 10_000
+# The range that `monotonically_increasing_id` gives to each partition.
+_SLAB_IDS = 2**33
+_BOX = ("min_x", "min_y", "max_x", "max_y")
+_ENTRIES = "entries array<struct<point_id: long, x: double, y: double, weight: long>>"
+# A visitor asks a block about everything within `reach`, and brings along what is `known` already.
+_VISITS = "block long, visitors array<struct<point_id: long, x: double, y: double, reach: double, known: long>>"
+_NEAREST = "nearest array<struct<distance: double, point_id: long>>"
+
+# Yields `(probe, block, reach, known)` arrays for some probes.
+_Route = Callable[[Rows], Iterable[tuple]]
+
+
+class _Directory:
+    """A tree over the boxes of some blocks."""
+
+    def __init__(self, boxes: pa.Table):
+        self.tree = BoxTree(*arrays(boxes, *_BOX))
+        self.blocks, weights = arrays(boxes.take(self.tree.order), "block", "weight")
+        self.weight_before = np.concatenate([[0], np.cumsum(weights)])
 
 
 class _Block:
-    """The locations of one block, or the boxes of all blocks, in the order of their tree."""
+    """A tree over the entries of one block."""
 
-    def __init__(self, rows: pa.Table, *edges: str):
-        self.tree = BoxTree(*arrays(rows, *edges))
-        self.ids, self.weights = (values[self.tree.order] for values in arrays(rows, "point_id", "weight"))
-        self.numbers = arrays(rows, "block")[0][self.tree.order]
-        self.weight_before = np.concatenate([[0], np.cumsum(self.weights)])
+    def __init__(self, entries: pa.RecordBatch):
+        self.ids, x, y, self.weights = arrays(entries.sort_by("point_id"), "point_id", "x", "y", "weight")
+        self.tree = BoxTree(x, y)
+        self.weight_before = np.concatenate([[0], np.cumsum(self.weights[self.tree.order])])
 
-    def nearest(self, x, y, k: int, reach, squared: bool) -> tuple[pa.ListArray, np.ndarray]:
-        """Each probe's nearest locations here, and the distance within which better ones must lie."""
-        probe, entry, distance = self.tree.nearest(x, y, k, self.ids, reach, squared)
-        found = np.bincount(probe, minlength=len(x))
-        bound = np.full(len(x), np.inf)
-        bound[found == k] = distance[np.cumsum(found)[found == k] - 1]
-        nearest = records(distance=distance, point_id=self.ids[entry], weight=self.weights[entry])
-        return lists(found, nearest), np.sqrt(bound) if squared else bound
 
+def _send(probes: DataFrame, route: _Route) -> DataFrame:
+    """The visits that `route` asks for, packed into one row per block and batch."""
 
-def _visits(block: np.ndarray, probes: pa.RecordBatch, probe: np.ndarray, reach=0.0, known=0) -> pa.RecordBatch:
-    """Rows that send some probes to some blocks, with a part of the answer that is `known`."""
-    ids, x, y = (values[probe] for values in arrays(probes, "probe_id", "x", "y"))
-    extra = {"reach": np.full(len(probe), reach, float), "known": np.full(len(probe), known, np.int64)}
-    return pa.record_batch({"block": block, "probe_id": ids, "x": x, "y": y, **extra})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, _PROBES_AT_ONCE):
+            trips = (np.broadcast_arrays(*trip) for trip in route(batch))
+            probe, block, reach, known = map(np.concatenate, zip(*trips))
+            order = np.argsort(block, kind="stable")
+            ids, x, y = arrays(batch.take(probe[order]), "point_id", "x", "y")
+            visitors = records(point_id=ids, x=x, y=y, reach=reach[order].astype(float), known=known[order])
+            blocks, sizes = np.unique(block, return_counts=True)
+            yield pa.record_batch({"block": blocks, "visitors": lists(sizes, visitors)})
+
+    return probes.mapInArrow(run, _VISITS)
 
 
 class PointIndex:
-    """Distinct weighted locations `(point_id, x, y, weight)`, stored in blocks for searching.
+    """At most `max_rows` weighted entries `(point_id, x, y, weight)`, stored in blocks for searching.
 
-    The searches take distinct probes `(point_id, x, y)`, by default the locations themselves. A
-    location that coincides with a probe is found like any other.
+    The searches take probes `(point_id, x, y)`, by default the entries themselves. An entry that
+    coincides with a probe is found like any other.
     """
 
-    def __init__(self, locations: DataFrame, block_rows: int | None = None):
-        slabs = locations.repartitionByRange("x", "y").sortWithinPartitions("y")
-        stored = materialize(
-            slabs.selectExpr("point_id", "x", "y", "weight", "monotonically_increasing_id() AS block")
-        )
-        self.size = stored.count()
-        if block_rows is None:
-            even_share = self.size // (3 * locations.sparkSession.sparkContext.defaultParallelism)
-            block_rows = max(MIN_BLOCK_ROWS, min(even_share, BLOCK_ROWS), self.size // MAX_BLOCKS + 1)
-        self._blocks = extend(stored, block=f"block div {block_rows}")
-        self.locations = stored.drop("block")
-        self._boxes = aggregate(
-            self._blocks,
-            ["block"],
-            *(f"{bound}({axis}) AS {bound}_{axis}" for bound in ("min", "max") for axis in "xy"),
-            "min(point_id) AS point_id",
-            "sum(weight) AS weight",
-            "count(*) AS size",
-        ).toArrow()
-
-    def _directory(self, min_size: int = 1) -> _Block | None:
-        """A tree over the boxes of the blocks with `min_size` locations, or else of the largest."""
-        if not self.size:
-            return None
-        (sizes,) = arrays(self._boxes, "size")
-        boxes = self._boxes.filter(sizes >= min(min_size, sizes.max()))
-        return _Block(boxes, "min_x", "min_y", "max_x", "max_y")
-
-    def _probes(self, probes: DataFrame | None) -> tuple[DataFrame, bool]:
-        """The probes, and whether there are enough of them to overload one block."""
+    def __init__(self, entries: DataFrame, max_rows: int):
+        self._cores = entries.sparkSession.sparkContext.defaultParallelism
+        block_rows = max(MIN_BLOCK_ROWS, min(max_rows // (4 * self._cores), BLOCK_ROWS), max_rows // MAX_BLOCKS + 1)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in chunks(batches, block_rows):
+                ids, x, y, weights = arrays(block, "point_id", "x", "y", "weight")
+                facts = dict(zip(_BOX, (x.min(), y.min(), x.max(), y.max())), weight=weights.sum(), size=len(ids))
+                packed = lists([len(ids)], records(point_id=ids, x=x, y=y, weight=weights))
+                yield pa.RecordBatch.from_pylist([facts]).append_column("entries", packed)
+
+        slabs = entries.selectExpr("point_id", "x", "y", "weight").repartitionByRange("x", "y", "point_id")
+        schema = f"{', '.join(f'{edge} double' for edge in _BOX)}, weight long, size long, {_ENTRIES}"
+        blocks = slabs.sortWithinPartitions("y", "x").mapInArrow(pack, schema)
+        self._blocks = materialize(extend(blocks, block="monotonically_increasing_id()"))
+        self._boxes = self._blocks.drop("entries").toArrow()
+        (self._sizes,) = arrays(self._boxes, "size")
+
+    @classmethod
+    def of_points(cls, points: DataFrame) -> "PointIndex":
+        """One entry per point. Counting needs no folding, as coincident points are counted in bulk."""
+        return cls(extend(points, weight=1), points.count())
+
+    @classmethod
+    def of_locations(cls, points: DataFrame, without: DataFrame | None = None) -> "PointIndex":
+        """One entry per distinct location, except those whose first point is among `without`."""
+        places = locations(points)
+        return cls(places if without is None else places.join(without, "point_id", "left_anti"), points.count())
+
+    def entries(self) -> DataFrame:
+        """The entries as rows."""
+        return self._blocks.selectExpr("inline(entries)")
+
+    def _probes(self, probes: DataFrame | None) -> tuple[DataFrame, int]:
         if probes is None:
-            probes, count = self.locations, self.size
-        else:
-            probes = materialize(probes.selectExpr("point_id", "x", "y"))
-            count = probes.count()
-        probes = probes.selectExpr("point_id AS probe_id", "x", "y")
-        return probes if self.size else probes.where("false"), count > VISITS_PER_TASK
-
-    def _answer(self, visits: DataFrame, crowded: bool, answer: Callable, schema: str) -> DataFrame:
-        """Run `answer(block, batches of visits)` per block. Only the block is held in memory."""
-        blocks, keys = self._blocks, ["block"]
-        if crowded:
-            visits, blocks = add_salt(
-                materialize(visits), blocks, keys, spread="probe_id", shard_rows=VISITS_PER_TASK
-            )
-            keys = ["block", "_salt"]
-        blocks = blocks.selectExpr(*keys, "point_id AS probe_id", "x", "y", "weight AS known")
-        rows = extend(stack(blocks, visits), block=f"xxhash64({', '.join(keys)})").drop("_salt")
+            return self.entries().drop("weight"), int(self._sizes.sum())
+        return probes.selectExpr("point_id", "x", "y"), probes.count()
+
+    def _answer(self, visits: DataFrame, probes: int, answer: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Bring visits and blocks together. A task holds one block and streams its visitors past it."""
+        blocks = self._blocks.selectExpr("block", "entries")
+        # The blocks of a slab, and the shards of a block, go to tasks in turn, which is more even than hashing.
+        turn = f"block div {_SLAB_IDS} * 7919 + block % {_SLAB_IDS}"
+        if probes > TASK_ROWS:
+            visits = materialize(visits)
+            shards = aggregate(visits, ["block"], f"ceil(sum(size(visitors)) / {TASK_ROWS}) AS _shards")
+            visits, blocks = add_salt(visits, blocks, ["block"], shards, spread="visitors[0].point_id")
+            turn += " + _salt"
 
         def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # A block's own locations have no reach, so they sort ahead of its visitors.
-            for _, pieces in groupby(runs(batches, "block"), itemgetter(0)):
-                held, block = [], None
-                for _, piece in pieces:
-                    own = piece.column("reach").null_count
-                    if own:
-                        held.append(piece.slice(0, own))
-                    if own < piece.num_rows:
-                        names = {"probe_id": "point_id", "known": "weight"}
-                        block = block or _Block(pa.Table.from_batches(held).rename_columns(names), "x", "y")
-                        yield from answer(block, piece.slice(own))
-
-        return rows.repartition("block").sortWithinPartitions("block", "reach").mapInArrow(serve, schema)
+            for _, group in groupby(runs(batches, "block"), itemgetter(0)):
+                pieces = map(itemgetter(1), group)
+                first, block = next(pieces), None
+                for visitors in chunks((unpack(piece["visitors"]) for piece in chain([first], pieces)), _PROBES_AT_ONCE):
+                    block = block or _Block(unpack(first["entries"][:1]))
+                    yield from answer(block, visitors).to_batches()
+
+        tasks = max(min(self._cores, len(self._sizes)), (probes + int(self._sizes.sum())) // TASK_ROWS)
+        dealt = stack(blocks, visits).repartitionById(tasks, F.expr(f"int(({turn}) % {tasks})"))
+        return dealt.sortWithinPartitions("block", F.expr("entries IS NULL")).mapInArrow(serve, schema)
 
     def count_within(self, distances: Sequence[float], probes: DataFrame | None = None) -> DataFrame:
         """`(point_id, x, y, within)`: per distance, the total weight strictly closer than it.
 
-        Crowds that lie wholly in range, from a few locations up to many blocks, are added in bulk.
-        Probes that are out of range of every block are left out.
+        Crowds that lie wholly in range, from a few entries up to many blocks, are added in bulk.
         """
-        probes, crowded = self._probes(probes)
-        directory = self._directory()
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for d in set(distances):
-                    for probe, first, stop, whole in directory.tree.cover(*arrays(batch, "x", "y"), d):
-                        known = directory.weight_before[stop] - directory.weight_before[first] if whole else 0
-                        yield _visits(directory.numbers[first], batch, probe, d, known)
-
-        def count(block: _Block, visits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            x, y, reach, known = arrays(visits, "x", "y", "reach", "known")
-            weight, unknown = known.copy(), np.flatnonzero(known == 0)
-            for probe, first, stop, _ in block.tree.cover(x[unknown], y[unknown], reach[unknown]):
-                np.add.at(weight, unknown[probe], block.weight_before[stop] - block.weight_before[first])
-            yield visits.select(["probe_id", "x", "y", "reach"]).append_column("weight", pa.array(weight))
-
-        schema = "probe_id long, x double, y double, reach double, weight long"
-        parts = self._answer(probes.mapInArrow(route, _VISIT), crowded, count, schema)
-        totals = ", ".join(f"sum(if(reach = {float(d)!r}D, weight, 0))" for d in distances)
-        return aggregate(parts, ["probe_id AS point_id", "x", "y"], f"array({totals}) AS within")
+        probes, count = self._probes(probes)
+        if not len(self._sizes):
+            return extend(probes, within=f"array_repeat(0L, {len(distances)})")
+        directory = _Directory(self._boxes)
+
+        def route(batch: Rows) -> Iterator[tuple]:
+            x, y = arrays(batch, "x", "y")
+            alone = np.ones(len(x), bool)
+            for d in set(distances):
+                for probe, first, stop, whole in directory.tree.cover(x, y, d):
+                    alone[probe] = False
+                    weight = directory.weight_before[stop] - directory.weight_before[first]
+                    yield probe, directory.blocks[first], d, weight * whole
+            yield np.flatnonzero(alone), directory.blocks[directory.tree.locate(x[alone], y[alone])], 0, 0
+
+        def weigh(block: _Block, visitors: pa.Table) -> pa.Table:
+            x, y, reach, known = arrays(visitors, "x", "y", "reach", "known")
+            weight = known.copy()
+            for d in set(distances):
+                asking = np.flatnonzero((reach == d) & (known == 0))
+                for probe, first, stop, _ in block.tree.cover(x[asking], y[asking], d):
+                    np.add.at(weight, asking[probe], block.weight_before[stop] - block.weight_before[first])
+            return visitors.drop_columns("known").append_column("weight", pa.array(weight))
+
+        schema = "point_id long, x double, y double, reach double, weight long"
+        parts = self._answer(_send(probes, route), count, weigh, schema)
+        totals = ", ".join(f"sum(if(reach = {literal(d)}, weight, 0))" for d in distances)
+        return aggregate(parts, ["point_id"], "max(x) AS x", "max(y) AS y", f"array({totals}) AS within")
 
     def nearest(self, k: int, probes: DataFrame | None = None, squared: bool = False) -> DataFrame:
-        """`(point_id, x, y, nearest)`: each probe's `k` nearest locations, however far they are.
+        """`(point_id, x, y, nearest)`: each probe's `k` nearest entries, however far they are.
 
-        `nearest` holds `(distance, point_id, weight)` in that order of precedence. With `squared`
-        the distances are compared and given as squares. A probe first asks the closest block; only
-        if that leaves other blocks in range does it visit those too. An empty index gives no rows.
+        `nearest` holds `(distance, point_id)` in ascending order, and an entry takes as many places
+        as its weight. With `squared`, distances are compared and given as squares. A probe first asks
+        its home block, and visits others only if they could do better. The entries must lie at
+        distinct locations. An empty index gives no rows.
         """
-        probes, crowded = self._probes(probes)
-        directory, large_enough = self._directory(), self._directory(min_size=k)
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                probe, entry, _ = large_enough.tree.nearest(*arrays(batch, "x", "y"), 1, large_enough.numbers)
-                home = large_enough.numbers[entry]
-                yield _visits(home, batch, probe, np.inf, known=home)
-
-        def other_blocks(visits: pa.RecordBatch, reach: np.ndarray) -> Iterator[tuple]:
-            x, y, home = arrays(visits, "x", "y", "known")
-            for probe, entry in directory.tree.touching(x, y, reach):
-                other = directory.numbers[entry] != home[probe]
-                yield probe[other], directory.numbers[entry[other]]
-
-        def search(block: _Block, visits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            x, y, reach = arrays(visits, "x", "y", "reach")
-            nearest, bound = block.nearest(x, y, k, reach, squared)
-            bound, settled = np.minimum(bound, reach), np.ones(len(x), bool)
-            for probe, _ in other_blocks(visits, bound):
-                settled[probe] = False
-            kept = {name: visits.column(name) for name in ("probe_id", "x", "y", "known")}
-            yield pa.record_batch({**kept, "reach": bound, "settled": settled, "nearest": nearest})
-
-        def route_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                (reach,) = arrays(batch, "reach")
-                for probe, block in other_blocks(batch, reach):
-                    yield _visits(block, batch, probe, reach[probe])
-
-        schema = f"probe_id long, x double, y double, known long, reach double, settled boolean, {_NEAREST}"
-        first = materialize(self._answer(probes.mapInArrow(route, _VISIT), crowded, search, schema))
-        unsettled = first.where("NOT settled")
-        second = self._answer(unsettled.drop("nearest").mapInArrow(route_on, _VISIT), crowded, search, schema)
-        probe = ["probe_id AS point_id", "x", "y"]
+        probes, count = self._probes(probes)
+        if not len(self._sizes):
+            return extend(probes.where("false"), nearest="array(struct(0D AS distance, point_id))")
+        directory = _Directory(self._boxes)
+        homes = _Directory(self._boxes.filter(self._sizes >= min(k, self._sizes.max())))
+
+        def route_home(batch: Rows) -> Iterator[tuple]:
+            home = homes.blocks[homes.tree.locate(*arrays(batch, "x", "y"))]
+            yield np.arange(len(home)), home, np.inf, home
+
+        def route_on(batch: Rows) -> Iterator[tuple]:
+            x, y, reach, home = arrays(batch, "x", "y", "reach", "known")
+            for probe, entry, _ in directory.tree.touching(x, y, reach):
+                other = directory.blocks[entry] != home[probe]
+                yield probe[other], directory.blocks[entry[other]], reach[probe[other]], 0
+
+        def search(block: _Block, visitors: pa.Table) -> pa.Table:
+            x, y, reach = arrays(visitors, "x", "y", "reach")
+            probe, row, distance = block.tree.nearest(x, y, k, reach, squared)
+            copies = np.repeat(np.arange(len(row)), np.minimum(block.weights[row], k))
+            kept = copies[among_first(probe[copies], k)]
+            found = np.bincount(probe[kept], minlength=len(x))
+            last = distance[kept][np.cumsum(found)[found == k] - 1]
+            reach = reach.copy()
+            reach[found == k] = np.sqrt(last) if squared else last
+            visitors = visitors.drop_columns("reach").append_column("reach", pa.array(reach))
+            settled = np.ones(len(x), bool)
+            for leaving, *_ in route_on(visitors):
+                settled[leaving] = False
+            nearest = lists(found, records(distance=distance[kept], point_id=block.ids[row[kept]]))
+            return visitors.append_column("settled", pa.array(settled)).append_column("nearest", nearest)
+
+        schema = f"point_id long, x double, y double, known long, reach double, settled boolean, {_NEAREST}"
+        at_home = materialize(self._answer(_send(probes, route_home), count, search, schema))
+        unsettled = at_home.where("NOT settled")
+        away = self._answer(_send(unsettled.drop("nearest"), route_on), count, search, schema)
         best = f"slice(sort_array(flatten(collect_list(nearest))), 1, {k}) AS nearest"
-        merged = aggregate(stack(unsettled, second.where("size(nearest) > 0")), probe, best)
-        return stack(first.where("settled").selectExpr(*probe, "nearest"), merged)
+        merged = aggregate(stack(unsettled, away.where("size(nearest) > 0")), ["point_id", "x", "y"], best)
+        return stack(at_home.where("settled").selectExpr(*merged.columns), merged)
 
     def linked_parts(self, d: float) -> DataFrame:
-        """`(node, part)` rows, for `merge_parts`, that connect all locations closer than `d`.
+        """`(node, part)` rows, for `merge_parts`, that connect all entries closer than `d`.
 
-        A crowd of mutual neighbors takes one link per location instead of one per pair, and each
-        block merges the links it finds before it emits anything.
+        A crowd of mutual neighbors takes one link per entry instead of one per pair, and each block
+        merges the links it finds before it emits anything.
         """
-        probes, crowded = self._probes(None)
-        directory = self._directory()
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for probe, first, _, _ in directory.tree.cover(*arrays(batch, "x", "y"), d):
-                    yield _visits(directory.numbers[first], batch, probe, d)
-
-        def link(block: _Block, visits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            ids, x, y = arrays(visits, "probe_id", "x", "y")
-            nodes, number = np.unique(np.concatenate([ids, block.ids]), return_inverse=True)
+        probes, count = self._probes(None)
+        if not len(self._sizes):
+            return probes.selectExpr("point_id AS node", "point_id AS part")
+        directory = _Directory(self._boxes)
+
+        def route(batch: Rows) -> Iterator[tuple]:
+            for probe, first, _, _ in directory.tree.cover(*arrays(batch, "x", "y"), d):
+                yield probe, directory.blocks[first], d, 0
+
+        def link(block: _Block, visitors: pa.Table) -> pa.Table:
+            ids, x, y = arrays(visitors, "point_id", "x", "y")
+            nodes, number = np.unique(np.concatenate([ids, block.ids[block.tree.order]]), return_inverse=True)
             root = np.arange(len(nodes))
             for probe, first, _, _ in block.tree.cover(x, y, d):
                 root = smallest_connected(root[number[probe]], root[number[len(ids) + first]], len(nodes))[root]
             linked = np.bincount(root)[root] > 1
-            yield pa.record_batch({"node": nodes[linked], "part": nodes[root[linked]]})
+            return pa.table({"node": nodes[linked], "part": nodes[root[linked]]})
 
-        return self._answer(probes.mapInArrow(route, _VISIT), crowded, link, "node long, part long")
+        return self._answer(_send(probes, route), count, link, "node long, part long")

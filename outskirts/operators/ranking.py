@@ -66,13 +66,13 @@ def rows_at(rows: DataFrame, by: Sequence[str], order: str, wanted: DataFrame) -
     return ranked.where("position = _before + _rank - 1").drop("_block", "_rows", "_before", "_rank")
 
 
-def largest_at(rows: DataFrame, value: str, places: Sequence[int], weight: str = "1L") -> list[float]:
+def largest_at(rows: DataFrame, value: str, places: Sequence[int]) -> list[float]:
     """The exact values at some places (from 1) when non-negative doubles are sorted largest first.
 
-    A row takes `weight` places. Each pass collects a histogram of bounded size and narrows every
-    search to one bucket, until that bucket holds a single value. `rows` is read in each pass.
+    Each pass collects a histogram of bounded size and narrows every search to one bucket, until
+    that bucket holds a single value. `rows` is read in each pass.
     """
-    values = rows.selectExpr(f"{value} AS value", f"{weight} AS weight")
+    values = rows.selectExpr(f"{value} AS value")
     # For each place: the range that holds its value, and its place within that range.
     searches = [(0.0, 1e300, place) for place in places]
     bucket = f"floor(log2(value) * {_BUCKETS_PER_DOUBLING})"
@@ -84,7 +84,7 @@ def largest_at(rows: DataFrame, value: str, places: Sequence[int], weight: str =
             ["low", bucket],
             "max(value) AS most",
             "min(value) AS least",
-            "sum(weight) AS weight",
+            "count(*) AS rows",
         ).toArrow()
         buckets = histogram.sort_by([("most", "descending")]).to_pylist()
         searches = [_narrow(buckets, *search) for search in searches]
@@ -97,7 +97,7 @@ def _narrow(buckets: list[dict], low: float, high: float, place: int) -> tuple[f
         return low, high, place
     for bucket in buckets:
         if bucket["low"] == low:
-            if place <= bucket["weight"]:
+            if place <= bucket["rows"]:
                 return bucket["least"], bucket["most"], place
-            place -= bucket["weight"]
+            place -= bucket["rows"]
     raise ValueError("a place lies beyond the last row")

@@ -5,9 +5,9 @@ pick (by squared distance; ties: smallest id), until it has k picks or no other
 
 A small group is traversed in one task. A large one is cut into chunks and solved by guessing and
 checking. For each step of the current guess, every chunk nominates its points farthest from the
-earlier picks, and a traversal of the nominees gives the next guess. The true next pick after a
-correct prefix is always nominated, so each pass extends that prefix, and a guess that reproduces
-itself is exact. That takes about four passes over the data where the textbook loop takes k.
+earlier picks, and a traversal of the nominees and an even sample gives the next guess. The true next
+pick after a correct prefix is always nominated, so each pass extends that prefix, and a guess that
+reproduces itself is exact. That takes a handful of passes where the textbook loop takes k.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,6 +31,7 @@ MIN_CHUNKS = 8
 # Guesses are broadcast while all groups together have at most this many picks.
 BROADCAST_PICKS = 200_000
 
+_SAMPLED = -1
 _POINT = ("point_id", "x", "y", "gap")
 _PICKS = "picks array<struct<point_id: long, x: double, y: double, radius: double>>"
 
@@ -85,14 +86,14 @@ def _traverse_whole(rows: DataFrame, keys: list[str], extra_picks: int = 0) -> D
 
 
 def _pack_chunks(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per chunk, with its distinct locations as arrays in id order."""
+    """One row per chunk, with its distinct locations as an array in id order."""
 
     def pack(chunk: pa.Table) -> pa.Table:
-        columns = arrays(chunk.select(_POINT).sort_by("point_id"), *_POINT)
-        first = np.sort(np.unique(columns[1] + 1j * columns[2], return_index=True)[1])
+        places = chunk.group_by(["x", "y", "gap"], use_threads=False).aggregate([("point_id", "min")])
+        places = places.rename_columns({"point_id_min": "point_id"}).sort_by("point_id")
         packed = chunk.select([*keys, "chunks"]).take([0])
-        for name, values in zip(_POINT, columns):
-            packed = packed.append_column(name, lists([len(first)], values[first]))
+        for name, values in zip(_POINT, arrays(places, *_POINT)):
+            packed = packed.append_column(name, lists([len(values)], values))
         return packed
 
     rows = extend(rows, chunks=f"greatest(ceil(size / {CHUNK_ROWS}), {MIN_CHUNKS})").drop("size")
@@ -107,13 +108,14 @@ def _nominees(chunks: DataFrame, keys: list[str], per_step: int | None) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
             ids, x, y, gap = (chunk[name][0].values.to_numpy() for name in _POINT)
-            steps = chunk["_k"][0].as_py() + 1
+            steps, share = chunk["_k"][0].as_py() + 1, CHUNK_ROWS / chunk["chunks"][0].as_py()
             guess = [(pick["x"], pick["y"]) for pick in chunk["picks"][0].as_py() or []]
-            quota = max(1, CHUNK_ROWS // (steps * chunk["chunks"][0].as_py()))
-            if not (named := list(nominate(x, y, gap, steps, guess, quota))):
-                continue
-            row, score = map(np.concatenate, zip(*named))
-            step = np.repeat(np.arange(len(named)), [len(rows) for rows, _ in named])
+            named = list(nominate(x, y, gap, steps, guess, quota=max(1, int(share / steps))))
+            # The sample keeps the next guess good beyond the step where it departs from this one.
+            draws = np.random.default_rng(abs(int(ids[0]))).random(len(ids))
+            sample = np.flatnonzero(draws * len(ids) < share / 2)
+            row, score = map(np.concatenate, zip(*named, (sample, draws[sample])))
+            step = np.repeat([*range(len(named)), _SAMPLED], [*(len(rows) for rows, _ in named), len(sample)])
             if per_step is None:
                 row, first = np.unique(row, return_index=True)
                 score, step = score[first], step[first]
@@ -125,7 +127,9 @@ def _nominees(chunks: DataFrame, keys: list[str], per_step: int | None) -> DataF
     nominees = chunks.mapInArrow(run, f"{declared(chunks, keys)}, {nominee}")
     if per_step is not None:
         distinct = aggregate(nominees, [*keys, "step", "score", "x", "y", "gap"], "min(point_id) AS point_id")
-        nominees = top_per_group(distinct, [*keys, "step"], "score DESC, point_id", per_step)
+        # Sampled points do not compete: each has a contest of its own.
+        contests = extend(distinct, alone=f"if(step = {_SAMPLED}, point_id, NULL)")
+        nominees = top_per_group(contests, [*keys, "step", "alone"], "score DESC, point_id", per_step)
     return nominees.selectExpr(*keys, *_POINT)
 
 

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.sources.files import make_temporary_folder
 
+# Written once and read a few times, so speed beats size. Rows may hold whole blocks of points, so
+# the size of a row group is checked from the first row on.
+_INTERMEDIATE_FORMAT = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
+
 _intermediate_folders: dict[str, str] = {}
 
 
@@ -48,5 +52,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = intermediate_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**_INTERMEDIATE_FORMAT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

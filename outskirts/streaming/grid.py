@@ -35,7 +35,7 @@ class _GridJob(StreamJob):
         tile = [*grid.TILE, *self.by]
         added = self.cells.add(grid.cell_counts(batch, self.d, self.by), batch_id)
         touched = pin(grid.to_tiles(added).selectExpr(*tile).distinct())
-        nearby = grid.to_tiles(self.cells.increments()).join(touched, tile, "left_semi").repartition(*tile)
+        nearby = grid.to_tiles(self.cells.increments()).join(touched, tile, "left_semi")
         cells = aggregate(nearby, [*tile, "i", "j"], "sum(size) AS size")
         return touched, extend(grid.tile_neighborhoods(cells, self.by), cell_class=cell_class(self.m))
 
