@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import is_located
-from outskirts.functions.sql import aggregate, each, extend, stack
+from outskirts.functions.sql import aggregate, extend
 from outskirts.operators.grid import cell_counts, with_cell
 from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.proximity import BLOCK, join_points, to_blocks_in_reach, with_block
@@ -53,7 +53,8 @@ class PointStore:
         """
         version = self.version + 1
         latest = aggregate(changes, ["point_id"], "max(struct(changed_at, change_id, deleted, x, y)) AS change")
-        moves = latest.join(self._rows.read().hint("merge"), "point_id", "left").where(
+        stored = self._rows.read().join(changes.selectExpr("point_id"), "point_id", "left_semi")
+        moves = latest.join(stored, "point_id", "left").where(
             "changed_at IS NULL OR (change.changed_at, change.change_id) > (changed_at, change_id)"
         )
         moves = moves.selectExpr(

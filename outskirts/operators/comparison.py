@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from outskirts.arguments import Accuracy
 from outskirts.functions.draws import DEFAULT_SEED
-from outskirts.functions.sql import aggregate, each, extend, literal, over, stack
-from outskirts.operators.frequent import frequent_items, item_counts, stream_lengths, tally, with_length
+from outskirts.functions.sql import aggregate, extend, stack
+from outskirts.operators.frequent import frequent_items, stream_lengths, tally, with_length
 from outskirts.operators.joins import lookup
 from outskirts.operators.ranking import rows_at
 from outskirts.operators.sampling import reservoir, reservoir_size, sticky_table, with_accuracy

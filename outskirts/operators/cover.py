@@ -52,7 +52,7 @@ def _choose_apart(places: DataFrame, radius: float) -> DataFrame:
 
     def run(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([(name, "ascending") for name in (*CLIQUE, "place")])
-        x, y, i, j, place, interior = arrays(tile, "x", "y", *CLIQUE, "place", "interior")
+        x, y, i, j, interior = arrays(tile, "x", "y", *CLIQUE, "interior")
         tree = BoxTree(x, y)
         square = np.concatenate([[0], np.cumsum((np.diff(i) != 0) | (np.diff(j) != 0))])
         covered, picked = np.zeros(len(x), bool), np.zeros(len(x), bool)

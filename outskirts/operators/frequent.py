@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from outskirts.arguments import require_share
-from outskirts.functions.sql import aggregate, each, extend, literal, over, stack
+from outskirts.functions.sql import aggregate, each, extend, literal, over
 from outskirts.operators.joins import lookup
 from outskirts.operators.ranking import top_per_group
 from outskirts.sources.scratch import materialize

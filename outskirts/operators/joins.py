@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from outskirts.functions.draws import draw
-from outskirts.functions.sql import aggregate, extend
+from outskirts.functions.sql import aggregate
 from outskirts.sources.scratch import materialize
 
 BROADCAST_ROWS = 50_000
@@ -114,8 +114,10 @@ def lookup(
     max_rows: int | None = None,
 ) -> DataFrame:
     """Join a table that is usually small: broadcast if it proves to be, else a salted join."""
-    few = collect_if_small(table, max_rows)
-    if few is None:
-        return salted_join(rows, table, keys, how, spread=spread, condition=condition, null_safe=null_safe)
-    table = rows.sparkSession.createDataFrame(few, table.schema)
-    return broadcast_join(rows, table, keys, how, condition=condition, null_safe=null_safe)
+    matching = {"condition": condition, "null_safe": null_safe}
+    if not table.isLocal():
+        few = collect_if_small(table, max_rows)
+        if few is None:
+            return salted_join(rows, table, keys, how, spread=spread, **matching)
+        table = rows.sparkSession.createDataFrame(few, table.schema)
+    return broadcast_join(rows, table, keys, how, **matching)

@@ -14,13 +14,14 @@ from outskirts.functions.sql import Argument, aggregate, each, extend, literal,
 from outskirts.operators import grid
 from outskirts.operators.joins import broadcast_join
 from outskirts.operators.proximity import (
+    CLIQUE,
     Join,
     as_probes,
     in_cells,
     join_points,
     locations,
     near,
-    neighborhoods_at,
+    with_clique,
 )
 from outskirts.operators.ranking import top_per_group
 from outskirts.sources.scratch import materialize
@@ -98,13 +99,14 @@ def estimate_outlier_share(
     sampled = min(total, sample_size)
     drawn = top_per_group(points, [], f"{draw('outlier share', seed, 'point_id')}, point_id", sample_size)
     each_distance = f"{each(map(float, distances))} AS d"
-    sample = grid.with_cell(materialize(locations(drawn)).selectExpr("*", each_distance), "d")
+    sample = with_clique(materialize(locations(drawn)).selectExpr("*", each_distance), "d")
     points = points.selectExpr("*", each_distance)
 
-    cell = ["d", "i", "j"]
-    single_points = extend(grid.with_cell(points, "d"), size=1)
-    around = neighborhoods_at(sample.selectExpr(*cell).distinct(), single_points, ["d"], broadcast_join)
-    probes = as_probes(broadcast_join(sample, around.where(f"n3 <= {m}"), cell, "left_semi"))
+    # A square with more than m points holds no outlier, and the other samples are sparse.
+    square = [*CLIQUE, "d"]
+    beside = broadcast_join(with_clique(points, "d"), sample.selectExpr(*square), square, "left_semi")
+    sparse = aggregate(beside, square, "count(*) AS size").where(f"size <= {m}")
+    probes = as_probes(broadcast_join(sample, sparse, square, "left_semi"))
     pairs = near(points, probes, "d", ["d"], join=broadcast_join)
     outliers = aggregate(pairs, ["d", "probe_id", "weight"], "count(*) - 1 AS neighbors").where(f"neighbors < {m}")
     return aggregate(

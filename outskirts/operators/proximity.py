@@ -91,24 +91,26 @@ def in_cells(
     return join(with_block(points, d), blocks, [*BLOCK, *by], condition=own_cell).drop(*BLOCK)
 
 
-def neighborhoods_at(
-    wanted: DataFrame, cells: DataFrame, by: Sequence[str] = (), join: Join = DataFrame.join
-) -> DataFrame:
+def neighborhoods_at(wanted: DataFrame, cells: DataFrame) -> DataFrame:
     """`(i, j, n3, n7)` for some distinct cells, which may be empty, counted over `cells`.
 
     This suits few wanted cells in a large grid. Those with nothing in reach are left out.
     """
     tile = [f"shiftright({index}, {BLOCK_BITS}) AS {name}" for index, name in zip("ij", TILE)]
-    others = cells.selectExpr(*by, *tile, "i AS other_i", "j AS other_j", "size")
-    pairs = join(others, to_tiles(wanted, BLOCK_BITS), [*TILE, *by])
+    others = cells.selectExpr(*tile, "i AS other_i", "j AS other_j", "size")
+    pairs = others.join(to_tiles(wanted, BLOCK_BITS), list(TILE))
     pairs = extend(pairs, steps="greatest(abs(i - other_i), abs(j - other_j))").where(f"steps <= {REACH}")
-    return aggregate(pairs, [*by, "i", "j"], "sum(if(steps <= 1, size, 0)) AS n3", "sum(size) AS n7")
+    return aggregate(pairs, ["i", "j"], "sum(if(steps <= 1, size, 0)) AS n3", "sum(size) AS n7")
+
+
+def with_clique(points: DataFrame, d: Argument) -> DataFrame:
+    """Add the square that holds each point. All points in one square are neighbors."""
+    return extend(points, **{name: cell_index(axis, d, CLIQUES_PER_DISTANCE) for name, axis in zip(CLIQUE, "xy")})
 
 
 def first_in_cliques(points: DataFrame, d: float, k: int, order: str = "point_id") -> DataFrame:
-    """The first `k` points, with their `place`, of each square whose points are all neighbors."""
-    squares = {name: cell_index(axis, d, CLIQUES_PER_DISTANCE) for name, axis in zip(CLIQUE, "xy")}
-    return top_per_group(extend(points, **squares), CLIQUE, order, k)
+    """The first `k` points of each square (see `with_clique`), with their `place`."""
+    return top_per_group(with_clique(points, d), CLIQUE, order, k)
 
 
 def distance_pairs(points: DataFrame, d: float) -> DataFrame:

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from outskirts.functions.sql import aggregate, extend, literal, over
-from outskirts.operators.joins import lookup
+from outskirts.operators.joins import lookup, pin
+
+_SHORT_LIST = 50
+_MERGED_LISTS = 1024
 
 # Distinct integers that share all but their low b bits number at most 2^b. Ranking within blocks,
 # blocks within spans, and spans within a group therefore bounds every window, whatever the keys.
@@ -19,15 +22,19 @@ _BUCKETS = 8192
 def top_per_group(rows: DataFrame, by: Sequence[str], order: str, k: int) -> DataFrame:
     """The first `k` rows of each group by a SQL sort order, with their `place` from 1.
 
-    Each input partition is cut to its own first `k` before a group comes together.
+    Spark cuts each input partition to its own first `k` before the shuffle. For a long list that
+    still leaves too much for one task, so the partitions' lists are merged in two steps.
     """
-    if by:
-        parts = extend(rows, _part="spark_partition_id() % 1024")
-        ranked = extend(parts, place=f"row_number() {over([*by, '_part'], order)}")
-        leaders = ranked.where(f"place <= {k}").drop("_part")
-    else:
-        leaders = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order} LIMIT {k}", rows=rows)
-    return extend(leaders, place=f"row_number() {over(by, order)}").where(f"place <= {k}")
+
+    def first(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return extend(candidates, place=f"row_number() {over(keys, order)}").where(f"place <= {k}")
+
+    if not by:
+        rows = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order} LIMIT {k}", rows=rows)
+    elif k > _SHORT_LIST:
+        parts = extend(rows, _part=f"spark_partition_id() % {_MERGED_LISTS}")
+        rows = first(parts, [*by, "_part"]).drop("_part")
+    return first(rows, by)
 
 
 def _in_blocks(rows: DataFrame, order: str) -> DataFrame:
@@ -36,8 +43,8 @@ def _in_blocks(rows: DataFrame, order: str) -> DataFrame:
 
 def _block_offsets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and block: its number of `_rows`, and how many come `_before` it."""
-    blocks = aggregate(rows, [*by, "_block"], "count(*) AS _rows")
-    blocks = extend(blocks, _span=f"shiftright(_block, {_SPAN_BITS})")
+    blocks = pin(aggregate(rows, [*by, "_block"], "count(*) AS _rows"))
+    blocks = extend(blocks.coalesce(1) if blocks.isLocal() else blocks, _span=f"shiftright(_block, {_SPAN_BITS})")
     spans = aggregate(blocks, [*by, "_span"], "sum(_rows) AS _rows").selectExpr(
         *by, "_span", f"sum(_rows) {over(by, '_span')} - _rows AS _before_span"
     )

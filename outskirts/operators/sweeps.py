@@ -14,6 +14,7 @@ from outskirts.operators.joins import lookup, pages
 from outskirts.operators.kcenter import Centers, coreset, covering_radii
 from outskirts.operators.outliers import suspects
 from outskirts.operators.traversal import pick_rows, traverse
+from outskirts.sources.scratch import materialize
 
 # Below this distance, the cell of a usable coordinate is no longer an exact integer in a double.
 MIN_DISTANCE = 1e-6
@@ -34,7 +35,7 @@ def sweep_distances(points: DataFrame, runs: DataFrame) -> DataFrame:
     # The suspects for the largest m at a distance include those for every smaller m.
     for page in pages(aggregate(settings, ["d"], "max(m)"), PAGE_SIZE):
         repeated = _for_each(points.selectExpr("point_id", "x", "y"), list(page), "d", "top_m")
-        cells = cell_counts(repeated, "d", ["d", "top_m"])
+        cells = materialize(cell_counts(repeated, "d", ["d", "top_m"]))
         judged = suspects(repeated, "d", "top_m", ["d", "top_m"], cells).selectExpr("d", "n3", "n7", "neighbors")
         per_distance = stack(judged, aggregate(cells, ["d"], "count(size) AS cells"))
         parts.append(lookup(per_distance, settings, ["d"], spread="xxhash64(n3, n7, neighbors)"))

@@ -35,7 +35,7 @@ SELECT count(*) AS points, {_TOTALS}"""
 
 OUTLIER_SWEEP = f"""
 WITH runs AS (
-    SELECT run_id, d, m, coalesce(d BETWEEN 1e-6 AND 1e9 AND m >= 1, false) AS valid
+    SELECT run_id, d, m, coalesce(isfinite(d + d) AND d BETWEEN 1e-6 AND 1e9 AND m >= 1, false) AS valid
     FROM point_runs WHERE d IS NOT NULL),
 p AS (SELECT run_id AS g, d, m, point_id, x, y FROM points, runs WHERE valid AND {LOCATED}),
 {grid("d", "m")}, {neighbors("d")},

@@ -113,5 +113,5 @@ def stream_point_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_center_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming points assigned to stored centers, and flagged beyond the clustering radius."""
-    job = CenterAssignment(spark, new_folder(spark, "center-assignment"))
-    return _backfill(job.fit(read_located(spark, data_dir), CENTERS, BUCKETS), data_dir, "incoming_points").result()
+    job = CenterAssignment(spark, new_folder(spark, "center-assignment"), CENTERS, BUCKETS)
+    return _backfill(job.fit(read_located(spark, data_dir)), data_dir, "incoming_points").result()

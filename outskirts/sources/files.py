@@ -1,5 +1,7 @@
 """The few file operations that Spark's reader and writer lack, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -39,9 +41,17 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and that goes when the application ends."""
-    system, location = _resolve(spark, path)
-    if system.exists(location) or not system.mkdirs(location):
-        raise OSError(f"could not create {path} as a new folder")
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a random name under `parent`. It goes when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/intermediate-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        if self._system.exists(self._location) or not self._system.mkdirs(self._location):
+            raise OSError(f"could not create {self.path} as a new folder")
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object created."""
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

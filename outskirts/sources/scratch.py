@@ -1,18 +1,24 @@
 """Working space in the cluster's shared folder, so that no job depends on one executor's disk."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outskirts.sources.files import make_temporary_folder
+from outskirts.sources.files import TemporaryFolder
 
 # Written once and read a few times, so speed beats size. Rows may hold whole blocks of points, so
 # the size of a row group is checked from the first row on.
 _INTERMEDIATE_FORMAT = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
 
-_intermediate_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_intermediate_folders = ContextVar("intermediate_folders", default=_application_folders)
+_folders_lock = threading.Lock()
 
 
 @cache
@@ -36,13 +42,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def intermediate_path(spark: SparkSession) -> str:
-    """An unused path for data that is only needed until the application ends."""
-    shared = shared_folder(spark)
-    if shared not in _intermediate_folders:
-        folder = new_folder(spark, "intermediate")
-        make_temporary_folder(spark, folder)
-        _intermediate_folders[shared] = folder
-    return f"{_intermediate_folders[shared]}/{uuid.uuid4().hex}"
+    """An unused path for data that lasts until the application or the enclosing `scratch_scope` ends."""
+    folders, parent = _intermediate_folders.get(), f"{shared_folder(spark)}/outskirts"
+    with _folders_lock:
+        if parent not in folders:
+            folders[parent] = TemporaryFolder(spark, parent)
+    return f"{folders[parent].path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables made inside the block, which must store or collect its results."""
+    folders: dict[str, TemporaryFolder] = {}
+    outer = _intermediate_folders.set(folders)
+    try:
+        yield
+    finally:
+        _intermediate_folders.reset(outer)
+        for folder in folders.values():
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

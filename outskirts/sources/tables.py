@@ -8,9 +8,11 @@ same version again, and readers take the last attempt. A table has one writer at
 
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outskirts.functions.sql import aggregate, constant_table, extend, over, stack
@@ -46,15 +48,15 @@ class Table:
                 found.append(f"{self.path}/{self._folders[version]}")
                 if _FULL in self._folders[version]:
                     break
-        return found
+        return found[::-1]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table held before a version was written."""
-        return self._scan(self.folders(before))
+        return self.scan(self.folders(before))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows of one write."""
-        return self._scan([f"{self.path}/{self._folders[version]}"])
+        return self.scan([f"{self.path}/{self._folders[version]}"])
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
@@ -82,7 +84,8 @@ class Table:
         self._writes += 1
         return self.written_in(version)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's `folders`."""
         if not folders:
             if self._declared is None:
                 raise FileNotFoundError(f"no complete table at {self.path}")
@@ -93,10 +96,10 @@ class Table:
         return self.spark.read.schema(self._stored).parquet(*folders)
 
 
-class _MergedTable:
+class _MergedTable(ABC):
     """A table that takes changes at the cost of the change alone, and merges them on reading."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
         self.key = list(key)
         self._parts = Table(spark, path, schema)
 
@@ -105,17 +108,14 @@ class _MergedTable:
         """The latest complete version, or -1 if there is none."""
         return self._parts.version
 
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-    def _merged(self, before: int | None) -> DataFrame:
-        parts = self._parts.read(before)
-        return self._merge(parts) if len(self._parts.folders(before)) > 1 else parts
+    @abstractmethod
+    def _merged(self, before: int | None = None) -> DataFrame:
+        """One part that stands for all parts."""
 
     def _change(self, part: DataFrame, version: int) -> DataFrame:
         stored = self._parts.append(part, version)
         if len(self._parts.folders()) > MAX_PARTS:
-            self._parts.replace(self._merged(None), version)
+            self._parts.replace(self._merged(), version)
         return stored
 
 
@@ -127,19 +127,27 @@ class KeyedTable(_MergedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table held before a version was written."""
-        return self._merged(before).where("NOT _removed").drop("_removed", "_version")
+        return self._merged(before).drop("_removed", "_version")
 
     def upsert(self, rows: DataFrame, version: int | None = None, clear: DataFrame | None = None) -> None:
         """Replace the rows of each key in `rows`. Keys that are only in `clear` are deleted."""
         version = self.version + 1 if version is None else version
-        part = extend(rows, _removed="false")
+        part = rows.selectExpr("*", "false AS _removed", f"{version}L AS _version")
         if clear is not None:
-            part = stack(part, clear.selectExpr(*self.key, "true AS _removed"))
-        self._change(extend(part, _version=version), version)
-
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        aged = extend(parts, _age=f"rank() {over(self.key, '_version DESC')}")
-        return aged.where("_age = 1").drop("_age")
+            part = stack(part, clear.selectExpr(*self.key, "true AS _removed", f"{version}L AS _version"))
+        self._change(part, version)
+
+    def _merged(self, before: int | None = None) -> DataFrame:
+        folders = self._parts.folders(before)
+        rows = self._parts.scan(folders[:1])
+        if len(folders) > 1:
+            # The oldest part holds most rows. It is only filtered, by a broadcast if the rest is small.
+            changes = self._parts.scan(folders[1:])
+            changed = changes.selectExpr(*(f"{name} AS _changed_{name}" for name in self.key))
+            same_key = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in self.key))
+            latest = extend(changes, _age=f"rank() {over(self.key, '_version DESC')}").where("_age = 1")
+            rows = stack(rows.join(changed, same_key, "left_anti"), latest.drop("_age"))
+        return rows.where("NOT _removed")
 
 
 class SumTable(_MergedTable):
@@ -154,9 +162,9 @@ class SumTable(_MergedTable):
         return self._parts.read(before)
 
     def add(self, increments: DataFrame, version: int | None = None) -> DataFrame:
-        """Add `increments`, at most one row per key, to the totals, and return them as stored."""
+        """Add `increments` to the totals, and return them as stored."""
         return self._change(increments, self.version + 1 if version is None else version)
 
-    def _merge(self, parts: DataFrame) -> DataFrame:
-        totals = [f"sum({name}) AS {name}" for name in parts.columns if name not in self.key]
-        return aggregate(parts, self.key, *totals)
+    def _merged(self, before: int | None = None) -> DataFrame:
+        parts = self.increments(before)
+        return aggregate(parts, self.key, *(f"sum({name}) AS {name}" for name in parts.columns if name not in self.key))

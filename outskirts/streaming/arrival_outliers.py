@@ -1,13 +1,10 @@
 """Alerts for points that are exact outliers at the moment they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import is_located
 from outskirts.functions.sql import aggregate, stack
-from outskirts.operators.joins import lookup
 from outskirts.operators.proximity import as_probes, first_in_cliques, near
 from outskirts.operators.ranking import top_per_group
 from outskirts.sources.scratch import materialize

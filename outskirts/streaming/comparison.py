@@ -42,13 +42,15 @@ class FrequentItemsComparison(StreamJob):
         self.load.update(batch, batch_id)
         items = self.lengths.attach(self.load.items.written_in(batch_id), spread="line_id")
         arrivals = items.where("position < n").selectExpr("port", "position AS seq", "item")
-        self.reservoir.update(arrivals, batch_id)
-        self.sticky.update(arrivals, batch_id)
-        self.counts.add(item_counts(arrivals, PORT), batch_id)
+        self._side_by_side(
+            lambda: self.counts.add(item_counts(arrivals, PORT), batch_id),
+            lambda: self.reservoir.update(arrivals, batch_id),
+            lambda: self.sticky.update(arrivals, batch_id),
+        )
 
     def finished(self) -> bool:
-        # The counts are written last, so their version is that of the last complete batch.
-        progress = self.load.progress.read(before=self.counts.version + 1)
+        complete = min(self.counts.version, self.reservoir.sample.version, self.sticky.table.version)
+        progress = self.load.progress.read(before=complete + 1)
         return self.lengths.reached_by(progress.selectExpr("port", "items AS seen"))
 
     def result(self) -> DataFrame:

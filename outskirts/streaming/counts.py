@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import require_count, require_share
 from outskirts.functions.sql import aggregate, extend, literal, over, stack
-from outskirts.operators.frequent import item_counts, leaders, most_frequent_possible, tally, with_total
+from outskirts.operators.frequent import item_counts, leaders, most_frequent_possible, tally
 from outskirts.operators.joins import lookup, pin
 from outskirts.operators.ranking import rows_at
 from outskirts.sources.tables import KeyedTable, SumTable, Table

@@ -1,7 +1,5 @@
 """Grid outliers of a stream of points `(x, y, observed_at)`. No point ever expires."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import require_count, require_distance

@@ -40,15 +40,21 @@ class ItemLoad(StreamJob):
         rejected = lines.where("item IS NULL").selectExpr("line_id", "port", "batch_time", "line")
         if self.strict and (bad := rejected.orderBy("line_id").first()):
             raise MalformedLineError(f"port {bad.port}, line {bad.line_id}: not an integer: {bad.line!r}")
-        self.quarantine.append(rejected, batch_id)
-
-        items = with_position(lines.where("item IS NOT NULL"), ["port"], "line_id")
+        self._side_by_side(
+            lambda: self.items.append(self._numbered(lines.where("item IS NOT NULL")), batch_id),
+            lambda: self.quarantine.append(rejected, batch_id),
+            lambda: self.progress.replace(self._advanced(progress, lines), batch_id),
+        )
+
+    @staticmethod
+    def _numbered(accepted: DataFrame) -> DataFrame:
         position = "position + coalesce(items, 0) AS position"
-        self.items.append(items.selectExpr("line_id", "port", "batch_time", "item", position), batch_id)
+        return with_position(accepted, ["port"], "line_id").selectExpr("line_id", "port", "batch_time", "item", position)
 
+    @staticmethod
+    def _advanced(progress: DataFrame, lines: DataFrame) -> DataFrame:
         steps = lines.selectExpr("port", "line_id AS last_line_id", "bigint(item IS NOT NULL) AS items")
-        reached = aggregate(stack(progress, steps), ["port"], "max(last_line_id) AS last_line_id", "sum(items) AS items")
-        self.progress.replace(reached, batch_id)
+        return aggregate(stack(progress, steps), ["port"], "max(last_line_id) AS last_line_id", "sum(items) AS items")
 
     def result(self) -> DataFrame:
         return self.items.read()

@@ -2,12 +2,17 @@
 
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from outskirts.sources.replay import replay
+from outskirts.sources.scratch import scratch_scope
 
 _POLL_SECONDS = 1
 
@@ -40,9 +45,20 @@ class StreamJob(ABC):
         """Whether further input can no longer change the result."""
         return False
 
+    def _side_by_side(self, *steps: Callable[[], object]) -> None:
+        """Run independent steps of one batch at once. Alone, each would leave most cores idle."""
+        with ThreadPoolExecutor(len(steps)) as pool:
+            in_this_query = inheritable_thread_target(self.spark)
+            for running in [pool.submit(copy_context().run, in_this_query(step)) for step in steps]:
+                running.result()
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.update(batch, batch_id)
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job in the background, with the given trigger or else continuously."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.update)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -62,14 +62,15 @@ class GridScoring(_ScoringJob):
 class CenterAssignment(_ScoringJob):
     """`(incoming_id, center_id, distance, uncovered)`. Points beyond the radius are a sign of drift."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, k: int, buckets: int):
         super().__init__(spark, path)
+        self.k, self.buckets = k, buckets
         self.centers = Table(spark, f"{path}/centers")
         self.assigned = Table(spark, f"{path}/assigned", "incoming_id long, center_id long, distance double, uncovered boolean")
 
-    def fit(self, known: DataFrame, k: int, buckets: int) -> Self:
+    def fit(self, known: DataFrame) -> Self:
         """Cluster the known points and store the centers with their radius. A resumed job finds them there."""
-        centers = choose_centers(known, k, buckets)
+        centers = choose_centers(known, self.k, self.buckets)
         self.centers.replace(extend(centers.table(self.spark), radius=centers.radius(known) or 0.0).coalesce(1))
         return self
 

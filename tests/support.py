@@ -1,39 +1,146 @@
 """Helpers that the tests share."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Executor, Future
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from outskirts.functions.sql import constant_table
+from outskirts.sources.catalog import SCHEMAS
+from outskirts.sources.files import publish_text
 
-def duckdb_rows(data_dir: str, sql: str) -> pa.Table:
-    """Run SQL over the tables of a data folder."""
+SMALL_LIMITS = {
+    "operators.components.CHUNK_EDGES": 40,
+    "operators.cover.CANDIDATES_PER_SQUARE": 2,
+    "operators.joins.BROADCAST_ROWS": 2,
+    "operators.joins.SHARD_ROWS": 10,
+    "operators.peeling.WAVES_PER_PASS": 4,
+    "operators.point_index.BLOCK_ROWS": 16,
+    "operators.point_index.MIN_BLOCK_ROWS": 16,
+    "operators.point_index.TASK_ROWS": 60,
+    "operators.sweeps.PAGE_SIZE": 2,
+    "operators.traversal.BROADCAST_PICKS": 60,
+    "operators.traversal.CHUNK_ROWS": 100,
+    "sources.tables.MAX_PARTS": 1,
+}
+
+_ARROW_TYPES = {
+    "long": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+class QueryRunner:
+    """Runs each ready-made query once per data folder. Small queries mostly wait, so they overlap well."""
+
+    def __init__(self, spark: SparkSession, pool: Executor):
+        self._spark, self._pool = spark, pool
+        self._results: dict[tuple, Future] = {}
+
+    def ahead(self, queries: Iterable[Callable], data_dir: str) -> None:
+        """Start queries whose results will be asked for."""
+        for query in queries:
+            if (query, data_dir) not in self._results:
+                self._results[query, data_dir] = self._pool.submit(self._collect, query, data_dir)
+
+    def _collect(self, query: Callable, data_dir: str) -> pa.Table:
+        return query(self._spark, data_dir).toArrow()
+
+    def __call__(self, query: Callable, data_dir: str) -> pa.Table:
+        self.ahead([query], data_dir)
+        return self._results[query, data_dir].result()
+
+
+@contextmanager
+def stopped_at(table: str):
+    """Expect the block to fail after it has written rows for the named table, but before it commits them."""
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{table}/_commits/" in path:
+            raise OSError("stopped on purpose")
+        publish_text(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr("outskirts.sources.tables.publish_text", publish_or_stop)
+        yield
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write a data folder. Tables that are not given are empty."""
+    for name, declared in SCHEMAS.items():
+        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in map(str.split, declared.split(","))})
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def duckdb_rows(data_dir: str, sql: str, **results: pa.Table) -> pa.Table:
+    """Run SQL over the tables of a data folder and any further named tables."""
     with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        for name, rows in results.items():
+            connection.register(name, rows)
         return connection.sql(sql).to_arrow_table()
 
 
+def point_frame(spark: SparkSession, places: Iterable) -> DataFrame:
+    """Points whose ids are their positions in `places`."""
+    rows = [(number, float(x), float(y)) for number, (x, y) in enumerate(places)]
+    return constant_table(spark, "point_id long, x double, y double", rows)
+
+
+def arrival_frame(spark: SparkSession, items: Iterable[int], port: int = 1) -> DataFrame:
+    """One stream whose `seq` values are the positions in `items`."""
+    rows = [(seq, port, item) for seq, item in enumerate(items)]
+    return constant_table(spark, "seq long, port long, item long", rows)
+
+
+def all_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The distance from every row of `a` to every row of `b`."""
+    return np.sqrt((a[:, None, 0] - b[None, :, 0]) ** 2 + (a[:, None, 1] - b[None, :, 1]) ** 2)
+
+
+def plain_traversal(places: np.ndarray, k: int) -> tuple[list[int], float]:
+    """The textbook farthest-first traversal: the picked positions and their covering radius."""
+    picks, gap = [], np.full(len(places), np.inf)
+    while len(picks) < k and gap.max() > 0:
+        picks.append(int(gap.argmax()))
+        gap = np.minimum(gap, ((places - places[picks[-1]]) ** 2).sum(axis=1))
+    return picks, math.sqrt(gap.max())
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[tuple], *columns: str) -> list[tuple]:
-    """Rows as tuples, in an order that does not depend on the last digits of a double."""
+    """Rows as sorted tuples."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
         rows = zip(*(rows[name].to_pylist() for name in columns or rows.column_names))
-    return sorted(rows, key=_sort_key)
+    return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
 
-def _sort_key(row: tuple) -> tuple:
-    present = [(0, 0) if value is None else (2, 0) if value != value else (1, value) for value in row]
-    return [key for key, value in zip(present, row) if not isinstance(value, float | None)].__repr__(), present
+def _sort_key(value) -> tuple:
+    if value is None or (isinstance(value, float) and math.isnan(value)):
+        return 0, value is None
+    return 1, value
 
 
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
 
 
