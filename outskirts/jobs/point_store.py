@@ -96,7 +96,7 @@ class StoredGrid:
         ends = with_cell(_both_ends(self.store.moves(since=self.cells.version)), self.d)
         growth = aggregate(ends, ["i", "j"], "sum(step) AS growth").where("growth != 0")
         changed = materialize(
-            growth.join(self.cells.read(), ["i", "j"], "left").selectExpr(
+            growth.join(self.cells.read().hint("merge"), ["i", "j"], "left").selectExpr(
                 "i", "j", "coalesce(size, 0) AS old_size", "coalesce(size, 0) + growth AS new_size"
             )
         )

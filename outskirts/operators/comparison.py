@@ -8,9 +8,16 @@ from outskirts.arguments import Accuracy
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.operators.frequent import frequent_items, stream_lengths, tally, with_length
-from outskirts.operators.joins import lookup
+from outskirts.operators.joins import lookup, pin
 from outskirts.operators.ranking import rows_at
-from outskirts.operators.sampling import reservoir, reservoir_size, sticky_table, with_accuracy
+from outskirts.operators.sampling import (
+    REPORTING_THRESHOLD,
+    admissions,
+    reservoir,
+    reservoir_size,
+    sticky_table,
+    with_accuracy,
+)
 from outskirts.sources.scratch import materialize
 
 VALID_RUN = "(0 < epsilon AND epsilon < phi AND phi <= 1 AND 0 < delta AND delta < 1 AND coalesce(n, 1) > 0) IS TRUE"
@@ -121,23 +128,26 @@ def sampler_reliability(
 ) -> DataFrame:
     """`(item, n, freq, reservoir_hits, sticky_hits)`: in how many trials each heavy item is reported.
 
-    The trials multiply the draws made during the scans, but not what is shuffled.
+    The trials multiply the draws made during the scans, but not the rows that are joined or shuffled.
     """
-    heavy = materialize(frequent_items(tally(arrivals, by), by, min_share))
-    trial, repeat = [*by, "trial"], f"explode(sequence(1, {trials}))"
+    item, trial, repeat = [*by, "item"], [*by, "trial"], f"explode(sequence(1, {trials}))"
     sample = reservoir(extend(with_length(arrivals, by), trial=repeat), trial, reservoir_size(accuracy.phi), seed)
-    # Sticky sampling treats each item alone, so the light ones cannot matter.
-    heavy_arrivals = lookup(arrivals, heavy.drop("freq"), [*by, "item"], spread="seq")
-    sticky = sticky_table(extend(with_accuracy(heavy_arrivals, accuracy), trial=repeat), trial, seed)
+
+    # Sticky sampling reports an item if it is admitted while enough of its arrivals are still to come.
+    heavy = pin(with_accuracy(frequent_items(tally(arrivals, by), by, min_share), accuracy))
+    arrivals = lookup(arrivals.selectExpr(*item, "seq"), heavy, item, "left_semi", spread="seq")
+    last_chances = rows_at(arrivals, item, "seq", extend(heavy, position=f"freq - greatest({REPORTING_THRESHOLD}, 1)"))
+    in_time = lookup(arrivals, last_chances.withColumnRenamed("seq", "last_chance"), item, spread="seq")
+    admitted = admissions(extend(in_time.where("seq <= last_chance"), trial=repeat), trial, seed)
+
+    evidence = stack(
+        heavy, sample.selectExpr(*item, "trial AS reservoir_trial"), admitted.selectExpr(*item, "trial AS sticky_trial")
+    )
     return aggregate(
-        stack(
-            heavy,
-            sample.selectExpr(*by, "item", "trial AS reservoir_trial"),
-            sticky.where("est_freq >= threshold").selectExpr(*by, "item", "trial AS sticky_trial"),
-        ),
-        [*by, "item"],
+        evidence,
+        item,
         "max(n) AS n",
         "max(freq) AS freq",
-        "int(count(DISTINCT reservoir_trial)) AS reservoir_hits",
-        "int(count(sticky_trial)) AS sticky_hits",
+        "size(collect_set(reservoir_trial)) AS reservoir_hits",
+        "size(collect_set(sticky_trial)) AS sticky_hits",
     ).where("freq IS NOT NULL")

@@ -64,7 +64,8 @@ class Centers:
     def clusters(self, points: DataFrame) -> DataFrame:
         """`(pick, center_id, x, y, points, radius)` of each cluster that has members."""
         measured = aggregate(self.assign(points), ["pick"], "count(*) AS points", "sqrt(max(squared)) AS radius")
-        clusters = broadcast_join(measured, self.table(points.sparkSession), ["pick"])
+        # For an inner join, Spark would search the centers a second time to filter out null keys.
+        clusters = broadcast_join(measured, self.table(points.sparkSession), ["pick"], "left")
         return clusters.selectExpr("pick", "point_id AS center_id", "x", "y", "points", "radius")
 
 

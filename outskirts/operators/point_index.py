@@ -36,6 +36,7 @@ _BOX = ("min_x", "min_y", "max_x", "max_y")
 _ENTRIES = "entries array<struct<point_id: long, x: double, y: double, weight: long>>"
 # A visitor asks a block about everything within `reach`, and brings along what is `known` already.
 _VISITS = "block long, visitors array<struct<point_id: long, x: double, y: double, reach: double, known: long>>"
+_UNKNOWN = -1
 _NEAREST = "nearest array<struct<distance: double, point_id: long>>"
 
 # Yields `(probe, block, reach, known)` arrays for some probes.
@@ -59,6 +60,13 @@ class _Block:
         self.tree = BoxTree(x, y)
         self.weight_before = np.concatenate([[0], np.cumsum(self.weights[self.tree.order])])
 
+    def weight_within(self, x: np.ndarray, y: np.ndarray, d: float) -> np.ndarray:
+        places, place = np.unique(x + 1j * y, return_inverse=True)
+        weight = np.zeros(len(places), np.int64)
+        for probe, first, stop, _ in self.tree.cover(places.real, places.imag, d):
+            np.add.at(weight, probe, self.weight_before[stop] - self.weight_before[first])
+        return weight[place]
+
 
 def _send(probes: DataFrame, route: _Route) -> DataFrame:
     """The visits that `route` asks for, packed into one row per block and batch."""
@@ -155,22 +163,23 @@ class PointIndex:
         directory = _Directory(self._boxes)
 
         def route(batch: Rows) -> Iterator[tuple]:
-            x, y = arrays(batch, "x", "y")
-            alone = np.ones(len(x), bool)
+            ids, x, y = arrays(batch, "point_id", "x", "y")
             for d in set(distances):
+                known, asking = np.zeros(len(x), np.int64), np.zeros(len(x), bool)
                 for probe, first, stop, whole in directory.tree.cover(x, y, d):
-                    alone[probe] = False
-                    weight = directory.weight_before[stop] - directory.weight_before[first]
-                    yield probe, directory.blocks[first], d, weight * whole
-            yield np.flatnonzero(alone), directory.blocks[directory.tree.locate(x[alone], y[alone])], 0, 0
+                    np.add.at(known, probe, (directory.weight_before[stop] - directory.weight_before[first]) * whole)
+                    asking[probe[~whole]] = True
+                    yield probe[~whole], directory.blocks[first[~whole]], d, _UNKNOWN
+                # What whole blocks add needs no search, so any block may pass it on.
+                passing = np.flatnonzero((known > 0) | ~asking)
+                yield passing, directory.blocks[ids[0] % len(directory.blocks)], d, known[passing]
 
         def weigh(block: _Block, visitors: pa.Table) -> pa.Table:
             x, y, reach, known = arrays(visitors, "x", "y", "reach", "known")
             weight = known.copy()
             for d in set(distances):
-                asking = np.flatnonzero((reach == d) & (known == 0))
-                for probe, first, stop, _ in block.tree.cover(x[asking], y[asking], d):
-                    np.add.at(weight, asking[probe], block.weight_before[stop] - block.weight_before[first])
+                asking = (reach == d) & (known == _UNKNOWN)
+                weight[asking] = block.weight_within(x[asking], y[asking], d)
             return visitors.drop_columns("known").append_column("weight", pa.array(weight))
 
         schema = "point_id long, x double, y double, reach double, weight long"

@@ -69,27 +69,26 @@ ADMISSION_RATE = "ln(1 / (delta * phi)) / (epsilon * n)"
 REPORTING_THRESHOLD = "floor((phi - epsilon) * n)"
 
 
+def admissions(arrivals: DataFrame, by: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+    """The arrivals that admit their item to a sticky table, unless it is there already."""
+    return arrivals.where(f"{draw('sticky', seed, *by, 'seq')} < {ADMISSION_RATE}")
+
+
 def sticky_table(
     arrivals: DataFrame, by: Sequence[str], seed: int = DEFAULT_SEED, earlier: DataFrame | None = None
 ) -> DataFrame:
-    """`(item, n, admit_seq, est_freq, threshold)` by sticky sampling (Manku and Motwani, 2002).
+    """`(item, n, threshold, admit_seq, est_freq)` by sticky sampling (Manku and Motwani, 2002).
 
     The arrivals must carry `n`, `phi`, `epsilon` and `delta`. Each one admits its item with a fixed
     probability, and an item is counted from its first admission on. It is reported as frequent if
     `est_freq >= threshold`. Pass the table of all `earlier` arrivals to continue it.
     """
-    entry = [*by, "item", "n", "threshold"]
-    lucky = arrivals.where(f"{draw('sticky', seed, *by, 'seq')} < {ADMISSION_RATE}")
-    entries = extend(lucky, threshold=REPORTING_THRESHOLD).selectExpr(*entry, "seq AS admit_seq")
-    if earlier is not None:
-        entries = stack(entries, earlier.drop("est_freq"))
-    entries = aggregate(entries, entry, "min(admit_seq) AS admit_seq")
-    counted = lookup(
-        arrivals.selectExpr(*by, "item", "seq"), entries, [*by, "item"], spread="seq", condition="seq >= admit_seq"
-    ).selectExpr(*entry, "admit_seq", "1L AS est_freq")
-    if earlier is not None:
-        counted = stack(counted, earlier)
-    return aggregate(counted, [*entry, "admit_seq"], "sum(est_freq) AS est_freq")
+    entry, carried = [*by, "item", "n", "threshold"], [] if earlier is None else [earlier]
+    admitted = extend(admissions(arrivals, by, seed), threshold=REPORTING_THRESHOLD, admit_seq="seq")
+    entries = aggregate(stack(admitted, *carried), entry, "min(admit_seq) AS admit_seq")
+    arrivals = arrivals.selectExpr(*by, "item", "seq", "1L AS est_freq")
+    counted = lookup(arrivals, entries, [*by, "item"], spread="seq", condition="seq >= admit_seq")
+    return aggregate(stack(counted, *carried), [*entry, "admit_seq"], "sum(est_freq) AS est_freq")
 
 
 def sticky_report(table: DataFrame, by: Sequence[str]) -> DataFrame:
