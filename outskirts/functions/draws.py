@@ -1,5 +1,7 @@
 """Random draws that depend on the row alone."""
 
+from outskirts.functions.sql import Argument, literal
+
 DEFAULT_SEED = 42
 
 
@@ -11,3 +13,11 @@ def draw(purpose: str, seed: int, *columns: str) -> str:
     """
     bits = f"xxhash64(xxhash64('{purpose}', {seed}L), {', '.join(columns)})"
     return f"(shiftrightunsigned({bits}, 11) / {2.0**53!r}D)"
+
+
+def may_be_among_lowest(drawn: str, size: Argument, n: Argument) -> str:
+    """A filter for the draws that can be among the `size` lowest of `n`, so that only they are sorted.
+
+    The margin is so wide that fewer than `size` draws pass with probability below 1e-30.
+    """
+    return f"{drawn} * {literal(n)} < {literal(size)} + 12 * sqrt({literal(size)}) + 140"

@@ -2,6 +2,7 @@
 
 import math
 
+from outskirts.arguments import require_count, require_distance
 from outskirts.functions.sql import Argument, literal
 
 MAX_COORDINATE = 1e9
@@ -23,16 +24,20 @@ def squared_distance(x1: str, y1: str, x2: str, y2: str) -> str:
 
 
 def distance(x1: str, y1: str, x2: str, y2: str) -> str:
-    """Euclidean distance. Compare this with d, never its square with d * d, which rounds."""
+    """Euclidean distance. Compare this with d, never its square with the inexact d * d."""
     return f"sqrt{squared_distance(x1, y1, x2, y2)}"
 
 
 def cell_index(coordinate: str, d: Argument, per_distance: float = CELLS_PER_DISTANCE) -> str:
     """The column or row of a coordinate in a grid of side `d / per_distance`, rounded down."""
+    if not isinstance(d, str):
+        require_distance(d=d)
     return f"floor(({coordinate}) / ({literal(d)} / {literal(float(per_distance))}))"
 
 
 def cell_class(m: Argument) -> str:
     """The outlier class that a cell's `n3` and `n7` imply for its points."""
+    if not isinstance(m, str):
+        require_count(m=m)
     limit = literal(m)
     return f"CASE WHEN n7 <= {limit} THEN 'sure' WHEN n3 <= {limit} THEN 'uncertain' ELSE 'inlier' END"

@@ -56,10 +56,12 @@ class DailyCoresets:
                     most[index] = search(x[seen_on <= day], y[seen_on <= day])[1].max(initial=most[index])
             yield pa.record_batch({"day": days, "points": count, "most": most})
 
-        parts = points.selectExpr("unix_date(day) AS day", "x", "y").mapInArrow(measure, "day int, points long, most double")
+        dated = points.selectExpr("unix_date(day) AS day", "x", "y")
+        parts = dated.mapInArrow(measure, "day int, points long, most double")
         measured = aggregate(parts, ["day"], "sum(points) AS points", "sqrt(max(most)) AS radius")
-        ids = constant_table(self.spark, "day int, center_ids array<long>", ((row.day, row.point_id) for row in history))
-        return measured.join(ids, "day").selectExpr("date_from_unix_date(day) AS day", "points", "center_ids", "radius")
+        ids = [(row.day, row.point_id) for row in history]
+        audited = measured.join(constant_table(self.spark, "day int, center_ids array<long>", ids), "day")
+        return audited.selectExpr("date_from_unix_date(day) AS day", "points", "center_ids", "radius")
 
 
 class DailyItemSummaries:

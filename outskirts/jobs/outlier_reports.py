@@ -47,7 +47,8 @@ def run_outlier_report(
     points, rejected = _read_points(spark, path, output, strict, partitions)
     cells = materialize(cell_counts(points, d))
     judged = materialize(suspects(points, d, m, cells=cells))
-    counts = count_verdicts(cells, judged, m).unpivot([], ["points", "outliers", "sure", "uncertain"], "section", "value")
+    totals = count_verdicts(cells, judged, m)
+    counts = totals.unpivot([], ["points", "outliers", "sure", "uncertain"], "section", "value")
     isolated = top_per_group(judged.where(f"neighbors < {m}"), [], "neighbors, x, y", k)
     report = stack(
         counts.selectExpr("section", "1 AS place", "value"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.functions.parsing import MalformedLineError, parse_points
-from outskirts.functions.sql import aggregate, stack
+from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.operators.joins import lookup, pin
 from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import Table
@@ -17,9 +17,8 @@ def split_lines(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, Data
 
     With `strict`, a rejected line raises `MalformedLineError` instead.
     """
-    parsed = materialize(
-        parse_points(lines).selectExpr("line_id", "file_name", "status", "x", "y", "if(status = 'ok', NULL, line) AS line")
-    )
+    parsed = extend(parse_points(lines), line="if(status = 'ok', NULL, line)")
+    parsed = materialize(parsed.selectExpr("line_id", "file_name", "status", "x", "y", "line"))
     rejected = parsed.where("status != 'ok'").drop("x", "y")
     if strict and (bad := rejected.orderBy("line_id").first()):
         raise MalformedLineError(f"{bad.file_name}: not a point ({bad.status}): {bad.line!r}")

@@ -14,6 +14,11 @@ def arrays(rows: Rows, *names: str) -> list[np.ndarray]:
     return [rows.column(name).to_numpy(zero_copy_only=False) for name in names]
 
 
+def with_arrays(rows: Rows, **columns: np.ndarray | pa.Array) -> pa.Table:
+    """Add or replace columns."""
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | columns)
+
+
 def records(**fields: np.ndarray) -> pa.StructArray:
     """A column of structs."""
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], names=list(fields))

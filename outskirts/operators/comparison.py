@@ -53,19 +53,21 @@ def reported_items(lineup: DataFrame) -> DataFrame:
 
 def method_sizes(lineup: DataFrame, by: Sequence[str]) -> DataFrame:
     """`(method, seen, frequent, held, reported, correct)`: each method's memory and accuracy."""
+    # For each method: the entries it holds, and the flag on the items it reports.
+    methods = {
+        "exact": ("count(item)", "is_frequent"),
+        "reservoir": ("coalesce(sum(slots), 0)", "by_reservoir"),
+        "sticky": ("count_if(admitted)", "by_sticky"),
+    }
+    sizes = ", ".join(
+        f"struct('{method}', {held}, count_if({reports}), count_if({reports} AND is_frequent))"
+        for method, (held, reports) in methods.items()
+    )
     totals = aggregate(
-        lineup,
-        by,
-        "coalesce(sum(freq), 0) AS seen",
-        "count_if(is_frequent) AS frequent",
-        """array(
-            struct('exact', count(item), count_if(is_frequent), count_if(is_frequent)),
-            struct('reservoir', coalesce(sum(slots), 0), count_if(by_reservoir), count_if(by_reservoir AND is_frequent)),
-            struct('sticky', count_if(admitted), count_if(by_sticky), count_if(by_sticky AND is_frequent))
-        ) AS methods""",
+        lineup, by, "coalesce(sum(freq), 0) AS seen", "count_if(is_frequent) AS frequent", f"array({sizes}) AS sizes"
     )
-    sizes = totals.selectExpr("* EXCEPT (methods)", "inline(methods) AS (method, held, reported, correct)")
-    return sizes.selectExpr(*by, "method", "seen", "frequent", "held", "reported", "correct")
+    totals = totals.selectExpr("*", "inline(sizes) AS (method, held, reported, correct)")
+    return totals.selectExpr(*by, "method", "seen", "frequent", "held", "reported", "correct")
 
 
 def marked_items(lineup: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Connected components by repeated contraction, for chains of any length.
 
-Every task contracts a bounded chunk of edges into parts. Nodes that fell into several parts become
+Every task collapses a bounded chunk of edges into parts. Nodes that fell into several parts become
 the edges of a much smaller graph between those parts, which is solved in the same way.
 """
 
@@ -19,7 +19,7 @@ from outskirts.sources.scratch import materialize
 CHUNK_EDGES = 500_000
 
 
-def _contract_chunk(edges: pa.Table, a_rank: str = "a", b_rank: str = "b") -> pa.Table:
+def _collapse_chunk(edges: pa.Table, a_rank: str = "a", b_rank: str = "b") -> pa.Table:
     """`(node, part)` for the nodes of some edges. A part is named after its lowest-ranked node."""
     ends, ranks = np.concatenate(arrays(edges, "a", "b")), np.concatenate(arrays(edges, a_rank, b_rank))
     _, first, number = np.unique(ranks, return_index=True, return_inverse=True)
@@ -27,7 +27,7 @@ def _contract_chunk(edges: pa.Table, a_rank: str = "a", b_rank: str = "b") -> pa
     return pa.table({"node": ends[first], "part": ends[first][root]})
 
 
-def contract(edges: DataFrame, depth: int = 0) -> DataFrame:
+def collapse(edges: DataFrame, depth: int = 0) -> DataFrame:
     """Turn edges `(a, b)` into `(node, part)` rows, chunk by chunk as they are partitioned.
 
     Nodes are ranked by a one-to-one hash that changes with `depth`, so that a long path shrinks by
@@ -36,7 +36,7 @@ def contract(edges: DataFrame, depth: int = 0) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, CHUNK_EDGES):
-            yield from _contract_chunk(chunk, "a_rank", "b_rank").to_batches()
+            yield from _collapse_chunk(chunk, "a_rank", "b_rank").to_batches()
 
     ranked = edges.selectExpr("a", "b", f"xxhash64({depth}, a) AS a_rank", f"xxhash64({depth}, b) AS b_rank")
     return ranked.mapInArrow(run, "node long, part long")
@@ -53,10 +53,10 @@ def merge_parts(parts: DataFrame, depth: int = 0) -> DataFrame:
     nodes = listed.where("copy = 1").selectExpr("node", "part")
     few = collect_if_small(bridges)
     if few is not None:
-        merged = _contract_chunk(few).rename_columns(["part", "component"])
+        merged = _collapse_chunk(few).rename_columns(["part", "component"])
         labelled = broadcast_join(nodes, parts.sparkSession.createDataFrame(merged), ["part"], "left")
     else:
-        merged = materialize(merge_parts(contract(bridges.sort("a"), depth + 1), depth + 1))
+        merged = materialize(merge_parts(collapse(bridges.sort("a"), depth + 1), depth + 1))
         names = aggregate(merged, ["component"], "min(node) AS smallest")
         merged = salted_join(merged, names, ["component"], spread="node")
         merged = merged.selectExpr("node AS part", "smallest AS component")

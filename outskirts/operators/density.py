@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.operators import grid
-from outskirts.operators.components import contract, merge_parts
+from outskirts.operators.components import collapse, merge_parts
 from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.point_index import PointIndex
 from outskirts.operators.proximity import PROBE_DISTANCE, as_probes, near, to_points
+from outskirts.operators.searches import linked_parts
 from outskirts.sources.scratch import materialize
 
-# Touching cells are contracted in tiles of 256x256 cells.
+# Touching cells are collapsed in tiles of 256x256 cells.
 _TILE_BITS = 8
 
 
@@ -25,7 +26,7 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     points = points.selectExpr("point_id", "x", "y")
     outliers = materialize(exact_outliers(points, d, m).drop("neighbors"))
     index = PointIndex.of_locations(points, without=outliers)
-    components = merge_parts(index.linked_parts(d)).withColumnRenamed("node", "point_id")
+    components = merge_parts(linked_parts(index, d)).withColumnRenamed("node", "point_id")
     cores = index.entries().join(components.hint("merge"), "point_id", "left")
     cores = materialize(cores.selectExpr("point_id", "x", "y", "coalesce(component, point_id) AS cluster_id"))
     borders = aggregate(
@@ -58,7 +59,7 @@ def dense_regions(points: DataFrame, d: float, m: int) -> DataFrame:
     ahead = dense.selectExpr("node AS a", "stack(4, i, j + 1, i + 1, j - 1, i + 1, j, i + 1, j + 1) AS (i, j)")
     touching = ahead.join(dense.selectExpr("node AS b", "i", "j").hint("merge"), ["i", "j"])
     tile = [F.expr(f"shiftright({index}, {_TILE_BITS})") for index in "ij"]
-    regions = merge_parts(contract(touching.repartition(*tile).sortWithinPartitions(*tile)))
+    regions = merge_parts(collapse(touching.repartition(*tile).sortWithinPartitions(*tile)))
     return aggregate(
         dense.join(regions.hint("merge"), "node", "left"),
         ["coalesce(component, node) AS region"],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from outskirts.functions.geometry import cell_class, cell_index, is_located
 from outskirts.functions.sql import Argument, aggregate, declared, each, extend, literal, stack
-from outskirts.kernels.batches import arrays, whole_groups
+from outskirts.kernels.batches import arrays, whole_groups, with_arrays
 from outskirts.kernels.cells import block_sums
 from outskirts.operators.joins import lookup, salted_join
 from outskirts.operators.ranking import top_per_group
@@ -20,6 +20,8 @@ REACH = 3
 TILE_BITS = 6
 TILE = ("tile_i", "tile_j")
 
+_OVERFLOW = "raise_error('the distance is too small to number the cells of these coordinates')"
+
 
 def with_cell(points: DataFrame, d: Argument) -> DataFrame:
     """Add the cell `(i, j)` of each point."""
@@ -39,8 +41,9 @@ def smallest_cells(cells: DataFrame, k: int) -> DataFrame:
 def to_tiles(cells: DataFrame, bits: int = TILE_BITS) -> DataFrame:
     """Repeat each cell in every tile that its 7x7 block touches; for most that is only its own."""
     for tile, index in zip(TILE, "ij"):
-        first, last = (f"shiftright({index} {sign} {REACH}, {bits})" for sign in "-+")
-        cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS {tile}")
+        first, last = (f"coalesce(try_add({index}, {step}), {_OVERFLOW})" for step in (-REACH, REACH))
+        tiles = f"sequence(shiftright({first}, {bits}), shiftright({last}, {bits}))"
+        cells = cells.selectExpr("*", f"explode({tiles}) AS {tile}")
     return cells
 
 
@@ -59,8 +62,7 @@ def tile_neighborhoods(tiled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             # The tiles of a batch are laid side by side, out of each other's reach.
             column = i - (tile_i << TILE_BITS) + (number << TILE_BITS + 1)
             n3, n7 = block_sums(column, j - (tile_j << TILE_BITS), size, reaches=(1, REACH))
-            summed = cells.append_column("n3", pa.array(n3)).append_column("n7", pa.array(n7))
-            yield from summed.filter(own).to_batches()
+            yield from with_arrays(cells, n3=n3, n7=n7).filter(own).to_batches()
 
     schema = f"{declared(tiled, tiled.columns)}, n3 long, n7 long"
     return tiled.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(run, schema)

@@ -7,7 +7,7 @@ times the best radius. Since the grids nest, merging summaries adds no error, in
 """
 
 from collections.abc import Iterator
-from math import isqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from outskirts.operators.kcenter import Centers
 
 SCHEMA = "level long, point_id long, x double, y double, weight long"
 CELLS_PER_CENTER = 32
+MERGED_PER_TASK = 64
 _CHUNK_ROWS = 100_000
 
 
@@ -43,14 +44,10 @@ def summarize(points: DataFrame, k: int, earlier: DataFrame | None = None) -> Da
     summaries = rows.mapInArrow(merge, SCHEMA)
     if earlier is not None:
         summaries = stack(summaries, earlier)
-    for tasks in _merge_widths(points.sparkSession.sparkContext.defaultParallelism):
+    tasks = points.rdd.getNumPartitions() + 1
+    while (tasks := ceil(tasks / MERGED_PER_TASK)) > 1:
         summaries = summaries.repartition(tasks, "point_id").mapInArrow(merge, SCHEMA)
-    return summaries
-
-
-def _merge_widths(cores: int) -> list[int]:
-    """The number of tasks in each step of the merge: a wide cluster needs a deeper tree."""
-    return [cores, isqrt(cores), 1] if cores > 16 else [1]
+    return summaries.repartition(1).mapInArrow(merge, SCHEMA)
 
 
 def centers_of(summary: DataFrame, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Equi-joins for a large side in which one key may hold any share of the rows.
 
-All three take `(rows, table, keys)`, keep the key columns of `rows`, and support the join types
+The joins take `(rows, table, keys)`, keep the key columns of `rows`, and support the join types
 that preserve only `rows`: inner, left, left_semi and left_anti.
 """
 
@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from outskirts.functions.draws import draw
-from outskirts.functions.sql import aggregate
+from outskirts.functions.sql import aggregate, over
 from outskirts.sources.scratch import materialize
 
 BROADCAST_ROWS = 50_000
 SHARD_ROWS = 5_000
 MAX_SHARDS = 100_000
-MAX_HOT_KEYS = 20_000
+# Keys are hashed into lanes, and only the largest of each lane are split. That bounds their list
+# without a global sort, and leaves no other key with a large share of the rows.
+_LANES = 400
+_HOT_KEYS_PER_LANE = 50
 _SAMPLED_PER_SHARD = 25
 
 
@@ -68,10 +71,12 @@ def add_salt(
     """Give both sides a `_salt` that cuts each key into the number of `_shards` that `shards` lists.
 
     Rows of a hot key are dealt out by a hash of `spread`, a column that tells them apart, and the
-    rows of `table` for that key are repeated in each shard. Only the `MAX_HOT_KEYS` largest keys are
-    split, which bounds the broadcast and leaves no other key with a large share.
+    rows of `table` for that key are repeated in each shard.
     """
-    hot = shards.where("_shards > 1").orderBy(F.expr("-_shards"), *keys).limit(MAX_HOT_KEYS)
+    key = ", ".join(keys)
+    in_lane = over([f"pmod(hash({key}), {_LANES})"], f"_shards DESC, {key}")
+    ranked = shards.where("_shards > 1").selectExpr("*", f"row_number() {in_lane} AS _place")
+    hot = ranked.where(f"_place <= {_HOT_KEYS_PER_LANE}").drop("_place")
     rows, table = (broadcast_join(side, hot, keys, "left", null_safe=null_safe) for side in (rows, table))
     count = f"least(coalesce(_shards, 1), {MAX_SHARDS})"
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from outskirts.functions.sql import aggregate, each, extend, over, stack
 from outskirts.operators.point_index import PointIndex
+from outskirts.operators.searches import count_within
 from outskirts.sources.scratch import materialize
 
 # One labelled point in this many, by id, is held out from training.
@@ -38,7 +39,8 @@ def fit_parameters(
     """
     points = points.selectExpr("point_id", "x", "y")
     labelled = materialize(with_labels(points, reviews, "inner"))
-    labelled = labelled.join(PointIndex.of_points(points).count_within(distances, labelled).drop("x", "y"), "point_id")
+    counts = count_within(PointIndex.of_points(points), distances, labelled)
+    labelled = labelled.join(counts.selectExpr("point_id", "within"), "point_id")
     # A row of nulls counts nowhere, but makes every pair appear even if nothing is labelled.
     rows = stack(labelled, points.sparkSession.sql("SELECT string(NULL) AS split"))
     rows = rows.selectExpr("*", f"pos{each(distances)} AS (ring, d)").selectExpr("*", f"{each(thresholds)} AS m")
@@ -55,7 +57,7 @@ def fit_parameters(
 
 def density_features(points: DataFrame, distances: Sequence[float]) -> DataFrame:
     """`(point_id, density_0, density_1, ...)`: the log of the points within each distance."""
-    counts = PointIndex.of_points(points).count_within(distances)
+    counts = count_within(PointIndex.of_points(points), distances)
     densities = (f"ln(within[{ring}]) AS density_{ring}" for ring in range(len(distances)))
     return counts.selectExpr("point_id", *densities)
 

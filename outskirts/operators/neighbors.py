@@ -10,6 +10,7 @@ from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.point_index import PointIndex
 from outskirts.operators.proximity import locations, to_points
 from outskirts.operators.ranking import largest_at, top_per_group
+from outskirts.operators.searches import count_within, find_nearest
 from outskirts.sources.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def _points_only(points: DataFrame) -> DataFrame:
 
 def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
     """`(point_id, neighbors)`: the exact number of other points strictly closer than `d`."""
-    return PointIndex.of_points(points).count_within([d]).selectExpr("point_id", "within[0] - 1 AS neighbors")
+    return count_within(PointIndex.of_points(points), [d]).selectExpr("point_id", "within[0] - 1 AS neighbors")
 
 
 def estimate_neighbor_counts(points: DataFrame, d: float, slack: float) -> DataFrame:
@@ -30,14 +31,20 @@ def estimate_neighbor_counts(points: DataFrame, d: float, slack: float) -> DataF
     """
     side = literal(d * slack / 1.42)
     snapped = extend(_points_only(points), x=f"floor(x / {side}) * {side}", y=f"floor(y / {side}) * {side}")
-    counts = PointIndex.of_locations(snapped).count_within([d])
+    counts = count_within(PointIndex.of_locations(snapped), [d])
     return to_points(snapped, counts).selectExpr("point_id", "within[0] - 1 AS neighbors")
 
 
+def judge_newcomers(newcomers: DataFrame, stored: DataFrame, d: float, m: int) -> DataFrame:
+    """`(point_id, neighbors, is_outlier)` of new points, whose only neighbors are `stored` ones."""
+    counts = count_within(PointIndex.of_locations(stored), [d], newcomers)
+    return counts.selectExpr("point_id", "within[0] AS neighbors", f"within[0] < {m} AS is_outlier")
+
+
 def _location_reaches(points: DataFrame, m: int) -> DataFrame:
     """Per distinct location, the distances to the `nearest` and the `m`-th other point."""
     # Each list starts with the point itself, so the m-th other point has index m.
-    found = PointIndex.of_locations(points).nearest(m + 1)
+    found = find_nearest(PointIndex.of_locations(points), m + 1)
     return found.selectExpr(
         "point_id", "x", "y", "get(nearest.distance, 1) AS nearest", f"get(nearest.distance, {m}) AS reach"
     )
@@ -74,10 +81,10 @@ def nearest_inliers(points: DataFrame, d: float, m: int) -> DataFrame:
     """`(point_id, inlier_id, distance)` for each outlier; null only if there is no inlier at all."""
     outliers = materialize(_points_only(exact_outliers(points, d, m)))
     inliers = PointIndex.of_locations(points, without=outliers)
-    found = inliers.nearest(1, outliers).selectExpr("point_id", "nearest[0] AS inlier")
-    return outliers.join(found, "point_id", "left").selectExpr(
-        "point_id", "inlier.point_id AS inlier_id", "inlier.distance AS distance"
-    )
+    if not inliers.size:
+        return outliers.selectExpr("point_id", "bigint(NULL) AS inlier_id", "double(NULL) AS distance")
+    found = find_nearest(inliers, 1, outliers).selectExpr("point_id", "nearest[0] AS inlier")
+    return found.selectExpr("point_id", "inlier.point_id AS inlier_id", "inlier.distance AS distance")
 
 
 def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
@@ -87,17 +94,19 @@ def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
     al., 2000): about 1 in even surroundings, more when isolated. `far` is the distance to the k-th.
     In the plane a location is among the k nearest of at most 6k others, so no join key is hot.
     """
-    found = PointIndex(extend(locations(points), weight=1), points.count()).nearest(k + 1).where(f"size(nearest) > {k}")
-    found = materialize(
-        found.selectExpr(
-            "point_id AS location_id", f"slice(nearest, 2, {k}) AS nearest", f"nearest[{k}].distance AS far"
-        )
-    )
-    edges = found.selectExpr("location_id", "far", "inline(nearest) AS (distance, other_id)")
-    others = found.selectExpr("location_id AS other_id", "far AS other_far").hint("merge")
-    spreads = aggregate(
-        edges.join(others, "other_id"), ["location_id"], "avg(greatest(distance, other_far)) AS spread"
-    )
-    others = spreads.selectExpr("location_id AS other_id", "spread AS other_spread").hint("merge")
-    around = aggregate(edges.join(others, "other_id"), ["location_id"], "max(far) AS far", "avg(try_divide(1, other_spread)) AS density")
-    return around.join(spreads.hint("merge"), "location_id").selectExpr("location_id", "far", "spread * density AS factor")
+    index = PointIndex(extend(locations(points), weight=1), points.count())
+    found = find_nearest(index, k + 1).where(f"size(nearest) > {k}")
+    found = extend(found, far=f"nearest[{k}].distance", others=f"slice(nearest, 2, {k})")
+    found = materialize(found.selectExpr("point_id AS location_id", "far", "others"))
+    edges = found.selectExpr("location_id", "far", "inline(others) AS (distance, other_id)")
+
+    def with_value_of_other(values: DataFrame, name: str) -> DataFrame:
+        others = values.selectExpr("location_id AS other_id", f"{name} AS other_{name}")
+        return edges.join(others.hint("merge"), "other_id")
+
+    spread = "avg(greatest(distance, other_far)) AS spread"
+    spreads = aggregate(with_value_of_other(found, "far"), ["location_id"], spread)
+    density = "avg(try_divide(1, other_spread)) AS density"
+    around = aggregate(with_value_of_other(spreads, "spread"), ["location_id"], "max(far) AS far", density)
+    scored = around.join(spreads.hint("merge"), "location_id")
+    return scored.selectExpr("location_id", "far", "spread * density AS factor")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from outskirts.functions.draws import DEFAULT_SEED, draw
+from outskirts.functions.draws import DEFAULT_SEED, draw, may_be_among_lowest
 from outskirts.functions.geometry import cell_class
 from outskirts.functions.sql import Argument, aggregate, each, extend, literal, stack
 from outskirts.operators import grid
@@ -97,7 +97,9 @@ def estimate_outlier_share(
     points = points.selectExpr("point_id", "x", "y")
     total = points.count()
     sampled = min(total, sample_size)
-    drawn = top_per_group(points, [], f"{draw('outlier share', seed, 'point_id')}, point_id", sample_size)
+    drawn = extend(points, priority=draw("outlier share", seed, "point_id"))
+    drawn = drawn.where(may_be_among_lowest("priority", sample_size, total))
+    drawn = drawn.orderBy("priority", "point_id").limit(sample_size)
     each_distance = f"{each(map(float, distances))} AS d"
     sample = with_clique(materialize(locations(drawn)).selectExpr("*", each_distance), "d")
     points = points.selectExpr("*", each_distance)

@@ -1,23 +1,23 @@
-"""Neighbor counts and nearest neighbors at any distance, without enumerating pairs.
+"""Points partitioned into spatial blocks, for searches that a grid of one cell size cannot serve.
 
 Spark range-partitions the points into slabs by x and sorts each slab by y, which cuts the plane into
-blocks of equal size however uneven the density is. Each probe is shuffled only to the blocks whose
-bounding box can affect its answer, and is answered there from a tree over that block.
+blocks of equal size however uneven the density is. A search (see `searches`) shuffles each probe only
+to the blocks whose bounding box can affect its answer.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.sql import aggregate, extend, literal, stack
-from outskirts.kernels.batches import Rows, arrays, chunks, lists, records, runs, unpack
-from outskirts.kernels.boxtree import BoxTree, among_first
-from outskirts.kernels.components import smallest_connected
+from outskirts.functions.sql import aggregate, extend, stack
+from outskirts.kernels.batches import arrays, chunks, lists, records, runs, unpack
+from outskirts.kernels.blocks import BOX, Block, Directory
 from outskirts.operators.joins import add_salt
 from outskirts.operators.proximity import locations
 from outskirts.sources.scratch import materialize
@@ -29,93 +29,57 @@ MAX_BLOCKS = 1_000_000
 # The rows that one task should take. A block with more visitors is repeated in several tasks.
 TASK_ROWS = 2_000_000
 
+_BLOCKS_PER_CORE = 4
 _PROBES_AT_ONCE = 10_000
-# The range that `monotonically_increasing_id` gives to each partition.
-_SLAB_IDS = 2**33
-_BOX = ("min_x", "min_y", "max_x", "max_y")
-_ENTRIES = "entries array<struct<point_id: long, x: double, y: double, weight: long>>"
-# A visitor asks a block about everything within `reach`, and brings along what is `known` already.
-_VISITS = "block long, visitors array<struct<point_id: long, x: double, y: double, reach: double, known: long>>"
-_UNKNOWN = -1
-_NEAREST = "nearest array<struct<distance: double, point_id: long>>"
+_BLOCKS = """min_x double, min_y double, max_x double, max_y double, weight long, size long,
+             entries array<struct<point_id: long, x: double, y: double, weight: long>>"""
+_VISITS = "block long, visitors array<struct<point_id: long, x: double, y: double, reach: double, note: long>>"
+# A block id holds its slab above bit 33. The blocks of a slab take consecutive turns, from a start
+# of the slab's own, which loads the tasks more evenly than hashing would.
+_TURN = f"shiftright(block, 33) * 7919 + block % {2**33}"
 
-# Yields `(probe, block, reach, known)` arrays for some probes.
-_Route = Callable[[Rows], Iterable[tuple]]
 
+class Trips(NamedTuple):
+    """Sends the probes in some rows to some blocks. `reach` and `note` may be one value for all."""
 
-class _Directory:
-    """A tree over the boxes of some blocks."""
+    row: np.ndarray
+    block: np.ndarray | int
+    reach: np.ndarray | float
+    note: np.ndarray | int = 0
 
-    def __init__(self, boxes: pa.Table):
-        self.tree = BoxTree(*arrays(boxes, *_BOX))
-        self.blocks, weights = arrays(boxes.take(self.tree.order), "block", "weight")
-        self.weight_before = np.concatenate([[0], np.cumsum(weights)])
 
-
-class _Block:
-    """A tree over the entries of one block."""
-
-    def __init__(self, entries: pa.RecordBatch):
-        self.ids, x, y, self.weights = arrays(entries.sort_by("point_id"), "point_id", "x", "y", "weight")
-        self.tree = BoxTree(x, y)
-        self.weight_before = np.concatenate([[0], np.cumsum(self.weights[self.tree.order])])
-
-    def weight_within(self, x: np.ndarray, y: np.ndarray, d: float) -> np.ndarray:
-        places, place = np.unique(x + 1j * y, return_inverse=True)
-        weight = np.zeros(len(places), np.int64)
-        for probe, first, stop, _ in self.tree.cover(places.real, places.imag, d):
-            np.add.at(weight, probe, self.weight_before[stop] - self.weight_before[first])
-        return weight[place]
-
-
-def _send(probes: DataFrame, route: _Route) -> DataFrame:
-    """The visits that `route` asks for, packed into one row per block and batch."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, _PROBES_AT_ONCE):
-            trips = (np.broadcast_arrays(*trip) for trip in route(batch))
-            probe, block, reach, known = map(np.concatenate, zip(*trips))
-            order = np.argsort(block, kind="stable")
-            ids, x, y = arrays(batch.take(probe[order]), "point_id", "x", "y")
-            visitors = records(point_id=ids, x=x, y=y, reach=reach[order].astype(float), known=known[order])
-            blocks, sizes = np.unique(block, return_counts=True)
-            yield pa.record_batch({"block": blocks, "visitors": lists(sizes, visitors)})
-
-    return probes.mapInArrow(run, _VISITS)
+Route = Callable[[pa.Table], Iterable[Trips]]
+Answer = Callable[[Block, pa.Table], pa.Table]
 
 
 class PointIndex:
-    """At most `max_rows` weighted entries `(point_id, x, y, weight)`, stored in blocks for searching.
-
-    The searches take probes `(point_id, x, y)`, by default the entries themselves. An entry that
-    coincides with a probe is found like any other.
-    """
+    """At most `max_rows` weighted entries `(point_id, x, y, weight)`, stored as one row per block."""
 
     def __init__(self, entries: DataFrame, max_rows: int):
         self._cores = entries.sparkSession.sparkContext.defaultParallelism
-        block_rows = max(MIN_BLOCK_ROWS, min(max_rows // (4 * self._cores), BLOCK_ROWS), max_rows // MAX_BLOCKS + 1)
+        even_share = max_rows // (_BLOCKS_PER_CORE * self._cores)
+        block_rows = max(MIN_BLOCK_ROWS, min(even_share, BLOCK_ROWS), max_rows // MAX_BLOCKS + 1)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in chunks(batches, block_rows):
                 ids, x, y, weights = arrays(block, "point_id", "x", "y", "weight")
-                facts = dict(zip(_BOX, (x.min(), y.min(), x.max(), y.max())), weight=weights.sum(), size=len(ids))
+                facts = dict(zip(BOX, (x.min(), y.min(), x.max(), y.max())), weight=weights.sum(), size=len(ids))
                 packed = lists([len(ids)], records(point_id=ids, x=x, y=y, weight=weights))
                 yield pa.RecordBatch.from_pylist([facts]).append_column("entries", packed)
 
         slabs = entries.selectExpr("point_id", "x", "y", "weight").repartitionByRange("x", "y", "point_id")
-        schema = f"{', '.join(f'{edge} double' for edge in _BOX)}, weight long, size long, {_ENTRIES}"
-        blocks = slabs.sortWithinPartitions("y", "x").mapInArrow(pack, schema)
+        blocks = slabs.sortWithinPartitions("y", "x").mapInArrow(pack, _BLOCKS)
         self._blocks = materialize(extend(blocks, block="monotonically_increasing_id()"))
         self._boxes = self._blocks.drop("entries").toArrow()
-        (self._sizes,) = arrays(self._boxes, "size")
+        self.size = sum(self._boxes["size"].to_pylist())
 
     @classmethod
-    def of_points(cls, points: DataFrame) -> "PointIndex":
-        """One entry per point. Counting needs no folding, as coincident points are counted in bulk."""
+    def of_points(cls, points: DataFrame) -> Self:
+        """One entry per point. The copies of a hot location spread over as many blocks as they fill."""
         return cls(extend(points, weight=1), points.count())
 
     @classmethod
-    def of_locations(cls, points: DataFrame, without: DataFrame | None = None) -> "PointIndex":
+    def of_locations(cls, points: DataFrame, without: DataFrame | None = None) -> Self:
         """One entry per distinct location, except those whose first point is among `without`."""
         places = locations(points)
         return cls(places if without is None else places.join(without, "point_id", "left_anti"), points.count())
@@ -124,17 +88,18 @@ class PointIndex:
         """The entries as rows."""
         return self._blocks.selectExpr("inline(entries)")
 
-    def _probes(self, probes: DataFrame | None) -> tuple[DataFrame, int]:
-        if probes is None:
-            return self.entries().drop("weight"), int(self._sizes.sum())
-        return probes.selectExpr("point_id", "x", "y"), probes.count()
+    def directory(self, min_size: int = 1) -> Directory:
+        """The blocks with at least `min_size` entries, or else the largest. The index must not be empty."""
+        (sizes,) = arrays(self._boxes, "size")
+        return Directory(self._boxes.filter(sizes >= min(min_size, sizes.max())))
 
-    def _answer(self, visits: DataFrame, probes: int, answer: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Bring visits and blocks together. A task holds one block and streams its visitors past it."""
-        blocks = self._blocks.selectExpr("block", "entries")
-        # The blocks of a slab, and the shards of a block, go to tasks in turn, which is more even than hashing.
-        turn = f"block div {_SLAB_IDS} * 7919 + block % {_SLAB_IDS}"
-        if probes > TASK_ROWS:
+    def visit(self, probes: DataFrame, max_probes: int, route: Route, answer: Answer, schema: str) -> DataFrame:
+        """Send probes where `route` says, and `answer` them there as `(point_id, x, y, reach, note)`.
+
+        A task holds one block at a time and streams its visitors past it.
+        """
+        visits, blocks, turn = _send(probes, route), self._blocks.selectExpr("block", "entries"), _TURN
+        if max_probes > TASK_ROWS:
             visits = materialize(visits)
             shards = aggregate(visits, ["block"], f"ceil(sum(size(visitors)) / {TASK_ROWS}) AS _shards")
             visits, blocks = add_salt(visits, blocks, ["block"], shards, spread="visitors[0].point_id")
@@ -144,119 +109,27 @@ class PointIndex:
             for _, group in groupby(runs(batches, "block"), itemgetter(0)):
                 pieces = map(itemgetter(1), group)
                 first, block = next(pieces), None
-                for visitors in chunks((unpack(piece["visitors"]) for piece in chain([first], pieces)), _PROBES_AT_ONCE):
-                    block = block or _Block(unpack(first["entries"][:1]))
+                arriving = (unpack(piece["visitors"]) for piece in chain([first], pieces))
+                for visitors in chunks(arriving, _PROBES_AT_ONCE):
+                    block = block or Block(unpack(first["entries"][:1]))
                     yield from answer(block, visitors).to_batches()
 
-        tasks = max(min(self._cores, len(self._sizes)), (probes + int(self._sizes.sum())) // TASK_ROWS)
+        tasks = max(min(self._cores, self._boxes.num_rows), (max_probes + self.size) // TASK_ROWS)
         dealt = stack(blocks, visits).repartitionById(tasks, F.expr(f"int(({turn}) % {tasks})"))
         return dealt.sortWithinPartitions("block", F.expr("entries IS NULL")).mapInArrow(serve, schema)
 
-    def count_within(self, distances: Sequence[float], probes: DataFrame | None = None) -> DataFrame:
-        """`(point_id, x, y, within)`: per distance, the total weight strictly closer than it.
-
-        Crowds that lie wholly in range, from a few entries up to many blocks, are added in bulk.
-        """
-        probes, count = self._probes(probes)
-        if not len(self._sizes):
-            return extend(probes, within=f"array_repeat(0L, {len(distances)})")
-        directory = _Directory(self._boxes)
-
-        def route(batch: Rows) -> Iterator[tuple]:
-            ids, x, y = arrays(batch, "point_id", "x", "y")
-            for d in set(distances):
-                known, asking = np.zeros(len(x), np.int64), np.zeros(len(x), bool)
-                for probe, first, stop, whole in directory.tree.cover(x, y, d):
-                    np.add.at(known, probe, (directory.weight_before[stop] - directory.weight_before[first]) * whole)
-                    asking[probe[~whole]] = True
-                    yield probe[~whole], directory.blocks[first[~whole]], d, _UNKNOWN
-                # What whole blocks add needs no search, so any block may pass it on.
-                passing = np.flatnonzero((known > 0) | ~asking)
-                yield passing, directory.blocks[ids[0] % len(directory.blocks)], d, known[passing]
 
-        def weigh(block: _Block, visitors: pa.Table) -> pa.Table:
-            x, y, reach, known = arrays(visitors, "x", "y", "reach", "known")
-            weight = known.copy()
-            for d in set(distances):
-                asking = (reach == d) & (known == _UNKNOWN)
-                weight[asking] = block.weight_within(x[asking], y[asking], d)
-            return visitors.drop_columns("known").append_column("weight", pa.array(weight))
-
-        schema = "point_id long, x double, y double, reach double, weight long"
-        parts = self._answer(_send(probes, route), count, weigh, schema)
-        totals = ", ".join(f"sum(if(reach = {literal(d)}, weight, 0))" for d in distances)
-        return aggregate(parts, ["point_id"], "max(x) AS x", "max(y) AS y", f"array({totals}) AS within")
-
-    def nearest(self, k: int, probes: DataFrame | None = None, squared: bool = False) -> DataFrame:
-        """`(point_id, x, y, nearest)`: each probe's `k` nearest entries, however far they are.
-
-        `nearest` holds `(distance, point_id)` in ascending order, and an entry takes as many places
-        as its weight. With `squared`, distances are compared and given as squares. A probe first asks
-        its home block, and visits others only if they could do better. The entries must lie at
-        distinct locations. An empty index gives no rows.
-        """
-        probes, count = self._probes(probes)
-        if not len(self._sizes):
-            return extend(probes.where("false"), nearest="array(struct(0D AS distance, point_id))")
-        directory = _Directory(self._boxes)
-        homes = _Directory(self._boxes.filter(self._sizes >= min(k, self._sizes.max())))
-
-        def route_home(batch: Rows) -> Iterator[tuple]:
-            home = homes.blocks[homes.tree.locate(*arrays(batch, "x", "y"))]
-            yield np.arange(len(home)), home, np.inf, home
-
-        def route_on(batch: Rows) -> Iterator[tuple]:
-            x, y, reach, home = arrays(batch, "x", "y", "reach", "known")
-            for probe, entry, _ in directory.tree.touching(x, y, reach):
-                other = directory.blocks[entry] != home[probe]
-                yield probe[other], directory.blocks[entry[other]], reach[probe[other]], 0
-
-        def search(block: _Block, visitors: pa.Table) -> pa.Table:
-            x, y, reach = arrays(visitors, "x", "y", "reach")
-            probe, row, distance = block.tree.nearest(x, y, k, reach, squared)
-            copies = np.repeat(np.arange(len(row)), np.minimum(block.weights[row], k))
-            kept = copies[among_first(probe[copies], k)]
-            found = np.bincount(probe[kept], minlength=len(x))
-            last = distance[kept][np.cumsum(found)[found == k] - 1]
-            reach = reach.copy()
-            reach[found == k] = np.sqrt(last) if squared else last
-            visitors = visitors.drop_columns("reach").append_column("reach", pa.array(reach))
-            settled = np.ones(len(x), bool)
-            for leaving, *_ in route_on(visitors):
-                settled[leaving] = False
-            nearest = lists(found, records(distance=distance[kept], point_id=block.ids[row[kept]]))
-            return visitors.append_column("settled", pa.array(settled)).append_column("nearest", nearest)
-
-        schema = f"point_id long, x double, y double, known long, reach double, settled boolean, {_NEAREST}"
-        at_home = materialize(self._answer(_send(probes, route_home), count, search, schema))
-        unsettled = at_home.where("NOT settled")
-        away = self._answer(_send(unsettled.drop("nearest"), route_on), count, search, schema)
-        best = f"slice(sort_array(flatten(collect_list(nearest))), 1, {k}) AS nearest"
-        merged = aggregate(stack(unsettled, away.where("size(nearest) > 0")), ["point_id", "x", "y"], best)
-        return stack(at_home.where("settled").selectExpr(*merged.columns), merged)
-
-    def linked_parts(self, d: float) -> DataFrame:
-        """`(node, part)` rows, for `merge_parts`, that connect all entries closer than `d`.
-
-        A crowd of mutual neighbors takes one link per entry instead of one per pair, and each block
-        merges the links it finds before it emits anything.
-        """
-        probes, count = self._probes(None)
-        if not len(self._sizes):
-            return probes.selectExpr("point_id AS node", "point_id AS part")
-        directory = _Directory(self._boxes)
-
-        def route(batch: Rows) -> Iterator[tuple]:
-            for probe, first, _, _ in directory.tree.cover(*arrays(batch, "x", "y"), d):
-                yield probe, directory.blocks[first], d, 0
+def _send(probes: DataFrame, route: Route) -> DataFrame:
+    """The visits that `route` asks for, packed into one row per block and batch."""
 
-        def link(block: _Block, visitors: pa.Table) -> pa.Table:
-            ids, x, y = arrays(visitors, "point_id", "x", "y")
-            nodes, number = np.unique(np.concatenate([ids, block.ids[block.tree.order]]), return_inverse=True)
-            root = np.arange(len(nodes))
-            for probe, first, _, _ in block.tree.cover(x, y, d):
-                root = smallest_connected(root[number[probe]], root[number[len(ids) + first]], len(nodes))[root]
-            linked = np.bincount(root)[root] > 1
-            return pa.table({"node": nodes[linked], "part": nodes[root[linked]]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, _PROBES_AT_ONCE):
+            trips = (np.broadcast_arrays(*trip) for trip in route(batch))
+            row, block, reach, note = map(np.concatenate, zip(*trips))
+            order = np.argsort(block, kind="stable")
+            ids, x, y = arrays(batch.take(row[order]), "point_id", "x", "y")
+            visitors = records(point_id=ids, x=x, y=y, reach=reach[order].astype(float), note=note[order])
+            blocks, sizes = np.unique(block, return_counts=True)
+            yield pa.record_batch({"block": blocks, "visitors": lists(sizes, visitors)})
 
-        return self._answer(_send(probes, route), count, link, "node long, part long")
+    return probes.mapInArrow(run, _VISITS)

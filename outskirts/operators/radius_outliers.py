@@ -36,9 +36,8 @@ def suspects_at_radius(points: DataFrame, radius: float | None, m: int) -> DataF
 
 def totals_at_own_radius(points: DataFrame, k: int, m: int, by: Sequence[str]) -> DataFrame:
     """`(points, center_ids, radius, sure, uncertain)` of each group, from its own traversal."""
-    clusterings = materialize(
-        traverse(points, k, by).selectExpr(*by, "picks.point_id AS center_ids", "element_at(picks, -1).radius AS radius")
-    )
+    outcome = ["picks.point_id AS center_ids", "element_at(picks, -1).radius AS radius"]
+    clusterings = materialize(traverse(points, k, by).selectExpr(*by, *outcome))
     # A group of radius 0 is gridded at some other distance, which only its point count survives.
     scaled = lookup(points, clusterings.selectExpr(*by, "if(radius > 0, radius, 1D) AS d"), by, spread="point_id")
     totals = clusterings.join(class_totals(cell_classes(scaled, "d", m, by), by), list(by))

@@ -12,7 +12,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from outskirts.arguments import Accuracy, require_share
-from outskirts.functions.draws import DEFAULT_SEED, draw
+from outskirts.functions.draws import DEFAULT_SEED, draw, may_be_among_lowest
 from outskirts.functions.sql import Argument, aggregate, extend, literal, over, stack
 from outskirts.operators.joins import lookup
 from outskirts.operators.ranking import top_per_group
@@ -43,8 +43,7 @@ def reservoir(
     smaller size for each stream.
     """
     wanted = literal(size if own_size is None else own_size)
-    # Only low draws can win, so only they are sorted. Too few pass with probability below 1e-30.
-    contenders = with_priority(arrivals, by, seed).where(f"priority * n < {wanted} + 12 * sqrt({wanted}) + 140")
+    contenders = with_priority(arrivals, by, seed).where(may_be_among_lowest("priority", wanted, "n"))
     sample = lowest_priorities(contenders, by, size).where(f"slot < {wanted}")
     return sample.selectExpr(*by, "slot", "n", "seq", "item", "priority")
 

@@ -6,6 +6,7 @@ from outskirts.functions.sql import aggregate, extend
 from outskirts.operators.joins import collect_if_small
 from outskirts.operators.kcenter import Centers
 from outskirts.operators.point_index import PointIndex
+from outskirts.operators.searches import find_nearest
 from outskirts.operators.traversal import pick_rows, traverse
 
 
@@ -20,7 +21,7 @@ def nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
     if few is not None:
         assigned = Centers.from_rows(few, order="point_id").assign(points)
         return assigned.selectExpr("point_id", "x", "y", "center_id AS site_id", "squared")
-    found = PointIndex.of_locations(sites).nearest(1, points, squared=True)
+    found = find_nearest(PointIndex.of_locations(sites), 1, points, squared=True)
     return found.selectExpr(
         "point_id", "x", "y", "nearest[0].point_id AS site_id", "nearest[0].distance AS squared"
     )

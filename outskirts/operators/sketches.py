@@ -64,7 +64,8 @@ class CountMin:
 
 def daily_distinct_items(arrivals: DataFrame, by: Sequence[str]) -> DataFrame:
     """`(day, arrivals, distinct_day, distinct_so_far)`, estimated by one HyperLogLog sketch per day."""
-    days = aggregate(arrivals, [*by, "day"], "count(*) AS arrivals", f"hll_sketch_agg(item, {_REGISTER_BITS}) AS sketch")
+    sketch = f"hll_sketch_agg(item, {_REGISTER_BITS}) AS sketch"
+    days = aggregate(arrivals, [*by, "day"], "count(*) AS arrivals", sketch)
     return days.selectExpr(
         *by,
         "day",

@@ -4,13 +4,15 @@ Runs that share a distance or a bucket count share the work, and a page of disti
 computed in one plan, with the setting as part of the grouping key.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, Row
 
 from outskirts.functions.geometry import MAX_COORDINATE
 from outskirts.functions.sql import aggregate, constant_table, each, extend, literal, stack
 from outskirts.kernels.batches import arrays
 from outskirts.operators.grid import cell_counts, neighborhoods
-from outskirts.operators.joins import lookup, pages
+from outskirts.operators.joins import lookup, pages, pin
 from outskirts.operators.kcenter import Centers, coreset, covering_radii
 from outskirts.operators.outliers import suspects
 from outskirts.operators.traversal import pick_rows, traverse
@@ -21,7 +23,7 @@ MIN_DISTANCE = 1e-6
 PAGE_SIZE = 16
 
 
-def _for_each(rows: DataFrame, settings: list[tuple], *names: str) -> DataFrame:
+def _for_each(rows: DataFrame, settings: Iterable[tuple], names: Sequence[str]) -> DataFrame:
     structs = ", ".join(f"struct({', '.join(map(literal, setting))})" for setting in settings)
     return rows.selectExpr("*", f"inline(array({structs})) AS ({', '.join(names)})")
 
@@ -30,15 +32,11 @@ def sweep_distances(points: DataFrame, runs: DataFrame) -> DataFrame:
     """`(run_id, valid, cells, outliers, sure, uncertain)` for each run that gives a distance."""
     usable = f"d BETWEEN {literal(MIN_DISTANCE)} AND {literal(MAX_COORDINATE)} AND m >= 1"
     runs = runs.where("d IS NOT NULL").selectExpr("run_id", "d", "m", f"({usable}) IS TRUE AS valid")
-    settings = runs.where("valid").selectExpr("d", "m").distinct()
-    parts = [settings.selectExpr("d", "m", "0L AS cells", *(f"bigint(NULL) AS {n}" for n in ("n3", "n7", "neighbors")))]
-    # The suspects for the largest m at a distance include those for every smaller m.
+    settings = pin(runs.where("valid").selectExpr("d", "m").distinct())
+    # The first part counts nothing, but gives every setting a row even if there are no points.
+    parts = [extend(settings, cells=0, n3="bigint(NULL)", n7="bigint(NULL)", neighbors="bigint(NULL)")]
     for page in pages(aggregate(settings, ["d"], "max(m)"), PAGE_SIZE):
-        repeated = _for_each(points.selectExpr("point_id", "x", "y"), list(page), "d", "top_m")
-        cells = materialize(cell_counts(repeated, "d", ["d", "top_m"]))
-        judged = suspects(repeated, "d", "top_m", ["d", "top_m"], cells).selectExpr("d", "n3", "n7", "neighbors")
-        per_distance = stack(judged, aggregate(cells, ["d"], "count(size) AS cells"))
-        parts.append(lookup(per_distance, settings, ["d"], spread="xxhash64(n3, n7, neighbors)"))
+        parts.append(lookup(_judge_each(points, page), settings, ["d"], spread="point_id"))
     totals = aggregate(
         stack(*parts),
         ["d", "m"],
@@ -50,17 +48,12 @@ def sweep_distances(points: DataFrame, runs: DataFrame) -> DataFrame:
     return runs.join(totals, ["d", "m"], "left").drop("d", "m")
 
 
-def _cluster_each(points: DataFrame, page: tuple[Row, ...]) -> list[tuple]:
-    """`(k, l, centers, radius)` for each `(k, l)` of a page."""
-    # Fewer picks are a prefix of more, so each bucket count is traversed once, to its largest k.
-    deepest = [(max(run.k for run in page if run.l == buckets), buckets) for buckets in {run.l for run in page}]
-    picks = coreset(_for_each(points.selectExpr("point_id", "x", "y"), deepest, "top_k", "buckets"), "top_k", "buckets", ["top_k", "buckets"])
-    coresets = _for_each(picks, list(page), "k", "l").where("l = buckets AND pick <= k")
-    chosen = traverse(coresets, "k", ["k", "l"], max_group_rows=max(run.k * run.l for run in page))
-    chosen = pick_rows(chosen).toArrow()
-    k, buckets = arrays(chosen, "k", "l")
-    centers = [Centers.from_rows(chosen.filter((k == run.k) & (buckets == run.l))) for run in page]
-    return [(*run, len(found), radius) for run, found, radius in zip(page, centers, covering_radii(points, centers))]
+def _judge_each(points: DataFrame, page: Sequence[Row]) -> DataFrame:
+    """For each `(d, largest m)`: its suspects, which include those of any smaller m, and its `cells`."""
+    setting = ["d", "top_m"]
+    repeated = _for_each(points.selectExpr("point_id", "x", "y"), page, setting)
+    cells = materialize(cell_counts(repeated, "d", setting))
+    return stack(suspects(repeated, "d", "top_m", setting, cells), aggregate(cells, ["d"], "count(*) AS cells"))
 
 
 def sweep_radii(points: DataFrame, runs: DataFrame) -> DataFrame:
@@ -74,6 +67,7 @@ def sweep_radii(points: DataFrame, runs: DataFrame) -> DataFrame:
         clusterings = _cluster_each(points, page)
         part = settings.join(constant_table(spark, clustering, clusterings), ["k", "l"])
         if radii := {radius for *_, radius in clusterings if radius}:
+            # At its own radius a clustering fills fewer than 50 cells per center, so this join is small.
             cells = cell_counts(extend(points, radius=each(radii)), "radius", ["radius"])
             part = part.join(neighborhoods(cells, ["radius"]), "radius", "left")
         parts.append(part)
@@ -84,3 +78,19 @@ def sweep_radii(points: DataFrame, runs: DataFrame) -> DataFrame:
         "sum(size * int(n7 > m AND n3 <= m)) AS uncertain",
     )
     return runs.join(totals, ["m", "k", "l"], "left").drop("m", "k", "l")
+
+
+def _cluster_each(points: DataFrame, page: Sequence[Row]) -> list[tuple]:
+    """`(k, l, centers, radius)` for each `(k, l)` of a page."""
+    # Fewer picks are a prefix of more, so each bucket count is traversed once, to its largest k.
+    largest_k = {run.l: run.k for run in sorted(page)}
+    setting = ["buckets", "top_k"]
+    repeated = _for_each(points.selectExpr("point_id", "x", "y"), largest_k.items(), setting)
+    picks = coreset(repeated, "top_k", "buckets", setting)
+
+    coresets = _for_each(picks, page, ["k", "l"]).where("l = buckets AND pick <= k")
+    traversals = traverse(coresets, "k", ["k", "l"], max_group_rows=max(run.k * run.l for run in page))
+    chosen = pick_rows(traversals).toArrow()
+    k, buckets = arrays(chosen, "k", "l")
+    centers = [Centers.from_rows(chosen.filter((k == run.k) & (buckets == run.l))) for run in page]
+    return [(*run, len(found), radius) for run, found, radius in zip(page, centers, covering_radii(points, centers))]

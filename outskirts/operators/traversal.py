@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from outskirts.arguments import require_count
 from outskirts.functions.sql import Argument, aggregate, declared, extend, literal, stack
 from outskirts.kernels.batches import arrays, lists, records
 from outskirts.kernels.centers import farthest_first, nominate
@@ -46,13 +47,17 @@ def traverse(
     """One row per group with `picks`, an array of `(point_id, x, y, radius)` in pick order.
 
     `radius` is the group's covering radius once that pick is made. `k` may name a column in `by`.
-    To add to centers that exist already, let `gap` name each point's squared distance to them. A
-    known bound `max_group_rows` saves measuring the groups.
+    To add to centers that exist already, let `gap` name each point's squared distance to them.
+    `points` is read more than once, unless a known bound `max_group_rows` marks it as a summary.
     """
+    if not isinstance(k, str):
+        require_count(k=k)
     keys = [*by, "_k"]
     rows = points.selectExpr(*by, f"bigint({literal(k)}) AS _k", "point_id", "x", "y", f"{gap} AS gap")
-    if max_group_rows is not None and max_group_rows <= CHUNK_ROWS:
-        return _traverse_whole(rows, keys).drop("_k")
+    if max_group_rows is not None:
+        if max_group_rows <= CHUNK_ROWS:
+            return _traverse_whole(rows, keys).drop("_k")
+        rows = materialize(rows)
 
     sizes = aggregate(rows, keys, "count(*) AS size")
     total, largest, most_picks = sizes.selectExpr("sum(size)", "max(size)", "max(_k)").first()
@@ -63,7 +68,7 @@ def traverse(
     if largest == total:
         small, large = [], extend(rows, size=total)
     else:
-        rows = lookup(rows, sizes.where(f"size > {limit}").drop("_k"), by, "left", spread="point_id")
+        rows = lookup(rows, sizes.where(f"size > {limit}").drop("_k"), by, "left", spread="point_id", null_safe=True)
         small, large = [_traverse_whole(rows.where("size IS NULL"), keys)], rows.where("size IS NOT NULL")
     return stack(*small, _traverse_in_chunks(large, keys, total // limit, largest, most_picks)).drop("_k")
 
@@ -153,4 +158,4 @@ def _traverse_in_chunks(
         guesses = guesses.where("NOT exact").drop("exact")
         if guesses.isEmpty():
             return stack(*finished)
-        asked = lookup(chunks, guesses, keys, spread="point_id[0]", max_rows=BROADCAST_PICKS // steps)
+        asked = lookup(chunks, guesses, keys, spread="point_id[0]", null_safe=True, max_rows=BROADCAST_PICKS // steps)

@@ -102,7 +102,8 @@ def sampler_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def watched_item_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a fixed-size sketch of each stream, and answer the watch list from the sketches alone."""
     shape = sketches.CountMin.for_error(epsilon=0.001, delta=0.003)
-    stored = Table(spark, new_folder(spark, "count-sketches")).replace(shape.build(read_arrivals(spark, data_dir), STREAM))
+    counters = shape.build(read_arrivals(spark, data_dir), STREAM)
+    stored = Table(spark, new_folder(spark, "count-sketches")).replace(counters)
     return shape.estimate(stored, STREAM, read_table(spark, data_dir, "watched_items"), "watch_id")
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.operators import density, neighbors, proximity
-from outskirts.operators.point_index import PointIndex
 from outskirts.plans.settings import DISTANCE, MIN_NEIGHBORS
 from outskirts.sources.catalog import read_located
 
@@ -27,10 +26,8 @@ def neighbor_count_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def incoming_point_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Novelty detection: each incoming point judged exactly against the stored points alone."""
     incoming = read_located(spark, data_dir, "incoming_points").selectExpr("incoming_id AS point_id", "x", "y")
-    counted = PointIndex.of_points(read_located(spark, data_dir)).count_within([DISTANCE], incoming.distinct())
-    return counted.selectExpr(
-        "point_id AS incoming_id", "within[0] AS neighbors", f"within[0] < {MIN_NEIGHBORS} AS is_outlier"
-    )
+    judged = neighbors.judge_newcomers(incoming.distinct(), read_located(spark, data_dir), DISTANCE, MIN_NEIGHBORS)
+    return judged.withColumnRenamed("point_id", "incoming_id")
 
 
 def neighbor_distances(spark: SparkSession, data_dir: str) -> DataFrame:

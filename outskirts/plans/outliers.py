@@ -47,9 +47,8 @@ def top_outliers_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_outlier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events are isolated in time (hours since 2024) and value: surely, possibly and exactly."""
-    events = read_table(spark, data_dir, "events").selectExpr(
-        "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '2024-01-01 00:00:00', ts) / 3.6e9D AS x", "value AS y"
-    )
+    microseconds = "(ts - TIMESTAMP_NTZ '2024-01-01 00:00:00') div INTERVAL '0.000001' SECOND"
+    events = read_table(spark, data_dir, "events").selectExpr(f"({microseconds}) / 3.6e9D AS x", "value AS y")
     return outliers.outlier_totals(outliers.with_ids(events.where(is_located())), d=10.0, m=MIN_NEIGHBORS)
 
 

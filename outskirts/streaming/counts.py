@@ -29,7 +29,8 @@ class ItemCounts(ItemJob):
         self.counts = KeyedTable(spark, f"{path}/counts", _ITEM, schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return aggregate(super().prepare(stream), _ITEM, "count(*) AS freq", "min(seq) AS first_seq", "max(seq) AS last_seq")
+        arrivals = super().prepare(stream)
+        return aggregate(arrivals, _ITEM, "count(*) AS freq", "min(seq) AS first_seq", "max(seq) AS last_seq")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.upsert(batch, batch_id)

@@ -59,15 +59,18 @@ class DailyOutliers(_GridJob):
 
     def __init__(self, spark: SparkSession, path: str, d: float, m: int):
         super().__init__(spark, path, d, m, by={"day": "date"})
-        schema = f"{_TILE_SCHEMA}, day date, {', '.join(f'{name} long' for name in _TOTALS)}"
-        self.totals = KeyedTable(spark, f"{path}/totals", [*grid.TILE, "day"], schema)
+        totals = ", ".join(f"{name} long" for name in _TOTALS)
+        self.tiles = KeyedTable(spark, f"{path}/tiles", [*grid.TILE, "day"], f"{_TILE_SCHEMA}, day date, {totals}")
+        self.days = KeyedTable(spark, f"{path}/days", ["day"], f"day date, {totals}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return extend(super().prepare(stream).where("observed_at IS NOT NULL"), day="date(observed_at)")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        _, classes = self._add(batch, batch_id)
-        self.totals.upsert(grid.class_totals(classes, self.totals.key), batch_id)
+        touched, classes = self._add(batch, batch_id)
+        self.tiles.upsert(grid.class_totals(classes, self.tiles.key), batch_id)
+        revised = self.tiles.read().join(touched.select("day").distinct(), "day", "left_semi")
+        self.days.upsert(aggregate(revised, ["day"], *(f"sum({name}) AS {name}" for name in _TOTALS)), batch_id)
 
     def result(self) -> DataFrame:
-        return aggregate(self.totals.read(), ["day"], *(f"sum({name}) AS {name}" for name in _TOTALS))
+        return self.days.read()

@@ -48,8 +48,8 @@ class ItemLoad(StreamJob):
 
     @staticmethod
     def _numbered(accepted: DataFrame) -> DataFrame:
-        position = "position + coalesce(items, 0) AS position"
-        return with_position(accepted, ["port"], "line_id").selectExpr("line_id", "port", "batch_time", "item", position)
+        items = extend(with_position(accepted, ["port"], "line_id"), position="position + coalesce(items, 0)")
+        return items.selectExpr("line_id", "port", "batch_time", "item", "position")
 
     @staticmethod
     def _advanced(progress: DataFrame, lines: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ class ReservoirSample(ItemJob):
     def __init__(self, spark: SparkSession, path: str, phi: float, seed: int = DEFAULT_SEED):
         super().__init__(spark, path)
         self.size, self.seed = sampling.reservoir_size(phi), seed
-        self.sample = Table(spark, f"{path}/reservoir", "port long, slot int, n long, seq long, item long, priority double")
+        schema = "port long, slot int, n long, seq long, item long, priority double"
+        self.sample = Table(spark, f"{path}/reservoir", schema)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         latest = sampling.reservoir(with_length(batch, PORT), PORT, self.size, self.seed)
@@ -71,7 +72,9 @@ class StickyCounts(ItemJob):
     Only admitted items have any state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, n: int | DataFrame, accuracy: Accuracy, seed: int = DEFAULT_SEED):
+    def __init__(
+        self, spark: SparkSession, path: str, n: int | DataFrame, accuracy: Accuracy, seed: int = DEFAULT_SEED
+    ):
         super().__init__(spark, path)
         self.lengths, self.accuracy, self.seed = KnownLengths(n), accuracy, seed
         self.table = Table(
@@ -107,4 +110,5 @@ class CounterSummary(ItemJob):
 
     def result(self) -> DataFrame:
         held = extend(with_total(self.summary.read(), PORT), phi=self.phi, epsilon=self.epsilon)
-        return held.selectExpr("port", "item", "n", "freq AS est_freq", f"freq >= {sampling.REPORTING_THRESHOLD} AS reported")
+        reported = f"freq >= {sampling.REPORTING_THRESHOLD} AS reported"
+        return held.selectExpr("port", "item", "n", "freq AS est_freq", reported)

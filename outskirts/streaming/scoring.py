@@ -41,7 +41,8 @@ class GridScoring(_ScoringJob):
         require_count(m=m)
         self.d, self.m = d, m
         self.cells = Table(spark, f"{path}/cells")
-        self.scores = Table(spark, f"{path}/scores", "incoming_id long, i long, j long, n3 long, n7 long, cell_class string")
+        schema = "incoming_id long, i long, j long, n3 long, n7 long, cell_class string"
+        self.scores = Table(spark, f"{path}/scores", schema)
 
     def fit(self, known: DataFrame) -> Self:
         """Store the grid of the known points. A resumed job finds it there."""
@@ -66,7 +67,8 @@ class CenterAssignment(_ScoringJob):
         super().__init__(spark, path)
         self.k, self.buckets = k, buckets
         self.centers = Table(spark, f"{path}/centers")
-        self.assigned = Table(spark, f"{path}/assigned", "incoming_id long, center_id long, distance double, uncovered boolean")
+        schema = "incoming_id long, center_id long, distance double, uncovered boolean"
+        self.assigned = Table(spark, f"{path}/assigned", schema)
 
     def fit(self, known: DataFrame) -> Self:
         """Cluster the known points and store the centers with their radius. A resumed job finds them there."""
@@ -77,7 +79,8 @@ class CenterAssignment(_ScoringJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.centers.read().toArrow()
         radius = max(stored["radius"].to_pylist(), default=0.0)
-        assigned = Centers.from_rows(stored).assign(batch).selectExpr("incoming_id", "center_id", "sqrt(squared) AS distance")
+        assigned = Centers.from_rows(stored).assign(batch)
+        assigned = assigned.selectExpr("incoming_id", "center_id", "sqrt(squared) AS distance")
         self.assigned.append(extend(assigned, uncovered=f"distance > {literal(radius)}"), batch_id)
 
     def result(self) -> DataFrame:

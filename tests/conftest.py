@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import odd_tables
 from tests.support import SMALL_LIMITS, QueryRunner, write_tables
 
+# Without Hadoop's native library, the default manager starts several processes for every file.
+_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
+        .config("spark.sql.streaming.checkpointFileManagerClass", _PLAIN_CHECKPOINT_FILES)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )

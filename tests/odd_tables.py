@@ -9,14 +9,14 @@ UNUSABLE = [(None, 1.0), (1.0, None), (None, None), (nan, 0.0), (0.0, inf), (-in
 
 # These lines are made up for the tests, and most are corrupted on purpose.
 ODD_POINT_LINES = [
-    *(None, "", " \t ", "\x0b\x0c", " ", "x,y", "1,", ",", "1", "1,2,3", "1;2", "1 2,3", ".,1", "1e,2"),
-    *("nan,1", "1,Infinity", "1.5d,2", "0x10,1", '"1","2"', "−1,2", "١,2", "--1,2", "1_0,2"),
+    *(None, "", " \t ", "\x0b\x0c", "\xa0", "x,y", "1,", ",", "1", "1,2,3", "1;2", "1 2,3", ".,1", "1e,2"),
+    *("nan,1", "1,Infinity", "1.5d,2", "0x10,1", '"1","2"', "\u22121,2", "\u0661,2", "--1,2", "1_0,2"),
     *("1e999,0", "0,-1000000000.5", "1e9,-1e9", "+1.,.5", "007,2E-3", " 1 ,\t2\r", "1,2\n", "-0,1e-999"),
     "1,2" * 2000,
     "0." + "3" * 3000 + ",1",
 ]
 ODD_ITEM_LINES = [
-    *(None, "", " ", "-", "+", "12.0", "1e3", "0x1f", "1 2", "7L", "٧", "1_000", "9" * 3000),
+    *(None, "", " ", "-", "+", "12.0", "1e3", "0x1f", "1 2", "7L", "\u0667", "1_000", "9" * 3000),
     *(str(2**63), str(-(2**63) - 1), str(2**63 - 1), str(-(2**63)), "+7", "-0", "\t7 \r\n", "0" * 3000 + "7"),
 ]
 

@@ -20,6 +20,7 @@ from outskirts.sources.files import publish_text
 SMALL_LIMITS = {
     "operators.components.CHUNK_EDGES": 40,
     "operators.cover.CANDIDATES_PER_SQUARE": 2,
+    "operators.grid_coreset.MERGED_PER_TASK": 3,
     "operators.joins.BROADCAST_ROWS": 2,
     "operators.joins.SHARD_ROWS": 10,
     "operators.peeling.WAVES_PER_PASS": 4,

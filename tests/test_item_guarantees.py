@@ -10,11 +10,26 @@ from outskirts.plans.streams_sql import STREAM_ITEM_LOAD
 from tests.support import assert_same_rows, duckdb_rows, tuples
 
 PHI, EPSILON, DELTA = 0.05, 0.02, 0.1
+SLOW_QUERIES = [
+    streams.stream_frequent_items_report,
+    streams.stream_reservoir_sample,
+    streams.stream_sticky_counts,
+    streams.stream_counter_summary,
+    items.frequent_items_sweep,
+    items.sampler_reliability,
+    items.frequent_items_report,
+    items.frequent_items_marked,
+    items.watched_item_estimates,
+    maintenance.reservoir_merge,
+    maintenance.daily_item_summary_merge,
+]
 
 
 @pytest.fixture(scope="module", params=["larger_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+def data_dir(request, run):
+    folder = request.getfixturevalue(request.param)
+    run.ahead(SLOW_QUERIES, folder)
+    return folder
 
 
 @pytest.fixture(scope="module")

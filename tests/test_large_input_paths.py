@@ -1,39 +1,40 @@
 """The code paths for very large or very skewed input, forced by small limits and checked by brute force."""
 
+from importlib import import_module
+
 import numpy as np
 import pytest
 
 from outskirts.functions.sql import constant_table, extend
 from outskirts.operators import grid_coreset
-from outskirts.operators.components import contract, merge_parts
+from outskirts.operators.components import collapse, merge_parts
 from outskirts.operators.cover import radius_cover
 from outskirts.operators.joins import lookup, salted_join
 from outskirts.operators.peeling import peel_outliers
 from outskirts.operators.ranking import largest_at, rows_at, top_per_group, with_position
 from outskirts.operators.traversal import traverse
-from outskirts.plans import clustering, clustering_sql, items, items_sql, neighbors, neighbors_sql
-from outskirts.plans import outliers, outliers_sql
+from outskirts.plans import clustering, items, neighbors, outliers
 from tests.support import all_distances, assert_same_rows, duckdb_rows, plain_traversal, point_frame, tuples
 
 pytestmark = pytest.mark.usefixtures("small_limits")
 
 
 @pytest.mark.parametrize(
-    ("query", "statements"),
+    "query",
     [
-        (outliers.outlier_sweep, outliers_sql),
-        (neighbors.distance_pairs, neighbors_sql),
-        (neighbors.neighbor_counts, neighbors_sql),
-        (neighbors.incoming_point_outliers, neighbors_sql),
-        (neighbors.neighbor_distances, neighbors_sql),
-        (neighbors.density_clusters, neighbors_sql),
-        (clustering.site_coverage, clustering_sql),
-        (items.stream_prefix, items_sql),
-        (items.frequent_item_changes, items_sql),
+        outliers.outlier_sweep,
+        neighbors.distance_pairs,
+        neighbors.neighbor_counts,
+        neighbors.incoming_point_outliers,
+        neighbors.neighbor_distances,
+        neighbors.density_clusters,
+        clustering.site_coverage,
+        items.stream_prefix,
+        items.frequent_item_changes,
     ],
 )
-def test_limits_do_not_change_the_result(spark, odd_dir, query, statements):
-    sql = getattr(statements, query.__name__.upper())
+def test_limits_do_not_change_the_result(spark, odd_dir, query):
+    sql = getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper())
     assert_same_rows(query(spark, odd_dir).toArrow(), duckdb_rows(odd_dir, sql))
 
 
@@ -57,7 +58,7 @@ def test_large_group_with_few_locations_stops_early(spark):
 
 def test_long_scattered_paths_become_one_component_each(spark):
     edges = spark.range(300).selectExpr("id AS a", "id + 2 AS b").repartition(4)
-    labels = dict(tuples(merge_parts(contract(edges))))
+    labels = dict(tuples(merge_parts(collapse(edges))))
     assert sorted(labels) == list(range(302)) and labels[0] != labels[1]
     assert all(label == labels[node % 2] for node, label in labels.items())
 

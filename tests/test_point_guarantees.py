@@ -9,10 +9,20 @@ from outskirts.plans import clustering, neighbors, outliers, streams
 from outskirts.plans.common_sql import POINTS
 from tests.support import all_distances, assert_same_rows, duckdb_rows, plain_traversal, tuples
 
+QUERIES = [
+    neighbors.neighbor_count_estimates,
+    clustering.kcenter_many_centers,
+    clustering.kcenter_with_outliers,
+    clustering.radius_cover,
+    streams.stream_kcenter,
+]
+
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+def data_dir(request, run):
+    folder = request.getfixturevalue(request.param)
+    run.ahead(QUERIES, folder)
+    return folder
 
 
 def read_points(data_dir):
@@ -127,16 +137,6 @@ def test_classifier_ranks_held_out_points_as_well_as_a_neighbor_count(run, large
     assert area_under_curve(score[held_out], truth) >= baseline - 0.03
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        neighbors.neighbor_count_estimates,
-        outliers.anomaly_classifier,
-        clustering.kcenter_many_centers,
-        clustering.kcenter_with_outliers,
-        clustering.radius_cover,
-        streams.stream_kcenter,
-    ],
-)
+@pytest.mark.parametrize("query", [*QUERIES, outliers.anomaly_classifier])
 def test_no_points_give_no_rows(run, empty_dir, query):
     assert run(query, empty_dir).num_rows == 0

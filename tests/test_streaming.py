@@ -45,7 +45,7 @@ INCOMING = ("incoming_points", "incoming_id")
         (SlidingTopItems, (8, "1 day", "12 hours"), ARRIVALS, "leaders"),
         (FrequencyAlerts, (2000, 0.01), ARRIVALS, "alerts"),
         (GridOutliers, (1.0, 5), POINTS, "suspects"),
-        (DailyOutliers, (4.0, 5), POINTS, "totals"),
+        (DailyOutliers, (4.0, 5), POINTS, "days"),
         (ArrivalOutliers, (1.0, 5), POINTS, "alerts"),
         (RunningCenters, (3,), POINTS, "summary"),
         (GridScoring, (1.0, 5), INCOMING, "scores"),
