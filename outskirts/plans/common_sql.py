@@ -59,14 +59,14 @@ placed AS (
     FROM {source}),
 sizes AS (SELECT g, threshold, i, j, count(*) AS size FROM placed GROUP BY ALL),
 shifted AS (SELECT *, i + di AS oi, j + dj AS oj FROM sizes, range(-3, 4) s(di), range(-3, 4) t(dj)),
-cells AS (
+cells AS MATERIALIZED (
     SELECT a.g, a.i, a.j, a.size, sum(b.size) FILTER (abs(di) <= 1 AND abs(dj) <= 1)::BIGINT AS n3,
            sum(b.size)::BIGINT AS n7,
            CASE WHEN n7 <= a.threshold THEN 'sure' WHEN n3 <= a.threshold THEN 'uncertain'
                 ELSE 'inlier' END AS cell_class
     FROM shifted a JOIN sizes b ON a.g = b.g AND oi = b.i AND oj = b.j
     GROUP BY a.g, a.i, a.j, a.size, a.threshold),
-classed AS (SELECT * FROM placed JOIN cells USING (g, i, j))"""
+classed AS MATERIALIZED (SELECT * FROM placed JOIN cells USING (g, i, j))"""
 
 
 def neighbors(d: float | str, source: str = "p") -> str:
@@ -76,12 +76,12 @@ def neighbors(d: float | str, source: str = "p") -> str:
 places AS (
     SELECT g, x, y, ({d})::DOUBLE AS reach, min(point_id) AS id, count(*) AS weight
     FROM {source} GROUP BY ALL),
-pairs AS (
+pairs AS MATERIALIZED (
     SELECT a.g, a.id AS id_a, b.id AS id_b, a.weight AS weight_a, b.weight AS weight_b,
            sqrt({SQUARED}) AS distance
     FROM places a JOIN places b ON a.g = b.g AND b.x BETWEEN a.x - a.reach AND a.x + a.reach
     WHERE distance < a.reach),
-counted AS (
+counted AS MATERIALIZED (
     SELECT {source}.*, id, neighbors FROM {source} JOIN places USING (g, x, y)
     JOIN (SELECT g, id_a AS id, sum(weight_b)::BIGINT - 1 AS neighbors FROM pairs GROUP BY ALL) USING (g, id))"""
 
