@@ -126,3 +126,9 @@ def lookup(
             return salted_join(rows, table, keys, how, spread=spread, **matching)
         table = rows.sparkSession.createDataFrame(few, table.schema)
     return broadcast_join(rows, table, keys, how, **matching)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle the rows whose key is not `wanted`, if those keys are few enough to broadcast."""
+    few = collect_if_small(wanted.selectExpr(*keys).distinct())
+    return rows if few is None else broadcast_join(rows, rows.sparkSession.createDataFrame(few), keys, "left_semi")

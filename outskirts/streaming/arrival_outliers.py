@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import is_located
 from outskirts.functions.sql import aggregate, stack
-from outskirts.operators.proximity import as_probes, first_in_cliques, near
+from outskirts.operators.joins import prefilter
+from outskirts.operators.proximity import BLOCK, as_probes, first_in_cliques, near, to_blocks_in_reach, with_block
 from outskirts.operators.ranking import top_per_group
 from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import KeyedTable, Table
@@ -41,7 +42,8 @@ class ArrivalOutliers(StreamJob):
 
     def _new_alerts(self, arrived: DataFrame) -> DataFrame:
         candidates = as_probes(first_in_cliques(arrived, self.d, self.m).selectExpr("point_id", "x", "y"))
-        pairs = near(self.points.read(), candidates, self.d).where("point_id <= probe_id")
+        around = prefilter(with_block(self.points.read(), self.d), to_blocks_in_reach(arrived, self.d), BLOCK)
+        pairs = near(around, candidates, self.d).where("point_id <= probe_id")
         counted = aggregate(pairs, candidates.columns, "count(*) - 1 AS earlier_neighbors", "count(*) - 1 AS neighbors")
         return counted.where(f"neighbors < {self.m}")
 

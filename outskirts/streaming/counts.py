@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.arguments import require_count, require_share
 from outskirts.functions.sql import aggregate, extend, literal, over, stack
 from outskirts.operators.frequent import item_counts, leaders, most_frequent_possible, tally
-from outskirts.operators.joins import lookup, pin
+from outskirts.operators.joins import lookup, pin, prefilter
 from outskirts.operators.ranking import rows_at
 from outskirts.sources.tables import KeyedTable, SumTable, Table
 from outskirts.streaming.samplers import PORT, ItemJob, KnownLengths
@@ -109,8 +109,8 @@ class FrequencyAlerts(ItemJob):
         self.alerts = Table(spark, f"{path}/alerts", schema)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.counts.increments(before=batch_id).withColumnRenamed("freq", "earlier")
         added = self.counts.add(item_counts(batch, PORT), batch_id)
+        earlier = prefilter(self.counts.increments(before=batch_id), added, _ITEM).withColumnRenamed("freq", "earlier")
         counts = aggregate(stack(earlier, added), _ITEM, "coalesce(sum(earlier), 0) AS earlier", "sum(freq) AS added")
         counts = extend(self.lengths.attach(counts, spread="item"), threshold=f"ceil({literal(self.phi)} * n)")
         crossing = counts.where("earlier < threshold AND threshold <= earlier + added")

@@ -155,3 +155,12 @@ def test_command_line_reports_on_the_files_that_are_there(spark, tmp_path, capsy
     (folder / "only.txt").write_text("4\n4\n4\n")
     main(["frequent-items", "5", "0.5", "0.1", "0.1", str(folder), "--available-now", "--output", f"{tmp_path}/job"])
     assert "|exact    |4   |+   |5  |1   |" in capsys.readouterr().out
+
+
+def test_a_backfill_reads_no_further_once_every_port_has_its_items(spark, tmp_path):
+    lines = [(n, n % 2, datetime(2025, 1, 1), str(n % 3)) for n in range(300)]
+    lengths = constant_table(spark, "port long, n long", [(0, 10), (1, 30)])
+    job = FrequentItemsComparison(spark, f"{tmp_path}/job", lengths, ACCURACY)
+    job.backfill(constant_table(spark, SCHEMAS["item_lines"], lines), "line_id", batches=3)
+    assert job.load.items.version == 0
+    assert tuples(job.counts.read().groupBy("port").sum("freq")) == [(0, 10), (1, 30)]
