@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=summary, description=summary)
         job.add_argument("--output", help="folder for the job's tables (default: a new one under spark.checkpoint.dir)")
         job.add_argument("--strict", action="store_true", help="fail on a malformed line instead of quarantining it")
+        job.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
         job.set_defaults(run=run)
         return job
 
@@ -82,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print its report."""
     parser = _parser()
     given = parser.parse_args(arguments)
-    spark = SparkSession.builder.getOrCreate()
+    spark = SparkSession.builder.config("spark.ui.enabled", given.ui).getOrCreate()
     given.output = given.output or new_folder(spark, "job")
     try:
         report = given.run(spark, given)

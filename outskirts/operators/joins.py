@@ -33,7 +33,7 @@ def collect_if_small(table: DataFrame, max_rows: int | None = None) -> pa.Table
 
 
 def pin(table: DataFrame) -> DataFrame:
-    """Compute a table once: into the plan itself if it proves small, else into the shared folder."""
+    """Fix a table's rows: in the plan itself if they prove few, else in the shared folder."""
     few = collect_if_small(table)
     return materialize(table) if few is None else table.sparkSession.createDataFrame(few, table.schema)
 

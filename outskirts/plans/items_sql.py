@@ -40,3 +40,10 @@ compared AS (
 SELECT port, day, item, if(freq >= 0.05::DOUBLE * n, 'entered', 'left') AS trend, freq, previous_freq,
        freq / n AS share, previous_freq / previous_n AS previous_share
 FROM compared WHERE (freq >= 0.05::DOUBLE * n) != (previous_freq >= 0.05::DOUBLE * previous_n)"""
+
+# The true values behind `distinct_item_estimates`.
+EXACT_DISTINCT_ITEMS = f"""
+WITH {DAILY_ITEM_COUNTS}
+SELECT port, day, sum(freq)::BIGINT AS arrivals, count(*) AS distinct_day,
+       (SELECT count(DISTINCT item) FROM daily b WHERE b.port = a.port AND b.day <= a.day) AS distinct_so_far
+FROM daily a GROUP BY port, day"""

@@ -37,8 +37,11 @@ class FrequentItemsComparison(StreamJob):
         self.counts = SumTable(spark, f"{path}/counts", ["port", "item"], "port long, item long, freq long")
         self.load = ItemLoad(spark, path, strict)
         self.lengths = self.sticky.lengths
+        self._finished = self._has_all_items()
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        if self._finished:
+            return
         self.load.update(batch, batch_id)
         items = self.lengths.attach(self.load.items.written_in(batch_id), spread="line_id")
         arrivals = items.where("position < n").selectExpr("port", "position AS seq", "item")
@@ -47,9 +50,15 @@ class FrequentItemsComparison(StreamJob):
             lambda: self.reservoir.update(arrivals, batch_id),
             lambda: self.sticky.update(arrivals, batch_id),
         )
+        self._finished = self._has_all_items()
 
     def finished(self) -> bool:
+        return self._finished
+
+    def _has_all_items(self) -> bool:
         complete = min(self.counts.version, self.reservoir.sample.version, self.sticky.table.version)
+        if complete < 0:
+            return False
         progress = self.load.progress.read(before=complete + 1)
         return self.lengths.reached_by(progress.selectExpr("port", "items AS seen"))
 

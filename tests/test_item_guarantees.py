@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from outskirts.plans import items, maintenance, streams
+from outskirts.plans.items_sql import EXACT_DISTINCT_ITEMS
 from outskirts.plans.streams_sql import STREAM_ITEM_LOAD
 from tests.support import assert_same_rows, duckdb_rows, tuples
 
@@ -201,13 +202,8 @@ def test_sketch_never_undercounts_and_rarely_overcounts(run, data_dir, counts):
 
 
 def test_distinct_items_are_estimated_closely(run, data_dir):
-    exact = """
-        WITH dated AS (SELECT port, item, sent_at::DATE AS day FROM item_stream WHERE item NOTNULL AND day NOTNULL)
-        SELECT port, day, count(*), count(DISTINCT item),
-               (SELECT count(DISTINCT item) FROM dated b WHERE b.port = a.port AND b.day <= a.day)
-        FROM dated a GROUP BY port, day"""
     estimates = tuples(run(items.distinct_item_estimates, data_dir))
-    for found, truth in zip(estimates, tuples(duckdb_rows(data_dir, exact)), strict=True):
+    for found, truth in zip(estimates, tuples(duckdb_rows(data_dir, EXACT_DISTINCT_ITEMS)), strict=True):
         assert found[:3] == truth[:3]
         assert found[3:] == pytest.approx(truth[3:], rel=0.03)
 

@@ -130,6 +130,12 @@ def test_comparison_cuts_the_batch_that_crosses_n_and_stops(spark, tmp_path, tex
     assert exact == [(3, "+", 20, 9), (7, "+", 20, 9)]
 
 
+def test_batches_after_the_last_wanted_item_are_not_even_parsed(spark, tmp_path, text_folder):
+    job = FrequentItemsComparison(spark, f"{tmp_path}/job", 8, ACCURACY, strict=True)
+    assert job.catch_up(stream_item_lines(spark, text_folder)).finished()
+    assert FrequentItemsComparison(spark, f"{tmp_path}/job", 8, ACCURACY).finished()
+
+
 def test_a_stream_that_stays_short_times_out(spark, tmp_path):
     (silent := tmp_path / "silent").mkdir()
     job = FrequentItemsComparison(spark, f"{tmp_path}/job", 20, ACCURACY)
