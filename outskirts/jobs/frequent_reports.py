@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from outskirts.arguments import Accuracy
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.operators.comparison import VALID_RUN, compare_methods, method_sizes, reported_items, sweep_methods
-from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import Table
 
 
@@ -17,12 +16,9 @@ def run_frequent_items_report(
     """Write and return `report`: `(item, n, freq, is_frequent, by_reservoir, by_sticky)` for every
     item that is frequent or that a sampler reports. The table `sizes` has each method's totals."""
     spark = arrivals.sparkSession
-    lineup = materialize(compare_methods(arrivals, by, accuracy, seed))
-    sizes = Table(spark, f"{output}/sizes").replace(method_sizes(lineup, by))
-    lengths = sizes.where("method = 'exact'").selectExpr(*by, "seen AS n")
-    report = reported_items(lineup).join(lengths, list(by))
-    report = report.selectExpr(*by, "item", "n", "freq", "is_frequent", "by_reservoir", "by_sticky")
-    return Table(spark, f"{output}/report").replace(report)
+    lineup = compare_methods(arrivals, by, accuracy, seed)
+    Table(spark, f"{output}/sizes").replace(method_sizes(lineup, by))
+    return Table(spark, f"{output}/report").replace(reported_items(lineup, by))
 
 
 def run_frequent_items_sweep(

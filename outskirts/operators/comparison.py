@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from outskirts.arguments import Accuracy
 from outskirts.functions.draws import DEFAULT_SEED
-from outskirts.functions.sql import aggregate, extend, stack
+from outskirts.functions.sql import aggregate, extend, over, stack
 from outskirts.operators.frequent import frequent_items, stream_lengths, tally, with_length
 from outskirts.operators.joins import lookup, pin
 from outskirts.operators.ranking import rows_at
@@ -25,42 +25,39 @@ _LARGEST_RANK = 2**31 - 1
 
 
 def line_up(counts: DataFrame, sample: DataFrame, sticky: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per distinct item with what each method holds and reports for it.
+    """What the methods hold and report, from `counts` as `(item, freq, is_frequent)` and the samplers.
 
-    `counts` has `(item, freq, is_frequent)`. The result adds `slots` and `by_reservoir` from the
-    sample, and `admitted` and `by_sticky` from the sticky table.
+    Each item that any method reports has a row with its `freq` and the flags `is_frequent`,
+    `by_reservoir` and `by_sticky`. A stream's other items are summed into one row with a null item,
+    so the result is small. `counted`, `slots` and `admitted` are the entries that each method spends.
     """
-    return aggregate(
-        stack(
-            counts.selectExpr(*by, "item", "freq", "is_frequent"),
-            sample.selectExpr(*by, "item", "slot"),
-            sticky.selectExpr(*by, "item", "est_freq >= threshold AS by_sticky"),
-        ),
-        [*by, "item"],
-        "max(freq) AS freq",
-        "any(is_frequent) AS is_frequent",
-        "count(slot) AS slots",
-        "count(slot) > 0 AS by_reservoir",
-        "count(by_sticky) > 0 AS admitted",
-        "any(by_sticky) IS TRUE AS by_sticky",
+    flags = ["is_frequent", "by_reservoir", "by_sticky"]
+    entries = stack(
+        counts.selectExpr(*by, "item", "freq", "is_frequent", "1L AS counted"),
+        sample.selectExpr(*by, "item", "true AS by_reservoir", "1L AS slots"),
+        sticky.selectExpr(*by, "item", "est_freq >= threshold AS by_sticky", "1L AS admitted"),
     )
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("freq", "counted", "slots", "admitted")]
+    items = aggregate(entries, [*by, "item"], *sums, *(f"any({flag}) IS TRUE AS {flag}" for flag in flags))
+    return pin(aggregate(items, [*by, f"if({' OR '.join(flags)}, item, NULL) AS item", *flags], *sums))
 
 
-def reported_items(lineup: DataFrame) -> DataFrame:
-    """The rows of a line-up that any method reports. Their number per stream depends only on phi."""
-    return lineup.where("is_frequent OR by_reservoir OR by_sticky")
+def reported_items(lineup: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`(item, n, freq, is_frequent, by_reservoir, by_sticky)` for the items that any method reports."""
+    reported = extend(lineup, n=f"sum(freq) {over(by)}").where("item IS NOT NULL")
+    return reported.selectExpr(*by, "item", "n", "freq", "is_frequent", "by_reservoir", "by_sticky")
 
 
 def method_sizes(lineup: DataFrame, by: Sequence[str]) -> DataFrame:
     """`(method, seen, frequent, held, reported, correct)`: each method's memory and accuracy."""
     # For each method: the entries it holds, and the flag on the items it reports.
     methods = {
-        "exact": ("count(item)", "is_frequent"),
-        "reservoir": ("coalesce(sum(slots), 0)", "by_reservoir"),
-        "sticky": ("count_if(admitted)", "by_sticky"),
+        "exact": ("counted", "is_frequent"),
+        "reservoir": ("slots", "by_reservoir"),
+        "sticky": ("admitted", "by_sticky"),
     }
     sizes = ", ".join(
-        f"struct('{method}', {held}, count_if({reports}), count_if({reports} AND is_frequent))"
+        f"struct('{method}', coalesce(sum({held}), 0), count_if({reports}), count_if({reports} AND is_frequent))"
         for method, (held, reports) in methods.items()
     )
     totals = aggregate(
@@ -75,7 +72,7 @@ def marked_items(lineup: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A method that reports nothing has one row with a null item.
     """
-    listed = reported_items(lineup).selectExpr(
+    listed = lineup.selectExpr(
         *by,
         "item",
         "if(is_frequent, '+', '-') AS mark",

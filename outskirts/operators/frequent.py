@@ -56,6 +56,16 @@ def frequent_items(tallies: DataFrame, by: Sequence[str], phi: float) -> DataFra
     return candidates.where(f"freq >= {literal(phi)} * n").selectExpr(*by, "item", "n", "freq")
 
 
+def frequent_overall(arrivals: DataFrame, frequent_somewhere: DataFrame, phi: float) -> DataFrame:
+    """`(item, n, freq)` for the frequent items of all streams together.
+
+    Such an item is frequent in at least one stream, so only those are counted again.
+    """
+    candidates = frequent_somewhere.selectExpr("item").distinct()
+    counts = item_counts(lookup(arrivals, candidates, ["item"], "left_semi", spread="seq"), [])
+    return extend(counts, n=arrivals.count()).where(f"freq >= {literal(phi)} * n").selectExpr("item", "n", "freq")
+
+
 def top_items(arrivals: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """`(place, item, freq, share, cumulative_share)` of the `k` most frequent items."""
     top = with_total(leaders(tally(arrivals, by), by, k), by)

@@ -30,6 +30,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: str, k: int) -> Dat
         return extend(candidates, place=f"row_number() {over(keys, order)}").where(f"place <= {k}")
 
     if not by:
+        # The window below is then unpartitioned, but sees only these k rows.
         rows = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order} LIMIT {k}", rows=rows)
     elif k > _SHORT_LIST:
         parts = extend(rows, _part=f"spark_partition_id() % {_MERGED_LISTS}")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outskirts.functions.sql import extend
+from outskirts.functions.sql import extend, stack
 from outskirts.jobs.frequent_reports import run_frequent_items_report, run_frequent_items_sweep
 from outskirts.operators import comparison, frequent, sampling, sketches
+from outskirts.operators.joins import pin
 from outskirts.plans.settings import ACCURACY, STREAM
 from outskirts.sources.catalog import read_arrivals, read_table
 from outskirts.sources.scratch import new_folder
@@ -34,9 +35,11 @@ def item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_items_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The truly frequent items of each stream, and of all streams together."""
-    scopes = "stack(2, 'port', port, 'all', NULL) AS (scope, port)"
-    arrivals, by = read_arrivals(spark, data_dir).selectExpr(scopes, "item"), ["scope", "port"]
-    return extend(frequent.frequent_items(frequent.tally(arrivals, by), by, ACCURACY.phi), share="freq / n")
+    arrivals = read_arrivals(spark, data_dir)
+    per_port = pin(frequent.frequent_items(frequent.tally(arrivals, STREAM), STREAM, ACCURACY.phi))
+    overall = frequent.frequent_overall(arrivals, per_port, ACCURACY.phi)
+    both = stack(extend(per_port, scope="'port'"), extend(overall, scope="'all'"))
+    return both.selectExpr("scope", "port", "item", "n", "freq", "freq / n AS share")
 
 
 def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
