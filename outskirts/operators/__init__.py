@@ -2,5 +2,5 @@
 
 Points are rows with a unique `point_id` and usable `x` and `y` (see `geometry.is_located`).
 Arrivals are rows with a unique `seq` and a non-null `item`. Where an operator takes `by`, each
-group of those columns is treated alone.
+group of those columns is treated alone; filter out rows whose group is null first.
 """

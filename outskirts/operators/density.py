@@ -25,7 +25,7 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     """
     points = points.selectExpr("point_id", "x", "y")
     outliers = materialize(exact_outliers(points, d, m).drop("neighbors"))
-    index = PointIndex.of_locations(points, without=outliers)
+    index = PointIndex(points, without=outliers)
     components = merge_parts(linked_parts(index, d)).withColumnRenamed("node", "point_id")
     cores = index.entries().join(components.hint("merge"), "point_id", "left")
     cores = materialize(cores.selectExpr("point_id", "x", "y", "coalesce(component, point_id) AS cluster_id"))

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from outskirts.functions.sql import aggregate, each, extend, over, stack
+from outskirts.operators.neighbors import points_within
 from outskirts.operators.point_index import PointIndex
 from outskirts.operators.searches import count_within
 from outskirts.sources.scratch import materialize
@@ -39,7 +40,7 @@ def fit_parameters(
     """
     points = points.selectExpr("point_id", "x", "y")
     labelled = materialize(with_labels(points, reviews, "inner"))
-    counts = count_within(PointIndex.of_points(points), distances, labelled)
+    counts = count_within(PointIndex(points), distances, labelled)
     labelled = labelled.join(counts.selectExpr("point_id", "within"), "point_id")
     # A row of nulls counts nowhere, but makes every pair appear even if nothing is labelled.
     rows = stack(labelled, points.sparkSession.sql("SELECT string(NULL) AS split"))
@@ -57,7 +58,7 @@ def fit_parameters(
 
 def density_features(points: DataFrame, distances: Sequence[float]) -> DataFrame:
     """`(point_id, density_0, density_1, ...)`: the log of the points within each distance."""
-    counts = count_within(PointIndex.of_points(points), distances)
+    counts = points_within(points, distances)
     densities = (f"ln(within[{ring}]) AS density_{ring}" for ring in range(len(distances)))
     return counts.selectExpr("point_id", *densities)
 

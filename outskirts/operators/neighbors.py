@@ -1,4 +1,7 @@
-"""Density and isolation of every point, from exact neighbor counts and nearest neighbors."""
+"""Density and isolation of every point, from exact neighbor counts and nearest neighbors.
+
+Coincident points share their answer, so each search runs once per distinct location.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +11,7 @@ from outskirts.functions.sql import aggregate, constant_table, extend, literal
 from outskirts.operators.joins import lookup
 from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.point_index import PointIndex
-from outskirts.operators.proximity import locations, to_points
+from outskirts.operators.proximity import to_points
 from outskirts.operators.ranking import largest_at, top_per_group
 from outskirts.operators.searches import count_within, find_nearest
 from outskirts.sources.scratch import materialize
@@ -18,9 +21,14 @@ def _points_only(points: DataFrame) -> DataFrame:
     return points.selectExpr("point_id", "x", "y")
 
 
+def points_within(points: DataFrame, distances: Sequence[float]) -> DataFrame:
+    """`(point_id, x, y, within)`: per distance, the points strictly closer than it, the point included."""
+    return to_points(_points_only(points), count_within(PointIndex(points), distances))
+
+
 def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
     """`(point_id, neighbors)`: the exact number of other points strictly closer than `d`."""
-    return count_within(PointIndex.of_points(points), [d]).selectExpr("point_id", "within[0] - 1 AS neighbors")
+    return points_within(points, [d]).selectExpr("point_id", "within[0] - 1 AS neighbors")
 
 
 def estimate_neighbor_counts(points: DataFrame, d: float, slack: float) -> DataFrame:
@@ -31,20 +39,19 @@ def estimate_neighbor_counts(points: DataFrame, d: float, slack: float) -> DataF
     """
     side = literal(d * slack / 1.42)
     snapped = extend(_points_only(points), x=f"floor(x / {side}) * {side}", y=f"floor(y / {side}) * {side}")
-    counts = count_within(PointIndex.of_locations(snapped), [d])
-    return to_points(snapped, counts).selectExpr("point_id", "within[0] - 1 AS neighbors")
+    return neighbor_counts(snapped, d)
 
 
 def judge_newcomers(newcomers: DataFrame, stored: DataFrame, d: float, m: int) -> DataFrame:
     """`(point_id, neighbors, is_outlier)` of new points, whose only neighbors are `stored` ones."""
-    counts = count_within(PointIndex.of_locations(stored), [d], newcomers)
+    counts = count_within(PointIndex(stored), [d], newcomers)
     return counts.selectExpr("point_id", "within[0] AS neighbors", f"within[0] < {m} AS is_outlier")
 
 
 def _location_reaches(points: DataFrame, m: int) -> DataFrame:
     """Per distinct location, the distances to the `nearest` and the `m`-th other point."""
     # Each list starts with the point itself, so the m-th other point has index m.
-    found = find_nearest(PointIndex.of_locations(points), m + 1)
+    found = find_nearest(PointIndex(points), m + 1)
     return found.selectExpr(
         "point_id", "x", "y", "get(nearest.distance, 1) AS nearest", f"get(nearest.distance, {m}) AS reach"
     )
@@ -80,7 +87,7 @@ def distances_for_shares(points: DataFrame, m: int, per_mille: Sequence[int]) ->
 def nearest_inliers(points: DataFrame, d: float, m: int) -> DataFrame:
     """`(point_id, inlier_id, distance)` for each outlier; null only if there is no inlier at all."""
     outliers = materialize(_points_only(exact_outliers(points, d, m)))
-    inliers = PointIndex.of_locations(points, without=outliers)
+    inliers = PointIndex(points, without=outliers)
     if not inliers.size:
         return outliers.selectExpr("point_id", "bigint(NULL) AS inlier_id", "double(NULL) AS distance")
     found = find_nearest(inliers, 1, outliers).selectExpr("point_id", "nearest[0] AS inlier")
@@ -94,8 +101,7 @@ def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
     al., 2000): about 1 in even surroundings, more when isolated. `far` is the distance to the k-th.
     In the plane a location is among the k nearest of at most 6k others, so no join key is hot.
     """
-    index = PointIndex(extend(locations(points), weight=1), points.count())
-    found = find_nearest(index, k + 1).where(f"size(nearest) > {k}")
+    found = find_nearest(PointIndex(points, weighted=False), k + 1).where(f"size(nearest) > {k}")
     found = extend(found, far=f"nearest[{k}].distance", others=f"slice(nearest, 2, {k})")
     found = materialize(found.selectExpr("point_id AS location_id", "far", "others"))
     edges = found.selectExpr("location_id", "far", "inline(others) AS (distance, other_id)")

@@ -8,7 +8,7 @@ to the blocks whose bounding box can affect its answer.
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,10 +53,18 @@ Answer = Callable[[Block, pa.Table], pa.Table]
 
 
 class PointIndex:
-    """At most `max_rows` weighted entries `(point_id, x, y, weight)`, stored as one row per block."""
-
-    def __init__(self, entries: DataFrame, max_rows: int):
-        self._cores = entries.sparkSession.sparkContext.defaultParallelism
+    """The distinct locations of some points as entries `(point_id, x, y, weight)`, one stored row per block.
+
+    Locations whose first point is among `without` are left out. Unless `weighted`, each counts once
+    however many points share it.
+    """
+
+    def __init__(self, points: DataFrame, without: DataFrame | None = None, weighted: bool = True):
+        entries = locations(points) if weighted else extend(locations(points), weight=1)
+        if without is not None:
+            entries = entries.join(without, "point_id", "left_anti")
+        self._cores = points.sparkSession.sparkContext.defaultParallelism
+        max_rows = points.count()
         even_share = max_rows // (_BLOCKS_PER_CORE * self._cores)
         block_rows = max(MIN_BLOCK_ROWS, min(even_share, BLOCK_ROWS), max_rows // MAX_BLOCKS + 1)
 
@@ -67,23 +75,11 @@ class PointIndex:
                 packed = lists([len(ids)], records(point_id=ids, x=x, y=y, weight=weights))
                 yield pa.RecordBatch.from_pylist([facts]).append_column("entries", packed)
 
-        slabs = entries.selectExpr("point_id", "x", "y", "weight").repartitionByRange("x", "y", "point_id")
-        blocks = slabs.sortWithinPartitions("y", "x").mapInArrow(pack, _BLOCKS)
+        blocks = entries.repartitionByRange("x", "y").sortWithinPartitions("y", "x").mapInArrow(pack, _BLOCKS)
         self._blocks = materialize(extend(blocks, block="monotonically_increasing_id()"))
         self._boxes = self._blocks.drop("entries").toArrow()
         self.size = sum(self._boxes["size"].to_pylist())
 
-    @classmethod
-    def of_points(cls, points: DataFrame) -> Self:
-        """One entry per point. The copies of a hot location spread over as many blocks as they fill."""
-        return cls(extend(points, weight=1), points.count())
-
-    @classmethod
-    def of_locations(cls, points: DataFrame, without: DataFrame | None = None) -> Self:
-        """One entry per distinct location, except those whose first point is among `without`."""
-        places = locations(points)
-        return cls(places if without is None else places.join(without, "point_id", "left_anti"), points.count())
-
     def entries(self) -> DataFrame:
         """The entries as rows."""
         return self._blocks.selectExpr("inline(entries)")

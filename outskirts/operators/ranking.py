@@ -45,7 +45,9 @@ def _in_blocks(rows: DataFrame, order: str) -> DataFrame:
 def _block_offsets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and block: its number of `_rows`, and how many come `_before` it."""
     blocks = pin(aggregate(rows, [*by, "_block"], "count(*) AS _rows"))
-    blocks = extend(blocks.coalesce(1) if blocks.isLocal() else blocks, _span=f"shiftright(_block, {_SPAN_BITS})")
+    if blocks.isLocal():
+        return extend(blocks.coalesce(1), _before=f"sum(_rows) {over(by, '_block')} - _rows")
+    blocks = extend(blocks, _span=f"shiftright(_block, {_SPAN_BITS})")
     spans = aggregate(blocks, [*by, "_span"], "sum(_rows) AS _rows").selectExpr(
         *by, "_span", f"sum(_rows) {over(by, '_span')} - _rows AS _before_span"
     )

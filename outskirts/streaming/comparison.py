@@ -44,11 +44,11 @@ class FrequentItemsComparison(StreamJob):
             return
         self.load.update(batch, batch_id)
         items = self.lengths.attach(self.load.items.written_in(batch_id), spread="line_id")
-        arrivals = items.where("position < n").selectExpr("port", "position AS seq", "item")
+        arrivals = items.where("position < n").selectExpr("port", "position AS seq", "item", "n")
         self._side_by_side(
             lambda: self.counts.add(item_counts(arrivals, PORT), batch_id),
-            lambda: self.reservoir.update(arrivals, batch_id),
-            lambda: self.sticky.update(arrivals, batch_id),
+            lambda: self.reservoir.update(arrivals.drop("n"), batch_id),
+            lambda: self.sticky.count(arrivals, batch_id),
         )
         self._finished = self._has_all_items()
 

@@ -60,7 +60,7 @@ class ReservoirSample(ItemJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         latest = sampling.reservoir(with_length(batch, PORT), PORT, self.size, self.seed)
         both = stack(self.sample.read(before=batch_id), latest)
-        self.sample.replace(sampling.merge_reservoirs(pin(both), PORT, self.size), batch_id)
+        self.sample.replace(sampling.merge_reservoirs(both, PORT, self.size), batch_id)
 
     def result(self) -> DataFrame:
         return self.sample.read().selectExpr("port", "slot", "n", "seq", "item")
@@ -82,7 +82,11 @@ class StickyCounts(ItemJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = sampling.with_accuracy(self.lengths.attach(batch, spread="seq"), self.accuracy)
+        self.count(self.lengths.attach(batch, spread="seq"), batch_id)
+
+    def count(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Update the table with arrivals that carry their `n` already."""
+        arrivals = sampling.with_accuracy(arrivals, self.accuracy)
         earlier = self.table.read(before=batch_id)
         self.table.replace(sampling.sticky_table(arrivals, PORT, self.seed, earlier), batch_id)
 
