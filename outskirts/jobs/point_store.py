@@ -53,7 +53,7 @@ class PointStore:
         """
         version = self.version + 1
         latest = aggregate(changes, ["point_id"], "max(struct(changed_at, change_id, deleted, x, y)) AS change")
-        stored = self._rows.read().join(changes.selectExpr("point_id"), "point_id", "left_semi")
+        stored = self._rows.read().join(changes.selectExpr("point_id").distinct(), "point_id", "left_semi")
         moves = latest.join(stored, "point_id", "left").where(
             "changed_at IS NULL OR (change.changed_at, change.change_id) > (changed_at, change_id)"
         )

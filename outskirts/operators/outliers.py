@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from outskirts.arguments import require_count
 from outskirts.functions.draws import DEFAULT_SEED, draw, may_be_among_lowest
 from outskirts.functions.geometry import cell_class
 from outskirts.functions.sql import Argument, aggregate, each, extend, literal, stack
@@ -94,13 +95,14 @@ def estimate_outlier_share(
     The sample is judged exactly against all points. Everything that is broadcast derives from the
     sample, and the points are only scanned, never shuffled.
     """
+    require_count(m=m, sample_size=sample_size)
     points = points.selectExpr("point_id", "x", "y")
     total = points.count()
     sampled = min(total, sample_size)
     drawn = extend(points, priority=draw("outlier share", seed, "point_id"))
     drawn = drawn.where(may_be_among_lowest("priority", sample_size, total))
     drawn = drawn.orderBy("priority", "point_id").limit(sample_size)
-    each_distance = f"{each(map(float, distances))} AS d"
+    each_distance = f"{each(sorted(set(map(float, distances))))} AS d"
     sample = with_clique(materialize(locations(drawn)).selectExpr("*", each_distance), "d")
     points = points.selectExpr("*", each_distance)
 

@@ -22,9 +22,7 @@ def nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
         assigned = Centers.from_rows(few, order="point_id").assign(points)
         return assigned.selectExpr("point_id", "x", "y", "center_id AS site_id", "squared")
     found = find_nearest(PointIndex(sites), 1, points, squared=True)
-    return found.selectExpr(
-        "point_id", "x", "y", "nearest[0].point_id AS site_id", "nearest[0].distance AS squared"
-    )
+    return found.selectExpr("point_id", "x", "y", "nearest[0].point_id AS site_id", "nearest[0].distance AS squared")
 
 
 def site_coverage(points: DataFrame, sites: DataFrame) -> DataFrame:
