@@ -65,6 +65,19 @@ def broadcast_join(
     return _join(rows, F.broadcast(table), keys, how, condition, null_safe)
 
 
+def merge_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    condition: str = "true",
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join two large sides without hot keys. Size estimates know nothing of exploded rows, so none is trusted."""
+    return _join(rows, table.hint("merge"), keys, how, condition, null_safe)
+
+
 def add_salt(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], shards: DataFrame, *, spread: str, null_safe: bool = False
 ) -> tuple[DataFrame, DataFrame]:
@@ -103,8 +116,7 @@ def salted_join(
     sample = rows.where(f"{draw('hot keys', 0, spread)} * {SHARD_ROWS} < {sampled_per_shard}")
     shards = aggregate(sample, keys, f"ceil(count(*) / {sampled_per_shard}) AS _shards")
     rows, table = add_salt(rows, table, keys, shards, spread=spread, null_safe=null_safe)
-    # Size estimates know nothing of exploded rows, and would have such a side broadcast.
-    return _join(rows, table.hint("merge"), [*keys, "_salt"], how, condition, null_safe).drop("_salt")
+    return merge_join(rows, table, [*keys, "_salt"], how, condition=condition, null_safe=null_safe).drop("_salt")
 
 
 def lookup(
