@@ -1,0 +1,69 @@
+"""Joins to a stored table whose size is measured: broadcast if it proves small, else shuffled."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType, StructField
+
+from outskirts.operators.joins import broadcast_join, merge_join, salted_join
+from outskirts.sources.scratch import materialize
+
+BROADCAST_BYTES = 48 << 20
+_ROW_OVERHEAD_BYTES = 32
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Rows that are cheap to read again, with their number and their size in memory."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor may hold a copy."""
+        return self.size <= BROADCAST_BYTES
+
+
+def _width(field: StructField) -> Column:
+    if isinstance(field.dataType, NumericType | BooleanType):
+        return F.lit(8)
+    value = F.col(field.name)
+    if not isinstance(field.dataType, StringType | BinaryType):
+        value = value.cast("string")
+    return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+
+
+def measure(stored: DataFrame) -> Measured:
+    """Measure rows that come straight from a stored table."""
+    width = sum(map(_width, stored.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    ((count, size),) = stored.agg(F.count("*"), F.sum(width)).collect()
+    return Measured(stored, count, size or 0)
+
+
+def store(rows: DataFrame) -> Measured:
+    """Compute `rows` once into the shared folder, and measure them there."""
+    return measure(materialize(rows))
+
+
+def join(
+    rows: DataFrame,
+    table: Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread: str | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """An inner, left, left_semi or left_anti join that keeps the key columns of `rows`.
+
+    If one key may hold many of `rows`, `spread` names the columns by which they are salted.
+    """
+    if table.is_small:
+        return broadcast_join(rows, table.rows, keys, how, null_safe=null_safe)
+    if spread is None:
+        return merge_join(rows, table.rows, keys, how, null_safe=null_safe)
+    return salted_join(rows, table.rows, keys, how, spread=spread, null_safe=null_safe)
