@@ -10,6 +10,18 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
