@@ -6,15 +6,56 @@ They report counts and digests in place of bulky outputs, so that two runs are e
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.llm import decontamination, jaccard, pii, quality_rules
+from outskirts.llm import bpe, decontamination, jaccard, pii, quality_rules, token_store, warc
 from outskirts.llm.corpus import read_table
-from outskirts.sources.scratch import materialize
+from outskirts.llm.license_rules import PHRASE
+from outskirts.llm.licenses import scan_licenses
+from outskirts.llm.main_text import extract_main_text, fit_block_classifier
+from outskirts.llm.pieces import library_encoder, tokenizer_file
+from outskirts.llm.quality_classifier import fit_quality_model, score_quality
+from outskirts.sources.scratch import intermediate_path, materialize
+
+BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+END_ID = 2
+# The third of the documents whose labels the classifier never sees, so that its accuracy can be measured.
+HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
 def _listed(values: Column) -> Column:
     return F.array_join(values, ",")
 
 
+def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as read back from the WARC archives that the pages are first written to."""
+    folder = intermediate_path(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's place and checksum, as read back from the token store that the corpus is first written to."""
+    folder, encode = intermediate_path(spark), library_encoder(spark, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    token_store.write_token_store(read_table(spark, data_dir, "documents"), folder, encode, END_ID)
+    stored = token_store.read_token_store(spark, folder)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_classifier(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, by a classifier that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})"))
+    scored = score_quality(docs, model)
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the unmistakable kinds, and all spans."""
     kinds = [recognizer.kind for recognizer in pii.UNMISTAKABLE]
@@ -42,6 +83,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.apply_cutoffs(statistics, cutoffs).select("doc_id", *counts, "base_failed", "kept")
 
 
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names: where the four plain phrases stand, and all labels."""
+
+    def labels(matches: Column) -> Column:
+        return _listed(F.sort_array(F.array_distinct(matches["label"])))
+
+    scanned = scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "licenses.*")
+    phrases = F.filter("matches", lambda match: match["kind"] == PHRASE)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        "score",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and from which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -55,6 +116,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's BPE ids, and of the text that these decode to."""
+    path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    return bpe.decode_ids(encoded, path).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a Jaccard similarity of 0.75 on five-word shingles."""
     return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
