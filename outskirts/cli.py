@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outskirts.arguments import Accuracy
+from outskirts.arguments import Accuracy, require_count
 from outskirts.functions.draws import DEFAULT_SEED
+from outskirts.functions.sql import constant_table
 from outskirts.jobs.outlier_reports import run_outlier_report, run_radius_outlier_report
 from outskirts.sources.scratch import new_folder
 from outskirts.sources.text import stream_item_lines
@@ -32,7 +33,9 @@ def _radius_outliers(spark: SparkSession, given: argparse.Namespace) -> DataFram
 
 def _frequent_items(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     accuracy = Accuracy(given.phi, given.epsilon, given.delta)
-    job = FrequentItemsComparison(spark, given.output, given.n, accuracy, given.strict, given.seed)
+    require_count(n=given.n)
+    n = constant_table(spark, "port long, n long", {(port, given.n) for port in given.ports}) if given.ports else given.n
+    job = FrequentItemsComparison(spark, given.output, n, accuracy, given.strict, given.seed)
     lines = stream_item_lines(spark, given.source, given.format)
     if given.available_now:
         job.catch_up(lines)
@@ -49,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=summary, description=summary)
         job.add_argument("--output", help="folder for the job's tables (default: a new one under spark.checkpoint.dir)")
         job.add_argument("--strict", action="store_true", help="fail on a malformed line instead of quarantining it")
+        job.add_argument("--show", type=int, default=200, help="rows of the report to print (default: %(default)s)")
         job.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
         job.set_defaults(run=run)
         return job
@@ -73,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("delta", type=float, help="the failure probability of sticky sampling")
     job.add_argument("source", help="tcp://host:port, or a folder that files of lines land in")
     job.add_argument("--format", choices=["text", "parquet"], default="text", help="of the files in a source folder")
+    job.add_argument("--ports", type=int, nargs="+", help="follow only these ports, and stop once they have n items")
     job.add_argument("--seed", type=int, default=DEFAULT_SEED, help="of the samplers' draws")
     job.add_argument("--timeout", type=float, default=3600, help="seconds to wait for n items (default: %(default)s)")
     job.add_argument("--available-now", action="store_true", help="report on the files that are there, without waiting")
@@ -89,5 +94,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         report = given.run(spark, given)
     except (ValueError, TimeoutError) as error:
         parser.exit(1, f"outskirts: {error}\n")
-    report.show(report.count(), truncate=False)
+    report.show(given.show, truncate=False)
     print(f"The tables are in {given.output}")

@@ -21,3 +21,8 @@ def may_be_among_lowest(drawn: str, size: Argument, n: Argument) -> str:
     The margin is so wide that fewer than `size` draws pass with probability below 1e-30.
     """
     return f"{drawn} * {literal(n)} < {literal(size)} + 12 * sqrt({literal(size)}) + 140"
+
+
+def surely_among_lowest(drawn: str, size: Argument, n: Argument) -> str:
+    """A filter for draws that need no sorting: more than `size` of `n` pass with probability below 1e-30."""
+    return f"{drawn} * {literal(n)} < {literal(size)} - 12 * sqrt({literal(size)})"

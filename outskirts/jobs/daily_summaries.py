@@ -3,20 +3,18 @@
 `store` takes all rows of any number of days and replaces the summaries of just those days.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import require_count
-from outskirts.functions.sql import aggregate, constant_table, each, extend
-from outskirts.kernels.batches import arrays
-from outskirts.kernels.centers import CenterSearch
+from outskirts.functions.sql import aggregate
+from outskirts.operators.center_history import centers_as_of, radii_as_of
 from outskirts.operators.frequent import tally, with_length, with_total
 from outskirts.operators.sampling import merge_reservoirs, reservoir
 from outskirts.operators.sketches import counter_summary, merge_counter_summaries
 from outskirts.operators.traversal import pick_rows, traverse
+from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import KeyedTable
 
 
@@ -25,7 +23,7 @@ class DailyCoresets:
 
     def __init__(self, spark: SparkSession, path: str, k: int):
         require_count(k=k)
-        self.spark, self.k = spark, k
+        self.k = k
         self.coresets = KeyedTable(spark, path, ["day"])
 
     def store(self, points: DataFrame) -> None:
@@ -34,34 +32,14 @@ class DailyCoresets:
 
     def centers(self) -> DataFrame:
         """`(day, picks)`: a traversal of the coresets of that and all earlier days."""
-        coresets = self.coresets.read().selectExpr("unix_date(day) AS since", "point_id", "x", "y")
-        # The calendar bounds the number of days.
-        days = [row.since for row in coresets.select("since").distinct().collect()]
-        so_far = extend(coresets, day=each(days or [0])).where("since <= day")
-        picks = traverse(so_far, self.k, ["day"], max_group_rows=self.k * len(days))
-        return extend(picks, day="date_from_unix_date(int(day))")
+        return centers_as_of(self.coresets.read(), self.k)
 
     def audit(self, points: DataFrame) -> DataFrame:
         """`(day, points, center_ids, radius)`: how well each day's centers cover the points up to it."""
-        history = self.centers().selectExpr("unix_date(day) AS day", "picks.point_id", "picks.x", "picks.y").collect()
-        days = np.array([row.day for row in history], np.int32)
-        searches = [CenterSearch(np.array(row.x), np.array(row.y)) for row in history]
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            count, most = np.zeros(len(days), np.int64), np.zeros(len(days))
-            for batch in batches:
-                seen_on, x, y = arrays(batch, "day", "x", "y")
-                for index, (day, search) in enumerate(zip(days, searches)):
-                    count[index] += np.count_nonzero(seen_on == day)
-                    most[index] = search(x[seen_on <= day], y[seen_on <= day])[1].max(initial=most[index])
-            yield pa.record_batch({"day": days, "points": count, "most": most})
-
-        dated = points.selectExpr("unix_date(day) AS day", "x", "y")
-        parts = dated.mapInArrow(measure, "day int, points long, most double")
-        measured = aggregate(parts, ["day"], "sum(points) AS points", "sqrt(max(most)) AS radius")
-        ids = [(row.day, row.point_id) for row in history]
-        audited = measured.join(constant_table(self.spark, "day int, center_ids array<long>", ids), "day")
-        return audited.selectExpr("date_from_unix_date(day) AS day", "points", "center_ids", "radius")
+        history = materialize(self.centers())
+        counts = aggregate(points, ["day"], "count(*) AS points")
+        audited = history.join(counts, "day", "left").join(radii_as_of(points, history, self.k), "day", "left")
+        return audited.selectExpr("day", "nvl(points, 0) AS points", "picks.point_id AS center_ids", "radius")
 
 
 class DailyItemSummaries:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from outskirts.arguments import Accuracy
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.operators.comparison import VALID_RUN, compare_methods, method_sizes, reported_items, sweep_methods
-from outskirts.sources.tables import Table
+from outskirts.sources.reports import write_report
 
 
 def run_frequent_items_report(
@@ -15,16 +15,14 @@ def run_frequent_items_report(
 ) -> DataFrame:
     """Write and return `report`: `(item, n, freq, is_frequent, by_reservoir, by_sticky)` for every
     item that is frequent or that a sampler reports. The table `sizes` has each method's totals."""
-    spark = arrivals.sparkSession
     lineup = compare_methods(arrivals, by, accuracy, seed)
-    Table(spark, f"{output}/sizes").replace(method_sizes(lineup, by))
-    return Table(spark, f"{output}/report").replace(reported_items(lineup, by))
+    write_report(method_sizes(lineup, by), f"{output}/sizes")
+    return write_report(reported_items(lineup, by), f"{output}/report")
 
 
 def run_frequent_items_sweep(
     arrivals: DataFrame, by: Sequence[str], runs: DataFrame, *, output: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write and return `sizes` for the valid runs (see `sweep_methods`); the others go to `refused`."""
-    spark = arrivals.sparkSession
-    Table(spark, f"{output}/refused").replace(runs.where(f"NOT ({VALID_RUN})"))
-    return Table(spark, f"{output}/sizes").replace(sweep_methods(arrivals, by, runs, seed))
+    write_report(runs.where(f"NOT ({VALID_RUN})"), f"{output}/refused")
+    return write_report(sweep_methods(arrivals, by, runs, seed), f"{output}/sizes")

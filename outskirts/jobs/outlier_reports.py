@@ -1,7 +1,7 @@
 """The two whole jobs from headerless `x,y` text files to a stored outlier report.
 
-Both write the tables `report` and `quarantine` under `output`; a rerun replaces them. With `strict`
-a malformed line fails the job instead.
+Both write the Parquet folders `report` and `quarantine` under `output`; a rerun replaces them. With
+`strict` a malformed line fails the job instead.
 """
 
 import logging
@@ -16,8 +16,8 @@ from outskirts.operators.kcenter import choose_centers
 from outskirts.operators.outliers import count_verdicts, suspects
 from outskirts.operators.radius_outliers import totals_at_radius
 from outskirts.operators.ranking import top_per_group
+from outskirts.sources.reports import write_report
 from outskirts.sources.scratch import materialize
-from outskirts.sources.tables import Table
 from outskirts.sources.text import read_lines
 
 _log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def _read_points(
     if partitions > 1 and lines.rdd.getNumPartitions() < partitions:
         lines = lines.repartition(partitions, "line_id")
     points, rejected = split_lines(lines, strict)
-    return points.selectExpr("line_id AS point_id", "x", "y"), Table(spark, f"{output}/quarantine").replace(rejected)
+    return points.selectExpr("line_id AS point_id", "x", "y"), write_report(rejected, f"{output}/quarantine")
 
 
 def run_outlier_report(
@@ -56,7 +56,7 @@ def run_outlier_report(
         isolated.selectExpr("'outlier' AS section", "place", "neighbors AS value", "x", "y"),
         smallest_cells(cells, k).selectExpr("'cell' AS section", "place", "size AS value", "i", "j"),
     )
-    return Table(spark, f"{output}/report").replace(report)
+    return write_report(report, f"{output}/report")
 
 
 def run_radius_outlier_report(
@@ -84,4 +84,4 @@ def run_radius_outlier_report(
             for pick, (x, y) in enumerate(zip(centers.x, centers.y), start=1)
         ),
     )
-    return Table(spark, f"{output}/report").replace(report.coalesce(1))
+    return write_report(report.coalesce(1), f"{output}/report")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.functions.parsing import MalformedLineError, parse_points
 from outskirts.functions.sql import aggregate, extend, stack
-from outskirts.operators.joins import lookup, pin
+from outskirts.operators.joins import lookup, pin, prefilter, store
 from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import Table
+from outskirts.sources.text import number_lines
 
 _ACCEPTED = "line_id long, file_name string, x double, y double"
 _REJECTED = "line_id long, file_name string, status string, line string"
@@ -26,18 +27,24 @@ def split_lines(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, Data
 
 
 class PointFileLoad:
-    """A point table and its quarantine. A file is loaded once, however often it is offered."""
+    """A point table and its quarantine. Each line lands in one of them once, however often it is offered."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.points = Table(spark, f"{path}/points", _ACCEPTED)
         self.quarantine = Table(spark, f"{path}/quarantine", _REJECTED)
 
     def load(self, lines: DataFrame, strict: bool = False) -> None:
-        """Add the lines of new files. Each table checks for itself, so a stopped load can be repeated."""
+        """Add the lines that neither table holds, so a file may grow and a stopped load may be repeated.
+
+        A line is known by its `file_name` and `line_id`. Lines from `read_lines` are stored under
+        their line number, which does not depend on how the files are split.
+        """
+        if "split" in lines.columns:
+            lines = number_lines(lines, ["file_name"])
+        if max(self.points.version, self.quarantine.version) >= 0:
+            loaded = prefilter(self.outcomes(), store(lines.select("file_name").distinct()), ["file_name"])
+            lines = lines.join(loaded, ["file_name", "line_id"], "left_anti")
         for table, rows in zip((self.points, self.quarantine), split_lines(lines, strict)):
-            if table.version >= 0:
-                loaded = table.read().select("file_name").distinct()
-                rows = lookup(rows, loaded, ["file_name"], "left_anti", spread="line_id")
             table.append(rows)
 
     def outcomes(self) -> DataFrame:

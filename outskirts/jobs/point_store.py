@@ -1,7 +1,8 @@
 """A stored point table that follows a change log, and stored results that follow the table.
 
 Each merge is a version of the store. A derived table carries the version it has reached, so
-refreshing it twice, late or after a crash applies every change exactly once.
+refreshing it twice, late or after a crash applies every change exactly once. All tables are stored
+by zone, so a merge or a refresh reads what the changes touch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,15 @@ from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import is_located
 from outskirts.functions.sql import aggregate, extend
 from outskirts.operators.grid import cell_counts, with_cell
+from outskirts.operators.joins import Measured, lookup, measure, prefilter
 from outskirts.operators.outliers import exact_outliers
-from outskirts.operators.proximity import BLOCK, join_points, to_blocks_in_reach, with_block
+from outskirts.operators.proximity import BLOCK, to_blocks_in_reach, with_block
+from outskirts.operators.zones import BLOCK_ZONE, cell_zone, key_zone, point_zone, touched_by
 from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import KeyedTable, Table
 
 _ROW = "point_id long, set_id long, x double, y double, changed_at timestamp_ntz, change_id long, deleted boolean"
+_PLACE = ["point_id", "x", "y"]
 
 
 class PointStore:
@@ -25,7 +29,7 @@ class PointStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._rows = KeyedTable(spark, f"{path}/points", ["point_id"], _ROW)
+        self._rows = KeyedTable(spark, f"{path}/points", ["point_id"], _ROW, key_zone("point_id"))
         self._moves = Table(spark, f"{path}/moves", f"{_ROW}, old_x double, old_y double, version long")
 
     @property
@@ -53,7 +57,9 @@ class PointStore:
         """
         version = self.version + 1
         latest = aggregate(changes, ["point_id"], "max(struct(changed_at, change_id, deleted, x, y)) AS change")
-        stored = self._rows.read().join(changes.selectExpr("point_id").distinct(), "point_id", "left_semi")
+        latest = materialize(latest)
+        stored = self._rows.read(only=touched_by(latest, key_zone("point_id")))
+        stored = prefilter(stored, measure(latest.select("point_id")), ["point_id"])
         moves = latest.join(stored, "point_id", "left").where(
             "changed_at IS NULL OR (change.changed_at, change.change_id) > (changed_at, change_id)"
         )
@@ -87,16 +93,17 @@ class StoredGrid:
     def __init__(self, spark: SparkSession, path: str, store: PointStore, d: float):
         require_distance(d=d)
         self.store, self.d = store, d
-        self.cells = KeyedTable(spark, path, ["i", "j"])
+        self.cells = KeyedTable(spark, path, ["i", "j"], zone=cell_zone())
         if self.cells.version < 0:
             self.cells.upsert(cell_counts(store.read().where(is_located()), d), store.version)
 
     def refresh(self) -> DataFrame:
         """Catch up with the store; return `(i, j, old_size, new_size)` of the cells that changed."""
         ends = with_cell(_both_ends(self.store.moves(since=self.cells.version)), self.d)
-        growth = aggregate(ends, ["i", "j"], "sum(step) AS growth").where("growth != 0")
+        growth = materialize(aggregate(ends, ["i", "j"], "sum(step) AS growth").where("growth != 0"))
+        stored = prefilter(self.cells.read(only=touched_by(growth, cell_zone())), measure(growth), ["i", "j"])
         changed = materialize(
-            growth.join(self.cells.read().hint("merge"), ["i", "j"], "left").selectExpr(
+            growth.join(stored, ["i", "j"], "left").selectExpr(
                 "i", "j", "coalesce(size, 0) AS old_size", "coalesce(size, 0) + growth AS new_size"
             )
         )
@@ -107,46 +114,64 @@ class StoredGrid:
 
 
 class StoredOutliers:
-    """The exact outliers `(point_id, x, y)` of a point store. Only changed areas are judged again."""
+    """The exact outliers `(point_id, x, y)` of a point store. Only changed areas are judged again.
+
+    The store finds points by id, so a second copy of their places is kept here that finds them by area.
+    """
 
     def __init__(self, spark: SparkSession, path: str, store: PointStore, d: float, m: int):
         require_distance(d=d)
         require_count(m=m)
         self.store, self.d, self.m = store, d, m
-        self.outliers = KeyedTable(spark, path, ["point_id"])
+        self._places = KeyedTable(spark, f"{path}/places", _PLACE, zone=point_zone(d))
+        self.outliers = KeyedTable(spark, f"{path}/outliers", _PLACE, zone=point_zone(d))
+        if self._places.version < 0:
+            self._places.upsert(self._points(), store.version)
         if self.outliers.version < 0:
             self.outliers.upsert(exact_outliers(self._points(), d, m).drop("neighbors"), store.version)
 
     def _points(self) -> DataFrame:
-        return self.store.read().where(is_located()).selectExpr("point_id", "x", "y")
+        return self.store.read().where(is_located()).select(*_PLACE)
+
+    def _net_moves(self, since: int) -> DataFrame:
+        """`(point_id, was, now)`: each changed point's usable place before and after all its moves, or null."""
+        was = f"if({is_located('old_x', 'old_y')}, struct(old_x AS x, old_y AS y), NULL)"
+        now = f"if({is_located()}, struct(x, y), NULL)"
+        ends = f"min_by({was}, version) AS was", f"max_by({now}, version) AS now"
+        return aggregate(self.store.moves(since), ["point_id"], *ends)
 
-    def _inside(self, points: DataFrame, blocks: DataFrame) -> DataFrame:
-        return with_block(points, self.d).join(blocks, list(BLOCK), "left_semi").drop(*BLOCK)
+    def _catch_up_places(self) -> None:
+        if self._places.version < self.store.version:
+            moves = self._net_moves(since=self._places.version)
+            was, now = (moves.where(f"{end} IS NOT NULL").select("point_id", f"{end}.*") for end in ("was", "now"))
+            self._places.upsert(now, self.store.version, clear=was)
+
+    def _inside(self, points: DataFrame, blocks: Measured) -> DataFrame:
+        return lookup(with_block(points, self.d), blocks, BLOCK, "left_semi", spread="point_id").drop(*BLOCK)
 
     def refresh(self) -> DataFrame:
         """Catch up with the store; return `(point_id, old_status, new_status)` of the points that
         entered or left the list. A status is 'outlier', 'inlier' or 'absent'."""
-        moves = self.store.moves(since=self.outliers.version)
-        affected = materialize(to_blocks_in_reach(_both_ends(moves), self.d).selectExpr(*BLOCK).distinct())
-        around = affected.selectExpr("block_j", "explode(sequence(block_i - 1, block_i + 1)) AS block_i")
-        around = around.selectExpr("block_i", "explode(sequence(block_j - 1, block_j + 1)) AS block_j").distinct()
-        context = materialize(join_points(with_block(self._points(), self.d), around, BLOCK, "left_semi").drop(*BLOCK))
+        self._catch_up_places()
+        ends = _both_ends(self.store.moves(since=self.outliers.version))
+        affected = measure(materialize(to_blocks_in_reach(ends, self.d).selectExpr(*BLOCK).distinct()))
+        around = affected.rows.selectExpr("block_j", "explode(sequence(block_i - 1, block_i + 1)) AS block_i")
+        around = around.selectExpr("block_i", "explode(sequence(block_j - 1, block_j + 1)) AS block_j")
+        around = materialize(around.distinct())
+        nearby = touched_by(around, BLOCK_ZONE)
+        context = materialize(self._inside(self._places.read(only=nearby), measure(around)))
 
         now = self._inside(exact_outliers(context, self.d, self.m).drop("neighbors"), affected)
-        before = self._inside(self.outliers.read(), affected).selectExpr("point_id", "true AS listed")
-        presence = aggregate(
-            moves,
-            ["point_id"],
-            f"min_by({is_located('old_x', 'old_y')} IS NOT TRUE, version) AS was_absent",
-            f"max_by({is_located()} IS NOT TRUE, version) AS is_absent",
-        )
+        before = self._inside(self.outliers.read(only=nearby), affected).selectExpr("point_id", "(x, y) AS listed")
+        presence = self._net_moves(since=self.outliers.version)
+        presence = presence.selectExpr("point_id", "was IS NULL AS was_absent", "now IS NULL AS is_absent")
         compared = extend(
             now.join(before, "point_id", "full").join(presence, "point_id", "left"),
-            old_status="CASE WHEN listed THEN 'outlier' WHEN was_absent THEN 'absent' ELSE 'inlier' END",
+            old_status="CASE WHEN listed IS NOT NULL THEN 'outlier' WHEN was_absent THEN 'absent' ELSE 'inlier' END",
             new_status="CASE WHEN x IS NOT NULL THEN 'outlier' WHEN is_absent THEN 'absent' ELSE 'inlier' END",
         )
         changed = materialize(compared.where("old_status != new_status OR is_absent IS NOT NULL"))
         if self.outliers.version < self.store.version:
-            listed = changed.where("new_status = 'outlier'").selectExpr("point_id", "x", "y")
-            self.outliers.upsert(listed, self.store.version, clear=changed.where("new_status != 'outlier'"))
+            former = changed.where("old_status = 'outlier'").select("point_id", "listed.*")
+            self.outliers.upsert(changed.where("new_status = 'outlier'").select(*_PLACE), self.store.version, former)
         return changed.where("old_status != new_status").selectExpr("point_id", "old_status", "new_status")

@@ -14,6 +14,9 @@ _FEW_CENTERS = 256
 # every usable coordinate in four cells.
 FINEST_LEVEL, COARSEST_LEVEL = -900, 31
 
+_SMALLEST_RADIUS = 1e-12
+_BOX_POINTS = 128
+
 
 def squared_to(x: np.ndarray, y: np.ndarray, center_x: float, center_y: float) -> np.ndarray:
     """Squared distances to one center, rounded exactly like the SQL expression."""
@@ -92,30 +95,71 @@ def thin(x: np.ndarray, y: np.ndarray, level: int, max_cells: int) -> tuple[int,
     return level, first, cell
 
 
-def densest_discs(x: np.ndarray, y: np.ndarray, weight: np.ndarray, k: int, spare: float) -> np.ndarray:
-    """Up to `k` rows that cover all but a weight of `spare` within a small radius.
+def _greedy_cover(tree: BoxTree, x, y, weight, k: int, radius: float, stretch: int) -> tuple[list[int], int]:
+    """Up to `k` times, take the heaviest disc and discard `stretch` radii around it. Also gives the weight left."""
+
+    def loads(rows: np.ndarray) -> np.ndarray:
+        steps = np.zeros(len(x) + 1)
+        for probe, first, stop, _ in tree.cover(x[rows], y[rows], radius):
+            weights = weight[rows[probe]]
+            steps += np.bincount(first, weights, len(steps)) - np.bincount(stop, weights, len(steps))
+        return np.cumsum(steps[:-1])
+
+    uncovered, picks = np.arange(len(x)), []
+    load = loads(uncovered)
+    while len(picks) < k and len(uncovered):
+        picks.append(pick := int(load.argmax()))
+        covered = np.sqrt(squared_to(x[uncovered], y[uncovered], x[pick], y[pick])) <= stretch * radius
+        load -= loads(uncovered[covered])
+        uncovered = uncovered[~covered]
+    return picks, int(weight[uncovered].sum())
+
+
+def densest_discs(x: np.ndarray, y: np.ndarray, weight: np.ndarray, k: int, spare: int, stretch: int) -> np.ndarray:
+    """Up to `k` rows, at distinct places, that cover all but a weight of `spare` within a small radius.
 
-    Searches the radius of a greedy cover that always takes the heaviest disc (Charikar et al.,
-    2001). Discarding three radii around each disc gives their guarantee, discarding one is usually
-    tighter, so both are tried and the best cover seen is returned.
+    Searches the radius of a greedy cover that always takes the heaviest disc (Charikar et al., 2001).
+    A `stretch` of 3 gives their guarantee, and 1 is usually tighter. Spare picks go to the farthest rows.
     """
-    apart = np.sqrt(squared_to(x[:, None], y[:, None], x, y))
-    radii = np.unique(apart)
-    covers = []
-
-    def succeeds(radius: float, stretch: int) -> bool:
-        disc = apart <= radius
-        load, uncovered, picks = disc @ weight, np.ones(len(x), bool), []
-        for _ in range(min(k, len(x))):
-            picks.append(load.argmax() if uncovered.any() else apart[picks].min(0).argmax())
-            covered = uncovered & (apart[picks[-1]] <= stretch * radius)
-            load -= weight[covered] @ disc[covered]
-            uncovered &= ~covered
-        gap = apart[picks].min(0)
-        farthest = np.argsort(-gap)
-        covers.append((gap[farthest[np.cumsum(weight[farthest]) > spare]].max(initial=0), picks))
-        return bool(weight[uncovered].sum() <= spare)
-
-    for stretch in (1, 3):
-        bisect_left(radii, True, key=lambda radius: succeeds(radius, stretch))
-    return np.array(min(covers)[1])
+    tree = BoxTree(x, y)
+    x, y, weight = x[tree.order], y[tree.order], weight[tree.order]
+    picks, radii = farthest_first(x, y, np.full(len(x), np.inf), k)
+    too_small, enough = 0.0, radii[-1]
+    while enough > max(too_small * 1.02, _SMALLEST_RADIUS):
+        radius = np.sqrt(too_small * enough) if too_small else enough / 4
+        found, left = _greedy_cover(tree, x, y, weight, k, radius, stretch)
+        if left <= spare:
+            picks, enough = np.array(found), radius
+        else:
+            too_small = radius
+    further, _ = farthest_first(x, y, CenterSearch(x[picks], y[picks])(x, y)[1], k - len(picks))
+    return tree.order[np.concatenate([picks, further])]
+
+
+class DatedBoxes:
+    """Points with a day, grouped into small boxes, so that few of them need measuring against any centers."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, day: np.ndarray):
+        order = BoxTree(x, y).order
+        self._x, self._y, self._day = x[order], y[order], day[order]
+        boxes = 1 << (len(x) // _BOX_POINTS).bit_length()
+        self._cuts = np.arange(boxes + 1) * len(x) // boxes
+        self._left, self._bottom, self._first_day = (
+            np.minimum.reduceat(values, self._cuts[:-1]) for values in (self._x, self._y, self._day)
+        )
+        self._right, self._top = (np.maximum.reduceat(values, self._cuts[:-1]) for values in (self._x, self._y))
+
+    def raise_gaps(self, search: CenterSearch, days: range, most: np.ndarray) -> None:
+        """Raise `most[day]`, for each of some days, to the largest squared gap of a point up to that day."""
+        boxes = np.flatnonzero(self._first_day < days.stop)
+        dx = np.maximum(search.x - self._left[boxes, None], self._right[boxes, None] - search.x)
+        dy = np.maximum(search.y - self._bottom[boxes, None], self._top[boxes, None] - search.y)
+        bound = (dx * dx + dy * dy).min(axis=1)
+        # The most promising boxes come first, and what they hold rules out nearly all others.
+        for some in np.split(np.argsort(-bound), [8]):
+            opened = boxes[some[bound[some] > most[days.start]]]
+            if len(opened):
+                rows = np.concatenate([np.arange(self._cuts[box], self._cuts[box + 1]) for box in opened])
+                rows = rows[self._day[rows] < days.stop]
+                np.maximum.at(most, np.maximum(self._day[rows], days.start), search(self._x[rows], self._y[rows])[1])
+        np.maximum.accumulate(most[days.start : days.stop], out=most[days.start : days.stop])

@@ -14,6 +14,7 @@ from outskirts.operators.sampling import (
     REPORTING_THRESHOLD,
     admissions,
     reservoir,
+    reservoir_members,
     reservoir_size,
     sticky_table,
     with_accuracy,
@@ -21,25 +22,28 @@ from outskirts.operators.sampling import (
 from outskirts.sources.scratch import materialize
 
 VALID_RUN = "(0 < epsilon AND epsilon < phi AND phi <= 1 AND 0 < delta AND delta < 1 AND coalesce(n, 1) > 0) IS TRUE"
-_LARGEST_RANK = 2**31 - 1
 
 
 def line_up(counts: DataFrame, sample: DataFrame, sticky: DataFrame, by: Sequence[str]) -> DataFrame:
-    """What the methods hold and report, from `counts` as `(item, freq, is_frequent)` and the samplers.
+    """What the methods hold and report, from `counts` as `(item, freq, needed)` and the samplers.
 
+    An item may have many rows in `counts`, and is frequent if they sum to what is `needed`.
     Each item that any method reports has a row with its `freq` and the flags `is_frequent`,
     `by_reservoir` and `by_sticky`. A stream's other items are summed into one row with a null item,
     so the result is small. `counted`, `slots` and `admitted` are the entries that each method spends.
     """
     flags = ["is_frequent", "by_reservoir", "by_sticky"]
     entries = stack(
-        counts.selectExpr(*by, "item", "freq", "is_frequent", "1L AS counted"),
+        counts.selectExpr(*by, "item", "freq", "needed"),
         sample.selectExpr(*by, "item", "true AS by_reservoir", "1L AS slots"),
         sticky.selectExpr(*by, "item", "est_freq >= threshold AS by_sticky", "1L AS admitted"),
     )
-    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("freq", "counted", "slots", "admitted")]
-    items = aggregate(entries, [*by, "item"], *sums, *(f"any({flag}) IS TRUE AS {flag}" for flag in flags))
-    return pin(aggregate(items, [*by, f"if({' OR '.join(flags)}, item, NULL) AS item", *flags], *sums))
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("freq", "slots", "admitted")]
+    verdicts = ["sum(freq) >= max(needed)", "any(by_reservoir)", "any(by_sticky)"]
+    items = aggregate(entries, [*by, "item"], *sums, *(f"({v}) IS TRUE AS {flag}" for v, flag in zip(verdicts, flags)))
+    listed = f"if({' OR '.join(flags)}, item, NULL) AS item"
+    lineup = pin(aggregate(items, [*by, listed, *flags], *sums, "count_if(freq > 0) AS counted"))
+    return lineup.coalesce(1) if lineup.isLocal() else lineup
 
 
 def reported_items(lineup: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -83,8 +87,7 @@ def marked_items(lineup: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _run_methods(arrivals: DataFrame, by: Sequence[str], sample: DataFrame, seed: int) -> DataFrame:
-    counts = aggregate(arrivals, [*by, "item"], "count(*) AS freq", "count(*) >= max(phi * n) AS is_frequent")
-    return line_up(counts, sample, sticky_table(arrivals, by, seed), by)
+    return line_up(extend(arrivals, freq=1, needed="phi * n"), sample, sticky_table(arrivals, by, seed), by)
 
 
 def compare_methods(
@@ -115,9 +118,8 @@ def sweep_methods(arrivals: DataFrame, by: Sequence[str], runs: DataFrame, seed:
     runs = runs.where(VALID_RUN).join(lengths, list(by), "left")
     runs = extend(runs, n="coalesce(n, length)", seen="least(n, coalesce(length, 0))")
     runs = materialize(extend(runs, slots="least(seen, ceil(1 / phi))"))
-    most_slots = min(runs.selectExpr("max(slots)").first()[0] or 1, _LARGEST_RANK)
     read = first_arrivals(arrivals.selectExpr(*by, "seq", "item"), by, runs)
-    sample = reservoir(extend(read, n="seen"), ["run_id"], most_slots, seed, own_size="slots")
+    sample = reservoir_members(extend(read, n="seen"), ["run_id"], "slots", seed)
     lineup = _run_methods(read, ["run_id"], sample, seed)
     return method_sizes(stack(lineup, runs.selectExpr("run_id")), ["run_id"])
 

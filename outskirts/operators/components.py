@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from outskirts.functions.sql import aggregate, extend, over
 from outskirts.kernels.batches import arrays, chunks
 from outskirts.kernels.components import smallest_connected
-from outskirts.operators.joins import broadcast_join, collect_if_small, salted_join
+from outskirts.operators.joins import broadcast_join, lookup, pin, store
 from outskirts.sources.scratch import materialize
 
 CHUNK_EDGES = 500_000
@@ -49,16 +49,15 @@ def merge_parts(parts: DataFrame, depth: int = 0) -> DataFrame:
     """
     by_node = over(["node"], "part")
     listed = materialize(extend(parts, first_part=f"first(part) {by_node}", copy=f"row_number() {by_node}"))
-    bridges = listed.where("part != first_part").selectExpr("first_part AS a", "part AS b").distinct()
+    bridges = pin(listed.where("part != first_part").selectExpr("first_part AS a", "part AS b").distinct())
     nodes = listed.where("copy = 1").selectExpr("node", "part")
-    few = collect_if_small(bridges)
-    if few is not None:
-        merged = _collapse_chunk(few).rename_columns(["part", "component"])
+    if bridges.isLocal():
+        merged = _collapse_chunk(bridges.toArrow()).rename_columns(["part", "component"])
         labelled = broadcast_join(nodes, parts.sparkSession.createDataFrame(merged), ["part"], "left")
     else:
         merged = materialize(merge_parts(collapse(bridges.sort("a"), depth + 1), depth + 1))
         names = aggregate(merged, ["component"], "min(node) AS smallest")
-        merged = salted_join(merged, names, ["component"], spread="node")
+        merged = lookup(merged, store(names), ["component"], spread="node")
         merged = merged.selectExpr("node AS part", "smallest AS component")
-        labelled = salted_join(nodes, merged, ["part"], "left", spread="node")
+        labelled = lookup(nodes, store(merged), ["part"], "left", spread="node")
     return labelled.selectExpr("node", "coalesce(component, part) AS component")

@@ -8,6 +8,7 @@ from outskirts.arguments import require_distance
 from outskirts.functions.sql import aggregate, stack
 from outskirts.kernels.batches import arrays
 from outskirts.kernels.boxtree import BoxTree
+from outskirts.operators.joins import measure
 from outskirts.operators.proximity import CLIQUE, PROBE_DISTANCE, as_probes, first_in_cliques, locations, near
 from outskirts.operators.tiling import per_tile, to_overlapping_tiles
 from outskirts.sources.scratch import materialize
@@ -31,11 +32,11 @@ def radius_cover(points: DataFrame, radius: float) -> DataFrame:
     chosen = []
     while True:
         chosen.append(as_probes(materialize(_choose_apart(uncovered, radius))))
-        uncovered = materialize(near(uncovered, chosen[-1], radius, how="left_anti"))
+        uncovered = materialize(near(uncovered, measure(chosen[-1]), radius, how="left_anti"))
         if uncovered.isEmpty():
             break
     members = aggregate(
-        near(places, stack(*chosen), radius),
+        near(places, measure(stack(*chosen)), radius),
         ["point_id", "weight"],
         f"min(struct({PROBE_DISTANCE} AS distance, probe_id, probe_x, probe_y)) AS center",
     )

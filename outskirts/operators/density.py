@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.operators import grid
 from outskirts.operators.components import collapse, merge_parts
+from outskirts.operators.joins import measure
 from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.point_index import PointIndex
 from outskirts.operators.proximity import PROBE_DISTANCE, as_probes, near, to_points
@@ -30,7 +31,7 @@ def density_clusters(points: DataFrame, d: float, m: int) -> DataFrame:
     cores = index.entries().join(components.hint("merge"), "point_id", "left")
     cores = materialize(cores.selectExpr("point_id", "x", "y", "coalesce(component, point_id) AS cluster_id"))
     borders = aggregate(
-        near(cores, as_probes(outliers), d),
+        near(cores, measure(as_probes(outliers)), d),
         ["probe_id AS point_id"],
         f"min_by(cluster_id, struct({PROBE_DISTANCE}, point_id)) AS cluster_id",
     )

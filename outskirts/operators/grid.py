@@ -13,7 +13,7 @@ from outskirts.functions.geometry import cell_class, cell_index, is_located
 from outskirts.functions.sql import Argument, aggregate, declared, each, extend, literal, stack
 from outskirts.kernels.batches import arrays, whole_groups, with_arrays
 from outskirts.kernels.cells import block_sums
-from outskirts.operators.joins import lookup, salted_join
+from outskirts.operators.joins import lookup, store
 from outskirts.operators.ranking import top_per_group
 
 REACH = 3
@@ -98,7 +98,7 @@ def label_points(rows: DataFrame, d: float, m: int) -> DataFrame:
     """Add `i`, `j` and `cell_class` to every row; it is 'invalid' without usable coordinates."""
     points = rows.where(is_located())
     suspects = cell_classes(points, d, m).where("cell_class != 'inlier'").selectExpr("i", "j", "cell_class")
-    labelled = salted_join(with_cell(points, d), suspects, ["i", "j"], "left", spread="point_id")
+    labelled = lookup(with_cell(points, d), store(suspects), ["i", "j"], "left", spread="point_id")
     return stack(
         extend(labelled, cell_class="coalesce(cell_class, 'inlier')"),
         extend(rows.where(f"{is_located()} IS NOT TRUE"), cell_class="'invalid'"),

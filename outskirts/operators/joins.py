@@ -4,18 +4,26 @@ The joins take `(rows, table, keys)`, keep the key columns of `rows`, and suppor
 that preserve only `rows`: inner, left, left_semi and left_anti.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from outskirts.functions.draws import draw
-from outskirts.functions.sql import aggregate, over
+from outskirts.functions.sql import aggregate, extend, literal, over
 from outskirts.sources.scratch import materialize
 
-BROADCAST_ROWS = 50_000
+# The most rows that are collected, the most bytes that are broadcast, and the most rows that become SQL text.
+COLLECT_ROWS = 50_000
+BROADCAST_BYTES = 48 << 20
+INLINE_ROWS = 64
+_ROW_OVERHEAD_BYTES = 32
+
 SHARD_ROWS = 5_000
 MAX_SHARDS = 100_000
 # Keys are hashed into lanes, and only the largest of each lane are split. That bounds their list
@@ -25,17 +33,70 @@ _HOT_KEYS_PER_LANE = 50
 _SAMPLED_PER_SHARD = 25
 
 
+@dataclass(frozen=True)
+class Measured:
+    """Rows that are cheap to read again, with their number and their size in memory, or bounds on these."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor may hold a copy."""
+        return self.size <= BROADCAST_BYTES
+
+
+def _width(field: StructField) -> str:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"16 + nvl(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        # Written out, an element takes three characters or more; in memory it takes eight bytes.
+        return f"16 + 3 * nvl(octet_length(string(`{field.name}`)), 0)"
+    return "8"
+
+
+def measure(stored: DataFrame) -> Measured:
+    """Measure rows that come straight from a stored table."""
+    width = " + ".join([literal(_ROW_OVERHEAD_BYTES), *map(_width, stored.schema)])
+    ((count, size),) = stored.selectExpr("count(*)", f"nvl(sum({width}), 0)").collect()
+    return Measured(stored, count, size)
+
+
+def at_most(count: int, numbers: DataFrame) -> Measured:
+    """Rows of numbers whose `count` the caller has bounded."""
+    return Measured(numbers, count, count * (_ROW_OVERHEAD_BYTES + 8 * len(numbers.columns)))
+
+
+def store(rows: DataFrame) -> Measured:
+    """Compute `rows` once into the shared folder, and measure them there."""
+    return measure(materialize(rows))
+
+
 def collect_if_small(table: DataFrame, max_rows: int | None = None) -> pa.Table | None:
     """All rows of `table` if there are at most `max_rows`, else None."""
-    max_rows = BROADCAST_ROWS if max_rows is None else max_rows
+    max_rows = COLLECT_ROWS if max_rows is None else max_rows
     head = table.limit(max_rows + 1).toArrow()
     return head if head.num_rows <= max_rows else None
 
 
+def pin_stored(table: DataFrame) -> DataFrame:
+    """Rows that are cheap to read again, moved into the plan itself if they prove few (see `isLocal`)."""
+    few = None if table.isLocal() else collect_if_small(table)
+    return table if few is None else table.sparkSession.createDataFrame(few, table.schema)
+
+
 def pin(table: DataFrame) -> DataFrame:
-    """Fix a table's rows: in the plan itself if they prove few, else in the shared folder."""
-    few = collect_if_small(table)
-    return materialize(table) if few is None else table.sparkSession.createDataFrame(few, table.schema)
+    """Compute a table once and fix its rows: in the plan itself if they prove few, else in the shared folder."""
+    if table.isLocal():
+        return table
+    # Spark shares a cache between equal plans. The tag keeps this one apart from the caller's own.
+    cached = table.withColumn("_tag", F.lit(uuid.uuid4().hex)).persist()
+    try:
+        pinned = pin_stored(cached.drop("_tag"))
+        return pinned if pinned.isLocal() else materialize(pinned)
+    finally:
+        cached.unpersist()
 
 
 def pages(settings: DataFrame, size: int) -> Iterator[tuple[Row, ...]]:
@@ -121,26 +182,50 @@ def salted_join(
 
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread: str,
+    spread: str | None = None,
     condition: str = "true",
     null_safe: bool = False,
-    max_rows: int | None = None,
 ) -> DataFrame:
-    """Join a table that is usually small: broadcast if it proves to be, else a salted join."""
+    """Join a table that is computed once: broadcast if it proves small, else shuffled.
+
+    Pass a table that is usually tiny as it is, and any other through `store` or `measure`. If one key
+    may hold many of `rows`, `spread` names the columns by which they are salted.
+    """
     matching = {"condition": condition, "null_safe": null_safe}
-    if not table.isLocal():
-        few = collect_if_small(table, max_rows)
-        if few is None:
-            return salted_join(rows, table, keys, how, spread=spread, **matching)
-        table = rows.sparkSession.createDataFrame(few, table.schema)
-    return broadcast_join(rows, table, keys, how, **matching)
+    if isinstance(table, DataFrame):
+        if (table := pin(table)).isLocal():
+            return broadcast_join(rows, table, keys, how, **matching)
+        table = measure(table)
+    if table.is_small:
+        return broadcast_join(rows, table.rows, keys, how, **matching)
+    if spread is None:
+        return merge_join(rows, table.rows, keys, how, **matching)
+    return salted_join(rows, table.rows, keys, how, spread=spread, **matching)
+
+
+def annotate(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread: str) -> DataFrame:
+    """A left join to a stored table of integers, none of them null, that has one row per key.
+
+    A handful of rows become a constant of the plan, which spares a job for each plan that uses them.
+    """
+    few = table.take(INLINE_ROWS + 1)
+    if len(few) > INLINE_ROWS:
+        return lookup(rows, measure(table), keys, "left", spread=spread)
+
+    def packed(parts: Sequence[int | str]) -> str:
+        return f"array({', '.join(map(literal, parts))})" if len(parts) > 1 else literal(parts[0])
+
+    def looked_up(name: str) -> str:
+        entries = ", ".join(f"{packed([row[key] for key in keys])}, {literal(row[name])}" for row in few)
+        return f"try_element_at(map({entries}), {packed(keys)})" if few else "bigint(NULL)"
+
+    return extend(rows, **{name: looked_up(name) for name in table.columns if name not in keys})
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
     """Spare a later shuffle the rows whose key is not `wanted`, if those keys are few enough to broadcast."""
-    few = collect_if_small(wanted.selectExpr(*keys).distinct())
-    return rows if few is None else broadcast_join(rows, rows.sparkSession.createDataFrame(few), keys, "left_semi")
+    return broadcast_join(rows, wanted.rows.select(*keys), keys, "left_semi") if wanted.is_small else rows

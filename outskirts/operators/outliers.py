@@ -13,17 +13,8 @@ from outskirts.functions.draws import DEFAULT_SEED, draw, may_be_among_lowest
 from outskirts.functions.geometry import cell_class
 from outskirts.functions.sql import Argument, aggregate, each, extend, literal, stack
 from outskirts.operators import grid
-from outskirts.operators.joins import broadcast_join
-from outskirts.operators.proximity import (
-    CLIQUE,
-    Join,
-    as_probes,
-    in_cells,
-    join_points,
-    locations,
-    near,
-    with_clique,
-)
+from outskirts.operators.joins import at_most, broadcast_join
+from outskirts.operators.proximity import CLIQUE, as_probes, locations, near, probes_in_cells, with_clique
 from outskirts.operators.ranking import top_per_group
 from outskirts.sources.scratch import materialize
 
@@ -34,27 +25,21 @@ def with_ids(rows: DataFrame) -> DataFrame:
 
 
 def suspects(
-    points: DataFrame,
-    d: Argument,
-    m: Argument,
-    by: Sequence[str] = (),
-    cells: DataFrame | None = None,
-    join: Join = join_points,
+    points: DataFrame, d: Argument, m: Argument, by: Sequence[str] = (), cells: DataFrame | None = None
 ) -> DataFrame:
     """The sure and uncertain points as `(point_id, x, y, n3, n7, neighbors, cell_class)`.
 
     `neighbors` is exact. Pass `cells` if the cell counts are at hand.
     """
-    points = points.selectExpr(*by, "point_id", "x", "y")
+    points, verdict = points.selectExpr(*by, "point_id", "x", "y"), cell_class(m)
     cells = grid.cell_counts(points, d, by) if cells is None else cells
-    sparse = grid.neighborhoods(cells, by).where(f"n3 <= {literal(m)}").drop("size")
-    probes = as_probes(in_cells(points, sparse, d, by, join))
+    sparse = materialize(grid.neighborhoods(cells, by).where(f"n3 <= {literal(m)}"))
     measured = aggregate(
-        near(points, probes, d, by, join=join),
+        near(points, probes_in_cells(points, sparse, d, by), d, by),
         [*by, "probe_id AS point_id", "probe_x AS x", "probe_y AS y", "n3", "n7"],
         "count_if(point_id != probe_id) AS neighbors",
     )
-    return extend(measured, cell_class=cell_class(m))
+    return extend(measured, cell_class=verdict)
 
 
 def exact_outliers(points: DataFrame, d: Argument, m: Argument, by: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +68,7 @@ def count_verdicts(cells: DataFrame, judged: DataFrame, m: Argument, by: Sequenc
 
 def outlier_totals(points: DataFrame, d: float, m: int, by: Sequence[str] = ()) -> DataFrame:
     """The exact method against the grid: `sure <= outliers <= sure + uncertain`."""
-    cells = grid.cell_counts(points, d, by)
+    cells = materialize(grid.cell_counts(points, d, by))
     return count_verdicts(cells, suspects(points, d, m, by, cells), m, by)
 
 
@@ -93,7 +78,7 @@ def estimate_outlier_share(
     """`(d, points, sampled, est_share)`: the share of outliers in one uniform sample.
 
     The sample is judged exactly against all points. Everything that is broadcast derives from the
-    sample, and the points are only scanned, never shuffled.
+    sample, and the points are only scanned.
     """
     require_count(m=m, sample_size=sample_size)
     points = points.selectExpr("point_id", "x", "y")
@@ -111,7 +96,7 @@ def estimate_outlier_share(
     beside = broadcast_join(with_clique(points, "d"), sample.selectExpr(*square), square, "left_semi")
     sparse = aggregate(beside, square, "count(*) AS size").where(f"size <= {m}")
     probes = as_probes(broadcast_join(sample, sparse, square, "left_semi"))
-    pairs = near(points, probes, "d", ["d"], join=broadcast_join)
+    pairs = near(points, at_most(sampled * len(distances), probes), "d", ["d"])
     outliers = aggregate(pairs, ["d", "probe_id", "weight"], "count(*) - 1 AS neighbors").where(f"neighbors < {m}")
     return aggregate(
         stack(outliers, points.sparkSession.sql(f"SELECT {each_distance}, 0L AS weight")),

@@ -1,28 +1,24 @@
 """Distance joins, written as equi-joins on blocks of grid cells."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from outskirts.functions.geometry import cell_index, distance
 from outskirts.functions.sql import Argument, aggregate, extend, literal, stack
 from outskirts.operators.grid import REACH, TILE, to_tiles
-from outskirts.operators.joins import salted_join
+from outskirts.operators.joins import Measured, at_most, lookup, store
 from outskirts.operators.ranking import top_per_group
-from outskirts.sources.scratch import materialize
 
 # Blocks of 8x8 cells are 2.8 distances wide, so a disc touches three of them on average.
 BLOCK_BITS = 3
+_MOST_BLOCKS_IN_REACH = 4
 BLOCK = ("block_i", "block_j")
 
 # In a square of side d / 1.5 any two points are closer than d, with room for rounding.
 CLIQUES_PER_DISTANCE = 1.5
 CLIQUE = ("clique_i", "clique_j")
 
-Join = Callable[..., DataFrame]
-join_points: Join = partial(salted_join, spread="point_id")
-
 
 def locations(points: DataFrame) -> DataFrame:
     """Fold coincident points into `(point_id, x, y, weight)`, named by their smallest id."""
@@ -32,7 +28,7 @@ def locations(points: DataFrame) -> DataFrame:
 
 def to_points(points: DataFrame, per_location: DataFrame, how: str = "inner") -> DataFrame:
     """Give every point the result that was computed once for its `x` and `y`."""
-    return join_points(points, per_location.drop("point_id"), ["x", "y"], how)
+    return lookup(points, store(per_location.drop("point_id")), ["x", "y"], how, spread="point_id")
 
 
 def _block_index(coordinate: str, d: Argument) -> str:
@@ -61,34 +57,31 @@ PROBE_DISTANCE = distance("x", "y", "probe_x", "probe_y")
 
 
 def near(
-    points: DataFrame,
-    probes: DataFrame,
-    d: Argument,
-    by: Sequence[str] = (),
-    how: str = "inner",
-    join: Join = join_points,
+    points: DataFrame, probes: DataFrame | Measured, d: Argument, by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
     """Join points to the probes (see `as_probes`) that are strictly closer than `d`.
 
-    Points are never repeated and crowded blocks are split. The work is linear when only a bounded
-    number of probes can lie close together; otherwise it follows the number of pairs found.
+    The points stay where they are if the probes prove few. Otherwise they are shuffled once, and
+    crowded blocks are split. The work is linear when only a bounded number of probes can lie close
+    together; otherwise it follows the number of pairs found.
     """
-    reaching = to_blocks_in_reach(probes, d, "probe_x", "probe_y")
+    probes = store(probes) if isinstance(probes, DataFrame) else probes
+    reaching = at_most(probes.count * _MOST_BLOCKS_IN_REACH, to_blocks_in_reach(probes.rows, d, "probe_x", "probe_y"))
     close = f"{PROBE_DISTANCE} < {literal(d)}"
-    return join(with_block(points, d), reaching, [*BLOCK, *by], how, condition=close).drop(*BLOCK)
+    return lookup(with_block(points, d), reaching, [*BLOCK, *by], how, spread="point_id", condition=close).drop(*BLOCK)
 
 
-def in_cells(
-    points: DataFrame, cells: DataFrame, d: Argument, by: Sequence[str] = (), join: Join = join_points
-) -> DataFrame:
-    """Join points to the row of `cells` that they lie in.
+def probes_in_cells(points: DataFrame, cells: DataFrame, d: Argument, by: Sequence[str] = ()) -> Measured:
+    """The points that lie in some stored `cells` with their `size`, as probes with their cell's other columns.
 
-    The cell is matched as a filter within the block, not as a key, so that this join and a later
-    `near` on the same points share one shuffle.
+    The cell is matched as a filter within the block, not as a key. If the points have to be shuffled,
+    this join and a later `near` on the same points therefore share that shuffle.
     """
-    blocks = extend(cells, block_i=f"shiftright(i, {BLOCK_BITS})", block_j=f"shiftright(j, {BLOCK_BITS})")
+    ((count, inside),) = cells.selectExpr("count(*)", "nvl(sum(size), 0)").collect()
+    blocks = extend(cells.drop("size"), block_i=f"shiftright(i, {BLOCK_BITS})", block_j=f"shiftright(j, {BLOCK_BITS})")
     own_cell = f"{cell_index('x', d)} - i = 0 AND {cell_index('y', d)} - j = 0"
-    return join(with_block(points, d), blocks, [*BLOCK, *by], condition=own_cell).drop(*BLOCK)
+    found = lookup(with_block(points, d), at_most(count, blocks), [*BLOCK, *by], spread="point_id", condition=own_cell)
+    return at_most(inside, as_probes(found.drop(*BLOCK, "i", "j")))
 
 
 def neighborhoods_at(wanted: DataFrame, cells: DataFrame) -> DataFrame:
@@ -119,9 +112,10 @@ def distance_pairs(points: DataFrame, d: float) -> DataFrame:
     `point_pairs` is the number of pairs of points that a row stands for. The pairs within one
     location make a single row with `id_a = id_b`, however many points share it.
     """
-    places = materialize(locations(points))
+    stored = store(locations(points))
+    places = stored.rows
     probes = as_probes(places.withColumnRenamed("weight", "probe_weight"))
-    between = near(places, probes, d).where("probe_id < point_id")
+    between = near(places, at_most(stored.count, probes), d).where("probe_id < point_id")
     return stack(
         between.selectExpr(
             "probe_id AS id_a",

@@ -1,7 +1,6 @@
 """Outliers when no distance is given: the radius of a k-center clustering serves as the distance."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +27,7 @@ def suspects_at_radius(points: DataFrame, radius: float | None, m: int) -> DataF
     """
     if not radius:
         points, radius = points.where("false"), 1.0
-    judged = suspects(points, radius, m, join=partial(lookup, spread="point_id"))
+    judged = suspects(points, radius, m)
     return judged.selectExpr(
         "point_id", f"{literal(radius)} AS radius", "cell_class", f"neighbors < {m} AS is_outlier"
     )

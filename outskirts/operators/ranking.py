@@ -1,10 +1,11 @@
 """Top-k, positions and order statistics that never sort a whole group in one task."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from outskirts.functions.sql import aggregate, extend, literal, over
+from outskirts.functions.sql import aggregate, constant_table, declared, extend, literal, over
 from outskirts.operators.joins import lookup, pin
 
 _SHORT_LIST = 50
@@ -38,26 +39,37 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: str, k: int) -> Dat
     return first(rows, by)
 
 
-def _in_blocks(rows: DataFrame, order: str) -> DataFrame:
+def in_blocks(rows: DataFrame, order: str) -> DataFrame:
+    """Add `_block`, which rises with the unique bigint `order` and holds a bounded number of rows."""
     return extend(rows, _block=f"shiftright({order}, {_BLOCK_BITS})")
 
 
-def _block_offsets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and block: its number of `_rows`, and how many come `_before` it."""
-    blocks = pin(aggregate(rows, [*by, "_block"], "count(*) AS _rows"))
+def with_block_offsets(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to pinned `(_block, _rows)` how many rows of the group come `_before`, and whether it is the `_last`."""
     if blocks.isLocal():
-        return extend(blocks.coalesce(1), _before=f"sum(_rows) {over(by, '_block')} - _rows")
-    blocks = extend(blocks, _span=f"shiftright(_block, {_SPAN_BITS})")
-    spans = aggregate(blocks, [*by, "_span"], "sum(_rows) AS _rows").selectExpr(
-        *by, "_span", f"sum(_rows) {over(by, '_span')} - _rows AS _before_span"
+        listed = [(tuple(row[name] for name in by), row) for row in blocks.collect()]
+        listed.sort(key=lambda entry: entry[1]["_block"])
+        last, before, placed = dict(listed), Counter(), []
+        for group, row in listed:
+            placed.append((*row, before[group], row is last[group]))
+            before[group] += row["_rows"]
+        schema = f"{declared(blocks, blocks.columns)}, _before long, _last boolean"
+        return constant_table(blocks.sparkSession, schema, placed)
+    spanned = extend(blocks, _span=f"shiftright(_block, {_SPAN_BITS})")
+    spans = aggregate(spanned, [*by, "_span"], "sum(_rows) AS _rows", "max(_block) AS _top").selectExpr(
+        *by, "_span", f"sum(_rows) {over(by, '_span')} - _rows AS _before_span", f"max(_top) {over(by)} AS _top"
     )
-    before = f"_before_span + sum(_rows) {over([*by, '_span'], '_block')} - _rows"
-    return blocks.join(spans, [*by, "_span"]).selectExpr(*by, "_block", "_rows", f"{before} AS _before")
+    before = f"_before_span + sum(_rows) {over([*by, '_span'], '_block')} - _rows AS _before"
+    return spanned.join(spans, [*by, "_span"]).selectExpr(*blocks.columns, before, "_block = _top AS _last")
+
+
+def _block_offsets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return with_block_offsets(pin(aggregate(rows, [*by, "_block"], "count(*) AS _rows")), by).drop("_last")
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Add `position`: the number of rows of the group with a smaller `order`, a unique bigint."""
-    rows = _in_blocks(rows, order)
+    rows = in_blocks(rows, order)
     placed = rows.join(_block_offsets(rows, by), [*by, "_block"], "left")
     position = f"_before + row_number() {over([*by, '_block'], order)} - 1"
     return extend(placed, position=position).drop("_block", "_rows", "_before")
@@ -68,7 +80,7 @@ def rows_at(rows: DataFrame, by: Sequence[str], order: str, wanted: DataFrame) -
 
     Positions are those of `with_position`, but only the blocks that hold a wanted row are sorted.
     """
-    rows = _in_blocks(rows, order)
+    rows = in_blocks(rows, order)
     holds_it = "position >= _before AND position < _before + _rows"
     blocks = lookup(_block_offsets(rows, by), wanted, by, spread="_block", condition=holds_it)
     near = lookup(rows, blocks, [*by, "_block"], spread=order)

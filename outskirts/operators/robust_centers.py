@@ -1,55 +1,105 @@
 """k-center clustering that may leave a share of the points uncovered.
 
-Plain k-center spends its centers on the most remote points. Here centers go where the weight is.
+Plain k-center spends its centers on the most remote points. Here centers go where the weight is, and
+are fitted to a summary that Spark builds from all n points, of which z may stay uncovered.
+
+The summary's core is the 128k heaviest cells of the finest grid in which these hold n - z points, so
+remote points cannot coarsen it. The best k discs hold that many too, and must touch more than 128k
+cells of the next finer grid. A core cell's diagonal is therefore below 0.57 times the best radius, or
+at most 2^-31. The other points, z at most, are summed in a coarser grid. Centers that leave a weight
+of z in the summary beyond r thus leave at most 2z points beyond r plus that diagonal.
 """
 
-from collections.abc import Iterator
-from math import ceil, floor
+from collections.abc import Sequence
+from math import floor
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from outskirts.arguments import require_count, require_share
-from outskirts.functions.draws import DEFAULT_SEED, draw
-from outskirts.functions.sql import literal
+from outskirts.functions.sql import aggregate, extend, literal, stack
 from outskirts.kernels.batches import arrays
-from outskirts.kernels.centers import CenterSearch, densest_discs, farthest_first
+from outskirts.kernels.centers import densest_discs
+from outskirts.operators.grid_coreset import CELLS_PER_CENTER, summarize
+from outskirts.operators.joins import broadcast_join
 from outskirts.operators.kcenter import Centers
 from outskirts.operators.ranking import largest_at
 from outskirts.sources.scratch import materialize
 
-MAX_SAMPLE = 200_000
-MAX_CANDIDATES = 4_000
-_SAMPLED_OUTLIERS_PER_CENTER = 10
-_CANDIDATES_PER_CENTER = 30
+CORE_CELLS_PER_CENTER = 128
 
+# In finer grids the cell of a usable coordinate no longer fits a bigint.
+_FINEST_LEVEL = -32
+_LEVELS_PER_PASS = 4
+_BUCKETS_PER_DOUBLING = 128
+_FOLDED = (
+    "min(point_id) AS point_id",
+    "min_by(x, point_id) AS x",
+    "min_by(y, point_id) AS y",
+    "sum(weight) AS weight",
+)
 
-def choose_robust_centers(points: DataFrame, k: int, share: float, seed: int = DEFAULT_SEED) -> Centers:
-    """`k` centers that cover all but about `share` of the points within a small radius.
 
-    The share that k discs leave out of a uniform sample is close to the share they leave out of all
-    points, so the discs are fitted to a sample of bounded size, reduced to weighted candidates.
-    """
+def _coarser(cells: DataFrame, levels: int) -> DataFrame:
+    return aggregate(cells, [f"shiftright({index}, {levels}) AS {index}" for index in "ij"], *_FOLDED)
+
+
+def _heaviest(cells: DataFrame, count: int) -> DataFrame:
+    return cells.orderBy(cells.weight.desc(), "point_id").limit(count)
+
+
+def weighted_summary(points: DataFrame, k: int, share: float) -> DataFrame:
+    """`(point_id, x, y, weight, core)`: at most `256 * k` of the points, with weights that sum to their number."""
     require_count(k=k)
     require_share(share=share)
-    if k > MAX_CANDIDATES:
-        raise ValueError(f"k must be at most {MAX_CANDIDATES}, got {k}")
-    wanted = min(MAX_SAMPLE, ceil(_SAMPLED_OUTLIERS_PER_CENTER * (k + 10) / share))
-    rate = wanted / max(points.count(), 1)
-    sample = points.selectExpr("point_id", "x", "y").where(f"{draw('robust', seed, 'point_id')} < {literal(rate)}")
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        rows = pa.Table.from_batches(batches).sort_by("point_id")
-        x, y = arrays(rows, "x", "y")
-        spots, _ = farthest_first(x, y, np.full(len(x), np.inf), min(MAX_CANDIDATES, _CANDIDATES_PER_CENTER * k))
-        weight = np.bincount(CenterSearch(x[spots], y[spots])(x, y)[0]).astype(float)
-        picks = densest_discs(x[spots], y[spots], weight, k, floor(share * len(x)))
-        yield from rows.take(spots[picks]).to_batches()
-
-    return Centers.from_rows(sample.repartition(1).mapInArrow(fit, sample.schema).toArrow(), order="point_id")
+    core_cells = CORE_CELLS_PER_CENTER * k
+    coarse = summarize(points, core_cells // CELLS_PER_CENTER).toArrow()
+    n, coarse_level = sum(coarse["weight"].to_pylist()), max(coarse["level"].to_pylist(), default=_FINEST_LEVEL)
+    if coarse_level <= _FINEST_LEVEL:
+        return extend(points.sparkSession.createDataFrame(coarse.drop("level")), core="true")
+
+    # Each pass counts one grid, and judges it and the next coarser ones, which are sums of its cells.
+    level, too_fine = coarse_level, 0
+    while not too_fine and level > _FINEST_LEVEL:
+        steps = range(min(_LEVELS_PER_PASS, level - _FINEST_LEVEL))
+        level -= len(steps)
+        cell = [f"floor({axis} / {literal(2.0**level)}) AS {index}" for axis, index in zip("xy", "ij")]
+        cells = materialize(aggregate(extend(points, weight=1), cell, *_FOLDED))
+        held = stack(*(_heaviest(_coarser(cells, step), core_cells).selectExpr("sum(weight)") for step in steps))
+        too_fine = sum(weight < n - floor(share * n) for (weight,) in held.collect())
+
+    cells = _coarser(cells, too_fine)
+    core = _heaviest(cells, core_cells)
+    rest = _coarser(broadcast_join(cells, core, ["i", "j"], "left_anti"), coarse_level - level - too_fine)
+    return stack(extend(core, core="true"), extend(rest, core="false")).drop("i", "j")
+
+
+def choose_robust_centers(points: DataFrame, k: int, share: float) -> Centers:
+    """`k` centers that cover all but a `share` of the points within a small radius.
+
+    Discs are fitted to the `weighted_summary` in three ways, and all points decide which fit is best.
+    The first is provably within a constant factor on the core; the others are usually tighter.
+    """
+    summary = weighted_summary(points, k, share).toArrow().sort_by("point_id")
+    if summary.num_rows <= k:
+        return Centers.from_rows(summary, order="point_id")
+    core, spare = summary.filter(summary["core"]), floor(share * sum(summary["weight"].to_pylist()))
+    fits = [
+        Centers.from_rows(rows.take(densest_discs(*arrays(rows, "x", "y", "weight"), k, spare, stretch)), "point_id")
+        for rows, stretch in ((core, 3), (core, 1), (summary, 1))
+    ]
+    return fits[np.argmin(_rough_radii(points, fits, spare))]
+
+
+def _rough_radii(points: DataFrame, fits: Sequence[Centers], spare: int) -> list[float]:
+    """For each fit, to half a percent, the squared radius that leaves out `spare` points. It takes one scan."""
+    nearest = points.withColumns({f"_fit_{number}": centers.nearest() for number, centers in enumerate(fits)})
+    squares = ", ".join(f"_fit_{number}.squared" for number in range(len(fits)))
+    gaps = nearest.selectExpr(f"posexplode(array({squares})) AS (fit, squared)")
+    bucket = f"floor(log2(squared) * {_BUCKETS_PER_DOUBLING})"
+    histogram = aggregate(gaps, ["fit", bucket], "max(squared) AS most", "count(*) AS points").toArrow()
+    fit, most, counts = arrays(histogram.sort_by([("most", "descending")]), "fit", "most", "points")
+    return [most[fit == at][np.cumsum(counts[fit == at]) > spare].max(initial=0) for at in range(len(fits))]
 
 
 def centers_and_outliers(points: DataFrame, centers: Centers, share: float) -> DataFrame:

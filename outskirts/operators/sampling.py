@@ -12,10 +12,11 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from outskirts.arguments import Accuracy, require_share
-from outskirts.functions.draws import DEFAULT_SEED, draw, may_be_among_lowest
-from outskirts.functions.sql import Argument, aggregate, extend, literal, over, stack
-from outskirts.operators.joins import lookup
+from outskirts.functions.draws import DEFAULT_SEED, draw, may_be_among_lowest, surely_among_lowest
+from outskirts.functions.sql import aggregate, extend, over, stack
+from outskirts.operators.joins import broadcast_join, lookup, pin_stored, store
 from outskirts.operators.ranking import top_per_group
+from outskirts.sources.scratch import materialize
 
 
 def reservoir_size(phi: float) -> int:
@@ -34,20 +35,34 @@ def lowest_priorities(arrivals: DataFrame, by: Sequence[str], size: int) -> Data
     return top_per_group(arrivals, by, "priority, seq", size).selectExpr("* EXCEPT (place)", "place - 1 AS slot")
 
 
-def reservoir(
-    arrivals: DataFrame, by: Sequence[str], size: int, seed: int = DEFAULT_SEED, own_size: Argument | None = None
-) -> DataFrame:
+def contenders(arrivals: DataFrame, by: Sequence[str], size: int | str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The few arrivals, with their `priority`, that can be in a sample of `size` from a stream of `n`."""
+    return with_priority(arrivals, by, seed).where(may_be_among_lowest("priority", size, "n"))
+
+
+def reservoir(arrivals: DataFrame, by: Sequence[str], size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """`(slot, n, seq, item, priority)`: a uniform sample of `min(n, size)` arrivals per stream.
 
-    The arrivals must carry `n`, the length of their stream. `own_size` may name a column with a
-    smaller size for each stream.
+    The arrivals must carry `n`, the length of their stream.
     """
-    wanted = literal(size if own_size is None else own_size)
-    contenders = with_priority(arrivals, by, seed).where(may_be_among_lowest("priority", wanted, "n"))
-    sample = lowest_priorities(contenders, by, size).where(f"slot < {wanted}")
+    sample = lowest_priorities(contenders(arrivals, by, size, seed), by, size)
     return sample.selectExpr(*by, "slot", "n", "seq", "item", "priority")
 
 
+def reservoir_members(arrivals: DataFrame, by: Sequence[str], size: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """`(seq, item)`: the same sample without slots, for any `size` that a column gives to each stream.
+
+    Most members have so low a priority that they are merely counted. Only some `24 * sqrt(size)`
+    arrivals at the border are sorted, to fill the places that are left.
+    """
+    drawn = extend(contenders(arrivals, by, size, seed), certain=surely_among_lowest("priority", size, "n"))
+    drawn = materialize(drawn.selectExpr(*by, "seq", "item", "priority", "certain", f"{size} AS places"))
+    certain = drawn.where("certain")
+    border = stack(aggregate(certain, by, "count(*) AS takes"), extend(drawn.where("NOT certain"), takes=1))
+    admitted = extend(border, taken=f"sum(takes) {over(by, 'priority NULLS FIRST, seq')}").where("taken <= places")
+    return stack(certain, admitted).selectExpr(*by, "seq", "item")
+
+
 def merge_reservoirs(reservoirs: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     """Merge reservoirs of at least `size` slots, taken from disjoint arrivals, into one per group.
 
@@ -84,9 +99,13 @@ def sticky_table(
     """
     entry, carried = [*by, "item", "n", "threshold"], [] if earlier is None else [earlier]
     admitted = extend(admissions(arrivals, by, seed), threshold=REPORTING_THRESHOLD, admit_seq="seq")
-    entries = aggregate(stack(admitted, *carried), entry, "min(admit_seq) AS admit_seq")
-    arrivals = arrivals.selectExpr(*by, "item", "seq", "1L AS est_freq")
-    counted = lookup(arrivals, entries, [*by, "item"], spread="seq", condition="seq >= admit_seq")
+    admitted = pin_stored(stack(admitted, *carried).selectExpr(*entry, "admit_seq"))
+    entries = aggregate(admitted.coalesce(1) if admitted.isLocal() else admitted, entry, "min(admit_seq) AS admit_seq")
+    arrivals, item, in_time = arrivals.selectExpr(*by, "item", "seq", "1L AS est_freq"), [*by, "item"], "seq >= admit_seq"
+    if admitted.isLocal():
+        counted = broadcast_join(arrivals, entries, item, condition=in_time)
+    else:
+        counted = lookup(arrivals, store(entries), item, spread="seq", condition=in_time)
     return aggregate(stack(counted, *carried), [*entry, "admit_seq"], "sum(est_freq) AS est_freq")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from outskirts.arguments import require_share
 from outskirts.functions.sql import aggregate, each, extend, over
 from outskirts.operators.frequent import leaders
-from outskirts.operators.joins import lookup, salted_join
+from outskirts.operators.joins import lookup, measure, store
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -54,11 +54,11 @@ class CountMin:
     def estimate(self, sketches: DataFrame, by: Sequence[str], questions: DataFrame, question_id: str) -> DataFrame:
         """Add the stream's exact length `n` and `est_freq`, never too low, to rows with an `item`."""
         asked = questions.selectExpr(*by, "item").distinct()
-        counters = salted_join(self._to_counters(asked), sketches, [*by, "layer", "counter"], "left", spread="item")
+        counters = lookup(self._to_counters(asked), measure(sketches), [*by, "layer", "counter"], "left", spread="item")
         estimates = aggregate(counters, [*by, "item"], "min(coalesce(total, 0)) AS est_freq")
         lengths = aggregate(sketches.where("layer = 0"), by, "sum(total) AS n")
         answered = lookup(questions, lengths, by, "left", spread=question_id)
-        answered = salted_join(answered, estimates, [*by, "item"], "left", spread=question_id)
+        answered = lookup(answered, store(estimates), [*by, "item"], "left", spread=question_id)
         return extend(answered, n="coalesce(n, 0)")
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Row
 from outskirts.functions.geometry import MAX_COORDINATE
 from outskirts.functions.sql import aggregate, constant_table, each, extend, literal, stack
 from outskirts.kernels.batches import arrays
-from outskirts.operators.grid import cell_counts, neighborhoods
+from outskirts.operators.grid import cell_counts, neighborhoods, with_cell
 from outskirts.operators.joins import lookup, pages, pin
 from outskirts.operators.kcenter import Centers, coreset, covering_radii
-from outskirts.operators.outliers import suspects
+from outskirts.operators.proximity import locations, near, probes_in_cells
+from outskirts.operators.sites import nearest_site
 from outskirts.operators.traversal import pick_rows, traverse
 from outskirts.sources.scratch import materialize
 
@@ -22,6 +23,8 @@ from outskirts.sources.scratch import materialize
 MIN_DISTANCE = 1e-6
 PAGE_SIZE = 16
 
+_TOTALS = ("cells", "outliers", "sure", "uncertain")
+
 
 def _for_each(rows: DataFrame, settings: Iterable[tuple], names: Sequence[str]) -> DataFrame:
     structs = ", ".join(f"struct({', '.join(map(literal, setting))})" for setting in settings)
@@ -33,27 +36,37 @@ def sweep_distances(points: DataFrame, runs: DataFrame) -> DataFrame:
     usable = f"d BETWEEN {literal(MIN_DISTANCE)} AND {literal(MAX_COORDINATE)} AND m >= 1"
     runs = runs.where("d IS NOT NULL").selectExpr("run_id", "d", "m", f"({usable}) IS TRUE AS valid")
     settings = pin(runs.where("valid").selectExpr("d", "m").distinct())
+    places = materialize(locations(points))
     # The first part counts nothing, but gives every setting a row even if there are no points.
-    parts = [extend(settings, cells=0, n3="bigint(NULL)", n7="bigint(NULL)", neighbors="bigint(NULL)")]
-    for page in pages(aggregate(settings, ["d"], "max(m)"), PAGE_SIZE):
-        parts.append(lookup(_judge_each(points, page), settings, ["d"], spread="point_id"))
-    totals = aggregate(
-        stack(*parts),
-        ["d", "m"],
-        "sum(cells) AS cells",
-        "count_if(neighbors < m) AS outliers",
-        "count_if(n7 <= m) AS sure",
-        "count_if(n7 > m AND n3 <= m) AS uncertain",
+    parts = [extend(settings, **dict.fromkeys(_TOTALS, 0))]
+    for page in pages(aggregate(settings, ["d"], "min(m)", "max(m)"), PAGE_SIZE):
+        parts.append(pin(_sum_totals(_judge_each(places, page, settings))))
+    return runs.join(_sum_totals(stack(*parts)), ["d", "m"], "left").drop("d", "m")
+
+
+def _sum_totals(parts: DataFrame) -> DataFrame:
+    return aggregate(parts, ["d", "m"], *(f"sum({name}) AS {name}" for name in _TOTALS))
+
+
+def _judge_each(places: DataFrame, page: Sequence[Row], settings: DataFrame) -> DataFrame:
+    """Rows that sum to the totals of the settings whose `(d, smallest m, largest m)` is on a page.
+
+    The grid alone counts the sure and the uncertain points, and sure ones are outliers. Only the
+    locations that some `m` leaves uncertain are measured.
+    """
+    repeated = extend(places, d=each(d for d, _, _ in page))
+    cells = materialize(neighborhoods(aggregate(with_cell(repeated, "d"), ["d", "i", "j"], "sum(weight) AS size"), ["d"]))
+    undecided = cells.where(" OR ".join(f"d = {literal(d)} AND n7 > {low} AND n3 <= {high}" for d, low, high in page))
+    probes = probes_in_cells(repeated.withColumnRenamed("weight", "points"), undecided.drop("n3"), "d", ["d"])
+    measured = aggregate(near(repeated, probes, "d", ["d"]), ["d", "probe_id", "points", "n7"], "sum(weight) AS close")
+    return lookup(stack(cells, measured), settings, ["d"], spread="i, j, probe_id").selectExpr(
+        "d",
+        "m",
+        "int(size IS NOT NULL) AS cells",
+        "CASE WHEN n7 <= m THEN size WHEN close <= m THEN points END AS outliers",
+        "if(n7 <= m, size, 0) AS sure",
+        "if(n7 > m AND n3 <= m, size, 0) AS uncertain",
     )
-    return runs.join(totals, ["d", "m"], "left").drop("d", "m")
-
-
-def _judge_each(points: DataFrame, page: Sequence[Row]) -> DataFrame:
-    """For each `(d, largest m)`: its suspects, which include those of any smaller m, and its `cells`."""
-    setting = ["d", "top_m"]
-    repeated = _for_each(points.selectExpr("point_id", "x", "y"), page, setting)
-    cells = materialize(cell_counts(repeated, "d", setting))
-    return stack(suspects(repeated, "d", "top_m", setting, cells), aggregate(cells, ["d"], "count(*) AS cells"))
 
 
 def sweep_radii(points: DataFrame, runs: DataFrame) -> DataFrame:
@@ -90,7 +103,16 @@ def _cluster_each(points: DataFrame, page: Sequence[Row]) -> list[tuple]:
 
     coresets = _for_each(picks, page, ["k", "l"]).where("l = buckets AND pick <= k")
     traversals = traverse(coresets, "k", ["k", "l"], max_group_rows=max(run.k * run.l for run in page))
-    chosen = pick_rows(traversals).toArrow()
-    k, buckets = arrays(chosen, "k", "l")
-    centers = [Centers.from_rows(chosen.filter((k == run.k) & (buckets == run.l))) for run in page]
+    chosen = pin(pick_rows(traversals))
+    if not chosen.isLocal():
+        return [(*run, *_size_and_radius(points, chosen.where(f"k = {run.k} AND l = {run.l}"))) for run in page]
+    few = chosen.toArrow()
+    k, buckets = arrays(few, "k", "l")
+    centers = [Centers.from_rows(few.filter((k == run.k) & (buckets == run.l))) for run in page]
     return [(*run, len(found), radius) for run, found, radius in zip(page, centers, covering_radii(points, centers))]
+
+
+def _size_and_radius(points: DataFrame, centers: DataFrame) -> tuple[int, float]:
+    """The number and the radius of stored centers, however many they are."""
+    served = nearest_site(points, centers.withColumnRenamed("point_id", "site_id"))
+    return centers.count(), served.selectExpr("sqrt(max(squared))").first()[0]

@@ -20,7 +20,7 @@ from outskirts.arguments import require_count
 from outskirts.functions.sql import Argument, aggregate, declared, extend, literal, stack
 from outskirts.kernels.batches import arrays, lists, records
 from outskirts.kernels.centers import farthest_first, nominate
-from outskirts.operators.joins import lookup
+from outskirts.operators.joins import broadcast_join, lookup, measure
 from outskirts.operators.ranking import top_per_group
 from outskirts.sources.scratch import materialize
 
@@ -144,13 +144,14 @@ def _traverse_in_chunks(
     # One pick beyond k is checked too, since its distance is the radius after the k-th.
     steps = most_picks + 1
     per_step = max(1, CHUNK_ROWS // steps) if largest // CHUNK_ROWS * steps > CHUNK_ROWS else None
+    few_picks = max_groups * steps <= BROADCAST_PICKS
     chunks = materialize(_pack_chunks(rows, keys))
     asked, finished = chunks.selectExpr("*", "NULL AS picks", "0L AS guess"), []
     while True:
         nominees = _nominees(asked, [*keys, "guess"], per_step)
         guesses = _traverse_whole(nominees, [*keys, "guess"], extra_picks=1)
         guesses = extend(guesses, guess="xxhash64(picks.point_id)", exact="xxhash64(picks.point_id) = guess")
-        if max_groups * steps <= BROADCAST_PICKS:
+        if few_picks:
             guesses = rows.sparkSession.createDataFrame(guesses.toArrow(), guesses.schema)
         else:
             guesses = materialize(guesses)
@@ -158,4 +159,7 @@ def _traverse_in_chunks(
         guesses = guesses.where("NOT exact").drop("exact")
         if guesses.isEmpty():
             return stack(*finished)
-        asked = lookup(chunks, guesses, keys, spread="point_id[0]", null_safe=True, max_rows=BROADCAST_PICKS // steps)
+        if few_picks:
+            asked = broadcast_join(chunks, guesses, keys, null_safe=True)
+        else:
+            asked = lookup(chunks, measure(guesses), keys, spread="point_id[0]", null_safe=True)

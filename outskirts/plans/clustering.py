@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.functions.sql import extend
+from outskirts.jobs.clusterings import run_assignments, run_cleaned_clustering
 from outskirts.operators import cluster_quality, cover, kcenter, robust_centers, sites
 from outskirts.operators.grid_coreset import choose_many_centers
-from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.radius_outliers import suspects_at_radius, totals_at_own_radius
 from outskirts.operators.sweeps import sweep_radii
 from outskirts.operators.traversal import pick_rows, traverse
 from outskirts.plans.settings import BUCKETS, CENTERS, DISTANCE, MIN_NEIGHBORS
 from outskirts.sources.catalog import read_located, read_table
 from outskirts.sources.scratch import new_folder
-from outskirts.sources.tables import Table
 
 
 def _clustered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, kcenter.Centers]:
@@ -44,11 +43,7 @@ def kcenter_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kcenter_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the centers, and every point with its nearest center and the distance to it."""
-    points, centers = _clustered(spark, data_dir)
-    output = new_folder(spark, "assignments")
-    Table(spark, f"{output}/centers").replace(centers.table(spark).coalesce(1))
-    assigned = centers.assign(points).selectExpr("point_id", "center_id", "sqrt(squared) AS distance")
-    return Table(spark, f"{output}/assignments").replace(assigned)
+    return run_assignments(read_located(spark, data_dir), CENTERS, BUCKETS, output=new_folder(spark, "assignments"))
 
 
 def kcenter_radius_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +54,8 @@ def kcenter_radius_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kcenter_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the outliers and the remaining points apart, and cluster the remaining points."""
-    points = read_located(spark, data_dir)
-    output = new_folder(spark, "cleaned-points")
-    removed = Table(spark, f"{output}/outliers").replace(exact_outliers(points, DISTANCE, MIN_NEIGHBORS))
-    kept = Table(spark, f"{output}/points").replace(points.join(removed, "point_id", "left_anti"))
-    return kcenter.choose_centers(kept, CENTERS, BUCKETS).clusters(kept).drop("x", "y")
+    points, output = read_located(spark, data_dir), new_folder(spark, "cleaned-points")
+    return run_cleaned_clustering(points, DISTANCE, MIN_NEIGHBORS, CENTERS, BUCKETS, output=output).drop("x", "y")
 
 
 def kcenter_with_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

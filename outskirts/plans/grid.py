@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outskirts.jobs.point_classes import run_point_classes
 from outskirts.operators import density, grid
 from outskirts.plans.settings import DISTANCE, MIN_NEIGHBORS
 from outskirts.sources.catalog import read_located, read_table
-from outskirts.sources.scratch import new_folder
-from outskirts.sources.tables import Table
+from outskirts.sources.scratch import folder_for
 
 
 def point_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +39,10 @@ def approx_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.class_totals(cell_classes(spark, data_dir))
 
 
-def point_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every row by the class of its cell, and store the rows with one folder per class."""
-    labelled = grid.label_points(read_table(spark, data_dir, "points"), DISTANCE, MIN_NEIGHBORS)
-    stored = Table(spark, new_folder(spark, "point-classes")).replace(labelled, partition_by=["cell_class"])
+def point_classes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Label every row by the class of its cell, and store the rows with one folder per class, replacing a last run."""
+    output = output or folder_for(spark, "point-classes", data_dir)
+    stored = run_point_classes(read_table(spark, data_dir, "points"), DISTANCE, MIN_NEIGHBORS, output=output)
     return stored.selectExpr("point_id", "i", "j", "cell_class")
 
 

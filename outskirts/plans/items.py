@@ -8,8 +8,8 @@ from outskirts.operators import comparison, frequent, sampling, sketches
 from outskirts.operators.joins import pin
 from outskirts.plans.settings import ACCURACY, STREAM
 from outskirts.sources.catalog import read_arrivals, read_table
+from outskirts.sources.reports import write_report
 from outskirts.sources.scratch import new_folder
-from outskirts.sources.tables import Table
 
 
 def _dated_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def watched_item_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a fixed-size sketch of each stream, and answer the watch list from the sketches alone."""
     shape = sketches.CountMin.for_error(epsilon=0.001, delta=0.003)
     counters = shape.build(read_arrivals(spark, data_dir), STREAM)
-    stored = Table(spark, new_folder(spark, "count-sketches")).replace(counters)
+    stored = write_report(counters, new_folder(spark, "count-sketches"))
     return shape.estimate(stored, STREAM, read_table(spark, data_dir, "watched_items"), "watch_id")
 
 

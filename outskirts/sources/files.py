@@ -30,6 +30,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new, unused path on the same file system."""
+    (system, location), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if system.exists(target) or not system.mkdirs(target.getParent()) or not system.rename(location, target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _resolve(spark, path)
@@ -43,7 +56,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears under its name whole or not at all."""
     system, location = _resolve(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -56,8 +69,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 class TemporaryFolder:
     """A new folder with a random name under `parent`. It goes when the application ends, if not before."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/intermediate-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str = "intermediate"):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
         self._system, self._location = _resolve(spark, self.path)
         if self._system.exists(self._location) or not self._system.mkdirs(self._location):
             raise OSError(f"could not create {self.path} as a new folder")

@@ -41,6 +41,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/outskirts/{label}-{uuid.uuid4().hex}"
 
 
+def folder_for(spark: SparkSession, label: str, source: str) -> str:
+    """The path for a job's output, which is the same for every run over the same `source`."""
+    return f"{shared_folder(spark)}/outskirts/{label}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+
+
 def intermediate_path(spark: SparkSession) -> str:
     """An unused path for data that lasts until the application or the enclosing `scratch_scope` ends."""
     folders, parent = _intermediate_folders.get(), f"{shared_folder(spark)}/outskirts"

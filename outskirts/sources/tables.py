@@ -1,4 +1,4 @@
-"""Parquet output tables whose writes are all-or-nothing and safe to repeat.
+"""The state of jobs that must resume: Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 Each write goes to a new folder and counts only once its marker exists in `_commits`. Nothing is
 overwritten, so a stopped job leaves the last complete table readable. A streaming job uses its
@@ -7,164 +7,190 @@ same version again, and readers take the last attempt. A table has one writer at
 """
 
 import json
+import math
 import uuid
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outskirts.functions.sql import aggregate, constant_table, extend, over, stack
-from outskirts.sources.files import list_names, publish_text, read_text
+from outskirts.sources.files import folder_bytes, list_names, publish_text, read_text
 
-_FULL, _PART = "full", "part"
-
-# Tables that merge their parts on reading are rewritten in full once they have this many.
+# Once a table has more parts than this, its newest ones are merged.
 MAX_PARTS = 16
+# Markers lie in one folder per this many versions, so that opening a table does not list its history.
+VERSIONS_PER_FOLDER = 100
+
+ZONE = "_zone"
+# A filter on the column `ZONE` (see `operators.zones`).
+Pruning = Callable[[DataFrame], DataFrame]
+# Parquet skips whole row groups and pages, so these are kept small where zones are to be skipped.
+_ZONED_FORMAT = {"parquet.block.row.count.limit": "8192", "parquet.page.row.count.limit": "256"}
+
+
+class _Commit(NamedTuple):
+    version: int
+    attempt: int
+    schema: StructType | None
+    parts: list[str]
 
 
-class Table:
-    """A table that is replaced or appended to. With a `schema` it reads as empty until written."""
+class _VersionedTable:
+    """With a `schema`, a table reads as empty until written.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    With a `zone`, an integer expression of its columns, the rows of a zone are stored side by side,
+    and a read of `only` some zones skips the rest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, zone: str | None = None):
         self.spark, self.path = spark, path
-        self._declared = schema
-        self._stored: StructType | None = None
-        markers = sorted(name for name in list_names(spark, f"{path}/_commits") if name.endswith(".json"))
-        self._folders = {int(name.split("-")[0]): name.removesuffix(".json") for name in markers}
-        self._writes = len(markers)
+        self._declared = f"{schema}, {ZONE} long" if schema and zone else schema
+        self._zone = zone
+        self._latest = self._find_commit(math.inf)
+        self._previous: _Commit | None = None
 
     @property
     def version(self) -> int:
         """The latest complete version, or -1 if there is none."""
-        return max(self._folders, default=-1)
+        return self._latest.version
 
     def folders(self, before: int | None = None) -> list[str]:
-        """The Parquet folders that make up the table: the last full one and all later parts."""
-        found = []
-        for version in sorted(self._folders, reverse=True):
-            if before is None or version < before:
-                found.append(f"{self.path}/{self._folders[version]}")
-                if _FULL in self._folders[version]:
-                    break
-        return found[::-1]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the table held before a version was written."""
-        return self.scan(self.folders(before))
-
-    def written_in(self, version: int) -> DataFrame:
-        """The rows of one write."""
-        return self.scan([f"{self.path}/{self._folders[version]}"])
-
-    def replace(
-        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._write(rows, _FULL, version, partition_by)
-
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add `rows` to the table, and return them as stored."""
-        return self._write(rows, _PART, version)
+        """The Parquet folders that make up the table, oldest first."""
+        return [f"{self.path}/{part}" for part in self._commit(before).parts]
+
+    def _find_commit(self, before: float) -> _Commit:
+        log = f"{self.path}/_commits"
+        for folder in sorted(list_names(self.spark, log), reverse=True):
+            for marker in sorted(list_names(self.spark, f"{log}/{folder}"), reverse=True):
+                if marker.endswith(".json") and int(marker.split("-")[0]) < before:
+                    version, attempt = map(int, marker.split("-")[:2])
+                    content = json.loads(read_text(self.spark, f"{log}/{folder}/{marker}"))
+                    return _Commit(version, attempt, StructType.fromJson(content["schema"]), content["parts"])
+        return _Commit(-1, 0, None, [])
+
+    def _commit(self, before: int | None) -> _Commit:
+        if before is None or before > self.version:
+            return self._latest
+        return self._previous if before == self.version and self._previous else self._find_commit(before)
 
     def _next(self, version: int | None) -> int:
         if version is not None and version < self.version:
             raise ValueError(f"{self.path} is at version {self.version} and cannot take {version}")
         return self.version + 1 if version is None else version
 
-    def _write(
-        self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        version = self._next(version)
-        folder = f"{version:09d}-{self._writes:09d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        publish_text(self.spark, f"{self.path}/_commits/{folder}.json", rows.schema.json())
-        self._folders[version], self._stored = folder, rows.schema
-        self._writes += 1
-        return self.written_in(version)
-
-    def scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's `folders`."""
+    def _scan(self, folders: Sequence[str], only: Pruning | None = None) -> DataFrame:
         if not folders:
             if self._declared is None:
                 raise FileNotFoundError(f"no complete table at {self.path}")
             return constant_table(self.spark, self._declared, [])
-        if self._stored is None:
-            marker = f"{self.path}/_commits/{self._folders[self.version]}.json"
-            self._stored = StructType.fromJson(json.loads(read_text(self.spark, marker)))
-        return self.spark.read.schema(self._stored).parquet(*folders)
+        rows = self.spark.read.schema(self._latest.schema).parquet(*folders)
+        return only(rows) if only else rows
+
+    def _merged(self, folders: Sequence[str], only: Pruning | None = None, complete: bool = True) -> DataFrame:
+        """One part that stands for some consecutive parts, which are `complete` if none is older."""
+        return self._scan(folders, only)
+
+    def _write(self, rows: DataFrame, version: int, kept: Sequence[str]) -> DataFrame:
+        """Commit a version that consists of the `kept` parts and `rows`, and return the latter as stored."""
+        if self._zone:
+            rows = extend(rows, **{ZONE: self._zone}).hint("rebalance", ZONE).sortWithinPartitions(ZONE)
+        attempt = self._latest.attempt + 1 if version == self.version else 0
+        part = f"{version:09d}-{attempt:04d}-{uuid.uuid4().hex[:8]}"
+        rows.write.options(**(_ZONED_FORMAT if self._zone else {})).parquet(f"{self.path}/{part}")
+        marker = f"{self.path}/_commits/{version // VERSIONS_PER_FOLDER:09d}/{part}.json"
+        publish_text(self.spark, marker, json.dumps({"schema": rows.schema.jsonValue(), "parts": [*kept, part]}))
+        if version > self.version:
+            self._previous = self._latest
+        self._latest = _Commit(version, attempt, rows.schema, [*kept, part])
+        return self._scan(self.folders()[-1:]).drop(ZONE)
+
+    def _add_part(self, rows: DataFrame, version: int | None) -> DataFrame:
+        version = self._next(version)
+        stored = self._write(rows, version, self._commit(version).parts)
+        if len(self._latest.parts) > MAX_PARTS:
+            self._compact()
+        return stored
 
+    def _compact(self) -> None:
+        """Merge the newest parts. An older one joins in only if they match its size, so a row is seldom rewritten."""
+        sizes = [folder_bytes(self.spark, folder) for folder in self.folders()]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        self._write(self._merged(self.folders()[first:], complete=first == 0), self.version, self._latest.parts[:first])
 
-class _MergedTable(ABC):
-    """A table that takes changes at the cost of the change alone, and merges them on reading."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
-        self.key = list(key)
-        self._parts = Table(spark, path, schema)
+class Table(_VersionedTable):
+    """A table that is replaced or appended to."""
 
-    @property
-    def version(self) -> int:
-        """The latest complete version, or -1 if there is none."""
-        return self._parts.version
+    def read(self, before: int | None = None, only: Pruning | None = None) -> DataFrame:
+        """The current rows, or those that the table held before a version was written."""
+        return self._scan(self.folders(before), only).drop(ZONE)
 
-    @abstractmethod
-    def _merged(self, before: int | None = None) -> DataFrame:
-        """One part that stands for all parts."""
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
+        return self._write(rows, self._next(version), [])
 
-    def _change(self, part: DataFrame, version: int) -> DataFrame:
-        stored = self._parts.append(part, version)
-        if len(self._parts.folders()) > MAX_PARTS:
-            self._parts.replace(self._merged(), version)
-        return stored
+    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Add `rows` to the table, and return them as stored."""
+        return self._add_part(rows, version)
 
 
-class KeyedTable(_MergedTable):
-    """A table that is upserted by key. A key may have several rows, which are replaced together."""
+class KeyedTable(_VersionedTable):
+    """A table that is upserted by key. A key may have several rows, which share a zone and are replaced together."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
-        super().__init__(spark, path, key, schema and f"{schema}, _removed boolean, _version long")
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None, zone: str | None = None
+    ):
+        super().__init__(spark, path, schema and f"{schema}, _removed boolean, _version long", zone)
+        self.key = list(key)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: Pruning | None = None) -> DataFrame:
         """The current rows, or those that the table held before a version was written."""
-        return self._merged(before).drop("_removed", "_version")
+        return self._merged(self.folders(before), only).drop("_removed", "_version", ZONE)
 
-    def upsert(self, rows: DataFrame, version: int | None = None, clear: DataFrame | None = None) -> None:
-        """Replace the rows of each key in `rows`. Keys that are only in `clear` are deleted."""
-        version = self.version + 1 if version is None else version
+    def upsert(self, rows: DataFrame, version: int | None = None, clear: DataFrame | None = None) -> DataFrame:
+        """Replace the rows of each key in `rows`, and return them as stored. Keys only in `clear` are deleted."""
+        version = self._next(version)
         part = rows.selectExpr("*", "false AS _removed", f"{version}L AS _version")
         if clear is not None:
             part = stack(part, clear.selectExpr(*self.key, "true AS _removed", f"{version}L AS _version"))
-        self._change(part, version)
+        return self._add_part(part, version).where("NOT _removed").drop("_removed", "_version")
 
-    def _merged(self, before: int | None = None) -> DataFrame:
-        folders = self._parts.folders(before)
-        rows = self._parts.scan(folders[:1])
+    def _merged(self, folders: Sequence[str], only: Pruning | None = None, complete: bool = True) -> DataFrame:
+        rows = self._scan(folders[:1], only)
         if len(folders) > 1:
             # The oldest part holds most rows. It is only filtered, by a broadcast if the rest is small.
-            changes = self._parts.scan(folders[1:])
+            changes = self._scan(folders[1:], only)
             changed = changes.selectExpr(*(f"{name} AS _changed_{name}" for name in self.key))
             same_key = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in self.key))
             latest = extend(changes, _age=f"rank() {over(self.key, '_version DESC')}").where("_age = 1")
             rows = stack(rows.join(changed, same_key, "left_anti"), latest.drop("_age"))
-        return rows.where("NOT _removed")
+        return rows.where("NOT _removed") if complete else rows
 
 
-class SumTable(_MergedTable):
+class SumTable(_VersionedTable):
     """A table of running totals: every column outside the key adds up."""
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None, zone: str | None = None
+    ):
+        super().__init__(spark, path, schema, zone)
+        self.key = list(key)
+
+    def read(self, before: int | None = None, only: Pruning | None = None) -> DataFrame:
         """The current totals, or those before a version was written."""
-        return self._merged(before)
+        return self._merged(self.folders(before), only)
 
-    def increments(self, before: int | None = None) -> DataFrame:
+    def increments(self, before: int | None = None, only: Pruning | None = None) -> DataFrame:
         """Rows that sum to the totals, for readers that want to filter before they add up."""
-        return self._parts.read(before)
+        return self._scan(self.folders(before), only).drop(ZONE)
 
     def add(self, increments: DataFrame, version: int | None = None) -> DataFrame:
         """Add `increments` to the totals, and return them as stored."""
-        return self._change(increments, self.version + 1 if version is None else version)
+        return self._add_part(increments, version)
 
-    def _merged(self, before: int | None = None) -> DataFrame:
-        parts = self.increments(before)
+    def _merged(self, folders: Sequence[str], only: Pruning | None = None, complete: bool = True) -> DataFrame:
+        parts = self._scan(folders, only).drop(ZONE)
         return aggregate(parts, self.key, *(f"sum({name}) AS {name}" for name in parts.columns if name not in self.key))

@@ -1,30 +1,57 @@
 """Raw text sources: point files, and streams of item lines."""
 
+from collections.abc import Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outskirts.arguments import require_count
+from outskirts.functions.sql import aggregate, extend, over
+from outskirts.operators.joins import lookup
 from outskirts.sources.catalog import SCHEMAS
+from outskirts.sources.scratch import materialize
+
+# A split is a stretch of a file that one task reads in order. Splits sort in the order of their lines.
+_SPLIT = "CAST(({}) AS struct<modified: timestamp, path: string, offset: long>) AS split"
+_FILE_SPLIT = _SPLIT.format("_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start")
+_SINGLE = {"single_port": True}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless text files as `(line_id, file_name, line)`, blank lines included.
+    """Headerless text files as `(line_id, file_name, line, split)`, blank lines included.
 
-    `line_id` is unique and rises with the position in a file. It depends on how Spark splits the
-    files, so store the rows before relying on it.
+    `line_id` is unique and rises with the position in a split. It depends on how Spark splits the
+    files, so store the rows before relying on it, or use `number_lines`.
     """
     return spark.read.text(path).selectExpr(
-        "monotonically_increasing_id() AS line_id", "_metadata.file_path AS file_name", "value AS line"
+        "monotonically_increasing_id() AS line_id", "_metadata.file_path AS file_name", "value AS line", _FILE_SPLIT
     )
 
 
-def stream_item_lines(spark: SparkSession, source: str, file_format: str = "text") -> DataFrame:
+def number_lines(lines: DataFrame, by: Sequence[str], first: int = 1) -> DataFrame:
+    """Replace the `split` of freshly read lines by a `line_id` that counts from `first` in each group.
+
+    Files count in the order of their modification time and then their path, however Spark splits them.
+    Only the list of splits is sorted.
+    """
+    if "line_id" not in lines.columns:
+        lines = extend(lines, line_id="monotonically_increasing_id()")
+    lines = materialize(lines)
+    splits = aggregate(lines, [*by, "split"], "min(line_id) AS first_id", "count(*) AS lines")
+    shifts = splits.selectExpr("split", f"{first}L + sum(lines) {over(by, 'split')} - lines - first_id AS _shift")
+    return extend(lookup(lines, shifts, ["split"], spread="line_id"), line_id="line_id + _shift").drop("split", "_shift")
+
+
+def stream_item_lines(
+    spark: SparkSession, source: str, file_format: str = "text", files_per_batch: int = 1_000
+) -> DataFrame:
     """A stream of item lines from `tcp://host:port` or from a folder that files land in.
 
     Parquet files hold recorded lines of any number of ports, with their `line_id`. A socket or a
-    folder of text files is a single stream, whose lines are numbered as they are loaded. A socket
-    cannot send lines again, so only the file sources can resume after a stop.
+    folder of text files is a single port, whose lines have a `split` instead (see `number_lines`). A
+    socket cannot send lines again, so only the file sources can resume after a stop.
     """
+    require_count(files_per_batch=files_per_batch)
     address = urlsplit(source)
     if address.scheme == "tcp":
         if not address.hostname or not address.port:
@@ -32,10 +59,17 @@ def stream_item_lines(spark: SparkSession, source: str, file_format: str = "text
         # Spark deals a batch's lines out over its partitions; a single one keeps their order.
         options = {"host": address.hostname, "port": address.port, "numPartitions": 1}
         text, port = spark.readStream.format("socket").options(**options).load(), address.port
+        split = _SPLIT.format("timestamp_seconds(0), '', 0")
     elif file_format == "text":
-        text, port = spark.readStream.option("maxFilesPerTrigger", 1).text(source), 0
+        text, port, split = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source), 0, _FILE_SPLIT
     elif file_format == "parquet":
         return spark.readStream.schema(SCHEMAS["item_lines"]).parquet(source)
     else:
         raise ValueError(f"file_format must be 'text' or 'parquet', got {file_format!r}")
-    return text.selectExpr(f"{port}L AS port", "localtimestamp() AS batch_time", "value AS line")
+    lines = text.selectExpr(f"{port}L AS port", "localtimestamp() AS batch_time", "value AS line", split)
+    return lines.withMetadata("port", _SINGLE)
+
+
+def has_single_port(lines: DataFrame) -> bool:
+    """Whether the source of `lines` can never bring a second port."""
+    return lines.schema["port"].metadata == _SINGLE

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import is_located
 from outskirts.functions.sql import aggregate, stack
-from outskirts.operators.joins import prefilter
-from outskirts.operators.proximity import BLOCK, as_probes, first_in_cliques, near, to_blocks_in_reach, with_block
+from outskirts.operators.joins import at_most
+from outskirts.operators.proximity import as_probes, first_in_cliques, near, to_blocks_in_reach
 from outskirts.operators.ranking import top_per_group
-from outskirts.sources.scratch import materialize
+from outskirts.operators.zones import BLOCK_ZONE, point_zone, touched_by
 from outskirts.sources.tables import KeyedTable, Table
 from outskirts.streaming.job import StreamJob
 
@@ -18,7 +18,8 @@ class ArrivalOutliers(StreamJob):
 
     `cleared_by` is the point that became its `m`-th neighbor, or null while it is still an outlier.
     Batches come in `point_id` order. Alerts are sparse, as only the first `m` points of a square of
-    mutual neighbors can raise one, so joining them to the points is linear work.
+    mutual neighbors can raise one, so joining them to the points is linear work. A batch reads only
+    the stored points and alerts of the tiles within its reach.
     """
 
     def __init__(self, spark: SparkSession, path: str, d: float, m: int):
@@ -27,23 +28,25 @@ class ArrivalOutliers(StreamJob):
         require_count(m=m)
         self.d, self.m = d, m
         point = "point_id long, x double, y double"
-        self.points = Table(spark, f"{path}/points", point)
+        self.points = Table(spark, f"{path}/points", point, point_zone(d))
         alert = f"{point}, earlier_neighbors long, neighbors long, cleared_by long"
-        self.alerts = KeyedTable(spark, f"{path}/alerts", ["point_id"], alert)
+        self.alerts = KeyedTable(spark, f"{path}/alerts", ["point_id"], alert, point_zone(d))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_located()).selectExpr("point_id", "x", "y")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.points.append(batch, batch_id)
-        still_open = self.alerts.read(before=batch_id).where("cleared_by IS NULL").drop("cleared_by")
-        alerts = materialize(stack(as_probes(still_open), self._new_alerts(arrived)))
+        # No alert looks beyond a point itself and its first m neighbors, so a location's later points never matter.
+        relevant = top_per_group(batch, ["x", "y"], "point_id", self.m + 1).drop("place")
+        arrived = self.points.append(relevant, batch_id)
+        nearby = touched_by(to_blocks_in_reach(arrived, self.d), BLOCK_ZONE)
+        still_open = self.alerts.read(before=batch_id, only=nearby).where("cleared_by IS NULL").drop("cleared_by")
+        alerts = stack(as_probes(still_open), self._new_alerts(arrived, self.points.read(only=nearby)))
         self.alerts.upsert(self._follow_up(alerts, arrived), batch_id)
 
-    def _new_alerts(self, arrived: DataFrame) -> DataFrame:
+    def _new_alerts(self, arrived: DataFrame, around: DataFrame) -> DataFrame:
         candidates = as_probes(first_in_cliques(arrived, self.d, self.m).selectExpr("point_id", "x", "y"))
-        around = prefilter(with_block(self.points.read(), self.d), to_blocks_in_reach(arrived, self.d), BLOCK)
-        pairs = near(around, candidates, self.d).where("point_id <= probe_id")
+        pairs = near(around, at_most(arrived.count(), candidates), self.d).where("point_id <= probe_id")
         counted = aggregate(pairs, candidates.columns, "count(*) - 1 AS earlier_neighbors", "count(*) - 1 AS neighbors")
         return counted.where(f"neighbors < {self.m}")
 

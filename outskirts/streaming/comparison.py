@@ -7,18 +7,20 @@ from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.functions.sql import extend, literal
 from outskirts.operators.comparison import line_up, marked_items
 from outskirts.operators.frequent import item_counts
-from outskirts.sources.tables import SumTable, Table
-from outskirts.streaming.item_load import ItemLoad
-from outskirts.streaming.job import StreamJob
+from outskirts.sources.files import exists, publish_text
+from outskirts.sources.reports import write_report
+from outskirts.sources.tables import SumTable
+from outskirts.sources.text import has_single_port
+from outskirts.streaming.item_load import LineJob
 from outskirts.streaming.samplers import PORT, ReservoirSample, StickyCounts
 
 
-class FrequentItemsComparison(StreamJob):
-    """Reads raw lines (see `ItemLoad`) and feeds the same items to exact counting, reservoir
-    sampling and sticky sampling, batch by batch.
+class FrequentItemsComparison(LineJob):
+    """Feeds the same items to exact counting, reservoir sampling and sticky sampling, batch by batch.
 
-    `n` is one number or a table `(port, n)`. The batch that crosses `n` is cut there, later items
-    are ignored, and the job is finished once every port has its `n`.
+    `n` is one number or a table `(port, n)`. The batch that crosses `n` is cut there, and later lines
+    are ignored. The job is finished once every port has its `n`, which it can tell only if a table
+    lists the ports or the source has just one. Otherwise a new port may always turn up.
     """
 
     def __init__(
@@ -30,46 +32,59 @@ class FrequentItemsComparison(StreamJob):
         strict: bool = False,
         seed: int = DEFAULT_SEED,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, strict)
         self.phi = float(accuracy.phi)
         self.sticky = StickyCounts(spark, path, n, accuracy, seed)
         self.reservoir = ReservoirSample(spark, path, accuracy.phi, seed)
         self.counts = SumTable(spark, f"{path}/counts", ["port", "item"], "port long, item long, freq long")
-        self.load = ItemLoad(spark, path, strict)
         self.lengths = self.sticky.lengths
-        self._finished = self._has_all_items()
+        self._single_port_note = f"{path}/single-port"
+        self._ports_known = isinstance(n, DataFrame) or exists(spark, self._single_port_note)
+        self._sufficient = self._has_all_items()
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        if has_single_port(stream) and not self._ports_known:
+            publish_text(self.spark, self._single_port_note, "The source of this job has one port.\n")
+            self._ports_known = True
+        return stream
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        if self._finished:
+        if self.finished():
             return
-        self.load.update(batch, batch_id)
-        items = self.lengths.attach(self.load.items.written_in(batch_id), spread="line_id")
-        arrivals = items.where("position < n").selectExpr("port", "position AS seq", "item", "n")
-        self._side_by_side(
-            lambda: self.counts.add(item_counts(arrivals, PORT), batch_id),
-            lambda: self.reservoir.update(arrivals.drop("n"), batch_id),
+        lines, progress = self._number(batch, batch_id)
+        wanted = self.lengths.attach(lines, spread="line_id").where("position < n")
+        arrivals = wanted.where("item IS NOT NULL").selectExpr("port", "position AS seq", "item", "n")
+        seen = self.lengths.attach(progress, spread="port").selectExpr("port", "least(items, n) AS n")
+        self._commit(
+            wanted,
+            progress,
+            batch_id,
             lambda: self.sticky.count(arrivals, batch_id),
+            lambda: self.reservoir.draw(arrivals.drop("n"), seen, batch_id),
+            lambda: self.counts.add(item_counts(arrivals, PORT), batch_id),
         )
-        self._finished = self._has_all_items()
+        self._sufficient = self._has_all_items()
+
+    def sufficient(self) -> bool:
+        return self._sufficient
 
     def finished(self) -> bool:
-        return self._finished
+        return self._ports_known and self._sufficient
 
     def _has_all_items(self) -> bool:
-        complete = min(self.counts.version, self.reservoir.sample.version, self.sticky.table.version)
+        tables = (self.counts, self.reservoir.sample, self.sticky.table, self.quarantine, self.progress)
+        complete = min(table.version for table in tables)
         if complete < 0:
             return False
-        progress = self.load.progress.read(before=complete + 1)
-        return self.lengths.reached_by(progress.selectExpr("port", "items AS seen"))
+        return self.lengths.reached_by(self._progress_before(complete + 1).selectExpr("port", "items AS seen"))
 
     def result(self) -> DataFrame:
         """`(port, method, item, mark, n, held)`: see `marked_items`. Thresholds use `n` from the start."""
-        counts = extend(self.lengths.attach(self.counts.read(), "item"), is_frequent=f"freq >= {literal(self.phi)} * n")
+        counts = extend(self.lengths.attach(self.counts.increments(), "item"), needed=f"{literal(self.phi)} * n")
         lineup = line_up(counts, self.reservoir.sample.read(), self.sticky.table.read(), PORT)
         marked = self.lengths.attach(marked_items(lineup, PORT), spread="item")
         return marked.selectExpr("port", "method", "item", "mark", "n", "held")
 
     def write_report(self) -> DataFrame:
-        """Store the result as the table `report`, each method's items in ascending order."""
-        ordered = self.result().repartition("port").sortWithinPartitions("port", "method", "item")
-        return Table(self.spark, f"{self.path}/report").replace(ordered)
+        """Store the result as the Parquet folder `report`, each method's items in ascending order."""
+        return write_report(self.result().orderBy("port", "method", "item"), f"{self.path}/report")

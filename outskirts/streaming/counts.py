@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.arguments import require_count, require_share
 from outskirts.functions.sql import aggregate, extend, literal, over, stack
 from outskirts.operators.frequent import item_counts, leaders, most_frequent_possible, tally
-from outskirts.operators.joins import lookup, pin, prefilter
+from outskirts.operators.joins import lookup, measure, pin, prefilter
 from outskirts.operators.ranking import rows_at
+from outskirts.operators.zones import key_zone, touched_by
 from outskirts.sources.tables import KeyedTable, SumTable, Table
 from outskirts.streaming.samplers import PORT, ItemJob, KnownLengths
 
@@ -104,13 +105,14 @@ class FrequencyAlerts(ItemJob):
         super().__init__(spark, path)
         require_share(phi=phi)
         self.lengths, self.phi = KnownLengths(n), float(phi)
-        self.counts = SumTable(spark, f"{path}/counts", _ITEM, "port long, item long, freq long")
+        self.counts = SumTable(spark, f"{path}/counts", _ITEM, "port long, item long, freq long", key_zone(*_ITEM))
         schema = "port long, item long, threshold long, alert_seq long, sent_at timestamp_ntz"
         self.alerts = Table(spark, f"{path}/alerts", schema)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         added = self.counts.add(item_counts(batch, PORT), batch_id)
-        earlier = prefilter(self.counts.increments(before=batch_id), added, _ITEM).withColumnRenamed("freq", "earlier")
+        earlier = self.counts.increments(before=batch_id, only=touched_by(added, key_zone(*_ITEM)))
+        earlier = prefilter(earlier, measure(added), _ITEM).withColumnRenamed("freq", "earlier")
         counts = aggregate(stack(earlier, added), _ITEM, "coalesce(sum(earlier), 0) AS earlier", "sum(freq) AS added")
         counts = extend(self.lengths.attach(counts, spread="item"), threshold=f"ceil({literal(self.phi)} * n)")
         crossing = counts.where("earlier < threshold AND threshold <= earlier + added")

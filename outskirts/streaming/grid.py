@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import cell_class, is_located
-from outskirts.functions.sql import aggregate, extend
+from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.operators import grid
-from outskirts.operators.joins import pin
-from outskirts.sources.tables import KeyedTable, SumTable
+from outskirts.operators.zones import touched_by
+from outskirts.sources.tables import KeyedTable, Pruning, SumTable
 from outskirts.streaming.job import StreamJob
 
 _TILE_SCHEMA = "tile_i long, tile_j long"
@@ -15,7 +15,7 @@ _TOTALS = ("points", "cells", "sure", "uncertain")
 
 
 class _GridJob(StreamJob):
-    """Keeps the cell sizes, and classifies again only the tiles that a batch can have changed."""
+    """Keeps the cell sizes by tile, each with its margin, and reads only the tiles that a batch can change."""
 
     def __init__(self, spark: SparkSession, path: str, d: float, m: int, by: dict[str, str]):
         super().__init__(spark, path)
@@ -23,19 +23,20 @@ class _GridJob(StreamJob):
         require_count(m=m)
         self.d, self.m, self.by = d, m, list(by)
         keys = "".join(f"{name} {kind}, " for name, kind in by.items())
-        self.cells = SumTable(spark, f"{path}/cells", [*by, "i", "j"], f"{keys}i long, j long, size long")
+        self._tile = [*grid.TILE, *by]
+        self._zone = f"xxhash64({', '.join(self._tile)})"
+        schema = f"{keys}i long, j long, size long, {_TILE_SCHEMA}"
+        self.cells = SumTable(spark, f"{path}/cells", [*self._tile, "i", "j"], schema, self._zone)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_located())
 
-    def _add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Count a batch in. Returns the tiles within its reach, and all their cells, classified."""
-        tile = [*grid.TILE, *self.by]
-        added = self.cells.add(grid.cell_counts(batch, self.d, self.by), batch_id)
-        touched = pin(grid.to_tiles(added).selectExpr(*tile).distinct())
-        nearby = grid.to_tiles(self.cells.increments()).join(touched, tile, "left_semi")
-        cells = aggregate(nearby, [*tile, "i", "j"], "sum(size) AS size")
-        return touched, extend(grid.tile_neighborhoods(cells, self.by), cell_class=cell_class(self.m))
+    def _add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Pruning, DataFrame]:
+        """Count a batch in. Returns its cells by tile, a filter for those tiles, and all their cells, classified."""
+        added = self.cells.add(grid.to_tiles(grid.cell_counts(batch, self.d, self.by)), batch_id)
+        touched = touched_by(added, self._zone)
+        cells = grid.tile_neighborhoods(self.cells.read(only=touched), self.by)
+        return added, touched, extend(cells, cell_class=cell_class(self.m))
 
 
 class GridOutliers(_GridJob):
@@ -47,7 +48,8 @@ class GridOutliers(_GridJob):
         self.suspects = KeyedTable(spark, f"{path}/suspects", grid.TILE, schema)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        touched, classes = self._add(batch, batch_id)
+        added, _, classes = self._add(batch, batch_id)
+        touched = added.select(*grid.TILE).distinct()
         self.suspects.upsert(classes.where("cell_class != 'inlier'"), batch_id, clear=touched)
 
     def result(self) -> DataFrame:
@@ -60,17 +62,19 @@ class DailyOutliers(_GridJob):
     def __init__(self, spark: SparkSession, path: str, d: float, m: int):
         super().__init__(spark, path, d, m, by={"day": "date"})
         totals = ", ".join(f"{name} long" for name in _TOTALS)
-        self.tiles = KeyedTable(spark, f"{path}/tiles", [*grid.TILE, "day"], f"{_TILE_SCHEMA}, day date, {totals}")
+        self.tiles = KeyedTable(spark, f"{path}/tiles", self._tile, f"{_TILE_SCHEMA}, day date, {totals}", self._zone)
         self.days = KeyedTable(spark, f"{path}/days", ["day"], f"day date, {totals}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return extend(super().prepare(stream).where("observed_at IS NOT NULL"), day="date(observed_at)")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        touched, classes = self._add(batch, batch_id)
-        self.tiles.upsert(grid.class_totals(classes, self.tiles.key), batch_id)
-        revised = self.tiles.read().join(touched.select("day").distinct(), "day", "left_semi")
-        self.days.upsert(aggregate(revised, ["day"], *(f"sum({name}) AS {name}" for name in _TOTALS)), batch_id)
+        _, touched, classes = self._add(batch, batch_id)
+        new = self.tiles.upsert(grid.class_totals(classes, self._tile), batch_id)
+        old = self.tiles.read(before=batch_id, only=touched)
+        terms = stack(self.days.read(before=batch_id), new, extend(old, **{name: f"-{name}" for name in _TOTALS}))
+        days = aggregate(terms, ["day"], *(f"sum({name}) AS {name}" for name in _TOTALS), "count(tile_i) AS tiles")
+        self.days.upsert(days.where("tiles > 0").drop("tiles"), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -1,60 +1,94 @@
 """Landing raw item lines as a typed, ordered table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.functions.parsing import MalformedLineError, parse_items
-from outskirts.functions.sql import aggregate, extend, stack
-from outskirts.operators.joins import lookup, pin
-from outskirts.operators.ranking import with_position
+from outskirts.functions.sql import extend, over, stack
+from outskirts.operators.joins import annotate, pin_stored
+from outskirts.operators.ranking import in_blocks, with_block_offsets
 from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import Table
+from outskirts.sources.text import number_lines
 from outskirts.streaming.job import StreamJob
 
+_BLOCK = ["port", "_block"]
+
 
-class ItemLoad(StreamJob):
-    """Appends `(line_id, port, batch_time, item, position)` for each line that holds an integer.
+class LineJob(StreamJob):
+    """A job over raw lines `(line_id, port, batch_time, line)`, which should each hold one integer.
 
-    Each port's positions run from 0 without gaps. Other lines go to a quarantine table once, or with
-    `strict` fail the job. New lines must come in `line_id` order from batch to batch; a line at or
-    below its port's highest id is then a replayed copy, so one row per port is all the state there
-    is. Lines without a `line_id` are numbered in the order of their source.
+    Other lines go to a quarantine table once, or with `strict` fail the job. New lines must come in
+    `line_id` order from batch to batch; a line at or below its port's highest id is then a replayed
+    copy, so one row per port is all the state there is. Lines from `stream_item_lines` that have no
+    `line_id` are numbered in the order of their source.
     """
 
     def __init__(self, spark: SparkSession, path: str, strict: bool = False):
         super().__init__(spark, path)
         self.strict = strict
-        line = "line_id long, port long, batch_time timestamp_ntz"
-        self.items = Table(spark, f"{path}/items", f"{line}, item long, position long")
-        self.quarantine = Table(spark, f"{path}/quarantine", f"{line}, line string")
+        rejected = "line_id long, port long, batch_time timestamp_ntz, line string"
+        self.quarantine = Table(spark, f"{path}/quarantine", rejected)
         self.progress = Table(spark, f"{path}/progress", "port long, last_line_id long, items long")
+        self._progress_at_hand: dict[int, DataFrame] = {}
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        progress = pin(self.progress.read(before=batch_id))
+    def _progress_before(self, batch_id: int) -> DataFrame:
+        if batch_id in self._progress_at_hand:
+            return self._progress_at_hand[batch_id]
+        return self.progress.read(before=batch_id)
+
+    def _number(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The batch's new lines with `item` and `position`, the number of earlier items; and the progress after it."""
+        progress = self._progress_before(batch_id)
         if "line_id" not in batch.columns:
-            start = progress.selectExpr("coalesce(max(last_line_id) + 1, 0)").first()[0]
-            batch = extend(batch, line_id=f"{start}L + monotonically_increasing_id()")
-        lines = lookup(batch, progress, ["port"], "left", spread="line_id")
-        lines = lines.where("last_line_id IS NULL OR line_id > last_line_id").drop("last_line_id").distinct()
-        lines = materialize(extend(parse_items(lines), line="if(item IS NULL, line, NULL)"))
+            batch = number_lines(batch, [], first=progress.selectExpr("nvl(max(last_line_id) + 1, 0)").first()[0])
+        lines = annotate(batch, progress.drop("items"), ["port"], spread="line_id")
+        lines = lines.where("(line_id <= last_line_id) IS NOT TRUE").drop("last_line_id").distinct()
+        so_far = over(_BLOCK, "line_id")
+        lines = extend(
+            in_blocks(extend(parse_items(lines), line="if(item IS NULL, line, NULL)"), "line_id"),
+            _rows=f"count(item) {so_far}",
+            _ends_block=f"lead(line_id) {so_far} IS NULL",
+        )
+        lines = materialize(lines)
 
+        # All that a port has sent before counts as one more block, ahead of the others.
+        blocks = stack(
+            lines.where("_ends_block").selectExpr(*_BLOCK, "_rows", "line_id AS last_line_id"),
+            progress.selectExpr("port", f"{-(2**63)}L AS _block", "items AS _rows", "last_line_id"),
+        )
+        blocks = with_block_offsets(pin_stored(blocks), ["port"])
+        advanced = blocks.where("_last").selectExpr("port", "last_line_id", "_before + _rows AS items")
+        self._progress_at_hand = {batch_id + 1: advanced} if blocks.isLocal() else {}
+        placed = annotate(lines, blocks.selectExpr(*_BLOCK, "_before"), _BLOCK, spread="line_id")
+        position = "_before + _rows - int(item IS NOT NULL) AS position"
+        return placed.selectExpr("line_id", "port", "batch_time", "line", "item", position), advanced
+
+    def _commit(self, lines: DataFrame, progress: DataFrame, batch_id: int, *steps: Callable[[], object]) -> None:
+        """Deal with the malformed `lines` and store the `progress`, beside the job's own `steps`."""
         rejected = lines.where("item IS NULL").selectExpr("line_id", "port", "batch_time", "line")
         if self.strict and (bad := rejected.orderBy("line_id").first()):
             raise MalformedLineError(f"port {bad.port}, line {bad.line_id}: not an integer: {bad.line!r}")
         self._side_by_side(
-            lambda: self.items.append(self._numbered(lines.where("item IS NOT NULL")), batch_id),
+            *steps,
             lambda: self.quarantine.append(rejected, batch_id),
-            lambda: self.progress.replace(self._advanced(progress, lines), batch_id),
+            lambda: self.progress.replace(progress.coalesce(1) if self._progress_at_hand else progress, batch_id),
         )
 
-    @staticmethod
-    def _numbered(accepted: DataFrame) -> DataFrame:
-        items = extend(with_position(accepted, ["port"], "line_id"), position="position + coalesce(items, 0)")
-        return items.selectExpr("line_id", "port", "batch_time", "item", "position")
 
-    @staticmethod
-    def _advanced(progress: DataFrame, lines: DataFrame) -> DataFrame:
-        steps = lines.selectExpr("port", "line_id AS last_line_id", "bigint(item IS NOT NULL) AS items")
-        return aggregate(stack(progress, steps), ["port"], "max(last_line_id) AS last_line_id", "sum(items) AS items")
+class ItemLoad(LineJob):
+    """Appends `(line_id, port, batch_time, item, position)` for each item. A port's positions run from 0 without gaps."""
+
+    def __init__(self, spark: SparkSession, path: str, strict: bool = False):
+        super().__init__(spark, path, strict)
+        schema = "line_id long, port long, batch_time timestamp_ntz, item long, position long"
+        self.items = Table(spark, f"{path}/items", schema)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        lines, progress = self._number(batch, batch_id)
+        accepted = lines.where("item IS NOT NULL").drop("line")
+        self._commit(lines, progress, batch_id, lambda: self.items.append(accepted, batch_id))
 
     def result(self) -> DataFrame:
         return self.items.read()

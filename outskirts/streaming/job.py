@@ -45,6 +45,10 @@ class StreamJob(ABC):
         """Whether further input can no longer change the result."""
         return False
 
+    def sufficient(self) -> bool:
+        """Whether the input so far makes a full result, even if more might still add to it."""
+        return self.finished()
+
     def _side_by_side(self, *steps: Callable[[], object]) -> None:
         """Run independent steps of one batch at once. Alone, each would leave most cores idle."""
         with ThreadPoolExecutor(len(steps)) as pool:
@@ -75,13 +79,20 @@ class StreamJob(ABC):
         return self
 
     def run_until_finished(self, stream: DataFrame, timeout: float) -> Self:
-        """Follow a live stream until the job is finished; raise `TimeoutError` after `timeout` seconds."""
+        """Follow a live stream until the job is finished, or else for `timeout` seconds.
+
+        Raises `TimeoutError` if the input is not sufficient by then.
+        """
         deadline = time.monotonic() + timeout
         query = self.start(stream)
         try:
-            while not query.awaitTermination(_POLL_SECONDS) and not self.finished():
-                if time.monotonic() > deadline:
-                    raise TimeoutError(f"the stream did not bring enough input within {timeout} seconds")
+            while not query.awaitTermination(_POLL_SECONDS) and not self.finished() and time.monotonic() < deadline:
+                pass
         finally:
             query.stop()
+        if not self.finished() and self.sufficient():
+            # The stop may have cut a batch off, and left some tables a version ahead of the others.
+            self.catch_up(stream)
+        if not self.sufficient():
+            raise TimeoutError(f"the stream did not bring enough input within {timeout} seconds")
         return self

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import Accuracy, require_count, require_share
 from outskirts.functions.draws import DEFAULT_SEED
-from outskirts.functions.sql import extend, stack
+from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.operators import sampling
-from outskirts.operators.frequent import with_length, with_total
-from outskirts.operators.joins import lookup, pin
+from outskirts.operators.frequent import stream_lengths, with_total
+from outskirts.operators.joins import annotate, pin
 from outskirts.operators.sketches import merge_counter_summaries
 from outskirts.sources.tables import Table
 from outskirts.streaming.job import StreamJob
@@ -29,7 +29,7 @@ class KnownLengths:
 
     def __init__(self, n: int | DataFrame):
         if isinstance(n, DataFrame):
-            n = pin(n.selectExpr("port", "n"))
+            n = pin(n).selectExpr("bigint(port) AS port", "bigint(n) AS n").where("port IS NOT NULL")
             if not n.where("(n >= 1) IS NOT TRUE").isEmpty():
                 raise ValueError("n must be at least 1 for every port")
         else:
@@ -39,13 +39,13 @@ class KnownLengths:
     def attach(self, rows: DataFrame, spread: str) -> DataFrame:
         """Add `n` to rows with a `port`. Ports that a table does not list are not followed."""
         if isinstance(self._n, DataFrame):
-            return lookup(rows, self._n, PORT, spread=spread)
+            return annotate(rows, self._n, PORT, spread=spread).where("n IS NOT NULL")
         return extend(rows, n=self._n)
 
     def reached_by(self, seen: DataFrame) -> bool:
-        """Whether the counts `(port, seen)` show that every stream has come in full."""
-        ports = self._n.join(seen, PORT, "left") if isinstance(self._n, DataFrame) else extend(seen, n=self._n)
-        return bool(ports.selectExpr("every(coalesce(seen, 0) >= n)").first()[0])
+        """Whether the counts `(port, seen)` show that every listed port, or else every port so far, has its `n`."""
+        ports = annotate(self._n, seen, PORT, spread="port") if isinstance(self._n, DataFrame) else self.attach(seen, "port")
+        return not ports.isEmpty() and ports.where("nvl(seen, 0) < n").isEmpty()
 
 
 class ReservoirSample(ItemJob):
@@ -58,9 +58,16 @@ class ReservoirSample(ItemJob):
         self.sample = Table(spark, f"{path}/reservoir", schema)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        latest = sampling.reservoir(with_length(batch, PORT), PORT, self.size, self.seed)
-        both = stack(self.sample.read(before=batch_id), latest)
-        self.sample.replace(sampling.merge_reservoirs(both, PORT, self.size), batch_id)
+        earlier = self.sample.read(before=batch_id).where("slot = 0")
+        lengths = aggregate(stack(earlier, stream_lengths(batch, PORT)), PORT, "sum(n) AS n")
+        self.draw(batch, pin(lengths), batch_id)
+
+    def draw(self, arrivals: DataFrame, lengths: DataFrame, batch_id: int) -> None:
+        """Update the sample, given `(port, n)` for every stream with these arrivals counted in."""
+        drawn = sampling.contenders(annotate(arrivals, lengths, PORT, spread="seq"), PORT, self.size, self.seed)
+        both = stack(self.sample.read(before=batch_id), drawn).selectExpr("port", "seq", "item", "priority")
+        sample = sampling.lowest_priorities(both, PORT, self.size)
+        self.sample.replace(annotate(sample, lengths, PORT, spread="seq"), batch_id)
 
     def result(self) -> DataFrame:
         return self.sample.read().selectExpr("port", "slot", "n", "seq", "item")

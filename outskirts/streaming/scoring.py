@@ -11,10 +11,11 @@ from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import cell_class, is_located
 from outskirts.functions.sql import extend, literal
 from outskirts.kernels.batches import arrays
-from outskirts.operators.grid import cell_counts, with_cell
-from outskirts.operators.joins import lookup
+from outskirts.operators.grid import TILE, cell_counts, to_tiles, with_cell
+from outskirts.operators.joins import lookup, store
 from outskirts.operators.kcenter import Centers, choose_centers
 from outskirts.operators.proximity import neighborhoods_at
+from outskirts.operators.zones import cell_zone, touched_by
 from outskirts.sources.scratch import materialize
 from outskirts.sources.tables import Table
 from outskirts.streaming.job import StreamJob
@@ -40,7 +41,7 @@ class GridScoring(_ScoringJob):
         require_distance(d=d)
         require_count(m=m)
         self.d, self.m = d, m
-        self.cells = Table(spark, f"{path}/cells")
+        self.cells = Table(spark, f"{path}/cells", zone=cell_zone())
         schema = "incoming_id long, i long, j long, n3 long, n7 long, cell_class string"
         self.scores = Table(spark, f"{path}/scores", schema)
 
@@ -51,7 +52,8 @@ class GridScoring(_ScoringJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(with_cell(batch, self.d).drop("x", "y"))
-        around = neighborhoods_at(arrived.selectExpr("i", "j").distinct(), self.cells.read())
+        cells = self.cells.read(only=touched_by(to_tiles(arrived), cell_zone(*TILE, bits=0)))
+        around = store(neighborhoods_at(arrived.selectExpr("i", "j").distinct(), cells))
         scored = lookup(arrived, around, ["i", "j"], "left", spread="incoming_id")
         scored = extend(scored, n3="coalesce(n3, 0) + 1", n7="coalesce(n7, 0) + 1")
         self.scores.append(extend(scored, cell_class=cell_class(self.m)), batch_id)

@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import Executor, Future
 from contextlib import contextmanager
@@ -18,10 +19,13 @@ from outskirts.sources.catalog import SCHEMAS
 from outskirts.sources.files import publish_text
 
 SMALL_LIMITS = {
+    "operators.center_history.PICKS_PER_SCAN": 50,
     "operators.components.CHUNK_EDGES": 40,
     "operators.cover.CANDIDATES_PER_SQUARE": 2,
     "operators.grid_coreset.MERGED_PER_TASK": 3,
-    "operators.joins.BROADCAST_ROWS": 2,
+    "operators.joins.BROADCAST_BYTES": 100,
+    "operators.joins.COLLECT_ROWS": 2,
+    "operators.joins.INLINE_ROWS": 1,
     "operators.joins.SHARD_ROWS": 10,
     "operators.peeling.WAVES_PER_PASS": 4,
     "operators.point_index.BLOCK_ROWS": 16,
@@ -30,6 +34,7 @@ SMALL_LIMITS = {
     "operators.sweeps.PAGE_SIZE": 2,
     "operators.traversal.BROADCAST_PICKS": 60,
     "operators.traversal.CHUNK_ROWS": 100,
+    "operators.zones.LISTED_ZONES": 1,
     "sources.tables.MAX_PARTS": 1,
 }
 
@@ -78,6 +83,23 @@ def stopped_at(table: str):
         yield
 
 
+@contextmanager
+def work_done(spark: SparkSession):
+    """Yield a counter that ends up with the `jobs` of the block, and the rows that they `read` and `shuffled`."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    scheduler, tracker = context.dagScheduler(), spark.sparkContext.statusTracker()
+    first_job = scheduler.numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, scheduler.numTotalJobs())
+    work["jobs"] = len(jobs)
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # Skipped stages are the first that Spark forgets.
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for name, declared in SCHEMAS.items():

@@ -150,13 +150,19 @@ def test_sweep_measures_every_valid_run(run, data_dir, ports):
         if None not in row[3:] and 0 < row[4] < row[3] <= 1 and 0 < row[5] < 1 and (row[2] is None or row[2] > 0)
     ]
     assert len(sizes) == 3 * len(runs)
-    for run_id, port, n, phi, epsilon, _ in runs:
+    for run_id, port, n, phi, epsilon, delta in runs:
         tally = Counter(list(ports.get(port, {}).values())[:n])
         seen, n = tally.total(), n or tally.total()
         frequent = sum(freq >= phi * n for freq in tally.values())
         assert sizes[run_id, "exact"] == (seen, frequent, len(tally), frequent, frequent)
         assert sizes[run_id, "reservoir"][:3] == (seen, frequent, min(seen, math.ceil(1 / phi)))
-        assert sizes[run_id, "sticky"][3] <= sum(freq >= math.floor((phi - epsilon) * n) for freq in tally.values())
+        rate, threshold = min(1, math.log(1 / (delta * phi)) / (epsilon * max(n, 1))), math.floor((phi - epsilon) * n)
+        certain = [freq for freq in tally.values() if freq >= threshold + (rate < 1) * 15 / rate]
+        _, _, held, reported, correct = sizes[run_id, "sticky"]
+        expected = sum(1 - (1 - rate) ** freq for freq in tally.values())
+        assert abs(held - expected) <= 4 * math.sqrt(expected)
+        assert len(certain) <= reported <= sum(freq >= threshold for freq in tally.values())
+        assert correct >= sum(freq >= phi * n for freq in certain)
         for method in ("reservoir", "sticky"):
             _, _, held, reported, correct = sizes[run_id, method]
             assert correct <= min(frequent, reported) and reported <= held
@@ -188,6 +194,13 @@ def test_counter_summaries_never_overcount_and_barely_undercount(run, data_dir,
         assert all(0 <= freq - held.get(item, 0) <= n / 501 for item, freq in tally.items())
 
 
+def test_counters_report_by_their_threshold_and_miss_no_frequent_item(run, data_dir, counts):
+    rows = tuples(run(streams.stream_counter_summary, data_dir))
+    assert all(reported == (est_freq >= math.floor((PHI - 0.002) * n)) for _, _, n, est_freq, reported in rows)
+    frequent = {(port, item) for port, c in counts.items() for item, freq in c.most_common(20) if freq >= PHI * c.total()}
+    assert frequent and frequent <= {row[:2] for row in rows if row[-1]} < {row[:2] for row in rows}
+
+
 def test_sketch_never_undercounts_and_rarely_overcounts(run, data_dir, counts):
     rows = tuples(run(items.watched_item_estimates, data_dir))
     assert [row[:3] for row in rows] == tuples(duckdb_rows(data_dir, "FROM watched_items"))

@@ -13,7 +13,7 @@ from outskirts.operators.joins import lookup, salted_join
 from outskirts.operators.peeling import peel_outliers
 from outskirts.operators.ranking import largest_at, rows_at, top_per_group, with_position
 from outskirts.operators.traversal import traverse
-from outskirts.plans import clustering, items, maintenance, neighbors, outliers
+from outskirts.plans import clustering, items, maintenance, neighbors, outliers, streams
 from tests.support import all_distances, assert_same_rows, duckdb_rows, plain_traversal, point_frame, tuples
 
 pytestmark = pytest.mark.usefixtures("small_limits")
@@ -30,7 +30,11 @@ pytestmark = pytest.mark.usefixtures("small_limits")
         neighbors.density_clusters,
         clustering.site_coverage,
         clustering.radius_outliers_per_set,
+        clustering.radius_outlier_sweep,
         maintenance.daily_coreset_merge,
+        maintenance.outlier_status_changes,
+        streams.stream_item_load,
+        streams.stream_daily_outliers,
         items.stream_prefix,
         items.frequent_item_changes,
     ],

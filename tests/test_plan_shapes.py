@@ -45,7 +45,12 @@ def test_scan_reads_only_usable_coordinates(spark, sample_dir, explain):
     assert "LessThanOrEqual(x,1.0E9)" in plan and "partial_count" in plan
 
 
-def test_both_joins_of_the_exact_method_share_one_shuffle_of_the_points(spark, sample_dir, explain):
+def test_the_exact_method_leaves_the_points_in_place_while_suspects_are_few(spark, sample_dir, explain):
+    assert "SortMergeJoin" not in explain(outliers.exact_outliers(spark, sample_dir))
+
+
+def test_both_joins_of_the_exact_method_share_one_shuffle_of_the_points(spark, sample_dir, explain, monkeypatch):
+    monkeypatch.setattr("outskirts.operators.joins.BROADCAST_BYTES", 0)
     found = outliers.exact_outliers(spark, sample_dir)
     found.collect()
     assert any("ReusedExchange [point_id" in line for line in explain(found, "simple").splitlines())

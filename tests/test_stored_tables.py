@@ -21,15 +21,6 @@ from outskirts.sources.text import read_lines
 from tests.support import arrival_frame, assert_same_rows, duckdb_rows, point_frame, stopped_at, tuples
 
 
-def test_a_rerun_replaces_a_table_with_one_folder_per_class(spark, tmp_path):
-    for kinds in (["old", "older"], ["sure", "inlier"]):
-        rows = constant_table(spark, "id int, kind string", enumerate(kinds))
-        Table(spark, str(tmp_path)).replace(rows, partition_by=["kind"])
-    table = Table(spark, str(tmp_path))
-    assert tuples(table.read()) == [(0, "sure"), (1, "inlier")]
-    assert {"kind=sure", "kind=inlier"} <= set(os.listdir(*table.folders()))
-
-
 def test_a_repeated_version_counts_once_and_an_older_one_is_refused(spark, tmp_path):
     for version, start in [(0, 0), (1, 10), (1, 20)]:
         Table(spark, str(tmp_path)).append(spark.range(start, start + 1), version)
@@ -52,6 +43,26 @@ def test_upserts_and_sums_survive_compaction(spark, tmp_path, monkeypatch, max_p
     assert tuples(summed.read()) == [(None, 9), (1, 3), (2, 3), (3, 13)]
 
 
+def test_appended_parts_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    monkeypatch.setattr(tables, "VERSIONS_PER_FOLDER", 2)
+    (table := Table(spark, str(tmp_path))).append(spark.range(100_000))
+    (large,) = table.folders()
+    for value in range(1, 8):
+        table.append(spark.range(-value, 1 - value, numPartitions=1))
+    table = Table(spark, str(tmp_path))
+    assert table.folders()[0] == large and len(table.folders()) <= 3
+    assert (table.read().count(), table.read(before=4).count()) == (100_007, 100_003)
+
+
+def test_a_deletion_outlasts_a_merge_of_the_newest_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    (table := KeyedTable(spark, str(tmp_path), ["id"], zone="id div 1000")).upsert(spark.range(100_000))
+    for deleted in range(3):
+        table.upsert(spark.range(0), clear=spark.range(deleted, deleted + 1))
+    assert len(table.folders()) == 2 and tuples(table.read().selectExpr("min(id)", "count(*)")) == [(3, 99_997)]
+
+
 def test_intermediate_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope():
@@ -66,20 +77,31 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_files_are_loaded_once_even_after_a_stop(spark, tmp_path):
+def test_every_line_lands_once_when_files_are_offered_again_grow_or_a_load_stops(spark, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     (inbox / "a.txt").write_text("1,2\n1,2\nx,y\n")
 
-    def load():
-        job = PointFileLoad(spark, str(tmp_path / "loaded"))
-        job.load(read_lines(spark, str(inbox)))
-        return tuples(job.outcomes(), "status", "x")
+    def load(split_bytes=1000):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        job = PointFileLoad(session, str(tmp_path / "loaded"))
+        job.load(read_lines(session, str(inbox)))
+        return tuples(job.outcomes().selectExpr("right(file_name, 5)", "line_id", "x"))
 
     with stopped_at("quarantine"):
         load()
-    assert load() == [("number", None), ("ok", 1), ("ok", 1)]
+    first = [("a.txt", 1, 1), ("a.txt", 2, 1), ("a.txt", 3, None)]
+    assert load() == first == load(split_bytes=5)
+    (inbox / "a.txt").write_text("1,2\n1,2\nx,y\n5,6\nbad\n1,2\n")
     (inbox / "b.txt").write_text("3,4\r\n")
-    assert load() == [("number", None), ("ok", 1), ("ok", 1), ("ok", 3)]
+    assert load(split_bytes=7) == [*first, ("a.txt", 4, 5), ("a.txt", 5, None), ("a.txt", 6, 1), ("b.txt", 1, 3)]
+
+
+def test_lines_with_ids_of_their_own_may_come_in_overlapping_parts(spark, tmp_path):
+    job, lines = PointFileLoad(spark, str(tmp_path)), [(n, "a.txt", f"{n},0" if n % 2 else "bad") for n in range(6)]
+    for part in (lines[1:2], lines[:4], lines[3:]):
+        job.load(constant_table(spark, SCHEMAS["point_lines"], part))
+    assert tuples(job.outcomes(), "line_id", "x") == [(n, n if n % 2 else None) for n in range(6)]
 
 
 def test_changes_merge_in_any_order_and_a_stop_leaves_the_last_table(spark, odd_dir, tmp_path):
@@ -148,7 +170,7 @@ def test_refused_runs_are_written_aside(spark, tmp_path):
     runs = constant_table(spark, SCHEMAS["item_runs"], [(1, 1, 2, 0.5, 0.1, 0.1), (2, 1, 2, None, 0.1, 0.1)])
     sizes = run_frequent_items_sweep(arrival_frame(spark, [4, 4, 5]), ["port"], runs, output=str(tmp_path))
     assert tuples(sizes, "run_id", "method", "held") == [(1, "exact", 1), (1, "reservoir", 2), (1, "sticky", 1)]
-    assert tuples(Table(spark, f"{tmp_path}/refused").read(), "run_id") == [(2,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/refused"), "run_id") == [(2,)]
 
 
 def test_held_out_labels_never_reach_the_saved_model(spark, sample_dir, tmp_path):

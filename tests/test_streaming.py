@@ -115,10 +115,11 @@ def test_a_suspect_cell_is_dropped_when_the_next_tile_fills_up(spark, tmp_path,
     assert job.catch_up(deliver("points", [(2, None, 0.1, 0.1, None)])).result().isEmpty()
 
 
-def test_comparison_cuts_the_batch_that_crosses_n_and_stops(spark, tmp_path, text_folder):
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_comparison_cuts_the_batch_that_crosses_n_and_stops(spark, tmp_path, text_folder, files_per_batch):
     job = FrequentItemsComparison(spark, f"{tmp_path}/job", 20, ACCURACY)
-    job.run_until_finished(stream_item_lines(spark, text_folder), timeout=300)
-    assert not spark.streams.active
+    job.run_until_finished(stream_item_lines(spark, text_folder, files_per_batch=files_per_batch), timeout=300)
+    assert job.finished() and not spark.streams.active
 
     first = [int(word) for word in " ".join(THREE_BATCHES).split() if word != "oops"][:20]
     assert dict(tuples(job.counts.read(), "item", "freq")) == Counter(first)
@@ -136,6 +137,43 @@ def test_batches_after_the_last_wanted_item_are_not_even_parsed(spark, tmp_path,
     assert FrequentItemsComparison(spark, f"{tmp_path}/job", 8, ACCURACY).finished()
 
 
+def test_one_batch_takes_many_files_in_order_of_time_then_name(spark, tmp_path):
+    (folder := tmp_path / "lines").mkdir()
+    for name, first, modified in [("c", 0, 1000), ("a", 20, 2000), ("b", 40, 2000)]:
+        (folder / name).write_text("\n".join(map(str, range(first, first + 20))))
+        os.utime(folder / name, (modified, modified))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 25)
+    job = ItemLoad(session, f"{tmp_path}/job").catch_up(stream_item_lines(session, str(folder)))
+    assert job.items.version == 0 and tuples(job.result(), "position", "item") == [(n, n) for n in range(60)]
+
+
+def lines_of(port):
+    return [(10 * port + n, port, datetime(2025, 1, 1), str(port)) for n in range(4)]
+
+
+def test_a_port_that_starts_in_a_later_batch_is_reported(spark, tmp_path, deliver):
+    job = FrequentItemsComparison(spark, f"{tmp_path}/job", 3, ACCURACY)
+    assert not job.catch_up(deliver("item_lines", lines_of(1))).finished()
+    stream = deliver("item_lines", lines_of(2))
+    at_once = tuples(FrequentItemsComparison(spark, f"{tmp_path}/at once", 3, ACCURACY).catch_up(stream).result())
+    assert tuples(job.catch_up(stream).result()) == at_once and {row[0] for row in at_once} == {1, 2}
+
+
+@pytest.mark.parametrize(("options", "ports"), [("--available-now", {1, 2}), ("--ports 1", {1})])
+def test_command_line_follows_late_ports_unless_they_are_listed(spark, tmp_path, deliver, options, ports):
+    for port in (1, 2):
+        deliver("item_lines", lines_of(port))
+        main(f"frequent-items 3 0.5 0.1 0.1 {tmp_path}/inbox --format parquet --output {tmp_path}/job {options}".split())
+    assert {port for (port,) in tuples(spark.read.parquet(f"{tmp_path}/job/report"), "port")} == ports
+
+
+def test_with_unknown_ports_the_timeout_ends_a_sufficient_run(spark, tmp_path, deliver):
+    job = FrequentItemsComparison(spark, f"{tmp_path}/job", 3, ACCURACY).catch_up(deliver("item_lines", lines_of(1)))
+    job.run_until_finished(deliver("item_lines", lines_of(2)), timeout=1)
+    assert tuples(job.counts.read()) == [(1, 1, 3), (2, 2, 3)] and not spark.streams.active
+
+
 def test_a_stream_that_stays_short_times_out(spark, tmp_path):
     (silent := tmp_path / "silent").mkdir()
     job = FrequentItemsComparison(spark, f"{tmp_path}/job", 20, ACCURACY)
@@ -147,7 +185,7 @@ def test_a_stream_that_stays_short_times_out(spark, tmp_path):
 def test_strict_load_fails_on_a_malformed_line(spark, tmp_path, text_folder):
     job = ItemLoad(spark, f"{tmp_path}/job", strict=True)
     with pytest.raises(StreamingQueryException, match="not an integer: 'oops'"):
-        job.catch_up(stream_item_lines(spark, text_folder))
+        job.catch_up(stream_item_lines(spark, text_folder, files_per_batch=1))
     assert job.result().count() == 8
 
 
@@ -168,5 +206,5 @@ def test_a_backfill_reads_no_further_once_every_port_has_its_items(spark, tmp_pa
     lengths = constant_table(spark, "port long, n long", [(0, 10), (1, 30)])
     job = FrequentItemsComparison(spark, f"{tmp_path}/job", lengths, ACCURACY)
     job.backfill(constant_table(spark, SCHEMAS["item_lines"], lines), "line_id", batches=3)
-    assert job.load.items.version == 0
+    assert job.progress.version == 0
     assert tuples(job.counts.read().groupBy("port").sum("freq")) == [(0, 10), (1, 30)]

@@ -7,7 +7,7 @@ from outskirts.functions.parsing import MalformedLineError
 from outskirts.jobs.outlier_reports import run_outlier_report, run_radius_outlier_report
 from outskirts.operators.neighbors import neighbor_counts
 from outskirts.operators.outliers import most_isolated, outlier_totals
-from outskirts.sources.tables import Table
+from outskirts.sources.files import exists
 from tests.support import point_frame, tuples
 
 # The example's points, in file order.
@@ -78,8 +78,8 @@ def test_outlier_report(spark, text_file, output, partitions):
         ("sure", 1, 7),
         ("uncertain", 1, 4),
     ]
-    assert tuples(Table(spark, f"{output}/report").read()) == tuples(report)
-    quarantine = Table(spark, f"{output}/quarantine").read()
+    assert tuples(spark.read.parquet(f"{output}/report")) == tuples(report)
+    quarantine = spark.read.parquet(f"{output}/quarantine")
     assert tuples(quarantine, "status", "line") == [("blank", ""), ("fields", "1,2,3"), ("number", "x,y")]
 
 
@@ -113,7 +113,7 @@ def test_no_points_is_said_clearly(spark, text_file, output, caplog):
 def test_strict_mode_fails_on_a_malformed_line(spark, text_file, output, line):
     with pytest.raises(MalformedLineError, match="not a point"):
         run_outlier_report(spark, text_file([line, *LINES]), 1.0, 3, 2, 1, output=output, strict=True)
-    assert Table(spark, f"{output}/report").version == -1
+    assert not exists(spark, f"{output}/report")
 
 
 @pytest.mark.parametrize(
