@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.functions.sql import aggregate
-from outskirts.llm.joins import join, store
+from outskirts.operators.joins import lookup, store
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -36,5 +36,5 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     if not repeated.count:
         return docs
     packed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("row"))
-    chosen = aggregate(join(packed, repeated, ["doc_id"], "left_semi"), ["doc_id"], "max_by(row, text) AS row")
-    return join(packed, repeated, ["doc_id"], "left_anti").select("row.*").union(chosen.select("row.*"))
+    chosen = aggregate(lookup(packed, repeated, ["doc_id"], "left_semi"), ["doc_id"], "max_by(row, text) AS row")
+    return lookup(packed, repeated, ["doc_id"], "left_anti").select("row.*").union(chosen.select("row.*"))

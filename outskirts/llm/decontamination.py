@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from outskirts.arguments import require_count, require_share
 from outskirts.functions.sql import aggregate, extend, over, stack
 from outskirts.llm.expressions import all_matches, ascii_lower, covered_length, let, or_empty
-from outskirts.llm.joins import Measured, join, measure, store
+from outskirts.operators.joins import Measured, lookup, measure, store
 from outskirts.sources.scratch import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -41,7 +41,7 @@ def benchmark_overlap(
     """
     found, owners = _search(docs, benchmark, window_words, containment)
     phrases = found.selectExpr(*_DOCUMENT, "explode(phrases) AS phrase")
-    items = join(phrases, owners, ["phrase"], spread="doc_id, text_hash").drop("phrase")
+    items = lookup(phrases, owners, ["phrase"], spread="doc_id, text_hash").drop("phrase")
     overlaps = aggregate(
         stack(found.drop("phrases"), items),
         _DOCUMENT,
@@ -49,7 +49,7 @@ def benchmark_overlap(
         "sort_array(collect_set(item_id)) AS item_ids",
     )
     n_words = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
-    rows = join(_identified(docs, n_words.alias("n_words")), store(overlaps), _DOCUMENT, "left", null_safe=True)
+    rows = lookup(_identified(docs, n_words.alias("n_words")), store(overlaps), _DOCUMENT, "left", null_safe=True)
     rows = extend(rows, spans="nvl(spans, array())", item_ids="nvl(item_ids, array())")
     return rows.select("doc_id", "n_words", covered_length(F.col("spans")).alias("n_hit"), "spans", "item_ids")
 
@@ -60,7 +60,7 @@ def drop_contaminated(
     """The rows, with all their columns, in which `benchmark_overlap` finds no window."""
     found, _ = _search(docs, benchmark, window_words, containment)
     rows = _identified(docs, F.struct("*").alias("row"))
-    return join(rows, measure(found.select(*_DOCUMENT)), _DOCUMENT, "left_anti", null_safe=True).select("row.*")
+    return lookup(rows, measure(found.select(*_DOCUMENT)), _DOCUMENT, "left_anti", null_safe=True).select("row.*")
 
 
 def _identified(docs: DataFrame, *columns: Column) -> DataFrame:
@@ -128,10 +128,10 @@ def _prefixes(windows: DataFrame, widths: list[int], places: DataFrame, containm
     own_places = places.where(f"position < {SEGMENT_WORDS}").select("shingle")
     wanted = store(members.select("shingle").distinct())
     if wanted.is_small:
-        counts = join(own_places, wanted, ["shingle"], "left_semi").groupBy("shingle").count()
+        counts = lookup(own_places, wanted, ["shingle"], "left_semi").groupBy("shingle").count()
     else:
-        counts = join(own_places.groupBy("shingle").count(), wanted, ["shingle"], "left_semi")
-    counted = join(members, store(counts), ["shingle"], "left", spread="phrase")
+        counts = lookup(own_places.groupBy("shingle").count(), wanted, ["shingle"], "left_semi")
+    counted = lookup(members, store(counts), ["shingle"], "left", spread="phrase")
     ranked = extend(counted, place=f"row_number() {over(['phrase'], 'count NULLS FIRST, offset')}")
     # A shingle that no document has takes up its place in the prefix, but need not be searched for.
     prefixes = ranked.where("place <= shingles - needed + 1 AND count IS NOT NULL")
@@ -142,11 +142,11 @@ def _occurrences(segments: DataFrame, places: DataFrame, prefixes: Measured, win
     """`(doc_id, text_hash, phrase, span)` for every occurrence of a window, possibly repeated."""
     # With the prefixes at hand a segment is verified where it lies. Otherwise its words are fetched afterwards.
     probes = places if prefixes.is_small else places.drop("words")
-    joined = extend(join(probes, prefixes, ["shingle"], spread=_PLACE), start="position - offset")
+    joined = extend(lookup(probes, prefixes, ["shingle"], spread=_PLACE), start="position - offset")
     candidates = joined.where(f"start >= 0 AND start < {SEGMENT_WORDS} AND start + size(window) <= room")
     if not prefixes.is_small:
         distinct = candidates.select(*_DOCUMENT, "base", "start", "phrase", "window", "width", "needed").distinct()
-        candidates = join(segments, store(distinct), [*_DOCUMENT, "base"], null_safe=True)
+        candidates = lookup(segments, store(distinct), [*_DOCUMENT, "base"], null_safe=True)
 
     def in_place(offset: int) -> str:
         same = (f"get(words, start + {at}) = get(window, {at})" for at in range(offset, offset + SHINGLE_WORDS))

@@ -20,10 +20,10 @@ from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.kernels.batches import arrays, records
 from outskirts.llm.corpus import one_row_per_id
 from outskirts.llm.jaccard_tiles import Similarity, screened_sets, size_banded_tiles
-from outskirts.llm.joins import Measured, join, store
 from outskirts.llm.shingles import shingle_sets, spanning_links
 from outskirts.llm.words import text_function
 from outskirts.operators.components import collapse, merge_parts
+from outskirts.operators.joins import Measured, lookup, store
 from outskirts.sources.scratch import materialize
 
 # A larger tile is cut into parts, and a task compares at most two parts.
@@ -46,7 +46,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     and a null component. Other columns are ignored, and an empty table gives an empty one.
     """
     sizes, moved = _components(one_row_per_id(docs.select("doc_id", "text")), shingle_words, threshold)
-    labelled = join(sizes, moved, ["doc_id"], "left")
+    labelled = lookup(sizes, moved, ["doc_id"], "left")
     return labelled.selectExpr("doc_id", "size AS n_shingles", "nvl(component, doc_id) AS component_id")
 
 
@@ -57,7 +57,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """
     docs = one_row_per_id(docs)
     _, moved = _components(docs.select("doc_id", "text"), shingle_words, threshold)
-    return join(docs.select("doc_id", F.struct("*").alias("row")), moved, ["doc_id"], "left_anti").select("row.*")
+    return lookup(docs.select("doc_id", F.struct("*").alias("row")), moved, ["doc_id"], "left_anti").select("row.*")
 
 
 def _components(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[DataFrame, Measured]:
@@ -71,13 +71,13 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[
     copies = _copies(linkable)
 
     def originals(rows: DataFrame) -> DataFrame:
-        return join(rows.where("doc_id IS NOT NULL"), copies, ["doc_id"], "left_anti")
+        return lookup(rows.where("doc_id IS NOT NULL"), copies, ["doc_id"], "left_anti")
 
     sets = screened_sets(originals(docs), originals(linkable.select("doc_id", "size")), similarity)
     groups = _connect(size_banded_tiles(sets, similarity.threshold), sets, similarity.threshold)
     names = store(aggregate(groups.rows, ["group"], "min(doc_id) AS component"))
-    linked = store(join(groups.rows, names, ["group"], spread="doc_id").selectExpr("doc_id AS original", "component"))
-    followers = join(copies.rows, linked, ["original"], "left", spread="doc_id")
+    linked = store(lookup(groups.rows, names, ["group"], spread="doc_id").selectExpr("doc_id AS original", "component"))
+    followers = lookup(copies.rows, linked, ["original"], "left", spread="doc_id")
     moved = stack(
         linked.rows.where("original != component").selectExpr("original AS doc_id", "component"),
         followers.selectExpr("doc_id", "nvl(component, original) AS component"),
@@ -100,7 +100,7 @@ def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
 def _copies(prints: DataFrame) -> Measured:
     """`(doc_id, original)` for the documents whose set is also that of a smaller id."""
     classes = aggregate(prints, ["high", "low"], "min(doc_id) AS original", "count(*) AS members")
-    members = join(prints, store(classes.where("members > 1").drop("members")), ["high", "low"], spread="doc_id")
+    members = lookup(prints, store(classes.where("members > 1").drop("members")), ["high", "low"], spread="doc_id")
     return store(members.where("doc_id != original").select("doc_id", "original"))
 
 
@@ -117,7 +117,7 @@ def _connect(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> Measured
     large one anew joins its parts at linear cost. Whatever is still apart is compared crosswise.
     """
     layout = store(aggregate(tiles, ["tile"], f"{_parts()} AS parts"))
-    tiles = join(tiles, layout, ["tile"], spread="doc_id")
+    tiles = lookup(tiles, layout, ["tile"], spread="doc_id")
     links = _compare(_dealt(extend(tiles, group="doc_id"), 0), sets, threshold)
     groups = _groups(links)
     split_parts = layout.rows.where("parts > 1").agg(F.sum("parts")).first()[0]
@@ -126,7 +126,7 @@ def _connect(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> Measured
 
     cells_before = math.inf
     for deal in count(1):
-        members = extend(join(tiles.where("parts > 1"), groups, ["doc_id"], "left"), group="nvl(group, doc_id)")
+        members = extend(lookup(tiles.where("parts > 1"), groups, ["doc_id"], "left"), group="nvl(group, doc_id)")
         crosswise, cells = _crosswise(members)
         if not cells:
             return groups
@@ -150,7 +150,7 @@ def _crosswise(members: DataFrame) -> tuple[DataFrame, int]:
     """
     sizes = aggregate(members, ["tile", "group"], "count(*) AS members")
     cores = aggregate(sizes, ["tile"], "max(struct(members, group)).group AS core", "count(*) AS groups")
-    members = join(members, store(cores.where("groups > 1").drop("groups")), ["tile"], spread="doc_id")
+    members = lookup(members, store(cores.where("groups > 1").drop("groups")), ["tile"], spread="doc_id")
     roles = """inline(array(
         (0, true, host AND group != core), (0, false, true),
         (1, true, host AND group = core), (1, false, NOT host AND group != core)
@@ -158,7 +158,7 @@ def _crosswise(members: DataFrame) -> tuple[DataFrame, int]:
     players = materialize(members.selectExpr("tile", "doc_id", "size", "group", roles).where("plays"))
     grids = aggregate(players, ["tile", "grid"], f"{_parts('probe')} AS height", f"{_parts('NOT probe')} AS width")
     grids = store(grids.where("height > 0 AND width > 0"))
-    placed = join(players, grids, ["tile", "grid"], spread="doc_id").selectExpr(
+    placed = lookup(players, grids, ["tile", "grid"], spread="doc_id").selectExpr(
         "*",
         "pmod(xxhash64(doc_id), if(probe, height, width)) AS own",
         "explode(sequence(0L, if(probe, width, height) - 1)) AS other",
@@ -179,7 +179,7 @@ def _compare(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
 
     keys = cells.schema["cell"].dataType.names
     members = store(cells.select("cell.*", "doc_id", "group", "probe", "target"))
-    filled = join(sets.drop("size"), members, ["doc_id"])
+    filled = lookup(sets.drop("size"), members, ["doc_id"])
     return materialize(filled.groupBy(*keys).applyInArrow(compare, "a long, b long"))
 
 

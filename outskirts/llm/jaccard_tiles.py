@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.sql import aggregate, extend, literal, over
 from outskirts.kernels.batches import lists
-from outskirts.llm.joins import join, measure, store
 from outskirts.llm.shingles import shingle_sets
 from outskirts.llm.words import text_function
-from outskirts.operators.joins import salted_join
+from outskirts.operators.joins import lookup, measure, salted_join, store
 from outskirts.sources.scratch import materialize
 
 # Shingles of at most this many documents count as equally rare, which keeps the table of ranks small.
@@ -69,7 +68,7 @@ def screened_sets(docs: DataFrame, sizes: DataFrame, similarity: Similarity) ->
     unshared = aggregate(_holders(postings).where("holders = 1"), ["doc_id"], "count(*) AS unshared")
     needed = _share(_share("size", similarity.threshold), margin)
     hopeful = sizes.join(unshared, "doc_id", "left").where(f"{_share('size', head)} - nvl(unshared, 0) >= {needed}")
-    texts = join(docs, store(hopeful.select("doc_id", "size")), ["doc_id"])
+    texts = lookup(docs, store(hopeful.select("doc_id", "size")), ["doc_id"])
     return materialize(texts.select("doc_id", "size", _lowest_shingles(similarity.width, Fraction(1)).alias("shingles")))
 
 
@@ -87,8 +86,8 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     common = measure(census.where("shingle IS NOT NULL").selectExpr("shingle", "total AS holders"))
 
     may_lack = f"size - {_share('size', threshold)}"
-    hopeful = join(sets, unshared, ["doc_id"], "left").where(f"nvl(unshared, 0) <= {may_lack}")
-    counted = join(postings(hopeful), common, ["shingle"], "left", spread="doc_id")
+    hopeful = lookup(sets, unshared, ["doc_id"], "left").where(f"nvl(unshared, 0) <= {may_lack}")
+    counted = lookup(postings(hopeful), common, ["shingle"], "left", spread="doc_id")
     ranked = extend(counted, place=f"row_number() {over(['doc_id'], 'holders NULLS FIRST, shingle')}")
     return materialize(ranked.where(f"place <= {may_lack} + 1").drop("holders"))
 

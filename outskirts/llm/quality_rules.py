@@ -16,7 +16,7 @@ from outskirts.functions.draws import DEFAULT_SEED, draw
 from outskirts.functions.sql import aggregate, each, extend, literal, over
 from outskirts.llm.corpus import quality_labels
 from outskirts.llm.expressions import all_matches, covered_length, let, or_empty
-from outskirts.llm.joins import join, store
+from outskirts.operators.joins import lookup, store
 from outskirts.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -138,7 +138,7 @@ def calibrate(
     proposals = store(_proposals(labelled.where(proposes)))
     strata = proposals.count // len(PRICES)
 
-    trials = join(labelled.where(f"NOT {proposes}"), proposals, ["stratum"], spread="doc_id")
+    trials = lookup(labelled.where(f"NOT {proposes}"), proposals, ["stratum"], spread="doc_id")
     outcomes = aggregate(
         extend(trials, rejected=f"size({_BROKEN_RULES}) > 0"),
         ["stratum", "price"],
@@ -151,7 +151,7 @@ def calibrate(
     adjusted = extend(tested, p_value=f"{strata} * max(p_value) {over(['stratum'], 'price DESC')}")
     proven = adjusted.where(f"p_value <= {literal(error_probability)}")
     best = extend(proven, place=f"row_number() {over(['stratum'], 'bad_rejected - good_rejected DESC, price DESC')}")
-    chosen = join(best.where("place = 1"), proposals, ["stratum", "price"])
+    chosen = lookup(best.where("place = 1"), proposals, ["stratum", "price"])
     return chosen.select("stratum", "cutoffs", "good", "good_rejected", "bad", "bad_rejected", "p_value")
 
 
@@ -191,6 +191,6 @@ def apply_cutoffs(statistics: DataFrame, cutoffs: DataFrame, by: Sequence[str] =
     """
     others = statistics.drop("broken_rules", "kept")
     packed = others.select(F.struct("*").alias("row"), _stratum(by), F.expr(_SIGNALS).alias("signals"))
-    matched = join(packed, store(cutoffs.select("stratum", "cutoffs")), ["stratum"], "left", spread="row.doc_id")
+    matched = lookup(packed, store(cutoffs.select("stratum", "cutoffs")), ["stratum"], "left", spread="row.doc_id")
     judged = matched.selectExpr("row.*", f"{_BROKEN_RULES} AS broken_rules")
     return extend(judged, kept="NOT base_failed AND size(broken_rules) = 0")

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from outskirts.arguments import require_count
 from outskirts.functions.sql import aggregate, extend
-from outskirts.llm.joins import join, store
 from outskirts.llm.task_files import open_file, publish, spread_files
 from outskirts.llm.warc_format import DamagedRecord, encode_record, read_records
+from outskirts.operators.joins import lookup, store
 from outskirts.sources.files import exists, qualified_uri
 
 RECORDS = (
@@ -74,7 +74,7 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     large = payloads.where(f"payload_bytes >= {int(min_revisit_bytes)}")
     classes = aggregate(large, ["content"], "max(page_id) AS response", "count(*) AS pages")
     repeated = store(classes.where("pages > 1").drop("pages"))
-    matched = join(payloads, repeated, ["content"], "left", spread="page_id, url")
+    matched = lookup(payloads, repeated, ["content"], "left", spread="page_id, url")
     return extend(matched, refers_to="nullif(response, page_id)").selectExpr(
         "page_id",
         "url",

@@ -25,5 +25,5 @@ def tokenizer_path(request):
 @pytest.fixture
 def no_broadcasts(monkeypatch):
     """Take the joins meant for tables that are too large to broadcast."""
-    monkeypatch.setattr("outskirts.llm.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("outskirts.operators.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("outskirts.operators.joins.SHARD_ROWS", 10)
