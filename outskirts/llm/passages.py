@@ -25,7 +25,8 @@ _BYTE_KINDS = (
     rb".",
 )
 _KIND_OF_BYTE = bytes(
-    next(kind for kind, pattern in enumerate(_BYTE_KINDS) if re.fullmatch(pattern, bytes([value]))) for value in range(256)
+    next(kind for kind, pattern in enumerate(_BYTE_KINDS) if re.fullmatch(pattern, bytes([value])))
+    for value in range(256)
 )
 _LENGTH_EDGES = (2, 3, 4, 5, 7, 9, 13, 21)
 _WORD_BUCKETS = 64
@@ -78,4 +79,7 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         *(shares(marks, 2, n_words)[:, 1:] for marks in (stutters, echoes, _repeated(hashes, passage))),
         shares((hashes % _WORD_BUCKETS).astype(np.int64), _WORD_BUCKETS, n_words),
     ]
-    return np.hstack(columns, dtype=np.float32), offsets
+    vectors = np.hstack(columns, dtype=np.float32)
+    # Under a square root, a rare and a common share vary by chance about as much.
+    vectors[:, FORM] **= 0.5
+    return vectors, offsets

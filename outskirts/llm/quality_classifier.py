@@ -41,8 +41,8 @@ class QualityModel:
 
 
 def _standardized(passages: np.ndarray, center: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """A few words prove little, so a short passage is drawn towards the typical one."""
-    return (passages - center) / scale * passages[:, :1]
+    """A few words prove little, so a short passage is drawn a little towards the typical one."""
+    return (passages - center) / scale * passages[:, :1] ** 0.25
 
 
 def fit_quality_model(

@@ -71,7 +71,8 @@ def test_junk_at_the_very_end_of_a_text_counts(spark):
 
 
 def test_odd_labels_are_ignored_and_other_columns_pass_through(spark):
-    docs = constant_table(spark, "doc_id long, text string, score string, good int", [(1, "a", "x", 5)] * 2 + [(2, None, None, 6)])
+    rows = [(1, "a", "x", 5)] * 2 + [(2, None, None, 6)]
+    docs = constant_table(spark, "doc_id long, text string, score string, good int", rows)
     labels = constant_table(spark, "doc_id long, quality int", [(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (None, 0)])
     scored = score_quality(docs, fit_quality_model(docs, labels))
     assert tuples(scored, "good", "score") == [(5, round(2 / 3, 9))] * 2 + [(6, round(2 / 3, 9))]
