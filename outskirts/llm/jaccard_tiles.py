@@ -69,7 +69,8 @@ def screened_sets(docs: DataFrame, sizes: DataFrame, similarity: Similarity) ->
     needed = _share(_share("size", similarity.threshold), margin)
     hopeful = sizes.join(unshared, "doc_id", "left").where(f"{_share('size', head)} - nvl(unshared, 0) >= {needed}")
     texts = lookup(docs, store(hopeful.select("doc_id", "size")), ["doc_id"])
-    return materialize(texts.select("doc_id", "size", _lowest_shingles(similarity.width, Fraction(1)).alias("shingles")))
+    whole_set = _lowest_shingles(similarity.width, Fraction(1))
+    return materialize(texts.select("doc_id", "size", whole_set.alias("shingles")))
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:

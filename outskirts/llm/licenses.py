@@ -86,7 +86,7 @@ class Scanner:
         words = text.translate(_TO_WORDS).split()
         standing = resolve(self._matches(b" ".join([b"", *words, b""]).decode(errors="replace")))
         doubt = math.prod(1 - rule.confidence for rule in dict.fromkeys(match.rule for match in standing))
-        matches = [{"label": rule.label, "kind": rule.kind, "start": start, "end": end} for start, end, rule in standing]
+        matches = [dict(label=rule.label, kind=rule.kind, start=start, end=end) for start, end, rule in standing]
         return {"n_words": len(words), "score": 1.0 - doubt, "matches": matches}
 
 

@@ -45,7 +45,8 @@ def fit_block_classifier(
     def examples(html: str | None) -> bytes:
         graph = BlockGraph(html or "")
         roles = np.array(graph.roles)
-        rows = np.column_stack([graph.features, roles == Role.ARTICLE])[np.isin(roles, (Role.ARTICLE, Role.BOILERPLATE))]
+        marked = np.isin(roles, (Role.ARTICLE, Role.BOILERPLATE))
+        rows = np.column_stack([graph.features, roles == Role.ARTICLE])[marked]
         return rows[:: len(rows) // max_blocks_per_page + 1].tobytes()
 
     drawn = pages.selectExpr(f"{draw('block sample', seed, 'page_id')} AS draw", "html")
@@ -62,7 +63,8 @@ def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     step = np.linalg.inv(features.T @ features / (4 * count) + _PRIOR_STRENGTH * np.eye(len(prior)))
     weights = prior.copy()
     for _ in range(50):
-        weights -= step @ ((sigmoid(features @ weights) - labels) @ features / count + _PRIOR_STRENGTH * (weights - prior))
+        errors = sigmoid(features @ weights) - labels
+        weights -= step @ (errors @ features / count + _PRIOR_STRENGTH * (weights - prior))
     return weights
 
 

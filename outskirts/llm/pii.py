@@ -84,7 +84,12 @@ RECOGNIZERS = (
         _HOST_WORDS,
     ),
     Recognizer(
-        "ssn", _DIGIT, _whole("[0-9]{3}-[0-9]{2}-[0-9]{4}"), checksums.is_social_security_number, 0.6, "ssn|social security"
+        "ssn",
+        _DIGIT,
+        _whole("[0-9]{3}-[0-9]{2}-[0-9]{4}"),
+        checksums.is_social_security_number,
+        0.6,
+        "ssn|social security",
     ),
     Recognizer(
         "local_phone",
@@ -125,7 +130,8 @@ def redact_personal_data(
     a text without spans is unchanged, also a null one.
     """
     text, spans = F.col("text"), _spans(or_empty("text"), recognizers, min_score)
-    return docs.withColumn("text", let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found)).otherwise(text)))
+    masked = let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found)).otherwise(text))
+    return docs.withColumn("text", masked)
 
 
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
@@ -184,5 +190,6 @@ def _masked(text: Column, spans: Column) -> Column:
 
         return F.array_join(F.transform(spans, tag_and_gap), "")
 
-    tail = let(F.encode(text, "UTF-32"), lambda wide: let(running_maxima(spans["end"]), lambda reach: rest(wide, reach)))
+    ends = running_maxima(spans["end"])
+    tail = let(F.encode(text, "UTF-32"), lambda wide: let(ends, lambda reach: rest(wide, reach)))
     return F.concat(F.left(text, spans[0]["start"]), tail)

@@ -30,7 +30,8 @@ _TRAILER_BYTES = struct.calcsize(_TRAILER)
 def split_planes(ids: np.ndarray, plane_bits: int) -> list[bytes]:
     """Transpose 32-bit ids into as many byte or bit planes as the largest of them needs."""
     used_bits = int(ids.max()).bit_length()
-    byte_planes = np.ascontiguousarray(ids.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T[: (used_bits + 7) // 8])
+    columns = ids.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4)
+    byte_planes = np.ascontiguousarray(columns.T[: (used_bits + 7) // 8])
     if plane_bits == 8:
         return [plane.tobytes() for plane in byte_planes]
     return [np.packbits(byte_planes[bit // 8] >> bit % 8 & 1).tobytes() for bit in range(used_bits)]
@@ -72,7 +73,8 @@ class ShardWriter:
         self.documents = np.concatenate(tables)
         yield (table := self._compress(self.documents.tobytes()))
         yield self._compress(np.array(self._chunks, CHUNK).tobytes())
-        yield struct.pack(_TRAILER, self._position, self._position + len(table), self._block_ids, self._plane_bits, MAGIC)
+        index_at = self._position + len(table)
+        yield struct.pack(_TRAILER, self._position, index_at, self._block_ids, self._plane_bits, MAGIC)
 
     def _chunk(self, ids: np.ndarray) -> bytes:
         frames = [self._compress(plane) for plane in split_planes(ids, self._plane_bits)]

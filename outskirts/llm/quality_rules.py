@@ -92,7 +92,8 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated(ordered: Column) -> Column:
         def has_twin(one: Column, i: Column) -> Column:
-            return (one["phrase"] == F.get(ordered, i + 1)["phrase"]) | (one["phrase"] == F.get(ordered, i - 1)["phrase"])
+            before, after = (F.get(ordered, i + step)["phrase"] for step in (-1, 1))
+            return (one["phrase"] == before) | (one["phrase"] == after)
 
         starts = F.filter(ordered, has_twin)["start"]
         return F.transform(starts, lambda start: F.struct(start.alias("start"), (start + 3).alias("end")))
@@ -107,7 +108,8 @@ def binomial_cdf(k: Column, n: Column, rate: float) -> Column:
 
     def add_term(so_far: Column, i: Column) -> Column:
         term, total = so_far["term"] + F.log((n - i + 1) / i) + log_odds, so_far["total"]
-        return F.struct(term.alias("term"), (F.greatest(term, total) + F.log1p(F.exp(-F.abs(term - total)))).alias("total"))
+        both = F.greatest(term, total) + F.log1p(F.exp(-F.abs(term - total)))
+        return F.struct(term.alias("term"), both.alias("total"))
 
     none = n * F.log1p(F.lit(-rate))
     summed = F.aggregate(F.sequence(F.lit(1), k), F.struct(none.alias("term"), none.alias("total")), add_term)
@@ -178,7 +180,8 @@ def _proposals(labelled: DataFrame) -> DataFrame:
     )
     priced = extend(extend(cuts, price=each(PRICES)), gain="caught - price * lost")
     worthwhile = f"cutoff IS NOT NULL AND gain > {literal(MIN_CATCH)} * all_bad"
-    best = aggregate(priced, ["stratum", "price", "rule"], f"max(if({worthwhile}, (gain, cutoff), NULL)).cutoff AS cutoff")
+    most_gain = f"max(if({worthwhile}, (gain, cutoff), NULL))"
+    best = aggregate(priced, ["stratum", "price", "rule"], f"{most_gain}.cutoff AS cutoff")
     cutoffs = "map_from_entries(sort_array(collect_list((rule, cutoff)) FILTER (WHERE cutoff IS NOT NULL)))"
     return aggregate(best, ["stratum", "price"], f"{cutoffs} AS cutoffs")
 

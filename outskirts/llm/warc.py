@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from outskirts.arguments import require_count
 from outskirts.functions.sql import aggregate, extend
+from outskirts.kernels.batches import chunks
 from outskirts.llm.task_files import open_file, publish, spread_files
 from outskirts.llm.warc_format import DamagedRecord, encode_record, read_records
 from outskirts.operators.joins import lookup, store
@@ -56,8 +57,7 @@ def write_archives(
             yield member
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
-        members = (encode_record(row, date, level) for row in rows)
+        members = (encode_record(row, date, level) for rows in chunks(batches, 256) for row in rows.to_pylist())
         for number, first in enumerate(members):
             stem = f"pages-{TaskContext.get().partitionId():05d}-{number:03d}"
             name, size = publish(target, stem, ".warc.gz", until_full(chain([first], members)))

@@ -17,6 +17,7 @@ MAX_RECORD_BYTES = (1 << 31) - 1024
 _GZIP = 31
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -35,7 +36,7 @@ def _record_id(*identity: object) -> str:
 def encode_record(page: dict, date: str, level: int) -> bytes:
     """The gzip member for `page_id, url, payload, payload_bytes, sha1, refers_to`: a revisit if it refers to a page."""
     page_id, refers_to, digest = page["page_id"], page["refers_to"], _base32(page["sha1"])
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % page["payload_bytes"]
+    block = _HTTP_HEADER % page["payload_bytes"]
     if refers_to is None:
         block += page["payload"]
         fields = {"WARC-Type": "response", "WARC-Record-ID": _record_id(page_id, digest)}

@@ -109,7 +109,8 @@ def text_statistics(texts: Texts) -> list[tuple]:
     for doc_id, text in texts.items():
         words, lines = spaced_words(text), [line for line in (text or "").split("\n") if spaced_words(line)]
         seen = Counter(windows(words, 3))
-        repeats = len({at + step for at, window in enumerate(windows(words, 3)) if seen[window] > 1 for step in range(3)})
+        starts = [at for at, window in enumerate(windows(words, 3)) if seen[window] > 1]
+        repeats = len({at + step for at in starts for step in range(3)})
         symbols, failed = len(re.findall("[#*$%&|<>]", text or "")), len(words) < 50 or 2 * repeats > len(words)
         rows.append((doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed))
     return rows

@@ -39,7 +39,8 @@ TEXTS = [
     "a a a a",
     "a b c a b c d\nsame\n \nsame\nsame \n\nsame\r\n#*$%&|<>!",
     "😀 a.b@c.de_f@g.hi, x@y x@y. 1.2.3.4.5.6.7.8 256.1.1.1 000000000000000000001.02.3.255 9.9.9",
-    "\ufeff4111 1111 1111 1111\ufeff 4111-1111-1111-1112, 41111111111111111111111 +1 (555) 010-0199 +12 +4111111111111111",
+    "\ufeff4111 1111 1111 1111\ufeff 4111-1111-1111-1112, 41111111111111111111111 "
+    "+1 (555) 010-0199 +12 +4111111111111111",
     "order 10.0.0.1 +49 30 12345678.9.1.1 30569309025904@example.com +378282246310005",
     "GNU General\nPublic-License; the MIT License, Apache  License 2.0, CC BY cc by-NC, summit license, mit licensed",
     " ".join(BASE),
@@ -73,13 +74,14 @@ PAGES = [
 def odd_corpus() -> dict[str, list[tuple]]:
     """The rows of each table. Ids are out of order, negative and beyond 32 bits."""
     ids = [(number * 37 % 101 - 20) * 2**33 + number for number in range(len(TEXTS))]
+    urls = [None, "http://example.org/é a\r\nb"]
     return {
         "documents": [(i, text, [None, "en"][i % 2], None, None) for i, text in zip(ids, TEXTS)],
         "labels": [(i, None if text is None else int("!!" not in text), None) for i, text in zip(ids, TEXTS)]
         + [(7, 0, 0)],
         "benchmark": [(9, " ".join(ITEM)), (10, " ".join(ITEM[2:13])), (11, "Short item!"), (12, "?"), (13, None)]
         + [(14, "one"), (9, " ".join(ITEM))],
-        "pages": [(5 - number, [None, "http://example.org/é a\r\nb"][number % 2], page) for number, page in enumerate(PAGES)],
+        "pages": [(5 - number, urls[number % 2], page) for number, page in enumerate(PAGES)],
     }
 
 

@@ -24,7 +24,8 @@ def families(seed: int) -> dict[int, str]:
         for _ in range(draw.choice([3, 10, 50])):
             words = list(draw.choice(members))
             at = draw.randrange(len(words) + 1)
-            words[at : at + draw.randrange(len(words) // 4 + 2)] = prose(draw.randrange(5), draw.randrange(len(words) // 4 + 2))
+            cut, added = draw.choices(range(len(words) // 4 + 2), k=2)
+            words[at : at + cut] = prose(draw.randrange(5), added)
             members.append(words)
         texts += map(" ".join, members)
     return dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
@@ -76,5 +77,5 @@ def test_bit_counts_never_underestimate_an_overlap():
 def test_a_tile_is_not_intersected_pair_by_pair(monkeypatch, own, links, intersections):
     compared, overlap, everyone = [], shingles.overlap, np.ones(300, bool)
     monkeypatch.setattr(shingles, "overlap", lambda a, b: compared.append(1) or overlap(a, b))
-    found = list(shingles.spanning_links(random_sets(300, 200, own), np.arange(300), everyone, everyone, Fraction(3, 4)))
-    assert (len(found), len(compared)) == (links, intersections)
+    found = shingles.spanning_links(random_sets(300, 200, own), np.arange(300), everyone, everyone, Fraction(3, 4))
+    assert (len(list(found)), len(compared)) == (links, intersections)

@@ -82,5 +82,6 @@ def test_ordinary_text_runs_no_pattern():
 
 def test_rows_and_other_columns_pass_through(spark):
     docs = constant_table(spark, "text string, licenses int, score int", [("a MIT license", 0, 1)] * 2 + [(None, 0, 2)])
-    scanned = scan_licenses(docs).selectExpr("score", "licenses.n_words", "licenses.matches.start", "licenses.matches.end")
-    assert tuples(scanned) == [(1, 3, [1, 1], [3, 3])] * 2 + [(2, 0, [], [])]
+    scanned = scan_licenses(docs).selectExpr("score AS own", "licenses.*")
+    found = tuples(scanned.select("own", "n_words", "matches.start", "matches.end"))
+    assert found == [(1, 3, [1, 1], [3, 3])] * 2 + [(2, 0, [], [])]

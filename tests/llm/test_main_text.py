@@ -26,8 +26,10 @@ LAYOUTS = [
     f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>© 2025 Example. All rights reserved.</div>",
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Privacy policy</table>",
     f'<body class="has-sidebar"><form><nav>{LINKS}</nav><main>{STORY}</main></form>',
-    f"<article><header><h1>Flood</h1></header><p>{FIRST}<div class=ad>{ASIDE}</div><p>So.<p>{SECOND}<p hidden>No</article>",
-    f"<title>No</title><style>p{{}}</style><script>a='<p>No</p>'</SCRIPT><!-- <p>No --><svg><text>No</svg>{STORY}<!-- <p>",
+    f"<article><header><h1>Flood</h1></header><p>{FIRST}<div class=ad>{ASIDE}</div>"
+    f"<p>So.<p>{SECOND}<p hidden>No</article>",
+    f"<title>No</title><style>p{{}}</style><script>a='<p>No</p>'</SCRIPT>"
+    f"<!-- <p>No --><svg><text>No</svg>{STORY}<!-- <p>",
 ]
 
 

@@ -33,7 +33,8 @@ def test_each_stratum_gets_cutoffs_that_keep_its_risk_or_none(spark):
     )
     symbols = """CASE WHEN lang = 'mixed' THEN 300 * if(quality = 1, luck * luck, sqrt(luck))
                       ELSE if(lang <=> 'code', 300, 0) + 100 * luck + 150 * (1 - quality) END"""
-    constants = dict(n_words=200, word_chars=1000, n_capitals=0, n_letters=500, n_lines=1, n_dup_lines=0, n_repeat_words=0)
+    constants = dict(n_words=200, word_chars=1000, n_letters=500, n_lines=1)
+    constants |= dict(n_capitals=0, n_dup_lines=0, n_repeat_words=0)
     statistics = extend(population, n_symbols=f"bigint({symbols})", base_failed="false", kept="'old'", **constants)
     cutoffs = calibrate(statistics, population.where("doc_id < 9000"))
     proven = cutoffs.toArrow()
@@ -50,6 +51,7 @@ def test_each_stratum_gets_cutoffs_that_keep_its_risk_or_none(spark):
 
 
 def test_statistics_replace_their_own_columns_only(spark):
-    docs = constant_table(spark, "text string, n_words string, row int", [("Ab, é\nAb, é", "x", 1)] * 2 + [(None, "x", 2)])
+    rows = [("Ab, é\nAb, é", "x", 1)] * 2 + [(None, "x", 2)]
+    docs = constant_table(spark, "text string, n_words string, row int", rows)
     counted = tuples(text_statistics(docs), "row", "n_words", "n_capitals", "n_letters", "n_lines", "base_failed")
     assert counted == [(1, 4, 2, 6, 2, True)] * 2 + [(2, 0, 0, 0, 0, True)]

@@ -51,7 +51,8 @@ def test_damage_is_noticed_in_its_own_chunk_only():
 
 
 def test_documents_lie_in_id_order_across_files(spark, tmp_path):
-    rows = [(n * 7 % 40, "ab" * (n % 5), "x") for n in range(40)] + [(None, "é", "x"), (50, None, "x")] + [(51, "z", "x")] * 2
+    rows = [(n * 7 % 40, "ab" * (n % 5), "x") for n in range(40)]
+    rows += [(None, "é", "x"), (50, None, "x")] + [(51, "z", "x")] * 2
     docs = constant_table(spark, "doc_id long, text string, start string", rows)
 
     def code_points(texts):

@@ -39,7 +39,7 @@ def test_members_are_found_wherever_a_buffer_ends(monkeypatch, buffer):
     ("alter", "error"),
     [
         (lambda record: record.replace(b"hello", b"jello"), "warc-block-digest does not match"),
-        (lambda record: record.replace(b"hello", b"jello").replace(b"WARC-Block", b"X"), "payload-digest does not match"),
+        (lambda record: record.replace(b"hello", b"jello").replace(b"WARC-Block", b"X"), "payload-digest does not"),
         (lambda record: record.replace(b"hello", b"hello!"), "does not end where"),
         (lambda record: record[:-1], "does not end where"),
         (lambda record: record * 2, "does not end where"),
