@@ -34,7 +34,8 @@ def _radius_outliers(spark: SparkSession, given: argparse.Namespace) -> DataFram
 def _frequent_items(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     accuracy = Accuracy(given.phi, given.epsilon, given.delta)
     require_count(n=given.n)
-    n = constant_table(spark, "port long, n long", {(port, given.n) for port in given.ports}) if given.ports else given.n
+    listed = {(port, given.n) for port in given.ports or ()}
+    n = constant_table(spark, "port long, n long", listed) if listed else given.n
     job = FrequentItemsComparison(spark, given.output, n, accuracy, given.strict, given.seed)
     lines = stream_item_lines(spark, given.source, given.format)
     if given.available_now:

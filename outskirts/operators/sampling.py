@@ -101,7 +101,8 @@ def sticky_table(
     admitted = extend(admissions(arrivals, by, seed), threshold=REPORTING_THRESHOLD, admit_seq="seq")
     admitted = pin_stored(stack(admitted, *carried).selectExpr(*entry, "admit_seq"))
     entries = aggregate(admitted.coalesce(1) if admitted.isLocal() else admitted, entry, "min(admit_seq) AS admit_seq")
-    arrivals, item, in_time = arrivals.selectExpr(*by, "item", "seq", "1L AS est_freq"), [*by, "item"], "seq >= admit_seq"
+    item, in_time = [*by, "item"], "seq >= admit_seq"
+    arrivals = arrivals.selectExpr(*item, "seq", "1L AS est_freq")
     if admitted.isLocal():
         counted = broadcast_join(arrivals, entries, item, condition=in_time)
     else:

@@ -55,7 +55,8 @@ def _judge_each(places: DataFrame, page: Sequence[Row], settings: DataFrame) ->
     locations that some `m` leaves uncertain are measured.
     """
     repeated = extend(places, d=each(d for d, _, _ in page))
-    cells = materialize(neighborhoods(aggregate(with_cell(repeated, "d"), ["d", "i", "j"], "sum(weight) AS size"), ["d"]))
+    sizes = aggregate(with_cell(repeated, "d"), ["d", "i", "j"], "sum(weight) AS size")
+    cells = materialize(neighborhoods(sizes, ["d"]))
     undecided = cells.where(" OR ".join(f"d = {literal(d)} AND n7 > {low} AND n3 <= {high}" for d, low, high in page))
     probes = probes_in_cells(repeated.withColumnRenamed("weight", "points"), undecided.drop("n3"), "d", ["d"])
     measured = aggregate(near(repeated, probes, "d", ["d"]), ["d", "probe_id", "points", "n7"], "sum(weight) AS close")

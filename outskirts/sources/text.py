@@ -39,7 +39,8 @@ def number_lines(lines: DataFrame, by: Sequence[str], first: int = 1) -> DataFra
     lines = materialize(lines)
     splits = aggregate(lines, [*by, "split"], "min(line_id) AS first_id", "count(*) AS lines")
     shifts = splits.selectExpr("split", f"{first}L + sum(lines) {over(by, 'split')} - lines - first_id AS _shift")
-    return extend(lookup(lines, shifts, ["split"], spread="line_id"), line_id="line_id + _shift").drop("split", "_shift")
+    shifted = lookup(lines, shifts, ["split"], spread="line_id")
+    return extend(shifted, line_id="line_id + _shift").drop("split", "_shift")
 
 
 def stream_item_lines(

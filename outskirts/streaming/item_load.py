@@ -78,7 +78,7 @@ class LineJob(StreamJob):
 
 
 class ItemLoad(LineJob):
-    """Appends `(line_id, port, batch_time, item, position)` for each item. A port's positions run from 0 without gaps."""
+    """Appends `(line_id, port, batch_time, item, position)` for each item. A port's positions are 0, 1, 2 and on."""
 
     def __init__(self, spark: SparkSession, path: str, strict: bool = False):
         super().__init__(spark, path, strict)

@@ -44,7 +44,8 @@ class KnownLengths:
 
     def reached_by(self, seen: DataFrame) -> bool:
         """Whether the counts `(port, seen)` show that every listed port, or else every port so far, has its `n`."""
-        ports = annotate(self._n, seen, PORT, spread="port") if isinstance(self._n, DataFrame) else self.attach(seen, "port")
+        listed = isinstance(self._n, DataFrame)
+        ports = annotate(self._n, seen, PORT, spread="port") if listed else extend(seen, n=self._n)
         return not ports.isEmpty() and ports.where("nvl(seen, 0) < n").isEmpty()
 
 

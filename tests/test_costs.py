@@ -56,9 +56,11 @@ def test_a_one_row_batch_reads_little_of_a_large_state(spark, tmp_path, kind, ar
 
 def test_a_one_row_change_log_reads_little_of_any_stored_table(spark, tmp_path):
     points = PointStore(spark, f"{tmp_path}/store").load(lattice(spark, 0, ROWS))
-    grid, listed = StoredGrid(spark, f"{tmp_path}/grid", points, 1.0), StoredOutliers(spark, f"{tmp_path}/list", points, 1.0, 1)
+    grid = StoredGrid(spark, f"{tmp_path}/grid", points, 1.0)
+    listed = StoredOutliers(spark, f"{tmp_path}/list", points, 1.0, 1)
+    change = constant_table(spark, SCHEMAS["point_changes"], [(1, 50_123, False, 0.1, 0.0, datetime(2025, 1, 1))])
     with work_done(spark) as work:
-        points.merge(constant_table(spark, SCHEMAS["point_changes"], [(1, 50_123, False, 0.1, 0.0, datetime(2025, 1, 1))]))
+        points.merge(change)
         cells, outliers = tuples(grid.refresh(), "old_size", "new_size"), tuples(listed.refresh())
     assert cells == [(1, 0), (1, 2)] and outliers == [(0, "outlier", "inlier"), (50_123, "outlier", "inlier")]
     assert 0 < work["read"] < ROWS / 5 and work["shuffled"] < ROWS / 100

@@ -197,7 +197,8 @@ def test_counter_summaries_never_overcount_and_barely_undercount(run, data_dir,
 def test_counters_report_by_their_threshold_and_miss_no_frequent_item(run, data_dir, counts):
     rows = tuples(run(streams.stream_counter_summary, data_dir))
     assert all(reported == (est_freq >= math.floor((PHI - 0.002) * n)) for _, _, n, est_freq, reported in rows)
-    frequent = {(port, item) for port, c in counts.items() for item, freq in c.most_common(20) if freq >= PHI * c.total()}
+    needed = {port: PHI * tally.total() for port, tally in counts.items()}
+    frequent = {(port, item) for port, tally in counts.items() for item in tally if tally[item] >= needed[port]}
     assert frequent and frequent <= {row[:2] for row in rows if row[-1]} < {row[:2] for row in rows}
 
 

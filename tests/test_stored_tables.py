@@ -84,8 +84,8 @@ def test_every_line_lands_once_when_files_are_offered_again_grow_or_a_load_stops
     def load(split_bytes=1000):
         session = spark.newSession()
         session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-        job = PointFileLoad(session, str(tmp_path / "loaded"))
-        job.load(read_lines(session, str(inbox)))
+        job = PointFileLoad(spark, str(tmp_path / "loaded"))
+        job.load(spark.createDataFrame(read_lines(session, str(inbox)).toArrow()))
         return tuples(job.outcomes().selectExpr("right(file_name, 5)", "line_id", "x"))
 
     with stopped_at("quarantine"):

@@ -140,10 +140,10 @@ def test_batches_after_the_last_wanted_item_are_not_even_parsed(spark, tmp_path,
 def test_one_batch_takes_many_files_in_order_of_time_then_name(spark, tmp_path):
     (folder := tmp_path / "lines").mkdir()
     for name, first, modified in [("c", 0, 1000), ("a", 20, 2000), ("b", 40, 2000)]:
-        (folder / name).write_text("\n".join(map(str, range(first, first + 20))))
+        (folder / name).write_text("\n".join(f"{item:500}" for item in range(first, first + 20)))
         os.utime(folder / name, (modified, modified))
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 25)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4_000)
     job = ItemLoad(session, f"{tmp_path}/job").catch_up(stream_item_lines(session, str(folder)))
     assert job.items.version == 0 and tuples(job.result(), "position", "item") == [(n, n) for n in range(60)]
 
@@ -162,9 +162,10 @@ def test_a_port_that_starts_in_a_later_batch_is_reported(spark, tmp_path, delive
 
 @pytest.mark.parametrize(("options", "ports"), [("--available-now", {1, 2}), ("--ports 1", {1})])
 def test_command_line_follows_late_ports_unless_they_are_listed(spark, tmp_path, deliver, options, ports):
+    command = f"frequent-items 3 0.5 0.1 0.1 {tmp_path}/inbox --format parquet --output {tmp_path}/job {options}"
     for port in (1, 2):
         deliver("item_lines", lines_of(port))
-        main(f"frequent-items 3 0.5 0.1 0.1 {tmp_path}/inbox --format parquet --output {tmp_path}/job {options}".split())
+        main(command.split())
     assert {port for (port,) in tuples(spark.read.parquet(f"{tmp_path}/job/report"), "port")} == ports
 
 
