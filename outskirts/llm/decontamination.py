@@ -3,6 +3,9 @@
 A window of a benchmark item is a set of word shingles, each at its offset. A stretch of a document
 that holds enough of them must hold one of the rarest few, so only those are joined. The offset of a
 joined shingle fixes the one stretch that can match, which is then compared word by word.
+
+The corpus is split into words once, to note where benchmark shingles occur. Those places give both
+the rarities and the candidates, and only documents with a candidate are split again.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,17 +14,18 @@ from pyspark.sql import functions as F
 from outskirts.arguments import require_count, require_share
 from outskirts.functions.sql import aggregate, extend, over, stack
 from outskirts.llm.expressions import all_matches, ascii_lower, covered_length, let, or_empty
-from outskirts.operators.joins import Measured, lookup, measure, store
+from outskirts.operators.joins import Measured, broadcast_join, lookup, measure, store
 from outskirts.sources.scratch import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-SHINGLE_WORDS = 3
-# Documents are searched in overlapping segments, so that no joined row carries a whole text.
+SHINGLE_WORDS = 4
+# Documents are searched in overlapping segments, so that no exploded or joined row carries a whole text.
 SEGMENT_WORDS = 256
 
+_WORD = r"[a-z\x80-\x{10FFFF}0-9]+"
+# The most 64-bit words in the Bloom filter of the benchmark's shingles, which is broadcast.
+_FILTER_SLOTS = 1 << 21
 # Rows with the same id and text have the same result, so this stands for a row even if ids repeat.
 _DOCUMENT = ["doc_id", "text_hash"]
-_PLACE = "doc_id, text_hash, base, position"
 
 
 def benchmark_overlap(
@@ -39,18 +43,18 @@ def benchmark_overlap(
     an id are each judged by their own text. An item id is listed once; an item without one hits
     words but is not listed. An empty benchmark hits nothing. Other columns are ignored.
     """
-    found, owners = _search(docs, benchmark, window_words, containment)
-    phrases = found.selectExpr(*_DOCUMENT, "explode(phrases) AS phrase")
-    items = lookup(phrases, owners, ["phrase"], spread="doc_id, text_hash").drop("phrase")
+    search = _Search(docs, benchmark, window_words, containment)
+    phrases = search.found.selectExpr(*_DOCUMENT, "explode(phrases) AS phrase")
+    items = lookup(phrases, measure(search.owners), ["phrase"], spread="doc_id, text_hash").drop("phrase")
     overlaps = aggregate(
-        stack(found.drop("phrases"), items),
+        stack(search.found.drop("phrases"), items),
         _DOCUMENT,
         "any_value(spans, true) AS spans",
         "sort_array(collect_set(item_id)) AS item_ids",
     )
-    n_words = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
-    rows = lookup(_identified(docs, n_words.alias("n_words")), store(overlaps), _DOCUMENT, "left", null_safe=True)
-    rows = extend(rows, spans="nvl(spans, array())", item_ids="nvl(item_ids, array())")
+    lengths = search.places.where("n_words IS NOT NULL")
+    rows = lookup(lengths, store(overlaps), _DOCUMENT, "left", null_safe=True)
+    rows = extend(rows, n_words="bigint(n_words)", spans="nvl(spans, array())", item_ids="nvl(item_ids, array())")
     return rows.select("doc_id", "n_words", covered_length(F.col("spans")).alias("n_hit"), "spans", "item_ids")
 
 
@@ -58,17 +62,17 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, containment: float = 1.0
 ) -> DataFrame:
     """The rows, with all their columns, in which `benchmark_overlap` finds no window."""
-    found, _ = _search(docs, benchmark, window_words, containment)
+    found = measure(_Search(docs, benchmark, window_words, containment).found.select(*_DOCUMENT))
     rows = _identified(docs, F.struct("*").alias("row"))
-    return lookup(rows, measure(found.select(*_DOCUMENT)), _DOCUMENT, "left_anti", null_safe=True).select("row.*")
+    return lookup(rows, found, _DOCUMENT, "left_anti", null_safe=True).select("row.*")
 
 
-def _identified(docs: DataFrame, *columns: Column) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), *columns)
+def _identified(docs: DataFrame, content: Column) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), content)
 
 
 def _words() -> Column:
-    return all_matches(ascii_lower(or_empty("text")), WORD)
+    return all_matches(ascii_lower(or_empty("text")), _WORD)
 
 
 def _shingle(words: str, position: str, width: int) -> str:
@@ -76,82 +80,98 @@ def _shingle(words: str, position: str, width: int) -> str:
     return f"xxhash64({width}, {', '.join(f'get({words}, {position} + {step})' for step in range(width))})"
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, containment: float) -> tuple[DataFrame, Measured]:
-    """`(doc_id, text_hash, spans, phrases)` for the documents in which a window occurs, and the items' windows."""
-    require_count(window_words=window_words)
-    require_share(containment=containment)
-    owners = store(_item_windows(benchmark, window_words))
-    windows = extend(owners.rows.select("phrase").distinct(), window="split(phrase, ' ')")
-    windows = materialize(extend(windows, width=f"least(size(window), {SHINGLE_WORDS})"))
-    widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [SHINGLE_WORDS]
-
-    segments = _segments(docs, window_words)
-    places = segments.selectExpr("*", "explode(sequence(0, size(words) - 1)) AS position")
-    shingles = f"explode(array({', '.join(_shingle('words', 'position', width) for width in widths)}))"
-    places = extend(places, shingle=shingles, room="size(words)")
-    prefixes = _prefixes(windows, widths, places, containment)
-    hits = _occurrences(segments, places, prefixes, window_words)
-    found = aggregate(hits, _DOCUMENT, "sort_array(collect_set(span)) AS spans", "collect_set(phrase) AS phrases")
-    return materialize(found), owners
-
-
-def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The distinct `(item_id, phrase)`, where a phrase is the words of a window joined by spaces."""
-
-    def phrases(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, window_words), " "))
-
-    windows = benchmark.select("item_id", F.explode(let(_words(), phrases)).alias("phrase"))
-    return windows.where("phrase != ''").distinct()
-
-
-def _segments(docs: DataFrame, window_words: int) -> DataFrame:
-    """`(doc_id, text_hash, base, words)`: from every `SEGMENT_WORDS`-th word on, enough to end any window."""
-
-    def cut(words: Column) -> Column:
-        bases = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(SEGMENT_WORDS))
-        length = SEGMENT_WORDS + window_words - 1
-        return F.transform(bases, lambda base: F.struct(base, F.slice(words, base + 1, length)))
-
-    texts = _identified(docs, F.col("text"))
-    return texts.select(*_DOCUMENT, F.inline(let(_words(), cut)).alias("base", "words")).where("size(words) > 0")
-
-
-def _prefixes(windows: DataFrame, widths: list[int], places: DataFrame, containment: float) -> Measured:
-    """The rarest shingles of each window in the whole corpus: one more than an occurrence may lack."""
-    sized = extend(windows, shingles="size(window) - width + 1")
-    sized = extend(sized, needed=f"greatest(ceil(shingles * {containment:.9f}), 1)")
-    by_width = " ".join(f"WHEN {width} THEN {_shingle('window', 'offset', width)}" for width in widths)
-    members = extend(extend(sized, offset="explode(sequence(0, shingles - 1))"), shingle=f"CASE width {by_width} END")
-
-    own_places = places.where(f"position < {SEGMENT_WORDS}").select("shingle")
-    wanted = store(members.select("shingle").distinct())
-    if wanted.is_small:
-        counts = lookup(own_places, wanted, ["shingle"], "left_semi").groupBy("shingle").count()
-    else:
-        counts = lookup(own_places.groupBy("shingle").count(), wanted, ["shingle"], "left_semi")
-    counted = lookup(members, store(counts), ["shingle"], "left", spread="phrase")
-    ranked = extend(counted, place=f"row_number() {over(['phrase'], 'count NULLS FIRST, offset')}")
-    # A shingle that no document has takes up its place in the prefix, but need not be searched for.
-    prefixes = ranked.where("place <= shingles - needed + 1 AND count IS NOT NULL")
-    return store(prefixes.select("shingle", "offset", "phrase", "window", "width", "needed"))
-
-
-def _occurrences(segments: DataFrame, places: DataFrame, prefixes: Measured, window_words: int) -> DataFrame:
-    """`(doc_id, text_hash, phrase, span)` for every occurrence of a window, possibly repeated."""
-    # With the prefixes at hand a segment is verified where it lies. Otherwise its words are fetched afterwards.
-    probes = places if prefixes.is_small else places.drop("words")
-    joined = extend(lookup(probes, prefixes, ["shingle"], spread=_PLACE), start="position - offset")
-    candidates = joined.where(f"start >= 0 AND start < {SEGMENT_WORDS} AND start + size(window) <= room")
-    if not prefixes.is_small:
-        distinct = candidates.select(*_DOCUMENT, "base", "start", "phrase", "window", "width", "needed").distinct()
-        candidates = lookup(segments, store(distinct), [*_DOCUMENT, "base"], null_safe=True)
-
-    def in_place(offset: int) -> str:
-        same = (f"get(words, start + {at}) = get(window, {at})" for at in range(offset, offset + SHINGLE_WORDS))
-        return f"if({' AND '.join(f'(width <= {step} OR {equal})' for step, equal in enumerate(same))}, 1, 0)"
-
-    contained = " + ".join(map(in_place, range(max(window_words - SHINGLE_WORDS + 1, 1))))
-    span = "struct(base + start AS start, base + start + size(window) AS end) AS span"
-    return candidates.where(f"{contained} >= needed").selectExpr(*_DOCUMENT, "phrase", span)
+class _Search:
+    """The stored steps of one search.
+
+    `owners` is `(item_id, phrase)`, where a phrase is the words of a window joined by spaces. `places`
+    is `(doc_id, text_hash, position, room, shingle, n_words)`, and `found` is `(doc_id, text_hash,
+    spans, phrases)` for the documents in which a window occurs.
+    """
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, window_words: int, containment: float):
+        require_count(window_words=window_words)
+        require_share(containment=containment)
+        self._window_words, self._texts = window_words, _identified(docs, F.col("text"))
+        self.owners = materialize(self._item_windows(benchmark))
+        members = materialize(self._window_shingles(containment))
+        self.places = materialize(self._places(members))
+        hits = self._verified(self._candidates(self._prefixes(members)))
+        self.found = materialize(
+            aggregate(hits, _DOCUMENT, "sort_array(collect_set(span)) AS spans", "collect_set(phrase) AS phrases")
+        )
+
+    def _item_windows(self, benchmark: DataFrame) -> DataFrame:
+        def phrases(words: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self._window_words + 1, F.lit(1)))
+            return F.transform(starts, lambda start: F.array_join(F.slice(words, start, self._window_words), " "))
+
+        windows = benchmark.select("item_id", F.explode(let(_words(), phrases)).alias("phrase"))
+        return windows.where("phrase != ''").distinct()
+
+    def _window_shingles(self, containment: float) -> DataFrame:
+        """`(phrase, length, width, needed, offset, shingle)`: each window's set, and how much of it is `needed`."""
+        windows = extend(self.owners.select("phrase").distinct(), words="split(phrase, ' ')")
+        windows = extend(windows, length="size(words)", width=f"least(size(words), {SHINGLE_WORDS})")
+        needed = f"greatest(ceil((length - width + 1) * {containment:.12f} - 0.000000001), 1)"
+        members = extend(windows, needed=needed, offset="explode(sequence(0, length - width))")
+        hashes = (f"WHEN {width} THEN {_shingle('words', 'offset', width)}" for width in range(1, SHINGLE_WORDS + 1))
+        return extend(members, shingle=f"CASE width {' '.join(hashes)} END").drop("words")
+
+    def _segments(self, texts: DataFrame) -> DataFrame:
+        """`(doc_id, text_hash, n_words, base, words)`: from every `SEGMENT_WORDS`-th word, enough for any window."""
+
+        def cut(words: Column) -> Column:
+            bases = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(SEGMENT_WORDS))
+            length = SEGMENT_WORDS + self._window_words - 1
+            return F.transform(bases, lambda base: F.struct(F.size(words), base, F.slice(words, base + 1, length)))
+
+        return texts.select(*_DOCUMENT, F.inline(let(_words(), cut)).alias("n_words", "base", "words"))
+
+    def _places(self, members: DataFrame) -> DataFrame:
+        """Where the documents may hold a benchmark shingle, with the `room` from there to their end.
+
+        Each input row also leaves its first place, which alone has `n_words`.
+        """
+        widths = sorted(row.width for row in members.select("width").distinct().collect()) or [SHINGLE_WORDS]
+        steps = f"explode(sequence(0, least(greatest(size(words), 1), {SEGMENT_WORDS}) - 1))"
+        hashes = [_shingle("words", "step", width) for width in widths]
+        places = extend(self._segments(self._texts), step=steps)
+        places = places.selectExpr("* EXCEPT (words)", f"posexplode(array({', '.join(hashes)})) AS (kind, shingle)")
+
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (32, 38, 44))
+        slot = f"shingle & {_FILTER_SLOTS - 1}"
+        masks = aggregate(members, [f"{slot} AS slot"], f"bit_or({bits}) AS mask")
+        probed = broadcast_join(extend(places, slot=slot, first="base + step + kind = 0"), masks, ["slot"], "left")
+        return probed.where(f"first OR (mask & ({bits})) = ({bits})").selectExpr(
+            *_DOCUMENT,
+            "base + step AS position",
+            "n_words - base - step AS room",
+            "shingle",
+            "if(first, n_words, NULL) AS n_words",
+        )
+
+    def _prefixes(self, members: DataFrame) -> Measured:
+        """The rarest shingles of each window in the whole corpus: one more than an occurrence may lack."""
+        wanted = measure(members.select("shingle"))
+        counts = lookup(self.places.groupBy("shingle").count(), wanted, ["shingle"], "left_semi")
+        counted = lookup(members, store(counts), ["shingle"], "left", spread="phrase")
+        ranked = extend(counted, place=f"row_number() {over(['phrase'], 'count NULLS FIRST, offset')}")
+        # A shingle that no document has takes up its place in the prefix, but need not be searched for.
+        return store(ranked.where("place <= length - width + 2 - needed AND count IS NOT NULL").drop("place", "count"))
+
+    def _candidates(self, prefixes: Measured) -> Measured:
+        """The stretches that hold a prefix shingle at its offset, and begin and end inside their document."""
+        fits = "position >= offset AND room >= length - offset"
+        joined = lookup(self.places, prefixes, ["shingle"], spread="doc_id, text_hash, position", condition=fits)
+        start = f"(position - offset) % {SEGMENT_WORDS}"
+        stretch = [f"position - offset - {start} AS base", f"{start} AS start"]
+        return store(joined.selectExpr(*_DOCUMENT, *stretch, "phrase", "length", "width", "needed").distinct())
+
+    def _verified(self, candidates: Measured) -> DataFrame:
+        """`(doc_id, text_hash, phrase, span)` for the candidates with enough of their window's shingles in place."""
+        holders = measure(candidates.rows.select(*_DOCUMENT))
+        suspects = lookup(self._texts, holders, _DOCUMENT, "left_semi", null_safe=True)
+        stretches = lookup(self._segments(suspects), candidates, [*_DOCUMENT, "base"], null_safe=True)
+        in_place = "i -> slice(words, start + i, width) = slice(split(phrase, ' '), i, width)"
+        hits = stretches.where(f"size(filter(sequence(1, length - width + 1), {in_place})) >= needed")
+        return hits.selectExpr(*_DOCUMENT, "phrase", "(base + start AS start, base + start + length AS end) AS span")

@@ -28,7 +28,7 @@ def test_partial_containment_allows_edits_and_odd_rows_are_judged_alone(spark):
     rows = [(n, " ".join(edited(window, n))) for n in range(10)] + [(0, " ".join(edited(window, 2, 6)))]
     rows += [(None, " ".join(window))] * 2
     docs = constant_table(spark, "doc_id long, text string", rows)
-    found = benchmark_overlap(docs, constant_table(spark, ITEMS, [(None, " ".join(window))]), containment=5 / 8)
+    found = benchmark_overlap(docs, constant_table(spark, ITEMS, [(None, " ".join(window))]), containment=3 / 7)
     expected = [(None, 10, [])] * 2 + [(0, 0, [])] + [(n, 10, []) for n in range(10)]
     assert tuples(found, "doc_id", "n_hit", "item_ids") == expected
 
