@@ -47,6 +47,7 @@ def _whole(pattern: str) -> str:
 
 _DIGIT = "[0-9]"
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_CARD_WORDS = "card|visa|mastercard|amex|credit|debit|kreditkarte|carte|tarjeta"
 _HOST_WORDS = "ip|ipv4|ipv6|address|host|client|server|login"
 _PHONE_WORDS = "phone|tel|telephone|mobile|cell|call|fax|telefon|téléphone|teléfono"
 
@@ -61,19 +62,22 @@ UNMISTAKABLE = (
         "e-?mail|mailto|contact|courriel|correo",
     ),
     Recognizer("ip", _DIGIT, r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", checksums.is_ipv4, 0.9, _HOST_WORDS),
-    Recognizer(
-        "card",
-        _DIGIT,
-        r"[0-9](?:[ -]?[0-9])++",
-        checksums.is_card_number,
-        0.9,
-        "card|visa|mastercard|amex|credit|debit|kreditkarte|carte|tarjeta",
-    ),
+    Recognizer("card", _DIGIT, r"[0-9](?:[ -]?[0-9])++", checksums.is_card_number, 0.9, _CARD_WORDS),
     Recognizer("phone", _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]", checksums.is_phone_number, 0.9, _PHONE_WORDS),
 )
 
 RECOGNIZERS = (
     *UNMISTAKABLE,
+    # Where one number follows another, the two patterns above take both for one that is too long.
+    Recognizer(
+        "embedded_card",
+        _DIGIT,
+        r"[2-6](?<![0-9]{2})[0-9]{3}(?:[0-9]{10,15}|( [0-9]{4}){3}|(-[0-9]{4}){3})(?![0-9])",
+        checksums.is_card_number,
+        0.6,
+        _CARD_WORDS,
+    ),
+    Recognizer("embedded_phone", _DIGIT, r"\+[0-9](?:[ ().-]*+[0-9]){9,14}(?![0-9])", F.isnotnull, 0.6, _PHONE_WORDS),
     Recognizer("iban", _DIGIT, checksums.IBAN_PATTERN, checksums.is_iban, 0.9, "iban|account|bank|konto|compte|cuenta"),
     Recognizer(
         "ipv6",
@@ -112,8 +116,8 @@ def find_personal_data(
     """Add `spans`: the `(kind, start, end, score)` in each `text` that reach `min_score`.
 
     Positions count code points from 0, and ends are exclusive. Each kind takes its leftmost matches
-    that do not overlap, and drops those it cannot confirm. Spans of different kinds may overlap;
-    they are ordered by start, then as their recognizers are.
+    that do not overlap, and drops those it cannot confirm. Spans are ordered by start, then as their
+    recognizers are. They may overlap, but only the `UNMISTAKABLE` kinds are reported inside another span.
 
     Each row is treated alone and whole, so repeated rows and null ids change nothing. A null or empty
     text has no spans. A column named `spans` is replaced, and all others pass through.
@@ -140,8 +144,19 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
         by_trigger.setdefault(recognizer.trigger, []).append(_recognized(text, recognizer, rank))
     found = [F.when(text.rlike(trigger), F.concat(*kinds)).otherwise(_none()) for trigger, kinds in by_trigger.items()]
     likely = F.filter(F.concat(_none(), *found), lambda span: span["score"] >= min_score)
+    distinct = let(F.sort_array(likely), _without_echoes)
     fields = ("kind", "start", "end", "score")
-    return F.transform(F.sort_array(likely), lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+    return F.transform(distinct, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+
+
+def _without_echoes(spans: Column) -> Column:
+    """Drop the sorted spans that lie inside an earlier one, unless they are of an unmistakable kind."""
+    kinds = [recognizer.kind for recognizer in UNMISTAKABLE]
+
+    def kept(reach: Column) -> Column:
+        return F.filter(spans, lambda one, i: one["kind"].isin(kinds) | (i == 0) | (one["end"] > F.get(reach, i - 1)))
+
+    return let(running_maxima(spans["end"]), kept)
 
 
 def _none() -> Column:

@@ -14,6 +14,7 @@ MASKED = {
     "😀 a@example.com\ufeff, é 10.0.0.1": "😀 [EMAIL]\ufeff, é [IP]",
     "4111111111111111@example.com and +378282246310005.": "[EMAIL] and [PHONE].",
     "a@b.c_d@e.f": "[EMAIL][EMAIL]",
+    "+1 (202) 555-0142 4111111111111111 4111111111111112": "[EMBEDDED_PHONE] [EMBEDDED_CARD] 4111111111111112",
     "Pay GB82 WEST 1234 5698 7654 32 NOW": "Pay [IBAN] NOW",
     "Pay GB83WEST12345698765432": "Pay GB83WEST12345698765432",
     "078-05-1120, never 666-05-1120": "[SSN], never 666-05-1120",
@@ -35,6 +36,11 @@ def test_checksums_and_context_decide_what_is_masked(spark):
     assert tuples(redact_personal_data(texts_frame(spark, MASKED))) == list(enumerate(MASKED.values()))
 
 
+def test_a_number_is_reported_once(spark):
+    found = find_personal_data(texts_frame(spark, ["4111 1111 1111 1111 or call +1 (202) 555-0142"]))
+    assert tuples(found.select("spans.kind")) == [(["card", "phone"],)]
+
+
 def test_random_strings_give_the_spans_of_the_plain_patterns(spark):
     draw = random.Random(0)
     parts = [*"a_@@...+- ()019é😀", "255", "256", "1.1", "4111111111111111", "+1234567", "@x.y"]

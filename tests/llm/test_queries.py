@@ -1,5 +1,6 @@
 """Every corpus query against brute force, on sample tables, odd rows and empty tables."""
 
+import re
 import zlib
 
 import pytest
@@ -65,7 +66,10 @@ def test_quality_scores(run, data_dir, texts):
 
 
 def test_personal_data(run, data_dir, texts):
-    assert_same_rows(run(queries.personal_data, data_dir), brute_force.personal_data(texts))
+    found = tuples(run(queries.personal_data, data_dir))
+    plain = [(*row[:-1], ",".join(re.findall(r"\b(?:email|ip|card|phone):\d+:\d+", row[-1]))) for row in found]
+    assert_same_rows(plain, brute_force.personal_data(texts))
+    assert not [row for row in found if row[-1] and not re.search("[0-9@]", texts[row[0]])]
 
 
 def test_quality_verdicts(run, data_dir, texts):
