@@ -33,9 +33,12 @@ def centers_as_of(coresets: DataFrame, k: int) -> DataFrame:
         def traversal(rows: np.ndarray) -> np.ndarray:
             return rows[farthest_first(x[rows], y[rows], np.full(len(rows), np.inf), k)[0]]
 
-        days, found = np.unique(since[since > start_of[period["until"][0].as_py()]]), []
-        for day in days:
-            same = found and np.array_equal(found[-1], traversal(np.union1d(found[-1], np.flatnonzero(since == day))))
+        own = np.flatnonzero(since > start_of[period["until"][0].as_py()])
+        own = own[np.argsort(since[own])]
+        days, firsts = np.unique(since[own], return_index=True)
+        found = []
+        for day, new in zip(days, np.split(own, firsts[1:])):
+            same = found and np.array_equal(found[-1], traversal(np.union1d(found[-1], new)))
             found.append(found[-1] if same else traversal(np.flatnonzero(since <= day)))
         rows = np.concatenate(found)
         picks = lists([len(picked) for picked in found], records(point_id=ids[rows], x=x[rows], y=y[rows]))

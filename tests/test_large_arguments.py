@@ -10,6 +10,7 @@ from outskirts.operators import grid_coreset
 from outskirts.operators.comparison import sweep_methods
 from outskirts.operators.robust_centers import choose_robust_centers, weighted_summary
 from outskirts.operators.sampling import reservoir, reservoir_members
+from outskirts.operators.sweeps import sweep_radii
 from outskirts.sources.catalog import SCHEMAS
 from outskirts.sources.scratch import materialize
 from tests.support import all_distances, plain_traversal, tuples, work_done
@@ -61,6 +62,15 @@ def test_a_thousand_days_are_audited_exactly_without_a_quadratic_shuffle(spark,
     assert [row[1:] for row in audit] == expected and work["shuffled"] < 20 * len(kept)
 
 
+def test_a_sweep_with_more_centers_than_can_be_collected_gives_the_same_rows(spark, monkeypatch):
+    points = stored_points(spark, np.random.default_rng(0).normal(0, 9, (300, 2)))
+    runs = constant_table(spark, SCHEMAS["point_runs"], [(1, None, 2, 120, 3), (2, None, 2, 2**31 - 1, 3)])
+    expected = tuples(sweep_radii(points, runs))
+    monkeypatch.setattr("outskirts.operators.joins.COLLECT_ROWS", 100)
+    monkeypatch.delattr("outskirts.operators.kcenter.Centers.from_rows")
+    assert tuples(sweep_radii(points, runs)) == expected and [row[2] for row in expected] == [120, 300]
+
+
 @pytest.fixture
 def arrivals(spark):
     return spark.range(60_000).selectExpr("id AS seq", "1L AS port", "id % 7 AS item", "60000L AS n")

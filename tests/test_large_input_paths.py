@@ -30,7 +30,6 @@ pytestmark = pytest.mark.usefixtures("small_limits")
         neighbors.density_clusters,
         clustering.site_coverage,
         clustering.radius_outliers_per_set,
-        clustering.radius_outlier_sweep,
         maintenance.daily_coreset_merge,
         maintenance.outlier_status_changes,
         streams.stream_item_load,
