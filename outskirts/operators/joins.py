@@ -7,7 +7,8 @@ that preserve only `rows`: inner, left, left_semi and left_anti.
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -21,7 +22,9 @@ from outskirts.sources.scratch import materialize
 # The most rows that are collected, the most bytes that are broadcast, and the most rows that become SQL text.
 COLLECT_ROWS = 50_000
 BROADCAST_BYTES = 48 << 20
-INLINE_ROWS = 64
+INLINE_ROWS = 1_024
+# A constant map is searched entry by entry, so a key column may bring only this many values into one.
+_INLINE_VALUES = 64
 _ROW_OVERHEAD_BYTES = 32
 
 SHARD_ROWS = 5_000
@@ -207,21 +210,29 @@ def lookup(
     return salted_join(rows, table.rows, keys, how, spread=spread, **matching)
 
 
+def _nested_maps(rows: list[Row], keys: Sequence[str], value: str) -> str:
+    """SQL for a map from the first key to a map from the second, and so on down to the value."""
+    if not keys:
+        return literal(rows[0][value])
+    groups = groupby(sorted(rows, key=itemgetter(keys[0])), itemgetter(keys[0]))
+    entries = (f"{literal(key)}, {_nested_maps(list(group), keys[1:], value)}" for key, group in groups)
+    return f"map({', '.join(entries)})"
+
+
 def annotate(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread: str) -> DataFrame:
     """A left join to a stored table of integers, none of them null, that has one row per key.
 
     A handful of rows become a constant of the plan, which spares a job for each plan that uses them.
     """
     few = table.take(INLINE_ROWS + 1)
-    if len(few) > INLINE_ROWS:
+    if len(few) > INLINE_ROWS or any(len({row[key] for row in few}) > _INLINE_VALUES for key in keys):
         return lookup(rows, measure(table), keys, "left", spread=spread)
 
-    def packed(parts: Sequence[int | str]) -> str:
-        return f"array({', '.join(map(literal, parts))})" if len(parts) > 1 else literal(parts[0])
-
     def looked_up(name: str) -> str:
-        entries = ", ".join(f"{packed([row[key] for key in keys])}, {literal(row[name])}" for row in few)
-        return f"try_element_at(map({entries}), {packed(keys)})" if few else "bigint(NULL)"
+        found = _nested_maps(few, keys, name)
+        for key in keys:
+            found = f"try_element_at({found}, {key})"
+        return found if few else "bigint(NULL)"
 
     return extend(rows, **{name: looked_up(name) for name in table.columns if name not in keys})
 

@@ -35,9 +35,9 @@ def _block_index(coordinate: str, d: Argument) -> str:
     return f"shiftright({cell_index(coordinate, d)}, {BLOCK_BITS})"
 
 
-def with_block(points: DataFrame, d: Argument) -> DataFrame:
+def with_block(points: DataFrame, d: Argument, x: str = "x", y: str = "y") -> DataFrame:
     """Add the block that holds each point."""
-    return extend(points, block_i=_block_index("x", d), block_j=_block_index("y", d))
+    return extend(points, block_i=_block_index(x, d), block_j=_block_index(y, d))
 
 
 def to_blocks_in_reach(rows: DataFrame, d: Argument, x: str = "x", y: str = "y") -> DataFrame:
@@ -66,9 +66,13 @@ def near(
     together; otherwise it follows the number of pairs found.
     """
     probes = store(probes) if isinstance(probes, DataFrame) else probes
+    keys, close = [*BLOCK, *by], f"{PROBE_DISTANCE} < {literal(d)}"
     reaching = at_most(probes.count * _MOST_BLOCKS_IN_REACH, to_blocks_in_reach(probes.rows, d, "probe_x", "probe_y"))
-    close = f"{PROBE_DISTANCE} < {literal(d)}"
-    return lookup(with_block(points, d), reaching, [*BLOCK, *by], how, spread="point_id", condition=close).drop(*BLOCK)
+    resting = at_most(probes.count, with_block(probes.rows, d, "probe_x", "probe_y"))
+    if how == "inner" and resting.is_small and not reaching.is_small:
+        # The probes can be broadcast only if they are not repeated, so the points reach out instead.
+        return lookup(to_blocks_in_reach(points, d), resting, keys, condition=close).drop(*BLOCK)
+    return lookup(with_block(points, d), reaching, keys, how, spread="point_id", condition=close).drop(*BLOCK)
 
 
 def probes_in_cells(points: DataFrame, cells: DataFrame, d: Argument, by: Sequence[str] = ()) -> Measured:

@@ -36,7 +36,8 @@ def sweep_distances(points: DataFrame, runs: DataFrame) -> DataFrame:
     usable = f"d BETWEEN {literal(MIN_DISTANCE)} AND {literal(MAX_COORDINATE)} AND m >= 1"
     runs = runs.where("d IS NOT NULL").selectExpr("run_id", "d", "m", f"({usable}) IS TRUE AS valid")
     settings = pin(runs.where("valid").selectExpr("d", "m").distinct())
-    places = materialize(locations(points))
+    # Stored in strips, the locations of a cell or around a probe are summed before they are shuffled.
+    places = materialize(locations(points).repartitionByRange("x", "y"))
     # The first part counts nothing, but gives every setting a row even if there are no points.
     parts = [extend(settings, **dict.fromkeys(_TOTALS, 0))]
     for page in pages(aggregate(settings, ["d"], "min(m)", "max(m)"), PAGE_SIZE):
