@@ -74,10 +74,10 @@ RECOGNIZERS = (
         _DIGIT,
         r"[2-6](?<![0-9]{2})[0-9]{3}(?:[0-9]{10,15}|( [0-9]{4}){3}|(-[0-9]{4}){3})(?![0-9])",
         checksums.is_card_number,
-        0.6,
+        0.9,
         _CARD_WORDS,
     ),
-    Recognizer("embedded_phone", _DIGIT, r"\+[0-9](?:[ ().-]*+[0-9]){9,14}(?![0-9])", F.isnotnull, 0.6, _PHONE_WORDS),
+    Recognizer("embedded_phone", _DIGIT, r"\+[0-9](?:[ ().-]*+[0-9]){9,14}(?![0-9])", F.isnotnull, 0.9, _PHONE_WORDS),
     Recognizer("iban", _DIGIT, checksums.IBAN_PATTERN, checksums.is_iban, 0.9, "iban|account|bank|konto|compte|cuenta"),
     Recognizer(
         "ipv6",
