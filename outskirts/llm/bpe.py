@@ -7,7 +7,7 @@ distinct words of each batch (`bpe_trie`). Rows are never shuffled.
 import json
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,9 @@ from outskirts.llm.pieces import PieceEncoder, on_workers
 from outskirts.llm.words import offsets_of, slices, text_function
 
 _SLICE_IDS = 1 << 19
+_TRIE_PIECES = 8_192
+_LOOSE_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
+_NO_VOCABULARY = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -51,30 +54,51 @@ def decode_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return docs.withColumn("decoded", decode("ids"))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, in one Python process per task instead of two."""
+    codec = on_workers(docs.sparkSession, tokenizer_path, lambda file: (trie_encoder(file), table_decoder(file)))
+
+    def convert(texts: pa.Array) -> pa.Array:
+        encode, decode = codec()
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("ids", text_function(convert, "ids array<int>, decoded string").asNondeterministic()("text"))
+    return both.withColumns({name: both["ids"][name] for name in ("ids", "decoded")})
+
+
 def trie_encoder(content: str) -> PieceEncoder:
     """An encoder for the content of a tokenizer file."""
     spec = json.loads(content)
-    if any(token[option] for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip", "normalized")):
+    if any(token[option] for token in spec["added_tokens"] for option in _LOOSE_MATCHING):
         raise ValueError("need added tokens that match as they are written")
     model = TrieBpe(spec["model"])
-    stages = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
-    normalizer, splitter = stages.normalizer, stages.pre_tokenizer
+    stages = Tokenizer.from_str(json.dumps(spec | _NO_VOCABULARY))
+    normalize = stages.normalizer.normalize_str if stages.normalizer else str
+    split = stages.pre_tokenizer.pre_tokenize_str if stages.pre_tokenizer else lambda text: [(text, None)]
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
     any_added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
 
-    def units(piece: str) -> Iterator[str | int]:
+    def words(text: str) -> list[str]:
+        return [word for word, _ in split(normalize(text)) if word] if text else []
+
+    def units(piece: str) -> list[str | int]:
         """The words of a piece, and the ids of the added tokens between them."""
-        for number, part in enumerate(any_added.split(piece)):
-            if number % 2:
-                yield added[part]
-            elif part := normalizer.normalize_str(part) if normalizer else part:
-                yield from (word for word, _ in splitter.pre_tokenize_str(part)) if splitter else [part]
+        first, *rest = any_added.split(piece)
+        found = words(first)
+        for token, text in batched(rest, 2):
+            found += [added[token], *words(text)]
+        return found
 
     def encode(pieces: list[str]) -> Iterator[list[int]]:
-        split = [list(units(piece)) for piece in pieces]
-        ids = model.encode(unit for unit in chain.from_iterable(split) if isinstance(unit, str))
-        ids |= {token: [token] for token in added.values()}
-        return ([token for unit in piece for token in ids[unit]] for piece in split)
+        # Sorted pieces share their prefixes with those in the same trie, whose size stays bounded.
+        found = {}
+        for some in batched(sorted(pieces), _TRIE_PIECES):
+            parts = list(map(units, some))
+            ids = model.encode(unit for unit in chain.from_iterable(parts) if isinstance(unit, str))
+            ids |= {token: [token] for token in added.values()}
+            found |= {piece: [token for unit in part for token in ids[unit]] for piece, part in zip(some, parts)}
+        return map(found.get, pieces)
 
     return PieceEncoder(spec, encode)
 

@@ -7,13 +7,14 @@ share these states, so each is computed once.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from os.path import commonprefix
 
 _MEMO_ENTRIES = 200_000
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges")
-# In a trie node, the key that marks the end of a word. The other keys are first symbols of edges.
+# In a trie node, the key that marks the end of a word. The other keys are the symbols on its edges.
 _END = ""
+_BRANCHING_DEPTH = 128
 
 
 class _Memo(dict):
@@ -30,15 +31,11 @@ class _Memo(dict):
 
 
 def _insert(node: dict, spelling: str) -> None:
-    """Add a word. An edge carries a whole run of symbols, so a word adds at most two nodes however long it is."""
-    at = 0
-    while at < len(spelling):
-        label, child = node.get(spelling[at]) or (spelling[at:], {})
-        if not spelling.startswith(label, at):
-            shared = len(commonprefix([label, spelling[at:]]))
-            label, child = label[:shared], {label[shared]: (label[shared:], child)}
-        node[spelling[at]] = label, child
-        node, at = child, at + len(label)
+    """Add a word. Beyond `_BRANCHING_DEPTH` one edge carries all the rest, so a huge word adds few nodes."""
+    for symbol in spelling[:_BRANCHING_DEPTH]:
+        node = node.get(symbol) or node.setdefault(symbol, {})
+    if rest := spelling[_BRANCHING_DEPTH:]:
+        node = node.setdefault(rest, {})
     node[_END] = spelling
 
 
@@ -49,9 +46,10 @@ class TrieBpe:
         if model.get("type", "BPE") != "BPE" or any(map(model.get, _UNSUPPORTED)):
             raise ValueError(f"need a BPE model without {', '.join(_UNSUPPORTED)}")
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._inner = {text: chr(token) for text, token in vocabulary.items() if len(text) == 1}
-        self._final = {text[0]: chr(token) for text, token in vocabulary.items() if text and text[1:] == suffix}
         self._unknown = chr(vocabulary[model["unk_token"]]) if model.get("unk_token") else ""
+        letters = {ord(text): chr(token) for text, token in vocabulary.items() if len(text) == 1}
+        self._inner = defaultdict(lambda: self._unknown, letters)
+        self._final = {text[0]: chr(token) for text, token in vocabulary.items() if text and text[1:] == suffix}
         spellings = {ord(symbol): symbol for symbol in (*self._inner.values(), *self._final.values(), *self._unknown)}
 
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
@@ -95,8 +93,7 @@ class TrieBpe:
         return tail, [(self._tokens[end], len(end)) for end in ends if end in self._tokens]
 
     def _spell(self, word: str) -> str:
-        inner = [self._inner.get(character, self._unknown) for character in word[:-1]]
-        return "".join(inner) + self._final.get(word[-1], self._unknown)
+        return word[:-1].translate(self._inner) + self._final.get(word[-1], self._unknown)
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each distinct, non-empty word."""
@@ -125,7 +122,7 @@ class TrieBpe:
                 if key == _END:
                     yield below, _read_back(path)
                 else:
-                    pending.append((*below, depth, tail))
+                    pending.append((key, below, depth, tail))
 
 
 def _read_back(path: list) -> list[int]:

@@ -1,8 +1,10 @@
 """Tokenizing in bulk: a batch of texts is cut into pieces, and each distinct piece is encoded once."""
 
+import gc
 import json
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import batched, islice
 from pathlib import Path
 from struct import pack
@@ -21,9 +23,11 @@ CACHED_PIECES = 500_000
 _CACHED_PIECE_BYTES = 64
 
 _SPACE = byte_class(rb"[ \t\r\n]")
+_LETTER = byte_class(rb"[A-Za-z]")
+_PUNCTUATION = byte_class(rb"[!-/:-@]")
 _MAY_BEGIN_SPACE = byte_class(rb"[\x09-\x0D\x1C-\x20\xC2\xE1-\xE3]")
 
-# Steps of a tokenizer that never look across a white space character that a word follows.
+# Steps of a tokenizer that never look across the cuts between pieces.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -59,8 +63,8 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
     return [] if stage is None else stage.get(members, [stage])
 
 
-def _splits_at_spaces(spec: dict) -> bool:
-    """Whether a text encodes like its pieces, cut before the last white space character ahead of a word."""
+def _splits_into_words(spec: dict) -> bool:
+    """Whether a text is sure to encode like its pieces (see `PieceEncoder`)."""
     normalizers, splitters = _steps(spec["normalizer"], "normalizers"), _steps(spec["pre_tokenizer"], "pretokenizers")
     for token in spec["added_tokens"]:
         if token["lstrip"] or token["rstrip"] or token["normalized"] or token["content"].split() != [token["content"]]:
@@ -74,29 +78,46 @@ def _splits_at_spaces(spec: dict) -> bool:
     return splitters[0].get("use_regex", True) and not normalizers
 
 
+@contextmanager
+def _without_cycle_search() -> Iterator[None]:
+    """Encoding makes many small objects but no cycles, and each search would walk all that is remembered."""
+    was_enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_enabled:
+            gc.enable()
+
+
 class PieceEncoder:
     """An `Encoder` that asks `encode` only for pieces it has not met, and remembers a bounded number.
 
-    If the tokenizer described by `spec` is not known to split at spaces, each text is one piece.
+    A piece begins at the last white space character ahead of a word, and at punctuation after a letter.
+    If the tokenizer described by `spec` is not known to split there, each text is one piece.
     """
 
     def __init__(self, spec: dict, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
-        # White space ahead of an added token is encoded apart from it, so there is no cut there.
-        reserved = {token["content"].encode()[0] for token in spec["added_tokens"]}
-        splits = _splits_at_spaces(spec)
-        self._begins_word = bytes(splits and not _MAY_BEGIN_SPACE[byte] and byte not in reserved for byte in range(256))
+        # Nothing is cut inside an added token, nor ahead of one, where white space is encoded apart from what follows.
+        added = "".join(token["content"] for token in spec["added_tokens"]).encode()
+        openers = {token["content"].encode()[0] for token in spec["added_tokens"]}
+        begins_word = bytes(not _MAY_BEGIN_SPACE[byte] and byte not in openers for byte in range(256))
+        ends_word = bytes(_PUNCTUATION[byte] and byte not in added for byte in range(256))
+        self._classes = (_SPACE, begins_word, _LETTER, ends_word) if _splits_into_words(spec) else [bytes(256)] * 4
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, text_cuts = text_bytes(texts)
-        space, word = (np.frombuffer(data.translate(table), bool) for table in (_SPACE, self._begins_word))
+        space, begins_word, letter, ends_word = (np.frombuffer(data.translate(table), bool) for table in self._classes)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = space[:-1] & word[1:]
+        is_cut[:-2] = space[:-1] & begins_word[1:]
+        is_cut[1:-1] |= letter[:-1] & ends_word[1:]
         is_cut[text_cuts] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        ids, ends = text_bytes(self._packed(pieces.dictionary).take(pieces.indices))
+        with _without_cycle_search():
+            ids, ends = text_bytes(self._packed(pieces.dictionary).take(pieces.indices))
         offsets = ends[np.searchsorted(cuts, text_cuts)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(ids, np.int32))
 

@@ -119,8 +119,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's BPE ids, and of the text that these decode to."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), path)
-    return bpe.decode_ids(encoded, path).selectExpr(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents").select("doc_id", "text"), path).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",

@@ -14,7 +14,7 @@ from tokenizers.models import BPE
 
 from outskirts.functions.sql import constant_table
 from outskirts.llm import pieces
-from outskirts.llm.bpe import decode_ids, encode_texts, table_decoder, trie_encoder
+from outskirts.llm.bpe import decode_ids, encode_and_decode, encode_texts, table_decoder, trie_encoder
 from outskirts.llm.bpe_trie import TrieBpe
 from tests.llm.odd_corpus import TEXTS
 from tests.support import tuples
@@ -99,9 +99,11 @@ def test_models_that_the_method_cannot_follow_are_refused():
 
 
 def test_rows_and_other_columns_pass_through_and_texts_are_encoded_once(spark, tokenizer_path, codec, capsys):
-    docs = constant_table(spark, "text string, ids string, decoded int, other int", [("A b", "x", 0, 1)] * 2 + [[None] * 4])
+    rows = [("A b", "x", 0, 1)] * 2 + [[None] * 4]
+    docs = constant_table(spark, "text string, ids string, decoded int, other int", rows)
     decoded = decode_ids(encode_texts(docs, tokenizer_path), tokenizer_path)
     ids = codec[0].encode("A b").ids
     assert tuples(decoded) == [(None, [], "", None), *[("A b", ids, codec[0].decode(ids), 1)] * 2]
+    assert tuples(encode_and_decode(docs, tokenizer_path)) == tuples(decoded)
     decoded.explain()
     assert capsys.readouterr().out.count("apply(text") == 1
