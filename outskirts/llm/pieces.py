@@ -5,12 +5,12 @@ import json
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,8 +19,8 @@ from outskirts.llm.words import byte_class, cut_bytes, text_bytes
 # From a column of texts to a column with the ids of each.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-CACHED_PIECES = 500_000
-_CACHED_PIECE_BYTES = 64
+CACHE_BYTES = 64 << 20
+_CACHE_CHUNKS = 256
 
 _SPACE = byte_class(rb"[ \t\r\n]")
 _LETTER = byte_class(rb"[A-Za-z]")
@@ -91,7 +91,7 @@ def _without_cycle_search() -> Iterator[None]:
 
 
 class PieceEncoder:
-    """An `Encoder` that asks `encode` only for pieces it has not met, and remembers a bounded number.
+    """An `Encoder` that asks `encode` only for pieces it has not met, and remembers up to `CACHE_BYTES`.
 
     A piece begins at the last white space character ahead of a word, and at punctuation after a letter.
     If the tokenizer described by `spec` is not known to split there, each text is one piece.
@@ -99,7 +99,7 @@ class PieceEncoder:
 
     def __init__(self, spec: dict, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()
         # Nothing is cut inside an added token, nor ahead of one, where white space is encoded apart from what follows.
         added = "".join(token["content"] for token in spec["added_tokens"]).encode()
         openers = {token["content"].encode()[0] for token in spec["added_tokens"]}
@@ -117,23 +117,28 @@ class PieceEncoder:
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
         with _without_cycle_search():
-            ids, ends = text_bytes(self._packed(pieces.dictionary).take(pieces.indices))
+            ids, ends = text_bytes(self._packed(pieces.dictionary.cast(pa.binary())).take(pieces.indices))
         offsets = ends[np.searchsorted(cuts, text_cuts)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(ids, np.int32))
 
     def _packed(self, distinct: pa.Array) -> pa.Array:
         """The ids of each piece, as bytes."""
-        if len(self._known) > CACHED_PIECES:
+        # Streaming the many known pieces past a table of the few wanted ones stays within the processor's cache.
+        places = pc.index_in(self._known["piece"], value_set=distinct)
+        missing = np.ones(len(distinct), bool)
+        missing[found := places.drop_null().to_numpy()] = False
+        new = distinct.filter(missing)
+        texts = [piece.decode(errors="replace") for piece in new.to_numpy(zero_copy_only=False)]
+        encoded = pa.array(list(self._encode(texts)), pa.list_(pa.int32()))
+        new_ids = cut_bytes(encoded.values.to_numpy(), 4 * encoded.offsets.to_numpy()).cast(pa.binary())
+        packed = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+
+        self._known = pa.concat_tables([self._known, pa.table({"piece": new, "ids": new_ids})])
+        while self._known.nbytes > CACHE_BYTES or self._known["ids"].num_chunks > _CACHE_CHUNKS:
             # Frequent pieces tend to be met early, so the older half stays.
-            self._known = dict(islice(self._known.items(), CACHED_PIECES // 2))
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, pieces))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(missing, self._encode([pieces[at].decode(errors="replace") for at in missing]), strict=True):
-            packed[at] = pack(f"{len(ids)}i", *ids)
-            if len(pieces[at]) <= _CACHED_PIECE_BYTES:
-                self._known[pieces[at]] = packed[at]
-        return pa.array(packed, pa.large_binary())
+            batches = self._known.to_batches()
+            self._known = pa.Table.from_batches(batches[: len(batches) // 2], self._known.schema)
+        return packed.take(np.argsort(np.concatenate([found, np.flatnonzero(missing)])))
 
 
 def library_encoder(spark: SparkSession, path: str) -> Encoder:

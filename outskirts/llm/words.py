@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 
 def byte_class(pattern: bytes) -> bytes:

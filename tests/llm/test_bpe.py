@@ -46,7 +46,7 @@ def test_any_text(codec, texts):
 
 
 def test_forgetting_pieces_changes_nothing(codec, monkeypatch):
-    monkeypatch.setattr(pieces, "CACHED_PIECES", 4)
+    monkeypatch.setattr(pieces, "CACHE_BYTES", 300)
     for text in TEXTS[5:15]:
         assert_like_the_library(codec, [text])
 
