@@ -19,7 +19,7 @@ from outskirts.llm.words import byte_class, cut_bytes, text_bytes
 # From a column of texts to a column with the ids of each.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 40 << 20
 _CACHE_CHUNKS = 256
 
 _SPACE = byte_class(rb"[ \t\r\n]")

@@ -33,10 +33,10 @@ def test_each_stage_takes_effect(spark, request, tables):
     for doc_id, text, n_chars in tuples(outputs[4], "doc_id", "text", "n_chars"):
         assert (text != clean[doc_id]) == bool(brute_force.personal_spans(clean[doc_id]))
         assert not brute_force.personal_spans(text) and (text is None or n_chars == len(text))
-    digests = [(i, n_tokens, brute_force.sha256(" ".join(map(str, ids)))) for i, ids, n_tokens in tuples(outputs[5])]
-    assert masked.keys() == clean.keys() and digests == [row[:3] for row in brute_force.bpe_digests(masked)]
+    digests = [(i, n, brute_force.sha256(" ".join(map(str, ids))), text) for i, ids, n, text in tuples(outputs[5])]
+    assert masked.keys() == clean.keys() and digests == brute_force.bpe_digests(masked)
 
 
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus_dir):
     result = corpus_pipeline.run(spark, empty_corpus_dir)
-    assert result.columns == ["doc_id", "ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and result.isEmpty()
