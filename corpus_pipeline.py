@@ -8,7 +8,7 @@ takes an empty table, and treats odd rows as its operator's docstring says.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.llm.bpe import encode_texts
+from outskirts.llm.bpe import encode_and_decode
 from outskirts.llm.corpus import read_table
 from outskirts.llm.decontamination import drop_contaminated
 from outskirts.llm.jaccard import drop_near_duplicates
@@ -18,15 +18,25 @@ from outskirts.llm.quality_classifier import drop_low_quality, fit_quality_model
 from outskirts.llm.queries import HELD_OUT, WORD_TOKENIZER
 from outskirts.sources.scratch import materialize
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark's default batch of whole texts costs a task over 100 MB outside the heap. A setting of the user's stays."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Null and blank texts score as typical; without labels all stay."""
+    _use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
     return drop_low_quality(docs, fit_quality_model(docs, labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Blank texts and rows without an id stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,9 +52,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`(doc_id, ids, n_tokens)` for every row; `bpe.decode_ids` reads them back. A null text has no ids."""
-    encoded = encode_texts(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER))
-    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens")
+    """`(doc_id, ids, n_tokens, decoded_sha256)` for every row. A null text has no ids, and decodes as empty."""
+    _use_small_batches(spark)
+    coded = encode_and_decode(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER))
+    return coded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
