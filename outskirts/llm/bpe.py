@@ -100,7 +100,8 @@ def trie_encoder(content: str) -> PieceEncoder:
             found |= {piece: [token for unit in part for token in ids[unit]] for piece, part in zip(some, parts)}
         return map(found.get, pieces)
 
-    return PieceEncoder(spec, encode)
+    # The model's own tables take much of what a task's process can spare.
+    return PieceEncoder(spec, encode, cache_bytes=20 << 20)
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -10,7 +10,9 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
-_MEMO_ENTRIES = 200_000
+_MEMO_ENTRIES = 170_000
+# Two token ids as one number take a third of the memory of a tuple.
+_PAIR = 1 << 21
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges")
 # In a trie node, the key that marks the end of a word. The other keys are the symbols on its edges.
 _END = ""
@@ -53,7 +55,7 @@ class TrieBpe:
         spellings = {ord(symbol): symbol for symbol in (*self._inner.values(), *self._final.values(), *self._unknown)}
 
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
+        self._ranks = {vocabulary[left] * _PAIR + vocabulary[right]: rank for rank, (left, right) in enumerate(merges)}
         # How each token comes about: the rank of its merge and its two parts.
         self._origins: dict[int, tuple] = dict.fromkeys(spellings, (-1, None, None))
         last_made = {vocabulary[left + right]: rank for rank, (left, right) in enumerate(merges)}
@@ -61,20 +63,19 @@ class TrieBpe:
             left, right, token = (vocabulary[text] for text in (*texts, "".join(texts)))
             if max(last_made.get(left, -1), last_made.get(right, -1)) > rank:
                 raise ValueError(f"the merge {texts} comes before one that makes its parts")
-            if left in spellings and right in spellings and self._stay_apart((left, right), rank):
+            if left in spellings and right in spellings and self._stay_apart(left, right, rank):
                 spellings[token], self._origins[token] = spellings[left] + spellings[right], (rank, left, right)
 
-        self._tokens = {spelling: token for token, spelling in spellings.items()}
+        self._tokens = {spelling: (token, len(spelling)) for token, spelling in spellings.items()}
         self._beginnings = {spelling[:end] for spelling in self._tokens for end in range(len(spelling) + 1)}
-        self._steps, self._fits = _Memo(self._step), _Memo(self._stay_apart)
+        self._steps, self._fits = _Memo(self._step), _Memo(lambda pair: self._stay_apart(*divmod(pair, _PAIR)))
 
-    def _stay_apart(self, pair: tuple[int, int], until: float = math.inf) -> bool:
+    def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge ranked below `until` reaches across two neighboring tokens while they form.
 
         Their merges are undone from the latest on, which shows each pair that once met at the border.
         """
-        left, right = pair
-        while self._ranks.get((left, right), math.inf) >= until:
+        while self._ranks.get(left * _PAIR + right, math.inf) >= until:
             (left_rank, _, inner_left), (right_rank, inner_right, _) = self._origins[left], self._origins[right]
             if left_rank > right_rank:
                 left, until = inner_left, left_rank
@@ -90,7 +91,7 @@ class TrieBpe:
         while tail not in self._beginnings:
             tail = tail[1:]
         ends = (tail[start:] for start in range(len(tail)))
-        return tail, [(self._tokens[end], len(end)) for end in ends if end in self._tokens]
+        return tail, [self._tokens[end] for end in ends if end in self._tokens]
 
     def _spell(self, word: str) -> str:
         return word[:-1].translate(self._inner) + self._final.get(word[-1], self._unknown)
@@ -115,7 +116,7 @@ class TrieBpe:
                 tail, candidates = steps[tail + symbol]
                 for candidate in candidates:
                     token, length = candidate
-                    if length == depth or fits[path[depth - length][0], token]:
+                    if length == depth or fits[path[depth - length][0] * _PAIR + token]:
                         path.append(candidate)
                         break
             for key, below in node.items():

@@ -19,7 +19,6 @@ from outskirts.llm.words import byte_class, cut_bytes, text_bytes
 # From a column of texts to a column with the ids of each.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-CACHE_BYTES = 40 << 20
 _CACHE_CHUNKS = 256
 
 _SPACE = byte_class(rb"[ \t\r\n]")
@@ -91,14 +90,14 @@ def _without_cycle_search() -> Iterator[None]:
 
 
 class PieceEncoder:
-    """An `Encoder` that asks `encode` only for pieces it has not met, and remembers up to `CACHE_BYTES`.
+    """An `Encoder` that asks `encode` only for pieces it has not met, and remembers up to `cache_bytes`.
 
     A piece begins at the last white space character ahead of a word, and at punctuation after a letter.
     If the tokenizer described by `spec` is not known to split there, each text is one piece.
     """
 
-    def __init__(self, spec: dict, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode = encode
+    def __init__(self, spec: dict, encode: Callable[[list[str]], Iterable[Sequence[int]]], cache_bytes: int):
+        self._encode, self.cache_bytes = encode, cache_bytes
         self._known = pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()
         # Nothing is cut inside an added token, nor ahead of one, where white space is encoded apart from what follows.
         added = "".join(token["content"] for token in spec["added_tokens"]).encode()
@@ -134,7 +133,7 @@ class PieceEncoder:
         packed = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
 
         self._known = pa.concat_tables([self._known, pa.table({"piece": new, "ids": new_ids})])
-        while self._known.nbytes > CACHE_BYTES or self._known["ids"].num_chunks > _CACHE_CHUNKS:
+        while self._known.nbytes > self.cache_bytes or self._known["ids"].num_chunks > _CACHE_CHUNKS:
             # Frequent pieces tend to be met early, so the older half stays.
             batches = self._known.to_batches()
             self._known = pa.Table.from_batches(batches[: len(batches) // 2], self._known.schema)
@@ -155,7 +154,7 @@ def library_encoder(spark: SparkSession, path: str) -> Encoder:
             for some in batched(pieces, 4096):
                 yield from (each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
-        return PieceEncoder(json.loads(content), encode)
+        return PieceEncoder(json.loads(content), encode, cache_bytes=40 << 20)
 
     encoder = on_workers(spark, path, build)
     return lambda texts: encoder()(texts)

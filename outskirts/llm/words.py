@@ -38,8 +38,8 @@ def text_function(convert: Callable[[pa.Array], pa.Array], returns: str) -> Call
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(convert, slices(texts, pc.binary_length(texts), SLICE_BYTES))
-        # The process outlives the task, and would keep its largest batches' memory while it idles.
-        pa.default_memory_pool().release_unused()
+            # The process outlives the batch and the task, and would keep their memory to itself.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 

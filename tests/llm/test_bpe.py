@@ -13,7 +13,6 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from outskirts.functions.sql import constant_table
-from outskirts.llm import pieces
 from outskirts.llm.bpe import decode_ids, encode_and_decode, encode_texts, table_decoder, trie_encoder
 from outskirts.llm.bpe_trie import TrieBpe
 from tests.llm.odd_corpus import TEXTS
@@ -46,7 +45,7 @@ def test_any_text(codec, texts):
 
 
 def test_forgetting_pieces_changes_nothing(codec, monkeypatch):
-    monkeypatch.setattr(pieces, "CACHE_BYTES", 300)
+    monkeypatch.setattr(codec[1], "cache_bytes", 300)
     for text in TEXTS[5:15]:
         assert_like_the_library(codec, [text])
 
