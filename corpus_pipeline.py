@@ -24,7 +24,7 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 def _use_small_batches(spark: SparkSession) -> None:
     """Spark's default batch of whole texts costs a task over 100 MB outside the heap. A setting of the user's stays."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "2m")
+        spark.conf.set(_BATCH_BYTES, "512k")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
