@@ -115,7 +115,7 @@ def _greedy_cover(tree: BoxTree, x, y, weight, k: int, radius: float, stretch: i
     return picks, int(weight[uncovered].sum())
 
 
-def densest_discs(x: np.ndarray, y: np.ndarray, weight: np.ndarray, k: int, spare: int, stretch: int) -> np.ndarray:
+def densest_discs(x: np.ndarray, y: np.ndarray, weight: np.ndarray, k: int, spare: int, stretch: int = 1) -> np.ndarray:
     """Up to `k` rows, at distinct places, that cover all but a weight of `spare` within a small radius.
 
     Searches the radius of a greedy cover that always takes the heaviest disc (Charikar et al., 2001).
