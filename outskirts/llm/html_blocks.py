@@ -66,6 +66,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# `has-sidebar` tells of an element's surroundings, and `tag-social` of an article's topic, not of its purpose.
+_SURROUNDINGS = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
+_SURROUNDINGS_OR_TOPIC = re.compile(rf"{_SURROUNDINGS.pattern}|(?<!\S)(?:category|tag)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -93,12 +96,18 @@ class Block:
     holder: int
 
 
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+
+
 def _role(tag: str, attributes: dict[str, str], in_article: bool) -> Role:
     if tag in ("html", "body"):
         return Role.NONE
     # The id of a heading repeats its words, and says nothing of its purpose.
     naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    names = {part.lower() for key in naming if key in attributes for part in _NAME_PARTS.findall(attributes[key])}
+    incidental = _SURROUNDINGS_OR_TOPIC if tag == "article" else _SURROUNDINGS
+    given = (incidental.sub("", attributes[key]) for key in naming if key in attributes)
+    names = {part.lower() for name in given for part in _NAME_PARTS.findall(name)}
     if in_article:
         # An article's own header holds its title.
         tag, names = "div" if tag == "header" else tag, names - {"header"}
@@ -136,7 +145,7 @@ class Page:
                 self._end(tag)
             elif tag in _RAW_TEXT:
                 position = position if attributes.endswith("/") else _RAW_TEXT_ENDS[tag].search(html, position).end()
-            elif tag and tag not in _FORMATTING:
+            elif tag and (tag not in _FORMATTING or (attributes and _is_hidden(_attributes(attributes)))):
                 self._start(tag, attributes)
         self._add_text(html[position:])
         self._end_block()
@@ -167,7 +176,7 @@ class Page:
             self._end(tag)
         if tag in _VOID or written.endswith(('"/', "'/", " /")) or written == "/":
             return
-        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+        attributes = _attributes(written)
         parent, number = self._current, len(self.elements)
         self._current = Element(
             number,

@@ -26,6 +26,8 @@ LAYOUTS = [
     f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>© 2025 Example. All rights reserved.</div>",
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Privacy policy</table>",
     f'<body class="has-sidebar"><form><nav>{LINKS}</nav><main>{STORY}</main></form>',
+    f'<nav>{LINKS}</nav><article class="post tag-social category-advertising">{STORY}</article><footer>{ASIDE}',
+    f'<div class="page has-sidebar no_comments"><article>{STORY}</article><div class="sidebar"><p>{ASIDE}</div></div>',
     f"<article><header><h1>Flood</h1></header><p>{FIRST}<div class=ad>{ASIDE}</div>"
     f"<p>So.<p>{SECOND}<p hidden>No</article>",
     f"<title>No</title><style>p{{}}</style><script>a='<p>No</p>'</SCRIPT>"
@@ -61,6 +63,8 @@ def test_smoothness_keeps_a_block_that_the_classifier_alone_would_drop(monkeypat
         ("one<div>two</div>three</p>four<hr>five</span></section>", "one\ntwo\nthree\nfour\nfive"),
         ("&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", "A\ufffd"),
         ('kept<p class="never closed', "kept"),
+        ('<p>one <i aria-hidden="true">home</i> two <small style="display: none">no</small> three', "one two three"),
+        ('<p>one <b class="loud">two<p>three</b> four', "one two\nthree four"),
     ],
 )
 def test_text_is_decoded_and_spaced(inside, text):
