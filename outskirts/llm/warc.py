@@ -92,7 +92,7 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True, payload
     about to hand on. Framing, block digests and payload digests are verified. Damage fails the job
     if `strict`; otherwise it becomes a row with an `error`, and reading goes on behind it. A revisit
     has the size and digest of the payload that it stands for, and a null `payload`, as all records
-    have without `payloads`.
+    have without `payloads`. Digests are SHA-1 in base32; a revisit that states no SHA-1 has none.
     """
     source = qualified_uri(spark, folder)
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))

@@ -127,6 +127,12 @@ def _verify(fields: dict[str, str], name: str, content: bytes) -> None:
             raise DamagedRecord(f"{name} does not match")
 
 
+def _stated_sha1(labelled: str) -> str | None:
+    """A SHA-1 that is stated in hex or base32, in base32. Any other digest could match no response's."""
+    stated = re.fullmatch("SHA-?1:(?:([0-9A-F]{40})|([A-Z2-7]{32}))", labelled.upper())
+    return stated and (stated[2] or _base32(bytes.fromhex(stated[1])))
+
+
 def parse_record(content: bytes) -> dict:
     """The columns of one inflated record, after checking its framing and its digests."""
     head, _, rest = content.partition(_BLANK_LINE)
@@ -144,7 +150,7 @@ def parse_record(content: bytes) -> dict:
 
     if fields.get("warc-type") == "revisit":
         # The payload is stored elsewhere; the record only says how long it is and what it hashes to.
-        digest = fields.get("warc-payload-digest", "").partition(":")[2].upper() or None
+        digest = _stated_sha1(fields.get("warc-payload-digest", ""))
         payload, size = None, _number(_fields(http), "content-length")
     else:
         if "warc-truncated" not in fields:

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+from base64 import b32encode
 from datetime import UTC, datetime
 
 import pytest
@@ -72,6 +73,21 @@ def test_records_of_other_writers_are_read():
     assert (record["record_type"], record["payload"], record["page_id"]) == ("warcinfo", b"a: b", None)
 
 
+@pytest.mark.parametrize(
+    ("stated", "comparable"),
+    [
+        (f"sha1:{hashlib.sha1(b'page').hexdigest()}", True),
+        (f"SHA-1:{b32encode(hashlib.sha1(b'page').digest()).decode().lower()}", True),
+        (f"md5:{hashlib.md5(b'page').hexdigest()}", False),
+        ("sha1:short", False),
+    ],
+)
+def test_a_revisit_of_another_writer_has_the_digest_of_its_response_or_none(stated, comparable):
+    head = f"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: {stated}\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    response, revisit = read_records(io.BytesIO(member(b"page") + gzip.compress(head.encode())))
+    assert revisit["payload_digest"] == (response["payload_digest"] if comparable else None)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_odd_pages_come_back_from_many_small_archives(spark, tmp_path):
     rows = [(1, "http://a/é b", "same", 0), (3, None, "same", 0), (3, None, "same", 0), (None, "u", "same", 0)]
