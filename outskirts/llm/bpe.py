@@ -17,22 +17,25 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from outskirts.llm.bpe_trie import TrieBpe
-from outskirts.llm.pieces import PieceEncoder, on_workers
+from outskirts.llm.pieces import PieceEncoder, on_workers, splits_into_words
 from outskirts.llm.words import offsets_of, slices, text_function
 
+# What a task's process remembers of the words it has encoded. More is faster, and changes no result.
+CACHE_BYTES = 64 << 20
+
 _SLICE_IDS = 1 << 19
-_TRIE_PIECES = 8_192
+_TRIE_PIECES = 512
 _LOOSE_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
 _NO_VOCABULARY = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, cache_bytes: int = CACHE_BYTES) -> DataFrame:
     """Add `ids`: the tokens of each `text`, without added special tokens, truncation or padding.
 
     A special token that is spelled out in a text gets its id. Each row is treated alone and whole,
     and a null or empty text has no ids. A column named `ids` is replaced, and all others pass through.
     """
-    encoder = on_workers(docs.sparkSession, tokenizer_path, trie_encoder)
+    encoder = on_workers(docs.sparkSession, tokenizer_path, lambda content: trie_encoder(content, cache_bytes))
     # Without the mark, the optimizer repeats the call for each expression that reads `ids`.
     encode = text_function(lambda texts: encoder()(texts), "array<int>").asNondeterministic()
     return docs.withColumn("ids", encode("text"))
@@ -54,9 +57,11 @@ def decode_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return docs.withColumn("decoded", decode("ids"))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, cache_bytes: int = CACHE_BYTES) -> DataFrame:
     """`encode_texts` and then `decode_ids`, in one Python process per task instead of two."""
-    codec = on_workers(docs.sparkSession, tokenizer_path, lambda file: (trie_encoder(file), table_decoder(file)))
+    codec = on_workers(
+        docs.sparkSession, tokenizer_path, lambda content: (trie_encoder(content, cache_bytes), table_decoder(content))
+    )
 
     def convert(texts: pa.Array) -> pa.Array:
         encode, decode = codec()
@@ -67,7 +72,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return both.withColumns({name: both["ids"][name] for name in ("ids", "decoded")})
 
 
-def trie_encoder(content: str) -> PieceEncoder:
+def trie_encoder(content: str, cache_bytes: int = CACHE_BYTES) -> PieceEncoder:
     """An encoder for the content of a tokenizer file."""
     spec = json.loads(content)
     if any(token[option] for token in spec["added_tokens"] for option in _LOOSE_MATCHING):
@@ -82,8 +87,14 @@ def trie_encoder(content: str) -> PieceEncoder:
     def words(text: str) -> list[str]:
         return [word for word, _ in split(normalize(text)) if word] if text else []
 
+    spellings = _letter_spellings(words) if splits_into_words(spec) and not any(map(str.isalpha, added)) else {}
+    letters = "".join(map(chr, spellings)).strip()
+    is_plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+
     def units(piece: str) -> list[str | int]:
         """The words of a piece, and the ids of the added tokens between them."""
+        if is_plain_word(piece):
+            return [piece.translate(spellings)]
         first, *rest = any_added.split(piece)
         found = words(first)
         for token, text in batched(rest, 2):
@@ -91,17 +102,25 @@ def trie_encoder(content: str) -> PieceEncoder:
         return found
 
     def encode(pieces: list[str]) -> Iterator[list[int]]:
-        # Sorted pieces share their prefixes with those in the same trie, whose size stays bounded.
-        found = {}
-        for some in batched(sorted(pieces), _TRIE_PIECES):
+        # Pieces come sorted, so they share their prefixes with those in the same trie, whose size stays bounded.
+        for some in batched(pieces, _TRIE_PIECES):
             parts = list(map(units, some))
             ids = model.encode(unit for unit in chain.from_iterable(parts) if isinstance(unit, str))
             ids |= {token: [token] for token in added.values()}
-            found |= {piece: [token for unit in part for token in ids[unit]] for piece, part in zip(some, parts)}
-        return map(found.get, pieces)
+            for part in parts:
+                yield ids[part[0]] if len(part) == 1 else [token for unit in part for token in ids[unit]]
+
+    return PieceEncoder(spec, encode, cache_bytes)
 
-    # The model's own tables take much of what a task's process can spare.
-    return PieceEncoder(spec, encode, cache_bytes=20 << 20)
+
+def _letter_spellings(words: Callable[[str], list[str]]) -> dict[int, str]:
+    """How `words` writes the Latin-1 letters that it keeps inside a word, and then a space ahead of one.
+
+    No such letter combines with another, so a word made of them can be spelled from this table alone.
+    """
+    inside = {code: words(f"a{chr(code)}a") for code in range(256) if chr(code).isalpha()}
+    letters = {code: found[0][1:-1] for code, found in inside.items() if len(found) == 1}
+    return letters | {ord(" "): words(" a")[0][:-1]}
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -62,7 +62,7 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
     return [] if stage is None else stage.get(members, [stage])
 
 
-def _splits_into_words(spec: dict) -> bool:
+def splits_into_words(spec: dict) -> bool:
     """Whether a text is sure to encode like its pieces (see `PieceEncoder`)."""
     normalizers, splitters = _steps(spec["normalizer"], "normalizers"), _steps(spec["pre_tokenizer"], "pretokenizers")
     for token in spec["added_tokens"]:
@@ -90,7 +90,7 @@ def _without_cycle_search() -> Iterator[None]:
 
 
 class PieceEncoder:
-    """An `Encoder` that asks `encode` only for pieces it has not met, and remembers up to `cache_bytes`.
+    """An `Encoder` that asks `encode` only for pieces it has not met, in sorted order, and remembers up to `cache_bytes`.
 
     A piece begins at the last white space character ahead of a word, and at punctuation after a letter.
     If the tokenizer described by `spec` is not known to split there, each text is one piece.
@@ -104,7 +104,7 @@ class PieceEncoder:
         openers = {token["content"].encode()[0] for token in spec["added_tokens"]}
         begins_word = bytes(not _MAY_BEGIN_SPACE[byte] and byte not in openers for byte in range(256))
         ends_word = bytes(_PUNCTUATION[byte] and byte not in added for byte in range(256))
-        self._classes = (_SPACE, begins_word, _LETTER, ends_word) if _splits_into_words(spec) else [bytes(256)] * 4
+        self._classes = (_SPACE, begins_word, _LETTER, ends_word) if splits_into_words(spec) else [bytes(256)] * 4
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, text_cuts = text_bytes(texts)
@@ -126,7 +126,8 @@ class PieceEncoder:
         places = pc.index_in(self._known["piece"], value_set=distinct)
         missing = np.ones(len(distinct), bool)
         missing[found := places.drop_null().to_numpy()] = False
-        new = distinct.filter(missing)
+        unknown = np.flatnonzero(missing)[pc.sort_indices(distinct.filter(missing)).to_numpy()]
+        new = distinct.take(unknown)
         texts = [piece.decode(errors="replace") for piece in new.to_numpy(zero_copy_only=False)]
         encoded = pa.array(list(self._encode(texts)), pa.list_(pa.int32()))
         new_ids = cut_bytes(encoded.values.to_numpy(), 4 * encoded.offsets.to_numpy()).cast(pa.binary())
@@ -137,7 +138,7 @@ class PieceEncoder:
             # Frequent pieces tend to be met early, so the older half stays.
             batches = self._known.to_batches()
             self._known = pa.Table.from_batches(batches[: len(batches) // 2], self._known.schema)
-        return packed.take(np.argsort(np.concatenate([found, np.flatnonzero(missing)])))
+        return packed.take(np.argsort(np.concatenate([found, unknown])))
 
 
 def library_encoder(spark: SparkSession, path: str) -> Encoder:

@@ -106,3 +106,13 @@ def test_rows_and_other_columns_pass_through_and_texts_are_encoded_once(spark, t
     assert tuples(encode_and_decode(docs, tokenizer_path)) == tuples(decoded)
     decoded.explain()
     assert capsys.readouterr().out.count("apply(text") == 1
+
+
+@pytest.mark.parametrize("cache_bytes", [0, 1 << 20])
+def test_every_pair_of_latin_characters_encodes_as_in_the_library(tokenizer_path, cache_bytes):
+    signs = [*map(chr, range(0x20, 0x100)), "\u0301", "\u030c"]
+    texts = [gap.join(first + second for second in signs) for first in signs for gap in (" ", "\n")]
+    expected = [each.ids for each in Tokenizer.from_file(tokenizer_path).encode_batch(texts, add_special_tokens=False)]
+    encode = trie_encoder(Path(tokenizer_path).read_text(encoding="utf-8"), cache_bytes)
+    assert encode(pa.array(texts[::3])).to_pylist() == expected[::3]
+    assert encode(pa.array(texts)).to_pylist() == expected
