@@ -19,6 +19,8 @@ from outskirts.llm.queries import HELD_OUT, WORD_TOKENIZER
 from outskirts.sources.scratch import materialize
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The earlier stages leave the executors' heaps fully grown, so the encoder gets less room than on its own.
+_BPE_CACHE_BYTES = 20 << 20
 
 
 def _use_small_batches(spark: SparkSession) -> None:
@@ -54,7 +56,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`(doc_id, ids, n_tokens, decoded_sha256)` for every row. A null text has no ids, and decodes as empty."""
     _use_small_batches(spark)
-    coded = encode_and_decode(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER))
+    coded = encode_and_decode(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER), _BPE_CACHE_BYTES)
     return coded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
