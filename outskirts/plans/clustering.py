@@ -7,6 +7,7 @@ from outskirts.jobs.clusterings import run_assignments, run_cleaned_clustering
 from outskirts.operators import cluster_quality, cover, kcenter, robust_centers, sites
 from outskirts.operators.grid_coreset import choose_many_centers
 from outskirts.operators.radius_outliers import suspects_at_radius, totals_at_own_radius
+from outskirts.operators.site_selection import select_sites
 from outskirts.operators.sweeps import sweep_radii
 from outskirts.operators.traversal import pick_rows, traverse
 from outskirts.plans.settings import BUCKETS, CENTERS, DISTANCE, MIN_NEIGHBORS
@@ -109,6 +110,11 @@ def site_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.extend_sites(read_located(spark, data_dir), read_located(spark, data_dir, "sites"), additions=20)
 
 
+def site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to twenty of the given sites, each covering the most points that no earlier one has within 25."""
+    return select_sites(read_located(spark, data_dir), read_located(spark, data_dir, "sites"), k=20, radius=25.0)
+
+
 def radius_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that the grid suspects at the clustering radius, each with its exact verdict."""
     points, centers = _clustered(spark, data_dir)

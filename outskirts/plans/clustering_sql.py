@@ -90,6 +90,21 @@ served AS (SELECT p.*, squared FROM p LEFT JOIN assigned USING (point_id)),
 {traversal("picks", "served", 20, gap="coalesce(squared, 'inf'::DOUBLE)")}
 SELECT * EXCLUDE (g) FROM picks"""
 
+SITE_SELECTION = f"""
+WITH RECURSIVE {POINTS},
+covers AS MATERIALIZED (
+    SELECT list(site_id) AS site_ids FROM p a, (FROM sites WHERE {LOCATED}) b
+    WHERE sqrt({SQUARED}) < 25 GROUP BY point_id),
+picks(pick, chosen, site_id, gained) AS (
+    SELECT 0, []::BIGINT[], NULL::BIGINT, 0::BIGINT
+    UNION ALL
+    SELECT pick + 1, list_append(chosen, candidate), candidate, count(*)
+    FROM (SELECT pick, chosen, unnest(site_ids) AS candidate FROM picks, covers
+          WHERE pick < 20 AND NOT list_has_any(site_ids, chosen))
+    GROUP BY pick, chosen, candidate QUALIFY row_number() OVER (ORDER BY count(*) DESC, candidate) = 1)
+SELECT pick, site_id, gained, ((SELECT count(*) FROM p) - sum(gained) OVER (ORDER BY pick))::BIGINT AS uncovered
+FROM picks WHERE pick > 0"""
+
 RADIUS_OUTLIERS = f"""{_CLUSTERED},
 scaled AS (SELECT * FROM p, (SELECT sqrt(max(squared)) AS radius FROM assigned) WHERE radius > 0),
 {grid("radius", 10, "scaled")}
