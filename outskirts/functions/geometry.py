@@ -18,6 +18,11 @@ def is_located(x: str = "x", y: str = "y") -> str:
     return f"({x} {bounds} AND {y} {bounds})"
 
 
+def is_valid_vector(vector: str) -> str:
+    """True for a non-empty array of doubles that are all usable as coordinates; else false or null."""
+    return f"(size({vector}) > 0 AND forall({vector}, element -> abs(element) <= {literal(MAX_COORDINATE)}))"
+
+
 def squared_distance(x1: str, y1: str, x2: str, y2: str) -> str:
     """Squared Euclidean distance in doubles."""
     return f"(({x1} - {x2}) * ({x1} - {x2}) + ({y1} - {y2}) * ({y1} - {y2}))"

@@ -1,7 +1,8 @@
 """Between Arrow batches and NumPy arrays."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +76,11 @@ def runs(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[tuple[int, pa
         for start, stop in pairwise([0, *(np.flatnonzero(np.diff(values)) + 1), len(values)]):
             if stop > start:
                 yield int(values[start]), batch.slice(start, stop - start)
+
+
+def streamed_groups(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Yield the values and the pieces of each run of rows that agree in some integer columns, without holding it."""
+    for value, group in groupby(runs(batches, names[0]), itemgetter(0)):
+        pieces = map(itemgetter(1), group)
+        for values, inner in streamed_groups(pieces, *names[1:]) if names[1:] else [((), pieces)]:
+            yield (value, *values), inner

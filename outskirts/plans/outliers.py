@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.functions.geometry import is_located
 from outskirts.functions.sql import extend
 from outskirts.jobs.anomaly_model import train_and_score
+from outskirts.jobs.vector_outliers import run_vector_outliers
 from outskirts.operators import outliers
 from outskirts.operators.learning import fit_parameters
 from outskirts.operators.peeling import peel_outliers
@@ -52,6 +53,12 @@ def event_outlier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.outlier_totals(outliers.with_ids(events.where(is_located())), d=10.0, m=MIN_NEIGHBORS)
 
 
+def vector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the feature vectors, and store for each whether it is an exact outlier at distance 1.17."""
+    output = new_folder(spark, "vector-outliers")
+    return run_vector_outliers(spark, f"{data_dir}/embeddings.parquet", d=1.17, m=MIN_NEIGHBORS, output=output)
+
+
 def outlier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact against grid outliers for every stored argument list that gives a distance."""
     return sweep_distances(read_located(spark, data_dir), read_table(spark, data_dir, "point_runs"))

@@ -19,6 +19,7 @@ SCHEMAS = {
     "watched_items": "watch_id long, port long, item long",
     "item_runs": "run_id long, port long, n long, phi double, epsilon double, delta double",
     "events": "event_id long, ts timestamp_ntz, value double",
+    "embeddings": "vec_id long, embedding array<float>",
 }
 
 

@@ -63,6 +63,8 @@ def _point_tables(rng: random.Random) -> dict[str, list[tuple]]:
     ]
     fresh = [*rng.sample(places, 60), *_places(rng)[:60], (500.0, 500.0), *UNUSABLE]
     incoming = [(number, *place, _moment(rng)) for number, place in zip(_ids(rng, len(fresh)), fresh)]
+    new_ground = [(300 + step / 4, -0.0) for step in range(40)] + [(400.0, 400.0)] * 6 + [(450.0, 450.0)] * 5
+    incoming += [(2**55 - number, *place, None) for number, place in enumerate(new_ground)]
     changed = [*rng.sample(ids, 80), 5, 6, 7]
     changes = [
         (number, rng.choice(changed), rng.random() < 0.3, *rng.choice(fresh), datetime(2025, 4, rng.randint(1, 3)))
@@ -123,10 +125,20 @@ def _item_tables(rng: random.Random) -> dict[str, list[tuple]]:
     }
 
 
+def _embeddings(rng: random.Random) -> list[tuple]:
+    scatter = [[rng.gauss(0, spread) for _ in range(length)] for length, spread in [(3, 1.5), (24, 0.22)] * 90]
+    copies = [[0.5] * 24] * 100 + [[7.0, 7.0]] * 5 + [[9.0, 9.0]] * 6 + [[0.0, -0.0, 0.0], [-0.0, 0.0, 0.0]]
+    remote = [[1e9, -1e9, step / 2] for step in range(9)] + [[0.0], [0.0] * 500]
+    invalid = [None, [], [None], [7.0, None], [7.0, nan], [inf, 7.0], [0.0, 0.0, -1.1e9]]
+    vectors = scatter + copies + remote + invalid * 2
+    rng.shuffle(vectors)
+    return list(zip(_ids(rng, len(vectors)), vectors))
+
+
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of every input table, in no particular order."""
     rng = random.Random(seed)
-    tables = _point_tables(rng) | _item_tables(rng)
+    tables = _point_tables(rng) | _item_tables(rng) | {"embeddings": _embeddings(rng)}
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
