@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.functions.sql import extend, stack
 from outskirts.jobs.frequent_reports import run_frequent_items_report, run_frequent_items_sweep
-from outskirts.operators import comparison, frequent, sampling, sketches
+from outskirts.operators import adaptive_sticky, comparison, frequent, sampling, settling, sketches
 from outskirts.operators.joins import pin
 from outskirts.plans.settings import ACCURACY, STREAM
 from outskirts.sources.catalog import read_arrivals, read_table
@@ -58,6 +58,16 @@ def frequent_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent.daily_changes(_dated_arrivals(spark, data_dir), STREAM, ACCURACY.phi)
 
 
+def frequent_item_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item that is frequent in some prefix of its stream, when it first is and when it stops changing."""
+    return settling.item_settling(read_arrivals(spark, data_dir), STREAM, ACCURACY.phi)
+
+
+def settled_stream_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items of each stream must be read before its frequent items stop changing."""
+    return settling.stream_settling(frequent_item_settling(spark, data_dir), STREAM)
+
+
 def reservoir_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of a thousand arrivals from each stream."""
     return _reservoir(spark, data_dir, phi=0.001).drop("priority")
@@ -74,6 +84,11 @@ def sticky_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sticky_report(sampling.sticky_table(arrivals, STREAM), STREAM)
 
 
+def adaptive_sticky_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sticky-sampling table of each stream when its length is not known and the rate halves as it grows."""
+    return adaptive_sticky.adaptive_sticky_counts(read_arrivals(spark, data_dir), STREAM, ACCURACY)
+
+
 def frequent_items_sticky(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that sticky sampling reports, with their estimated counts."""
     return sticky_counts(spark, data_dir).where("reported").selectExpr("port", "item", "est_freq")

@@ -41,6 +41,28 @@ SELECT port, day, item, if(freq >= 0.05::DOUBLE * n, 'entered', 'left') AS trend
        freq / n AS share, previous_freq / previous_n AS previous_share
 FROM compared WHERE (freq >= 0.05::DOUBLE * n) != (previous_freq >= 0.05::DOUBLE * previous_n)"""
 
+# Every length from an arrival up to the item's next one is tried, as far as the count could last.
+FREQUENT_ITEM_SETTLING = """
+WITH placed AS (
+    SELECT port, item, row_number() OVER (PARTITION BY port ORDER BY seq) AS position,
+           count(*) OVER (PARTITION BY port) AS n
+    FROM item_stream WHERE item IS NOT NULL),
+counted AS (
+    SELECT *, row_number() OVER own AS freq, lead(position, 1, n + 1) OVER own AS next_position
+    FROM placed WINDOW own AS (PARTITION BY port, item ORDER BY position)),
+frequent AS (
+    SELECT *, t - 1 IS DISTINCT FROM lag(t) OVER (PARTITION BY port, item ORDER BY t) AS enters
+    FROM (SELECT *, unnest(range(position, least(next_position, 20 * freq + 2))) AS t FROM counted)
+    WHERE freq >= 0.05::DOUBLE * t)
+SELECT port, item, n, min(t) AS first_at, count(*) AS lengths, max(t) = n AS is_frequent,
+       if(max(t) = n, max(t) FILTER (enters), max(t) + 1) AS settled_at
+FROM frequent GROUP BY port, item, n"""
+
+SETTLED_STREAM_LENGTHS = f"""
+SELECT port, n, max(settled_at) AS settled_at, count(*) FILTER (is_frequent) AS frequent,
+       count(*) FILTER (NOT is_frequent) AS passing
+FROM ({FREQUENT_ITEM_SETTLING}) GROUP BY port, n"""
+
 # The true values behind `distinct_item_estimates`.
 EXACT_DISTINCT_ITEMS = f"""
 WITH {DAILY_ITEM_COUNTS}

@@ -15,7 +15,7 @@ from outskirts.streaming.grid import DailyOutliers, GridOutliers
 from outskirts.streaming.item_load import ItemLoad
 from outskirts.streaming.job import StreamJob
 from outskirts.streaming.kcenter import RunningCenters
-from outskirts.streaming.samplers import CounterSummary, ReservoirSample, StickyCounts
+from outskirts.streaming.samplers import AdaptiveStickyCounts, CounterSummary, ReservoirSample, StickyCounts
 from outskirts.streaming.scoring import CenterAssignment, GridScoring
 
 _ARRIVAL_ORDER = {"item_lines": "line_id", "item_stream": "seq", "points": "point_id", "incoming_points": "incoming_id"}
@@ -57,6 +57,12 @@ def stream_sticky_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(job, data_dir, "item_stream").result()
 
 
+def stream_adaptive_sticky_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sticky-sampling table of each stream, kept in bounded space without knowing its length."""
+    job = AdaptiveStickyCounts(spark, new_folder(spark, "adaptive-sticky"), ACCURACY)
+    return _backfill(job, data_dir, "item_stream").result()
+
+
 def stream_counter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heavy items of each stream from 500 counters, with a certain error bound."""
     job = CounterSummary(spark, new_folder(spark, "counters"), phi=ACCURACY.phi, epsilon=0.002)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.arguments import Accuracy, require_count, require_share
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.functions.sql import aggregate, extend, stack
-from outskirts.operators import sampling
+from outskirts.operators import adaptive_sticky, sampling
 from outskirts.operators.frequent import stream_lengths, with_total
-from outskirts.operators.joins import annotate, pin
+from outskirts.operators.joins import annotate, pin, pin_stored
 from outskirts.operators.sketches import merge_counter_summaries
 from outskirts.sources.tables import Table
 from outskirts.streaming.job import StreamJob
@@ -102,6 +102,30 @@ class StickyCounts(ItemJob):
         return sampling.sticky_report(self.table.read(), PORT)
 
 
+class AdaptiveStickyCounts(ItemJob):
+    """`(port, item, n, rate, admit_seq, est_freq, reported)` by sticky sampling of streams that may never end.
+
+    Batches come in `seq` order. The table's guarantee holds after each of them, and its size does not
+    grow with the stream (see `operators.adaptive_sticky`).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, accuracy: Accuracy, seed: int = DEFAULT_SEED):
+        super().__init__(spark, path)
+        self.accuracy, self.seed = accuracy, seed
+        self.lengths = Table(spark, f"{path}/lengths", "port long, n long, halvings long")
+        self.rungs = Table(spark, f"{path}/rungs", "port long, item long, depth long, admit_seq long, freq long")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        seen = aggregate(stack(self.lengths.read(before=batch_id), stream_lengths(batch, PORT)), PORT, "sum(n) AS n")
+        lengths = pin_stored(self.lengths.replace(adaptive_sticky.with_halvings(seen, self.accuracy), batch_id))
+        earlier = self.rungs.read(before=batch_id)
+        self.rungs.replace(adaptive_sticky.climb(batch, lengths, PORT, self.seed, earlier), batch_id)
+
+    def result(self) -> DataFrame:
+        lengths = self.lengths.read(before=self.rungs.version + 1)
+        return adaptive_sticky.ladder_report(self.rungs.read(), lengths, PORT, self.accuracy)
+
+
 class CounterSummary(ItemJob):
     """`(port, item, n, est_freq, reported)` from `ceil(1 / epsilon)` counters per port.
 
