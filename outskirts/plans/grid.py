@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.jobs.point_classes import run_point_classes
-from outskirts.operators import density, grid
+from outskirts.operators import density, grid, heavy_cells
 from outskirts.plans.settings import DISTANCE, MIN_NEIGHBORS
 from outskirts.sources.catalog import read_located, read_table
 from outskirts.sources.scratch import folder_for
@@ -56,6 +56,11 @@ def frequent_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.frequent_cells(read_located(spark, data_dir), DISTANCE, phi=0.0005)
 
 
+def hierarchical_heavy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the points gather at every scale: the nested cells with 0.2% of them, not counting heavy cells inside."""
+    return heavy_cells.hierarchical_heavy_cells(read_located(spark, data_dir), DISTANCE, phi=0.002, top_level=32)
+
+
 def dense_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normal areas, as connected regions of inlier cells."""
     return density.dense_regions(read_located(spark, data_dir), d=2.0, m=10)

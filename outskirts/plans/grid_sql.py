@@ -37,6 +37,17 @@ SELECT i, j, count(*) AS size, count(*) / n AS share, count(DISTINCT (x, y)) AS
 FROM (SELECT *, count(*) OVER () AS n, count(*) OVER (PARTITION BY x, y) AS here FROM placed)
 GROUP BY i, j, n HAVING size >= 0.0005::DOUBLE * n"""
 
+# Each step hands a cell's points up to its parent, and its residual too unless the cell is heavy.
+HIERARCHICAL_HEAVY_CELLS = f"""
+WITH RECURSIVE {POINTS}, {grid(1, 5)},
+nested(level, i, j, size, residual, threshold) AS (
+    SELECT 0, i, j, size, size, 0.002::DOUBLE * (SELECT count(*) FROM p) FROM sizes
+    UNION ALL
+    SELECT level + 1, floor(i / 2)::BIGINT, floor(j / 2)::BIGINT, sum(size)::BIGINT,
+           sum(if(residual >= threshold, 0, residual))::BIGINT, threshold
+    FROM nested WHERE level < 32 GROUP BY ALL)
+SELECT level, i, j, size, residual FROM nested WHERE residual >= threshold"""
+
 DENSE_REGIONS = f"""
 WITH RECURSIVE {POINTS}, {grid(2, 10)},
 dense AS (SELECT i, j, row_number() OVER (ORDER BY i, j) AS id FROM cells WHERE n3 > 10),
