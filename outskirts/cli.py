@@ -1,4 +1,4 @@
-"""The command line of the three whole jobs."""
+"""The command line of the whole jobs."""
 
 import argparse
 from collections.abc import Sequence
@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.arguments import Accuracy, require_count
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.functions.sql import constant_table
+from outskirts.jobs.emerging_clusters import run_emerging_clusters
 from outskirts.jobs.outlier_reports import run_outlier_report, run_radius_outlier_report
+from outskirts.jobs.vector_outliers import run_vector_outliers
 from outskirts.sources.scratch import new_folder
 from outskirts.sources.text import stream_item_lines
 from outskirts.streaming.comparison import FrequentItemsComparison
 
 _POINT_FILES = "a headerless x,y text file, a folder of them or a glob"
+_DISTANCE = "neighbors are strictly closer than this"
 _THRESHOLD = "an outlier has fewer than this many neighbors"
 
 
@@ -31,6 +34,19 @@ def _radius_outliers(spark: SparkSession, given: argparse.Namespace) -> DataFram
     return report.orderBy("pick")
 
 
+def _vector_outliers(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    verdicts = run_vector_outliers(
+        spark, given.path, given.D, given.M, output=given.output, key=given.key, column=given.column
+    )
+    return verdicts.groupBy("status", "neighbors").count().orderBy("status", "neighbors")
+
+
+def _emerging_clusters(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    incoming, stored = spark.read.parquet(given.incoming), spark.read.parquet(given.stored)
+    clusters = run_emerging_clusters(incoming, stored, given.D, given.M, output=given.output)
+    return clusters.orderBy(clusters.points.desc(), "cluster_id")
+
+
 def _frequent_items(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     accuracy = Accuracy(given.phi, given.epsilon, given.delta)
     require_count(n=given.n)
@@ -49,10 +65,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="outskirts", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(name: str, run, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, run, summary: str, reads_lines: bool = True) -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=summary, description=summary)
         job.add_argument("--output", help="folder for the job's tables (default: a new one under spark.checkpoint.dir)")
-        job.add_argument("--strict", action="store_true", help="fail on a malformed line instead of quarantining it")
+        if reads_lines:
+            job.add_argument("--strict", action="store_true", help="fail on a malformed line, not quarantine it")
         job.add_argument("--show", type=int, default=200, help="rows of the report to print (default: %(default)s)")
         job.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
         job.set_defaults(run=run)
@@ -60,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("outliers", _outliers, "compare exact and grid outliers at a given distance")
     job.add_argument("path", help=_POINT_FILES)
-    job.add_argument("D", type=float, help="neighbors are strictly closer than this")
+    job.add_argument("D", type=float, help=_DISTANCE)
     job.add_argument("M", type=int, help=_THRESHOLD)
     job.add_argument("K", type=int, help="how many outliers and cells to list")
     job.add_argument("L", type=int, help="the least number of input partitions")
@@ -71,6 +88,19 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("K", type=int, help="the number of centers")
     job.add_argument("L", type=int, help="the number of buckets in the coreset")
 
+    job = command("vector-outliers", _vector_outliers, "judge feature vectors of any length", reads_lines=False)
+    job.add_argument("path", help="a Parquet table of vectors")
+    job.add_argument("D", type=float, help=_DISTANCE)
+    job.add_argument("M", type=int, help=_THRESHOLD)
+    job.add_argument("--key", default="vec_id", help="the column of unique integer ids (default: %(default)s)")
+    job.add_argument("--column", default="embedding", help="the column of vectors (default: %(default)s)")
+
+    job = command("emerging-clusters", _emerging_clusters, "find new clusters in a delivery", reads_lines=False)
+    job.add_argument("incoming", help="a Parquet table of incoming_id, x, y and observed_at")
+    job.add_argument("stored", help="a Parquet table of point_id, x and y")
+    job.add_argument("D", type=float, help=_DISTANCE)
+    job.add_argument("M", type=int, help="a point that is not noise has at least this many neighbors")
+
     job = command("frequent-items", _frequent_items, "compare three frequent-item methods on a stream")
     job.add_argument("n", type=int, help="how many items to read")
     job.add_argument("phi", type=float, help="the share that makes an item frequent")

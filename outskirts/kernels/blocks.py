@@ -32,6 +32,13 @@ class Directory:
         """Yield `(probe, block)` for the blocks at most `reach` away."""
         return ((probe, self.blocks[entry]) for probe, entry, _ in self._tree.touching(x, y, reach))
 
+    def facing(self, x: np.ndarray, y: np.ndarray, cone: np.ndarray, floor: np.ndarray, reach: np.ndarray) -> tuple:
+        """`(probe, block)` for the blocks that may hold the nearest point in a cone, and the narrowed reaches."""
+        reach = reach.copy()
+        probe, entry, gap = map(np.concatenate, zip(*self._tree.facing(x, y, cone, floor, reach)))
+        kept = np.sqrt(gap) <= reach[probe]
+        return probe[kept], self.blocks[entry[kept]], reach
+
     def within(self, x: np.ndarray, y: np.ndarray, d: float) -> Iterator[tuple]:
         """Yield `(probe, block, weight)` for the blocks closer than `d`.
 
@@ -46,8 +53,8 @@ class Block:
     """Answers probes from the entries `(point_id, x, y, weight)` of one block."""
 
     def __init__(self, entries: pa.RecordBatch):
-        self._ids, x, y, self._weights = arrays(entries.sort_by("point_id"), "point_id", "x", "y", "weight")
-        self._tree = BoxTree(x, y)
+        self._ids, self._x, self._y, self._weights = arrays(entries.sort_by("point_id"), "point_id", "x", "y", "weight")
+        self._tree = BoxTree(self._x, self._y)
         self._weight_before = _total_before(self._weights[self._tree.order])
 
     def weight_within(self, x: np.ndarray, y: np.ndarray, d: float) -> np.ndarray:
@@ -72,6 +79,27 @@ class Block:
         reach[found == k] = np.sqrt(last) if squared else last
         return lists(found, records(distance=distance[kept], point_id=self._ids[row[kept]])), reach
 
+    def nearest_in_cone(self, x: np.ndarray, y: np.ndarray, cone: np.ndarray, floor: np.ndarray, reach: np.ndarray):
+        """The squared distance, infinite if none, and the id of the nearest entry (see `BoxTree.facing`).
+
+        Ties go to the smallest id.
+        """
+        squared, row = np.full(len(x), np.inf), np.zeros(len(x), int)
+        for probe, entry, gap in self._tree.facing(x, y, cone, floor, reach.copy()):
+            row[probe[gap < squared[probe]]] = len(self._ids)
+            np.minimum.at(squared, probe, gap)
+            best = gap == squared[probe]
+            np.minimum.at(row, probe[best], self._tree.order[entry[best]])
+        return squared, self._ids[row]
+
+    def nearest_in_all_cones(self) -> pa.Table:
+        """`(point_id, x, y, cone, weight, other_id)`: `nearest_in_cone` for every cone of every entry."""
+        reach = self._tree.cone_reaches()
+        cone, row = np.indices(reach.shape).reshape(2, -1)
+        x, y = self._x[row], self._y[row]
+        weight, others = self.nearest_in_cone(x, y, cone, np.zeros(len(row)), reach.ravel())
+        return pa.table(dict(point_id=self._ids[row], x=x, y=y, cone=cone, weight=weight, other_id=others))
+
     def parts(self, ids: np.ndarray, x: np.ndarray, y: np.ndarray, d: float) -> pa.Table:
         """`(node, part)` for the probes and entries that links shorter than `d` connect."""
         nodes, number = np.unique(np.concatenate([ids, self._ids[self._tree.order]]), return_inverse=True)

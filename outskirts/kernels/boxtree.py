@@ -9,6 +9,8 @@ from itertools import pairwise
 
 import numpy as np
 
+from outskirts.kernels import cones
+
 _LEAF_SIZE = 16
 # Probes are followed this many at a time, which bounds memory and keeps the work in cache.
 _FRONTIER = 4096
@@ -140,6 +142,38 @@ class BoxTree:
                 found, held = [_closest(found, k)], 0
         return _closest(found, k)
 
+    def facing(self, x: np.ndarray, y: np.ndarray, cone: np.ndarray, floor: np.ndarray, reach: np.ndarray) -> Iterator:
+        """Yield `(probe, entry, squared distance)` for all entries that may hold the nearest point in a probe's cone.
+
+        The probe's own place does not count, nor do squared distances below `floor`. `reach` is narrowed
+        in place by every box on the way that lies wholly in the cone.
+        """
+
+        def is_outside(level: _Level, slot: np.ndarray, parent: np.ndarray, probe: np.ndarray) -> np.ndarray:
+            dx = level.left[slot, parent] - x[probe], level.right[slot, parent] - x[probe]
+            dy = level.bottom[slot, parent] - y[probe], level.top[slot, parent] - y[probe]
+            closest = np.clip(0, *dx) ** 2 + np.clip(0, *dy) ** 2
+            farthest = np.maximum(-dx[0], dx[1]) ** 2 + np.maximum(-dy[0], dy[1]) ** 2
+            partly, wholly = cones.overlap(cone[probe], dx, dy)
+            partly &= np.any([*dx, *dy], axis=0) & (farthest >= floor[probe])
+            wholly &= partly & (closest >= floor[probe])
+            np.minimum.at(reach, probe[wholly], np.sqrt(farthest[wholly]))
+            return ~partly
+
+        for level, probe, entry, gap, outside in self._walk(x, y, reach, is_outside):
+            if level is self._levels[-1]:
+                kept = ~outside & (np.sqrt(gap) <= reach[probe])
+                yield probe[kept], entry[kept], gap[kept]
+
+    def cone_reaches(self) -> np.ndarray:
+        """Per cone and input row, a bound on the distance to the nearest point, from those beside it in the tree."""
+        squared = np.full((cones.CONES, len(self.order)), np.inf)
+        for step in (*range(-_LEAF_SIZE, 0), *range(1, _LEAF_SIZE + 1)):
+            if step % len(self.order):
+                dx, dy = np.roll(self._x, step) - self._x, np.roll(self._y, step) - self._y
+                np.minimum(squared, dx * dx + dy * dy, out=squared, where=cones.holding(dx, dy))
+        return np.sqrt(squared[:, np.argsort(self.order)])
+
     def locate(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """An entry near each probe, by always descending to the closest child."""
         return self._descend(x, y, self._levels)

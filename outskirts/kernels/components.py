@@ -1,6 +1,11 @@
-"""Connected components of one bounded chunk of edges."""
+"""Connected components and spanning forests of one bounded chunk of edges."""
+
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+
+from outskirts.kernels.batches import arrays
 
 
 def smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -13,3 +18,19 @@ def smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
         a, b = root[a], root[b]
         a, b = a[a != b], b[a != b]
     return root
+
+
+def forest_rows(edges: pa.Table, order: Sequence[str], *ends: str) -> pa.Table:
+    """The rows whose two `ends` no chain of rows earlier in `order` connects, by Borůvka's rounds."""
+    edges = edges.sort_by([(name, "ascending") for name in order])
+    nodes, number = np.unique(np.concatenate(arrays(edges, *ends)), return_inverse=True)
+    (a, b), row, taken = np.split(number, 2), np.arange(edges.num_rows), np.zeros(edges.num_rows, bool)
+    while (apart := a != b).any():
+        a, b, row = a[apart], b[apart], row[apart]
+        first = np.full(len(nodes), len(row))
+        np.minimum.at(first, np.concatenate([a, b]), np.tile(np.arange(len(row)), 2))
+        first = first[first < len(row)]
+        taken[row[first]] = True
+        root = smallest_connected(a[first], b[first], len(nodes))
+        a, b = root[a], root[b]
+    return edges.filter(taken)

@@ -89,6 +89,20 @@ class PointIndex:
         (sizes,) = arrays(self._boxes, "size")
         return Directory(self._boxes.filter(sizes >= min(min_size, sizes.max())))
 
+    def squared_extent(self) -> float:
+        """No two entries have a larger squared distance. The index must not be empty."""
+        left, bottom, right, top = arrays(self._boxes, *BOX)
+        return float((right.max() - left.min()) ** 2 + (top.max() - bottom.min()) ** 2)
+
+    def map_blocks(self, work: Callable[[int, Block], pa.Table], schema: str) -> DataFrame:
+        """Apply `work` to the number and the content of each block."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, row in runs(batches, "block"):
+                yield from work(number, Block(unpack(row["entries"]))).to_batches()
+
+        return self._blocks.selectExpr("block", "entries").mapInArrow(run, schema)
+
     def visit(self, probes: DataFrame, max_probes: int, route: Route, answer: Answer, schema: str) -> DataFrame:
         """Send probes where `route` says, and `answer` them there as `(point_id, x, y, reach, note)`.
 

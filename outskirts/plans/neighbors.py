@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outskirts.operators import density, neighbors, proximity
+from outskirts.jobs.emerging_clusters import run_emerging_clusters
+from outskirts.operators import density, neighbors, proximity, spanning_tree
 from outskirts.plans.settings import DISTANCE, MIN_NEIGHBORS
-from outskirts.sources.catalog import read_located
+from outskirts.sources.catalog import read_located, read_table
+from outskirts.sources.scratch import materialize, new_folder
 
 
 def distance_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +60,26 @@ def local_outlier_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density-connected clusters of the inliers, with the outliers split into border and noise."""
     return density.density_clusters(read_located(spark, data_dir), DISTANCE, MIN_NEIGHBORS)
+
+
+def emerging_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each incoming point as known, emerging or noise, and report the clusters that the emerging ones form."""
+    incoming, stored = read_table(spark, data_dir, "incoming_points"), read_table(spark, data_dir, "points")
+    output = new_folder(spark, "emerging-clusters")
+    return run_emerging_clusters(incoming, stored, DISTANCE, MIN_NEIGHBORS, output=output)
+
+
+def point_spanning_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minimum spanning tree of all locations, whose links below any distance give the clusters at that distance."""
+    return spanning_tree.spanning_tree(read_located(spark, data_dir))
+
+
+def linkage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many connected clusters the locations form at each distance from 1/8 to 256, to help choose one."""
+    return spanning_tree.linkage_profile(point_spanning_tree(spark, data_dir), [2.0**level for level in range(-3, 9)])
+
+
+def linkage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point's connected cluster at the standard distance, cut from the spanning tree."""
+    tree = materialize(point_spanning_tree(spark, data_dir))
+    return spanning_tree.linkage_clusters(read_located(spark, data_dir), tree, DISTANCE)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `plans.neighbors`."""
 
-from outskirts.plans.common_sql import INCOMING, POINTS, SQUARED, neighbors
+from outskirts.plans.common_sql import INCOMING, LOCATED, POINTS, SQUARED, neighbors
 
 # The distances from each point to its ten nearest others; the first entry is the point itself.
 _DISTANCES = f"""
@@ -74,3 +74,30 @@ SELECT point_id,
        CASE WHEN neighbors >= 5 THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END AS kind,
        cluster_id
 FROM counted LEFT JOIN members USING (id)"""
+
+EMERGING_CLUSTERS = f"""
+WITH RECURSIVE {POINTS},
+delivery AS (SELECT DISTINCT * FROM incoming_points WHERE {LOCATED}),
+counted AS (
+    SELECT *, (SELECT count(*) FROM p b WHERE sqrt({SQUARED}) < 1) AS stored,
+           (SELECT count(*) - 1 FROM delivery b WHERE sqrt({SQUARED}) < 1) AS fresh
+    FROM delivery a),
+emerging AS MATERIALIZED (FROM counted WHERE stored < 5 AND stored + fresh >= 5),
+links AS MATERIALIZED (
+    SELECT a.incoming_id AS id_a, b.incoming_id AS id_b FROM emerging a, emerging b WHERE sqrt({SQUARED}) < 1),
+reached(incoming_id, origin) AS (
+    SELECT id_a, id_a FROM links GROUP BY id_a HAVING id_a = min(id_b)
+    UNION
+    SELECT id_b, origin FROM reached JOIN links ON incoming_id = id_a WHERE id_b > origin)
+SELECT cluster_id, count(*) AS points, min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y,
+       min(observed_at) AS first_seen, max(stored) = 0 AS detached
+FROM emerging JOIN (SELECT incoming_id, min(origin) AS cluster_id FROM reached GROUP BY ALL) USING (incoming_id)
+GROUP BY cluster_id"""
+
+LINKAGE_CLUSTERS = f"""
+WITH RECURSIVE {POINTS}, {neighbors(1)},
+reached(id, origin) AS (
+    SELECT id_a, id_a FROM pairs GROUP BY id_a HAVING id_a = min(id_b)
+    UNION
+    SELECT id_b, origin FROM reached JOIN pairs ON id = id_a WHERE id_b > origin)
+SELECT point_id, min(origin) AS cluster_id FROM counted JOIN reached USING (id) GROUP BY point_id"""
