@@ -1,67 +1,128 @@
 """Alerts for points that are exact outliers at the moment they arrive."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import is_located
 from outskirts.functions.sql import aggregate, stack
-from outskirts.operators.joins import at_most
-from outskirts.operators.proximity import as_probes, first_in_cliques, near, to_blocks_in_reach
+from outskirts.kernels.batches import arrays
+from outskirts.kernels.boxtree import BoxTree
+from outskirts.kernels.crowds import cells_of, essential, first_of_each
+from outskirts.operators.grid import TILE
+from outskirts.operators.joins import measure
+from outskirts.operators.proximity import CLIQUES_PER_DISTANCE, as_probes, near
 from outskirts.operators.ranking import top_per_group
-from outskirts.operators.zones import BLOCK_ZONE, point_zone, touched_by
-from outskirts.sources.tables import KeyedTable, Table
+from outskirts.operators.tiling import to_overlapping_tiles
+from outskirts.sources.scratch import materialize
+from outskirts.sources.tables import KeyedTable
 from outskirts.streaming.job import StreamJob
+from outskirts.streaming.state import fold, with_state
+
+# The side of a tile and its margin, in distances.
+_TILE_SIDE, _MARGIN = 32, 1.01
+_POINT = "point_id long, x double, y double"
+# A point of a tile or its margin. `neighbors` is exact while the point is an outlier of this tile, else at least m.
+_HELD = np.dtype([("point_id", "<i8"), ("x", "<f8"), ("y", "<f8"), ("neighbors", "<i8")])
 
 
 class ArrivalOutliers(StreamJob):
     """`(point_id, earlier_neighbors, cleared_by)` for each point with fewer than `m` earlier neighbors.
 
     `cleared_by` is the point that became its `m`-th neighbor, or null while it is still an outlier.
-    Batches come in `point_id` order. Alerts are sparse, as only the first `m` points of a square of
-    mutual neighbors can raise one, so joining them to the points is linear work. A batch reads only
-    the stored points and alerts of the tiles within its reach.
+    Batches come in `point_id` order. The state of a tile is its points, with crowds thinned to their
+    rim. It tells which points still lacked neighbors before a batch. These are sparse, as only the first
+    `m` of a square of mutual neighbors can, so joining them to the batch itself is linear work.
     """
 
     def __init__(self, spark: SparkSession, path: str, d: float, m: int):
         super().__init__(spark, path)
         require_distance(d=d)
         require_count(m=m)
-        self.d, self.m = d, m
-        point = "point_id long, x double, y double"
-        self.points = Table(spark, f"{path}/points", point, point_zone(d))
-        alert = f"{point}, earlier_neighbors long, neighbors long, cleared_by long"
-        self.alerts = KeyedTable(spark, f"{path}/alerts", ["point_id"], alert, point_zone(d))
+        self.d, self.m = float(d), m
+        schema = "point_id long, earlier_neighbors long, cleared_by long"
+        self.alerts = KeyedTable(spark, f"{path}/alerts", ["point_id"], schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_located()).selectExpr("point_id", "x", "y")
+        """The arrivals, and with `known` neighbors from earlier batches, the points that may raise or lose an alert."""
+        points = stream.where(is_located()).selectExpr("bigint(point_id) AS point_id", "x + 0D AS x", "y + 0D AS y")
+        thinned = fold(points, partial(_thin_chunk, d=self.d, m=self.m), _POINT)
+        tiled = to_overlapping_tiles(thinned, _TILE_SIDE * self.d, _MARGIN * self.d)
+        advance = partial(_advance_tile, d=self.d, m=self.m)
+        return stack(points, with_state(tiled, TILE, _HELD, advance, f"{_POINT}, known long, known_earlier long"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        # No alert looks beyond a point itself and its first m neighbors, so a location's later points never matter.
-        relevant = top_per_group(batch, ["x", "y"], "point_id", self.m + 1).drop("place")
-        arrived = self.points.append(relevant, batch_id)
-        nearby = touched_by(to_blocks_in_reach(arrived, self.d), BLOCK_ZONE)
-        still_open = self.alerts.read(before=batch_id, only=nearby).where("cleared_by IS NULL").drop("cleared_by")
-        alerts = stack(as_probes(still_open), self._new_alerts(arrived, self.points.read(only=nearby)))
-        self.alerts.upsert(self._follow_up(alerts, arrived), batch_id)
-
-    def _new_alerts(self, arrived: DataFrame, around: DataFrame) -> DataFrame:
-        candidates = as_probes(first_in_cliques(arrived, self.d, self.m).selectExpr("point_id", "x", "y"))
-        pairs = near(around, at_most(arrived.count(), candidates), self.d).where("point_id <= probe_id")
-        counted = aggregate(pairs, candidates.columns, "count(*) - 1 AS earlier_neighbors", "count(*) - 1 AS neighbors")
-        return counted.where(f"neighbors < {self.m}")
-
-    def _follow_up(self, alerts: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The alerts that are new or gained neighbors, with no more neighbors than it takes to clear."""
-        # A new alert meets its own point, which sorts last and keeps it in the result.
-        pairs = near(arrived, alerts, self.d).where("point_id >= probe_id")
-        pairs = pairs.selectExpr(*alerts.columns, "nullif(point_id, probe_id) AS neighbor")
-        next_ones = top_per_group(pairs, ["probe_id"], "neighbor NULLS LAST", self.m)
-        return aggregate(
-            next_ones.where(f"neighbors + place <= {self.m}"),
-            ["probe_id AS point_id", "probe_x AS x", "probe_y AS y", "earlier_neighbors"],
-            "max(neighbors) + count(neighbor) AS neighbors",
-            f"max(if(neighbors + place = {self.m}, neighbor, NULL)) AS cleared_by",
+        rows = materialize(batch)
+        arrived, probes = rows.where("known IS NULL").select("point_id", "x", "y"), as_probes(rows.where("known >= 0"))
+        # A new point meets itself, which sorts last and keeps it in the result.
+        pairs = near(arrived, measure(probes), self.d)
+        pairs = pairs.selectExpr("probe_id", "known", "known_earlier", "nullif(point_id, probe_id) AS neighbor")
+        alerts = aggregate(
+            top_per_group(pairs, ["probe_id"], "neighbor NULLS LAST", self.m),
+            ["probe_id AS point_id"],
+            "max(known_earlier) + count_if(neighbor < probe_id) AS earlier_neighbors",
+            f"max(if(known + place = {self.m}, neighbor, NULL)) AS cleared_by",
         )
+        self.alerts.upsert(alerts.where(f"earlier_neighbors < {self.m}"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().selectExpr("point_id", "earlier_neighbors", "cleared_by")
+        return self.alerts.read()
+
+
+def _thin_chunk(points: pa.Table, d: float, m: int) -> pa.Table:
+    """A point counts itself among those within `d`, so counts have to hold up to `m + 1`."""
+    points = points.sort_by("point_id")
+    return points.filter(essential(*arrays(points, "x", "y"), d, m + 1))
+
+
+def _thin_records(points: np.ndarray, d: float, m: int) -> np.ndarray:
+    points = points[np.argsort(points["point_id"])]
+    return points[essential(points["x"], points["y"], d, m + 1)]
+
+
+def _count_within(probes: np.ndarray, points: np.ndarray, d: float) -> np.ndarray:
+    if not len(probes) or not len(points):
+        return np.zeros(len(probes), np.int64)
+    tree = BoxTree(probes["x"], probes["y"])
+    return tree.hits(points["x"], points["y"], d)[np.argsort(tree.order)]
+
+
+def _count_earlier(outliers: np.ndarray, points: np.ndarray, d: float) -> np.ndarray:
+    """How many of the few neighbors of some outliers have a smaller id."""
+    earlier = np.zeros(len(outliers), np.int64)
+    if len(outliers):
+        tree, reach = BoxTree(outliers["x"], outliers["y"]), np.full(len(points), np.nextafter(d, 0))
+        for point, entry, _ in tree.touching(points["x"], points["y"], reach):
+            outlier = tree.order[entry]
+            np.add.at(earlier, outlier, points["point_id"][point] < outliers["point_id"][outlier])
+    return earlier
+
+
+def _advance_tile(_: tuple, held: np.ndarray, pieces: Iterator[pd.DataFrame], d: float, m: int) -> tuple:
+    """Add a batch to a tile. Puts out the outliers that it clears, and its own points that may arrive as outliers."""
+    new, held = np.empty(0, _HELD), held.copy()
+    for piece in pieces:
+        columns = [piece["point_id"], piece["x"], piece["y"], np.where(piece["interior"], 0, m)]
+        new = _thin_records(np.concatenate([new, np.rec.fromarrays(columns, _HELD)]), d, m)
+
+    waiting = np.flatnonzero(held["neighbors"] < m)
+    gained = _count_within(held[waiting], new, d)
+    cleared = held[waiting[held["neighbors"][waiting] + gained >= m]]
+    held["neighbors"][waiting] += gained
+
+    new["neighbors"][~first_of_each(cells_of(new["x"], new["y"], d / CLIQUES_PER_DISTANCE), m)] = m
+    early = np.flatnonzero(new["neighbors"] < m)
+    new["neighbors"][early] = _count_within(new[early], held, d)
+    lonely = np.flatnonzero(new["neighbors"] < m)
+    probes = np.concatenate([cleared, new[lonely]])
+    known_earlier = np.concatenate([_count_earlier(cleared, held, d), new["neighbors"][lonely]])
+    new["neighbors"][lonely] += _count_within(new[lonely], new, d) - 1
+
+    output = {name: probes[name] for name in ("point_id", "x", "y")}
+    output |= {"known": probes["neighbors"], "known_earlier": known_earlier}
+    return _thin_records(np.concatenate([held, new]), d, m), output

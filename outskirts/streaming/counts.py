@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.arguments import require_count, require_share
 from outskirts.functions.sql import aggregate, extend, literal, over, stack
 from outskirts.operators.frequent import item_counts, leaders, most_frequent_possible, tally
-from outskirts.operators.joins import lookup, measure, pin, prefilter
+from outskirts.operators.joins import lookup, pin
 from outskirts.operators.ranking import rows_at
-from outskirts.operators.zones import key_zone, touched_by
-from outskirts.sources.tables import KeyedTable, SumTable, Table
+from outskirts.sources.scratch import materialize
+from outskirts.sources.tables import KeyedTable, Table
 from outskirts.streaming.samplers import PORT, ItemJob, KnownLengths
 
 _ITEM = ["port", "item"]
@@ -99,26 +99,33 @@ class SlidingTopItems(_Leaderboard):
 
 class FrequencyAlerts(ItemJob):
     """`(port, item, threshold, alert_seq, sent_at)` of the arrival that brings an item's count to
-    `ceil(phi * n)`, appended by the batch that holds it. Batches come in `seq` order."""
+    `ceil(phi * n)`, appended by the batch that holds it. Batches come in `seq` order.
+
+    The counts are a streaming aggregation, so each task folds a hot item before the shuffle, and the
+    state store is asked only for the items of the batch.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, n: int | DataFrame, phi: float):
         super().__init__(spark, path)
         require_share(phi=phi)
         self.lengths, self.phi = KnownLengths(n), float(phi)
-        self.counts = SumTable(spark, f"{path}/counts", _ITEM, "port long, item long, freq long", key_zone(*_ITEM))
         schema = "port long, item long, threshold long, alert_seq long, sent_at timestamp_ntz"
         self.alerts = Table(spark, f"{path}/alerts", schema)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The arrivals, and beside them each of their items with its `freq` so far."""
+        arrivals = super().prepare(stream).select(*_ITEM, "seq", "sent_at")
+        return stack(arrivals, item_counts(arrivals, PORT))
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        added = self.counts.add(item_counts(batch, PORT), batch_id)
-        earlier = self.counts.increments(before=batch_id, only=touched_by(added, key_zone(*_ITEM)))
-        earlier = prefilter(earlier, measure(added), _ITEM).withColumnRenamed("freq", "earlier")
-        counts = aggregate(stack(earlier, added), _ITEM, "coalesce(sum(earlier), 0) AS earlier", "sum(freq) AS added")
-        counts = extend(self.lengths.attach(counts, spread="item"), threshold=f"ceil({literal(self.phi)} * n)")
-        crossing = counts.where("earlier < threshold AND threshold <= earlier + added")
-        crossing = pin(crossing.selectExpr(*_ITEM, "threshold", "threshold - earlier - 1 AS position"))
-        arrivals = lookup(batch, crossing, _ITEM, "left_semi", spread="seq")
-        alerts = rows_at(arrivals, _ITEM, "seq", crossing)
+        rows = materialize(batch)
+        counts = self.lengths.attach(rows.where("freq IS NOT NULL").select(*_ITEM, "freq"), spread="item")
+        reached = pin(extend(counts, threshold=f"ceil({literal(self.phi)} * n)").where("freq >= threshold"))
+        arrivals = lookup(rows.where("freq IS NULL").drop("freq"), reached, _ITEM, spread="seq")
+        crossing = aggregate(arrivals, _ITEM, "max(threshold - freq) + count(*) - 1 AS position")
+        alerts = rows_at(arrivals, _ITEM, "seq", crossing.where("position >= 0"))
         self.alerts.append(alerts.selectExpr(*_ITEM, "threshold", "seq AS alert_seq", "sent_at"), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,80 +1,108 @@
 """Grid outliers of a stream of points `(x, y, observed_at)`. No point ever expires."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import cell_class, is_located
-from outskirts.functions.sql import aggregate, extend, stack
-from outskirts.operators import grid
-from outskirts.operators.zones import touched_by
-from outskirts.sources.tables import KeyedTable, Pruning, SumTable
+from outskirts.functions.sql import aggregate, declared, extend, stack
+from outskirts.kernels.cells import block_sums
+from outskirts.operators.grid import REACH, TILE, TILE_BITS, to_tiles, with_cell
+from outskirts.sources.scratch import materialize
+from outskirts.sources.tables import KeyedTable
 from outskirts.streaming.job import StreamJob
+from outskirts.streaming.state import fold, with_state
 
-_TILE_SCHEMA = "tile_i long, tile_j long"
+_SIDE = (1 << TILE_BITS) + 2 * REACH
+# A non-empty cell of a tile or its margin, numbered from the margin's corner.
+_HELD = np.dtype([("i", "u1"), ("j", "u1"), ("size", "<i8")])
 _TOTALS = ("points", "cells", "sure", "uncertain")
 
 
-class _GridJob(StreamJob):
-    """Keeps the cell sizes by tile, each with its margin, and reads only the tiles that a batch can change."""
+def cell_changes(points: DataFrame, d: float, m: int, by: Sequence[str] = ()) -> DataFrame:
+    """A change log `(i, j, size, n3, n7, cell_class, sign)` of the grid of a stream of points.
+
+    For each cell that grew, and each suspect cell whose surroundings did, a batch gives its new row
+    with `sign` 1, and its earlier row, if any, with -1. The state of a tile is the sizes of its cells and
+    its margin: a fixed amount however crowded they are.
+    """
+    cell = [*by, "i", "j"]
+
+    def count_cells(rows: pa.Table) -> pa.Table:
+        return rows.group_by(cell, use_threads=False).aggregate([([], "count_all")]).rename_columns([*cell, "size"])
+
+    def advance(key: tuple, held: np.ndarray, pieces: Iterator[pd.DataFrame]) -> tuple:
+        left, bottom = ((int(tile) << TILE_BITS) - REACH for tile in key[: len(TILE)])
+        before, after = np.zeros((2, _SIDE, _SIDE), np.int64)
+        before[held["i"], held["j"]] = after[held["i"], held["j"]] = held["size"]
+        for piece in pieces:
+            np.add.at(after, (piece["i"].to_numpy() - left, piece["j"].to_numpy() - bottom), piece["size"].to_numpy())
+        i, j = np.nonzero(after)
+        old, new = (np.vstack([size[i, j], block_sums(i, j, size[i, j], (1, REACH))]) for size in (before, after))
+        own = (np.minimum(i, j) >= REACH) & (np.maximum(i, j) < _SIDE - REACH)
+        changed = np.flatnonzero(own & ((old[0] != new[0]) | ((old[1] <= m) & (old[2] != new[2]))))
+        replaced = changed[old[0, changed] > 0]
+        listed, (size, n3, n7) = np.concatenate([changed, replaced]), np.hstack([new[:, changed], old[:, replaced]])
+        sign = np.repeat([1, -1], [len(changed), len(replaced)])
+        output = dict(zip(by, key[len(TILE) :]), i=i[listed] + left, j=j[listed] + bottom, size=size, n3=n3, n7=n7)
+        return np.rec.fromarrays([i, j, new[0]], _HELD), output | {"sign": sign}
+
+    cells = with_cell(points, d).select(*cell)
+    sizes = f"{declared(cells, cell)}, size long"
+    tiled = to_tiles(fold(cells, count_cells, sizes))
+    changes = with_state(tiled, [*TILE, *by], _HELD, advance, f"{sizes}, n3 long, n7 long, sign long")
+    return extend(changes, cell_class=cell_class(m))
+
 
-    def __init__(self, spark: SparkSession, path: str, d: float, m: int, by: dict[str, str]):
+class _GridJob(StreamJob):
+    def __init__(self, spark: SparkSession, path: str, d: float, m: int):
         super().__init__(spark, path)
         require_distance(d=d)
         require_count(m=m)
-        self.d, self.m, self.by = d, m, list(by)
-        keys = "".join(f"{name} {kind}, " for name, kind in by.items())
-        self._tile = [*grid.TILE, *by]
-        self._zone = f"xxhash64({', '.join(self._tile)})"
-        schema = f"{keys}i long, j long, size long, {_TILE_SCHEMA}"
-        self.cells = SumTable(spark, f"{path}/cells", [*self._tile, "i", "j"], schema, self._zone)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_located())
-
-    def _add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Pruning, DataFrame]:
-        """Count a batch in. Returns its cells by tile, a filter for those tiles, and all their cells, classified."""
-        added = self.cells.add(grid.to_tiles(grid.cell_counts(batch, self.d, self.by)), batch_id)
-        touched = touched_by(added, self._zone)
-        cells = grid.tile_neighborhoods(self.cells.read(only=touched), self.by)
-        return added, touched, extend(cells, cell_class=cell_class(self.m))
+        self.d, self.m = d, m
 
 
 class GridOutliers(_GridJob):
     """`(i, j, size, n3, n7, cell_class)` of the cells that are 'sure' or 'uncertain' now."""
 
     def __init__(self, spark: SparkSession, path: str, d: float, m: int):
-        super().__init__(spark, path, d, m, by={})
-        schema = f"{_TILE_SCHEMA}, i long, j long, size long, n3 long, n7 long, cell_class string"
-        self.suspects = KeyedTable(spark, f"{path}/suspects", grid.TILE, schema)
+        super().__init__(spark, path, d, m)
+        schema = "i long, j long, size long, n3 long, n7 long, cell_class string"
+        self.suspects = KeyedTable(spark, f"{path}/suspects", ["i", "j"], schema)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return cell_changes(stream.where(is_located()), self.d, self.m).where("cell_class != 'inlier'")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        added, _, classes = self._add(batch, batch_id)
-        touched = added.select(*grid.TILE).distinct()
-        self.suspects.upsert(classes.where("cell_class != 'inlier'"), batch_id, clear=touched)
+        changes = materialize(batch)
+        self.suspects.upsert(changes.where("sign > 0").drop("sign"), batch_id, clear=changes.where("sign < 0"))
 
     def result(self) -> DataFrame:
-        return self.suspects.read().drop(*grid.TILE)
+        return self.suspects.read()
 
 
 class DailyOutliers(_GridJob):
     """`(day, points, cells, sure, uncertain)`, each day judged alone. A late point revises its day."""
 
     def __init__(self, spark: SparkSession, path: str, d: float, m: int):
-        super().__init__(spark, path, d, m, by={"day": "date"})
+        super().__init__(spark, path, d, m)
         totals = ", ".join(f"{name} long" for name in _TOTALS)
-        self.tiles = KeyedTable(spark, f"{path}/tiles", self._tile, f"{_TILE_SCHEMA}, day date, {totals}", self._zone)
         self.days = KeyedTable(spark, f"{path}/days", ["day"], f"day date, {totals}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return extend(super().prepare(stream).where("observed_at IS NOT NULL"), day="date(observed_at)")
+        dated = extend(stream.where(f"{is_located()} AND observed_at IS NOT NULL"), day="unix_date(date(observed_at))")
+        return cell_changes(dated, self.d, self.m, ["day"])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        _, touched, classes = self._add(batch, batch_id)
-        new = self.tiles.upsert(grid.class_totals(classes, self._tile), batch_id)
-        old = self.tiles.read(before=batch_id, only=touched)
-        terms = stack(self.days.read(before=batch_id), new, extend(old, **{name: f"-{name}" for name in _TOTALS}))
-        days = aggregate(terms, ["day"], *(f"sum({name}) AS {name}" for name in _TOTALS), "count(tile_i) AS tiles")
-        self.days.upsert(days.where("tiles > 0").drop("tiles"), batch_id)
+        of_class = (f"if(cell_class = '{name}', sign * size, 0) AS {name}" for name in ("sure", "uncertain"))
+        steps = batch.selectExpr("date_from_unix_date(day) AS day", "sign * size AS points", "sign AS cells", *of_class)
+        terms = stack(self.days.read(before=batch_id), extend(steps, revised="true"))
+        days = aggregate(terms, ["day"], *(f"sum({name}) AS {name}" for name in _TOTALS), "any(revised) AS revised")
+        self.days.upsert(days.where("revised").drop("revised"), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()

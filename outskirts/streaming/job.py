@@ -1,5 +1,6 @@
 """What all streaming jobs share."""
 
+import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -13,15 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from outskirts.sources.replay import replay
 from outskirts.sources.scratch import scratch_scope
+from outskirts.sources.session import default_settings
+from outskirts.streaming.state import STATE_STORE
 
 _POLL_SECONDS = 1
+_starting = threading.Lock()
 
 
 class StreamJob(ABC):
     """A job that updates its tables once per micro-batch.
 
-    `update` reads state from before its batch id and writes under that id (see `sources.tables`).
-    When Spark repeats a batch after a stop, nothing is lost and nothing counts twice.
+    State that grows with the stream belongs in `prepare`. `update` reads its tables as they were before
+    its batch id and writes under that id (see `sources.tables`). When Spark repeats a batch after a
+    stop, nothing is lost and nothing counts twice.
     """
 
     output_mode = "append"
@@ -64,7 +69,9 @@ class StreamJob(ABC):
         """Start or resume the job in the background, with the given trigger or else continuously."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query copies the session's settings as it starts.
+        with _starting, default_settings(stream.sparkSession, STATE_STORE):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process what the stream has now, and stop."""

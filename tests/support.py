@@ -23,6 +23,7 @@ SMALL_LIMITS = {
     "operators.components.CHUNK_EDGES": 40,
     "operators.cover.CANDIDATES_PER_SQUARE": 2,
     "operators.grid_coreset.MERGED_PER_TASK": 3,
+    "operators.heavy_cells.CELLS_PER_SCAN": 5_000,
     "operators.joins.BROADCAST_BYTES": 100,
     "operators.joins.COLLECT_ROWS": 2,
     "operators.joins.INLINE_ROWS": 1,
@@ -31,11 +32,16 @@ SMALL_LIMITS = {
     "operators.point_index.BLOCK_ROWS": 16,
     "operators.point_index.MIN_BLOCK_ROWS": 16,
     "operators.point_index.TASK_ROWS": 60,
+    "operators.site_selection.SHORTLIST": 1,
+    "operators.spanning_forest.TASK_EDGES": 60,
     "operators.sweeps.PAGE_SIZE": 2,
     "operators.traversal.BROADCAST_PICKS": 60,
     "operators.traversal.CHUNK_ROWS": 100,
+    "operators.vector_outliers.BLOCK_ROWS": 40,
+    "operators.vector_outliers.TASK_VISITORS": 30,
     "operators.zones.LISTED_ZONES": 1,
     "sources.tables.MAX_PARTS": 1,
+    "streaming.state.FOLD_ROWS": 25,
 }
 
 _ARROW_TYPES = {
@@ -45,6 +51,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<float>": pa.list_(pa.float32()),
 }
 
 

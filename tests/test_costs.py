@@ -34,24 +34,34 @@ def lattice(spark, first, stop):
 @pytest.mark.parametrize(
     ("kind", "arguments", "outcome", "expected"),
     [
-        (ArrivalOutliers, (1.0, 1), "count(cleared_by)", 1),
-        (GridOutliers, (1.0, 1), "count(*)", ROWS - 1),
-        (DailyOutliers, (1.0, 1), "max(sure)", ROWS - 1),
-        (FrequencyAlerts, (200, 0.01), "count(*)", 1),
-        (GridScoring, (1.0, 1), "max(n7)", 2),
+        (ArrivalOutliers, (1.0, 1), "count(cleared_by)", 1000),
+        (GridOutliers, (1.0, 1), "count(*)", ROWS - 1000),
+        (DailyOutliers, (1.0, 1), "max(sure)", ROWS - 1000),
+        (FrequencyAlerts, (200, 0.01), "count(*)", 1000),
     ],
 )
-def test_a_one_row_batch_reads_little_of_a_large_state(spark, tmp_path, kind, arguments, outcome, expected):
-    job, history = kind(spark, str(tmp_path), *arguments), lattice(spark, 0, ROWS)
-    if kind is GridScoring:
-        job.fit(history)
-    else:
-        job.update(job.prepare(history), 0)
-    batch = lattice(spark, ROWS + 50_123, ROWS + 50_124)
+def test_a_batch_scattered_over_a_large_state_reads_only_itself(spark, tmp_path, kind, arguments, outcome, expected):
+    job = kind(spark, f"{tmp_path}/job", *arguments)
+
+    def landed(rows):
+        rows.write.mode("append").parquet(f"{tmp_path}/inbox")
+        return spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
+
+    job.catch_up(landed(lattice(spark, 0, ROWS)))
+    for first, rows in [(0, 1), (1, 999)]:
+        stream = landed(lattice(spark, ROWS + 97 * first, ROWS + 97 * (first + rows)).where("item % 97 = 0"))
+        with work_done(spark) as work:
+            job.catch_up(stream)
+        assert rows <= work["read"] < 25 * rows + 100 and work["shuffled"] < 10 * rows + 100
+    assert tuples(job.result().selectExpr(outcome)) == [(expected,)]
+
+
+def test_scoring_one_row_reads_little_of_a_large_grid(spark, tmp_path):
+    job = GridScoring(spark, str(tmp_path), 1.0, 1).fit(lattice(spark, 0, ROWS))
     with work_done(spark) as work:
-        job.update(job.prepare(batch), 1)
+        job.update(job.prepare(lattice(spark, ROWS + 50_123, ROWS + 50_124)), 1)
     assert 0 < work["read"] < ROWS / 20 and work["shuffled"] < ROWS / 20
-    assert tuples(job.result().selectExpr(outcome)) == [(expected,)]
+    assert tuples(job.result(), "n7") == [(2,)]
 
 
 def test_a_one_row_change_log_reads_little_of_any_stored_table(spark, tmp_path):

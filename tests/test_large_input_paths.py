@@ -13,7 +13,7 @@ from outskirts.operators.joins import lookup, salted_join
 from outskirts.operators.peeling import peel_outliers
 from outskirts.operators.ranking import largest_at, rows_at, top_per_group, with_position
 from outskirts.operators.traversal import traverse
-from outskirts.plans import clustering, items, maintenance, neighbors, outliers, streams
+from outskirts.plans import clustering, grid, items, maintenance, neighbors, outliers, streams
 from tests.support import all_distances, assert_same_rows, duckdb_rows, plain_traversal, point_frame, tuples
 
 pytestmark = pytest.mark.usefixtures("small_limits")
@@ -23,18 +23,25 @@ pytestmark = pytest.mark.usefixtures("small_limits")
     "query",
     [
         outliers.outlier_sweep,
+        outliers.vector_outliers,
+        grid.hierarchical_heavy_cells,
         neighbors.distance_pairs,
         neighbors.neighbor_counts,
         neighbors.incoming_point_outliers,
         neighbors.neighbor_distances,
         neighbors.density_clusters,
+        neighbors.emerging_clusters,
+        neighbors.linkage_clusters,
         clustering.site_coverage,
+        clustering.site_selection,
         clustering.radius_outliers_per_set,
         maintenance.daily_coreset_merge,
         maintenance.outlier_status_changes,
         streams.stream_item_load,
         streams.stream_daily_outliers,
+        streams.stream_arrival_outliers,
         items.stream_prefix,
+        items.frequent_item_settling,
         items.frequent_item_changes,
     ],
 )

@@ -19,7 +19,7 @@ from outskirts.streaming.counts import DailyFrequentItems, FrequencyAlerts, Item
 from outskirts.streaming.grid import DailyOutliers, GridOutliers
 from outskirts.streaming.item_load import ItemLoad
 from outskirts.streaming.kcenter import RunningCenters
-from outskirts.streaming.samplers import CounterSummary, ReservoirSample, StickyCounts
+from outskirts.streaming.samplers import AdaptiveStickyCounts, CounterSummary, ReservoirSample, StickyCounts
 from outskirts.streaming.scoring import CenterAssignment, GridScoring
 from tests.support import assert_same_rows, point_frame, stopped_at, tuples
 
@@ -40,6 +40,7 @@ INCOMING = ("incoming_points", "incoming_id")
         (ItemCounts, (), ARRIVALS, "counts"),
         (ReservoirSample, (0.01,), ARRIVALS, "reservoir"),
         (StickyCounts, (3000, ACCURACY), ARRIVALS, "sticky"),
+        (AdaptiveStickyCounts, (ACCURACY,), ARRIVALS, "rungs"),
         (CounterSummary, (0.05, 0.0001), ARRIVALS, "counters"),
         (DailyFrequentItems, (0.03,), ARRIVALS, "leaders"),
         (SlidingTopItems, (8, "1 day", "12 hours"), ARRIVALS, "leaders"),
