@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.sources.files import TemporaryFolder, exists, list_names, move
 
@@ -17,8 +17,9 @@ _REPORT_ENTRY = re.compile(r"part-.*\.parquet|[^_.][^=]*=.*|_SUCCESS")
 def write_report(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make `rows` all that `spark.read.parquet(path)` finds, and return them as stored.
 
-    An earlier report stays in place until the new one is complete, so a failed run costs nothing. It
-    is then kept under `_superseded` in the same folder. A folder that holds anything else is refused.
+    An earlier report stays in place until the new one is computed. It is then kept under `_superseded`
+    in the same folder. Files are swapped one by one, so a crash just then leaves a partial report without
+    `_SUCCESS`: `read_report` refuses it, and a rerun mends it. A folder that holds anything else is refused.
     """
     spark, writer = rows.sparkSession, rows.write.partitionBy(*partition_by)
     if not exists(spark, path):
@@ -37,3 +38,10 @@ def write_report(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
             move(spark, f"{staging.path}/rows/{name}", f"{path}/{name}")
         staging.remove()
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A stored report, provided that the run which wrote it was completed."""
+    if not exists(spark, f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"{path} holds no complete report")
+    return spark.read.parquet(path)

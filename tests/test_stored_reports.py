@@ -13,7 +13,8 @@ from outskirts.jobs.outlier_reports import run_outlier_report, run_radius_outlie
 from outskirts.jobs.point_classes import run_point_classes
 from outskirts.plans import clustering_sql, grid, grid_sql, outliers_sql
 from outskirts.sources.catalog import read_located
-from outskirts.sources.reports import write_report
+from outskirts.sources.files import move
+from outskirts.sources.reports import read_report, write_report
 from tests.support import all_distances, arrival_frame, duckdb_rows, plain_traversal, point_frame, tuples
 
 
@@ -99,3 +100,20 @@ def test_the_comparison_comes_with_each_methods_size(spark, tmp_path):
         (1, "reservoir", 16, 1, 4, len(sampled), 7 in sampled),
         (1, "sticky", 16, 1, len(Counter(items)), 2, 1),
     ]
+
+
+def test_a_report_that_was_swapped_only_in_part_is_refused_until_a_rerun(spark, tmp_path, monkeypatch):
+    def move_or_stop(session, path, new_path):
+        if "/rows/part-00001" in path:
+            raise OSError("stopped on purpose")
+        move(session, path, new_path)
+
+    path = f"{tmp_path}/report"
+    write_report(spark.range(3), path)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr("outskirts.sources.reports.move", move_or_stop)
+        write_report(spark.range(0, 10, 1, 2), path)
+    with pytest.raises(FileNotFoundError, match="no complete report"):
+        read_report(spark, path)
+    write_report(spark.range(0, 10, 1, 2), path)
+    assert read_report(spark, path).count() == 10

@@ -71,8 +71,9 @@ def test_intermediate_tables_live_in_the_shared_folder_until_their_scope_ends(sp
     assert not os.path.exists(path) and lasting.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
