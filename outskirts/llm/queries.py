@@ -6,13 +6,14 @@ They report counts and digests in place of bulky outputs, so that two runs are e
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.llm import bpe, decontamination, jaccard, pii, quality_rules, token_store, warc
+from outskirts.llm import bpe, decontamination, importance, jaccard, pii, quality_rules, token_store, warc, whitening
 from outskirts.llm.corpus import read_table
 from outskirts.llm.license_rules import PHRASE
 from outskirts.llm.licenses import scan_licenses
 from outskirts.llm.main_text import extract_main_text, fit_block_classifier
 from outskirts.llm.pieces import library_encoder, tokenizer_file
 from outskirts.llm.quality_classifier import fit_quality_model, score_quality
+from outskirts.llm.repeats import remove_repeats
 from outskirts.sources.scratch import intermediate_path, materialize
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -130,3 +131,39 @@ def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a Jaccard similarity of 0.75 on five-word shingles."""
     return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=200).selectExpr(
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding on its eight leading components, and how far these are from being white.
+
+    `deviation` grows with the square of `n`, and is null where 64 bits cannot hold it.
+    """
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fit = whitening.fit_whitening(rows, components=8, scale=1024, shift=100_000)
+    whitened = materialize(whitening.whiten(rows, fit).drop("embedding"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long"),
+        "whitened",
+        F.lit(fit.explained.tolist())[F.col("axis")].alias("explained"),
+        F.lit(whitening.identity_error(whitened, len(fit.variances))).alias("identity_error"),
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and the ranks of the quarter of them that is drawn by it."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance.resample(docs, benchmark, share=0.25, min_words=20, seed=7).drop("n_words")

@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import math
 import re
 import struct
 import zlib
@@ -10,6 +11,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from outskirts.llm.pieces import tokenizer_file
@@ -167,3 +169,64 @@ def near_duplicate_groups(texts: Texts, width: int = 5, threshold: Fraction = Fr
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in texts]
+
+
+def removed_spans(texts: Texts, width: int = 200) -> list[tuple[int, list[tuple], bytes]]:
+    encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
+    counts = Counter(data[at : at + width] for data in encoded.values() for at in range(len(data) - width + 1))
+    rows = []
+    for doc_id, data in sorted(encoded.items()):
+        gone = bytearray(len(data))
+        for at in range(len(data) - width + 1):
+            if counts[data[at : at + width]] > 1:
+                gone[at : at + width] = b"x" * width
+        kept = bytes(byte for byte, mark in zip(data, gone) if not mark)
+        rows.append((doc_id, [run.span() for run in re.finditer(b"x+", gone)], kept))
+    return rows
+
+
+def repeated_substrings(texts: Texts) -> list[tuple]:
+    rows = []
+    for doc_id, spans, kept in removed_spans(texts):
+        size = len((texts[doc_id] or "").encode())
+        rows.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    return rows
+
+
+def whitened_embeddings(vectors: dict[int, list | None]) -> list[tuple]:
+    """All columns but the identity error. An axis points where its largest entry is positive."""
+    finite = {i: v for i, v in vectors.items() if v and all(c is not None and math.isfinite(c) for c in v)}
+    if not finite:
+        return []
+    ((length, n),) = Counter(map(len, finite.values())).most_common(1)
+    x = {i: [math.floor(1024 * c) + 100_000 for c in vector] for i, vector in finite.items() if len(vector) == length}
+    centred = n * np.array(list(x.values()), object) - np.array(list(x.values()), object).sum(axis=0)
+    covariance = (centred.T @ centred / n**3).astype(float)
+    variances, axes = np.linalg.eigh(covariance)
+    rows = []
+    for component, variance, axis in zip(range(1, 9), variances[::-1], axes.T[::-1]):
+        values = centred.astype(float) / n @ axis * np.sign(max(axis, key=abs)) / math.sqrt(variance)
+        share = variance / np.trace(covariance)
+        rows += [(i, component, n, row @ row, value, share) for i, row, value in zip(x, centred, values)]
+    return rows
+
+
+def hashed_features(text: str | None, longest: int = 2, buckets: int = 10_000) -> list[int]:
+    words = plain_words(text)
+    return [zlib.crc32(" ".join(run).encode()) % buckets for n in range(longest) for run in windows(words, n + 1)]
+
+
+def importance_sample(texts: Texts, target: list[str | None]) -> list[tuple]:
+    features = {doc_id: hashed_features(text) for doc_id, text in texts.items()}
+    s = Counter(bucket for buckets in features.values() for bucket in buckets)
+    t = Counter(bucket for text in target for bucket in hashed_features(text))
+    source_total, target_total = s.total() + 10_000, t.total() + 10_000
+    gains = {b: math.floor(1000 * math.log((t[b] + 1) * source_total / ((s[b] + 1) * target_total))) for b in s}
+    rows = []
+    for doc_id, buckets in features.items():
+        weight = sum(gains[bucket] for bucket in buckets) // len(buckets) if buckets else 0
+        noise = -1000 * math.log(-math.log((int(sha256(f"7:{doc_id}")[:8], 16) + 0.5) / 2**32))
+        rows.append((doc_id, len(buckets), weight, weight + math.floor(noise)))
+    eligible = sorted((-score, doc_id) for doc_id, _, _, score in rows if len(plain_words(texts[doc_id])) >= 20)
+    ranks = {doc_id: rank for rank, (_, doc_id) in enumerate(eligible[: 25 * len(eligible) // 100], 1)}
+    return [(*row, ranks.get(row[0])) for row in rows]

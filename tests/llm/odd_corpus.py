@@ -1,6 +1,7 @@
 """A small corpus of odd rows. All texts, addresses, numbers and pages are made up for the tests."""
 
 import random
+from math import inf, nan
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 
 from outskirts.llm.corpus import SCHEMAS
 
-_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
+_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "array<float>": pa.list_(pa.float32())}
 _SYLLABLES = "an er in on th re st ou ly ble tion é ñ ß".split()
 
 
@@ -71,6 +72,13 @@ PAGES = [
 ]
 
 
+def _vectors() -> list:
+    draw = random.Random(0)
+    usable = [[draw.gauss(3, 0.1 * axis) for axis in range(11)] for _ in range(60)]
+    unusable = [None, [], [1.0] * 3, *([0.0] * 10 + [entry] for entry in (None, nan, inf, -inf))]
+    return [*unusable, *usable, *usable[:1] * 30, [-0.0] * 11]
+
+
 def odd_corpus() -> dict[str, list[tuple]]:
     """The rows of each table. Ids are out of order, negative and beyond 32 bits."""
     ids = [(number * 37 % 101 - 20) * 2**33 + number for number in range(len(TEXTS))]
@@ -82,6 +90,7 @@ def odd_corpus() -> dict[str, list[tuple]]:
         "benchmark": [(9, " ".join(ITEM)), (10, " ".join(ITEM[2:13])), (11, "Short item!"), (12, "?"), (13, None)]
         + [(14, "one"), (9, " ".join(ITEM))],
         "pages": [(5 - number, urls[number % 2], page) for number, page in enumerate(PAGES)],
+        "embeddings": [((40 - number) * 2**33, vector) for number, vector in enumerate(_vectors())],
     }
 
 

@@ -3,6 +3,7 @@
 import re
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from outskirts.llm import queries
@@ -11,6 +12,9 @@ from tests.llm.odd_corpus import column_by_id
 from tests.support import assert_same_rows, tuples
 
 QUERIES = [
+    queries.repeated_substrings,
+    queries.importance_sample,
+    queries.whitened_embeddings,
     queries.near_duplicate_groups,
     queries.benchmark_overlap,
     queries.quality_verdicts,
@@ -27,7 +31,8 @@ QUERIES = [
 @pytest.fixture(scope="module", params=["sample_dir", "odd_corpus_dir", "empty_corpus_dir"])
 def data_dir(request, run):
     folder = request.getfixturevalue(request.param)
-    run.ahead(QUERIES, folder)
+    selected = {item.originalname for item in request.session.items if item.module is request.module}
+    run.ahead([query for query in QUERIES if f"test_{query.__name__}" in selected], folder)
     return folder
 
 
@@ -96,3 +101,19 @@ def test_bpe_digests(run, data_dir, texts):
 
 def test_near_duplicate_groups(run, data_dir, texts):
     assert_same_rows(run(queries.near_duplicate_groups, data_dir), brute_force.near_duplicate_groups(texts))
+
+
+def test_repeated_substrings(run, data_dir, texts):
+    assert_same_rows(run(queries.repeated_substrings, data_dir), brute_force.repeated_substrings(texts))
+
+
+def test_whitened_embeddings(run, data_dir):
+    found = run(queries.whitened_embeddings, data_dir)
+    expected = brute_force.whitened_embeddings(column_by_id(data_dir, "embeddings", "embedding"))
+    assert_same_rows(found.drop("identity_error"), expected)
+    assert all(0 < error < 1e-12 for error in found["identity_error"].to_pylist())
+
+
+def test_importance_sample(run, data_dir, texts):
+    expected = brute_force.importance_sample(texts, pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist())
+    assert_same_rows(run(queries.importance_sample, data_dir), expected)
