@@ -1,9 +1,10 @@
 """Settings that a job needs for a while. The session itself belongs to the caller."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -17,3 +18,21 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def with_defaults(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has those of the `settings` which it lacks.
+
+    Whatever is built on them runs with these settings, however much later, and no other query does.
+    """
+    spark, own = rows.sparkSession, rows.sparkSession.conf.getAll
+    if own.keys() >= settings.keys():
+        return rows
+    copy, view = spark.newSession(), f"rows_{uuid.uuid4().hex}"
+    for name, value in {**settings, **own}.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
