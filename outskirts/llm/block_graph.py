@@ -1,117 +1,193 @@
-"""What speaks for or against each block of a page being content, and which blocks belong together."""
+"""What speaks for or against each block of a page being content, and which blocks belong together.
+
+Markup is evidence like any other. A mark such as `<form>` or `class="sidebar-right"` counts against
+the blocks inside it only as far as the page has better prose outside of it, so it removes a sidebar
+but not the article that it happens to wrap.
+"""
 
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
-from outskirts.llm.html_blocks import Element, Page, Role
+from outskirts.llm.html_blocks import ARTICLE, HEADINGS, MAIN, Block, Element, Mark, Page
 
 # The features of a block, with the log-odds that each adds before anything is learned.
-PRIOR_WEIGHTS = {
+TEXT_WEIGHTS = {
     "bias": -1.6,
     "log_words": 1.0,
     "link_share": -5.0,
     "ends_sentence": 0.6,
     "is_title": 2.0,
+    "is_heading": 0.8,
     "is_paragraph": 0.6,
-    "stock_phrase": -2.5,
     "in_densest_region": 2.5,
+    "stock_rate": -3.0,
+    "stock_cover": -12.0,
+    "stock_out_of_place": -11.0,
 }
-# The log-odds that a role adds. A content role takes as much from the blocks outside it.
-ROLE_EVIDENCE = {Role.BOILERPLATE: -12.0, Role.NONE: 0.0, Role.NAMED_CONTENT: 2.0, Role.MAIN: 3.0, Role.ARTICLE: 7.0}
+MARKUP_WEIGHTS = {"claimed": 5.0, "outclaimed": -12.0, "suspicion": -14.0, "marked": -5.0, "mid_sentence": 9.0}
 # What it costs, in log-odds, to part two blocks that follow each other, or two like children of one element.
 ADJACENCY, KINSHIP = 1.5, 1.0
 
-_WRAPPER_CHARS = 300
+# How much prose counts towards where the article is: under a sure mark, in a heading, in an article
+# element, and in one that holds the title.
+_UNDER_MARK, _IN_HEADING, _IN_ARTICLE, _WITH_TITLE = 0.001, 0.05, 3, 30
 _FARTHEST = 8
-_TEXT_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
-_STOCK_PHRASE_CHARS = 400
+_TEXT_TAGS = HEADINGS | frozenset("blockquote dd dt li p pre".split())
+_SENTENCE_ENDS = ".!?…。\"”"
+# The length of a short sentence. A line of it counts half as prose, and one stock phrase taints as many words.
+_SENTENCE_WORDS = 8
+# Only the phrases in the group count as cover, since a line of rights may be the article's own.
 _STOCK_PHRASES = re.compile(
-    "©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|subscribe|newsletter|sign up|log in"
-    "|advertisement|sponsored|share (?:this|on)|follow us|read more|leave a (?:comment|reply)|powered by"
+    "©|all rights reserved|(this (?:web)?site uses cookies|we use cookies|privacy policy|terms of (?:use|service)"
+    "|subscribe|newsletter|sign up|log in|advertisement|sponsored|share (?:this|on)|follow us|read more"
+    "|leave a (?:comment|reply)|powered by)"
+)
+_STOCK_HEADING = re.compile(
+    r"(?:(?:reader|user|no) )?comments\W*\d*\W*|\d+ (?:comments?|responses?|repl(?:y|ies))(?: (?:on|to) .*)?\W*"
+    r"|leave a (?:comment|reply)\W*|related (?:articles|posts|stories)\W*|you (?:may|might) also like\W*",
+    re.IGNORECASE,
 )
 
 
+@dataclass(slots=True, eq=False)
+class _Scope:
+    """All text under one chain of marks. `mass` is its prose and that of the scopes inside it, after `discount`."""
+
+    outer: "_Scope | None" = None
+    strength: float = 0.0
+    marked: float = 0.0
+    discount: float = 1.0
+    mass: float = 0.0
+    suspicion: float = 0.0
+
+
+def _stock_shares(block: Block, box: Element) -> tuple[float, float]:
+    """The share of its line's words that a block's stock phrases taint, and that of its characters which they cover."""
+    phrases = [] if box.tag == "h1" else _STOCK_PHRASES.findall(block.text.lower())
+    return min(len(phrases) * _SENTENCE_WORDS / block.line.words, 1), sum(map(len, phrases)) / len(block.line.text)
+
+
 class BlockGraph:
-    """The blocks of a page as nodes: their `features`, the `evidence` of their markup, and their `edges()`."""
+    """The blocks of a page as nodes, with their `features` and their `edges()`."""
 
     def __init__(self, html: str):
         page = Page(html)
         self._elements, self.blocks = page.elements, page.blocks
         self._boxes = [page.elements[block.box] for block in page.blocks]
-        self._prose = [len(block.text) * (1 - block.link_share) for block in page.blocks]
-        self.roles = self._block_roles()
-        self.evidence = self._evidence()
-        self.features = np.array(list(self._features()), float).reshape(-1, len(PRIOR_WEIGHTS))
+        self._claims = [page.elements[block.holder].claim for block in page.blocks]
+        self._page, self._inner = _Scope(), {}
+        self._scopes = list(self._block_scopes())
+        self._stock = [_stock_shares(block, box) for block, box in zip(self.blocks, self._boxes)]
+        self._masses = self._weigh()
+        columns = len(TEXT_WEIGHTS) + len(MARKUP_WEIGHTS)
+        self.features = np.array(list(self._features()), float).reshape(-1, columns)
+
+    def labels(self) -> np.ndarray:
+        """What the markup alone says of each block: 1 for content, 0 for boilerplate, and NaN if it is unclear."""
+        suspicion = np.array([scope.suspicion for scope in self._scopes])
+        return np.select([suspicion > 0.5, (suspicion < 0.1) & np.equal(self._claims, ARTICLE)], [0, 1], np.nan)
+
+    def edges(self) -> Iterator[tuple[int, int, float]]:
+        """`(a, b, cost)` for blocks that tend to share a label. Where the markup changes its mind, parting is free."""
+        last_of_kind, settings = {}, list(zip(self._scopes, self._claims))
+        for at, (box, setting) in enumerate(zip(self._boxes, settings)):
+            if at and setting == settings[at - 1]:
+                yield at - 1, at, ADJACENCY / max(self._distance(self._boxes[at - 1].number, box.number) - 1, 1)
+            kind = box.parent, box.tag, setting
+            if kind in last_of_kind:
+                yield last_of_kind[kind], at, KINSHIP
+            last_of_kind[kind] = at
+
+    def _enter(self, outer: _Scope, mark: Mark, in_effect: float) -> _Scope:
+        if (outer, mark, in_effect) not in self._inner:
+            marked, discount = max(outer.marked, in_effect**2), outer.discount * _UNDER_MARK ** (in_effect**1.5)
+            self._inner[outer, mark, in_effect] = _Scope(outer, mark.strength, marked, discount)
+        return self._inner[outer, mark, in_effect]
 
-    def _block_roles(self) -> list[Role]:
-        """The most specific role around each block. Boilerplate outranks all, unless it wraps the page itself."""
+    def _element_scopes(self) -> list[_Scope]:
+        """A mark has less effect around the title or the main element, and a doubtful one around any article."""
         elements = self._elements
-        prose = [0.0] * len(elements)
-        for block, amount in zip(self.blocks, self._prose):
-            prose[block.holder] += amount
-        has_main, has_title = [e.role == Role.MAIN for e in elements], [e.tag == "h1" for e in elements]
-        for element in reversed(elements[1:]):
-            prose[element.parent] += prose[element.number]
-            has_main[element.parent] |= has_main[element.number]
-            has_title[element.parent] |= has_title[element.number]
-
-        def wraps_page(element: Element) -> bool:
-            holds_most = prose[element.number] > max(prose[0] / 2, _WRAPPER_CHARS)
-            return has_main[element.number] or (holds_most and (has_title[element.number] or element.tag == "form"))
-
-        roles = [Role.NONE]
+        holds_page = [e.tag == "h1" or e.claim == MAIN > elements[e.parent].claim for e in elements]
+        holds_article = [e.claim == ARTICLE > elements[e.parent].claim for e in elements]
+        for element in reversed(elements):
+            holds_page[element.parent] |= holds_page[element.number]
+            holds_article[element.parent] |= holds_article[element.number]
+        scopes = [self._page]
         for element in elements[1:]:
-            above = roles[element.parent]
-            excluded = above == Role.BOILERPLATE or (element.role == Role.BOILERPLATE and not wraps_page(element))
-            roles.append(Role.BOILERPLATE if excluded else max(above, element.role))
-        return [roles[block.holder] for block in self.blocks]
-
-    def _evidence(self) -> np.ndarray:
-        """Log-odds from the most specific content role that holds the title or a fair share of the prose."""
-        prose, titled = Counter(), set()
-        for role, box, amount in zip(self.roles, self._boxes, self._prose):
-            if role != Role.BOILERPLATE:
-                prose[role] += amount
-                titled.update([role] if box.tag == "h1" else [])
-        trusted = max((role for role in prose if role in titled or 4 * prose[role] >= prose.total()), default=Role.NONE)
-
-        def log_odds(role: Role, link_share: float) -> float:
-            if role == Role.BOILERPLATE:
-                return ROLE_EVIDENCE[role]
-            return ROLE_EVIDENCE[trusted] * (1 - link_share / 2 if role >= trusted else -1)
-
-        return np.array([log_odds(role, block.link_share) for role, block in zip(self.roles, self.blocks)])
+            scopes.append(scopes[element.parent])
+            if mark := element.mark:
+                in_effect = mark.strength ** (1 + holds_article[element.number]) / (1 + 3 * holds_page[element.number])
+                scopes[-1] = self._enter(scopes[-1], mark, in_effect)
+        return scopes
+
+    def _block_scopes(self) -> Iterator[_Scope]:
+        """A heading such as "3 comments" marks the rest of its section as an element around it would."""
+        scopes, section, opener = self._element_scopes(), range(0), ""
+        for block, box in zip(self.blocks, self._boxes):
+            if box.tag in HEADINGS and (box.number not in section or box.tag <= opener):
+                is_stock = box.tag != "h1" and _STOCK_HEADING.fullmatch(block.text)
+                section, opener = self._subtree(box.parent) if is_stock else range(0), box.tag
+            scope = scopes[block.holder]
+            yield self._enter(scope, Mark(1.0, "heading"), 1.0) if box.number in section else scope
+
+    def _described(self) -> Iterator[tuple]:
+        return zip(self.blocks, self._boxes, self._scopes, self._claims, self._stock)
+
+    def _weigh(self) -> list[float]:
+        """Each block's share of the prose that may be the article. Sets the `mass` and `suspicion` of all scopes."""
+        titled = max((claim for claim, box in zip(self._claims, self._boxes) if box.tag == "h1"), default=0)
+        masses = []
+        for block, box, scope, claim, (stock_rate, _) in self._described():
+            prose = len(block.text) * (1 - block.line.link_share) * (1 - stock_rate)
+            prose *= _IN_HEADING if box.tag in HEADINGS else block.line.words / (block.line.words + _SENTENCE_WORDS)
+            masses.append(prose * scope.discount * max(_IN_ARTICLE**claim, _WITH_TITLE ** min(claim, titled)))
+            scope.mass += masses[-1]
+        for scope in reversed(self._inner.values()):
+            scope.outer.mass += scope.mass
+        total = self._page.mass or 1
+        for scope in self._inner.values():
+            scope.suspicion = max(scope.outer.suspicion, math.sqrt(scope.strength) * (1 - scope.mass / total))
+        return [mass / total for mass in masses]
+
+    def _subtree(self, number: int) -> range:
+        return range(number, self._elements[number].stop)
 
     def _densest_region(self) -> range:
         """The elements in the one whose children and grandchildren hold the most prose."""
-        elements, density = self._elements, Counter()
-        for role, box, amount in zip(self.roles, self._boxes, self._prose):
-            if role != Role.BOILERPLATE:
-                container = box.parent if box.tag in _TEXT_TAGS else box.number
-                density[container] += amount
-                density[elements[container].parent] += amount * 0.6
-        if not density:
-            return range(0)
-        ((best, _),) = density.most_common(1)
-        return range(best, next((e.number for e in elements[best + 1 :] if e.parent < best), len(elements)))
+        density = Counter()
+        for box, mass in zip(self._boxes, self._masses):
+            container = box.parent if box.tag in _TEXT_TAGS else box.number
+            density[container] += mass
+            density[self._elements[container].parent] += mass * 0.6
+        return self._subtree(max(density, key=density.get, default=0))
 
     def _features(self) -> Iterator[tuple]:
         densest = self._densest_region()
-        for block, box in zip(self.blocks, self._boxes):
-            text = block.text
+        usual_claim = sum(mass * claim for mass, claim in zip(self._masses, self._claims))
+        in_text_tags = sum(mass for mass, box in zip(self._masses, self._boxes) if box.tag in _TEXT_TAGS)
+        for block, box, scope, claim, (stock_rate, stock_cover) in self._described():
             yield (
                 1,
-                math.log(text.count(" ") + 2) - 2,
-                block.link_share,
-                text[-1] in ".!?…。\"”",
+                math.log(block.line.words + 1) - 2,
+                block.line.link_share,
+                block.line.text[-1] in _SENTENCE_ENDS,
                 box.tag == "h1",
+                box.tag != "h1" and box.tag in HEADINGS,
                 box.tag in ("p", "blockquote", "pre"),
-                len(text) < _STOCK_PHRASE_CHARS and _STOCK_PHRASES.search(text.lower()) is not None,
-                box.number in densest,
+                (box.number in densest) * (1 - scope.suspicion),
+                stock_rate,
+                stock_cover**2,
+                stock_rate * in_text_tags * (box.tag not in _TEXT_TAGS),
+                claim if box.tag == "h1" else min(claim, usual_claim),
+                max(usual_claim - claim, 0),
+                scope.suspicion,
+                scope.marked,
+                block.holder != block.box and block.preceded_by not in _SENTENCE_ENDS and block.text[-1].isalnum(),
             )
 
     def _distance(self, a: int, b: int) -> int:
@@ -120,14 +196,3 @@ class BlockGraph:
         while a != b and steps < _FARTHEST:
             a, b, steps = min(a, b), self._elements[max(a, b)].parent, steps + 1
         return steps
-
-    def edges(self) -> Iterator[tuple[int, int, float]]:
-        """`(a, b, cost)` for blocks that tend to share a label. Where the markup changes its role, parting is free."""
-        last_of_kind: dict[tuple, int] = {}
-        for at, (box, role) in enumerate(zip(self._boxes, self.roles)):
-            if at and role == self.roles[at - 1]:
-                yield at - 1, at, ADJACENCY / max(self._distance(self._boxes[at - 1].number, box.number) - 1, 1)
-            kind = box.parent, box.tag, role
-            if kind in last_of_kind:
-                yield last_of_kind[kind], at, KINSHIP
-            last_of_kind[kind] = at

@@ -1,20 +1,15 @@
 """Reads HTML, however broken, into its visible blocks of text and the elements around them."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
-from enum import IntEnum
 from html import unescape
+from itertools import groupby
+from typing import NamedTuple
 
-
-class Role(IntEnum):
-    """What its markup says about an element. A higher value is a more specific claim to be content."""
-
-    BOILERPLATE = -1
-    NONE = 0
-    NAMED_CONTENT = 1
-    MAIN = 2
-    ARTICLE = 3
+# How strongly an element claims to hold the content: by a word in its name, as the main element, or as an article.
+NAMED_CONTENT, MAIN, ARTICLE = 0.3, 0.5, 1.0
 
 
 def _names(listed: str) -> frozenset[str]:
@@ -40,11 +35,8 @@ _ENDED_BY = {
     **dict.fromkeys(("td", "th"), _names("td th tr")),
 }
 
-_TAG_ROLES = {
-    "article": Role.ARTICLE,
-    "main": Role.MAIN,
-    **dict.fromkeys(_names("aside dialog footer form header menu nav"), Role.BOILERPLATE),
-}
+# How surely a tag marks boilerplate. Whole pages are put into forms, and an article inside another may be a comment.
+_TAG_MARKS = {**dict.fromkeys(_names("aside dialog footer header menu nav"), 1.0), "form": 0.5, "article": 0.5}
 # Words in a class, id or ARIA role.
 _BOILERPLATE_NAMES = _names(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
@@ -65,33 +57,55 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_RAW_TEXT_TAGS = {tag: re.compile(rf"<(/?){tag}(?![^\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# `has-sidebar` tells of an element's surroundings, and `tag-social` of an article's topic, not of its purpose.
-_SURROUNDINGS = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
-_SURROUNDINGS_OR_TOPIC = re.compile(rf"{_SURROUNDINGS.pattern}|(?<!\S)(?:category|tag)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Mark(NamedTuple):
+    """A sign of boilerplate: its `strength` up to 1, and the tag or the words that give it."""
+
+    strength: float
+    reason: str
+
+
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element. `box` is the nearest block-level one at or above it; all three links are positions in the page."""
+    """An element, whose descendants are numbered up to `stop`. `claim` is the strongest at or above it.
+
+    `box` is the nearest block-level element at or above it, and `holder` the nearest that is that or has a mark.
+    """
 
     number: int
     parent: int
     box: int
+    holder: int
     tag: str
-    role: Role = Role.NONE
+    mark: Mark | None = None
+    claim: float = 0.0
     hidden: bool = False
     linked: bool = False
+    stop: int = sys.maxsize
+
+
+@dataclass(slots=True, eq=False)
+class Line:
+    """All text between two block-level tags."""
+
+    text: str
+    words: int
+    link_share: float
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text in the block-level element `box`. `holder` is the innermost element known to hold all of it."""
+    """A line, or the part of it that has one `holder`. `written` is its `text` with the white space around it."""
 
     text: str
-    link_share: float
+    written: str
+    preceded_by: str
+    line: Line
     box: int
     holder: int
 
@@ -100,24 +114,38 @@ def _attributes(written: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
 
 
-def _role(tag: str, attributes: dict[str, str], in_article: bool) -> Role:
+def _purpose(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[Mark | None, float]:
+    """An element's strongest mark and its own claim. A name marks it by its share of boilerplate words."""
     if tag in ("html", "body"):
-        return Role.NONE
+        return None, 0.0
     # The id of a heading repeats its words, and says nothing of its purpose.
     naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    incidental = _SURROUNDINGS_OR_TOPIC if tag == "article" else _SURROUNDINGS
-    given = (incidental.sub("", attributes[key]) for key in naming if key in attributes)
-    names = {part.lower() for name in given for part in _NAME_PARTS.findall(name)}
-    if in_article:
-        # An article's own header holds its title.
-        tag, names = "div" if tag == "header" else tag, names - {"header"}
-    if tag == "main" or attributes.get("role") == "main":
-        return Role.MAIN
-    if not names.isdisjoint(_BOILERPLATE_NAMES):
-        return Role.BOILERPLATE
-    if attributes.get("itemprop") == "articleBody" or attributes.get("role") == "article":
-        return Role.ARTICLE
-    return _TAG_ROLES.get(tag) or (Role.NONE if names.isdisjoint(_CONTENT_NAMES) else Role.NAMED_CONTENT)
+    names = [_NAME_PARTS.findall(name) for key in naming for name in attributes.get(key, "").split()]
+    # An article's own header holds its title.
+    harmless = "header" if in_article else "article"
+    marks, claim = [Mark(_TAG_MARKS[tag], tag)] if tag in _TAG_MARKS and tag != harmless else [], 0.0
+    for parts in ({part.lower() for part in name} for name in names):
+        if telling := (parts & _BOILERPLATE_NAMES) - {harmless}:
+            marks.append(Mark(len(telling) / len(parts), " ".join(sorted(telling))))
+        elif parts & _CONTENT_NAMES:
+            claim = NAMED_CONTENT
+    if "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody":
+        claim = ARTICLE
+    elif "main" in (tag, attributes.get("role")):
+        claim = MAIN
+    return max(marks, default=None), claim
+
+
+def _is_self_closed(written: str) -> bool:
+    """A slash at the end of an unquoted value belongs to that value."""
+    return written.endswith(('"/', "'/", " /")) or written == "/"
+
+
+def _raw_text_end(html: str, position: int, tag: str, written: str) -> int:
+    """Where a script, a style or the like ends. A closing slash counts only if no end tag of its own follows."""
+    if _is_self_closed(written) and not _RAW_TEXT_TAGS[tag].search(html, position)[1]:
+        return position
+    return _RAW_TEXT_ENDS[tag].search(html, position).end()
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -129,7 +157,7 @@ class Page:
     """The `elements` of a page in the order of their start tags, after a root of its own, and its `blocks`."""
 
     def __init__(self, html: str):
-        self.elements = [Element(0, 0, 0, "")]
+        self.elements = [Element(0, 0, 0, 0, "")]
         self.blocks: list[Block] = []
         self._current, self._open = self.elements[0], Counter()
         self._texts: list[tuple[str, Element]] = []
@@ -144,7 +172,7 @@ class Page:
             elif closes:
                 self._end(tag)
             elif tag in _RAW_TEXT:
-                position = position if attributes.endswith("/") else _RAW_TEXT_ENDS[tag].search(html, position).end()
+                position = _raw_text_end(html, position, tag, attributes)
             elif tag and (tag not in _FORMATTING or (attributes and _is_hidden(_attributes(attributes)))):
                 self._start(tag, attributes)
         self._add_text(html[position:])
@@ -156,16 +184,17 @@ class Page:
             self._texts.append((unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text, self._current))
 
     def _end_block(self) -> None:
-        if not self._texts:
+        texts, self._texts = self._texts, []
+        if not (filled := [(len(text), element) for text, element in texts if text.strip()]):
             return
-        filled = [(len(text), element) for text, element in self._texts if text.strip()]
-        if filled:
-            first = filled[0][1]
-            holder = first.number if all(element is first for _, element in filled) else first.box
-            link_share = sum(size for size, element in filled if element.linked) / sum(size for size, _ in filled)
-            words = "".join([text for text, _ in self._texts]).split()
-            self.blocks.append(Block(" ".join(words), link_share, first.box, holder))
-        self._texts = []
+        link_share = sum(size for size, element in filled if element.linked) / sum(size for size, _ in filled)
+        words = "".join([text for text, _ in texts]).split()
+        line, written, last_sign = Line(" ".join(words), len(words), link_share), "", ""
+        for holder, pieces in groupby(texts, lambda piece: piece[1].holder):
+            written += "".join([text for text, _ in pieces])
+            if text := written.strip():
+                self.blocks.append(Block(text, written, last_sign, line, filled[0][1].box, holder))
+                written, last_sign = "", text[-1]
 
     def _start(self, tag: str, written: str) -> None:
         if tag in _BLOCKS:
@@ -174,16 +203,21 @@ class Page:
                 self._end(enclosing)
         elif tag == "a" == self._current.tag:
             self._end(tag)
-        if tag in _VOID or written.endswith(('"/', "'/", " /")) or written == "/":
+        if tag in _VOID or _is_self_closed(written):
             return
         attributes = _attributes(written)
         parent, number = self._current, len(self.elements)
+        # In a listing, the names of inline elements tell how to color the code.
+        in_listing = self._open["pre"] and tag not in _BLOCKS
+        mark, claim = _purpose(tag, {} if in_listing else attributes, self._open["article"] > 0)
         self._current = Element(
             number,
             parent.number,
             number if tag in _BLOCKS else parent.box,
+            number if tag in _BLOCKS or mark else parent.holder,
             tag,
-            _role(tag, attributes, self._open["article"] > 0),
+            mark,
+            max(claim, parent.claim),
             parent.hidden or tag in _UNSEEN or (tag not in ("html", "body") and _is_hidden(attributes)),
             parent.linked or (tag == "a" and "href" in attributes),
         )
@@ -199,4 +233,5 @@ class Page:
             if self._current.tag in _BLOCKS:
                 self._end_block()
             self._open[self._current.tag] -= 1
+            self._current.stop = len(self.elements)
             self._current = self.elements[self._current.parent]

@@ -1,13 +1,14 @@
 """Extracts the main text of web pages by minimum-cut labelling.
 
-A classifier's log-odds for each block, with those of the markup around it, are the block's capacity
+A classifier's log-odds for each block, from its text and the markup around it, are the block's capacity
 to the content or the boilerplate terminal. Neighbors in reading order and in the tree are joined by
 smoothness edges. The maximum flow then gives the labels of least total cost, so a short line inside
 an article stays and a long one inside a menu goes.
 """
 
 from collections.abc import Sequence
-from itertools import compress
+from itertools import compress, groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,12 @@ from pyspark.sql import functions as F
 from outskirts.arguments import require_count
 from outskirts.functions.draws import DEFAULT_SEED, draw
 from outskirts.llm.attention import sigmoid
-from outskirts.llm.block_graph import PRIOR_WEIGHTS, BlockGraph
-from outskirts.llm.html_blocks import Role
+from outskirts.llm.block_graph import MARKUP_WEIGHTS, TEXT_WEIGHTS, BlockGraph
 from outskirts.llm.min_cut import source_side
 from outskirts.llm.words import text_function
 
-DEFAULT_WEIGHTS = tuple(PRIOR_WEIGHTS.values())
+DEFAULT_WEIGHTS = (*TEXT_WEIGHTS.values(), *MARKUP_WEIGHTS.values())
 
-# The classifier alone never overrules an `article` or a `nav` element.
-_MAX_LOG_ODDS = 6.0
 _CAPACITY_UNITS = 100
 _PRIOR_STRENGTH = 0.1
 
@@ -36,7 +34,7 @@ def fit_block_classifier(
     """Weights for `extract_main_text`, learned from the pages of `(page_id, html)` that mark their own parts.
 
     Blocks inside an article are examples of content, and those in menus, footers and the like of
-    boilerplate. What tells them apart then also serves pages without such markup. The fit uses a
+    boilerplate. What tells their texts apart then also serves pages without such markup. The fit uses a
     hashed sample of at most `max_pages` pages and `max_blocks_per_page` evenly spaced blocks of each.
     It is a logistic regression drawn towards `DEFAULT_WEIGHTS`, which it returns if there are no examples.
     """
@@ -44,9 +42,9 @@ def fit_block_classifier(
 
     def examples(html: str | None) -> bytes:
         graph = BlockGraph(html or "")
-        roles = np.array(graph.roles)
-        marked = np.isin(roles, (Role.ARTICLE, Role.BOILERPLATE))
-        rows = np.column_stack([graph.features, roles == Role.ARTICLE])[marked]
+        rows = np.column_stack([graph.features, labels := graph.labels()])[~np.isnan(labels)]
+        # The markup gave the labels, so it is hidden from the fit and keeps its weights.
+        rows[:, len(TEXT_WEIGHTS) : -1] = 0
         return rows[:: len(rows) // max_blocks_per_page + 1].tobytes()
 
     drawn = pages.selectExpr(f"{draw('block sample', seed, 'page_id')} AS draw", "html")
@@ -71,10 +69,10 @@ def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def main_text(html: str | None, weights: Sequence[float] = DEFAULT_WEIGHTS) -> str:
     """The content blocks of one page, one per line."""
     graph = BlockGraph(html or "")
-    log_odds = (graph.features @ weights).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS) + graph.evidence
-    terminals = np.rint(log_odds * _CAPACITY_UNITS).astype(int).tolist()
+    terminals = np.rint(graph.features @ weights * _CAPACITY_UNITS).astype(int).tolist()
     edges = ((a, b, round(cost * _CAPACITY_UNITS)) for a, b, cost in graph.edges())
-    return "\n".join(block.text for block in compress(graph.blocks, source_side(terminals, edges)))
+    lines = groupby(compress(graph.blocks, source_side(terminals, edges)), attrgetter("line"))
+    return "\n".join(" ".join("".join(block.written for block in kept).split()) for _, kept in lines)
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS) -> DataFrame:
@@ -83,7 +81,8 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = DEFAULT_WEIGH
     Character references are decoded, white space and line breaks inside a block become one space,
     and blocks are joined in page order by one newline. Each `html` is treated alone and whole,
     however long, deep or broken; if it is null or has no content, the text is empty. A block that
-    could go either way is left out. A column named `text` is replaced, and all others pass through.
+    could go either way is left out. A column named `text` is replaced, all others pass through, and an
+    empty table gives an empty one.
     """
 
     def convert(htmls: pa.Array) -> pa.Array:

@@ -3,55 +3,43 @@
 import random
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 
 from outskirts.functions.sql import constant_table
-from outskirts.llm import block_graph
+from outskirts.llm import block_graph, queries
 from outskirts.llm.corpus import read_table
 from outskirts.llm.main_text import DEFAULT_WEIGHTS, extract_main_text, fit_block_classifier, main_text
 from outskirts.llm.min_cut import source_side
+from tests.llm.layouts import FIRST, LAYOUTS
+from tests.llm.odd_corpus import write_corpus
 from tests.support import tuples
 
-FIRST = "The river rose through the night, and by morning the lower fields lay under a foot of slow brown water."
-SECOND = "Farmers moved their herds to the ridge, where the old stone barns had stood empty for many years."
-ASIDE = "This other sentence is also quite long and ends properly, yet it is no part of the story at all."
-STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>So.</p><p>{SECOND}</p>"
-LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
-
-LAYOUTS = [
-    f"<header>{ASIDE}</header><nav>{LINKS}</nav><article>{STORY}</article><aside><p>{ASIDE}</aside><footer>{ASIDE}",
-    f"<main>{STORY}<form><label>{ASIDE}</label><input></form></main><div><p>{ASIDE}</div>",
-    f'<article>{STORY}<section id="comments">{f"<article><p>{ASIDE}</article>" * 9}</section></article>',
-    f'<div class="cookieNotice">{ASIDE}</div><div class="post">{STORY}</div><div class="side-bar"><p>{ASIDE}</div>',
-    f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>© 2025 Example. All rights reserved.</div>",
-    f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Privacy policy</table>",
-    f'<body class="has-sidebar"><form><nav>{LINKS}</nav><main>{STORY}</main></form>',
-    f'<nav>{LINKS}</nav><article class="post tag-social category-advertising">{STORY}</article><footer>{ASIDE}',
-    f'<div class="page has-sidebar no_comments"><article>{STORY}</article><div class="sidebar"><p>{ASIDE}</div></div>',
-    f"<article><header><h1>Flood</h1></header><p>{FIRST}<div class=ad>{ASIDE}</div>"
-    f"<p>So.<p>{SECOND}<p hidden>No</article>",
-    f"<title>No</title><style>p{{}}</style><script>a='<p>No</p>'</SCRIPT>"
-    f"<!-- <p>No --><svg><text>No</svg>{STORY}<!-- <p>",
-]
-
-
-@pytest.mark.parametrize("page", LAYOUTS)
-def test_only_the_story_is_kept(page):
-    assert main_text(page) == f"Flood\n{FIRST}\nSo.\n{SECOND}"
+
+@pytest.mark.parametrize("page", LAYOUTS, ids=range(len(LAYOUTS)))
+def test_the_story_and_nothing_else_is_kept(page):
+    assert main_text(page) == LAYOUTS[page]
 
 
 def test_weights_learned_on_marked_pages_serve_other_layouts(spark, sample_dir):
     weights = fit_block_classifier(read_table(spark, sample_dir, "pages"))
     assert weights != DEFAULT_WEIGHTS
-    assert {main_text(page, weights) for page in LAYOUTS} == {f"Flood\n{FIRST}\nSo.\n{SECOND}"}
-
-
-def test_smoothness_keeps_a_block_that_the_classifier_alone_would_drop(monkeypatch):
-    page = f'<div><p>{FIRST}<p>See <a href="/map">the map</a><p>{SECOND}</div>'
-    assert main_text(page) == f"{FIRST}\nSee the map\n{SECOND}"
-    monkeypatch.setattr(block_graph, "ADJACENCY", 0)
-    monkeypatch.setattr(block_graph, "KINSHIP", 0)
-    assert main_text(page) == f"{FIRST}\n{SECOND}"
+    assert {page: main_text(page, weights) for page in LAYOUTS} == LAYOUTS
+
+
+@pytest.mark.parametrize("without", [None, "text features", "markup features", "edges"])
+def test_the_query_needs_the_whole_classifier_and_the_edges(spark, tmp_path, monkeypatch, without):
+    def fit_in_part(pages):
+        weights, is_text = fit_block_classifier(pages), np.arange(len(DEFAULT_WEIGHTS)) < len(block_graph.TEXT_WEIGHTS)
+        return weights * {"text features": ~is_text, "markup features": is_text}.get(without, 1)
+
+    monkeypatch.setattr(queries, "fit_block_classifier", fit_in_part)
+    if without == "edges":
+        monkeypatch.setattr(block_graph, "ADJACENCY", 0)
+        monkeypatch.setattr(block_graph, "KINSHIP", 0)
+    data_dir = write_corpus(tmp_path, {"pages": [(number, None, page) for number, page in enumerate(LAYOUTS)]})
+    texts = tuples(queries.page_texts(spark, data_dir), "page_id", "text")
+    assert (texts == list(enumerate(LAYOUTS.values()))) == (without is None)
 
 
 @pytest.mark.parametrize(
