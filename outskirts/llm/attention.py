@@ -15,6 +15,8 @@ Weights = dict[str, np.ndarray]
 _EMBEDDING, _ATTENTION = 24, 12
 _BATCH_BAGS, _STEPS = 64, 800
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.001
+# These three act as a product, whose gradient starts out so small that decay would leave all attention equal.
+_UNDECAYED = ("relevance", "gate", "attend")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -100,7 +102,7 @@ def train(passages: np.ndarray, offsets: np.ndarray, labels: np.ndarray, seed: i
         rows = np.arange(cuts[-1]) + np.repeat(offsets[bags] - cuts[:-1], sizes)
         rate = _LEARNING_RATE * (1 - step / (_STEPS + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for name, gradient in gradients(weights, passages[rows], cuts, labels[bags]).items():
-            gradient += _WEIGHT_DECAY * weights[name]
+            gradient += 0 if name in _UNDECAYED else _WEIGHT_DECAY * weights[name]
             drift[name] = 0.9 * drift[name] + 0.1 * gradient
             spread[name] = 0.999 * spread[name] + 0.001 * gradient**2
             weights[name] -= rate * drift[name] / (np.sqrt(spread[name]) + 1e-8)
