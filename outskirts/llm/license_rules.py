@@ -12,7 +12,10 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """A signature. One without a `label` marks words that name no license, and a `pinned` one is never suppressed."""
+    """A signature. One without a `label` marks words that name no license, and a `pinned` one is never suppressed.
+
+    If the pattern has a named group, which starts at a space, only the words in it are the match.
+    """
 
     label: str | None
     keywords: tuple[str, ...]
@@ -85,6 +88,14 @@ x11                     spdx+x11        x11
 zlib                    spdx+zlib       zlib
 """
 
+# What may follow "with" in an SPDX expression.
+_EXCEPTIONS = """
+classpath-exception-2.0 spdx+classpath  classpath exception 2 0
+gcc-exception-3.1       spdx+gcc        gcc exception 3 1
+linux-syscall-note      spdx+syscall    linux syscall note
+llvm-exception          spdx+llvm       llvm exception
+"""
+
 # Wording that only the license's own text or its standard header has.
 _TEXTS = """
 mit                     hereby+charge           permission is hereby granted free of charge to any person obtaining a
@@ -404,21 +415,35 @@ no-ai-training          train+not           (?:may|must) not be used (?:to train
 """
 
 
-def _rules(table: str, kind: str, priority: int, confidence: float, lead: str = "", pinned: bool = False) -> list[Rule]:
+def _rules(table: str, kind: str, priority: int, confidence: float, pinned: bool = False) -> list[Rule]:
     rules = []
     for line in re.sub(r"\n +", " ", table).strip().splitlines():
         label, keywords, written = line.split(maxsplit=2)
-        pattern = lead + re.sub("<([a-z]+)>", lambda part: _PARTS[part[1]], written)
+        pattern = re.sub("<([a-z]+)>", lambda part: _PARTS[part[1]], written)
         named = None if label == "-" else label
         rules.append(Rule(named, tuple(keywords.split("+")), pattern, kind, priority, confidence, pinned))
     return rules
 
 
+def _expression_rules() -> list[Rule]:
+    """Two rules for each identifier: as the first term of an SPDX expression, and after "or", "and" or "with"."""
+    names = _rules(_IDENTIFIERS, "identifier", priority=5, confidence=0.99)
+    terms = names + _rules(_EXCEPTIONS, "identifier", priority=5, confidence=0.99)
+    # Earlier terms need not be listed if they have a version. No term fits two shapes, so nothing is tried twice.
+    versioned = "[0-9a-z]+ [0-9] [0-9](?: only| or later)?"
+    others = [rule.pattern for rule in terms if not re.match(versioned, rule.pattern)]
+    tag, earlier = "spdx license identifier", f"(?: (?:{'|'.join([versioned, *others])}) (?:or|and|with))+?"
+    return [
+        *(rule._replace(pattern=f"{tag} {rule.pattern}") for rule in names),
+        *(rule._replace(pattern=f"{tag}{earlier}(?P<term> {rule.pattern})") for rule in terms),
+    ]
+
+
 PHRASE = "phrase"
 RULES = (
     *_rules(_PHRASES, PHRASE, priority=0, confidence=0.5, pinned=True),
     *_rules(_FALSE_FRIENDS, "false friend", priority=6, confidence=0.0),
-    *_rules(_IDENTIFIERS, "identifier", priority=5, confidence=0.99, lead="spdx license identifier "),
+    *_expression_rules(),
     *_rules(_TEXTS, "text", priority=4, confidence=0.95),
     *_rules(_LINKS, "link", priority=3, confidence=0.9),
     *_rules(_NAMES, "name", priority=2, confidence=0.8),

@@ -76,8 +76,11 @@ class Scanner:
         return [self._rules[number] for number in numbers if present.issuperset(self._rules[number].keywords)]
 
     def _matches(self, line: str) -> Iterator[Match]:
-        rules = self.gated_rules(line)
-        found = [(match.span(), rule) for rule in rules for match in re.finditer(f" (?:{rule.pattern})(?= )", line)]
+        found = [
+            (match.span(match.lastgroup or 0), rule)
+            for rule in self.gated_rules(line)
+            for match in re.finditer(f" (?:{rule.pattern})(?= )", line)
+        ]
         spaces = list(accumulate((len(word) + 1 for word in line[1:].split(" ")), initial=0)) if found else []
         return (Match(bisect_left(spaces, start), bisect_left(spaces, end), rule) for (start, end), rule in found)
 
@@ -99,7 +102,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     independent signs that the text states a license, and is 0 without any.
 
     Each row is treated alone, and a null text is empty. Of equal matches the earlier rule's stands.
-    A column named `licenses` is replaced, and all others pass through.
+    A column named `licenses` is replaced, all others pass through, and an empty table gives an empty one.
     """
     scanner = Scanner(rules)
     match = pa.struct({"label": pa.string(), "kind": pa.string(), "start": pa.int64(), "end": pa.int64()})

@@ -13,27 +13,32 @@ from tests.support import tuples
 
 SCANNER = Scanner(RULES)
 
-
-@pytest.mark.parametrize(
-    ("text", "labels"),
-    [
-        ("Licensed under the Apache License, Version 2.0.", ["apache-2.0"]),
-        ("Licensed under CC BY-NC-SA 4.0.", ["cc-by-nc-sa-4.0"]),
-        ("Creative Commons Attribution-ShareAlike 3.0", ["cc-by-sa-3.0"]),
-        ("Released under the MIT License. All rights reserved.", ["mit", "proprietary"]),
-        ("the GNU Lesser General Public License, v2.1", ["lgpl-2.1"]),
-        (
-            "the GNU General Public License as published by\n * the Free Software Foundation; either version 2\n"
-            " * of the License, or (at your option) any later version.",
-            ["gpl-2.0-or-later"],
-        ),
-        ("// SPDX-License-Identifier: GPL-3.0-or-later", ["gpl-3.0-or-later"]),
-        ("https://creativecommons.org/licenses/by-nd/4.0/ or GPLv2", ["cc-by-nd-4.0", "gpl-2.0"]),
-        ("This is not licensed under the GPL, but is GPL-compatible.", []),
-        ("Er kam mit dem Zug, with a driving license and an apache helicopter.", []),
-        ("Tous droits réservés.", ["proprietary"]),
-    ],
-)
+# The statements are made up for the tests.
+STATEMENTS = [
+    ("Licensed under the Apache License, Version 2.0.", ["apache-2.0"]),
+    ("Licensed under CC BY-NC-SA 4.0.", ["cc-by-nc-sa-4.0"]),
+    ("Creative Commons Attribution-ShareAlike 3.0", ["cc-by-sa-3.0"]),
+    ("Released under the MIT License. All rights reserved.", ["mit", "proprietary"]),
+    ("the GNU Lesser General Public License, v2.1", ["lgpl-2.1"]),
+    (
+        "the GNU General Public License as published by\n * the Free Software Foundation; either version 2\n"
+        " * of the License, or (at your option) any later version.",
+        ["gpl-2.0-or-later"],
+    ),
+    ("// SPDX-License-Identifier: GPL-3.0-or-later", ["gpl-3.0-or-later"]),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0. Needs sed and curl.", ["mit", "apache-2.0"]),
+    (
+        "SPDX-License-Identifier: (Made-1.0 OR GPL-2.0-or-later WITH Linux-syscall-note) AND BSD-3-Clause",
+        ["gpl-2.0-or-later", "linux-syscall-note", "bsd-3-clause"],
+    ),
+    ("https://creativecommons.org/licenses/by-nd/4.0/ or GPLv2", ["cc-by-nd-4.0", "gpl-2.0"]),
+    ("This is not licensed under the GPL, but is GPL-compatible.", []),
+    ("Er kam mit dem Zug, with a driving license and an apache helicopter.", []),
+    ("Tous droits réservés.", ["proprietary"]),
+]
+
+
+@pytest.mark.parametrize(("text", "labels"), STATEMENTS)
 def test_the_most_specific_statement_stands(text, labels):
     scan = SCANNER.scan(text.encode())
     assert [match["label"] for match in scan["matches"] if match["kind"] != PHRASE] == labels
