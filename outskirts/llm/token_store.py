@@ -1,5 +1,6 @@
 """Stores a corpus as one ordered stream of token ids, in bit-plane shuffled files (`plane_format`)."""
 
+import math
 from collections.abc import Iterator
 from itertools import chain
 
@@ -14,7 +15,7 @@ from outskirts.arguments import require_count
 from outskirts.functions.sql import extend, over
 from outskirts.llm.pieces import Encoder
 from outskirts.llm.plane_format import DOCUMENT, ShardReader, ShardWriter
-from outskirts.llm.task_files import open_file, publish, spread_files
+from outskirts.llm.task_files import TASK_BYTES, open_file, publish, spread_files
 from outskirts.llm.words import SLICE_BYTES, cut_bytes, offsets_of, slices
 from outskirts.sources.files import exists, qualified_uri
 from outskirts.sources.scratch import materialize
@@ -36,7 +37,8 @@ def write_token_store(
 ) -> None:
     """Write the ids of each row of `(doc_id, text)`, and `end_id`, in ascending id order to a new `folder`.
 
-    Each range of ids becomes one file; there are `shards`, or as many as the session shuffles into.
+    Each range of ids becomes one file; there are `shards`, or else one per 128 MB of text but no fewer
+    than the session shuffles into.
     Blocks of `block_ids` ids are transposed into planes of `plane_bits`, 8 or 1. The table `index`
     lists the files with their `start` in the whole stream, and is written only if all tasks succeed.
 
@@ -70,11 +72,16 @@ def write_token_store(
 
     # Texts are ordered before they are encoded, as choosing the ranges reads its input a second time.
     texts, order = docs.selectExpr("bigint(doc_id) AS doc_id", "text"), ["doc_id", F.xxhash64("text")]
-    ranges = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    ranges = texts.repartitionByRange(shards or _shards_for(texts), *order)
     written = materialize(ranges.sortWithinPartitions(*order).mapInArrow(write, _SHARDS))
     extend(written, start=f"sum(n_ids) {over([], 'shard')} - n_ids").write.parquet(f"{folder}/{_INDEX}")
 
 
+def _shards_for(texts: DataFrame) -> int:
+    size = texts.selectExpr("nvl(sum(nvl(octet_length(text), 0) + 1), 0)").first()[0]
+    return max(math.ceil(size / TASK_BYTES), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def read_token_store(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None) -> DataFrame:
     """`(doc_id, start, n_tokens, ids)` for the stored documents that begin in `[start, stop)` of the stream.
 

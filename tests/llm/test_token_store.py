@@ -18,6 +18,10 @@ def shard(ids: np.ndarray, block_ids: int, plane_bits: int) -> bytes:
     return b"".join(ShardWriter(block_ids, plane_bits, level=3).content(batches))
 
 
+def code_points(texts):
+    return pa.array([list(map(ord, text or "")) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+
 def test_planes_hold_one_byte_or_bit_of_every_id():
     assert split_planes(np.array([0x0102, 0x0003]), 8) == [b"\x02\x03", b"\x01\x00"]
     assert split_planes(np.array([0b01, 0b11, 0b10]), 1) == [bytes([0b11000000]), bytes([0b01100000])]
@@ -54,10 +58,6 @@ def test_documents_lie_in_id_order_across_files(spark, tmp_path):
     rows = [(n * 7 % 40, "ab" * (n % 5), "x") for n in range(40)]
     rows += [(None, "é", "x"), (50, None, "x")] + [(51, "z", "x")] * 2
     docs = constant_table(spark, "doc_id long, text string, start string", rows)
-
-    def code_points(texts):
-        return pa.array([list(map(ord, text or "")) for text in texts.to_pylist()], pa.list_(pa.int32()))
-
     write_token_store(docs, str(tmp_path), code_points, end_id=2**32 - 1, shards=4, block_ids=8, plane_bits=1)
     expected, start = [], 0
     for doc_id, text, _ in tuples(rows):
@@ -69,3 +69,9 @@ def test_documents_lie_in_id_order_across_files(spark, tmp_path):
     assert len(list(tmp_path.glob("*.planes"))) == 4
     with pytest.raises(FileExistsError):
         write_token_store(docs, str(tmp_path), code_points, end_id=0)
+
+
+def test_the_number_of_files_grows_with_the_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("outskirts.llm.token_store.TASK_BYTES", 1000)
+    write_token_store(spark.range(200).selectExpr("id AS doc_id", "space(99) AS text"), str(tmp_path), code_points, 0)
+    assert len(list(tmp_path.glob("*.planes"))) == 20
