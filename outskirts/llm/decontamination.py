@@ -8,6 +8,8 @@ The corpus is split into words once, to note where benchmark shingles occur. Tho
 the rarities and the candidates, and only documents with a candidate are split again.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ SHINGLE_WORDS = 4
 SEGMENT_WORDS = 256
 
 _WORD = r"[a-z\x80-\x{10FFFF}0-9]+"
-# The most 64-bit words in the Bloom filter of the benchmark's shingles, which is broadcast.
-_FILTER_SLOTS = 1 << 21
+# The most 64-bit words in one Bloom filter of benchmark shingles, which is broadcast, and the shingles
+# that it takes at a false positive rate below 1%. A larger benchmark gets more filters, and a scan for each.
+FILTER_SLOTS = 1 << 21
+_SHINGLES_PER_SLOT = 4
 # Rows with the same id and text have the same result, so this stands for a row even if ids repeat.
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -41,7 +45,8 @@ def benchmark_overlap(
 
     Texts of any length are read whole, and null texts have no words. Repeated rows and rows without
     an id are each judged by their own text. An item id is listed once; an item without one hits
-    words but is not listed. An empty benchmark hits nothing. Other columns are ignored.
+    words but is not listed. An empty benchmark hits nothing, and an empty table gives an empty one.
+    Other columns are ignored.
     """
     search = _Search(docs, benchmark, window_words, containment)
     phrases = search.found.selectExpr(*_DOCUMENT, "explode(phrases) AS phrase")
@@ -61,7 +66,11 @@ def benchmark_overlap(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, containment: float = 1.0
 ) -> DataFrame:
-    """The rows, with all their columns, in which `benchmark_overlap` finds no window."""
+    """The rows, with all their columns whatever their names, in which `benchmark_overlap` finds no window.
+
+    Texts are read whole, and null and empty ones stay. Repeated rows and rows without an id are each
+    judged by their own text. An empty benchmark drops nothing, and an empty table gives an empty one.
+    """
     found = measure(_Search(docs, benchmark, window_words, containment).found.select(*_DOCUMENT))
     rows = _identified(docs, F.struct("*").alias("row"))
     return lookup(rows, found, _DOCUMENT, "left_anti", null_safe=True).select("row.*")
@@ -94,7 +103,8 @@ class _Search:
         self._window_words, self._texts = window_words, _identified(docs, F.col("text"))
         self.owners = materialize(self._item_windows(benchmark))
         members = materialize(self._window_shingles(containment))
-        self.places = materialize(self._places(members))
+        filters = math.ceil(members.select("shingle").distinct().count() / (FILTER_SLOTS * _SHINGLES_PER_SLOT)) or 1
+        self.places = stack(*(materialize(self._places(members, part, filters)) for part in range(filters)))
         hits = self._verified(self._candidates(self._prefixes(members)))
         self.found = materialize(
             aggregate(hits, _DOCUMENT, "sort_array(collect_set(span)) AS spans", "collect_set(phrase) AS phrases")
@@ -127,10 +137,10 @@ class _Search:
 
         return texts.select(*_DOCUMENT, F.inline(let(_words(), cut)).alias("n_words", "base", "words"))
 
-    def _places(self, members: DataFrame) -> DataFrame:
-        """Where the documents may hold a benchmark shingle, with the `room` from there to their end.
+    def _places(self, members: DataFrame, part: int, parts: int) -> DataFrame:
+        """Where the documents may hold one part of the benchmark's shingles, with the `room` from there to their end.
 
-        Each input row also leaves its first place, which alone has `n_words`.
+        Each input row also leaves its first place in one of the parts, and that alone has `n_words`.
         """
         widths = sorted(row.width for row in members.select("width").distinct().collect()) or [SHINGLE_WORDS]
         steps = f"explode(sequence(0, least(greatest(size(words), 1), {SEGMENT_WORDS}) - 1))"
@@ -139,8 +149,9 @@ class _Search:
         places = places.selectExpr("* EXCEPT (words)", f"posexplode(array({', '.join(hashes)})) AS (kind, shingle)")
 
         bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (32, 38, 44))
-        slot = f"shingle & {_FILTER_SLOTS - 1}"
-        masks = aggregate(members, [f"{slot} AS slot"], f"bit_or({bits}) AS mask")
+        slot, in_part = f"shingle & {FILTER_SLOTS - 1}", f"pmod(shiftright(shingle, 50), {parts}) = {part}"
+        places = places.where(in_part)
+        masks = aggregate(members.where(in_part), [f"{slot} AS slot"], f"bit_or({bits}) AS mask")
         probed = broadcast_join(extend(places, slot=slot, first="base + step + kind = 0"), masks, ["slot"], "left")
         return probed.where(f"first OR (mask & ({bits})) = ({bits})").selectExpr(
             *_DOCUMENT,

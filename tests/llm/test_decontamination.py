@@ -38,3 +38,13 @@ def test_clean_rows_stay_with_all_their_columns(spark):
     docs = constant_table(spark, "doc_id long, text string, text_hash int, row int", rows)
     kept = drop_contaminated(docs, constant_table(spark, ITEMS, [(1, "Leak")]))
     assert kept.columns == docs.columns and tuples(kept) == tuples([rows[1], *rows[3:]])
+
+
+def test_a_benchmark_that_would_fill_one_filter_gets_several(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "FILTER_SLOTS", 64)
+    item = prose(7, 1500)
+    texts = {n: " ".join([*prose(n + 50, 500), *item[n * 70 : n * 70 + n]]) for n in range(20)}
+    docs = constant_table(spark, "doc_id long, text string", texts.items())
+    search = decontamination._Search(docs, constant_table(spark, ITEMS, [(1, " ".join(item))]), 10, 1.0)
+    assert tuples(search.found, "doc_id") == [(n,) for n in range(10, 20)]
+    assert search.places.where("n_words IS NOT NULL").count() == 20 and search.places.count() < 0.03 * 20 * 500
