@@ -17,28 +17,24 @@ from outskirts.llm.pii import redact_personal_data
 from outskirts.llm.quality_classifier import drop_low_quality, fit_quality_model
 from outskirts.llm.queries import HELD_OUT, WORD_TOKENIZER
 from outskirts.sources.scratch import materialize
+from outskirts.sources.session import with_defaults
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark's default batch of whole texts costs a task over 100 MB outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
 # The earlier stages leave the executors' heaps fully grown, so the encoder gets less room than on its own.
 _BPE_CACHE_BYTES = 20 << 20
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Spark's default batch of whole texts costs a task over 100 MB outside the heap. A setting of the user's stays."""
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "512k")
-
-
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Null and blank texts score as typical; without labels all stay."""
-    _use_small_batches(spark)
+    docs = with_defaults(docs, _SMALL_BATCHES)
     labels = read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
     return drop_low_quality(docs, fit_quality_model(docs, labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Blank texts and rows without an id stay."""
-    _use_small_batches(spark)
+    docs = with_defaults(docs, _SMALL_BATCHES)
     return drop_near_duplicates(docs)
 
 
@@ -48,14 +44,16 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count `n_chars` anew. Every row stays, and one with a null text as it is."""
-    length = F.coalesce(F.length("text").cast("long"), "n_chars")
-    return redact_personal_data(docs).withColumn("n_chars", length)
+    """Replace personal data by tags and count any `n_chars` anew. Every row stays, one with a null text as it is."""
+    masked = redact_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`(doc_id, ids, n_tokens, decoded_sha256)` for every row. A null text has no ids, and decodes as empty."""
-    _use_small_batches(spark)
+    docs = with_defaults(docs, _SMALL_BATCHES)
     coded = encode_and_decode(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER), _BPE_CACHE_BYTES)
     return coded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 

@@ -1,6 +1,7 @@
 """The corpus pipeline, each stage against brute force on what the stage before it kept."""
 
 import pytest
+from pyspark.sql import SparkSession
 
 import corpus_pipeline
 from outskirts.functions.sql import extend
@@ -40,3 +41,20 @@ def test_each_stage_takes_effect(spark, request, tables):
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus_dir):
     result = corpus_pipeline.run(spark, empty_corpus_dir)
     assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and result.isEmpty()
+
+
+def test_a_table_of_ids_and_texts_alone_is_masked(spark):
+    # The address is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, 'to a@example.com' AS text")
+    assert tuples(corpus_pipeline.mask_personal_data(spark, docs, "")) == [(1, "to [EMAIL]")]
+
+
+def test_small_batches_hold_for_a_stage_and_not_for_the_caller(spark):
+    session, (setting,) = spark.newSession(), corpus_pipeline._SMALL_BATCHES
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    docs = session.sql("SELECT 1L AS doc_id, 'a' AS text")
+    of_stage = corpus_pipeline.tokenize(session, docs, "").sparkSession.conf
+    assert (of_stage.get(setting), of_stage.get("spark.sql.shuffle.partitions")) == ("512k", "3")
+    assert session.conf.get(setting, None) is None and SparkSession.getActiveSession().conf.get(setting, None) is None
+    session.conf.set(setting, "2m")
+    assert corpus_pipeline.tokenize(session, docs, "").sparkSession is session
