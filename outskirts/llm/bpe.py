@@ -33,7 +33,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, cache_bytes: int = CACHE_
     """Add `ids`: the tokens of each `text`, without added special tokens, truncation or padding.
 
     A special token that is spelled out in a text gets its id. Each row is treated alone and whole,
-    and a null or empty text has no ids. A column named `ids` is replaced, and all others pass through.
+    and a null or empty text has no ids. A column named `ids` is replaced, all others pass through,
+    and an empty table gives an empty one.
     """
     encoder = on_workers(docs.sparkSession, tokenizer_path, lambda content: trie_encoder(content, cache_bytes))
     # Without the mark, the optimizer repeats the call for each expression that reads `ids`.
@@ -45,7 +46,7 @@ def decode_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `decoded`: the text for each row's `ids`, special tokens included.
 
     Null and unknown ids are skipped, and a null list is an empty one. A column named `decoded` is
-    replaced, and all others pass through.
+    replaced, all others pass through, and an empty table gives an empty one.
     """
     decoder = on_workers(docs.sparkSession, tokenizer_path, table_decoder)
 
@@ -58,7 +59,11 @@ def decode_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, cache_bytes: int = CACHE_BYTES) -> DataFrame:
-    """`encode_texts` and then `decode_ids`, in one Python process per task instead of two."""
+    """`encode_texts` and then `decode_ids`, in one Python process per task instead of two.
+
+    Each row is treated alone and whole; a null or empty text has no ids and decodes as empty. Columns
+    named `ids` and `decoded` are replaced, all others pass through, and an empty table gives an empty one.
+    """
     codec = on_workers(
         docs.sparkSession, tokenizer_path, lambda content: (trie_encoder(content, cache_bytes), table_decoder(content))
     )

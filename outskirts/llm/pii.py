@@ -120,7 +120,8 @@ def find_personal_data(
     recognizers are. They may overlap, but only the `UNMISTAKABLE` kinds are reported inside another span.
 
     Each row is treated alone and whole, so repeated rows and null ids change nothing. A null or empty
-    text has no spans. A column named `spans` is replaced, and all others pass through.
+    text has no spans. A column named `spans` is replaced, all others pass through, and an empty table
+    gives an empty one.
     """
     return docs.withColumn("spans", _spans(or_empty("text"), recognizers, min_score))
 
@@ -131,7 +132,7 @@ def redact_personal_data(
     """Replace what `find_personal_data` finds in `text` by a tag such as `[EMAIL]`.
 
     Overlapping spans become one tag, that of the first. Every row and every other column stays, and
-    a text without spans is unchanged, also a null one.
+    a text without spans is unchanged, also a null one. An empty table gives an empty one.
     """
     text, spans = F.col("text"), _spans(or_empty("text"), recognizers, min_score)
     masked = let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found)).otherwise(text))

@@ -89,10 +89,15 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Each row is treated alone, so equal texts score alike. A null or blank text is one passage without
     evidence, and scores like a typical one. A column named `score` is replaced; all others pass through.
+    An empty table gives an empty one.
     """
     return docs.withColumn("score", model.score("text"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, to which `score_quality` gives `min_score` or more."""
+    """The rows, with all their columns whatever their names, to which `score_quality` gives `min_score` or more.
+
+    Texts are read whole and each row is judged alone, so repeated rows stay or go together. A null or
+    blank text scores like a typical one, and an empty table gives an empty one.
+    """
     return docs.where(model.score("text") >= min_score)

@@ -54,7 +54,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     `base_failed` marks texts that are too short or too repetitive to be worth judging.
 
     Each row is treated alone. Null is the empty text, whose counts are 0. Columns with the names of
-    the added ones are replaced, and all others pass through.
+    the added ones are replaced, all others pass through, and an empty table gives an empty one.
     """
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHAR))
@@ -129,7 +129,7 @@ def calibrate(
     cutoffs of every stratum together reject at most a share `max_false_rejection` of its good
     documents that are not `base_failed`, if the labelled ones are a random sample of those. A
     stratum with too few labels to prove that gets no row. All labels are used, repeated rows count
-    once, and ids whose `quality` is null or contradictory are ignored.
+    once, and ids whose `quality` is null or contradictory are ignored. If either table is empty, so is the result.
     """
     require_share(max_false_rejection=max_false_rejection, error_probability=error_probability)
     if max_false_rejection == 1:
@@ -190,7 +190,8 @@ def apply_cutoffs(statistics: DataFrame, cutoffs: DataFrame, by: Sequence[str] =
     """Add `broken_rules`, and `kept`: neither `base_failed` nor beyond a cutoff of the row's stratum.
 
     A stratum without cutoffs breaks no rule, and a value equal to its cutoff passes. Every row
-    stays, repeated ones too. Columns with the two added names are replaced.
+    stays, repeated ones too. Columns with the two added names are replaced, and an empty table gives
+    an empty one.
     """
     others = statistics.drop("broken_rules", "kept")
     packed = others.select(F.struct("*").alias("row"), _stratum(by), F.expr(_SIGNALS).alias("signals"))

@@ -115,6 +115,7 @@ def identity_error(whitened: DataFrame, components: int) -> float:
 
 def _usual_length(vectors: DataFrame) -> int:
     finite = "array_min(embedding) > double('-inf') AND array_max(embedding) < double('inf')"
+    # A search that finds nothing gives null if any entry is null.
     whole = vectors.where(f"{finite} AND array_contains(embedding, double('inf')) IS NOT NULL")
     lengths = aggregate(whole, ["size(embedding) AS length"], "count(*) AS rows")
     return next((row.length for row in lengths.orderBy(["rows", "length"], ascending=False).take(1)), 1)
