@@ -20,7 +20,7 @@ from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.kernels.batches import arrays, records
 from outskirts.llm.corpus import one_row_per_id
 from outskirts.llm.jaccard_tiles import Similarity, screened_sets, size_banded_tiles
-from outskirts.llm.shingles import shingle_sets, spanning_links
+from outskirts.llm.shingles import Cell, shingle_sets
 from outskirts.llm.words import text_function
 from outskirts.operators.components import collapse, merge_parts
 from outskirts.operators.joins import Measured, lookup, store
@@ -169,17 +169,25 @@ def _crosswise(members: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _compare(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links `(a, b)` that connect all similar probes and targets of each cell."""
+    """Links `(a, b)` that connect all similar probes and targets of each cell.
+
+    A set may be in many cells, so at first only its bitmap goes there. Its shingles follow only to the
+    cells in which bit counts leave it a partner.
+    """
+
+    def screen(cell: pa.Table) -> pa.Table:
+        return cell.filter(Cell(cell, threshold).hopeful()).drop_columns(["size", "bitmap"])
 
     def compare(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("doc_id")
-        ids, groups, probes, targets, shingles = arrays(cell, "doc_id", "group", "probe", "target", "shingles")
-        pairs = np.array(list(spanning_links(shingles, groups, probes, targets, threshold)), int).reshape(-1, 2)
+        ids, shingles = arrays(cell, "doc_id", "shingles")
+        pairs = np.array(list(Cell(cell, threshold).spanning_links(shingles)), int).reshape(-1, 2)
         return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
     keys = cells.schema["cell"].dataType.names
-    members = store(cells.select("cell.*", "doc_id", "group", "probe", "target"))
-    filled = lookup(sets.drop("size"), members, ["doc_id"])
+    members = store(cells.select("doc_id", "cell.*", "group", "probe", "target"))
+    signed = lookup(sets.drop("shingles"), members, ["doc_id"])
+    filled = lookup(sets, store(signed.groupBy(*keys).applyInArrow(screen, members.rows.schema)), ["doc_id"])
     return materialize(filled.groupBy(*keys).applyInArrow(compare, "a long, b long"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.sql import aggregate, extend, literal, over
 from outskirts.kernels.batches import lists
-from outskirts.llm.shingles import shingle_sets
+from outskirts.llm.shingles import bitmap, shingle_sets
 from outskirts.llm.words import text_function
 from outskirts.operators.joins import lookup, measure, salted_join, store
 from outskirts.sources.scratch import materialize
@@ -50,13 +50,24 @@ def _lowest_shingles(width: int, share: Fraction) -> Column:
     return text_function(convert, "array<long>")("text")
 
 
+def _signed_set(width: int) -> Column:
+    """All `shingles` of `text`, and their `bitmap`."""
+
+    def convert(texts: pa.Array) -> pa.Array:
+        sets = list(shingle_sets(texts, width))
+        columns = [lists(list(map(len, sets)), np.concatenate(sets)), pa.array(map(bitmap, sets), pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["shingles", "bitmap"])
+
+    return text_function(convert, "shingles array<long>, bitmap binary")("text")
+
+
 def _holders(postings: DataFrame) -> DataFrame:
     """Per shingle, the number of its `holders` and one of them. Partial sums keep a hot shingle small."""
     return aggregate(postings, ["shingle"], "count(*) AS holders", "min(doc_id) AS doc_id")
 
 
 def screened_sets(docs: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(doc_id, size, shingles)` for the documents that share enough with the corpus to be similar to any.
+    """`(doc_id, size, shingles, bitmap)` for the documents that share enough with the corpus to be similar to any.
 
     Only the head of each set is shuffled: as many of its lowest hashes as a similar set may lack,
     and a margin. The lowest shingles that two similar sets have in common lie in both heads, as many
@@ -69,8 +80,8 @@ def screened_sets(docs: DataFrame, sizes: DataFrame, similarity: Similarity) ->
     needed = _share(_share("size", similarity.threshold), margin)
     hopeful = sizes.join(unshared, "doc_id", "left").where(f"{_share('size', head)} - nvl(unshared, 0) >= {needed}")
     texts = lookup(docs, store(hopeful.select("doc_id", "size")), ["doc_id"])
-    whole_set = _lowest_shingles(similarity.width, Fraction(1))
-    return materialize(texts.select("doc_id", "size", whole_set.alias("shingles")))
+    signed = texts.select("doc_id", "size", _signed_set(similarity.width).alias("set"))
+    return materialize(signed.select("doc_id", "size", "set.*"))
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:

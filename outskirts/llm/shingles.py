@@ -7,9 +7,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from outskirts.kernels.batches import arrays
 from outskirts.llm.words import NON_SPACE, find_words, run_hashes, text_bytes
 
-_BITS_PER_SHINGLE = 4
+_BITS_PER_SHINGLE = 3
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -28,15 +29,20 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield runs[:0]
 
 
-def bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """One row of 64-bit words per set, in which every shingle flips the bit that it hashes to.
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A set's signature, in which every shingle flips the bit that it hashes to. Its length is a power of two.
 
-    Common shingles flip the same bits, so two rows differ in at most as many bits as their sets
+    Common shingles flip the same bits, so two signatures differ in at most as many bits as their sets
     differ in shingles (Sandes, Teodoro and Melo, 2020).
     """
-    bits = 64 * (max(map(len, sets)) * _BITS_PER_SHINGLE // 64 + 1)
-    rows = [np.packbits(np.bincount(shingles % bits, minlength=bits) & 1) for shingles in sets]
-    return np.stack(rows).view(np.uint64)
+    bits = max(1 << (len(shingles) * _BITS_PER_SHINGLE).bit_length(), 64)
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) & 1).tobytes()
+
+
+def aligned(bitmaps: Sequence[bytes]) -> np.ndarray:
+    """One row of 64-bit words per bitmap. Longer ones are folded, which gives what the shortest length would have."""
+    words = min(map(len, bitmaps)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, words)) for bits in bitmaps])
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -44,28 +50,45 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b.take(np.searchsorted(b, a), mode="clip") == a))
 
 
-def spanning_links(
-    sets: Sequence[np.ndarray], groups: np.ndarray, probes: np.ndarray, targets: np.ndarray, threshold: Fraction
-) -> Iterator[tuple[int, int]]:
-    """Enough similar pairs of a probe and a target to connect all that such pairs connect.
+class Cell:
+    """Sets in which each probe has to meet each target, as rows `(size, bitmap, group, probe, target)`.
 
-    `probes` and `targets` are masks, and `groups` labels the sets known to be connected already.
-    A pair is intersected only if it is still unconnected, and its sizes and bitmaps allow a link.
+    `group` labels the sets that are known to be connected already. A pair counts only if it is still
+    unconnected, and its sizes and bitmaps allow a link.
     """
-    sizes, signatures, groups = np.array([len(shingles) for shingles in sets]), bitmaps(sets), groups.copy()
-    part, whole = threshold.numerator, threshold.numerator + threshold.denominator
-    probed = np.zeros(len(sets), bool)
-    for probe in np.flatnonzero(probes):
-        needed = -(-(sizes + sizes[probe]) * part // whole)
-        fitting = np.minimum(sizes, sizes[probe]) >= needed
-        others = np.flatnonzero(targets & fitting & (groups != groups[probe]) & ~(probed & targets[probe]))
-        probed[probe] = True
-        differing = np.bitwise_count(signatures[others] ^ signatures[probe]).sum(axis=1, dtype=np.int64)
-        at_most = (sizes[others] + sizes[probe] - differing) // 2
-        others = others[at_most >= needed[others]]
-        while len(others):
-            other, others = others[0], others[1:]
-            if overlap(sets[probe], sets[other]) >= needed[other]:
-                groups[groups == groups[other]] = groups[probe]
-                others = others[groups[others] != groups[probe]]
-                yield probe, other
+
+    def __init__(self, members: pa.Table, threshold: Fraction):
+        self._sizes, groups, self._probes, self._targets = arrays(members, "size", "group", "probe", "target")
+        self._groups, self._signatures = groups.copy(), aligned(members["bitmap"].to_pylist())
+        self._part, self._whole = threshold.numerator, threshold.numerator + threshold.denominator
+
+    def hopeful(self) -> np.ndarray:
+        """Which sets are in any such pair. This needs no shingles."""
+        hopeful = np.zeros(len(self._sizes), bool)
+        for probe, others, _ in self._candidates():
+            hopeful[others], hopeful[probe] = True, hopeful[probe] or len(others) > 0
+            if hopeful.all():
+                break
+        return hopeful
+
+    def spanning_links(self, sets: Sequence[np.ndarray]) -> Iterator[tuple[int, int]]:
+        """Enough similar pairs to connect all that similar pairs connect."""
+        groups = self._groups
+        for probe, others, needed in self._candidates():
+            while len(others):
+                other, others = others[0], others[1:]
+                if overlap(sets[probe], sets[other]) >= needed[other]:
+                    groups[groups == groups[other]] = groups[probe]
+                    others = others[groups[others] != groups[probe]]
+                    yield probe, other
+
+    def _candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Yield each probe, the targets that it may be linked to, and the overlap that it needs with each set."""
+        sizes, groups, targets, probed = self._sizes, self._groups, self._targets, np.zeros(len(self._sizes), bool)
+        for probe in np.flatnonzero(self._probes):
+            needed = -(-(sizes + sizes[probe]) * self._part // self._whole)
+            fitting = np.minimum(sizes, sizes[probe]) >= needed
+            others = np.flatnonzero(targets & fitting & (groups != groups[probe]) & ~(probed & targets[probe]))
+            probed[probe] = True
+            differing = np.bitwise_count(self._signatures[others] ^ self._signatures[probe]).sum(axis=1, dtype=np.int64)
+            yield probe, others[(sizes[others] + sizes[probe] - differing) // 2 >= needed[others]], needed

@@ -1,14 +1,17 @@
 """The Jaccard join against all pairs, also where tiles are split and nothing can be broadcast."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from outskirts.functions.sql import constant_table
 from outskirts.llm import jaccard, jaccard_tiles, shingles
 from outskirts.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from outskirts.operators.joins import lookup
 from tests.llm import brute_force
 from tests.llm.odd_corpus import BASE, edited, prose
 from tests.support import assert_same_rows, tuples
@@ -67,7 +70,7 @@ def random_sets(count, shared, own):
 
 def test_bit_counts_never_underestimate_an_overlap():
     sets = [*random_sets(20, 50, 9), *random_sets(20, 3, 1)]
-    rows = shingles.bitmaps(sets)
+    rows = shingles.aligned(list(map(shingles.bitmap, sets)))
     for a, b in np.ndindex(40, 40):
         differing = int(np.bitwise_count(rows[a] ^ rows[b]).sum())
         assert (len(sets[a]) + len(sets[b]) - differing) // 2 >= len(np.intersect1d(sets[a], sets[b]))
@@ -77,5 +80,24 @@ def test_bit_counts_never_underestimate_an_overlap():
 def test_a_tile_is_not_intersected_pair_by_pair(monkeypatch, own, links, intersections):
     compared, overlap, everyone = [], shingles.overlap, np.ones(300, bool)
     monkeypatch.setattr(shingles, "overlap", lambda a, b: compared.append(1) or overlap(a, b))
-    found = shingles.spanning_links(random_sets(300, 200, own), np.arange(300), everyone, everyone, Fraction(3, 4))
-    assert (len(list(found)), len(compared)) == (links, intersections)
+    sets = random_sets(300, 200, own)
+    members = {"size": list(map(len, sets)), "bitmap": list(map(shingles.bitmap, sets)), "group": np.arange(300)}
+    cell = shingles.Cell(pa.table(members | {"probe": everyone, "target": everyone}), Fraction(3, 4))
+    assert set(cell.hopeful()) == {links > 0}
+    assert (len(list(cell.spanning_links(sets))), len(compared)) == (links, intersections)
+
+
+def test_templated_documents_meet_as_bitmaps_and_only_near_copies_as_sets(spark, monkeypatch):
+    def counted_lookup(rows, table, *arguments, **options):
+        if "bitmap" in rows.columns:
+            sent["shingles" in rows.columns] += table.count
+        return lookup(rows, table, *arguments, **options)
+
+    sent, draw = Counter(), random.Random(0)
+    monkeypatch.setattr(jaccard, "lookup", counted_lookup)
+    monkeypatch.setattr(jaccard, "PART_DOCUMENTS", 40)
+    texts = [[word for slot in range(24) for word in prose(4 * slot + draw.randrange(4), 8)] for _ in range(400)]
+    texts = dict(enumerate(map(" ".join, [*texts, edited(texts[0], 9), edited(texts[1], 50, 90)])))
+    found = near_duplicate_groups(constant_table(spark, DOCS, texts.items()))
+    assert_same_rows(found, brute_force.near_duplicate_groups(texts))
+    assert 4 <= sent[True] < sent[False] / 100
