@@ -26,9 +26,12 @@ from outskirts.sources.scratch import intermediate_path, materialize
 
 # The most suffixes with one head that a task compares. Larger runs are spread over all tasks, window by window.
 RUN_SUFFIXES = 2_000
+# Texts meet their matched suffixes in overlapping segments, so no row grows with the length of a document.
+SEGMENT_BYTES = 2_048
 
 _MAX_BUCKETS = 100_000
 _CONTEXTS_AT_ONCE = 20_000
+_SEGMENT = ("doc_id", "base")
 _CONTEXT = "run long, context binary, lead int, doc_id long, first int"
 
 
@@ -60,10 +63,11 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     `removed` lists in order the longest runs `(start, end)` of bytes in such windows; ends are exclusive.
     """
     window, found = index.sampling.window, "collect_set((run, position, lead, windows)) AS found"
-    suffixes = materialize(aggregate(index.matches(), ["doc_id"], found))
+    base = f"int((position - lead) DIV {SEGMENT_BYTES} * {SEGMENT_BYTES}) AS base"
+    suffixes = materialize(aggregate(index.matches(), ["doc_id", base], found))
     suspected = suffixes.selectExpr("doc_id", "inline(found)")
     crowded = store(suspected.groupBy("run").count().where(f"count > {RUN_SUFFIXES}").select("run"))
-    contexts = materialize(_distinct_contexts(docs, suffixes, window))
+    contexts = _contexts(docs, suffixes, window)
     lone = stack(
         _lone_within_runs(lookup(contexts, crowded, ["run"], "left_anti", spread="doc_id, first"), index.sampling),
         _lone_by_window(lookup(contexts, crowded, ["run"], "left_semi", spread="doc_id, first"), window),
@@ -89,23 +93,26 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return cut.select("row.*", "removed", let(or_empty("row.text").cast("binary"), remaining).alias("kept"))
 
 
-def _distinct_contexts(docs: DataFrame, suffixes: DataFrame, window: int) -> DataFrame:
-    """`(run, context, lead, copies, doc_id, first)`: the texts that the suffixes' windows span, and where."""
+def _contexts(docs: DataFrame, suffixes: DataFrame, window: int) -> DataFrame:
+    """`(run, context, lead, doc_id, first)`: the text that each suffix's windows span, and where it begins."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (data, cuts), row = text_bytes(batch["text"]), batch["found"].value_parent_indices()
             for found in chunks([unpack(batch["found"]).append_column("row", row)], _CONTEXTS_AT_ONCE):
                 run, position, lead, windows, row = arrays(found, "run", "position", "lead", "windows", "row")
-                starts = cuts[row] + position - lead
+                starts = cuts[row] + (position - lead) % SEGMENT_BYTES
                 pieces = map(slice, starts.tolist(), (starts + windows + window - 1).tolist())
                 context, doc_id = pa.array(map(data.__getitem__, pieces), pa.binary()), batch["doc_id"].take(row)
                 yield pa.record_batch(dict(run=run, context=context, lead=lead, doc_id=doc_id, first=position - lead))
 
-    holders = prefilter(docs.select("doc_id", "text"), measure(suffixes.select("doc_id")), ["doc_id"])
-    contexts = merge_join(holders, suffixes, ["doc_id"]).mapInArrow(cut, _CONTEXT)
-    place = ["count(*) AS copies", "min(doc_id) AS doc_id", "min(first) AS first"]
-    return aggregate(contexts, ["run", "context", "lead"], *place)
+    def segmented(data: Column) -> Column:
+        bases = F.sequence(F.lit(0), F.length(data), F.lit(SEGMENT_BYTES))
+        return F.transform(bases, lambda base: F.struct(base, F.substring(data, base + 1, SEGMENT_BYTES + 2 * window)))
+
+    segments = docs.select("doc_id", F.inline(let(F.col("text").cast("binary"), segmented)).alias("base", "text"))
+    holders = prefilter(segments, measure(suffixes.select(*_SEGMENT)), _SEGMENT)
+    return merge_join(holders, suffixes, _SEGMENT).mapInArrow(cut, _CONTEXT)
 
 
 def _lone_within_runs(contexts: DataFrame, sampling: Sampling) -> DataFrame:
@@ -113,21 +120,26 @@ def _lone_within_runs(contexts: DataFrame, sampling: Sampling) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in whole_groups(batches, ["run"]):
-            doc_ids, begins, leads, copies = arrays(rows, "doc_id", "first", "lead", "copies")
+            doc_ids, begins, leads = arrays(rows, "doc_id", "first", "lead")
             row, first, stop = lone_windows(rows["context"].combine_chunks(), leads, sampling)
-            lone = {"doc_id": doc_ids[row], "first": begins[row] + first, "stop": begins[row] + stop}
-            yield pa.record_batch(lone).filter(copies[row] == 1)
+            yield pa.record_batch({"doc_id": doc_ids[row], "first": begins[row] + first, "stop": begins[row] + stop})
 
     runs = contexts.repartition("run").sortWithinPartitions("run")
     return runs.mapInArrow(compare, "doc_id long, first long, stop long")
 
 
 def _lone_by_window(contexts: DataFrame, window: int) -> DataFrame:
-    """The same for crowded heads, at the edges of very common passages. Windows are counted by 128 bits of hash."""
-    windows = contexts.selectExpr("*", f"explode(sequence(0, length(context) - {window})) AS offset")
+    """The same for crowded heads.
+
+    Equal contexts are folded first, which leaves those at the edges of very common passages. Their
+    windows are then counted by 128 bits of hash.
+    """
+    place = ["min(doc_id) AS doc_id", "min(first) AS first"]
+    distinct = aggregate(contexts, ["context"], "count(*) AS copies", *place)
+    windows = distinct.selectExpr("*", f"explode(sequence(0, length(context) - {window})) AS offset")
     digest = [f"xxhash64({half}, substring(context, offset + 1, {window})) AS half_{half}" for half in range(2)]
-    place = ["sum(copies) AS copies", "min(doc_id) AS doc_id", "min(first + offset) AS first"]
-    return aggregate(windows, digest, *place).where("copies = 1").selectExpr("doc_id", "first", "first + 1 AS stop")
+    counted = aggregate(extend(windows, first="first + offset"), digest, "sum(copies) AS copies", *place)
+    return counted.where("copies = 1").selectExpr("doc_id", "first", "first + 1 AS stop")
 
 
 def _covered_spans(steps: DataFrame, window: int) -> DataFrame:

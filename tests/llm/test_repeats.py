@@ -54,6 +54,7 @@ def test_every_window_has_one_suffix_and_equal_windows_have_equal_heads(monkeypa
 @pytest.mark.parametrize(("width", "batches", "run_suffixes"), [(200, 2, 2000), (23, 3, 5), (4, 1, 30), (1, 1, 30)])
 def test_borrowed_pieces_of_about_the_minimum_length(spark, monkeypatch, width, batches, run_suffixes):
     monkeypatch.setattr(repeats, "RUN_SUFFIXES", run_suffixes)
+    monkeypatch.setattr(repeats, "SEGMENT_BYTES", 100)
     texts = patchwork(width, 150, max(width, 4)) | {1000: "Q"}
     expected = brute_force.removed_spans(texts, width)
     assert spans_of(remove_repeats(constant_table(spark, DOCS, texts.items()), width, batches), "kept") == expected
