@@ -62,15 +62,11 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
 
     `removed` lists in order the longest runs `(start, end)` of bytes in such windows; ends are exclusive.
     """
-    window, found = index.sampling.window, "collect_set((run, position, lead, windows)) AS found"
-    base = f"int((position - lead) DIV {SEGMENT_BYTES} * {SEGMENT_BYTES}) AS base"
-    suffixes = materialize(aggregate(index.matches(), ["doc_id", base], found))
-    suspected = suffixes.selectExpr("doc_id", "inline(found)")
-    crowded = store(suspected.groupBy("run").count().where(f"count > {RUN_SUFFIXES}").select("run"))
-    contexts = _contexts(docs, suffixes, window)
+    window, suffixes = index.sampling.window, _by_segment(index.matches())
+    suspected, segments = suffixes.selectExpr("doc_id", "inline(found)"), _with_text(suffixes, docs, window)
     lone = stack(
-        _lone_within_runs(lookup(contexts, crowded, ["run"], "left_anti", spread="doc_id, first"), index.sampling),
-        _lone_by_window(lookup(contexts, crowded, ["run"], "left_semi", spread="doc_id, first"), window),
+        _lone_within_runs(_contexts(segments, "NOT suffix.crowded", window), index.sampling),
+        _lone_by_window(_contexts(segments, "suffix.crowded", window), window),
     )
     # Taking the lone windows away from the suspected ones needs no way back from a common string to its holders.
     steps = stack(
@@ -93,8 +89,29 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return cut.select("row.*", "removed", let(or_empty("row.text").cast("binary"), remaining).alias("kept"))
 
 
-def _contexts(docs: DataFrame, suffixes: DataFrame, window: int) -> DataFrame:
-    """`(run, context, lead, doc_id, first)`: the text that each suffix's windows span, and where it begins."""
+def _by_segment(matches: DataFrame) -> DataFrame:
+    """`(doc_id, base, found)`: the distinct suffixes whose windows begin in a segment, and which are `crowded`."""
+    large = store(matches.groupBy("run").count().where(f"count > {RUN_SUFFIXES}"))
+    labelled = extend(lookup(matches, large, ["run"], "left", spread="doc_id, position"), crowded="count IS NOT NULL")
+    base = f"int((position - lead) DIV {SEGMENT_BYTES} * {SEGMENT_BYTES}) AS base"
+    found = "collect_set((run, crowded, position, lead, windows)) AS found"
+    return materialize(aggregate(labelled, ["doc_id", base], found))
+
+
+def _with_text(suffixes: DataFrame, docs: DataFrame, window: int) -> DataFrame:
+    """Add each segment's `text`, in bytes and with enough of the next for all its suffixes' windows."""
+
+    def segmented(data: Column) -> Column:
+        bases = F.sequence(F.lit(0), F.length(data), F.lit(SEGMENT_BYTES))
+        return F.transform(bases, lambda base: F.struct(base, F.substring(data, base + 1, SEGMENT_BYTES + 2 * window)))
+
+    segments = docs.select("doc_id", F.inline(let(F.col("text").cast("binary"), segmented)).alias("base", "text"))
+    holders = prefilter(segments, measure(suffixes.select(*_SEGMENT)), _SEGMENT)
+    return merge_join(holders, suffixes, _SEGMENT)
+
+
+def _contexts(segments: DataFrame, wanted: str, window: int) -> DataFrame:
+    """`(run, context, lead, doc_id, first)`: the text that each `wanted` suffix's windows span, and where."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,13 +123,7 @@ def _contexts(docs: DataFrame, suffixes: DataFrame, window: int) -> DataFrame:
                 context, doc_id = pa.array(map(data.__getitem__, pieces), pa.binary()), batch["doc_id"].take(row)
                 yield pa.record_batch(dict(run=run, context=context, lead=lead, doc_id=doc_id, first=position - lead))
 
-    def segmented(data: Column) -> Column:
-        bases = F.sequence(F.lit(0), F.length(data), F.lit(SEGMENT_BYTES))
-        return F.transform(bases, lambda base: F.struct(base, F.substring(data, base + 1, SEGMENT_BYTES + 2 * window)))
-
-    segments = docs.select("doc_id", F.inline(let(F.col("text").cast("binary"), segmented)).alias("base", "text"))
-    holders = prefilter(segments, measure(suffixes.select(*_SEGMENT)), _SEGMENT)
-    return merge_join(holders, suffixes, _SEGMENT).mapInArrow(cut, _CONTEXT)
+    return extend(segments, found=f"filter(found, suffix -> {wanted})").mapInArrow(cut, _CONTEXT)
 
 
 def _lone_within_runs(contexts: DataFrame, sampling: Sampling) -> DataFrame:
