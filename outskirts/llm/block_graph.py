@@ -24,7 +24,7 @@ TEXT_WEIGHTS = {
     "is_title": 2.0,
     "is_heading": 0.8,
     "is_paragraph": 0.6,
-    "in_densest_region": 2.5,
+    "density": 2.5,
     "stock_rate": -3.0,
     "stock_cover": -12.0,
     "stock_out_of_place": -11.0,
@@ -157,20 +157,22 @@ class BlockGraph:
     def _subtree(self, number: int) -> range:
         return range(number, self._elements[number].stop)
 
-    def _densest_region(self) -> range:
-        """The elements in the one whose children and grandchildren hold the most prose."""
-        density = Counter()
-        for box, mass in zip(self._boxes, self._masses):
-            container = box.parent if box.tag in _TEXT_TAGS else box.number
-            density[container] += mass
-            density[self._elements[container].parent] += mass * 0.6
-        return self._subtree(max(density, key=density.get, default=0))
+    def _densities(self) -> list[float]:
+        """For each block, the prose right in and below its container, as a share of the most that any has.
+
+        All blocks inside that densest container have 1.
+        """
+        containers, prose = [box.parent if box.tag in _TEXT_TAGS else box.number for box in self._boxes], Counter()
+        for container, mass in zip(containers, self._masses):
+            prose[container] += mass
+            prose[self._elements[container].parent] += mass * 0.6
+        densest = self._subtree(max(prose, key=prose.get, default=0))
+        return [container in densest or prose[container] / (prose[densest[0]] or 1) for container in containers]
 
     def _features(self) -> Iterator[tuple]:
-        densest = self._densest_region()
         usual_claim = sum(mass * claim for mass, claim in zip(self._masses, self._claims))
         in_text_tags = sum(mass for mass, box in zip(self._masses, self._boxes) if box.tag in _TEXT_TAGS)
-        for block, box, scope, claim, (stock_rate, stock_cover) in self._described():
+        for (block, box, scope, claim, (stock_rate, stock_cover)), density in zip(self._described(), self._densities()):
             yield (
                 1,
                 math.log(block.line.words + 1) - 2,
@@ -179,7 +181,7 @@ class BlockGraph:
                 box.tag == "h1",
                 box.tag != "h1" and box.tag in HEADINGS,
                 box.tag in ("p", "blockquote", "pre"),
-                (box.number in densest) * (1 - scope.suspicion),
+                density * (1 - scope.suspicion),
                 stock_rate,
                 stock_cover**2,
                 stock_rate * in_text_tags * (box.tag not in _TEXT_TAGS),

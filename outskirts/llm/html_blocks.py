@@ -35,8 +35,8 @@ _ENDED_BY = {
     **dict.fromkeys(("td", "th"), _names("td th tr")),
 }
 
-# How surely a tag marks boilerplate. Whole pages are put into forms, and an article inside another may be a comment.
-_TAG_MARKS = {**dict.fromkeys(_names("aside dialog footer header menu nav"), 1.0), "form": 0.5, "article": 0.5}
+# How surely a tag marks boilerplate. Whole pages are put into forms, and an article in another is mostly a comment.
+_TAG_MARKS = {**dict.fromkeys(_names("aside dialog footer header menu nav"), 1.0), "form": 0.5, "article": 0.75}
 # Words in a class, id or ARIA role.
 _BOILERPLATE_NAMES = _names(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
@@ -114,18 +114,18 @@ def _attributes(written: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
 
 
-def _purpose(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[Mark | None, float]:
+def _purpose(tag: str, attributes: dict[str, str], outer_claim: float) -> tuple[Mark | None, float]:
     """An element's strongest mark and its own claim. A name marks it by its share of boilerplate words."""
     if tag in ("html", "body"):
         return None, 0.0
     # The id of a heading repeats its words, and says nothing of its purpose.
     naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     names = [_NAME_PARTS.findall(name) for key in naming for name in attributes.get(key, "").split()]
-    # An article's own header holds its title.
-    harmless = "header" if in_article else "article"
-    marks, claim = [Mark(_TAG_MARKS[tag], tag)] if tag in _TAG_MARKS and tag != harmless else [], 0.0
+    # The content's own header holds its title.
+    harmless = {ARTICLE: {"header"}, MAIN: {"header", "article"}}.get(outer_claim, {"article"})
+    marks, claim = [Mark(_TAG_MARKS[tag], tag)] if tag in _TAG_MARKS.keys() - harmless else [], 0.0
     for parts in ({part.lower() for part in name} for name in names):
-        if telling := (parts & _BOILERPLATE_NAMES) - {harmless}:
+        if telling := (parts & _BOILERPLATE_NAMES) - harmless:
             marks.append(Mark(len(telling) / len(parts), " ".join(sorted(telling))))
         elif parts & _CONTENT_NAMES:
             claim = NAMED_CONTENT
@@ -209,7 +209,7 @@ class Page:
         parent, number = self._current, len(self.elements)
         # In a listing, the names of inline elements tell how to color the code.
         in_listing = self._open["pre"] and tag not in _BLOCKS
-        mark, claim = _purpose(tag, {} if in_listing else attributes, self._open["article"] > 0)
+        mark, claim = _purpose(tag, {} if in_listing else attributes, parent.claim)
         self._current = Element(
             number,
             parent.number,

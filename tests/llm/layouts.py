@@ -27,12 +27,15 @@ AROUND_THE_STORY = [
     f'<article>{STORY}</article><div id="comments">{f"<p>{ASIDE}" * 200}</div>',
     f"<title>No</title><style>p{{}}</style><script>a='<p>No</p>'</SCRIPT>"
     f"<!-- <p>No --><svg><title/><text>No</svg>{STORY}<!-- <p>",
+    f'<div>{STORY}</div><div class="sidebar-right">{f"<p>{ASIDE}" * 30}</div>',
+    f"<header>{ASIDE}</header><main>{STORY.replace('<h1>Flood</h1>', '<header><h1>Flood</h1></header>')}</main>",
     f'<script src="a.js"/>{STORY}<script>no()</script>',
 ]
 
 INSIDE_THE_STORY = [
     f'<article>{STORY}<section id="comments">{_COMMENTS}</section></article>',
     f"<article>{STORY}<section><h2>Comments</h2>{_COMMENTS}</section></article>",
+    f"<article>{STORY}{_COMMENTS * 10}</article>",
     f"<article>{STORY}<h2>2 responses to “Flood”</h2><h3>Ann</h3><p>{ASIDE}<h3>Bo</h3><p>{ASIDE}</article>",
     f"<article><header><h1>Flood</h1></header><p>{FIRST}<div class=ad>{ASIDE}</div>"
     f"<p>So.<p>{SECOND}<p hidden>No</article>",

@@ -5,6 +5,8 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from outskirts.llm import queries
 from tests.llm import brute_force
@@ -117,3 +119,20 @@ def test_whitened_embeddings(run, data_dir):
 def test_importance_sample(run, data_dir, texts):
     expected = brute_force.importance_sample(texts, pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist())
     assert_same_rows(run(queries.importance_sample, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (queries.repeated_substrings, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"),
+        (queries.importance_sample, "doc_id long, n_features long, weight long, score long, rank long"),
+        (
+            queries.whitened_embeddings,
+            "vec_id long, component int, n long, deviation long, whitened double, explained double, "
+            "identity_error double",
+        ),
+    ],
+)
+def test_columns_do_not_depend_on_the_rows(run, data_dir, query, columns):
+    found, expected = run(query, data_dir).schema, to_arrow_schema(StructType.fromDDL(columns))
+    assert (found.names, found.types) == (expected.names, expected.types)
