@@ -39,11 +39,11 @@ def hierarchical_heavy_cells(points: DataFrame, d: float, phi: float, top_level:
     if top_level not in range(_MAX_LEVEL + 1):
         raise ValueError(f"top_level must be a whole number from 0 to {_MAX_LEVEL}, got {top_level!r}")
     cells = with_cell(points, d).selectExpr("i", "j")
-    threshold = float(phi) * points.count()
-    heavy = constant_table(points.sparkSession, _HEAVY, [])
-    for levels, large in reversed(list(_large_cells(cells, threshold, top_level))):
+    ((n, farthest),) = cells.selectExpr("count(*)", "nvl(max(greatest(i, ~i, j, ~j)), 0)").collect()
+    threshold, heavy = float(phi) * n, constant_table(points.sparkSession, _HEAVY, [])
+    for levels, large in reversed(list(_large_cells(cells, threshold, top_level, farthest.bit_length()))):
         heavy = pin(stack(heavy, _discounted(large, heavy, levels, threshold)))
-    return extend(heavy, level="int(level)")
+    return extend(heavy.where(f"level <= {top_level}"), level="int(level)")
 
 
 def _with_ancestor(cells: DataFrame, steps: int | str) -> DataFrame:
@@ -56,12 +56,15 @@ def _summed_up(cells: DataFrame, steps: int | str, total: str, *by: str) -> Data
     return aggregate(_with_ancestor(cells, steps), [*by, *ancestor], total)
 
 
-def _large_cells(cells: DataFrame, threshold: float, top_level: int) -> Iterator[tuple[range, DataFrame]]:
-    """Yield bands of levels from the top down, each with its cells `(level, i, j, size)` that reach the threshold."""
-    inside, count, above = cells, _QUADRANTS, top_level + 1
+def _large_cells(cells: DataFrame, threshold: float, top_level: int, widest: int) -> Iterator[tuple[range, DataFrame]]:
+    """Yield bands of levels from the top down, each with its cells `(level, i, j, size)` that reach the threshold.
+
+    From the `widest` level up, the cells are the four quadrants.
+    """
+    inside, count, above = cells, _QUADRANTS, max(top_level, widest) + 1
     while count and above:
         depth = max(int(math.log(CELLS_PER_SCAN / count, 4)), 1)
-        levels = range(max(above - depth, 0), above)
+        levels = range(max(min(above, widest) - depth, 0), above)
         finest = _summed_up(inside, levels[0], "count(*) AS size")
         sizes = _summed_up(extend(finest, level=each(levels)), f"level - {levels[0]}", "sum(size) AS size", "level")
         large = pin(sizes.where(f"size >= {literal(threshold)}"))
