@@ -136,14 +136,16 @@ class _Blocks:
         d = self._d
 
         def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (*_, visiting), pieces in streamed_groups(batches, "block", "_salt", "visiting"):
+            held = residents = None
+            for (block, _, visiting), pieces in streamed_groups(batches, "block", "_salt", "visiting"):
                 if not visiting:
-                    residents = np.concatenate([matrix(piece["vector"]) for piece in pieces])
-                    continue
-                for piece in pieces:
-                    found = count_closer(matrix(piece["vector"]), residents, d)
-                    yield pa.record_batch({"vec_id": piece["vec_id"], "found": found}).filter(found > 0)
+                    held, residents = block, np.concatenate([matrix(piece["vector"]) for piece in pieces])
+                elif block == held:
+                    for piece in pieces:
+                        found = count_closer(matrix(piece["vector"]), residents, d)
+                        yield pa.record_batch({"vec_id": piece["vec_id"], "found": found}).filter(found > 0)
 
+        # Visits are routed twice rather than stored. Rounding may change only some that would find nothing.
         visits = self.visits(suspects, steps)
         loads = store(aggregate(visits, ["block"], f"count(*) / {TASK_VISITORS} AS load"))
         hosts = prefilter(self._members.select(*visits.columns), loads, ["block"])
