@@ -7,16 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import Accuracy, require_count
 from outskirts.functions.draws import DEFAULT_SEED
+from outskirts.functions.geometry import is_located
 from outskirts.functions.sql import constant_table
 from outskirts.jobs.emerging_clusters import run_emerging_clusters
 from outskirts.jobs.outlier_reports import run_outlier_report, run_radius_outlier_report
 from outskirts.jobs.vector_outliers import run_vector_outliers
+from outskirts.operators.settling import item_settling, stream_settling
+from outskirts.operators.site_selection import select_sites
+from outskirts.operators.spanning_tree import linkage_clusters, spanning_tree
+from outskirts.sources.reports import write_report
 from outskirts.sources.scratch import new_folder
 from outskirts.sources.text import stream_item_lines
 from outskirts.streaming.comparison import FrequentItemsComparison
 
 _POINT_FILES = "a headerless x,y text file, a folder of them or a glob"
+_POINT_TABLE = "a Parquet table of point_id, x and y"
 _DISTANCE = "neighbors are strictly closer than this"
+_SHARE = "the share that makes an item frequent"
 _THRESHOLD = "an outlier has fewer than this many neighbors"
 
 
@@ -47,6 +54,25 @@ def _emerging_clusters(spark: SparkSession, given: argparse.Namespace) -> DataFr
     return clusters.orderBy(clusters.points.desc(), "cluster_id")
 
 
+def _select_sites(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    points, sites = (spark.read.parquet(path).where(is_located()) for path in (given.points, given.sites))
+    return write_report(select_sites(points, sites, given.K, given.R), f"{given.output}/picks").orderBy("pick")
+
+
+def _spanning_tree(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    points = spark.read.parquet(given.points).where(is_located())
+    tree = write_report(spanning_tree(points), f"{given.output}/links")
+    if given.cut is not None:
+        write_report(linkage_clusters(points, tree, given.cut), f"{given.output}/clusters")
+    return tree.orderBy(tree.distance.desc(), "id_a", "id_b")
+
+
+def _settling(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    arrivals = spark.read.parquet(given.path).where("item IS NOT NULL")
+    items = write_report(item_settling(arrivals, ["port"], given.phi), f"{given.output}/items")
+    return write_report(stream_settling(items, ["port"]), f"{given.output}/streams").orderBy("port")
+
+
 def _frequent_items(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     accuracy = Accuracy(given.phi, given.epsilon, given.delta)
     require_count(n=given.n)
@@ -97,13 +123,27 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("emerging-clusters", _emerging_clusters, "find new clusters in a delivery", reads_lines=False)
     job.add_argument("incoming", help="a Parquet table of incoming_id, x, y and observed_at")
-    job.add_argument("stored", help="a Parquet table of point_id, x and y")
+    job.add_argument("stored", help=_POINT_TABLE)
     job.add_argument("D", type=float, help=_DISTANCE)
     job.add_argument("M", type=int, help="a point that is not noise has at least this many neighbors")
 
+    job = command("select-sites", _select_sites, "choose the sites that cover the most points", reads_lines=False)
+    job.add_argument("points", help=_POINT_TABLE)
+    job.add_argument("sites", help="a Parquet table of site_id, x and y")
+    job.add_argument("K", type=int, help="the most sites to choose")
+    job.add_argument("R", type=float, help="a site covers the points strictly closer than this")
+
+    job = command("spanning-tree", _spanning_tree, "connect all locations, and list the widest gaps", reads_lines=False)
+    job.add_argument("points", help=_POINT_TABLE)
+    job.add_argument("--cut", type=float, help="also store every point's connected cluster at this distance")
+
+    job = command("settling", _settling, "find how many items of each stream settle its result", reads_lines=False)
+    job.add_argument("path", help="a Parquet table of seq, port and item")
+    job.add_argument("phi", type=float, help=_SHARE)
+
     job = command("frequent-items", _frequent_items, "compare three frequent-item methods on a stream")
     job.add_argument("n", type=int, help="how many items to read")
-    job.add_argument("phi", type=float, help="the share that makes an item frequent")
+    job.add_argument("phi", type=float, help=_SHARE)
     job.add_argument("epsilon", type=float, help="the accuracy of sticky sampling")
     job.add_argument("delta", type=float, help="the failure probability of sticky sampling")
     job.add_argument("source", help="tcp://host:port, or a folder that files of lines land in")

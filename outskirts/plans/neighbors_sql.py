@@ -94,6 +94,20 @@ SELECT cluster_id, count(*) AS points, min(x) AS min_x, max(x) AS max_x, min(y)
 FROM emerging JOIN (SELECT incoming_id, min(origin) AS cluster_id FROM reached GROUP BY ALL) USING (incoming_id)
 GROUP BY cluster_id"""
 
+# Prim's method: each step takes in the location with the first link, and offers the others a link to it.
+POINT_SPANNING_TREE = f"""
+WITH RECURSIVE {POINTS},
+outside(id, x, y, squared, id_a, id_b) AS (
+    SELECT min(point_id), x, y, 'inf'::DOUBLE, min(point_id), min(point_id) FROM p GROUP BY x, y
+    UNION ALL
+    SELECT id, x, y, if(better, offer, squared), if(better, low, id_a), if(better, high, id_b)
+    FROM (SELECT a.*, {SQUARED} AS offer, least(a.id, b.id) AS low, greatest(a.id, b.id) AS high,
+                 offer < a.squared OR offer = a.squared AND (low, high) < (a.id_a, a.id_b) AS better
+          FROM outside a, (FROM outside ORDER BY squared, id_a, id_b LIMIT 1) b WHERE a.id != b.id))
+SELECT link[2] AS id_a, link[3] AS id_b, sqrt(link[1]) AS distance
+FROM (SELECT min((squared, id_a, id_b)) AS link FROM (SELECT DISTINCT id, squared, id_a, id_b FROM outside) GROUP BY id)
+WHERE id_a < id_b"""
+
 LINKAGE_CLUSTERS = f"""
 WITH RECURSIVE {POINTS}, {neighbors(1)},
 reached(id, origin) AS (

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from outskirts.arguments import Accuracy
+from outskirts.cli import main
 from outskirts.jobs.clusterings import run_assignments, run_cleaned_clustering
 from outskirts.jobs.frequent_reports import run_frequent_items_report
 from outskirts.jobs.outlier_reports import run_outlier_report, run_radius_outlier_report
 from outskirts.jobs.point_classes import run_point_classes
-from outskirts.plans import clustering_sql, grid, grid_sql, outliers_sql
+from outskirts.plans import clustering_sql, grid, grid_sql, items_sql, neighbors_sql, outliers_sql
 from outskirts.sources.catalog import read_located
 from outskirts.sources.files import move
 from outskirts.sources.reports import read_report, write_report
@@ -117,3 +118,23 @@ def test_a_report_that_was_swapped_only_in_part_is_refused_until_a_rerun(spark,
         read_report(spark, path)
     write_report(spark.range(0, 10, 1, 2), path)
     assert read_report(spark, path).count() == 10
+
+
+@pytest.mark.parametrize(
+    ("command", "tables"),
+    [
+        ("select-sites {0}/points.parquet {0}/sites.parquet 20 25", {"picks": clustering_sql.SITE_SELECTION}),
+        (
+            "spanning-tree {0}/points.parquet --cut 1",
+            {"links": neighbors_sql.POINT_SPANNING_TREE, "clusters": neighbors_sql.LINKAGE_CLUSTERS},
+        ),
+        (
+            "settling {0}/item_stream.parquet 0.05",
+            {"items": items_sql.FREQUENT_ITEM_SETTLING, "streams": items_sql.SETTLED_STREAM_LENGTHS},
+        ),
+    ],
+)
+def test_commands_on_parquet_tables_store_their_results(spark, odd_dir, tmp_path, command, tables):
+    main([*command.format(odd_dir).split(), "--output", str(tmp_path)])
+    for name, sql in tables.items():
+        assert tuples(read_report(spark, f"{tmp_path}/{name}")) == tuples(duckdb_rows(odd_dir, sql))
