@@ -20,7 +20,7 @@ class Directory:
     """Tells which blocks a probe has to visit."""
 
     def __init__(self, boxes: pa.Table):
-        self._tree = BoxTree(*arrays(boxes, *BOX))
+        self._tree, (self._by_row,) = BoxTree(*arrays(boxes, *BOX)), arrays(boxes, "block")
         self.blocks, weights = arrays(boxes.take(self._tree.order), "block", "weight")
         self._weight_before = _total_before(weights)
 
@@ -35,9 +35,9 @@ class Directory:
     def facing(self, x: np.ndarray, y: np.ndarray, cone: np.ndarray, floor: np.ndarray, reach: np.ndarray) -> tuple:
         """`(probe, block)` for the blocks that may hold the nearest point in a cone, and the narrowed reaches."""
         reach = reach.copy()
-        probe, entry, gap = map(np.concatenate, zip(*self._tree.facing(x, y, cone, floor, reach)))
+        probe, row, gap = map(np.concatenate, zip(*self._tree.facing(x, y, cone, floor, reach)))
         kept = np.sqrt(gap) <= reach[probe]
-        return probe[kept], self.blocks[entry[kept]], reach
+        return probe[kept], self._by_row[row[kept]], reach
 
     def within(self, x: np.ndarray, y: np.ndarray, d: float) -> Iterator[tuple]:
         """Yield `(probe, block, weight)` for the blocks closer than `d`.
@@ -85,11 +85,11 @@ class Block:
         Ties go to the smallest id.
         """
         squared, row = np.full(len(x), np.inf), np.zeros(len(x), int)
-        for probe, entry, gap in self._tree.facing(x, y, cone, floor, reach.copy()):
+        for probe, candidate, gap in self._tree.facing(x, y, cone, floor, reach.copy()):
             row[probe[gap < squared[probe]]] = len(self._ids)
             np.minimum.at(squared, probe, gap)
             best = gap == squared[probe]
-            np.minimum.at(row, probe[best], self._tree.order[entry[best]])
+            np.minimum.at(row, probe[best], candidate[best])
         return squared, self._ids[row]
 
     def nearest_in_all_cones(self) -> pa.Table:

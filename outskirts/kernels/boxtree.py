@@ -59,7 +59,7 @@ class BoxTree:
     def __init__(self, left: np.ndarray, bottom: np.ndarray, right=None, top=None):
         size = len(left)
         x_rank, y_rank = (np.argsort(np.argsort(edge)) for edge in (left, bottom))
-        self.order = np.arange(size)
+        self.order, self._of_points = np.arange(size), right is None
         splits = [np.array([0, size])]
         while size > _LEAF_SIZE * (nodes := len(splits[-1]) - 1):
             width, height = (
@@ -143,13 +143,15 @@ class BoxTree:
         return _closest(found, k)
 
     def facing(self, x: np.ndarray, y: np.ndarray, cone: np.ndarray, floor: np.ndarray, reach: np.ndarray) -> Iterator:
-        """Yield `(probe, entry, squared distance)` for all entries that may hold the nearest point in a probe's cone.
+        """Yield `(probe, row, squared distance)` for the input rows that may hold the nearest point in a probe's cone.
 
         The probe's own place does not count, nor do squared distances below `floor`. `reach` is narrowed
-        in place by every box on the way that lies wholly in the cone.
+        in place by every box on the way that lies wholly in the cone. Where a whole box of points is at
+        one rounded distance, its first row stands for all.
         """
+        found, first_rows = [], {level: np.minimum.reduceat(self.order, level.starts[:-1]) for level in self._levels}
 
-        def is_outside(level: _Level, slot: np.ndarray, parent: np.ndarray, probe: np.ndarray) -> np.ndarray:
+        def is_decided(level: _Level, slot: np.ndarray, parent: np.ndarray, probe: np.ndarray) -> np.ndarray:
             dx = level.left[slot, parent] - x[probe], level.right[slot, parent] - x[probe]
             dy = level.bottom[slot, parent] - y[probe], level.top[slot, parent] - y[probe]
             closest = np.clip(0, *dx) ** 2 + np.clip(0, *dy) ** 2
@@ -158,12 +160,15 @@ class BoxTree:
             partly &= np.any([*dx, *dy], axis=0) & (farthest >= floor[probe])
             wholly &= partly & (closest >= floor[probe])
             np.minimum.at(reach, probe[wholly], np.sqrt(farthest[wholly]))
-            return ~partly
-
-        for level, probe, entry, gap, outside in self._walk(x, y, reach, is_outside):
-            if level is self._levels[-1]:
-                kept = ~outside & (np.sqrt(gap) <= reach[probe])
-                yield probe[kept], entry[kept], gap[kept]
+            tied = wholly & (closest == farthest) & (closest > 0) & self._of_points
+            taken = partly if level is self._levels[-1] else tied
+            at = np.flatnonzero(taken & (np.sqrt(closest) <= reach[probe]))
+            found.append((probe[at], first_rows[level][level.first[parent[at]] + slot[at]], closest[at]))
+            return taken | ~partly
+
+        for _ in self._walk(x, y, reach, is_decided):
+            yield from found
+            found.clear()
 
     def cone_reaches(self) -> np.ndarray:
         """Per cone and input row, a bound on the distance to the nearest point, from those beside it in the tree."""

@@ -101,7 +101,7 @@ class PointIndex:
             for number, row in runs(batches, "block"):
                 yield from work(number, Block(unpack(row["entries"]))).to_batches()
 
-        return self._blocks.selectExpr("block", "entries").mapInArrow(run, schema)
+        return self._dealt(self._blocks.selectExpr("block", "entries"), self.size, _TURN).mapInArrow(run, schema)
 
     def visit(self, probes: DataFrame, max_probes: int, route: Route, answer: Answer, schema: str) -> DataFrame:
         """Send probes where `route` says, and `answer` them there as `(point_id, x, y, reach, note)`.
@@ -124,10 +124,14 @@ class PointIndex:
                     block = block or Block(unpack(first["entries"][:1]))
                     yield from answer(block, visitors).to_batches()
 
-        tasks = max(min(self._cores, self._boxes.num_rows), (max_probes + self.size) // TASK_ROWS)
-        dealt = stack(blocks, visits).repartitionById(tasks, F.expr(f"int(({turn}) % {tasks})"))
+        dealt = self._dealt(stack(blocks, visits), max_probes + self.size, turn)
         return dealt.sortWithinPartitions("block", F.expr("entries IS NULL")).mapInArrow(serve, schema)
 
+    def _dealt(self, rows: DataFrame, points: int, turn: str) -> DataFrame:
+        """Deal rows that hold so many `points` out to the tasks."""
+        tasks = max(min(self._cores, self._boxes.num_rows), points // TASK_ROWS)
+        return rows.repartitionById(tasks, F.expr(f"int(({turn}) % {tasks})"))
+
 
 def _send(probes: DataFrame, route: Route) -> DataFrame:
     """The visits that `route` asks for, packed into one row per block and batch."""

@@ -7,6 +7,7 @@ import pytest
 
 from outskirts.functions.sql import constant_table
 from outskirts.kernels import cones
+from outskirts.kernels.boxtree import BoxTree
 from outskirts.operators import spanning_forest
 from outskirts.operators.point_index import PointIndex
 from outskirts.operators.spanning_forest import minimum_spanning_forest
@@ -94,6 +95,13 @@ def test_every_offset_lies_in_a_cone_that_its_box_overlaps():
         assert (partly >= inside[cone]).all() and (inside[cone] >= wholly).all() and wholly.any()
 
 
+def test_points_that_tie_from_afar_are_not_visited_one_by_one():
+    tree = BoxTree(np.full(50_000, 9e8), np.random.default_rng(0).random(50_000))
+    origin, (cone,) = np.zeros(1), np.flatnonzero(cones.holding(np.ones(1), np.zeros(1)))
+    rows = np.concatenate([row for _, row, _ in tree.facing(origin, origin, np.array([cone]), origin, origin + np.inf)])
+    assert rows.min() == 0 and len(rows) <= 4
+
+
 def test_a_crowd_and_a_long_diagonal_leave_about_one_candidate_per_location(spark):
     crowd = spark.range(40_000).selectExpr("id AS point_id", "id % 200 / 1e4D AS x", "id div 200 / 1e4D AS y")
     diagonal = spark.range(40_000, 80_000).selectExpr("id AS point_id", "double(id) AS x", "double(id) AS y")
