@@ -5,6 +5,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from outskirts.functions.sql import constant_table
 
 
 @contextmanager
@@ -20,19 +23,24 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def with_defaults(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows in a copy of their session that has those of the `settings` which it lacks.
+@contextmanager
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """Yield the same rows in a copy of their session that has those of the `settings` which it lacks.
 
-    Whatever is built on them runs with these settings, however much later, and no other query does.
+    Whatever the block builds on them runs with these settings, however much later, and no other query does.
     """
     spark, own = rows.sparkSession, rows.sparkSession.conf.getAll
     if own.keys() >= settings.keys():
-        return rows
+        yield rows
+        return
     copy, view = spark.newSession(), f"rows_{uuid.uuid4().hex}"
     for name, value in {**settings, **own}.items() - copy.conf.getAll.items():
         copy.conf.set(name, value)
-    rows.createGlobalTempView(view)
+    # Dropping a view uncaches its plan. The tag keeps that apart from the caller's own.
+    rows.withColumn(view, F.lit(view)).createGlobalTempView(view)
     try:
-        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        yield copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").drop(view)
     finally:
         spark.catalog.dropGlobalTempView(view)
+        # A session becomes the active one by making a table of local rows, which the copy may have done.
+        constant_table(spark, "unused int", [])
