@@ -16,8 +16,8 @@ from outskirts.llm.pieces import tokenizer_file
 from outskirts.llm.pii import redact_personal_data
 from outskirts.llm.quality_classifier import drop_low_quality, fit_quality_model
 from outskirts.llm.queries import HELD_OUT, WORD_TOKENIZER
-from outskirts.sources.scratch import materialize
-from outskirts.sources.session import with_defaults
+from outskirts.sources.scratch import intermediate_path
+from outskirts.sources.session import in_own_session
 
 # Spark's default batch of whole texts costs a task over 100 MB outside the heap.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
@@ -27,15 +27,15 @@ _BPE_CACHE_BYTES = 20 << 20
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Null and blank texts score as typical; without labels all stay."""
-    docs = with_defaults(docs, _SMALL_BATCHES)
     labels = read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
-    return drop_low_quality(docs, fit_quality_model(docs, labels))
+    with in_own_session(docs, _SMALL_BATCHES) as docs:
+        return drop_low_quality(docs, fit_quality_model(docs, labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Blank texts and rows without an id stay."""
-    docs = with_defaults(docs, _SMALL_BATCHES)
-    return drop_near_duplicates(docs)
+    with in_own_session(docs, _SMALL_BATCHES) as docs:
+        return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`(doc_id, ids, n_tokens, decoded_sha256)` for every row. A null text has no ids, and decodes as empty."""
-    docs = with_defaults(docs, _SMALL_BATCHES)
-    coded = encode_and_decode(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER), _BPE_CACHE_BYTES)
+    with in_own_session(docs.select("doc_id", "text"), _SMALL_BATCHES) as texts:
+        coded = encode_and_decode(texts, tokenizer_file(WORD_TOKENIZER), _BPE_CACHE_BYTES)
     return coded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
@@ -71,5 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder and read from there."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        path = intermediate_path(spark)
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

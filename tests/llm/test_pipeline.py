@@ -53,7 +53,9 @@ def test_small_batches_hold_for_a_stage_and_not_for_the_caller(spark):
     session, (setting,) = spark.newSession(), corpus_pipeline._SMALL_BATCHES
     session.conf.set("spark.sql.shuffle.partitions", "3")
     docs = session.sql("SELECT 1L AS doc_id, 'a' AS text")
-    of_stage = corpus_pipeline.tokenize(session, docs, "").sparkSession.conf
+    of_stage = corpus_pipeline.tokenize(session, docs.cache(), "").sparkSession.conf
+    assert docs.storageLevel.useMemory
+    docs.unpersist()
     assert (of_stage.get(setting), of_stage.get("spark.sql.shuffle.partitions")) == ("512k", "3")
     assert session.conf.get(setting, None) is None and SparkSession.getActiveSession().conf.get(setting, None) is None
     session.conf.set(setting, "2m")
