@@ -33,10 +33,11 @@ class Directory:
         return ((probe, self.blocks[entry]) for probe, entry, _ in self._tree.touching(x, y, reach))
 
     def facing(self, x: np.ndarray, y: np.ndarray, cone: np.ndarray, floor: np.ndarray, reach: np.ndarray) -> tuple:
-        """`(probe, block)` for the blocks that may hold the nearest point in a cone, and the narrowed reaches."""
+        """`(probe, block)`, nearest first, for the blocks that may hold a cone's nearest point, and the new reaches."""
         reach = reach.copy()
         probe, row, gap = map(np.concatenate, zip(*self._tree.facing(x, y, cone, floor, reach)))
-        kept = np.sqrt(gap) <= reach[probe]
+        kept = np.flatnonzero(np.sqrt(gap) <= reach[probe])
+        kept = kept[np.lexsort((gap[kept], probe[kept]))]
         return probe[kept], self._by_row[row[kept]], reach
 
     def within(self, x: np.ndarray, y: np.ndarray, d: float) -> Iterator[tuple]:

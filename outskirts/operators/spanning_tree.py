@@ -8,6 +8,7 @@ left, however far apart the locations are, and Borůvka's rounds (`spanning_fore
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from outskirts.arguments import require_distance
 from outskirts.functions.sql import aggregate, each, extend, literal, stack
 from outskirts.kernels.batches import arrays, with_arrays
 from outskirts.kernels.blocks import Block, Directory
+from outskirts.kernels.boxtree import among_first
 from outskirts.kernels.components import forest_rows
 from outskirts.kernels.cones import CONES
 from outskirts.operators.components import collapse, merge_parts
@@ -31,6 +33,8 @@ from outskirts.sources.scratch import materialize
 _TRUSTED_BITS = 88
 _LEAST_EXPONENT = -1074
 _NO_BLOCK = -1
+# Thin blocks never lie wholly in a cone, so their boxes bound no search. Visits to the nearest few do that first.
+_SCOUTED_BLOCKS = (2, 16)
 
 # One cone of one location. `note` holds the cone's number and the least squared distance to look at,
 # and `other_id` is the nearest location so far, at the squared distance `weight`, which is infinite if none.
@@ -101,11 +105,13 @@ def _beyond(searches: DataFrame) -> DataFrame:
     return extend(searches, note=note, weight="double('inf')", home=_NO_BLOCK)
 
 
-def _trips(searches: pa.Table, directory: Directory) -> Iterator[Trips]:
-    """Send each search to the blocks, other than its home, that may hold something at least as near in its cone."""
+def _trips(searches: pa.Table, directory: Directory, at_most: int | None = None) -> Iterator[Trips]:
+    """Send each search to the blocks besides its home that may hold something as near in its cone, nearest first."""
     x, y, note, weight, home = arrays(searches, "x", "y", "note", "weight", "home")
     row, block, reach = directory.facing(x, y, *_cone_and_floor(note), np.sqrt(weight))
     row, block = row[block != home[row]], block[block != home[row]]
+    if at_most:
+        row, block = row[first := among_first(row, at_most)], block[first]
     yield Trips(row, block, reach[row], note[row])
 
 
@@ -129,7 +135,11 @@ def _search_away(index: PointIndex, directory: Directory, searches: DataFrame) -
         weight, other_id = block.nearest_in_cone(x, y, *_cone_and_floor(note), reach)
         return with_arrays(visitors.drop_columns("reach"), weight=weight, other_id=other_id).filter(weight < np.inf)
 
-    answers = index.visit(searches, searches.count(), lambda batch: _trips(batch, directory), answer, _SEARCH)
+    count, key, bounded = searches.count(), ["point_id", "x", "y", "note"], searches
+    for blocks in _SCOUTED_BLOCKS:
+        scouted = index.visit(bounded, count, partial(_trips, directory=directory, at_most=blocks), answer, _SEARCH)
+        bounded = materialize(aggregate(stack(bounded, scouted), key, "min(weight) AS weight", "max(home) AS home"))
+    answers = index.visit(bounded, count, partial(_trips, directory=directory), answer, _SEARCH)
     best = "min(struct(weight, other_id, home IS NULL AS elsewhere)) AS best"
-    nearest = aggregate(stack(searches, answers), ["point_id", "x", "y", "note"], best)
+    nearest = aggregate(stack(searches, answers), key, best)
     return materialize(nearest.selectExpr("* EXCEPT (best)", "best.*"))
