@@ -1,10 +1,11 @@
 """Points partitioned into spatial blocks, for searches that a grid of one cell size cannot serve.
 
-Spark range-partitions the points into slabs by x and sorts each slab by y, which cuts the plane into
-blocks of equal size however uneven the density is. A search (see `searches`) shuffles each probe only
-to the blocks whose bounding box can affect its answer.
+A sample of the locations cuts the plane into compact regions of about one block each, however uneven
+the density is and however many partitions Spark shuffles into. A search (see `searches`) shuffles each
+probe only to the blocks whose bounding box can affect its answer.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
@@ -15,28 +16,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.functions.draws import DEFAULT_SEED, draw
 from outskirts.functions.sql import aggregate, extend, stack
-from outskirts.kernels.batches import arrays, chunks, lists, records, runs, unpack
+from outskirts.kernels.batches import arrays, chunks, lists, records, runs, streamed_groups, unpack
 from outskirts.kernels.blocks import BOX, Block, Directory
+from outskirts.kernels.regions import Regions
 from outskirts.operators.joins import add_salt
 from outskirts.operators.proximity import locations
 from outskirts.sources.scratch import materialize
 
+# The range of a block's intended size. No block holds more than twice that size.
 MIN_BLOCK_ROWS = 2_000
 BLOCK_ROWS = 100_000
 # The blocks' boxes go to every task. Blocks grow rather than let their number pass this bound.
 MAX_BLOCKS = 1_000_000
 # The rows that one task should take. A block with more visitors is repeated in several tasks.
 TASK_ROWS = 2_000_000
+# Bounds the sample that is collected. Beyond it, each region is cut into several blocks along y.
+MAX_REGIONS = 1 << 15
 
+_SAMPLED_PER_REGION = 64
 _BLOCKS_PER_CORE = 4
 _PROBES_AT_ONCE = 10_000
-_BLOCKS = """min_x double, min_y double, max_x double, max_y double, weight long, size long,
+_BLOCKS = """block long, min_x double, min_y double, max_x double, max_y double, weight long, size long,
              entries array<struct<point_id: long, x: double, y: double, weight: long>>"""
 _VISITS = "block long, visitors array<struct<point_id: long, x: double, y: double, reach: double, note: long>>"
-# A block id holds its slab above bit 33. The blocks of a slab take consecutive turns, from a start
-# of the slab's own, which loads the tasks more evenly than hashing would.
-_TURN = f"shiftright(block, 33) * 7919 + block % {2**33}"
 
 
 class Trips(NamedTuple):
@@ -67,16 +71,7 @@ class PointIndex:
         max_rows = points.count()
         even_share = max_rows // (_BLOCKS_PER_CORE * self._cores)
         block_rows = max(MIN_BLOCK_ROWS, min(even_share, BLOCK_ROWS), max_rows // MAX_BLOCKS + 1)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in chunks(batches, block_rows):
-                ids, x, y, weights = arrays(block, "point_id", "x", "y", "weight")
-                facts = dict(zip(BOX, (x.min(), y.min(), x.max(), y.max())), weight=weights.sum(), size=len(ids))
-                packed = lists([len(ids)], records(point_id=ids, x=x, y=y, weight=weights))
-                yield pa.RecordBatch.from_pylist([facts]).append_column("entries", packed)
-
-        blocks = entries.repartitionByRange("x", "y").sortWithinPartitions("y", "x").mapInArrow(pack, _BLOCKS)
-        self._blocks = materialize(extend(blocks, block="monotonically_increasing_id()"))
+        self._blocks = materialize(_pack(entries, _draw_regions(points, max_rows, block_rows), 2 * block_rows))
         self._boxes = self._blocks.drop("entries").toArrow()
         self.size = sum(self._boxes["size"].to_pylist())
 
@@ -101,14 +96,14 @@ class PointIndex:
             for number, row in runs(batches, "block"):
                 yield from work(number, Block(unpack(row["entries"]))).to_batches()
 
-        return self._dealt(self._blocks.selectExpr("block", "entries"), self.size, _TURN).mapInArrow(run, schema)
+        return self._dealt(self._blocks.selectExpr("block", "entries"), self.size, "block").mapInArrow(run, schema)
 
     def visit(self, probes: DataFrame, max_probes: int, route: Route, answer: Answer, schema: str) -> DataFrame:
         """Send probes where `route` says, and `answer` them there as `(point_id, x, y, reach, note)`.
 
         A task holds one block at a time and streams its visitors past it.
         """
-        visits, blocks, turn = _send(probes, route), self._blocks.selectExpr("block", "entries"), _TURN
+        visits, blocks, turn = _send(probes, route), self._blocks.selectExpr("block", "entries"), "block"
         if max_probes > TASK_ROWS:
             visits = materialize(visits)
             shards = aggregate(visits, ["block"], f"ceil(sum(size(visitors)) / {TASK_ROWS}) AS _shards")
@@ -133,6 +128,37 @@ class PointIndex:
         return rows.repartitionById(tasks, F.expr(f"int(({turn}) % {tasks})"))
 
 
+def _draw_regions(points: DataFrame, count: int, block_rows: int) -> Regions:
+    """Regions of about `block_rows` locations among so many points. A crowded location is drawn like any other."""
+    if count <= block_rows:
+        return Regions(np.empty(0), np.empty(0), depth=0)
+    wanted = min(min(math.ceil(count / block_rows), MAX_REGIONS) * _SAMPLED_PER_REGION, count)
+    drawn = points.where(f"{draw('regions', DEFAULT_SEED, 'x + 0D, y + 0D')} * {count} < {wanted}")
+    x, y = arrays(locations(drawn).select("x", "y").limit(2 * wanted).toArrow(), "x", "y")
+    regions = min(len(x) * count / wanted / block_rows, len(x) / 2, MAX_REGIONS)
+    return Regions(x, y, depth=round(math.log2(max(regions, 1))))
+
+
+def _pack(entries: DataFrame, regions: Regions, most_rows: int) -> DataFrame:
+    """One row per block. Blocks are numbered across the regions first, so their numbers load the tasks evenly."""
+
+    def region_of(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array(regions.of(np.asarray(x), np.asarray(y)))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (region,), pieces in streamed_groups(batches, "region"):
+            for number, block in enumerate(chunks(pieces, most_rows)):
+                ids, x, y, weights = arrays(block, "point_id", "x", "y", "weight")
+                box = dict(zip(BOX, (x.min(), y.min(), x.max(), y.max())))
+                facts = dict(block=number * regions.count + region, **box, weight=weights.sum(), size=len(ids))
+                packed = lists([len(ids)], records(point_id=ids, x=x, y=y, weight=weights))
+                yield pa.RecordBatch.from_pylist([facts]).append_column("entries", packed)
+
+    region = F.arrow_udf(region_of, "long")("x", "y") if regions.count > 1 else F.lit(0)
+    placed = entries.withColumn("region", region).repartition("region")
+    return placed.sortWithinPartitions("region", "y", "x").mapInArrow(pack, _BLOCKS)
+
+
 def _send(probes: DataFrame, route: Route) -> DataFrame:
     """The visits that `route` asks for, packed into one row per block and batch."""
 
