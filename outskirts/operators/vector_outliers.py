@@ -11,11 +11,10 @@ cannot be ruled out, and in data without any structure that is all of its length
 
 import math
 from collections.abc import Iterator
-from itertools import count, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from outskirts.arguments import require_count, require_distance
@@ -24,13 +23,15 @@ from outskirts.functions.geometry import is_valid_vector
 from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.kernels.batches import arrays, chunks, runs, streamed_groups, with_arrays
 from outskirts.kernels.vectors import Cells, count_closer, matrix, nearest_pivots
-from outskirts.operators.joins import add_salt, lookup, measure, prefilter, store
-from outskirts.operators.ranking import with_position
+from outskirts.operators.joins import add_salt, lookup, measure, pin, prefilter, store
+from outskirts.operators.ranking import with_block_offsets, with_position
 from outskirts.sources.scratch import materialize
 
 # A block holds at most so many vectors, and so many elements unless it is a single vector.
 BLOCK_ROWS = 4_096
 BLOCK_ELEMENTS = 1 << 20
+# A cell of more blocks than this is cut in several tasks.
+SHARD_BLOCKS = 16
 # The pivots go to every task, and are bounded in the same two ways.
 MAX_PIVOTS = 1 << 14
 PIVOT_ELEMENTS = 1 << 22
@@ -38,6 +39,8 @@ PIVOT_ELEMENTS = 1 << 22
 TASK_VISITORS = 100_000
 
 _WIDENING = 4
+# A block's number holds its ring in so many low bits, and its shard above them.
+_RING_BITS = 16
 _VECTOR = "vec_id long, vector array<double>"
 _STOPS = "stops array<struct<cell: long, low: double, high: double>>"
 
@@ -171,17 +174,33 @@ def _assign(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     return measured.mapInArrow(assign, f"{_VECTOR}, length long, cell long, gap double")
 
 
+def _with_shards(assigned: DataFrame) -> DataFrame:
+    """Add each vector's `shard`, and the number of vectors `expected` there. Shards follow the order of the cells.
+
+    A cell is one shard unless it is large. Then its ids are dealt out, which splits even a crowd of equal vectors.
+    """
+    block_rows = f"greatest(least({BLOCK_ROWS}, {BLOCK_ELEMENTS} DIV max(length)), 1)"
+    keyed = extend(assigned, _block=f"length * {MAX_PIVOTS} + cell")
+    sizes = aggregate(keyed, ["_block"], "count(*) AS size", f"ceil(count(*) / {block_rows} / {SHARD_BLOCKS}) AS _rows")
+    shard = "_before + pmod(xxhash64(vec_id), _rows) AS shard"
+    placed = lookup(keyed, with_block_offsets(pin(sizes), []), ["_block"], spread="vec_id")
+    return placed.selectExpr(*assigned.columns, shard, "ceil(size / _rows) AS expected")
+
+
 def _cut_into_blocks(assigned: DataFrame, d: float) -> DataFrame:
-    """Add each vector's `block`, and its `neighbors` there. Ranges of ids split even a crowd of equal vectors."""
+    """Add each vector's `block`, and its `neighbors` there.
+
+    A shard is cut into rings of equal size, so the blocks depend on the vectors alone and not on the partitions.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 33)
-        for (length, _), pieces in streamed_groups(batches, "length", "cell"):
-            for block in chunks(pieces, _block_rows(length)):
+        for (shard, length, expected), pieces in streamed_groups(batches, "shard", "length", "expected"):
+            rings = math.ceil(expected / _block_rows(length))
+            for number, block in enumerate(chunks(pieces, math.ceil(expected / rings)), shard << _RING_BITS):
                 values = matrix(block["vector"])
-                number, neighbors = np.full(len(values), next(numbers)), count_closer(values, values, d) - 1
-                yield from with_arrays(block, block=number, neighbors=neighbors).to_batches()
+                found = dict(block=np.full(len(values), number), neighbors=count_closer(values, values, d) - 1)
+                yield from with_arrays(block.drop_columns(["shard", "expected"]), **found).to_batches()
 
-    order = ["length", "cell", "gap", "vec_id"]
     schema = f"{_VECTOR}, length long, cell long, gap double, block long, neighbors long"
-    return assigned.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(cut, schema)
+    shards = _with_shards(assigned).repartition("shard")
+    return shards.sortWithinPartitions("shard", "gap", "vec_id").mapInArrow(cut, schema)

@@ -38,6 +38,7 @@ SMALL_LIMITS = {
     "operators.traversal.BROADCAST_PICKS": 60,
     "operators.traversal.CHUNK_ROWS": 100,
     "operators.vector_outliers.BLOCK_ROWS": 40,
+    "operators.vector_outliers.SHARD_BLOCKS": 2,
     "operators.vector_outliers.TASK_VISITORS": 30,
     "operators.zones.LISTED_ZONES": 1,
     "sources.tables.MAX_PARTS": 1,

@@ -73,6 +73,19 @@ def test_ties_and_a_crowd_of_equal_vectors_do_not_depend_on_the_pivots(spark, se
     assert tuples(vector_outliers(vector_frame(spark, vectors), 2.0, 6, seed)) == plain_outliers(vectors, 2.0, 6)
 
 
+def test_visits_do_not_grow_with_the_number_of_partitions(spark, visits, monkeypatch):
+    monkeypatch.setattr(operator, "SHARD_BLOCKS", 2)
+    vectors, made = np.vstack([np.random.default_rng(4).normal(size=(400, 8)), np.zeros((200, 8))]), []
+    for partitions in (2, 37):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        assert tuples(vector_outliers(vector_frame(session, vectors), 3.0, 5)) == plain_outliers(vectors, 3.0, 5)
+        made.append(visits.copy())
+        visits.clear()
+    assert made[0] == made[1] and sum(made[0]) > 0
+
+
 def test_command_line_stores_a_verdict_for_every_row(spark, odd_dir, tmp_path, capsys):
     spark.read.parquet(f"{odd_dir}/embeddings.parquet").toDF("id", "the features").write.parquet(f"{tmp_path}/in")
     command = ["vector-outliers", f"{tmp_path}/in", "1.17", "5", "--output", f"{tmp_path}/out", "--key", "id"]
