@@ -27,12 +27,15 @@ INLINE_ROWS = 1_024
 _INLINE_VALUES = 64
 _ROW_OVERHEAD_BYTES = 32
 
+# What one shard of a hot key should hold, and put out where the other side is crowded too.
 SHARD_ROWS = 5_000
+SHARD_PAIRS = 5_000_000
 MAX_SHARDS = 100_000
-# Keys are hashed into lanes, and only the largest of each lane are split. That bounds their list
-# without a global sort, and leaves no other key with a large share of the rows.
-_LANES = 400
-_HOT_KEYS_PER_LANE = 50
+# Keys are hashed into lanes, and the largest of each lane are split. That keeps their list near
+# `BROADCAST_BYTES` without a global sort. A key that is left out has about a millionth of the rows at
+# most, which is no more than an ordinary task's share of a shuffle into 800,000 partitions.
+_LANES = 1_000
+_HOT_KEYS_PER_LANE = 800
 _SAMPLED_PER_SHARD = 25
 
 
@@ -171,14 +174,22 @@ def salted_join(
     spread: str,
     condition: str = "true",
     null_safe: bool = False,
+    crowded: bool = False,
 ) -> DataFrame:
     """Join two large sides, splitting the hot keys of `rows` over many tasks (see `add_salt`).
 
     Hot keys are found from a hashed sample, so both sides and any retried task see the same ones.
+    If `table` may be `crowded` as well, its keys are counted and the shards are sized by their pairs.
     """
     sampled_per_shard = min(SHARD_ROWS, _SAMPLED_PER_SHARD)
     sample = rows.where(f"{draw('hot keys', 0, spread)} * {SHARD_ROWS} < {sampled_per_shard}")
-    shards = aggregate(sample, keys, f"ceil(count(*) / {sampled_per_shard}) AS _shards")
+    sampled, needed = aggregate(sample, keys, "count(*) AS _sampled"), f"_sampled / {sampled_per_shard}"
+    if crowded:
+        partners = aggregate(table, keys, "count(*) AS _partners")
+        sampled = merge_join(sampled, partners, keys, "left", null_safe=null_safe)
+        # At most one shard per sampled row, so that repeating the partners costs far less than their pairs.
+        needed = f"least({needed} * greatest(_partners * {literal(SHARD_ROWS / SHARD_PAIRS)}, 1), _sampled)"
+    shards = sampled.selectExpr(*keys, f"ceil({needed}) AS _shards")
     rows, table = add_salt(rows, table, keys, shards, spread=spread, null_safe=null_safe)
     return merge_join(rows, table, [*keys, "_salt"], how, condition=condition, null_safe=null_safe).drop("_salt")
 
@@ -192,11 +203,12 @@ def lookup(
     spread: str | None = None,
     condition: str = "true",
     null_safe: bool = False,
+    crowded: bool = False,
 ) -> DataFrame:
     """Join a table that is computed once: broadcast if it proves small, else shuffled.
 
     Pass a table that is usually tiny as it is, and any other through `store` or `measure`. If one key
-    may hold many of `rows`, `spread` names the columns by which they are salted.
+    may hold many of `rows`, `spread` names the columns by which they are salted (see `salted_join`).
     """
     matching = {"condition": condition, "null_safe": null_safe}
     if isinstance(table, DataFrame):
@@ -207,7 +219,7 @@ def lookup(
         return broadcast_join(rows, table.rows, keys, how, **matching)
     if spread is None:
         return merge_join(rows, table.rows, keys, how, **matching)
-    return salted_join(rows, table.rows, keys, how, spread=spread, **matching)
+    return salted_join(rows, table.rows, keys, how, spread=spread, crowded=crowded, **matching)
 
 
 def _nested_maps(rows: list[Row], keys: Sequence[str], value: str) -> str:

@@ -57,13 +57,19 @@ PROBE_DISTANCE = distance("x", "y", "probe_x", "probe_y")
 
 
 def near(
-    points: DataFrame, probes: DataFrame | Measured, d: Argument, by: Sequence[str] = (), how: str = "inner"
+    points: DataFrame,
+    probes: DataFrame | Measured,
+    d: Argument,
+    by: Sequence[str] = (),
+    how: str = "inner",
+    *,
+    crowded: bool = False,
 ) -> DataFrame:
     """Join points to the probes (see `as_probes`) that are strictly closer than `d`.
 
     The points stay where they are if the probes prove few. Otherwise they are shuffled once, and
     crowded blocks are split. The work is linear when only a bounded number of probes can lie close
-    together; otherwise it follows the number of pairs found.
+    together. Otherwise it follows the number of pairs, by which `crowded` has the blocks split.
     """
     probes = store(probes) if isinstance(probes, DataFrame) else probes
     keys, close = [*BLOCK, *by], f"{PROBE_DISTANCE} < {literal(d)}"
@@ -72,7 +78,8 @@ def near(
     if how == "inner" and resting.is_small and not reaching.is_small:
         # The probes can be broadcast only if they are not repeated, so the points reach out instead.
         return lookup(to_blocks_in_reach(points, d), resting, keys, condition=close).drop(*BLOCK)
-    return lookup(with_block(points, d), reaching, keys, how, spread="point_id", condition=close).drop(*BLOCK)
+    joined = lookup(with_block(points, d), reaching, keys, how, spread="point_id", condition=close, crowded=crowded)
+    return joined.drop(*BLOCK)
 
 
 def probes_in_cells(points: DataFrame, cells: DataFrame, d: Argument, by: Sequence[str] = ()) -> Measured:
@@ -119,7 +126,7 @@ def distance_pairs(points: DataFrame, d: float) -> DataFrame:
     stored = store(locations(points))
     places = stored.rows
     probes = as_probes(places.withColumnRenamed("weight", "probe_weight"))
-    between = near(places, at_most(stored.count, probes), d).where("probe_id < point_id")
+    between = near(places, at_most(stored.count, probes), d, crowded=True).where("probe_id < point_id")
     return stack(
         between.selectExpr(
             "probe_id AS id_a",

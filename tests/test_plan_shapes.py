@@ -3,7 +3,7 @@
 import pytest
 
 from outskirts.operators.grid import cell_counts
-from outskirts.operators.joins import salted_join
+from outskirts.operators.joins import add_salt, salted_join
 from outskirts.operators.neighbors import neighbor_counts
 from outskirts.operators.outliers import exact_outliers
 from outskirts.plans import clustering, grid, items, neighbors, outliers
@@ -70,6 +70,22 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
     assert sum(loads) == 900_000 and max(loads) < 900_000 / 5
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(6_000).selectExpr("id", "if(id < 3000, 0, id) AS key")
+    table = session.range(30_000).selectExpr("if(id BETWEEN 3000 AND 5999, id, 0) AS key")
+    joined = salted_join(rows, table, ["key"], spread="id", crowded=True)
+    loads = [pairs for _, pairs in tuples(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(loads) == 3_000 * 27_000 + 3_000 and max(loads) < sum(loads) / 2
+
+
+def test_tens_of_thousands_of_hot_keys_are_all_split(spark):
+    keys = spark.range(60_000).selectExpr("id", "id AS key")
+    _, repeated = add_salt(keys, keys.drop("id"), ["key"], keys.selectExpr("key", "2L AS _shards"), spread="id")
+    assert repeated.count() == 120_000
+
+
 def test_a_crowd_of_distinct_points_is_not_measured_pair_by_pair(spark):
     crowd = spark.range(250_000).selectExpr("id AS point_id", "id % 500 / 1e4D AS x", "id div 500 / 1e4D AS y")
     points = crowd.unionByName(spark.sql("SELECT -1L AS point_id, 1.0498D AS x, 0.1D AS y"))
