@@ -11,7 +11,8 @@ from outskirts.functions.geometry import is_located
 from outskirts.functions.sql import constant_table
 from outskirts.jobs.emerging_clusters import run_emerging_clusters
 from outskirts.jobs.outlier_reports import run_outlier_report, run_radius_outlier_report
-from outskirts.jobs.vector_outliers import run_vector_outliers
+from outskirts.jobs.vector_clusters import run_vector_clusters
+from outskirts.jobs.vector_outliers import run_vector_isolation, run_vector_outliers
 from outskirts.operators.settling import item_settling, stream_settling
 from outskirts.operators.site_selection import select_sites
 from outskirts.operators.spanning_tree import linkage_clusters, spanning_tree
@@ -48,6 +49,18 @@ def _vector_outliers(spark: SparkSession, given: argparse.Namespace) -> DataFram
     return verdicts.groupBy("status", "neighbors").count().orderBy("status", "neighbors")
 
 
+def _vector_isolation(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    ranking = run_vector_isolation(
+        spark, given.path, given.M, given.N, output=given.output, key=given.key, column=given.column
+    )
+    return ranking.orderBy("place")
+
+
+def _vector_clusters(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    clusters = run_vector_clusters(spark, given.path, given.K, output=given.output, key=given.key, column=given.column)
+    return clusters.orderBy("pick")
+
+
 def _emerging_clusters(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     incoming, stored = spark.read.parquet(given.incoming), spark.read.parquet(given.stored)
     clusters = run_emerging_clusters(incoming, stored, given.D, given.M, output=given.output)
@@ -101,6 +114,13 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(run=run)
         return job
 
+    def vector_command(name: str, run, summary: str) -> argparse.ArgumentParser:
+        job = command(name, run, summary, reads_lines=False)
+        job.add_argument("path", help="a Parquet table of vectors")
+        job.add_argument("--key", default="vec_id", help="the column of unique integer ids (default: %(default)s)")
+        job.add_argument("--column", default="embedding", help="the column of vectors (default: %(default)s)")
+        return job
+
     job = command("outliers", _outliers, "compare exact and grid outliers at a given distance")
     job.add_argument("path", help=_POINT_FILES)
     job.add_argument("D", type=float, help=_DISTANCE)
@@ -114,12 +134,16 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("K", type=int, help="the number of centers")
     job.add_argument("L", type=int, help="the number of buckets in the coreset")
 
-    job = command("vector-outliers", _vector_outliers, "judge feature vectors of any length", reads_lines=False)
-    job.add_argument("path", help="a Parquet table of vectors")
+    job = vector_command("vector-outliers", _vector_outliers, "judge feature vectors of any length")
     job.add_argument("D", type=float, help=_DISTANCE)
     job.add_argument("M", type=int, help=_THRESHOLD)
-    job.add_argument("--key", default="vec_id", help="the column of unique integer ids (default: %(default)s)")
-    job.add_argument("--column", default="embedding", help="the column of vectors (default: %(default)s)")
+
+    job = vector_command("vector-isolation", _vector_isolation, "rank the most isolated vectors, without a distance")
+    job.add_argument("M", type=int, help="a vector is scored by the distance to this nearest neighbor")
+    job.add_argument("N", type=int, help="how many vectors to list")
+
+    job = vector_command("vector-clusters", _vector_clusters, "cover feature vectors with a few well-spread centers")
+    job.add_argument("K", type=int, help="the number of centers")
 
     job = command("emerging-clusters", _emerging_clusters, "find new clusters in a delivery", reads_lines=False)
     job.add_argument("incoming", help="a Parquet table of incoming_id, x, y and observed_at")

@@ -1,12 +1,13 @@
-"""From a Parquet table of feature vectors to a stored verdict on each of its rows."""
+"""From a Parquet table of feature vectors to stored verdicts on its rows, or a ranking of the most isolated."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, IntegralType, NumericType
 
 from outskirts.arguments import require_count, require_distance
+from outskirts.operators.vector_isolation import most_isolated
 from outskirts.operators.vector_outliers import vector_verdicts
 from outskirts.sources.reports import write_report
 from outskirts.sources.scratch import scratch_scope
+from outskirts.sources.vectors import read_vectors, valid_vectors
 
 
 def run_vector_outliers(
@@ -18,12 +19,15 @@ def run_vector_outliers(
     """
     require_distance(d=d)
     require_count(m=m)
-    rows = spark.read.parquet(path)
-    types = {field.name: field.dataType for field in rows.schema}
-    if not isinstance(types.get(key), IntegralType):
-        raise ValueError(f"{path} has no integer column {key!r}")
-    if not isinstance(types.get(column), ArrayType) or not isinstance(types[column].elementType, NumericType):
-        raise ValueError(f"{path} has no column {column!r} of arrays of numbers")
     with scratch_scope():
-        verdicts = vector_verdicts(rows.select(f"`{key}`", f"`{column}`").toDF("vec_id", "embedding"), d, m)
+        verdicts = vector_verdicts(read_vectors(spark, path, key, column), d, m)
         return write_report(verdicts, f"{output}/verdicts", ["status"])
+
+
+def run_vector_isolation(
+    spark: SparkSession, path: str, m: int, n: int, *, output: str, key: str = "vec_id", column: str = "embedding"
+) -> DataFrame:
+    """Write and return `ranking`: the `n` valid vectors whose `m`-th neighbor is farthest. A rerun replaces it."""
+    with scratch_scope():
+        ranking = most_isolated(valid_vectors(read_vectors(spark, path, key, column)), m, n)
+        return write_report(ranking, f"{output}/ranking")

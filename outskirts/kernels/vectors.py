@@ -59,6 +59,55 @@ def count_closer(probes: np.ndarray, targets: np.ndarray, d: float) -> np.ndarra
     return counts
 
 
+def _measured(probes: np.ndarray, targets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """`(probe, target, distance)` for the `wanted` pairs, by probe, then distance, then target."""
+    probe, target = np.nonzero(wanted)
+    parts = np.array_split(np.arange(len(probe)), len(probe) * targets.shape[1] // _AT_ONCE + 1)
+    measured = np.concatenate([distances(probes[probe[pairs]], targets[target[pairs]]) for pairs in parts])
+    order = np.lexsort((measured, probe))
+    return probe[order], target[order], measured[order]
+
+
+def nearest_distances(probes: np.ndarray, targets: np.ndarray, k: int, reach: np.ndarray | float = np.inf):
+    """For each probe, its `k` smallest `distances` strictly below its `reach`, in order and filled up with infinity."""
+    distinct, copies = np.unique(targets, axis=0, return_counts=True)
+    targets, reach = np.repeat(distinct, copies.clip(max=k), axis=0), np.broadcast_to(reach, len(probes))[:, None]
+    nearest, last = np.full((len(probes), k), np.inf), min(k, len(targets)) - 1
+    for rows, squared, error in squared_bounds(probes, targets):
+        limit = np.minimum(np.partition(squared, last)[:, last, None] + error, np.square(reach[rows]))
+        probe, _, measured = _measured(probes[rows], targets, squared <= limit + error)
+        place = np.arange(len(probe)) - np.searchsorted(probe, probe)
+        nearest[rows][probe[place < k], place[place < k]] = measured[place < k]
+    return np.where(nearest < reach, nearest, np.inf)
+
+
+def nearest_targets(probes: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each probe's nearest target by `distances`, the first of them in a tie, and that distance."""
+    nearest, gap = np.zeros(len(probes), np.int64), np.zeros(len(probes))
+    for rows, squared, error in squared_bounds(probes, targets):
+        probe, target, measured = _measured(probes[rows], targets, squared <= squared.min(axis=1)[:, None] + 2 * error)
+        first = np.searchsorted(probe, np.arange(len(squared)))
+        nearest[rows], gap[rows] = target[first], measured[first]
+    return nearest, gap
+
+
+def spread_out(vectors: np.ndarray, k: int) -> tuple[list[int], list[float]]:
+    """Up to `k` farthest-first picks from the first row on, and each one's distance from those before it.
+
+    Ties go to the earlier row. A product rules out most rows that a new pick does not bring closer.
+    """
+    centred = vectors - vectors[0]
+    norms, gap = np.square(centred).sum(axis=1), np.full(len(vectors), np.inf)
+    picks, gaps = [], []
+    while len(picks) < k and gap[best := int(gap.argmax())] > 0:
+        picks.append(best)
+        gaps.append(float(gap[best]))
+        at_least = (norms + norms[best]) * (1 - _relative_error(vectors)) - 2 * (centred @ centred[best])
+        rows = np.flatnonzero(at_least <= np.square(gap) + np.finfo(float).tiny)
+        gap[rows] = np.minimum(gap[rows], distances(vectors[rows], vectors[best]))
+    return picks, gaps
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest pivot, up to rounding, and its distance from that pivot."""
     nearest = np.concatenate([squared.argmin(axis=1) for _, squared, _ in squared_bounds(vectors, pivots)])
@@ -73,13 +122,15 @@ class Cells(NamedTuple):
     first: np.ndarray
     last: np.ndarray
 
-    def in_reach(self, vectors: np.ndarray, homes: np.ndarray, d: float, steps: range) -> Iterator[tuple]:
+    def in_reach(self, vectors: np.ndarray, homes: np.ndarray, reaches: np.ndarray, steps: range) -> Iterator[tuple]:
         """Yield `(rows, stops)`: for some vectors, the cells that may hold a neighbor so many blocks from their home.
 
-        The triangle inequality rules a cell out if its ball is `d` away, or if its pivot is `2 * d` farther
-        than the nearest. A stop is `(cell, low, high)`, the range of a neighbor's distance from the pivot.
+        A vector's neighbors lie within its own one of the `reaches`, d. The triangle inequality rules a cell
+        out if its ball is d away, or if its pivot is 2d farther than the nearest. A stop is
+        `(cell, low, high)`, the range of a neighbor's distance from the pivot.
         """
         for rows, squared, error in squared_bounds(vectors, self.pivots):
+            d = reaches[rows, None]
             # A neighbor's own choice of pivot was rounded too, by an error that grows with its distance from here.
             reach = d + 6 * np.sqrt(error + _relative_error(vectors) * d * d)
             gaps = np.sqrt(squared.clip(0))

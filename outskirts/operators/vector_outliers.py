@@ -1,49 +1,24 @@
-"""Exact distance-based outliers among vectors of any length, where a grid would have too many cells.
+"""Exact distance-based outliers among vectors of any length.
 
-Every vector joins the cell of its nearest pivot, and each cell is cut into rings of bounded size, the
-blocks. Most vectors find their `m` neighbors in their own block. The others visit further blocks, in
-rounds of growing width, and drop out once they have enough (Bay and Schwabacher, 2003). The triangle
-inequality spares them the cells and rings that are too far away.
+Most vectors find their `m` neighbors in their own block of a `VectorIndex`. The others visit further
+blocks, and drop out once they have enough (Bay and Schwabacher, 2003).
 
 An inlier thus costs a few blocks however large the table is. An outlier has to meet every block that
 cannot be ruled out, and in data without any structure that is all of its length.
 """
 
-import math
-from collections.abc import Iterator
-from itertools import groupby
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from outskirts.arguments import require_count, require_distance
-from outskirts.functions.draws import DEFAULT_SEED, draw
+from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.functions.geometry import is_valid_vector
-from outskirts.functions.sql import aggregate, extend, stack
-from outskirts.kernels.batches import arrays, chunks, runs, streamed_groups, with_arrays
-from outskirts.kernels.vectors import Cells, count_closer, matrix, nearest_pivots
-from outskirts.operators.joins import add_salt, lookup, measure, pin, prefilter, store
-from outskirts.operators.ranking import with_block_offsets, with_position
+from outskirts.functions.sql import aggregate, extend
+from outskirts.kernels.vectors import count_closer
+from outskirts.operators.joins import lookup, store
+from outskirts.operators.vector_index import VectorIndex
 from outskirts.sources.scratch import materialize
 
-# A block holds at most so many vectors, and so many elements unless it is a single vector.
-BLOCK_ROWS = 4_096
-BLOCK_ELEMENTS = 1 << 20
-# A cell of more blocks than this is cut in several tasks.
-SHARD_BLOCKS = 16
-# The pivots go to every task, and are bounded in the same two ways.
-MAX_PIVOTS = 1 << 14
-PIVOT_ELEMENTS = 1 << 22
-# The visitors that one task should take. A block with more is repeated in several tasks.
-TASK_VISITORS = 100_000
-
-_WIDENING = 4
-# A block's number holds its ring in so many low bits, and its shard above them.
-_RING_BITS = 16
-_VECTOR = "vec_id long, vector array<double>"
-_STOPS = "stops array<struct<cell: long, low: double, high: double>>"
-
 
 def vector_verdicts(rows: DataFrame, d: float, m: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """`(vec_id, status, neighbors)` for every row of `(vec_id, embedding)`, whose ids must be unique.
@@ -67,140 +42,17 @@ def vector_outliers(vectors: DataFrame, d: float, m: int, seed: int = DEFAULT_SE
     """
     require_distance(d=d)
     require_count(m=m)
-    blocks = _Blocks(vectors, _draw_pivots(vectors, seed), float(d))
-    suspects, steps = blocks.at_home(m), range(1, 2)
-    while steps.start < blocks.rings.count and not suspects.isEmpty():
-        met = lookup(suspects, store(blocks.visit(suspects, steps)), ["vec_id"], "left")
-        counted = extend(met, neighbors="neighbors + nvl(found, 0)").drop("found")
-        suspects, steps = materialize(counted.where(f"neighbors < {m}")), range(steps.stop, steps.stop * _WIDENING)
-    return suspects.select("vec_id", "neighbors")
-
-
-def _block_rows(length: int) -> int:
-    return max(min(BLOCK_ROWS, BLOCK_ELEMENTS // length), 1)
-
-
-def _draw_pivots(vectors: DataFrame, seed: int) -> dict[int, np.ndarray]:
-    """About one vector per block, by length. A length that is not drawn has the origin as its only pivot."""
-    ((rows, usual),) = vectors.selectExpr("count(*)", "ceil(nvl(avg(size(vector)), 1))").collect()
-    wanted = min(math.ceil(rows / _block_rows(usual)), MAX_PIVOTS, PIVOT_ELEMENTS // (2 * usual))
-    drawn = vectors.where(f"size(vector) <= {2 * usual} AND {draw('pivots', seed, 'vec_id')} * {rows} < {wanted}")
-    distinct = {tuple(row.vector) for row in drawn.orderBy("vec_id").take(wanted)}
-    return {length: np.array(list(group)) for length, group in groupby(sorted(sorted(distinct), key=len), len)}
-
-
-class _Blocks:
-    """Vectors stored block by block, each with the neighbors that it has there.
-
-    `rings` lists each `block` with its `length` and `cell`, the `inner` and `outer` distance of its
-    vectors from the pivot, and its `position` among all blocks in that order.
-    """
-
-    def __init__(self, vectors: DataFrame, pivots: dict[int, np.ndarray], d: float):
-        self._d = d
-        self._members = materialize(_cut_into_blocks(materialize(_assign(vectors, pivots)), d))
-        rings = aggregate(self._members, ["block", "length", "cell"], "min(gap) AS inner", "max(gap) AS outer")
-        self.rings = store(with_position(materialize(rings), [], "block"))
-        self._cells = self._describe_cells(pivots)
-
-    def _describe_cells(self, pivots: dict[int, np.ndarray]) -> dict[int, Cells]:
-        cells = {length: Cells(drawn, *np.zeros((3, len(drawn)))) for length, drawn in pivots.items()}
-        listed = self.rings.rows.where(self.rings.rows.length.isin(*pivots))
-        extents = aggregate(listed, ["length", "cell"], "max(outer)", "min(position)", "max(position)")
-        for length, cell, *extent in extents.collect():
-            cells[length].radii[cell], cells[length].first[cell], cells[length].last[cell] = extent
-        return cells
-
-    def at_home(self, m: int) -> DataFrame:
-        """`(vec_id, vector, length, home, neighbors)` for the vectors with fewer than `m` neighbors in their block."""
-        homes = measure(self.rings.rows.selectExpr("block", "position AS home"))
-        short = lookup(self._members.where(f"neighbors < {m}"), homes, ["block"])
-        return materialize(short.select("vec_id", "vector", "length", "home", "neighbors"))
-
-    def visits(self, suspects: DataFrame, steps: range) -> DataFrame:
-        """`(block, vec_id, vector)` for the blocks so many positions from a suspect's home that may hold a neighbor."""
-        cells, d = self._cells, self._d
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for length, batch in runs(batches, "length"):
-                known = cells.get(length) or Cells(np.zeros((1, length)), *np.array([[np.inf], [0], [np.inf]]))
-                for rows, stops in known.in_reach(matrix(batch["vector"]), *arrays(batch, "home"), d, steps):
-                    yield batch[rows].append_column("stops", stops)
-
-        ordered = suspects.select("vec_id", "vector", "length", "home").sortWithinPartitions("length")
-        stops = ordered.mapInArrow(route, f"{_VECTOR}, length long, home long, {_STOPS}")
-        due = f"abs(position - home) BETWEEN {steps[0]} AND {steps[-1]} AND inner <= high AND outer >= low"
-        stops = stops.selectExpr("* EXCEPT (stops)", "inline(stops)")
-        visits = lookup(stops, self.rings, ["length", "cell"], spread="vec_id", condition=due)
-        return visits.select("block", "vec_id", "vector")
-
-    def visit(self, suspects: DataFrame, steps: range) -> DataFrame:
-        """`(vec_id, found)`: the neighbors that the `visits` find. A task holds one block and streams its visitors."""
-        d = self._d
-
-        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = residents = None
-            for (block, _, visiting), pieces in streamed_groups(batches, "block", "_salt", "visiting"):
-                if not visiting:
-                    held, residents = block, np.concatenate([matrix(piece["vector"]) for piece in pieces])
-                elif block == held:
-                    for piece in pieces:
-                        found = count_closer(matrix(piece["vector"]), residents, d)
-                        yield pa.record_batch({"vec_id": piece["vec_id"], "found": found}).filter(found > 0)
-
-        # Visits are routed twice rather than stored. Rounding may change only some that would find nothing.
-        visits = self.visits(suspects, steps)
-        loads = store(aggregate(visits, ["block"], f"count(*) / {TASK_VISITORS} AS load"))
-        hosts = prefilter(self._members.select(*visits.columns), loads, ["block"])
-        shards = loads.rows.selectExpr("block", "ceil(load) AS _shards")
-        visits, hosts = add_salt(visits, hosts, ["block"], shards, spread="vec_id")
-        cores = suspects.sparkSession.sparkContext.defaultParallelism
-        tasks = loads.rows.selectExpr(f"ceil(sum(load + {BLOCK_ROWS / TASK_VISITORS}))").first()[0] or 1
-        dealt = stack(extend(hosts, visiting=0), extend(visits, visiting=1))
-        dealt = dealt.repartition(max(tasks, min(cores, loads.count)), "block", "_salt")
-        found = dealt.sortWithinPartitions("block", "_salt", "visiting").mapInArrow(meet, "vec_id long, found long")
-        return aggregate(found, ["vec_id"], "sum(found) AS found")
-
-
-def _assign(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
-    """Add each vector's `length`, the `cell` of its nearest pivot, and the `gap` to that pivot."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for length, batch in runs(batches, "length"):
-            cell, gap = nearest_pivots(matrix(batch["vector"]), pivots.get(length, np.zeros((1, length))))
-            yield from with_arrays(batch, cell=cell, gap=gap).to_batches()
-
-    measured = vectors.selectExpr("vec_id", "vector", "bigint(size(vector)) AS length").sortWithinPartitions("length")
-    return measured.mapInArrow(assign, f"{_VECTOR}, length long, cell long, gap double")
-
-
-def _with_shards(assigned: DataFrame) -> DataFrame:
-    """Add each vector's `shard`, and the number of vectors `expected` there. Shards follow the order of the cells.
-
-    A cell is one shard unless it is large. Then its ids are dealt out, which splits even a crowd of equal vectors.
-    """
-    block_rows = f"greatest(least({BLOCK_ROWS}, {BLOCK_ELEMENTS} DIV max(length)), 1)"
-    keyed = extend(assigned, _block=f"length * {MAX_PIVOTS} + cell")
-    sizes = aggregate(keyed, ["_block"], "count(*) AS size", f"ceil(count(*) / {block_rows} / {SHARD_BLOCKS}) AS _rows")
-    shard = "_before + pmod(xxhash64(vec_id), _rows) AS shard"
-    placed = lookup(keyed, with_block_offsets(pin(sizes), []), ["_block"], spread="vec_id")
-    return placed.selectExpr(*assigned.columns, shard, "ceil(size / _rows) AS expected")
-
-
-def _cut_into_blocks(assigned: DataFrame, d: float) -> DataFrame:
-    """Add each vector's `block`, and its `neighbors` there.
-
-    A shard is cut into rings of equal size, so the blocks depend on the vectors alone and not on the partitions.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (shard, length, expected), pieces in streamed_groups(batches, "shard", "length", "expected"):
-            rings = math.ceil(expected / _block_rows(length))
-            for number, block in enumerate(chunks(pieces, math.ceil(expected / rings)), shard << _RING_BITS):
-                values = matrix(block["vector"])
-                found = dict(block=np.full(len(values), number), neighbors=count_closer(values, values, d) - 1)
-                yield from with_arrays(block.drop_columns(["shard", "expected"]), **found).to_batches()
 
-    schema = f"{_VECTOR}, length long, cell long, gap double, block long, neighbors long"
-    shards = _with_shards(assigned).repartition("shard")
-    return shards.sortWithinPartitions("shard", "gap", "vec_id").mapInArrow(cut, schema)
+    def count(visitors: np.ndarray, residents: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = count_closer(visitors, residents, d)
+        return np.flatnonzero(counts), counts[counts > 0]
+
+    index = VectorIndex(vectors, lambda block: count_closer(block, block, d) - 1, "long", seed)
+    suspects = index.suspects(f"found < {m}")
+    for steps in index.rounds():
+        if suspects.isEmpty():
+            break
+        answers = index.visit(extend(suspects, reach=float(d)), steps, count, "long")
+        met = lookup(suspects, store(aggregate(answers, ["vec_id"], "sum(value) AS added")), ["vec_id"], "left")
+        suspects = materialize(extend(met, found="found + nvl(added, 0)").drop("added").where(f"found < {m}"))
+    return suspects.selectExpr("vec_id", "found AS neighbors")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.functions.sql import extend
 from outskirts.jobs.clusterings import run_assignments, run_cleaned_clustering
+from outskirts.jobs.vector_clusters import run_vector_clusters
 from outskirts.operators import cluster_quality, cover, kcenter, robust_centers, sites
 from outskirts.operators.grid_coreset import choose_many_centers
 from outskirts.operators.radius_outliers import suspects_at_radius, totals_at_own_radius
@@ -130,3 +131,9 @@ def radius_outliers_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def radius_outlier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clustering and grid outliers for every stored argument list that gives no distance."""
     return sweep_radii(read_located(spark, data_dir), read_table(spark, data_dir, "point_runs"))
+
+
+def vector_kcenter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cover the feature vectors with centers, store each vector's center, and describe the clusters."""
+    output = new_folder(spark, "vector-clusters")
+    return run_vector_clusters(spark, f"{data_dir}/embeddings.parquet", CENTERS, output=output)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.functions.geometry import is_located
 from outskirts.functions.sql import extend
 from outskirts.jobs.anomaly_model import train_and_score
-from outskirts.jobs.vector_outliers import run_vector_outliers
+from outskirts.jobs.vector_outliers import run_vector_isolation, run_vector_outliers
 from outskirts.operators import outliers
 from outskirts.operators.learning import fit_parameters
 from outskirts.operators.peeling import peel_outliers
@@ -59,6 +59,12 @@ def vector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_vector_outliers(spark, f"{data_dir}/embeddings.parquet", d=1.17, m=MIN_NEIGHBORS, output=output)
 
 
+def vector_isolation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most isolated feature vectors, by the exact distance to their fifth nearest neighbor."""
+    output = new_folder(spark, "vector-isolation")
+    return run_vector_isolation(spark, f"{data_dir}/embeddings.parquet", m=MIN_NEIGHBORS, n=100, output=output)
+
+
 def outlier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact against grid outliers for every stored argument list that gives a distance."""
     return sweep_distances(read_located(spark, data_dir), read_table(spark, data_dir, "point_runs"))

@@ -75,13 +75,23 @@ scores AS (
     FROM flags GROUP BY d, m)
 SELECT *, row_number() OVER (ORDER BY train_f1 DESC, d, m) = 1 AS chosen FROM scores"""
 
-VECTOR_OUTLIERS = """
-WITH valid AS (
+_VALID_VECTORS = """valid AS (
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE len(embedding) > 0 AND len(list_filter(embedding, lambda e: abs(e::DOUBLE) <= 1e9)) = len(embedding)),
+    WHERE len(embedding) > 0 AND len(list_filter(embedding, lambda e: abs(e::DOUBLE) <= 1e9)) = len(embedding))"""
+
+VECTOR_OUTLIERS = f"""
+WITH {_VALID_VECTORS},
 counted AS (
     SELECT a.vec_id, count(*) FILTER (list_distance(a.vector, b.vector) < 1.17::DOUBLE) - 1 AS found
     FROM valid a JOIN valid b ON len(a.vector) = len(b.vector) GROUP BY a.vec_id)
 SELECT vec_id, CASE WHEN found < 5 THEN 'outlier' WHEN found >= 5 THEN 'inlier' ELSE 'invalid' END AS status,
        if(found < 5, found, NULL) AS neighbors
 FROM embeddings LEFT JOIN counted USING (vec_id)"""
+
+VECTOR_ISOLATION_RANKING = f"""
+WITH {_VALID_VECTORS},
+scored AS (
+    SELECT a.vec_id, min(list_distance(a.vector, b.vector), 6)[6] AS distance
+    FROM valid a JOIN valid b ON len(a.vector) = len(b.vector) GROUP BY a.vec_id)
+SELECT row_number() OVER (ORDER BY distance DESC, vec_id)::INT AS place, vec_id, distance
+FROM scored WHERE distance IS NOT NULL QUALIFY place <= 100"""

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
+from outskirts.operators import vector_index
 from tests.odd_tables import odd_tables
 from tests.support import SMALL_LIMITS, QueryRunner, write_tables
 
@@ -69,3 +70,17 @@ def small_limits(monkeypatch):
     """Shrink every size limit, so that a few hundred rows take the paths meant for billions."""
     for name, value in SMALL_LIMITS.items():
         monkeypatch.setattr(f"outskirts.{name}", value)
+
+
+@pytest.fixture
+def visits(monkeypatch):
+    """Cut blocks of 50 vectors, and list how many visits each round makes."""
+    counts, planned = [], vector_index.VectorIndex.visits
+
+    def counted(*arguments):
+        counts.append((found := planned(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(vector_index, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(vector_index.VectorIndex, "visits", counted)
+    return counts

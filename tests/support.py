@@ -37,9 +37,9 @@ SMALL_LIMITS = {
     "operators.sweeps.PAGE_SIZE": 2,
     "operators.traversal.BROADCAST_PICKS": 60,
     "operators.traversal.CHUNK_ROWS": 100,
-    "operators.vector_outliers.BLOCK_ROWS": 40,
-    "operators.vector_outliers.SHARD_BLOCKS": 2,
-    "operators.vector_outliers.TASK_VISITORS": 30,
+    "operators.vector_index.BLOCK_ROWS": 40,
+    "operators.vector_index.SHARD_BLOCKS": 2,
+    "operators.vector_index.TASK_VISITORS": 30,
     "operators.zones.LISTED_ZONES": 1,
     "sources.tables.MAX_PARTS": 1,
     "streaming.state.FOLD_ROWS": 25,
@@ -133,6 +133,16 @@ def point_frame(spark: SparkSession, places: Iterable) -> DataFrame:
     return constant_table(spark, "point_id long, x double, y double", rows)
 
 
+def vector_frame(spark: SparkSession, vectors: Iterable) -> DataFrame:
+    """Vectors whose ids are their positions."""
+    return constant_table(spark, "vec_id long, vector array<double>", enumerate(vectors))
+
+
+def vector_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The distance from every row of `a` to every row of `b`, with the squares summed in their order."""
+    return np.sqrt(sum((a[:, None, axis] - b[:, axis]) ** 2 for axis in range(a.shape[1])))
+
+
 def arrival_frame(spark: SparkSession, items: Iterable[int], port: int = 1) -> DataFrame:
     """One stream whose `seq` values are the positions in `items`."""
     rows = [(seq, port, item) for seq, item in enumerate(items)]

@@ -24,6 +24,7 @@ pytestmark = pytest.mark.usefixtures("small_limits")
     [
         outliers.outlier_sweep,
         outliers.vector_outliers,
+        outliers.vector_isolation_ranking,
         grid.hierarchical_heavy_cells,
         neighbors.distance_pairs,
         neighbors.neighbor_counts,

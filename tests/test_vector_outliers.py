@@ -6,14 +6,10 @@ import pytest
 
 from outskirts.cli import main
 from outskirts.kernels.vectors import count_closer
-from outskirts.operators import vector_outliers as operator
+from outskirts.operators import vector_index
 from outskirts.operators.vector_outliers import vector_outliers
 from outskirts.plans.outliers_sql import VECTOR_OUTLIERS
-from tests.support import duckdb_rows, tuples
-
-
-def vector_frame(spark, vectors):
-    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "vector": list(vectors)}))
+from tests.support import duckdb_rows, tuples, vector_frame
 
 
 def plain_counts(probes, targets, d):
@@ -25,20 +21,6 @@ def plain_outliers(vectors, d, m):
     return [(vec_id, found - 1) for vec_id, found in enumerate(plain_counts(vectors, vectors, d)) if found <= m]
 
 
-@pytest.fixture
-def visits(monkeypatch):
-    """Cut blocks of 50 vectors, and list how many visits each round makes."""
-    counts, planned = [], operator._Blocks.visits
-
-    def counted(*arguments):
-        counts.append((found := planned(*arguments)).count())
-        return found
-
-    monkeypatch.setattr(operator, "BLOCK_ROWS", 50)
-    monkeypatch.setattr(operator._Blocks, "visits", counted)
-    return counts
-
-
 @pytest.mark.parametrize("offset", [0, 1e4, 1e9])
 def test_distances_of_exactly_d_and_a_bit_less_are_told_apart_anywhere(offset):
     draw = np.random.default_rng(0)
@@ -74,7 +56,7 @@ def test_ties_and_a_crowd_of_equal_vectors_do_not_depend_on_the_pivots(spark, se
 
 
 def test_visits_do_not_grow_with_the_number_of_partitions(spark, visits, monkeypatch):
-    monkeypatch.setattr(operator, "SHARD_BLOCKS", 2)
+    monkeypatch.setattr(vector_index, "SHARD_BLOCKS", 2)
     vectors, made = np.vstack([np.random.default_rng(4).normal(size=(400, 8)), np.zeros((200, 8))]), []
     for partitions in (2, 37):
         session = spark.newSession()
