@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import distance
@@ -45,15 +45,30 @@ def select_sites(points: DataFrame, sites: DataFrame, k: int, radius: float) ->
     counts the points that no pick so far covers, those beyond every site included.
     """
     require_count(k=k)
-    regions = materialize(coverage_regions(points, sites, radius))
-    total = regions.selectExpr("nvl(sum(weight), 0)").first()[0]
-    gains = dict(islice(_greedy_picks(regions), k))
+    return pick_greedily(materialize(coverage_regions(points, sites, radius)), k)
+
+
+def pick_greedily(regions: DataFrame, k: int) -> DataFrame:
+    """The rows of `select_sites`, from stored `coverage_regions`."""
+    total, gains = total_weight(regions), dict(islice(_greedy_picks(regions), k))
     uncovered = (total - covered for covered in accumulate(gains.values()))
     rows = zip(range(1, k + 1), gains, gains.values(), uncovered)
-    return constant_table(points.sparkSession, "pick int, site_id long, gained long, uncovered long", rows)
+    return constant_table(regions.sparkSession, "pick int, site_id long, gained long, uncovered long", rows)
+
+
+def total_weight(regions: DataFrame) -> int:
+    """The number of points in some regions."""
+    return regions.selectExpr("nvl(sum(weight), 0)").first()[0]
+
+
+def leading_sites(regions: DataFrame, count: int) -> list[Row]:
+    """`(site_id, gain)` for so many of the sites that cover the most of these regions, best first."""
+    offers = aggregate(regions.selectExpr("explode(sites) AS site_id", "weight"), ["site_id"], "sum(weight) AS gain")
+    return offers.orderBy(offers.gain.desc(), "site_id").take(count)
 
 
-def _listed(site_ids: list[int]) -> str:
+def listed(site_ids: list[int]) -> str:
+    """SQL for an array of site ids."""
     return f"CAST(array({', '.join(map(literal, site_ids))}) AS array<bigint>)"
 
 
@@ -65,13 +80,12 @@ def _greedy_picks(regions: DataFrame) -> Iterator[tuple[int, int]]:
     """
     chosen: list[int] = []
     while True:
-        left = regions.where(f"NOT arrays_overlap(sites, {_listed(chosen)})")
-        offers = aggregate(left.selectExpr("explode(sites) AS site_id", "weight"), ["site_id"], "sum(weight) AS gain")
-        leading = offers.orderBy(offers.gain.desc(), "site_id").take(SHORTLIST + 1)
+        left = regions.where(f"NOT arrays_overlap(sites, {listed(chosen)})")
+        leading = leading_sites(left, SHORTLIST + 1)
         if not leading:
             return
         shortlist, outsiders = [row.site_id for row in leading[:SHORTLIST]], leading[SHORTLIST:]
-        faces = aggregate(left, [f"array_intersect(sites, {_listed(shortlist)})"], "sum(weight)").collect()
+        faces = aggregate(left, [f"array_intersect(sites, {listed(shortlist)})"], "sum(weight)").collect()
         for site_id, gain in _greedy_over(faces):
             if any((-rival.gain, rival.site_id) < (-gain, site_id) for rival in outsiders):
                 break

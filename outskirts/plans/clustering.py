@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.functions.sql import extend
 from outskirts.jobs.clusterings import run_assignments, run_cleaned_clustering
+from outskirts.jobs.site_plan import run_site_plan
 from outskirts.jobs.vector_clusters import run_vector_clusters
 from outskirts.operators import cluster_quality, cover, kcenter, robust_centers, sites
 from outskirts.operators.grid_coreset import choose_many_centers
 from outskirts.operators.radius_outliers import suspects_at_radius, totals_at_own_radius
-from outskirts.operators.site_selection import select_sites
+from outskirts.operators.site_selection import coverage_regions, pick_greedily, select_sites
+from outskirts.operators.site_swaps import swap_sites
 from outskirts.operators.sweeps import sweep_radii
 from outskirts.operators.traversal import pick_rows, traverse
 from outskirts.plans.settings import BUCKETS, CENTERS, DISTANCE, MIN_NEIGHBORS
 from outskirts.sources.catalog import read_located, read_table
-from outskirts.sources.scratch import new_folder
+from outskirts.sources.scratch import materialize, new_folder
 
 
 def _clustered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, kcenter.Centers]:
@@ -116,6 +118,19 @@ def site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_sites(read_located(spark, data_dir), read_located(spark, data_dir, "sites"), k=20, radius=25.0)
 
 
+def site_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The swaps that improve on `site_selection`, and a number of points that no choice of as many sites exceeds."""
+    points, candidates = read_located(spark, data_dir), read_located(spark, data_dir, "sites")
+    regions = materialize(coverage_regions(points, candidates, radius=25.0))
+    return swap_sites(regions, [pick.site_id for pick in pick_greedily(regions, k=20).collect()])
+
+
+def site_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the sites that `site_swaps` ends with, store every point with the nearest, and report each site's load."""
+    points, candidates = read_table(spark, data_dir, "points"), read_table(spark, data_dir, "sites")
+    return run_site_plan(points, candidates, k=20, radius=25.0, output=new_folder(spark, "site-plan"))
+
+
 def radius_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that the grid suspects at the clustering radius, each with its exact verdict."""
     points, centers = _clustered(spark, data_dir)

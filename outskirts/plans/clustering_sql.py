@@ -105,6 +105,44 @@ picks(pick, chosen, site_id, gained) AS (
 SELECT pick, site_id, gained, ((SELECT count(*) FROM p) - sum(gained) OVER (ORDER BY pick))::BIGINT AS uncovered
 FROM picks WHERE pick > 0"""
 
+# Every swap is tried, and the points that it would leave covered are counted anew.
+SITE_SWAPS = f"""
+WITH RECURSIVE {POINTS},
+places AS (SELECT min(site_id) AS site_id, x, y FROM sites WHERE {LOCATED} GROUP BY x, y),
+regions AS MATERIALIZED (
+    SELECT near, count(*) AS weight
+    FROM (SELECT list(site_id ORDER BY site_id) AS near FROM p a, places b WHERE sqrt({SQUARED}) < 25 GROUP BY point_id)
+    GROUP BY near),
+greedy AS MATERIALIZED ({SITE_SELECTION}),
+steps(swap, closed_id, opened_id, site_ids, covered) AS (
+    SELECT 0, NULL::BIGINT, NULL::BIGINT, list(site_id ORDER BY site_id), sum(gained)::BIGINT
+    FROM greedy HAVING count(*) > 0
+    UNION ALL
+    SELECT swap + 1, leaving, entering, tried, sum(weight)::BIGINT
+    FROM (SELECT *, list_sort(list_append(list_filter(site_ids, lambda id: id != leaving), entering)) AS tried
+          FROM (SELECT *, unnest(site_ids) AS leaving FROM steps), (SELECT site_id AS entering FROM places)), regions
+    WHERE list_has_any(near, tried) GROUP BY swap, covered, leaving, entering, tried HAVING sum(weight) > covered
+    QUALIFY row_number() OVER (ORDER BY sum(weight) DESC, entering, leaving) = 1),
+held AS (
+    SELECT near, weight, holders, len(list_intersect(near, site_ids)) >= holders AS granted, len(site_ids) AS k
+    FROM regions, (FROM steps ORDER BY swap DESC LIMIT 1), range(3) levels(holders)),
+terms AS (
+    SELECT holders, weight FROM held WHERE granted
+    UNION ALL
+    SELECT holders, sum(weight) FROM (SELECT *, unnest(near) AS site_id FROM held WHERE NOT granted)
+    GROUP BY holders, site_id, k QUALIFY row_number() OVER (PARTITION BY holders ORDER BY sum(weight) DESC) <= k)
+SELECT *, (SELECT sum(weight) AS bound FROM terms GROUP BY holders ORDER BY bound LIMIT 1)::BIGINT AS upper_bound
+FROM steps"""
+
+SITE_PLAN = f"""
+WITH {POINTS},
+opened AS MATERIALIZED (FROM sites WHERE site_id IN (SELECT unnest(arg_max(site_ids, swap)) FROM ({SITE_SWAPS}))),
+served AS (
+    SELECT site_id, sqrt({SQUARED}) AS distance FROM p a LEFT JOIN opened b ON true
+    QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY {SQUARED}, site_id) = 1)
+SELECT site_id, count(*) FILTER (distance < 25) AS covered, count(*) - covered AS uncovered, max(distance) AS reach
+FROM served GROUP BY site_id"""
+
 RADIUS_OUTLIERS = f"""{_CLUSTERED},
 scaled AS (SELECT * FROM p, (SELECT sqrt(max(squared)) AS radius FROM assigned) WHERE radius > 0),
 {grid("radius", 10, "scaled")}
