@@ -18,6 +18,9 @@ from outskirts.operators.joins import lookup, measure, pin, store
 from outskirts.operators.ranking import in_blocks, with_block_offsets
 from outskirts.sources.scratch import materialize
 
+# The ends of an item's spells are paired within so many lengths, so one that hovers at the threshold fills no task.
+SPELL_BLOCK = 1 << 18
+
 _IN_EPOCH = "_block BETWEEN first_block AND last_block"
 
 
@@ -28,8 +31,13 @@ def item_settling(arrivals: DataFrame, by: Sequence[str], phi: float) -> DataFra
     in doubles. `first_at` is the smallest such t, `lengths` their number, and `is_frequent` tells
     whether `n` is one. From `settled_at` on, the item is frequent at every length or at none.
     """
+    return settle(frequent_stretches(arrivals, by, phi), by)
+
+
+def settle(stretches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of `item_settling`, from `frequent_stretches`."""
     return aggregate(
-        frequent_stretches(arrivals, by, phi),
+        stretches,
         [*by, "item", "n"],
         "min(first_at) AS first_at",
         "sum(last_at - first_at + 1) AS lengths",
@@ -48,6 +56,42 @@ def stream_settling(settling: DataFrame, by: Sequence[str]) -> DataFrame:
     return aggregate(settling, [*by, "n"], "max(settled_at) AS settled_at", *counts)
 
 
+def frequent_spells(stretches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`(item, n, first_at, last_at)`: the longest runs of lengths at which an item is frequent.
+
+    A stop after t arrivals reports exactly the items with a spell around t, so this one table answers
+    for every stop. Of the given `frequent_stretches`, those that touch cancel each other's ends. The ends
+    that are left pair up block by block, and at most two of each block look for their partner beyond it.
+    """
+    item = [*by, "item", "n"]
+    steps = stretches.selectExpr(*item, "stack(2, first_at, 1, last_at + 1, -1) AS (at, step)")
+    ends = aggregate(steps, [*item, "at"], "sum(step) AS step").where("step != 0")
+    in_block = over([*item, f"at DIV {SPELL_BLOCK}"], "at")
+    ends = materialize(extend(ends, partner=f"if(step > 0, lead(at) {in_block}, lag(at) {in_block})"))
+    crossing = extend(ends.where("partner IS NULL"), partner=f"lead(at) {over(item, 'at')}")
+    starts = stack(ends.where("partner IS NOT NULL"), crossing).where("step > 0")
+    return starts.selectExpr(*item, "at AS first_at", "partner - 1 AS last_at")
+
+
+def stop_errors(stretches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`(n, stop, reported, spurious, missed)` for a stop after 1, 2, 4, ... arrivals, up to each stream's `n`.
+
+    Of the items `reported` there, the `spurious` ones are not frequent in the whole stream; the `missed`
+    ones are, but go unreported. Takes `frequent_stretches` or `frequent_spells`.
+    """
+    # The powers of two inside a stretch, one bit for each.
+    stops = "shiftleft(1L, length(bin(last_at))) - if(first_at = 1, 1L, shiftleft(1L, length(bin(first_at - 1))))"
+    items = aggregate(stretches, [*by, "n", "item"], f"bit_or({stops}) AS stops", "max(last_at) = n AS is_frequent")
+    tried = items.selectExpr("*", "explode(sequence(0, length(bin(n)) - 1)) AS power")
+    return aggregate(
+        extend(tried, stop="shiftleft(1L, power)", is_reported="bit_get(stops, power) = 1"),
+        [*by, "n", "stop"],
+        "count_if(is_reported) AS reported",
+        "count_if(is_reported AND NOT is_frequent) AS spurious",
+        "count_if(is_frequent AND NOT is_reported) AS missed",
+    )
+
+
 def frequent_stretches(arrivals: DataFrame, by: Sequence[str], phi: float) -> DataFrame:
     """`(item, n, first_at, last_at, enters)`: disjoint runs of lengths that hold all at which an item is frequent.
 

@@ -68,6 +68,18 @@ def settled_stream_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return settling.stream_settling(frequent_item_settling(spark, data_dir), STREAM)
 
 
+def frequent_item_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of lengths at which an item is frequent, which tells what a stop at any length would report."""
+    stretches = settling.frequent_stretches(read_arrivals(spark, data_dir), STREAM, ACCURACY.phi)
+    return settling.frequent_spells(stretches, STREAM)
+
+
+def early_stop_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items a stop after 1, 2, 4, ... arrivals gets wrong, to choose a length where a few errors will do."""
+    stretches = settling.frequent_stretches(read_arrivals(spark, data_dir), STREAM, ACCURACY.phi)
+    return settling.stop_errors(stretches, STREAM)
+
+
 def reservoir_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of a thousand arrivals from each stream."""
     return _reservoir(spark, data_dir, phi=0.001).drop("priority")

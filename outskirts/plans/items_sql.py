@@ -42,7 +42,7 @@ SELECT port, day, item, if(freq >= 0.05::DOUBLE * n, 'entered', 'left') AS trend
 FROM compared WHERE (freq >= 0.05::DOUBLE * n) != (previous_freq >= 0.05::DOUBLE * previous_n)"""
 
 # Every length from an arrival up to the item's next one is tried, as far as the count could last.
-FREQUENT_ITEM_SETTLING = """
+_FREQUENT_LENGTHS = """
 WITH placed AS (
     SELECT port, item, row_number() OVER (PARTITION BY port ORDER BY seq) AS position,
            count(*) OVER (PARTITION BY port) AS n
@@ -53,7 +53,22 @@ counted AS (
 frequent AS (
     SELECT *, t - 1 IS DISTINCT FROM lag(t) OVER (PARTITION BY port, item ORDER BY t) AS enters
     FROM (SELECT *, unnest(range(position, least(next_position, 20 * freq + 2))) AS t FROM counted)
-    WHERE freq >= 0.05::DOUBLE * t)
+    WHERE freq >= 0.05::DOUBLE * t)"""
+
+FREQUENT_ITEM_SPELLS = f"""{_FREQUENT_LENGTHS}
+SELECT port, item, n, min(t) AS first_at, max(t) AS last_at
+FROM (SELECT *, t - row_number() OVER (PARTITION BY port, item ORDER BY t) AS spell FROM frequent)
+GROUP BY port, item, n, spell"""
+
+EARLY_STOP_ERRORS = f"""{_FREQUENT_LENGTHS},
+judged AS (SELECT port, t AS stop, max(t) OVER (PARTITION BY port, item) = n AS lasts FROM frequent),
+streams AS (SELECT port, n, count(*) FILTER (t = n) AS wanted FROM frequent GROUP BY port, n),
+stops AS (SELECT port, n, wanted, 1::BIGINT << power AS stop FROM streams, range(62) powers(power) WHERE stop <= n)
+SELECT port, n, stop, count(lasts) AS reported, count(*) FILTER (NOT lasts) AS spurious,
+       wanted - count(*) FILTER (lasts) AS missed
+FROM stops LEFT JOIN judged USING (port, stop) GROUP BY port, n, stop, wanted"""
+
+FREQUENT_ITEM_SETTLING = f"""{_FREQUENT_LENGTHS}
 SELECT port, item, n, min(t) AS first_at, count(*) AS lengths, max(t) = n AS is_frequent,
        if(max(t) = n, max(t) FILTER (enters), max(t) + 1) AS settled_at
 FROM frequent GROUP BY port, item, n"""

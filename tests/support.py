@@ -32,6 +32,7 @@ SMALL_LIMITS = {
     "operators.point_index.BLOCK_ROWS": 16,
     "operators.point_index.MIN_BLOCK_ROWS": 16,
     "operators.point_index.TASK_ROWS": 60,
+    "operators.settling.SPELL_BLOCK": 8,
     "operators.site_selection.SHORTLIST": 1,
     "operators.spanning_forest.TASK_EDGES": 60,
     "operators.sweeps.PAGE_SIZE": 2,

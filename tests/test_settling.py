@@ -2,11 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 
 from outskirts.functions.sql import constant_table
+from outskirts.jobs.settling_report import run_settling_report
 from outskirts.operators.settling import item_settling
+from outskirts.sources.reports import read_report
 from outskirts.sources.scratch import materialize
 from tests.support import arrival_frame, tuples, work_done
 
@@ -22,6 +25,27 @@ def every_prefix(port, stream, phi):
         yield port, item, n, min(lengths), len(lengths), n in lengths, max(unsettled, default=0) + 1
 
 
+def frequent_sets(stream, phi):
+    counts = Counter()
+    for t, arrived in enumerate(stream, 1):
+        counts[arrived] += 1
+        yield {item for item, freq in counts.items() if freq >= phi * t}
+
+
+def plain_spells(port, sets):
+    for item in set().union(*sets):
+        for is_frequent, run in groupby(range(1, len(sets) + 1), lambda t: item in sets[t - 1]):
+            if is_frequent:
+                lengths = list(run)
+                yield port, item, len(sets), lengths[0], lengths[-1]
+
+
+def plain_stop_errors(port, sets):
+    for power in range(len(sets).bit_length()):
+        reported = sets[2**power - 1]
+        yield port, len(sets), 2**power, len(reported), len(reported - sets[-1]), len(sets[-1] - reported)
+
+
 def made_up_streams(phi):
     choose = random.Random(0)
     hovering = [int(choose.random() < phi) or -step for step in range(700)]
@@ -41,6 +65,18 @@ def test_items_that_lapse_hover_and_meet_rounded_products(spark, phi, gap):
     assert tuples(found) == sorted(row for port, stream in streams.items() for row in every_prefix(port, stream, phi))
 
 
+@pytest.mark.parametrize(("phi", "block"), [(0.07, 16), (0.57, 1)])
+def test_spells_within_and_across_blocks_and_the_errors_of_early_stops(spark, tmp_path, monkeypatch, phi, block):
+    monkeypatch.setattr("outskirts.operators.settling.SPELL_BLOCK", block)
+    streams = dict(enumerate([*made_up_streams(phi), list(range(64))]))
+    rows = [(at * 2**13, port, item) for port, stream in streams.items() for at, item in enumerate([None, *stream])]
+    run_settling_report(constant_table(spark, "seq long, port long, item long", rows), ["port"], phi, output=tmp_path)
+    history = {port: list(frequent_sets(stream, phi)) for port, stream in streams.items()}
+    for table, plain in (("spells", plain_spells), ("stops", plain_stop_errors)):
+        expected = sorted(row for port, sets in history.items() for row in plain(port, sets))
+        assert tuples(read_report(spark, f"{tmp_path}/{table}")) == expected
+
+
 def test_seven_arrivals_do_not_last_until_100_at_seven_percent(spark):
     found = item_settling(arrival_frame(spark, [1] * 7 + [2] * 93), [], 0.07)
     assert tuples(found) == [(1, 100, 1, 99, False, 100), (2, 100, 8, 93, True, 8)]
