@@ -11,9 +11,10 @@ from outskirts.functions.geometry import is_located
 from outskirts.functions.sql import constant_table
 from outskirts.jobs.emerging_clusters import run_emerging_clusters
 from outskirts.jobs.outlier_reports import run_outlier_report, run_radius_outlier_report
+from outskirts.jobs.settling_report import run_settling_report
+from outskirts.jobs.site_plan import run_site_plan
 from outskirts.jobs.vector_clusters import run_vector_clusters
 from outskirts.jobs.vector_outliers import run_vector_isolation, run_vector_outliers
-from outskirts.operators.settling import item_settling, stream_settling
 from outskirts.operators.site_selection import select_sites
 from outskirts.operators.spanning_tree import linkage_clusters, spanning_tree
 from outskirts.sources.reports import write_report
@@ -72,6 +73,12 @@ def _select_sites(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return write_report(select_sites(points, sites, given.K, given.R), f"{given.output}/picks").orderBy("pick")
 
 
+def _plan_sites(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    points, sites = spark.read.parquet(given.points), spark.read.parquet(given.sites)
+    plan = run_site_plan(points, sites, given.K, given.R, output=given.output)
+    return plan.orderBy(plan.covered.desc(), "site_id")
+
+
 def _spanning_tree(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     points = spark.read.parquet(given.points).where(is_located())
     tree = write_report(spanning_tree(points), f"{given.output}/links")
@@ -81,9 +88,7 @@ def _spanning_tree(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _settling(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    arrivals = spark.read.parquet(given.path).where("item IS NOT NULL")
-    items = write_report(item_settling(arrivals, ["port"], given.phi), f"{given.output}/items")
-    return write_report(stream_settling(items, ["port"]), f"{given.output}/streams").orderBy("port")
+    return run_settling_report(spark.read.parquet(given.path), ["port"], given.phi, output=given.output).orderBy("port")
 
 
 def _frequent_items(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -151,11 +156,14 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("D", type=float, help=_DISTANCE)
     job.add_argument("M", type=int, help="a point that is not noise has at least this many neighbors")
 
-    job = command("select-sites", _select_sites, "choose the sites that cover the most points", reads_lines=False)
-    job.add_argument("points", help=_POINT_TABLE)
-    job.add_argument("sites", help="a Parquet table of site_id, x and y")
-    job.add_argument("K", type=int, help="the most sites to choose")
-    job.add_argument("R", type=float, help="a site covers the points strictly closer than this")
+    for job in (
+        command("select-sites", _select_sites, "choose the sites that cover the most points", reads_lines=False),
+        command("plan-sites", _plan_sites, "improve that choice by swaps, and assign the points", reads_lines=False),
+    ):
+        job.add_argument("points", help=_POINT_TABLE)
+        job.add_argument("sites", help="a Parquet table of site_id, x and y")
+        job.add_argument("K", type=int, help="the most sites to choose")
+        job.add_argument("R", type=float, help="a site covers the points strictly closer than this")
 
     job = command("spanning-tree", _spanning_tree, "connect all locations, and list the widest gaps", reads_lines=False)
     job.add_argument("points", help=_POINT_TABLE)
