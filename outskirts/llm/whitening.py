@@ -3,11 +3,14 @@
 Entries become fixed-point integers. Every dimension and every sum of two dimensions is centred, squared
 and added up, and since var(a + b) = var(a) + var(b) + 2 cov(a, b), differences of these totals give all
 cross-covariances. In integers nothing cancels, and the fit is the same under any partitioning.
+The totals of two tables also add up exactly, so a growing table is fitted without reading it again.
 """
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +62,63 @@ class Whitening:
         return self.variances / (self.total_variance or 1)
 
 
+@dataclass(frozen=True)
+class Moments:
+    """All that a fit needs of `n` vectors, as exact integers: their `sums`, and `n * n` times some variances.
+
+    These `spreads` are an upper triangle: of a dimension on the diagonal, and of two added together beside it.
+    """
+
+    encoding: FixedPoint
+    n: int
+    sums: np.ndarray
+    spreads: np.ndarray
+
+    def __add__(self, other: Self) -> Self:
+        """The moments of both tables together, to the last bit as if they had been measured as one."""
+        if self.encoding != other.encoding:
+            raise ValueError(f"cannot add moments of {self.encoding} and of {other.encoding}")
+        n, sums = self.n + other.n, self.sums + other.sums
+        return type(self)(self.encoding, n, sums, n * (self._squares() + other._squares()) - _paired(sums) ** 2)
+
+    def _squares(self) -> np.ndarray:
+        return (self.spreads + _paired(self.sums) ** 2) // (self.n or 1)
+
+    def fit(self, components: int) -> Whitening:
+        """The leading `components` of these vectors (see `fit_whitening`)."""
+        require_count(components=components)
+        center, remainder = np.array([divmod(total, self.n or 1) for total in self.sums]).T
+        covariance = _polarise(self.spreads, self.encoding.dimensions, self.n or 1)
+        variances, axes = np.linalg.eigh(covariance)
+        variances, axes = variances[::-1][:components], axes[:, ::-1][:, :components]
+        variances[variances <= variances[0] * self.encoding.dimensions * np.finfo(float).eps] = 0
+        signs = np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=0)[None], axis=0))
+        return Whitening(self.encoding, self.n, center, remainder, axes * signs, variances, float(np.trace(covariance)))
+
+    def to_json(self) -> str:
+        """A text to keep until the next delivery, which `from_json` reads back without loss."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """The moments that `to_json` wrote."""
+        stored = json.loads(text)
+        sums, spreads = (np.array(stored[name], object) for name in ("sums", "spreads"))
+        return cls(FixedPoint(**stored["encoding"]), stored["n"], sums, spreads)
+
+
+def measure_moments(rows: DataFrame, encoding: FixedPoint) -> Moments:
+    """The moments of the vectors in `embedding` that `encoding` can read. An empty table has `n` = 0.
+
+    One scan finds the mean, and a second one sums the squares around the whole numbers just below it.
+    """
+    vectors = rows.select("embedding")
+    n, *sums = _totals(vectors, encoding, lambda x: [len(x), *_widened(x, len(x), 1).sum(axis=0)])
+    center, remainder = np.array([divmod(total, n or 1) for total in sums]).T
+    squares = _totals(vectors, encoding, lambda x: _squared_sums(x - center))
+    return Moments(encoding, n, np.array(sums, object), n * squares - _paired(remainder) ** 2)
+
+
 def fit_whitening(rows: DataFrame, components: int = 8, scale: int = 1024, shift: int = 0) -> Whitening:
     """The leading `components` of all usable vectors in `embedding`, or as many as they have dimensions.
 
@@ -68,17 +128,7 @@ def fit_whitening(rows: DataFrame, components: int = 8, scale: int = 1024, shift
     variance are any orthogonal ones. Without usable vectors, as in an empty table, `n` is 0.
     """
     require_count(components=components, scale=scale)
-    vectors = rows.select("embedding")
-    encoding = FixedPoint(_usual_length(vectors), scale, shift)
-    n, *sums = _totals(vectors, encoding, lambda x: [len(x), *_widened(x, len(x), 1).sum(axis=0)])
-    center, remainder = np.array([divmod(total, n or 1) for total in sums]).T
-    squares = _totals(vectors, encoding, lambda x: _squared_sums(x - center))
-    covariance = _polarise(squares, remainder, n or 1)
-    variances, axes = np.linalg.eigh(covariance)
-    variances, axes = variances[::-1][:components], axes[:, ::-1][:, :components]
-    variances[variances <= variances[0] * encoding.dimensions * np.finfo(float).eps] = 0
-    signs = np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=0)[None], axis=0))
-    return Whitening(encoding, n, center, remainder, axes * signs, variances, float(np.trace(covariance)))
+    return measure_moments(rows, FixedPoint(_usual_length(rows.select("embedding")), scale, shift)).fit(components)
 
 
 def whiten(rows: DataFrame, fit: Whitening) -> DataFrame:
@@ -152,14 +202,17 @@ def _totals(vectors: DataFrame, encoding: FixedPoint, terms: Callable[[np.ndarra
     return totals
 
 
-def _polarise(squares: np.ndarray, remainder: np.ndarray, n: int) -> np.ndarray:
-    """The covariance from `_squared_sums`. These were centred on whole numbers, which leave the sums a `remainder`."""
-    a, b = np.triu_indices(len(remainder))
-    left_over = np.where(a == b, remainder[a], remainder[a] + remainder[b]).astype(object)
-    variances = n * squares - left_over**2
-    own = variances[a == b]
-    covariance = np.zeros((len(remainder), len(remainder)))
-    covariance[a, b] = covariance[b, a] = np.where(a == b, 2 * variances, variances - own[a] - own[b]) / (2 * n * n)
+def _paired(values: np.ndarray) -> np.ndarray:
+    """One integer per dimension, laid out like `_squared_sums`: alone on the diagonal, and two added beside it."""
+    (a, b), values = np.triu_indices(len(values)), values.astype(object)
+    return np.where(a == b, values[a], values[a] + values[b])
+
+
+def _polarise(spreads: np.ndarray, dimensions: int, n: int) -> np.ndarray:
+    """The covariance from the `spreads` of `Moments`."""
+    a, b = np.triu_indices(dimensions)
+    own, covariance = spreads[a == b], np.zeros((dimensions, dimensions))
+    covariance[a, b] = covariance[b, a] = np.where(a == b, 2 * spreads, spreads - own[a] - own[b]) / (2 * n * n)
     return covariance
 
 

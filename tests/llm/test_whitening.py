@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from outskirts.functions.sql import constant_table
-from outskirts.llm.whitening import fit_whitening, identity_error, whiten
+from outskirts.llm.whitening import FixedPoint, Moments, fit_whitening, identity_error, measure_moments, whiten
 from tests.llm import brute_force
 from tests.support import assert_same_rows, tuples
 
@@ -39,6 +39,21 @@ def test_a_component_without_variance_is_zero_and_shows_in_the_error(spark, vect
     assert np.allclose(fit.explained, explained) and identity_error(whiten(rows, fit), 2) == 1
 
 
+def test_stored_moments_of_deliveries_add_up_to_the_fit_of_the_whole_table(spark):
+    draw = np.random.default_rng(1)
+    deliveries = [[], draw.normal(3e10, 1e6, (40, 4)).tolist(), [[1.0, 2.0, 3.0, 4.0], None, [1.0]]]
+    deliveries.append(draw.normal(-7, 1e9, (91, 4)).tolist())
+    stored = [measure_moments(vector_frame(spark, vectors), FixedPoint(4, 1024, 0)).to_json() for vectors in deliveries]
+    first, *later = map(Moments.from_json, stored)
+    added, whole = sum(later, first).fit(4), fit_whitening(vector_frame(spark, sum(deliveries, [])))
+    for field in ("n", "center", "remainder", "axes", "variances"):
+        assert np.array_equal(getattr(added, field), getattr(whole, field))
+    usable = np.floor(1024 * np.array([vector for vector in sum(deliveries, []) if len(vector or ()) == 4]))
+    assert added.n == 132 and np.allclose(added.variances[::-1], np.linalg.eigvalsh(np.cov(usable.T, bias=True)))
+    with pytest.raises(ValueError, match="cannot add"):
+        first + Moments(FixedPoint(4, 512, 0), 0, first.sums, first.spreads)
+
+
 def test_equal_variances_still_give_white_components(spark):
     rows = vector_frame(spark, np.vstack([np.eye(4), -np.eye(4)]).tolist())
     assert identity_error(whiten(rows, fit_whitening(rows, components=3)), 3) < 1e-14
