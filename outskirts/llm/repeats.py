@@ -29,6 +29,8 @@ RUN_SUFFIXES = 2_000
 # Texts meet their matched suffixes in overlapping segments, so no row grows with the length of a document.
 SEGMENT_BYTES = 2_048
 
+# The range of the bytes that continue a UTF-8 character, of which it has three at most.
+_CONTINUATION = (b"\x80", b"\xbf")
 _MAX_BUCKETS = 100_000
 _CONTEXTS_AT_ONCE = 20_000
 _SEGMENT = ("doc_id", "base")
@@ -78,15 +80,40 @@ def repeated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add each row's `removed` spans, and as `kept` the other bytes of its text, which may cut a character in two."""
-
-    def remaining(data: Column) -> Column:
-        ends, starts = F.array_prepend("removed.end", 0), F.array_append("removed.start", F.length(data))
-        gaps = F.zip_with(ends, starts, lambda end, start: data.substr(end + 1, start - end))
-        return F.array_join(gaps.cast("array<string>"), "").cast("binary")
-
     rows = docs.drop("removed", "kept").select("doc_id", F.struct("*").alias("row"))
     cut = extend(lookup(rows, store(spans), ["doc_id"], "left"), removed="nvl(removed, array())")
-    return cut.select("row.*", "removed", let(or_empty("row.text").cast("binary"), remaining).alias("kept"))
+    kept = let(or_empty("row.text").cast("binary"), lambda data: _outside(data, F.col("removed")).cast("binary"))
+    return cut.select("row.*", "removed", kept.alias("kept"))
+
+
+def as_texts(cut: DataFrame) -> DataFrame:
+    """Turn the rows of `remove_repeats` or `without_spans` into documents again, whose `text` lacks the repeats.
+
+    A character goes only if all its bytes are `removed`, so the texts are valid UTF-8 and no two halves
+    join into a character that was never there. A null text stays null, one that was all repeats is empty,
+    and an empty table gives an empty one. `removed` and `kept` are dropped; other columns pass through.
+    """
+
+    def rewritten(data: Column) -> Column:
+        def boundaries(first: Column, last: Column) -> Column:
+            return F.filter(F.sequence(first, last), lambda at: ~F.substring(data, at + 1, 1).between(*_CONTINUATION))
+
+        def narrowed(span: Column) -> Column:
+            start = F.array_min(boundaries(span.start, span.start + 3))
+            end = F.array_max(boundaries(F.greatest(span.end - 3, F.lit(0)), span.end))
+            return F.struct(start.alias("start"), end.alias("end"))
+
+        return _outside(data, F.filter(F.transform("removed", narrowed), lambda span: span.start < span.end))
+
+    text = F.when(F.col("text").isNotNull(), let(F.col("text").cast("binary"), rewritten))
+    return cut.withColumn("text", text).drop("removed", "kept")
+
+
+def _outside(data: Column, spans: Column) -> Column:
+    """The bytes that lie in none of some ordered spans, joined into a string."""
+    ends, starts = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(data))
+    gaps = F.zip_with(ends, starts, lambda end, start: data.substr(end + 1, start - end))
+    return F.array_join(gaps.cast("array<string>"), "")
 
 
 def _by_segment(matches: DataFrame) -> DataFrame:

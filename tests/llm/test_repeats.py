@@ -1,6 +1,7 @@
 """Substring deduplication against a count of all windows, and the shape of the suffix index."""
 
 import random
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from outskirts.functions.sql import constant_table
 from outskirts.llm import repeats, suffixes
-from outskirts.llm.repeats import remove_repeats, repeated_spans
+from outskirts.llm.repeats import as_texts, remove_repeats, repeated_spans, without_spans
 from outskirts.llm.suffix_index import SuffixIndex
 from outskirts.llm.suffixes import Sampling, sorted_runs
 from tests.llm import brute_force
@@ -77,6 +78,22 @@ def test_odd_rows_and_other_columns(spark):
     ]
 
 
+def test_rewritten_texts_lose_only_characters_that_are_removed_whole(spark):
+    text = "😀é€aè😁"
+    places = list(pairwise(accumulate((len(character.encode()) for character in text), initial=0)))
+    cuts = [ends for count in (0, 2, 4) for ends in combinations(range(places[-1][1] + 1), count)]
+    spans = [list(zip(ends[::2], ends[1::2])) for ends in cuts]
+
+    def left_by(removed):
+        gone = [any(start <= first and stop <= end for start, end in removed) for first, stop in places]
+        return "".join(character for character, is_gone in zip(text, gone) if not is_gone)
+
+    docs = constant_table(spark, DOCS, [(-2, None), (-1, ""), *((doc_id, text) for doc_id in range(len(spans)))])
+    listed = constant_table(spark, "doc_id long, removed array<struct<start int, end int>>", enumerate(spans))
+    found = tuples(as_texts(without_spans(docs.selectExpr("*", "7 AS start"), listed)))
+    assert found == [(-2, None, 7), (-1, "", 7), *((doc_id, left_by(cut), 7) for doc_id, cut in enumerate(spans))]
+
+
 def test_levels_merge_like_a_binary_counter_and_only_new_suffixes_move(spark, tmp_path):
     texts = {n: " ".join([*prose(n, 300), *prose(1000 + n % 70, 9)]) for n in range(120)}
     docs, path, shapes = constant_table(spark, DOCS, texts.items()), tmp_path / "an index", []
