@@ -22,6 +22,7 @@ from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.kernels.batches import records
 from outskirts.llm.top_scores import rank_highest
 from outskirts.llm.words import ALPHANUMERIC, text_function
+from outskirts.operators.joins import lookup, store
 from outskirts.sources.scratch import materialize
 
 _UNITS = 1000
@@ -88,6 +89,26 @@ def resample(
     return stack(drawn, scored.where(f"NOT ({eligible})"))
 
 
+def divergences(
+    docs: DataFrame, sample: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()
+) -> tuple[float, float]:
+    """How far all `docs`, and those that `resample` drew into `sample`, are from the `target`.
+
+    Each is the Kullback-Leibler divergence of the target's features from theirs, in nats and with 1 added
+    to all counts. The drop between the two tells what a share or a target gains before any model is
+    trained. Rows that repeat a drawn id all count, and an empty table has uniform features.
+    """
+
+    def shares(texts: DataFrame) -> np.ndarray:
+        counts = count_features(texts, features) + 1
+        return counts / counts.sum()
+
+    drawn_ids = store(sample.where("rank IS NOT NULL").select("doc_id").distinct())
+    drawn = lookup(docs.select("doc_id", "text"), drawn_ids, ["doc_id"], "left_semi")
+    wanted = shares(target)
+    return tuple(float(wanted @ np.log(wanted / shares(texts))) for texts in (docs, drawn))
+
+
 def count_features(docs: DataFrame, features: HashedNgrams) -> np.ndarray:
     """How many features of all the `text`s fall into each bucket. A task emits one row per bucket at most."""
 

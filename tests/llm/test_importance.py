@@ -2,13 +2,14 @@
 
 import random
 from fractions import Fraction
+from zlib import crc32
 
 import numpy as np
 import pytest
 
 from outskirts.functions.sql import constant_table
 from outskirts.llm import importance
-from outskirts.llm.importance import HashedNgrams, resample
+from outskirts.llm.importance import HashedNgrams, divergences, resample
 from outskirts.llm.top_scores import bisect, rank_highest
 from outskirts.sources.scratch import materialize
 from tests.llm import brute_force
@@ -67,3 +68,19 @@ def test_odd_rows_and_an_empty_target(spark):
         (3, 0, True, False, None),
         (4, 1, False, False, None),
     ]
+
+
+def test_the_sample_diverges_less_from_the_target_than_the_corpus_does(spark):
+    def shares(texts):
+        counts = np.bincount([crc32(word.encode()) % 97 for text in texts for word in text.split()], minlength=97) + 1
+        return counts / counts.sum()
+
+    draw, features = random.Random(0), HashedNgrams(1, 97)
+    texts = [" ".join(f"t{n % 4}w{draw.randrange(9)}" for _ in range(30)) for n in range(240)]
+    docs = constant_table(spark, DOCS, [*enumerate(texts[:200]), (-1, None)])
+    target = constant_table(spark, DOCS, enumerate(texts[200::4]))
+    sample = materialize(resample(docs, target, features=features))
+    drawn, wanted = [texts[doc_id] for doc_id, rank in tuples(sample, "doc_id", "rank") if rank], shares(texts[200::4])
+    before, after = (sum(wanted * np.log(wanted / shares(part))) for part in (texts[:200], drawn))
+    assert divergences(docs, sample, target, features) == pytest.approx((before, after)) and after < before / 2
+    assert divergences(docs.limit(0), sample.limit(0), target.limit(0), features) == (0, 0)
