@@ -35,6 +35,7 @@ pytestmark = pytest.mark.usefixtures("small_limits")
         neighbors.linkage_clusters,
         clustering.site_coverage,
         clustering.site_selection,
+        clustering.site_plan,
         clustering.radius_outliers_per_set,
         maintenance.daily_coreset_merge,
         maintenance.outlier_status_changes,
@@ -43,6 +44,7 @@ pytestmark = pytest.mark.usefixtures("small_limits")
         streams.stream_arrival_outliers,
         items.stream_prefix,
         items.frequent_item_settling,
+        items.frequent_item_spells,
         items.frequent_item_changes,
     ],
 )
