@@ -1,21 +1,37 @@
 """The two levels of a point index as a task sees them: the boxes of all blocks, and one block."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from outskirts.kernels.batches import arrays, lists, records
-from outskirts.kernels.boxtree import BoxTree, among_first
+from outskirts.kernels.boxtree import BoxTree, among_first, keep_closest
 from outskirts.kernels.components import smallest_connected
+from outskirts.kernels.cones import CONES
 
 BOX = ("min_x", "min_y", "max_x", "max_y")
 
+_ENTRIES_AT_ONCE = 4_096
+# In even surroundings, a disc with so many points has one in nine cones out of ten.
+_POINTS_IN_DISC = 16
+
 
 def _total_before(weights: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(weights)])
 
 
+def _least(found: Iterable[tuple], probes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per probe, the least gap among `(probe, row, gap)`, infinite if none, and the first row that has it."""
+    least, row = np.full(probes, np.inf), np.zeros(probes, int)
+    for probe, candidate, gap in found:
+        row[probe[gap < least[probe]]] = np.iinfo(int).max
+        np.minimum.at(least, probe, gap)
+        best = gap == least[probe]
+        np.minimum.at(row, probe[best], candidate[best])
+    return least, row
+
+
 class Directory:
     """Tells which blocks a probe has to visit."""
 
@@ -32,12 +48,21 @@ class Directory:
         """Yield `(probe, block)` for the blocks at most `reach` away."""
         return ((probe, self.blocks[entry]) for probe, entry, _ in self._tree.touching(x, y, reach))
 
-    def facing(self, x: np.ndarray, y: np.ndarray, cone: np.ndarray, floor: np.ndarray, reach: np.ndarray) -> tuple:
+    def reaches_out(self, x: np.ndarray, y: np.ndarray, reach: np.ndarray | float, home: int) -> np.ndarray:
+        """Whether a block other than `home` is at most `reach` away from each probe."""
+        reach = np.full(len(x), reach, float)
+        for probe, block in self.touching(x, y, reach):
+            # A negative reach ends the probe's walk.
+            reach[probe[block != home]] = -1
+        return reach < 0
+
+    def facing(
+        self, x: np.ndarray, y: np.ndarray, cone: np.ndarray, floor: np.ndarray, reach: np.ndarray, at_most: int | None
+    ) -> tuple:
         """`(probe, block)`, nearest first, for the blocks that may hold a cone's nearest point, and the new reaches."""
         reach = reach.copy()
-        probe, row, gap = map(np.concatenate, zip(*self._tree.facing(x, y, cone, floor, reach)))
-        kept = np.flatnonzero(np.sqrt(gap) <= reach[probe])
-        kept = kept[np.lexsort((gap[kept], probe[kept]))]
+        probe, row, gap = keep_closest(self._tree.facing(x, y, cone, floor, reach), at_most or len(self.blocks), len(x))
+        kept = np.sqrt(gap) <= reach[probe]
         return probe[kept], self._by_row[row[kept]], reach
 
     def within(self, x: np.ndarray, y: np.ndarray, d: float) -> Iterator[tuple]:
@@ -54,10 +79,15 @@ class Block:
     """Answers probes from the entries `(point_id, x, y, weight)` of one block."""
 
     def __init__(self, entries: pa.RecordBatch):
-        self._ids, self._x, self._y, self._weights = arrays(entries.sort_by("point_id"), "point_id", "x", "y", "weight")
+        self.entries = entries.sort_by("point_id")
+        self._ids, self._x, self._y, self._weights = arrays(self.entries, "point_id", "x", "y", "weight")
         self._tree = BoxTree(self._x, self._y)
         self._weight_before = _total_before(self._weights[self._tree.order])
 
+    def pieces(self) -> list[np.ndarray]:
+        """The rows of `entries`, in compact groups that are small enough to search from at once."""
+        return np.split(self._tree.order, range(_ENTRIES_AT_ONCE, len(self._ids), _ENTRIES_AT_ONCE))
+
     def weight_within(self, x: np.ndarray, y: np.ndarray, d: float) -> np.ndarray:
         """The total weight strictly closer than `d` to each probe."""
         places, place = np.unique(x + 1j * y, return_inverse=True)
@@ -85,21 +115,25 @@ class Block:
 
         Ties go to the smallest id.
         """
-        squared, row = np.full(len(x), np.inf), np.zeros(len(x), int)
-        for probe, candidate, gap in self._tree.facing(x, y, cone, floor, reach.copy()):
-            row[probe[gap < squared[probe]]] = len(self._ids)
-            np.minimum.at(squared, probe, gap)
-            best = gap == squared[probe]
-            np.minimum.at(row, probe[best], candidate[best])
+        squared, row = _least(self._tree.facing(x, y, cone, floor, reach.copy()), len(x))
         return squared, self._ids[row]
 
-    def nearest_in_all_cones(self) -> pa.Table:
-        """`(point_id, x, y, cone, weight, other_id)`: `nearest_in_cone` for every cone of every entry."""
-        reach = self._tree.cone_reaches()
-        cone, row = np.indices(reach.shape).reshape(2, -1)
-        x, y = self._x[row], self._y[row]
-        weight, others = self.nearest_in_cone(x, y, cone, np.zeros(len(row)), reach.ravel())
-        return pa.table(dict(point_id=self._ids[row], x=x, y=y, cone=cone, weight=weight, other_id=others))
+    def nearest_in_all_cones(self) -> tuple[np.ndarray, np.ndarray]:
+        """`nearest_in_cone` by row of `entries` and cone, with the nearest entry's row in place of its id.
+
+        One small disc around an entry settles most of its cones, and only the empty ones are searched one by one.
+        """
+        squared, other = (np.empty((len(self._ids), CONES), kind) for kind in (float, np.int32))
+        for rows in self.pieces():
+            x, y = self._x[rows], self._y[rows]
+            radius = self._tree.reach_of(x, y, _POINTS_IN_DISC)
+            least, row = _least(self._tree.around(x, y, radius), len(rows) * CONES)
+            for reach in (3 * radius, radius + np.inf):
+                probe, cone = np.divmod(empty := np.flatnonzero(least == np.inf), CONES)
+                found = self._tree.facing(x[probe], y[probe], cone, np.zeros(len(empty)), reach[probe])
+                least[empty], row[empty] = _least(found, len(empty))
+            squared[rows], other[rows] = least.reshape(-1, CONES), row.reshape(-1, CONES)
+        return squared, other
 
     def parts(self, ids: np.ndarray, x: np.ndarray, y: np.ndarray, d: float) -> pa.Table:
         """`(node, part)` for the probes and entries that links shorter than `d` connect."""

@@ -4,7 +4,7 @@ Distances to boxes use the same formula as distances to points. Floating-point o
 monotonic, so the bounds hold to the last bit and the answers equal those of brute force.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -135,12 +135,9 @@ class BoxTree:
 
         Ties go to the earlier row. With `squared`, distances are compared and given as squares.
         """
-        found, held = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
-        for probe, entry, gap in self.touching(x, y, np.minimum(reach, self._reach_of(x, y, k))):
-            found.append((probe, self.order[entry], gap if squared else np.sqrt(gap)))
-            if (held := held + len(probe)) > 8 * k * len(x):
-                found, held = [_closest(found, k)], 0
-        return _closest(found, k)
+        near = self.touching(x, y, np.minimum(reach, self.reach_of(x, y, k)))
+        found = ((probe, self.order[entry], gap if squared else np.sqrt(gap)) for probe, entry, gap in near)
+        return keep_closest(found, k, len(x))
 
     def facing(self, x: np.ndarray, y: np.ndarray, cone: np.ndarray, floor: np.ndarray, reach: np.ndarray) -> Iterator:
         """Yield `(probe, row, squared distance)` for the input rows that may hold the nearest point in a probe's cone.
@@ -170,14 +167,12 @@ class BoxTree:
             yield from found
             found.clear()
 
-    def cone_reaches(self) -> np.ndarray:
-        """Per cone and input row, a bound on the distance to the nearest point, from those beside it in the tree."""
-        squared = np.full((cones.CONES, len(self.order)), np.inf)
-        for step in (*range(-_LEAF_SIZE, 0), *range(1, _LEAF_SIZE + 1)):
-            if step % len(self.order):
-                dx, dy = np.roll(self._x, step) - self._x, np.roll(self._y, step) - self._y
-                np.minimum(squared, dx * dx + dy * dy, out=squared, where=cones.holding(dx, dy))
-        return np.sqrt(squared[:, np.argsort(self.order)])
+    def around(self, x: np.ndarray, y: np.ndarray, reach: np.ndarray) -> Iterator[tuple]:
+        """Yield `(probe * CONES + cone, row, squared distance)` for the points within `reach` that lie elsewhere."""
+        for probe, entry, gap in self.touching(x, y, reach):
+            dx, dy = self._x[entry] - x[probe], self._y[entry] - y[probe]
+            cone, pair = np.nonzero(cones.holding(dx, dy) & ((dx != 0) | (dy != 0)))
+            yield probe[pair] * cones.CONES + cone, self.order[entry[pair]], gap[pair]
 
     def locate(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """An entry near each probe, by always descending to the closest child."""
@@ -190,7 +185,7 @@ class BoxTree:
             node = level.first[node] + np.fmin(level.squared_gap(node, x, y), np.inf).argmin(0)
         return node
 
-    def _reach_of(self, x: np.ndarray, y: np.ndarray, k: int) -> np.ndarray:
+    def reach_of(self, x: np.ndarray, y: np.ndarray, k: int) -> np.ndarray:
         """An upper bound on the k-th distance, from the entries around a nearby leaf."""
         size, leaves = len(self.order), self._levels[-1].first
         if size < k:
@@ -205,6 +200,16 @@ class BoxTree:
         return np.sqrt(np.sort(dx * dx + dy * dy)[:, k - 1])
 
 
+def keep_closest(found: Iterable[tuple], k: int, probes: int) -> tuple:
+    """The `k` closest for each of so many probes from a stream of `(probe, row, distance)`, without holding it."""
+    kept, held = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+    for part in found:
+        kept.append(part)
+        if (held := held + len(part[0])) > 4 * k * probes:
+            kept, held = [_closest(kept, k)], 0
+    return _closest(kept, k)
+
+
 def _closest(found: list[tuple], k: int) -> tuple:
     """The first `k` of each probe among `(probe, row, distance)` arrays, by distance and then row."""
     probe, row, distance = map(np.concatenate, zip(*found))

@@ -32,6 +32,8 @@ BLOCK_ROWS = 100_000
 MAX_BLOCKS = 1_000_000
 # The rows that one task should take. A block with more visitors is repeated in several tasks.
 TASK_ROWS = 2_000_000
+# The entries that one task should take. Arrow counts a block as one row, so they may all arrive in one batch.
+TASK_ENTRIES = 250_000
 # Bounds the sample that is collected. Beyond it, each region is cut into several blocks along y.
 MAX_REGIONS = 1 << 15
 
@@ -96,7 +98,7 @@ class PointIndex:
             for number, row in runs(batches, "block"):
                 yield from work(number, Block(unpack(row["entries"]))).to_batches()
 
-        return self._dealt(self._blocks.selectExpr("block", "entries"), self.size, "block").mapInArrow(run, schema)
+        return self._dealt(self._blocks.selectExpr("block", "entries"), 0, "block").mapInArrow(run, schema)
 
     def visit(self, probes: DataFrame, max_probes: int, route: Route, answer: Answer, schema: str) -> DataFrame:
         """Send probes where `route` says, and `answer` them there as `(point_id, x, y, reach, note)`.
@@ -119,12 +121,13 @@ class PointIndex:
                     block = block or Block(unpack(first["entries"][:1]))
                     yield from answer(block, visitors).to_batches()
 
-        dealt = self._dealt(stack(blocks, visits), max_probes + self.size, turn)
+        dealt = self._dealt(stack(blocks, visits), max_probes, turn)
         return dealt.sortWithinPartitions("block", F.expr("entries IS NULL")).mapInArrow(serve, schema)
 
-    def _dealt(self, rows: DataFrame, points: int, turn: str) -> DataFrame:
-        """Deal rows that hold so many `points` out to the tasks."""
-        tasks = max(min(self._cores, self._boxes.num_rows), points // TASK_ROWS)
+    def _dealt(self, rows: DataFrame, probes: int, turn: str) -> DataFrame:
+        """Deal rows that hold the blocks and so many `probes` out to the tasks."""
+        for_blocks = min(max(self._cores, self.size // TASK_ENTRIES), self._boxes.num_rows)
+        tasks = max(for_blocks, (probes + self.size) // TASK_ROWS)
         return rows.repartitionById(tasks, F.expr(f"int(({turn}) % {tasks})"))
 
 

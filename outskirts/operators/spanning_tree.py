@@ -108,7 +108,7 @@ def _beyond(searches: DataFrame) -> DataFrame:
 def _trips(searches: pa.Table, directory: Directory, at_most: int | None = None) -> Iterator[Trips]:
     """Send each search to the blocks besides its home that may hold something as near in its cone, nearest first."""
     x, y, note, weight, home = arrays(searches, "x", "y", "note", "weight", "home")
-    row, block, reach = directory.facing(x, y, *_cone_and_floor(note), np.sqrt(weight))
+    row, block, reach = directory.facing(x, y, *_cone_and_floor(note), np.sqrt(weight), at_most and at_most + 1)
     row, block = row[block != home[row]], block[block != home[row]]
     if at_most:
         row, block = row[first := among_first(row, at_most)], block[first]
@@ -117,14 +117,45 @@ def _trips(searches: pa.Table, directory: Directory, at_most: int | None = None)
 
 def _search_home(number: int, block: Block, directory: Directory, trusted_from: float) -> pa.Table:
     """Search all cones of a block's entries within it. Keeps those that are `linked` in its forest or not finished."""
-    searches = block.nearest_in_all_cones().rename_columns({"cone": "note"})
-    searches = with_arrays(searches, home=np.full(searches.num_rows, number))
-    ids, others, weight = arrays(searches, "point_id", "other_id", "weight")
-    rows = np.arange(len(ids))
-    edges = pa.table({"weight": weight, "a": np.minimum(ids, others), "b": np.maximum(ids, others), "row": rows})
-    linked = np.isin(rows, forest_rows(edges.filter(weight < np.inf), ("weight", "a", "b"), "a", "b")["row"])
-    is_open = np.isin(rows, next(_trips(searches, directory)).row)
-    return with_arrays(searches, linked=linked, open=is_open).filter(linked | is_open | (weight < trusted_from))
+    ids, x, y = arrays(block.entries, "point_id", "x", "y")
+    weight, other = block.nearest_in_all_cones()
+
+    def searches(row: np.ndarray, cone: np.ndarray) -> pa.Table:
+        found = dict(weight=weight[row, cone], other_id=ids[other[row, cone]], home=np.full(len(row), number))
+        return pa.table(dict(point_id=ids[row], x=x[row], y=y[row], note=cone, **found))
+
+    untrusted, is_open = weight < trusted_from, np.zeros(weight.shape, bool)
+    for rows in block.pieces():
+        outer = rows[directory.reaches_out(x[rows], y[rows], np.sqrt(weight[rows].max(axis=1)), number)]
+        row, cone = np.repeat(outer, CONES), np.tile(np.arange(CONES), len(outer))
+        leaving = next(_trips(searches(row, cone), directory, at_most=1)).row
+        is_open[row[leaving], cone[leaving]] = True
+    linked = _home_forest(block, weight, other, untrusted.any(axis=1))
+    kept = np.nonzero(linked | is_open | untrusted)
+    return with_arrays(searches(*kept), linked=linked[kept], open=is_open[kept])
+
+
+def _home_forest(block: Block, weight: np.ndarray, other: np.ndarray, untrusted: np.ndarray) -> np.ndarray:
+    """Which cones of a block's entries hold a link of its forest.
+
+    A link is found from both its ends, unless one of them has an `untrusted` cone. Each piece drops
+    the edges that close a cycle within it, so about one edge per entry is held.
+    """
+
+    def forest(searches: np.ndarray) -> np.ndarray:
+        ends = (searches // CONES).astype(other.dtype), other.take(searches)
+        edges = pa.table(dict(weight=weight.take(searches), a=np.minimum(*ends), b=np.maximum(*ends), search=searches))
+        return forest_rows(edges, ("weight", "a", "b"), "a", "b")["search"].to_numpy()
+
+    def in_piece(rows: np.ndarray) -> np.ndarray:
+        found, own = other[rows], rows[:, None]
+        mutual = (own < found) & (other[found] == own[:, None]).any(axis=2)
+        place, cone = np.nonzero((mutual | untrusted[found]) & (weight[rows] < np.inf))
+        return forest(rows[place] * CONES + cone)
+
+    linked = np.zeros(weight.shape, bool)
+    linked.put(forest(np.concatenate([in_piece(rows) for rows in block.pieces()])), True)
+    return linked
 
 
 def _search_away(index: PointIndex, directory: Directory, searches: DataFrame) -> DataFrame:

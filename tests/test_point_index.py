@@ -1,6 +1,7 @@
 """The blocks of a point index are compact and even, whatever the shape of the data and the number of partitions."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from outskirts.kernels.regions import Regions
@@ -61,3 +62,12 @@ def test_regions_beyond_the_bound_on_their_number_are_cut_into_several_blocks(sp
     expected = (all_distances(places, places) < 1).sum(axis=1)
     found = tuples(count_within(index, [1.0]), "point_id", "within")
     assert found == [(first, [expected[first]]) for first in sorted(np.unique(places, axis=0, return_index=True)[1])]
+
+
+def test_a_task_takes_a_bounded_number_of_entries(spark, monkeypatch):
+    monkeypatch.setattr(point_index, "TASK_ENTRIES", 2_000)
+    monkeypatch.setattr(point_index, "BLOCK_ROWS", 2_000)
+    index = PointIndex(spark.range(64_000).selectExpr("id AS point_id", "id % 250 + 0D AS x", "id div 250 + 0D AS y"))
+    entries = index.map_blocks(lambda _, block: pa.table(block.entries.select(["point_id"])), "point_id long")
+    loads = [rows for _, rows in tuples(entries.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(loads) == 64_000 and max(loads) <= 4_000

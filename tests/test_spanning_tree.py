@@ -1,17 +1,20 @@
 """The spanning tree against Kruskal's method over all pairs, on layouts full of ties and rounding."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from outskirts.functions.sql import constant_table
 from outskirts.kernels import cones
+from outskirts.kernels.blocks import Block, Directory
 from outskirts.kernels.boxtree import BoxTree
 from outskirts.operators import spanning_forest
 from outskirts.operators.point_index import PointIndex
 from outskirts.operators.spanning_forest import minimum_spanning_forest
-from outskirts.operators.spanning_tree import candidate_links, spanning_tree
+from outskirts.operators.spanning_tree import _search_home, candidate_links, spanning_tree
 from outskirts.plans import neighbors
 from outskirts.plans.common_sql import POINTS
 from tests.support import duckdb_rows, point_frame, tuples
@@ -120,3 +123,20 @@ def test_rounds_are_logarithmic_and_match_kruskal(spark, monkeypatch, broadcast_
     edges = constant_table(spark, "weight double, id_a long, id_b long", path + tangle + tangle[:50])
     assert tuples(minimum_spanning_forest(edges)) == kruskal(sorted(path + tangle))
     assert len(rounds) == math.log2(64 / 4)
+
+
+@pytest.mark.parametrize(("entries", "strips"), [(60_000, 1), (2_000, 1_000)])
+def test_searching_a_block_takes_little_memory_however_many_blocks_it_faces(entries, strips):
+    x, y = np.random.default_rng(0).random((2, entries))
+    block = Block(pa.record_batch(dict(point_id=np.arange(entries), x=x, y=y * (strips == 1), weight=[1] * entries)))
+    home = dict(block=0, min_x=0.0, min_y=0.0, max_x=1.0, max_y=1.0, weight=entries)
+    above = [home | dict(block=n, min_x=-1e6, min_y=n + 1.0, max_x=1e6, max_y=n + 1.0) for n in range(1, strips + 1)]
+    directory = Directory(pa.Table.from_pylist([home, *above]))
+    tracemalloc.start()
+    try:
+        found = _search_home(0, block, directory, trusted_from=0.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(found["linked"].to_pylist()) == entries - 1
+    assert peak < 30e6
