@@ -42,6 +42,16 @@ def collapse(edges: DataFrame, depth: int = 0) -> DataFrame:
     return ranked.mapInArrow(run, "node long, part long")
 
 
+def smallest_members(edges: DataFrame) -> DataFrame:
+    """`(node, component)`: for each end of the edges `(a, b)`, the smallest node that they connect it to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, CHUNK_EDGES):
+            yield from _collapse_chunk(chunk).to_batches()
+
+    return merge_parts(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b").mapInArrow(run, "node long, part long"))
+
+
 def merge_parts(parts: DataFrame, depth: int = 0) -> DataFrame:
     """`(node, component)` from `(node, part)` rows, where parts that share a node belong together.
 

@@ -21,7 +21,7 @@ from outskirts.kernels.blocks import Block, Directory
 from outskirts.kernels.boxtree import among_first
 from outskirts.kernels.components import forest_rows
 from outskirts.kernels.cones import CONES
-from outskirts.operators.components import collapse, merge_parts
+from outskirts.operators.components import smallest_members
 from outskirts.operators.joins import lookup, store
 from outskirts.operators.point_index import PointIndex, Trips
 from outskirts.operators.proximity import locations, to_points
@@ -56,12 +56,12 @@ def linkage_clusters(points: DataFrame, tree: DataFrame, d: float) -> DataFrame:
     """`(point_id, cluster_id)`: the smallest id that steps shorter than `d` lead to, from the points' stored tree."""
     require_distance(d=d)
     short = tree.where(f"distance < {literal(d)}").selectExpr("id_a AS a", "id_b AS b")
-    parts = materialize(merge_parts(collapse(short)).toDF("point_id", "component"))
-    names = store(aggregate(parts, ["component"], "min(point_id) AS cluster_id"))
-    named = store(lookup(parts, names, ["component"], spread="point_id").drop("component"))
-    places = lookup(locations(points), named, ["point_id"], "left")
-    places = places.selectExpr("x", "y", "nvl(cluster_id, point_id) AS cluster_id")
-    return to_points(points.selectExpr("point_id", "x", "y"), places).drop("x", "y")
+    # A point that has its location to itself is its own node of the tree, so only shared locations are looked up.
+    shared = locations(points).where("weight > 1").selectExpr("x", "y", "point_id AS node")
+    nodes = to_points(points.selectExpr("point_id", "x", "y"), shared, "left")
+    nodes = nodes.selectExpr("point_id", "nvl(node, point_id) AS node")
+    named = lookup(nodes, store(smallest_members(short)), ["node"], "left", spread="point_id")
+    return named.selectExpr("point_id", "nvl(component, node) AS cluster_id")
 
 
 def linkage_profile(tree: DataFrame, distances: Sequence[float]) -> DataFrame:

@@ -14,10 +14,10 @@ from outskirts.kernels.boxtree import BoxTree
 from outskirts.operators import spanning_forest
 from outskirts.operators.point_index import PointIndex
 from outskirts.operators.spanning_forest import minimum_spanning_forest
-from outskirts.operators.spanning_tree import _search_home, candidate_links, spanning_tree
+from outskirts.operators.spanning_tree import _search_home, candidate_links, linkage_clusters, spanning_tree
 from outskirts.plans import neighbors
 from outskirts.plans.common_sql import POINTS
-from tests.support import duckdb_rows, point_frame, tuples
+from tests.support import duckdb_rows, point_frame, tuples, work_done
 
 
 def kruskal(edges):
@@ -140,3 +140,15 @@ def test_searching_a_block_takes_little_memory_however_many_blocks_it_faces(entr
         tracemalloc.stop()
     assert sum(found["linked"].to_pylist()) == entries - 1
     assert peak < 30e6
+
+
+def test_cutting_clusters_shuffles_each_point_only_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr("outskirts.operators.joins.BROADCAST_BYTES", 100_000)
+    # Rows of 100 locations with gaps between them. Points beyond the first 40,000 repeat the location of point 150.
+    place = "if(id < 40000, id, 150)"
+    points = spark.range(42_000).selectExpr("id AS point_id", f"double({place} + {place} div 100) AS x", "0D AS y")
+    tree = spark.range(1, 40_000).selectExpr("id - 1 AS id_a", "id AS id_b", "if(id % 100 = 0, 2D, 1D) AS distance")
+    with work_done(spark) as work:
+        found = tuples(linkage_clusters(points, tree, 2.0))
+    assert found == [(point, point // 100 * 100 if point < 40_000 else 100) for point in range(42_000)]
+    assert work["shuffled"] < 4.5 * 42_000
