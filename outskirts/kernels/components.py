@@ -34,3 +34,17 @@ def forest_rows(edges: pa.Table, order: Sequence[str], *ends: str) -> pa.Table:
         root = smallest_connected(a[first], b[first], len(nodes))
         a, b = root[a], root[b]
     return edges.filter(taken)
+
+
+def contract_inner(a: np.ndarray, b: np.ndarray, outer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ends of a forest's sorted edges after contracting those that no edges among `outer` nodes could displace.
+
+    These are the edges that stay even if all outer nodes are one. They never join two outer nodes, so each
+    of those names its own component, and a contracted edge is one whose ends have become equal.
+    """
+    merged = np.where(outer, -1, np.arange(len(outer)))
+    edges = pa.table({"place": np.arange(len(a)), "a": merged[a], "b": merged[b]})
+    (certain,) = arrays(forest_rows(edges, ["place"], "a", "b"), "place")
+    root, name = smallest_connected(a[certain], b[certain], len(outer)), np.arange(len(outer))
+    name[root[outer]] = np.flatnonzero(outer)
+    return name[root[a]], name[root[b]]

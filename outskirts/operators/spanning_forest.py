@@ -22,13 +22,14 @@ TASK_EDGES = 500_000
 _EDGE = ("weight", "id_a", "id_b")
 
 
-def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
+def minimum_spanning_forest(edges: DataFrame, a: str = "id_a", b: str = "id_b") -> DataFrame:
     """Those edges `(id_a, id_b, weight)` whose ends no chain of earlier edges connects.
 
     Edges are ordered by weight, then `id_a`, then `id_b`, so the forest is unique. An edge that is
-    given twice counts once, and a loop never does.
+    given twice counts once, and a loop never does. If part of the forest is contracted already, the
+    columns `a` and `b` hold the components that an edge joins.
     """
-    rows = edges.selectExpr("double(weight) AS weight", "id_a", "id_b", "id_a AS a", "id_b AS b")
+    rows = edges.selectExpr("double(weight) AS weight", "id_a", "id_b", f"{a} AS a", f"{b} AS b")
     still_open, taken = store(rows.where("a != b")), []
     while still_open.count > TASK_EDGES:
         taken.append(_lightest(still_open.rows))

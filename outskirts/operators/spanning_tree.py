@@ -3,7 +3,8 @@
 A link of the tree joins a location to the nearest other one in one of its cones (`kernels.cones`).
 Each block of a `PointIndex` finds these among its own entries, and keeps only their spanning forest.
 Cones that reach into other blocks are searched there too. Little more than one edge per location is
-left, however far apart the locations are, and Borůvka's rounds (`spanning_forest`) choose among them.
+left, however far apart the locations are. A block also proves most of its links final, so Borůvka's
+rounds (`spanning_forest`) only choose among the edges between the locations at the blocks' rims.
 """
 
 import math
@@ -15,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from outskirts.arguments import require_distance
-from outskirts.functions.sql import aggregate, each, extend, literal, stack
+from outskirts.functions.sql import aggregate, constant_table, each, extend, literal, stack
 from outskirts.kernels.batches import arrays, with_arrays
 from outskirts.kernels.blocks import Block, Directory
 from outskirts.kernels.boxtree import among_first
-from outskirts.kernels.components import forest_rows
+from outskirts.kernels.components import contract_inner, forest_rows
 from outskirts.kernels.cones import CONES
 from outskirts.operators.components import smallest_members
 from outskirts.operators.joins import lookup, store
@@ -48,7 +49,8 @@ def spanning_tree(points: DataFrame) -> DataFrame:
     Coincident points are one location, named by its smallest id. Pairs are ordered by their squared
     distance in doubles, then by their ids, and one is a link unless earlier pairs connect its ends.
     """
-    tree = minimum_spanning_forest(candidate_links(PointIndex(points)))
+    links = candidate_links(PointIndex(points))
+    tree = stack(links.where("a IS NULL"), minimum_spanning_forest(links.where("a IS NOT NULL"), "a", "b"))
     return tree.selectExpr("id_a", "id_b", "sqrt(weight) AS distance")
 
 
@@ -76,11 +78,15 @@ def linkage_profile(tree: DataFrame, distances: Sequence[float]) -> DataFrame:
 
 
 def candidate_links(index: PointIndex) -> DataFrame:
-    """`(id_a, id_b, weight)`: a sparse graph on the entries, by squared distance, that holds their tree."""
+    """`(id_a, id_b, weight, a, b)`: a sparse graph on the entries, by squared distance, that holds their tree.
+
+    Edges with null `a` and `b` are links for certain. For the others, these name the components of
+    certain links in which their ends lie.
+    """
     if index.size < 2:
-        return index.entries().where("false").selectExpr("point_id AS id_a", "point_id AS id_b", "x AS weight")
+        return constant_table(index.entries().sparkSession, "id_a long, id_b long, weight double, a long, b long", [])
     directory = index.directory()
-    schema = f"{_SEARCH}, home long, linked boolean, open boolean"
+    schema = f"{_SEARCH}, home long, linked boolean, open boolean, a long, b long"
     trusted_from = math.ldexp(index.squared_extent(), 1 - _TRUSTED_BITS)
     at_home = materialize(index.map_blocks(lambda *block: _search_home(*block, directory, trusted_from), schema))
 
@@ -88,9 +94,9 @@ def candidate_links(index: PointIndex) -> DataFrame:
     finished = stack(away[0], at_home.where("NOT open"))
     while not (untrusted := finished.where(f"weight < {literal(trusted_from)}")).isEmpty():
         away.append(finished := _search_away(index, directory, _beyond(untrusted)))
-    # A link of the tree is found from both its ends, so the smaller one may speak for it.
-    across = stack(*away).where("elsewhere AND point_id < other_id")
-    return stack(at_home.where("linked"), across).selectExpr(*_EDGE)
+    # A link of the tree is found from both its ends. Having searched away, each of them names its own component.
+    across = aggregate(stack(*away).where("elsewhere"), _EDGE, "min(point_id) AS a", "max(point_id) AS b")
+    return stack(at_home.where("linked").selectExpr(*_EDGE, "a", "b"), across.where("a != b"))
 
 
 def _cone_and_floor(note: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +122,10 @@ def _trips(searches: pa.Table, directory: Directory, at_most: int | None = None)
 
 
 def _search_home(number: int, block: Block, directory: Directory, trusted_from: float) -> pa.Table:
-    """Search all cones of a block's entries within it. Keeps those that are `linked` in its forest or not finished."""
+    """Search all cones of a block's entries within it. Keeps those that are `linked` in its forest or not finished.
+
+    A link that the unfinished searches could still displace has the components `a` and `b` that it joins.
+    """
     ids, x, y = arrays(block.entries, "point_id", "x", "y")
     weight, other = block.nearest_in_all_cones()
 
@@ -130,13 +139,17 @@ def _search_home(number: int, block: Block, directory: Directory, trusted_from:
         row, cone = np.repeat(outer, CONES), np.tile(np.arange(CONES), len(outer))
         leaving = next(_trips(searches(row, cone), directory, at_most=1)).row
         is_open[row[leaving], cone[leaving]] = True
-    linked = _home_forest(block, weight, other, untrusted.any(axis=1))
-    kept = np.nonzero(linked | is_open | untrusted)
-    return with_arrays(searches(*kept), linked=linked[kept], open=is_open[kept])
+    links, unfinished = _home_forest(block, weight, other, untrusted.any(axis=1)), is_open | untrusted
+    a, b = contract_inner(links // CONES, other.take(links), unfinished.any(axis=1))
+    kept = np.concatenate([links, np.setdiff1d(np.flatnonzero(unfinished), links, assume_unique=True)])
+    a, b = (np.pad(end, (0, len(kept) - len(links))) for end in (a, b))
+    ends = dict(a=pa.array(ids[a], mask=a == b), b=pa.array(ids[b], mask=a == b))
+    linked = np.arange(len(kept)) < len(links)
+    return with_arrays(searches(*np.divmod(kept, CONES)), linked=linked, open=is_open.take(kept), **ends)
 
 
 def _home_forest(block: Block, weight: np.ndarray, other: np.ndarray, untrusted: np.ndarray) -> np.ndarray:
-    """Which cones of a block's entries hold a link of its forest.
+    """The cones that hold the links of a block's forest, as `row * CONES + cone` in the order of the links.
 
     A link is found from both its ends, unless one of them has an `untrusted` cone. Each piece drops
     the edges that close a cycle within it, so about one edge per entry is held.
@@ -153,9 +166,7 @@ def _home_forest(block: Block, weight: np.ndarray, other: np.ndarray, untrusted:
         place, cone = np.nonzero((mutual | untrusted[found]) & (weight[rows] < np.inf))
         return forest(rows[place] * CONES + cone)
 
-    linked = np.zeros(weight.shape, bool)
-    linked.put(forest(np.concatenate([in_piece(rows) for rows in block.pieces()])), True)
-    return linked
+    return forest(np.concatenate([in_piece(rows) for rows in block.pieces()]))
 
 
 def _search_away(index: PointIndex, directory: Directory, searches: DataFrame) -> DataFrame:

@@ -152,3 +152,15 @@ def test_cutting_clusters_shuffles_each_point_only_a_few_times(spark, monkeypatc
         found = tuples(linkage_clusters(points, tree, 2.0))
     assert found == [(point, point // 100 * 100 if point < 40_000 else 100) for point in range(42_000)]
     assert work["shuffled"] < 4.5 * 42_000
+
+
+def test_only_the_rims_of_the_blocks_enter_the_rounds(spark, monkeypatch):
+    rounds, lightest = [], spanning_forest._lightest
+    monkeypatch.setattr(spanning_forest, "_lightest", lambda edges: rounds.append(1) or lightest(edges))
+    points = point_frame(spark, np.random.default_rng(0).normal(0, 1, (60_000, 2)))
+    monkeypatch.setattr("outskirts.operators.point_index.MIN_BLOCK_ROWS", 60_000)
+    from_one_block = tuples(spanning_tree(points))
+    monkeypatch.setattr("outskirts.operators.point_index.MIN_BLOCK_ROWS", 7_500)
+    monkeypatch.setattr(spanning_forest, "TASK_EDGES", 10_000)
+    assert tuples(spanning_tree(points)) == from_one_block and len(from_one_block) == 59_999
+    assert not rounds
