@@ -3,11 +3,15 @@
 Coincident points share their answer, so each search runs once per distinct location.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from outskirts.functions.sql import aggregate, constant_table, extend, literal
+from outskirts.functions.sql import aggregate, constant_table, declared, extend, literal, stack
+from outskirts.kernels.batches import arrays, chunks, lists, unpack, with_arrays
 from outskirts.operators.joins import lookup
 from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.point_index import PointIndex
@@ -16,6 +20,9 @@ from outskirts.operators.ranking import largest_at, top_per_group
 from outskirts.operators.searches import count_within, find_nearest
 from outskirts.sources.scratch import materialize
 
+# Locations are scored against each other in chunks with about so many neighbors in all.
+CHUNK_NEIGHBORS = 500_000
+
 
 def _points_only(points: DataFrame) -> DataFrame:
     return points.selectExpr("point_id", "x", "y")
@@ -100,19 +107,47 @@ def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
     It compares the density at a location with that at its `k` nearest other locations (Breunig et
     al., 2000): about 1 in even surroundings, more when isolated. `far` is the distance to the k-th.
     In the plane a location is among the k nearest of at most 6k others, so no join key is hot.
+    Most locations are scored within their chunk, and only the edges of the others are joined.
     """
     found = find_nearest(PointIndex(points, weighted=False), k + 1).where(f"size(nearest) > {k}")
     found = extend(found, far=f"nearest[{k}].distance", others=f"slice(nearest, 2, {k})")
-    found = materialize(found.selectExpr("point_id AS location_id", "far", "others"))
-    edges = found.selectExpr("location_id", "far", "inline(others) AS (distance, other_id)")
+    found = found.selectExpr("point_id AS location_id", "far", "others")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, CHUNK_NEIGHBORS // k + 1):
+            yield from _score_chunk(chunk, k).to_batches()
+
+    local = materialize(found.mapInArrow(score, f"{declared(found, found.columns)}, spread double, factor double"))
+    unscored = local.where("factor IS NULL")
+    edges = unscored.selectExpr("location_id", "far", "spread", "inline(others) AS (distance, other_id)")
 
     def with_value_of_other(values: DataFrame, name: str) -> DataFrame:
         others = values.selectExpr("location_id AS other_id", f"{name} AS other_{name}")
         return edges.join(others.hint("merge"), "other_id")
 
     spread = "avg(greatest(distance, other_far)) AS spread"
-    spreads = aggregate(with_value_of_other(found, "far"), ["location_id"], spread)
-    density = "avg(try_divide(1, other_spread)) AS density"
-    around = aggregate(with_value_of_other(spreads, "spread"), ["location_id"], "max(far) AS far", density)
-    scored = around.join(spreads.hint("merge"), "location_id")
-    return scored.selectExpr("location_id", "far", "spread * density AS factor")
+    joined = materialize(aggregate(with_value_of_other(local, "far").where("spread IS NULL"), ["location_id"], spread))
+    spreads = stack(local.where("spread IS NOT NULL"), joined)
+    totals = "max(far) AS far", "max(spread) AS local_spread", "avg(try_divide(1, other_spread)) AS density"
+    around = aggregate(with_value_of_other(spreads, "spread"), ["location_id"], *totals)
+    scored = around.join(joined.hint("merge"), "location_id", "left")
+    scored = extend(scored, factor="nvl(local_spread, spread) * density")
+    return stack(local.where("factor IS NOT NULL"), scored).select("location_id", "far", "factor")
+
+
+def _score_chunk(chunk: pa.Table, k: int) -> pa.Table:
+    """Add `spread` and `factor` where the chunk holds all that they depend on. Scored rows drop their `others`."""
+    others = chunk["others"].combine_chunks()
+    edges, (far,) = unpack(others), arrays(chunk, "far")
+    # A neighbor outside the chunk points to an added NaN, which spoils whatever is computed from it.
+    row = pc.index_in(edges["point_id"], chunk["location_id"].combine_chunks()).fill_null(-1).to_numpy().reshape(-1, k)
+    spread = np.maximum(edges["distance"].to_numpy().reshape(-1, k), np.append(far, np.nan)[row]).mean(axis=1)
+    with np.errstate(all="ignore"):
+        factor = spread * (1 / np.append(spread, np.nan)[row]).mean(axis=1)
+    unscored = ~np.isfinite(factor)
+    return with_arrays(
+        chunk,
+        others=lists(unscored * k, others.flatten().filter(np.repeat(unscored, k))),
+        spread=pa.array(spread, mask=np.isnan(spread)),
+        factor=pa.array(factor, mask=unscored),
+    )

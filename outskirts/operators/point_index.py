@@ -93,10 +93,15 @@ class PointIndex:
 
     def map_blocks(self, work: Callable[[int, Block], pa.Table], schema: str) -> DataFrame:
         """Apply `work` to the number and the content of each block."""
+        return self.flat_map_blocks(lambda number, block: [work(number, block)], schema)
+
+    def flat_map_blocks(self, work: Callable[[int, Block], Iterable[pa.Table]], schema: str) -> DataFrame:
+        """`map_blocks` for work that gives its rows a few at a time."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, row in runs(batches, "block"):
-                yield from work(number, Block(unpack(row["entries"]))).to_batches()
+                for found in work(number, Block(unpack(row["entries"]))):
+                    yield from found.to_batches()
 
         return self._dealt(self._blocks.selectExpr("block", "entries"), 0, "block").mapInArrow(run, schema)
 

@@ -69,9 +69,11 @@ def find_nearest(index: PointIndex, k: int, probes: DataFrame | None = None, squ
     `nearest` holds `(distance, point_id)` in ascending order, and an entry takes as many places as
     its weight. With `squared`, distances are compared and given as squares. A probe first asks its
     home block, and visits others only if they could do better. The entries must lie at distinct
-    locations. An empty index gives no rows.
+    locations. An empty index gives no rows. The index's own entries are at home already, and
+    most of their rows come out beside those of their neighbors.
     """
     require_count(k=k)
+    from_entries = probes is None
     probes, count = _probes(index, probes)
     if not index.size:
         return extend(probes.where("false"), nearest="array(struct(0D AS distance, point_id))")
@@ -97,8 +99,17 @@ def find_nearest(index: PointIndex, k: int, probes: DataFrame | None = None, squ
             settled[trips.row] = False
         return with_arrays(found, settled=settled)
 
+    def search_entries(number: int, block: Block) -> Iterator[pa.Table]:
+        for rows in block.pieces():
+            entries = block.entries.select(["point_id", "x", "y"]).take(rows)
+            reach, home = np.full(len(rows), np.inf), np.full(len(rows), number)
+            yield search_home(block, with_arrays(entries, reach=reach, note=home))
+
     schema = f"{_VISITOR}, nearest array<struct<distance: double, point_id: long>>"
-    at_home = materialize(index.visit(probes, count, route_home, search_home, f"{schema}, settled boolean"))
+    if from_entries:
+        at_home = materialize(index.flat_map_blocks(search_entries, f"{schema}, settled boolean"))
+    else:
+        at_home = materialize(index.visit(probes, count, route_home, search_home, f"{schema}, settled boolean"))
     unsettled = at_home.where("NOT settled")
     away = index.visit(unsettled.drop("nearest"), count, route_on, search, schema).where("size(nearest) > 0")
     best = f"slice(sort_array(flatten(collect_list(nearest))), 1, {k}) AS nearest"
