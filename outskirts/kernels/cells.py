@@ -22,3 +22,9 @@ def block_sums(i: np.ndarray, j: np.ndarray, size: np.ndarray, reaches: Sequence
             for middle in middles
         )
     return sums
+
+
+def close_gaps(index: np.ndarray, reach: int) -> np.ndarray:
+    """Renumber columns or rows from 0, so that steps up to `reach` stay and longer ones only just exceed it."""
+    used, number = np.unique(index, return_inverse=True)
+    return np.cumsum(np.minimum(np.diff(used, prepend=used[0]), reach + 1)).astype(np.int64)[number]
