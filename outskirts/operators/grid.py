@@ -19,6 +19,8 @@ from outskirts.operators.ranking import top_per_group
 REACH = 3
 TILE_BITS = 6
 TILE = ("tile_i", "tile_j")
+# The cells that one task should sum into coarser ones.
+TASK_CELLS = 250_000
 
 _OVERFLOW = "raise_error('the distance is too small to number the cells of these coordinates')"
 
@@ -110,14 +112,24 @@ def occupancy(points: DataFrame, levels: range, sparse_size: int) -> DataFrame:
 
     Gives `cells`, `single_cells`, `sparse_points` (those in cells of at most `sparse_size`) and the
     `largest` size. The grids nest, so the points are read once and coarser cells are sums of the
-    finest.
+    finest. A tile holds its cells of several levels whole, so these are summed without a shuffle, and
+    the tiles are the cells for the levels beyond. The number of tasks follows the number of points.
     """
-    finest = cell_counts(points, 2.0 ** levels[0]).selectExpr("*", f"{each(levels)} AS level")
-    coarser = [f"shiftright({index}, int(least(level - {levels[0]}, 63)))" for index in "ij"]
-    cells = aggregate(finest, ["level", *coarser], "sum(size) AS size").selectExpr("level", "size")
-    every_level = points.sparkSession.sql(f"SELECT {each(levels)} AS level, 0L AS size")
+    spark = points.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, points.count() // TASK_CELLS)
+    cells, sizes = cell_counts(points, 2.0 ** levels[0]), [spark.sql(f"SELECT {each(levels)} AS level, 0L AS size")]
+    for finest in range(levels[0], levels[-1] + 1, TILE_BITS):
+        tiled = extend(cells, **{tile: f"shiftright({index}, {TILE_BITS})" for tile, index in zip(TILE, "ij")})
+        tiled = tiled.repartition(tasks, *TILE)
+        if in_tile := [level for level in levels if 0 <= level - finest < TILE_BITS]:
+            cell = [*TILE, "level", *(f"shiftright({index}, int(level - {finest}))" for index in "ij")]
+            summed = aggregate(extend(tiled, level=each(in_tile)), cell, "sum(size) AS size")
+            sizes.append(summed.select("level", "size"))
+        # Reading the same columns as above lets both sums share one shuffle.
+        corner = (f"shiftright(min({index}), {TILE_BITS}) AS {index}" for index in "ij")
+        cells = aggregate(tiled, TILE, *corner, "sum(size) AS size").drop(*TILE)
     return aggregate(
-        stack(cells, every_level),
+        stack(*sizes),
         ["int(level) AS level"],
         "count_if(size > 0) AS cells",
         "count_if(size = 1) AS single_cells",
