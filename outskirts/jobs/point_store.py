@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import is_located
-from outskirts.functions.sql import aggregate, extend
+from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.operators.grid import cell_counts, with_cell
-from outskirts.operators.joins import Measured, lookup, measure, prefilter
+from outskirts.operators.joins import Measured, at_most, lookup, measure, prefilter
 from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.proximity import BLOCK, to_blocks_in_reach, with_block
 from outskirts.operators.zones import BLOCK_ZONE, cell_zone, key_zone, point_zone, touched_by
 from outskirts.sources.scratch import materialize
-from outskirts.sources.tables import KeyedTable, Table
+from outskirts.sources.tables import KeyedTable, Pruning, Table
 
 _ROW = "point_id long, set_id long, x double, y double, changed_at timestamp_ntz, change_id long, deleted boolean"
 _PLACE = ["point_id", "x", "y"]
@@ -58,8 +58,9 @@ class PointStore:
         version = self.version + 1
         latest = aggregate(changes, ["point_id"], "max(struct(changed_at, change_id, deleted, x, y)) AS change")
         latest = materialize(latest)
-        stored = self._rows.read(only=touched_by(latest, key_zone("point_id")))
-        stored = prefilter(stored, measure(latest.select("point_id")), ["point_id"])
+        named = measure(latest.select("point_id"))
+        stored = self._rows.read(only=touched_by(latest, key_zone("point_id"), prefiltered=named.is_small))
+        stored = prefilter(stored, named, ["point_id"])
         moves = latest.join(stored, "point_id", "left").where(
             "changed_at IS NULL OR (change.changed_at, change.change_id) > (changed_at, change_id)"
         )
@@ -87,6 +88,16 @@ def _both_ends(moves: DataFrame) -> DataFrame:
     return moves.selectExpr("stack(2, old_x, old_y, -1, x, y, 1) AS (x, y, step)").where(is_located())
 
 
+def _left(moves: DataFrame) -> DataFrame:
+    """The points at the usable places that they left."""
+    return moves.selectExpr("point_id", "old_x AS x", "old_y AS y").where(is_located())
+
+
+def _reached(moves: DataFrame) -> DataFrame:
+    """The points at the usable places that they reached."""
+    return moves.select(*_PLACE).where(is_located())
+
+
 class StoredGrid:
     """The non-empty cells `(i, j, size)` of a point store. They are counted in full only once."""
 
@@ -128,43 +139,60 @@ class StoredOutliers:
         if self._places.version < 0:
             self._places.upsert(self._points(), store.version)
         if self.outliers.version < 0:
-            self.outliers.upsert(exact_outliers(self._points(), d, m).drop("neighbors"), store.version)
+            # Neighbors lie side by side in the copy, so their counts add up before each shuffle.
+            points = self._places.read() if self._places.version == store.version else self._points()
+            self.outliers.upsert(exact_outliers(points, d, m).drop("neighbors"), store.version)
 
     def _points(self) -> DataFrame:
         return self.store.read().where(is_located()).select(*_PLACE)
 
-    def _net_moves(self, since: int) -> DataFrame:
-        """`(point_id, was, now)`: each changed point's usable place before and after all its moves, or null."""
-        was = f"if({is_located('old_x', 'old_y')}, struct(old_x AS x, old_y AS y), NULL)"
-        now = f"if({is_located()}, struct(x, y), NULL)"
-        ends = f"min_by({was}, version) AS was", f"max_by({now}, version) AS now"
-        return aggregate(self.store.moves(since), ["point_id"], *ends)
+    def _net_moves(self, since: int) -> Measured:
+        """`(point_id, old_x, old_y, x, y)`: each changed point's place before and after all its moves."""
+        ends = "min_by(struct(old_x, old_y), version) AS was", "max_by(struct(x, y), version) AS now"
+        moves = aggregate(self.store.moves(since), ["point_id"], *ends)
+        return measure(materialize(moves.select("point_id", "was.*", "now.*")))
 
-    def _catch_up_places(self) -> None:
+    def _catch_up_places(self, pending: Measured) -> None:
         if self._places.version < self.store.version:
-            moves = self._net_moves(since=self._places.version)
-            was, now = (moves.where(f"{end} IS NOT NULL").select("point_id", f"{end}.*") for end in ("was", "now"))
-            self._places.upsert(now, self.store.version, clear=was)
+            self._places.upsert(_reached(pending.rows), self.store.version, clear=_left(pending.rows))
+
+    def _places_after(self, pending: Measured, only: Pruning) -> DataFrame:
+        """The stored places in some zones, after the `pending` moves. If these are few, no place is shuffled."""
+        left = at_most(pending.count, _left(pending.rows))
+        return stack(lookup(self._places.read(only=only), left, _PLACE, "left_anti"), _reached(pending.rows))
 
     def _inside(self, points: DataFrame, blocks: Measured) -> DataFrame:
         return lookup(with_block(points, self.d), blocks, BLOCK, "left_semi", spread="point_id").drop(*BLOCK)
 
+    def _changed_blocks(self) -> tuple[Measured, Measured]:
+        """The blocks in which a status may have changed, and these together with the blocks around them."""
+        ends = _both_ends(self.store.moves(since=self.outliers.version))
+        blocks = to_blocks_in_reach(ends, self.d).selectExpr("block_i AS i", "block_j AS j").distinct()
+        for block, index in zip(BLOCK, "ij"):
+            blocks = blocks.selectExpr("*", f"explode(sequence({index} - 1, {index} + 1)) AS {block}")
+        blocks = materialize(aggregate(blocks, BLOCK, "any(block_i = i AND block_j = j) AS affected"))
+        ((affected, around),) = blocks.selectExpr("count_if(affected)", "count(*)").collect()
+        return at_most(affected, blocks.where("affected").select(*BLOCK)), at_most(around, blocks.select(*BLOCK))
+
     def refresh(self) -> DataFrame:
         """Catch up with the store; return `(point_id, old_status, new_status)` of the points that
         entered or left the list. A status is 'outlier', 'inlier' or 'absent'."""
-        self._catch_up_places()
-        ends = _both_ends(self.store.moves(since=self.outliers.version))
-        affected = measure(materialize(to_blocks_in_reach(ends, self.d).selectExpr(*BLOCK).distinct()))
-        around = affected.rows.selectExpr("block_j", "explode(sequence(block_i - 1, block_i + 1)) AS block_i")
-        around = around.selectExpr("block_i", "explode(sequence(block_j - 1, block_j + 1)) AS block_j")
-        around = materialize(around.distinct())
-        nearby = touched_by(around, BLOCK_ZONE)
-        context = materialize(self._inside(self._places.read(only=nearby), measure(around)))
+        moves = self._net_moves(since=self.outliers.version)
+        # A stop may have left the places and the list at different versions.
+        in_step = self._places.version == self.outliers.version
+        pending = moves if in_step else self._net_moves(since=self._places.version)
+        affected, around = self._changed_blocks()
+        nearby = touched_by(around.rows, BLOCK_ZONE, prefiltered=around.is_small)
+        context = materialize(self._inside(self._places_after(pending, nearby), around))
+        self._catch_up_places(pending)
 
         now = self._inside(exact_outliers(context, self.d, self.m).drop("neighbors"), affected)
         before = self._inside(self.outliers.read(only=nearby), affected).selectExpr("point_id", "(x, y) AS listed")
-        presence = self._net_moves(since=self.outliers.version)
-        presence = presence.selectExpr("point_id", "was IS NULL AS was_absent", "now IS NULL AS is_absent")
+        presence = moves.rows.selectExpr(
+            "point_id",
+            f"{is_located('old_x', 'old_y')} IS NOT TRUE AS was_absent",
+            f"{is_located()} IS NOT TRUE AS is_absent",
+        )
         compared = extend(
             now.join(before, "point_id", "full").join(presence, "point_id", "left"),
             old_status="CASE WHEN listed IS NOT NULL THEN 'outlier' WHEN was_absent THEN 'absent' ELSE 'inlier' END",

@@ -35,11 +35,17 @@ def point_zone(d: float) -> str:
 BLOCK_ZONE = cell_zone(*BLOCK, bits=TILE_BITS - BLOCK_BITS)
 
 
-def touched_by(rows: DataFrame, zone: str) -> Pruning:
-    """A filter that keeps at least the zones of some stored `rows`."""
+def touched_by(rows: DataFrame, zone: str, prefiltered: bool = False) -> Pruning:
+    """A filter that keeps at least the zones of some stored `rows`.
+
+    Zones that are too many to list spare only a shuffle. If the table is `prefiltered` by a finer key
+    anyway, they are not worth storing.
+    """
     zones = rows.selectExpr(f"{zone} AS {ZONE}").distinct()
     few = collect_if_small(zones, LISTED_ZONES)
     if few is None:
+        if prefiltered:
+            return lambda table: table
         many = store(zones)
         return lambda table: prefilter(table, many, [ZONE])
     listed = ", ".join(map(literal, few[ZONE].to_pylist()))
