@@ -12,10 +12,17 @@ from outskirts.functions.geometry import is_located
 from outskirts.functions.sql import aggregate, extend, stack
 from outskirts.operators.grid import cell_counts, with_cell
 from outskirts.operators.joins import Measured, at_most, lookup, measure, prefilter
-from outskirts.operators.outliers import exact_outliers
-from outskirts.operators.proximity import BLOCK, to_blocks_in_reach, with_block
+from outskirts.operators.outliers import exact_outliers, sparse_cells
+from outskirts.operators.proximity import (
+    BLOCK,
+    blocks_around,
+    store_cells,
+    to_blocks_in_reach,
+    with_block,
+    with_block_of_cell,
+)
 from outskirts.operators.zones import BLOCK_ZONE, cell_zone, key_zone, point_zone, touched_by
-from outskirts.sources.scratch import materialize
+from outskirts.sources.scratch import materialize, materialize_with_totals
 from outskirts.sources.tables import KeyedTable, Pruning, Table
 
 _ROW = "point_id long, set_id long, x double, y double, changed_at timestamp_ntz, change_id long, deleted boolean"
@@ -83,9 +90,9 @@ class PointStore:
         return moves.selectExpr("version", "point_id", "old_x", "old_y", "x", "y")
 
 
-def _both_ends(moves: DataFrame) -> DataFrame:
-    """The usable places that points left (`step` -1) and reached (`step` 1)."""
-    return moves.selectExpr("stack(2, old_x, old_y, -1, x, y, 1) AS (x, y, step)").where(is_located())
+def _both_ends(moves: DataFrame, *kept: str) -> DataFrame:
+    """The usable places that points left (`step` -1) and reached (`step` 1), with some `kept` columns."""
+    return moves.selectExpr(*kept, "stack(2, old_x, old_y, -1, x, y, 1) AS (x, y, step)").where(is_located())
 
 
 def _left(moves: DataFrame) -> DataFrame:
@@ -147,10 +154,14 @@ class StoredOutliers:
         return self.store.read().where(is_located()).select(*_PLACE)
 
     def _net_moves(self, since: int) -> Measured:
-        """`(point_id, old_x, old_y, x, y)`: each changed point's place before and after all its moves."""
+        """`(point_id, old_x, old_y, x, y, copies)`: each changed point's place before and after all its moves.
+
+        A point that was loaded several times has that many `copies` of each move.
+        """
         ends = "min_by(struct(old_x, old_y), version) AS was", "max_by(struct(x, y), version) AS now"
-        moves = aggregate(self.store.moves(since), ["point_id"], *ends)
-        return measure(materialize(moves.select("point_id", "was.*", "now.*")))
+        copies = "count(*) div size(collect_set(version)) AS copies"
+        moves = aggregate(self.store.moves(since), ["point_id"], *ends, copies)
+        return measure(materialize(moves.select("point_id", "was.*", "now.*", "copies")))
 
     def _catch_up_places(self, pending: Measured) -> None:
         if self._places.version < self.store.version:
@@ -161,6 +172,17 @@ class StoredOutliers:
         left = at_most(pending.count, _left(pending.rows))
         return stack(lookup(self._places.read(only=only), left, _PLACE, "left_anti"), _reached(pending.rows))
 
+    def _cells_after(self, pending: Measured, only: Pruning, blocks: Measured) -> DataFrame:
+        """The cells `(i, j, size)` of some blocks after the `pending` moves, which are added in and not joined.
+
+        Cells outside the blocks may come too, but no size is ever too large, so no sparse cell is missed.
+        """
+        places = prefilter(with_block(self._places.read(only=only), self.d), blocks, BLOCK)
+        # All copies of a point leave its old place, and one reaches the new one.
+        moved = _both_ends(pending.rows, "copies").selectExpr("x", "y", "if(step < 0, -copies, 1) AS step")
+        steps = with_cell(stack(places.selectExpr("x", "y", "1L AS step"), moved), self.d)
+        return aggregate(steps, ["i", "j"], "greatest(sum(step), 0) AS size")
+
     def _inside(self, points: DataFrame, blocks: Measured) -> DataFrame:
         return lookup(with_block(points, self.d), blocks, BLOCK, "left_semi", spread="point_id").drop(*BLOCK)
 
@@ -170,23 +192,31 @@ class StoredOutliers:
         blocks = to_blocks_in_reach(ends, self.d).selectExpr("block_i AS i", "block_j AS j").distinct()
         for block, index in zip(BLOCK, "ij"):
             blocks = blocks.selectExpr("*", f"explode(sequence({index} - 1, {index} + 1)) AS {block}")
-        blocks = materialize(aggregate(blocks, BLOCK, "any(block_i = i AND block_j = j) AS affected"))
-        ((affected, around),) = blocks.selectExpr("count_if(affected)", "count(*)").collect()
-        return at_most(affected, blocks.where("affected").select(*BLOCK)), at_most(around, blocks.select(*BLOCK))
+        blocks = aggregate(blocks, BLOCK, "any(block_i = i AND block_j = j) AS affected")
+        blocks, counts = materialize_with_totals(blocks, affected="count_if(affected)", around="count(*)")
+        affected = at_most(counts["affected"], blocks.where("affected").select(*BLOCK))
+        return affected, at_most(counts["around"], blocks.select(*BLOCK))
 
-    def refresh(self) -> DataFrame:
+    def refresh(self, with_touched: bool = False) -> DataFrame:
         """Catch up with the store; return `(point_id, old_status, new_status)` of the points that
-        entered or left the list. A status is 'outlier', 'inlier' or 'absent'."""
+        entered or left the list. A status is 'outlier', 'inlier' or 'absent'.
+
+        `with_touched` adds `touched`: whether a change to the point itself took effect.
+        """
         moves = self._net_moves(since=self.outliers.version)
         # A stop may have left the places and the list at different versions.
         in_step = self._places.version == self.outliers.version
         pending = moves if in_step else self._net_moves(since=self._places.version)
         affected, around = self._changed_blocks()
         nearby = touched_by(around.rows, BLOCK_ZONE, prefiltered=around.is_small)
-        context = materialize(self._inside(self._places_after(pending, nearby), around))
+        # Only sparse cells hold outliers, so only the places within reach of these are copied and measured.
+        sparse = sparse_cells(self._cells_after(pending, nearby, around), self.m)
+        sparse = store_cells(lookup(with_block_of_cell(sparse), affected, BLOCK, "left_semi").drop(*BLOCK))
+        in_reach = at_most(around.count, blocks_around(sparse.rows))
+        context = materialize(self._inside(self._places_after(pending, nearby), in_reach))
         self._catch_up_places(pending)
 
-        now = self._inside(exact_outliers(context, self.d, self.m).drop("neighbors"), affected)
+        now = exact_outliers(context, self.d, self.m, sparse=sparse).drop("neighbors")
         before = self._inside(self.outliers.read(only=nearby), affected).selectExpr("point_id", "(x, y) AS listed")
         presence = moves.rows.selectExpr(
             "point_id",
@@ -202,4 +232,5 @@ class StoredOutliers:
         if self.outliers.version < self.store.version:
             former = changed.where("old_status = 'outlier'").select("point_id", "listed.*")
             self.outliers.upsert(changed.where("new_status = 'outlier'").select(*_PLACE), self.store.version, former)
-        return changed.where("old_status != new_status").selectExpr("point_id", "old_status", "new_status")
+        touched = ["is_absent IS NOT NULL AS touched"] if with_touched else []
+        return changed.where("old_status != new_status").selectExpr("point_id", "old_status", "new_status", *touched)

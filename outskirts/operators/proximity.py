@@ -1,6 +1,7 @@
 """Distance joins, written as equi-joins on blocks of grid cells."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from outskirts.functions.sql import Argument, aggregate, extend, literal, stack
 from outskirts.operators.grid import REACH, TILE, to_tiles
 from outskirts.operators.joins import Measured, at_most, lookup, store
 from outskirts.operators.ranking import top_per_group
+from outskirts.sources.scratch import materialize_with_totals
 
 # Blocks of 8x8 cells are 2.8 distances wide, so a disc touches three of them on average.
 BLOCK_BITS = 3
@@ -19,6 +21,23 @@ BLOCK = ("block_i", "block_j")
 CLIQUES_PER_DISTANCE = 1.5
 CLIQUE = ("clique_i", "clique_j")
 
+_CELL_TOTALS = {"count": "count(*)", "points": "nvl(sum(size), 0)"}
+
+
+@dataclass(frozen=True)
+class StoredCells:
+    """Cells `(i, j, size)` that are cheap to read again, with their number and that of their points."""
+
+    rows: DataFrame
+    count: int
+    points: int
+
+
+def store_cells(cells: DataFrame) -> StoredCells:
+    """Compute `cells` once into the shared folder, and count them on the way."""
+    rows, totals = materialize_with_totals(cells, **_CELL_TOTALS)
+    return StoredCells(rows, **totals)
+
 
 def locations(points: DataFrame) -> DataFrame:
     """Fold coincident points into `(point_id, x, y, weight)`, named by their smallest id."""
@@ -48,6 +67,16 @@ def to_blocks_in_reach(rows: DataFrame, d: Argument, x: str = "x", y: str = "y")
     return rows
 
 
+def with_block_of_cell(cells: DataFrame) -> DataFrame:
+    """Add the block that holds each cell."""
+    return extend(cells, block_i=f"shiftright(i, {BLOCK_BITS})", block_j=f"shiftright(j, {BLOCK_BITS})")
+
+
+def blocks_around(cells: DataFrame) -> DataFrame:
+    """The distinct blocks that hold the points of some cells, or could hold a neighbor of these."""
+    return to_tiles(cells, BLOCK_BITS).select(*TILE).toDF(*BLOCK).distinct()
+
+
 def as_probes(points: DataFrame) -> DataFrame:
     """Rename `point_id`, `x` and `y`, so that the rows can be joined to other points."""
     return points.withColumnsRenamed({"point_id": "probe_id", "x": "probe_x", "y": "probe_y"})
@@ -82,17 +111,18 @@ def near(
     return joined.drop(*BLOCK)
 
 
-def probes_in_cells(points: DataFrame, cells: DataFrame, d: Argument, by: Sequence[str] = ()) -> Measured:
+def probes_in_cells(points: DataFrame, cells: DataFrame | StoredCells, d: Argument, by: Sequence[str] = ()) -> Measured:
     """The points that lie in some stored `cells` with their `size`, as probes with their cell's other columns.
 
     The cell is matched as a filter within the block, not as a key. If the points have to be shuffled,
     this join and a later `near` on the same points therefore share that shuffle.
     """
-    ((count, inside),) = cells.selectExpr("count(*)", "nvl(sum(size), 0)").collect()
-    blocks = extend(cells.drop("size"), block_i=f"shiftright(i, {BLOCK_BITS})", block_j=f"shiftright(j, {BLOCK_BITS})")
+    if isinstance(cells, DataFrame):
+        cells = StoredCells(cells, *cells.selectExpr(*_CELL_TOTALS.values()).first())
+    blocks = at_most(cells.count, with_block_of_cell(cells.rows.drop("size")))
     own_cell = f"{cell_index('x', d)} - i = 0 AND {cell_index('y', d)} - j = 0"
-    found = lookup(with_block(points, d), at_most(count, blocks), [*BLOCK, *by], spread="point_id", condition=own_cell)
-    return at_most(inside, as_probes(found.drop(*BLOCK, "i", "j")))
+    found = lookup(with_block(points, d), blocks, [*BLOCK, *by], spread="point_id", condition=own_cell)
+    return at_most(cells.points, as_probes(found.drop(*BLOCK, "i", "j")))
 
 
 def neighborhoods_at(wanted: DataFrame, cells: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ def outlier_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     store, changes = _stored_points(spark, data_dir), read_table(spark, data_dir, "point_changes")
     outliers = StoredOutliers(spark, new_folder(spark, "stored-outliers"), store, DISTANCE, MIN_NEIGHBORS)
     store.merge(changes)
-    named = changes.selectExpr("point_id", "true AS touched").distinct()
-    return extend(outliers.refresh().join(named, "point_id", "left"), touched="touched IS NOT NULL")
+    # The store knows no earlier change, so one takes effect for every point that the log names.
+    return outliers.refresh(with_touched=True)
 
 
 def daily_coreset_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from outskirts.sources.files import TemporaryFolder
 
@@ -77,3 +78,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = intermediate_path(spark)
     rows.write.options(**_INTERMEDIATE_FORMAT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with_totals(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize`, and the values of some aggregates, which are taken as the rows are written."""
+    totals = Observation()
+    stored = materialize(rows.observe(totals, *(F.expr(value).alias(name) for name, value in aggregates.items())))
+    return stored, totals.get
