@@ -75,17 +75,20 @@ def with_position(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     return extend(placed, position=position).drop("_block", "_rows", "_before")
 
 
-def rows_at(rows: DataFrame, by: Sequence[str], order: str, wanted: DataFrame) -> DataFrame:
+def rows_at(rows: DataFrame, by: Sequence[str], order: str, wanted: DataFrame, from_end: bool = False) -> DataFrame:
     """Join each row of `wanted` to the row at its `position` in its group, if there is one.
 
     Positions are those of `with_position`, but only the blocks that hold a wanted row are sorted.
+    With `from_end` they count back from the group's last row, which has position 0.
     """
-    rows = in_blocks(rows, order)
+    # The complement reverses the order of the blocks, and unlike a negation it cannot overflow.
+    rows = in_blocks(rows, f"~{order}" if from_end else order)
     holds_it = "position >= _before AND position < _before + _rows"
     blocks = lookup(_block_offsets(rows, by), wanted, by, spread="_block", condition=holds_it)
     near = lookup(rows, blocks, [*by, "_block"], spread=order)
     ranked = extend(near, _rank=f"dense_rank() {over([*by, '_block', 'position'], order)}")
-    return ranked.where("position = _before + _rank - 1").drop("_block", "_rows", "_before", "_rank")
+    in_block = "_rows - _rank" if from_end else "_rank - 1"
+    return ranked.where(f"position = _before + {in_block}").drop("_block", "_rows", "_before", "_rank")
 
 
 def largest_at(rows: DataFrame, value: str, places: Sequence[int]) -> list[float]:

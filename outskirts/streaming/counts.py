@@ -4,6 +4,7 @@ No watermark is set: a late arrival counts however late it is.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,17 +116,19 @@ class FrequencyAlerts(ItemJob):
         self.alerts = Table(spark, f"{path}/alerts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The arrivals, and beside them each of their items with its `freq` so far."""
+        """The arrivals, and beside them each of their items whose `freq` so far reaches the lowest threshold."""
         arrivals = super().prepare(stream).select(*_ITEM, "seq", "sent_at")
-        return stack(arrivals, item_counts(arrivals, PORT))
+        lowest = ceil(self.phi * self.lengths.shortest)
+        return stack(arrivals, item_counts(arrivals, PORT).where(f"freq >= {lowest}"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch)
         counts = self.lengths.attach(rows.where("freq IS NOT NULL").select(*_ITEM, "freq"), spread="item")
-        reached = pin(extend(counts, threshold=f"ceil({literal(self.phi)} * n)").where("freq >= threshold"))
-        arrivals = lookup(rows.where("freq IS NULL").drop("freq"), reached, _ITEM, spread="seq")
-        crossing = aggregate(arrivals, _ITEM, "max(threshold - freq) + count(*) - 1 AS position")
-        alerts = rows_at(arrivals, _ITEM, "seq", crossing.where("position >= 0"))
+        counts = extend(counts, threshold=f"ceil({literal(self.phi)} * n)").where("freq >= threshold")
+        # Counted from an item's latest arrival, an alert of an earlier batch lies beyond the rows of this one.
+        reached = pin(counts.selectExpr(*_ITEM, "threshold", "freq - threshold AS position"))
+        arrivals = lookup(rows.where("freq IS NULL").drop("freq"), reached, _ITEM, "left_semi", spread="seq")
+        alerts = rows_at(arrivals, _ITEM, "seq", reached, from_end=True)
         self.alerts.append(alerts.selectExpr(*_ITEM, "threshold", "seq AS alert_seq", "sent_at"), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming summaries of arrivals `(seq, port, item)` that carry a bounded table between batches."""
 
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,11 @@ class KnownLengths:
             require_count(n=n)
         self._n = n
 
+    @cached_property
+    def shortest(self) -> int:
+        """The least `n` of any port, or 1 if a table lists none."""
+        return self._n.selectExpr("nvl(min(n), 1)").first()[0] if isinstance(self._n, DataFrame) else self._n
+
     def attach(self, rows: DataFrame, spread: str) -> DataFrame:
         """Add `n` to rows with a `port`. Ports that a table does not list are not followed."""
         if isinstance(self._n, DataFrame):
