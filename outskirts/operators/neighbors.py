local_outlier_factors: score locations as their block is searched

Symptom: Every location's neighbor list was stored, read back for scoring and stored again, and all locations were then sorted into two joins.
Evidence: On 2 million points the two intermediate tables (124 and 52 MB) were scanned eight times, 13.4 million rows in all, though only 1.4% of the locations need a join.
Fix: Score within the block search and keep neighbor lists only for the unscored rim, stored last so that its readers skip the rest; one join fetches both values of the rim's neighbors.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 859 -> 705 s, shuffle 2.19 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 2.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 207 -> 168 MB; at 6 GB of input CPU 3558 -> 2803 s, shuffle 13.42 -> 12.78 GB, spill 0.00 -> 0.00 GB, read 35.34 -> 17.20 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 843 -> 692 s, shuffle 2.19 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 2.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 207 -> 168 MB.

@@ -10,18 +10,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from outskirts.functions.sql import aggregate, constant_table, declared, extend, literal, stack
-from outskirts.kernels.batches import arrays, chunks, lists, unpack, with_arrays
+from outskirts.functions.sql import aggregate, constant_table, extend, literal, stack
+from outskirts.kernels.batches import chunks, unpack, with_arrays
 from outskirts.operators.joins import lookup
 from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.point_index import PointIndex
 from outskirts.operators.proximity import to_points
 from outskirts.operators.ranking import largest_at, top_per_group
-from outskirts.operators.searches import count_within, find_nearest
-from outskirts.sources.scratch import materialize
+from outskirts.operators.searches import Digest, count_within, find_nearest
+from outskirts.sources.scratch import materialize, materialize_with_totals
 
 # Locations are scored against each other in chunks with about so many neighbors in all.
 CHUNK_NEIGHBORS = 500_000
+# A hashed row takes about twice the memory of a sorted one, and cannot spill.
+_HASHED_SHARE = 0.25
 
 
 def _points_only(points: DataFrame) -> DataFrame:
@@ -107,47 +109,49 @@ def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
     It compares the density at a location with that at its `k` nearest other locations (Breunig et
     al., 2000): about 1 in even surroundings, more when isolated. `far` is the distance to the k-th.
     In the plane a location is among the k nearest of at most 6k others, so no join key is hot.
-    Most locations are scored within their chunk, and only the edges of the others are joined.
+    Most locations are scored as their block is searched, and only the edges of the others are stored and joined.
     """
-    found = find_nearest(PointIndex(points, weighted=False), k + 1).where(f"size(nearest) > {k}")
-    found = extend(found, far=f"nearest[{k}].distance", others=f"slice(nearest, 2, {k})")
-    found = found.selectExpr("point_id AS location_id", "far", "others")
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, CHUNK_NEIGHBORS // k + 1):
-            yield from _score_chunk(chunk, k).to_batches()
-
-    local = materialize(found.mapInArrow(score, f"{declared(found, found.columns)}, spread double, factor double"))
-    unscored = local.where("factor IS NULL")
-    edges = unscored.selectExpr("location_id", "far", "spread", "inline(others) AS (distance, other_id)")
-
-    def with_value_of_other(values: DataFrame, name: str) -> DataFrame:
-        others = values.selectExpr("location_id AS other_id", f"{name} AS other_{name}")
-        return edges.join(others.hint("merge"), "other_id")
-
-    spread = "avg(greatest(distance, other_far)) AS spread"
-    joined = materialize(aggregate(with_value_of_other(local, "far").where("spread IS NULL"), ["location_id"], spread))
-    spreads = stack(local.where("spread IS NOT NULL"), joined)
-    totals = "max(far) AS far", "max(spread) AS local_spread", "avg(try_divide(1, other_spread)) AS density"
-    around = aggregate(with_value_of_other(spreads, "spread"), ["location_id"], *totals)
-    scored = around.join(joined.hint("merge"), "location_id", "left")
-    scored = extend(scored, factor="nvl(local_spread, spread) * density")
-    return stack(local.where("factor IS NOT NULL"), scored).select("location_id", "far", "factor")
-
-
-def _score_chunk(chunk: pa.Table, k: int) -> pa.Table:
-    """Add `spread` and `factor` where the chunk holds all that they depend on. Scored rows drop their `others`."""
-    others = chunk["others"].combine_chunks()
-    edges, (far,) = unpack(others), arrays(chunk, "far")
+    chunk_rows = CHUNK_NEIGHBORS // k + 1
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        complete = (batch.filter(pc.greater(pc.list_value_length(batch["nearest"]), k)) for batch in batches)
+        for chunk in chunks(complete, chunk_rows):
+            yield from _score_chunk(chunk, k)
+
+    index, digest = PointIndex(points, weighted=False), Digest(score, "far double, spread double, factor double")
+    found = find_nearest(index, k + 1, digest=digest).withColumnRenamed("point_id", "location_id")
+    inner, rim = found.where("factor IS NOT NULL"), found.where(f"factor IS NULL AND size(nearest) > {k}")
+    rim = extend(rim, far=f"nearest[{k}].distance", others=f"slice(nearest, 2, {k})")
+    rim, totals = materialize_with_totals(rim.select("location_id", "far", "spread", "others"), edges=f"{k} * count(*)")
+
+    # Hashing the edges spares a sort of all locations, but takes less memory only if they are far fewer.
+    method = "shuffle_hash" if totals["edges"] <= _HASHED_SHARE * index.size else "merge"
+    edges = rim.selectExpr("location_id", "far", "inline(others) AS (distance, other_id)")
+    others = stack(inner, rim).selectExpr("location_id AS other_id", "far AS other_far", "spread AS other_spread")
+    edges = materialize(others.join(edges.hint(method), "other_id"))
+
+    spread = "avg(greatest(distance, other_far))"
+    rim_spreads = aggregate(edges, ["location_id AS other_id"], f"{spread} AS rim_spread")
+    factor = f"{spread} * avg(try_divide(1, nvl(other_spread, rim_spread))) AS factor"
+    around = edges.join(rim_spreads.hint(method), "other_id", "left")
+    scored = aggregate(around, ["location_id"], "max(far) AS far", factor)
+    return stack(inner, scored).select("location_id", "far", "factor")
+
+
+def _score_chunk(chunk: pa.Table, k: int) -> Iterator[pa.Table]:
+    """The rows whose `factor` depends on the chunk alone, without their `nearest`, and then the others.
+
+    All have a `spread` if the chunk holds their neighbors.
+    """
+    edges = unpack(chunk["nearest"].combine_chunks())
+    row = pc.index_in(edges["point_id"], chunk["point_id"].combine_chunks()).fill_null(-1)
+    # Each list starts with the location itself.
+    row, distance = (column.to_numpy().reshape(-1, k + 1)[:, 1:] for column in (row, edges["distance"]))
+    far = distance[:, -1]
     # A neighbor outside the chunk points to an added NaN, which spoils whatever is computed from it.
-    row = pc.index_in(edges["point_id"], chunk["location_id"].combine_chunks()).fill_null(-1).to_numpy().reshape(-1, k)
-    spread = np.maximum(edges["distance"].to_numpy().reshape(-1, k), np.append(far, np.nan)[row]).mean(axis=1)
+    spread = np.maximum(distance, np.append(far, np.nan)[row]).mean(axis=1)
     with np.errstate(all="ignore"):
         factor = spread * (1 / np.append(spread, np.nan)[row]).mean(axis=1)
-    unscored = ~np.isfinite(factor)
-    return with_arrays(
-        chunk,
-        others=lists(unscored * k, others.flatten().filter(np.repeat(unscored, k))),
-        spread=pa.array(spread, mask=np.isnan(spread)),
-        factor=pa.array(factor, mask=unscored),
-    )
+    scored, chunk = np.isfinite(factor), with_arrays(chunk, spread=pa.array(spread, mask=np.isnan(spread)))
+    yield with_arrays(chunk.drop_columns("nearest"), far=far, factor=factor).filter(scored)
+    yield chunk.filter(~scored)

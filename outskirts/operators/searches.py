@@ -4,14 +4,17 @@ Probes are rows `(point_id, x, y)`, by default the index's own entries. An entry
 probe is found like any other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from outskirts.arguments import require_count, require_distance
-from outskirts.functions.sql import aggregate, extend, literal, stack
+from outskirts.functions.sql import aggregate, constant_table, extend, literal, stack
 from outskirts.kernels.batches import arrays, with_arrays
 from outskirts.kernels.blocks import Block
 from outskirts.operators.point_index import PointIndex, Trips
@@ -19,6 +22,16 @@ from outskirts.sources.scratch import materialize
 
 _TO_BE_COUNTED = -1
 _VISITOR = "point_id long, x double, y double, reach double, note long"
+_NEAREST = "nearest array<struct<distance: double, point_id: long>>"
+
+_BlockSearch = Callable[[int, Block], Iterable[pa.Table]]
+
+
+class Digest(NamedTuple):
+    """Takes all `(point_id, nearest)` that one block settles by itself, and gives them further `columns`."""
+
+    run: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table]]
+    columns: str
 
 
 def _probes(index: PointIndex, probes: DataFrame | None) -> tuple[DataFrame, int]:
@@ -63,20 +76,25 @@ def count_within(index: PointIndex, distances: Sequence[float], probes: DataFram
     return aggregate(parts, ["point_id"], "max(x) AS x", "max(y) AS y", f"array({totals}) AS within")
 
 
-def find_nearest(index: PointIndex, k: int, probes: DataFrame | None = None, squared: bool = False) -> DataFrame:
+def find_nearest(
+    index: PointIndex, k: int, probes: DataFrame | None = None, squared: bool = False, digest: Digest | None = None
+) -> DataFrame:
     """`(point_id, x, y, nearest)`: each probe's `k` nearest entries, however far they are.
 
     `nearest` holds `(distance, point_id)` in ascending order, and an entry takes as many places as
     its weight. With `squared`, distances are compared and given as squares. A probe first asks its
     home block, and visits others only if they could do better. The entries must lie at distinct
-    locations. An empty index gives no rows. The index's own entries are at home already, and
-    most of their rows come out beside those of their neighbors.
+    locations. An empty index gives no rows. The index's own entries are at home already, and a
+    `digest` may shrink their answers there, before these are stored. Columns that a row lacks are null.
     """
     require_count(k=k)
     from_entries = probes is None
+    if digest and not from_entries:
+        raise ValueError("a digest applies only to the index's own entries")
     probes, count = _probes(index, probes)
+    added = f", {digest.columns}" if digest else ""
     if not index.size:
-        return extend(probes.where("false"), nearest="array(struct(0D AS distance, point_id))")
+        return constant_table(probes.sparkSession, f"point_id long, x double, y double, {_NEAREST}{added}", [])
     directory, homes = index.directory(), index.directory(min_size=k)
 
     def route_home(batch: pa.Table) -> Iterator[Trips]:
@@ -105,16 +123,41 @@ def find_nearest(index: PointIndex, k: int, probes: DataFrame | None = None, squ
             reach, home = np.full(len(rows), np.inf), np.full(len(rows), number)
             yield search_home(block, with_arrays(entries, reach=reach, note=home))
 
-    schema = f"{_VISITOR}, nearest array<struct<distance: double, point_id: long>>"
+    schema = f"{_VISITOR}, {_NEAREST}"
+    stored = f"{schema}, settled boolean{added}"
     if from_entries:
-        at_home = materialize(index.flat_map_blocks(search_entries, f"{schema}, settled boolean"))
+        work = _digested(search_entries, digest, stored) if digest else search_entries
+        at_home = materialize(index.flat_map_blocks(work, stored))
     else:
-        at_home = materialize(index.visit(probes, count, route_home, search_home, f"{schema}, settled boolean"))
+        at_home = materialize(index.visit(probes, count, route_home, search_home, stored))
     unsettled = at_home.where("NOT settled")
     away = index.visit(unsettled.drop("nearest"), count, route_on, search, schema).where("size(nearest) > 0")
     best = f"slice(sort_array(flatten(collect_list(nearest))), 1, {k}) AS nearest"
     merged = aggregate(stack(unsettled, away), ["point_id", "x", "y"], best)
-    return stack(at_home.where("settled").selectExpr(*merged.columns), merged)
+    return stack(at_home.where("settled").drop("reach", "note", "settled"), merged)
+
+
+def _digested(search: _BlockSearch, digest: Digest, schema: str) -> _BlockSearch:
+    """A `search` whose settled rows go through `digest`. The others come last, so their readers can skip the rest."""
+    empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def padded(rows: pa.Table) -> pa.Table:
+        return pa.concat_tables([empty, rows], promote_options="default")
+
+    def run(number: int, block: Block) -> Iterator[pa.Table]:
+        unsettled = []
+
+        def settled() -> Iterator[pa.RecordBatch]:
+            for found in search(number, block):
+                (done,) = arrays(found, "settled")
+                unsettled.append(found.filter(~done))
+                yield from found.select(["point_id", "nearest"]).filter(done).to_batches()
+
+        for rows in digest.run(settled()):
+            yield padded(with_arrays(rows, settled=np.ones(rows.num_rows, bool)))
+        yield padded(pa.concat_tables(unsettled))
+
+    return run
 
 
 def linked_parts(index: PointIndex, d: float) -> DataFrame:

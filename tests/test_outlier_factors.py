@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from outskirts.functions.sql import constant_table
 from outskirts.operators.neighbors import local_outlier_factors
 from tests.support import all_distances, assert_same_rows, point_frame, work_done
 
@@ -27,3 +28,23 @@ def test_most_edges_to_neighbors_are_never_shuffled(spark, monkeypatch):
     with work_done(spark) as work:
         assert local_outlier_factors(points, 5).toArrow().num_rows == 80_000
     assert work["shuffled"] < 5 * 80_000
+
+
+def test_the_scored_locations_are_read_twice_and_joined_once(spark, monkeypatch):
+    monkeypatch.setattr("outskirts.operators.point_index.MIN_BLOCK_ROWS", 100_000)
+    points = spark.range(0, 210_000, 1, 4).selectExpr("id AS point_id", "hash(id) + 0D AS x", "hash(id, 1) + 0D AS y")
+    with work_done(spark) as work:
+        assert local_outlier_factors(points, 5).toArrow().num_rows == 210_000
+    # Building the index reads the points three times and shuffles them twice.
+    assert work["read"] < 6.5 * 210_000 and work["shuffled"] < 3.5 * 210_000
+
+
+@pytest.mark.parametrize("block_rows", [2, 2_000])
+def test_repeated_rows_and_a_null_id_at_a_known_location_change_nothing(spark, monkeypatch, block_rows):
+    monkeypatch.setattr("outskirts.operators.point_index.MIN_BLOCK_ROWS", block_rows)
+    line = [(number, x, 0.0) for number, x in enumerate([0.0, 1.0, 3.0, 7.0, 15.0, 31.0])]
+    rows = [*line, *line, (None, 3.0, 0.0), (9, -0.0, 0.0)]
+    points = constant_table(spark, "point_id long, x double, y double", rows)
+    expected = [(0, 1.0, 1.0), (1, 1.0, 1.0), (2, 2.0, 2.0), (3, 4.0, 2.0), (4, 8.0, 2.0), (5, 16.0, 2.0)]
+    assert_same_rows(local_outlier_factors(points, 1), expected)
+    assert local_outlier_factors(points, 6).isEmpty() and local_outlier_factors(points.limit(0), 1).isEmpty()
