@@ -21,7 +21,7 @@ from outskirts.operators.proximity import (
     with_block,
     with_block_of_cell,
 )
-from outskirts.operators.zones import BLOCK_ZONE, cell_zone, key_zone, point_zone, touched_by
+from outskirts.operators.zones import BLOCK_ZONE, KEY_ZONES, cell_zone, key_zone, point_zone, touched_by
 from outskirts.sources.scratch import materialize, materialize_with_totals
 from outskirts.sources.tables import KeyedTable, Pruning, Table
 
@@ -66,7 +66,11 @@ class PointStore:
         latest = aggregate(changes, ["point_id"], "max(struct(changed_at, change_id, deleted, x, y)) AS change")
         latest = materialize(latest)
         named = measure(latest.select("point_id"))
-        stored = self._rows.read(only=touched_by(latest, key_zone("point_id"), prefiltered=named.is_small))
+        if named.count < KEY_ZONES:
+            stored = self._rows.read(only=touched_by(latest, key_zone("point_id"), prefiltered=named.is_small))
+        else:
+            # So many keys touch most zones, and looking these up would spare nothing.
+            stored = self._rows.read()
         stored = prefilter(stored, named, ["point_id"])
         moves = latest.join(stored, "point_id", "left").where(
             "changed_at IS NULL OR (change.changed_at, change.change_id) > (changed_at, change_id)"
@@ -161,7 +165,8 @@ class StoredOutliers:
         ends = "min_by(struct(old_x, old_y), version) AS was", "max_by(struct(x, y), version) AS now"
         copies = "count(*) div size(collect_set(version)) AS copies"
         moves = aggregate(self.store.moves(since), ["point_id"], *ends, copies)
-        return measure(materialize(moves.select("point_id", "was.*", "now.*", "copies")))
+        moves, totals = materialize_with_totals(moves.select("point_id", "was.*", "now.*", "copies"), count="count(*)")
+        return at_most(totals["count"], moves)
 
     def _catch_up_places(self, pending: Measured) -> None:
         if self._places.version < self.store.version:

@@ -15,11 +15,12 @@ from outskirts.sources.tables import ZONE, Pruning
 
 # A batch that touches more zones scans the table, and drops the other zones before any shuffle.
 LISTED_ZONES = 5_000
+KEY_ZONES = 65_536
 
 
 def key_zone(*columns: str) -> str:
     """The zone of a key that has few rows. Zones are few enough for Parquet to keep a dictionary of them."""
-    return f"pmod(xxhash64({', '.join(columns)}), 65536)"
+    return f"pmod(xxhash64({', '.join(columns)}), {KEY_ZONES})"
 
 
 def cell_zone(i: str = "i", j: str = "j", bits: int = TILE_BITS) -> str:

@@ -41,6 +41,17 @@ def test_a_scattered_change_log_takes_few_jobs(spark, tmp_path, monkeypatch):
     assert work["jobs"] <= 50
 
 
+def test_a_long_change_log_is_not_scanned_for_its_zones(spark, tmp_path):
+    points, count = stored(spark, tmp_path, [(1, 0.0, 0.0), (1, 0.0, 0.0), (None, 5.0, 0.0)]), 70_000
+    change = "id AS change_id", "id AS point_id", "id > 1 AS deleted", "id + 0D AS x", "double(NULL) AS y"
+    spark.range(count).selectExpr(*change, "TIMESTAMP_NTZ '2025-01-01' AS changed_at").write.parquet(f"{tmp_path}/log")
+    changes = spark.read.parquet(f"{tmp_path}/log")
+    with work_done(spark) as work:
+        points.merge(changes)
+    assert tuples(points.read(), "point_id", "x") == [(None, 5.0), (0, 0.0), (1, 1.0), (1, 1.0)]
+    assert work["read"] < 5.5 * count
+
+
 def test_repeated_rows_and_null_ids_and_coordinates(spark, tmp_path):
     twice = [(1, 0.0, 0.0), (2, 10.0, 0.0), (3, 20.0, 0.0)] * 2
     once = [(4, 0.1, 0.0), (5, 30.0, 0.0), (6, None, 0.0), (None, 20.1, 0.0)]
