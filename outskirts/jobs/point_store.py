@@ -214,11 +214,15 @@ class StoredOutliers:
         pending = moves if in_step else self._net_moves(since=self._places.version)
         affected, around = self._changed_blocks()
         nearby = touched_by(around.rows, BLOCK_ZONE, prefiltered=around.is_small)
-        # Only sparse cells hold outliers, so only the places within reach of these are copied and measured.
+        # Only sparse cells hold outliers, so only the places within reach of these are measured.
         sparse = sparse_cells(self._cells_after(pending, nearby, around), self.m)
         sparse = store_cells(lookup(with_block_of_cell(sparse), affected, BLOCK, "left_semi").drop(*BLOCK))
         in_reach = at_most(around.count, blocks_around(sparse.rows))
-        context = materialize(self._inside(self._places_after(pending, nearby), in_reach))
+        context = self._places_after(pending, nearby)
+        # With more sparse cells than blocks, few places are out of reach. Dropping them is not worth a shuffle
+        # of its own then, since the join that measures the suspects shuffles by block and drops them too.
+        if in_reach.is_small or sparse.count < around.count:
+            context = materialize(self._inside(context, in_reach))
         self._catch_up_places(pending)
 
         now = exact_outliers(context, self.d, self.m, sparse=sparse).drop("neighbors")

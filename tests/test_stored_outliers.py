@@ -52,6 +52,26 @@ def test_a_long_change_log_is_not_scanned_for_its_zones(spark, tmp_path):
     assert work["read"] < 5.5 * count
 
 
+def test_changes_all_over_a_large_table_are_judged_without_a_copy(spark, tmp_path, monkeypatch):
+    lattice = [(number, number % 100 * 0.9, number // 100 * 0.9) for number in range(10_000)]
+    odd = [*lattice[:3], (None, -0.5, 0.9), (10_000, None, 0.0)]
+    changes = puts(spark, 1, [(number, x + 0.3, y) for number, x, y in lattice[::97]] * 2)
+
+    def refreshed(path):
+        points = stored(spark, path, lattice + odd)
+        listed = StoredOutliers(spark, f"{path}/list", points, 1.0, 4)
+        points.merge(changes)
+        with work_done(spark) as work:
+            report = tuples(listed.refresh())
+        return report, tuples(listed.outliers.read()), work
+
+    *with_copy, _ = refreshed(tmp_path / "broadcast")
+    monkeypatch.setattr("outskirts.operators.joins.BROADCAST_BYTES", 0)
+    *without_copy, work = refreshed(tmp_path / "shuffled")
+    assert with_copy[0] and without_copy == with_copy
+    assert work["read"] < 4 * len(lattice)
+
+
 def test_repeated_rows_and_null_ids_and_coordinates(spark, tmp_path):
     twice = [(1, 0.0, 0.0), (2, 10.0, 0.0), (3, 20.0, 0.0)] * 2
     once = [(4, 0.1, 0.0), (5, 30.0, 0.0), (6, None, 0.0), (None, 20.1, 0.0)]
